@@ -5,12 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from heliofleet.operators.faults import GOOD_LIGHT_W_M2
+from heliofleet.operators.faults import GOOD_LIGHT_W_M2, peer_median
 from heliofleet.operators.signals import in_daylight
 from heliofleet.schemas import INSTANT
 from heliofleet.toolkit.density import TILE_SIZE, density_clusters
 from heliofleet.toolkit.joins import salted_join
-from heliofleet.toolkit.quantiles import with_peer_median
 from heliofleet.toolkit.series import SLICE, sliced
 
 
@@ -64,11 +63,11 @@ def _profile_segments(string_data: DataFrame, irradiance: DataFrame) -> DataFram
     """
     current = F.col("dc_current_a")
     sizes = string_data.groupBy("plant_id").agg(F.count_distinct("string_id").alias("n_strings"))
-    lit = in_daylight(string_data.where(current.isNotNull()), irradiance, GOOD_LIGHT_W_M2, inclusive=True)
-    rows = with_peer_median(salted_join(lit, sizes, ["plant_id"], "left"), INSTANT, "dc_current_a", "median")
+    instants = salted_join(irradiance, sizes, ["plant_id"])
+    rows = in_daylight(string_data.where(current.isNotNull()), instants, GOOD_LIGHT_W_M2, inclusive=True)
     peers = Window.partitionBy(*INSTANT)
     differ = F.max(current).over(peers) > F.min(current).over(peers)
-    score = F.when(differ, F.try_divide(current - F.col("median"), F.stddev_pop(current).over(peers))).otherwise(0.0)
+    score = F.when(differ, F.try_divide(current - peer_median("dc_current_a"), F.stddev_pop(current).over(peers))).otherwise(0.0)
     scored = rows.withColumns({"score": score, "complete": F.count("*").over(peers) == F.col("n_strings")})
     return (
         sliced(scored.where("complete"))

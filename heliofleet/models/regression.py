@@ -1,19 +1,18 @@
 """Linear models that predict what a device should deliver from the weather."""
 
 from collections.abc import Sequence
-from decimal import Decimal
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heliofleet.functions.numeric import finite, percent, quotient, varies
 from heliofleet.operators.performance import STC_TEMPERATURE, daylight_inverter_pr
 from heliofleet.operators.signals import WEATHER, align_signals, in_daylight
 from heliofleet.schemas import INSTANT, INVERTER, STRING
-from heliofleet.toolkit.joins import lookup, salted_join
+from heliofleet.toolkit.joins import attach, lookup, salted_join
 from heliofleet.toolkit.least_squares import least_squares, linear_prediction
-from heliofleet.toolkit.series import SLICE, with_slice_counts
+from heliofleet.toolkit.series import with_random_share
 from heliofleet.workspace import materialize
 
 MIN_SAMPLES = 30
@@ -60,7 +59,7 @@ def voltage_samples(inverter_data: DataFrame, readings: DataFrame) -> Samples:
 
 def current_samples(string_data: DataFrame, readings: DataFrame) -> Samples:
     """Each string's current, nights included, with irradiance and module temperature."""
-    rows = string_data.join(align_signals(readings, "irradiance", "temperature"), list(INSTANT))
+    rows = attach(string_data, align_signals(readings, "irradiance", "temperature"), INSTANT)
     return _samples(rows, STRING, "dc_current_a", CURRENT_TERMS)
 
 
@@ -79,22 +78,6 @@ def _samples(rows: DataFrame, series: Sequence[str], target: str, terms: Sequenc
     return Samples(measured, series, terms)
 
 
-def hold_out(rows: DataFrame, series: Sequence[str], share: float, seed: int, min_rows: int = 1) -> DataFrame:
-    """Mark a random ``share`` of each series, rounded up, as ``held_out``. Shorter series than ``min_rows`` go.
-
-    Each time slice contributes its due part, chosen by a seeded hash of the row's key. The choice is therefore the
-    same on every run and on every retry of a task, and covers all seasons evenly.
-    """
-
-    def due(count: Column) -> Column:
-        return F.ceil(count * F.lit(Decimal(str(share))))
-
-    counted = with_slice_counts(rows, series).where(F.col("rows_total") >= min_rows)
-    shuffled = Window.partitionBy(*series, SLICE).orderBy(F.xxhash64(F.lit(seed), *series, "ts"), "ts")
-    quota = due(F.col("rows_before") + F.col("rows_within")) - due(F.col("rows_before"))
-    return counted.select(*rows.columns, (F.row_number().over(shuffled) <= quota).alias("held_out"))
-
-
 class Regression(NamedTuple):
     """One row per fitted series, and one per sample."""
 
@@ -107,26 +90,22 @@ def train_and_score(
 ) -> Regression:
     """Fit each series on part of its samples, predict all of them, and score the model on the part held out."""
     rows, series, terms = samples
-    split = with_terms(materialize(hold_out(rows, series, test_share, seed, min_samples), "samples"), terms)
-    fits = materialize(least_squares(split.where(~F.col("held_out")), series, "measured", terms), "models")
-    predicted = lookup(split, fits, series, "inner").withColumn("predicted", linear_prediction(terms))
-    error = F.col("measured") - F.col("predicted")
+    split = with_terms(materialize(with_random_share(rows, series, "held_out", test_share, seed), "samples"), terms)
+    prediction = linear_prediction(terms)
+    error = F.col("measured") - prediction
     mse = F.avg(error * error)
-    scores = (
-        predicted.where("held_out")
-        .groupBy(*series)
-        .agg(
-            F.count("*").alias("n_test"),
-            mse.alias("test_mse"),
-            F.sqrt(mse).alias("test_rmse"),
-            F.when(varies("measured"), 1 - F.try_divide(mse, F.var_pop("measured"))).alias("test_r2"),
-        )
+    fits = materialize(least_squares(split.where("NOT held_out"), series, "measured", terms), "fits")
+    scores = lookup(split.where("held_out"), fits, series, "inner").groupBy(*series).agg(
+        F.count("*").alias("n_test"),
+        mse.alias("test_mse"),
+        F.sqrt(mse).alias("test_rmse"),
+        F.when(varies("measured"), 1 - F.try_divide(mse, F.var_pop("measured"))).alias("test_r2"),
     )
-    scored = salted_join(predicted, scores, series, "left")
-    return Regression(
-        _named_coefficients(fits, terms).join(scores, list(series), "left"),
-        scored.select(*series, "ts", "measured", "held_out", "predicted", "test_rmse", "test_r2"),
+    models = materialize(fits.join(scores, list(series)).where(F.col("n_train") + F.col("n_test") >= min_samples), "models")
+    predictions = lookup(split, models, series, "inner").select(
+        *series, "ts", "measured", "held_out", prediction.alias("predicted"), "test_rmse", "test_r2"
     )
+    return Regression(_named_coefficients(models, terms), predictions)
 
 
 def regression_sample(

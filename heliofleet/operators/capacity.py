@@ -35,9 +35,11 @@ def working_channels(string_data: DataFrame, module_current_a: float = 9.0, max_
     inputs = months.groupBy(*STRING).agg(F.max(peak).alias("peak_a"), F.count_if(peak < 1).alias("idle_months"))
     inputs = inputs.where(peak > 1)
     plants = (
-        inputs.groupBy("plant_id")
-        .agg(F.max(peak).alias("highest"), F.avg(peak).alias("mean"))
-        .join(months.groupBy("plant_id").agg(F.count_distinct("month").alias("n_months")), "plant_id")
+        months.groupBy("plant_id", "month")
+        .agg(F.max(peak).alias("peak_a"))
+        .groupBy("plant_id")
+        .agg(F.count("*").alias("n_months"), F.max(peak).alias("highest"))
+        .join(inputs.groupBy("plant_id").agg(F.avg(peak).alias("mean")), "plant_id")
     )
     paired = (mean < 0.6 * highest) | (mean > round(1.2 * module_current_a, 9))
     n_strings = F.when(paired & (peak > 0.6 * highest), 2).when(peak > F.when(paired, 0.2).otherwise(0.4) * highest, 1)

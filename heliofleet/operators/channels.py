@@ -1,6 +1,8 @@
 """Choosing channels by name, converting their units, and sorting meter registers by what they count."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,19 +20,15 @@ UNIT_DIVISORS = {"irradiance": 12.0, "power": 1000.0, "energy": 1000.0}
 METER_ROLES = {"power": ("pac",), "energy": ("energy",), "yield": ("yield",)}
 
 
-def channel_is_wanted(include: Iterable[str] = (), exclude: Iterable[str] = ()) -> Column:
-    """Whether ``channel`` matches every include pattern, ignoring case, and no exclude pattern, respecting it."""
-    wanted = F.lit(True)
-    for pattern in include:
-        wanted &= matches("channel", pattern)
-    for pattern in exclude:
-        wanted &= ~F.col("channel").rlike(pattern)
-    return wanted
+def channel_is_wanted(channel: Column, include: Iterable[str] = (), exclude: Iterable[str] = ()) -> Column:
+    """Whether a name matches every include pattern, ignoring case, and no exclude pattern, respecting it."""
+    tests = [*(matches(channel, pattern) for pattern in include), *(~channel.rlike(pattern) for pattern in exclude)]
+    return reduce(and_, tests, F.lit(True))
 
 
 def filter_channels(readings: DataFrame, include: Iterable[str] = (), exclude: Iterable[str] = ()) -> DataFrame:
     """The readings of the channels that ``channel_is_wanted`` accepts. Patterns are regular expressions."""
-    return readings.where(channel_is_wanted(include, exclude))
+    return readings.where(channel_is_wanted(F.col("channel"), include, exclude))
 
 
 def convert_units(readings: DataFrame, divisors: Mapping[str, float] = UNIT_DIVISORS) -> DataFrame:
@@ -45,7 +43,7 @@ def counter_increments(counters: DataFrame, rising_share: float = 0.8) -> DataFr
     They are, unless one of the plant's channels holds or rises in less than ``rising_share`` of its steps. A reset,
     a first row or a step next to a null reading adds 0. ``differenced`` tells which ``amount`` a row carries.
     """
-    steps = with_neighbours(counters, CHANNEL, "step", lambda order: F.col("reading") - F.lag("reading").over(order))
+    steps = with_neighbours(counters, CHANNEL, "reading", previous=-1).selectExpr("*", "reading - previous AS step")
     rises = F.col("step") >= 0
     verdicts = (
         steps.groupBy(*CHANNEL)

@@ -4,18 +4,18 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from operator import and_, or_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heliofleet.functions.names import mentions
 from heliofleet.functions.numeric import holds, percent
 from heliofleet.operators.signals import of_datasets
-from heliofleet.schemas import DATASET, INVERTER, SENSOR, STRING
+from heliofleet.schemas import DATASET, INVERTER, SENSOR, SERIES, STRING
 from heliofleet.toolkit.joins import with_group_totals
 from heliofleet.toolkit.series import with_neighbours
+from heliofleet.workspace import materialize_all
 
 FROZEN_RUN = 5
 
@@ -82,16 +82,13 @@ def flag_frozen(
     """
     if min_run < 2:
         raise ValueError("A frozen run has at least two values.")
-
-    def frozen(order: WindowSpec) -> Column:
-        offsets = [offset for offset in range(1 - min_run, min_run - 1) if offset]
-        same = [F.lead(value, offset).over(order) == F.col(value) for offset in offsets]
-        # Each stretch of min_run rows that holds this row and the one before it.
-        stretches = [reduce(and_, same[first : first + min_run - 1]) for first in range(min_run - 1)]
-        in_run = reduce(or_, stretches)
-        return holds(in_run & (F.col(value) != 0) if ignore_zero else in_run)
-
-    return with_neighbours(rows, series, "frozen", frozen, reach=min_run - 1)
+    offsets = {f"_neighbour_{min_run + offset}": offset for offset in range(1 - min_run, min_run - 1) if offset}
+    same = [f"{neighbour} = {value}" for neighbour in offsets]
+    # Each stretch of min_run rows that holds this row and the one before it.
+    in_run = " OR ".join(" AND ".join(same[first : first + min_run - 1]) for first in range(min_run - 1))
+    counts = f"{value} <> 0" if ignore_zero else "true"
+    around = with_neighbours(rows, series, value, **offsets)
+    return around.selectExpr(*rows.columns, f"({counts} AND ({in_run})) IS TRUE AS frozen")
 
 
 def clean_series(
@@ -138,24 +135,40 @@ class CleanedTelemetry(NamedTuple):
     inverter_data: DataFrame
     string_data: DataFrame
 
+    def datasets(self, origin: str) -> dict[str, Column]:
+        """The cleaned columns of one of the tables, each with the name of the dataset that it holds."""
+        named = {"inverter_data": INVERTER_DATASETS, "string_data": STRING_DATASETS}.get(origin)
+        return {name: F.lit(dataset) for name, dataset in named.items()} if named else {"reading": F.col("dataset")}
+
+    def materialized(self) -> "CleanedTelemetry":
+        """The same tables, computed once into shared storage."""
+        return CleanedTelemetry(**materialize_all(self.readings.sparkSession, self._asdict()))
+
+    def as_delivered(self, origin: str) -> DataFrame:
+        """One of the tables with the values that it had before cleaning."""
+        raw_names = {f"raw_{name}": name for name in self.datasets(origin)}
+        return getattr(self, origin).drop(*raw_names.values()).withColumnsRenamed(raw_names)
+
     def stacked(self) -> DataFrame:
-        """All three as one long table: ``plant_id, origin, dataset, channel, ts, raw, cleaned``."""
+        """All three as one long table: ``plant_id, origin, dataset, channel, ts, cleaned``."""
+
+        def cells(origin: str, rows: DataFrame) -> DataFrame:
+            pairs = [part for name, dataset in self.datasets(origin).items() for part in (dataset, F.col(name))]
+            long = rows.select(
+                "plant_id",
+                F.lit(origin).alias("origin"),
+                F.col(SERIES[origin][-1]).cast("string").alias("channel"),
+                "ts",
+                F.stack(F.lit(len(pairs) // 2), *pairs).alias("dataset", "cleaned"),
+            )
+            return long.select("plant_id", "origin", "dataset", "channel", "ts", "cleaned")
+
+        return reduce(DataFrame.unionByName, [cells(origin, rows) for origin, rows in self._asdict().items()])
 
-        def cells(origin: str, channel: str, datasets: Mapping[str, Column]) -> DataFrame:
-            values = [
-                F.struct(dataset.alias("dataset"), F.col(f"raw_{name}").alias("raw"), F.col(name).alias("cleaned"))
-                for name, dataset in datasets.items()
-            ]
-            labels = F.lit(origin).alias("origin"), F.col(channel).cast("string").alias("channel")
-            return getattr(self, origin).select("plant_id", *labels, "ts", F.inline(F.array(*values)))
 
-        tables = [
-            cells("readings", "channel", {"reading": F.col("dataset")}),
-            cells("inverter_data", "inverter_id", {name: F.lit(label) for name, label in INVERTER_DATASETS.items()}),
-            cells("string_data", "string_id", {name: F.lit(label) for name, label in STRING_DATASETS.items()}),
-        ]
-        long = reduce(DataFrame.unionByName, tables)
-        return long.select("plant_id", "origin", "dataset", "channel", "ts", "raw", "cleaned")
+def range_for(dataset: str) -> ValidRange | None:
+    """The range that a dataset's name selects, if any."""
+    return next((valid for words, valid in RANGES_BY_WORD.items() if any(word in dataset.lower() for word in words)), None)
 
 
 def clean_readings_by_name(readings: DataFrame) -> DataFrame:
@@ -176,8 +189,9 @@ def clean_by_dataset(readings: DataFrame, inverter_data: DataFrame, string_data:
     """Clean sensor, inverter and string telemetry, each dataset by the rule that its name selects."""
 
     def device(rows: DataFrame, series: Sequence[str], datasets: Mapping[str, str]) -> DataFrame:
-        cleaned = [_checked_by_name(F.lit(dataset), F.col(name)).alias(name) for name, dataset in datasets.items()]
-        return rows.select(*series, "ts", *cleaned, *[F.col(name).alias(f"raw_{name}") for name in datasets])
+        kept = rows.selectExpr(*series, "ts", *datasets, *[f"{name} AS raw_{name}" for name in datasets])
+        ranges = {name: range_for(dataset) for name, dataset in datasets.items()}
+        return kept.withColumns({name: valid.apply(F.col(name)) for name, valid in ranges.items() if valid})
 
     return CleanedTelemetry(
         clean_readings_by_name(readings),

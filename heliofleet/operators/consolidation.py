@@ -19,20 +19,20 @@ def kept_lines(archive: Archive) -> DataFrame:
     return first.select(*DATASET, "ts", "first.file_id", "first.line_text", "n_repeats")
 
 
-def consolidate(archive: Archive) -> DataFrame:
-    """The ``kept_lines`` as a long table, with a cell for every channel that any file of the dataset names.
+def consolidate(archive: Archive, kept: DataFrame | None = None) -> DataFrame:
+    """The archive's ``kept_lines`` as a long table, with a cell for every channel that any file of the dataset names.
 
     Channels are matched by name. A line is never patched with values from the lines that it displaced.
     """
-    return _consolidated_cells(archive).select(*SENSOR, "ts", "reading", "file_id")
+    return _cells(archive, kept or kept_lines(archive)).select(*SENSOR, "ts", "reading", "file_id")
 
 
-def _consolidated_cells(archive: Archive) -> DataFrame:
+def _cells(archive: Archive, kept: DataFrame) -> DataFrame:
     named = archive.files.select(*DATASET, F.explode("channels").alias("channel"))
     known = named.groupBy(*DATASET).agg(F.collect_set("channel").alias("known"))
     files = salted_join(archive.files, known, DATASET, spread="file_id")
     layouts = files.select("file_id", channel_fields("known").alias("layout"))
-    return with_cells(salted_join(kept_lines(archive), layouts, ["file_id"]))
+    return with_cells(salted_join(kept, layouts, ["file_id"]))
 
 
 def source_manifest(archive: Archive) -> DataFrame:
@@ -60,7 +60,7 @@ def source_manifest(archive: Archive) -> DataFrame:
 
 def consolidation_quality(archive: Archive, step_minutes: int = STEP_MINUTES) -> DataFrame:
     """Per channel, its share of filled cells in the consolidated history, beside figures for its whole dataset."""
-    channels = _consolidated_cells(archive).groupBy(*SENSOR).agg(
+    channels = _cells(archive, kept_lines(archive)).groupBy(*SENSOR).agg(
         F.count("*").alias("n_rows"),
         F.count("reading").alias("n_values"),
         F.sum("n_repeats").alias("n_duplicates"),

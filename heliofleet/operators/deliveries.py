@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heliofleet.functions.numeric import finite
-
 
 def null_non_finite(rows: DataFrame) -> DataFrame:
     """Replace NaN and infinity by null in every double column."""
-    return rows.withColumns({name: finite(name) for name, kind in rows.dtypes if kind == "double"})
+    return rows.selectExpr(
+        [f"IF(abs({name}) < double('inf'), {name}, NULL) AS {name}" if kind == "double" else name for name, kind in rows.dtypes]
+    )
 
 
 def first_deliveries(rows: DataFrame, series: Sequence[str], order: str = "row_id") -> DataFrame:
@@ -20,6 +20,6 @@ def first_deliveries(rows: DataFrame, series: Sequence[str], order: str = "row_i
     window, so a flood of copies collapses before the shuffle and unused columns are never read.
     """
     keys = [*series, "ts"]
-    values = [F.min_by(name, order).alias(name) for name in rows.columns if name not in keys]
-    placed = rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
-    return null_non_finite(placed).groupBy(*keys).agg(*values)
+    values = [F.expr(f"min_by({name}, {order}) AS {name}") for name in rows.columns if name not in keys]
+    placed = null_non_finite(rows).where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+    return placed.groupBy(*keys).agg(*values)

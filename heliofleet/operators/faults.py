@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heliofleet.functions.clock import day_of, month_of
@@ -12,7 +12,6 @@ from heliofleet.operators.performance import STC_IRRADIANCE, reference_kw
 from heliofleet.operators.signals import DAYLIGHT_W_M2, in_daylight, with_irradiance
 from heliofleet.schemas import INSTANT, INVERTER, STRING, TRACKER
 from heliofleet.toolkit.joins import lookup, salted_join, with_group_totals
-from heliofleet.toolkit.quantiles import with_peer_median
 from heliofleet.toolkit.runs import flagged_periods
 from heliofleet.toolkit.series import with_neighbours
 from heliofleet.workspace import materialize
@@ -25,6 +24,11 @@ MEDIAN_GUARD_A = 0.000001
 INVERTER_FAULT_KINDS = ("low_power", "high_power", "low_voltage", "high_voltage", "zero_output", "current_imbalance")
 
 
+def peer_median(value: str, *unit: str) -> Column:
+    """The median ``value`` of a plant's equipment, or of one ``unit`` of it, at the row's own instant."""
+    return F.median(value).over(Window.partitionBy(*INSTANT, *unit))
+
+
 def string_low_current(
     string_data: DataFrame,
     string_map: DataFrame,
@@ -81,7 +85,7 @@ def string_underperformance(
     rows = lookup(string_data, wiring, ["string_id"], "inner").select(*STRING, "ts", "box", current.alias("current"))
     deviation = quotient(F.abs(F.col("current") - F.col("median")), F.col("median") + MEDIAN_GUARD_A)
     return (
-        with_peer_median(rows, [*INSTANT, "box"], "current", "median")
+        rows.withColumn("median", peer_median("current", "box"))
         .groupBy(*STRING, day_of().alias("report_day"))
         .agg(F.count_if(deviation > max_deviation).alias("hits"))
         .withColumn("faulty", F.col("hits") > max_hits)
@@ -119,9 +123,10 @@ def string_deviation_faults(
     columns = {"current": "dc_current_a", "voltage": "dc_voltage_v"}
     limits = {"current": max_current_deviation, "voltage": max_voltage_deviation}
     rows = in_daylight(string_data, irradiance, min_irradiance, inclusive=True)
+    rows = rows.withColumns({f"median_{measure}": peer_median(value) for measure, value in columns.items()})
     for measure, value in columns.items():
-        rows = with_peer_median(rows, INSTANT, value, "median")
-        rows = rows.withColumn(measure, quotient(F.abs(F.col(value) - F.col("median")), "median"))
+        median = F.col(f"median_{measure}")
+        rows = rows.withColumn(measure, quotient(F.abs(F.col(value) - median), median))
     deviations = materialize(rows.select(*STRING, "ts", *columns), "string-deviations")
     flags = {measure: F.col(measure) > limit for measure, limit in limits.items()}
     figures = [
@@ -188,12 +193,8 @@ def fault_summary(inverter_data: DataFrame, inverters: DataFrame, irradiance: Da
 
 def stuck_trackers(tracker_data: DataFrame, min_movement_deg: float = 0.1, min_minutes: int = 30) -> DataFrame:
     """Periods of at least ``min_minutes`` in which a tracker's angle hardly changes from row to row."""
-
-    def still(order: WindowSpec) -> Column:
-        return F.abs(F.col("angle_deg") - F.lag("angle_deg").over(order)) < min_movement_deg
-
-    rows = with_neighbours(tracker_data, TRACKER, "still", still)
-    periods = flagged_periods(rows, TRACKER, {"still": F.col("still")})
+    rows = with_neighbours(tracker_data, TRACKER, "angle_deg", previous=-1)
+    periods = flagged_periods(rows, TRACKER, {"still": F.expr("abs(angle_deg - previous)") < min_movement_deg})
     return periods.where(F.col("duration_s") >= min_minutes * 60).drop("kind")
 
 
@@ -205,5 +206,5 @@ def tracker_deviation_faults(
         "angle": F.abs(F.col("angle_deg") - F.col("expected_deg")) > max_error_deg,
         "power": quotient("power_kw", "median") < min_power_share,
     }
-    rows = with_peer_median(tracker_data, INSTANT, "power_kw", "median")
+    rows = tracker_data.withColumn("median", peer_median("power_kw"))
     return flagged_periods(rows, TRACKER, flags).drop("n_points")

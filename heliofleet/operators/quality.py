@@ -1,8 +1,9 @@
 """How complete and how orderly the delivered data is."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heliofleet.functions.clock import (
@@ -17,11 +18,12 @@ from heliofleet.functions.clock import (
     plus_seconds,
     whole_steps,
 )
-from heliofleet.functions.numeric import holds, or_else, percent
+from heliofleet.functions.numeric import or_else, percent
+from heliofleet.operators.cleaning import CleanedTelemetry
 from heliofleet.operators.signals import of_datasets
-from heliofleet.schemas import CHANNEL, DATASET, INSTANT, SENSOR
+from heliofleet.schemas import CHANNEL, DATASET, INSTANT, SENSOR, SERIES
 from heliofleet.toolkit.joins import salted_join, with_group_totals
-from heliofleet.toolkit.series import previous_known, with_neighbours
+from heliofleet.toolkit.series import over, with_neighbours
 
 # Arrival order is checked in slices of 2¹⁸ consecutive row ids.
 _ARRIVAL_SLICE_BITS = 18
@@ -35,10 +37,9 @@ def validate_timeline(deliveries: DataFrame, series: Sequence[str] = SENSOR) ->
     """
     rows = deliveries.select(*series, "row_id", "ts").distinct()
     rows = rows.withColumn("arrival", F.shiftright("row_id", _ARRIVAL_SLICE_BITS))
-    within = Window.partitionBy(*series, "arrival").orderBy("row_id")
     timed_id = F.when(F.col("ts").isNotNull(), F.col("row_id"))
     slices = (
-        rows.withColumn("backward", F.col("ts") < previous_known("ts", within))
+        rows.selectExpr("*", f"ts < lag(ts) IGNORE NULLS {over([*series, 'arrival'], 'row_id')} AS backward")
         .groupBy(*series, "arrival")
         .agg(
             F.count("*").alias("n_rows"),
@@ -48,9 +49,8 @@ def validate_timeline(deliveries: DataFrame, series: Sequence[str] = SENSOR) ->
             F.max_by("ts", timed_id).alias("closing_ts"),
         )
     )
-    across = Window.partitionBy(*series).orderBy("arrival")
     counts = (
-        slices.withColumn("backward", holds(F.col("opening_ts") < previous_known("closing_ts", across)))
+        slices.selectExpr("*", f"opening_ts < lag(closing_ts) IGNORE NULLS {over(series, 'arrival')} AS backward")
         .groupBy(*series)
         .agg(
             F.sum("n_rows").alias("n_rows"),
@@ -84,21 +84,29 @@ def data_gaps(
     """
     step = dataset_step(steps, step_minutes) * 60
     times = readings.select(*DATASET, "ts").distinct()
-    spans = times.groupBy(*DATASET).agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
-
-    def grid_point(ts: str, ahead: int = 0) -> Column:
-        return plus_seconds("first_ts", (whole_steps("first_ts", ts, step) + ahead) * step)
-
-    occupied = salted_join(times, spans, DATASET, "left").where(grid_point("ts") == F.col("ts"))
-    linked = with_neighbours(occupied, DATASET, "next_ts", lambda order: F.lead("ts").over(order))
-    resumed = F.coalesce("next_ts", grid_point("last_ts", ahead=1))
-    missing = whole_steps("ts", resumed, step) - 1
-    return linked.where(missing > 0).select(
+    grids = times.groupBy(*DATASET).agg(
+        step.alias("step"),
+        F.min("ts").alias("first_ts"),
+        (whole_steps(F.min("ts"), F.max("ts"), step) + 1).alias("n_points"),
+    )
+    occupied = (
+        salted_join(times, grids, DATASET, "left")
+        .selectExpr("*", "ts - first_ts AS elapsed")
+        .selectExpr("*", "bigint(elapsed) DIV step AS point")
+        .where("elapsed = INTERVAL 1 SECOND * (point * step)")
+    )
+    gaps = (
+        with_neighbours(occupied, DATASET, "point", next_point=1)
+        .selectExpr("*", "coalesce(next_point, n_points) - point - 1 AS missing_points")
+        .where("missing_points > 0")
+    )
+    duration = F.col("missing_points") * F.col("step")
+    return gaps.select(
         *DATASET,
-        plus_seconds("ts", step).alias("start_ts"),
-        plus_seconds(resumed, -step).alias("end_ts"),
-        missing.alias("missing_points"),
-        (missing * step).alias("duration_s"),
+        plus_seconds("ts", F.col("step")).alias("start_ts"),
+        plus_seconds("ts", duration).alias("end_ts"),
+        "missing_points",
+        duration.alias("duration_s"),
     )
 
 
@@ -186,26 +194,39 @@ def sensor_coverage(readings: DataFrame, step_minutes: int = STEP_MINUTES) -> Da
     return periods.where(F.col("n_expected") > 0).withColumns(shares).drop("n_covered")
 
 
-def data_quality_report(cells: DataFrame) -> DataFrame:
-    """Each dataset's completeness before and after cleaning, from ``CleanedTelemetry.stacked``.
+def data_quality_report(cleaned: CleanedTelemetry) -> DataFrame:
+    """Each dataset's completeness before and after cleaning.
 
     A dataset is seen as a sheet of all its timestamps by all its channels, so an absent row is a missing cell.
     """
-    keys = ["plant_id", "origin", "dataset"]
-    margins = cells.groupingSets([[*keys, "channel"], [*keys, "ts"]], *keys, "channel", "ts").agg(
-        F.count("raw").alias("n_raw"), F.count("cleaned").alias("n_clean")
-    )
-    per_channel = F.col("channel").isNotNull()
-    sheets = margins.groupBy(*keys).agg(
-        (F.count("channel") * F.count("ts")).alias("n_cells"),
-        F.sum(F.when(per_channel, F.col("n_raw"))).alias("n_raw"),
-        F.sum(F.when(per_channel, F.col("n_clean"))).alias("n_clean"),
-    )
-    return sheets.select(
-        *keys,
+    sheets = reduce(DataFrame.unionByName, [_sheet_counts(cleaned, origin) for origin in cleaned._fields])
+    return sheets.selectExpr(
+        "plant_id",
+        "origin",
+        "dataset",
         "n_cells",
-        (F.col("n_cells") - F.col("n_raw")).alias("raw_missing"),
-        (F.col("n_cells") - F.col("n_clean")).alias("clean_missing"),
-        percent("n_raw", "n_cells").alias("raw_pct"),
-        percent("n_clean", "n_cells").alias("clean_pct"),
+        "n_cells - n_raw AS raw_missing",
+        "n_cells - n_clean AS clean_missing",
+        "100 * n_raw / n_cells AS raw_pct",
+        "100 * n_clean / n_cells AS clean_pct",
+    )
+
+
+def _sheet_counts(cleaned: CleanedTelemetry, origin: str) -> DataFrame:
+    """Count a table's cells from its two margins, by channel and by time, which one pass yields together."""
+    *keys, channel = SERIES[origin]
+    datasets = cleaned.datasets(origin)
+    values = [name for cleaned_name in datasets for name in (f"raw_{cleaned_name}", cleaned_name)]
+    counts = (
+        getattr(cleaned, origin)
+        .groupingSets([[*keys, channel], [*keys, "ts"]], *keys, channel, "ts")
+        .agg(*[F.expr(f"count({name}) AS {name}") for name in values])
+        .groupBy(*keys)
+        .agg(
+            F.expr(f"count({channel}) * count(ts) AS n_cells"),
+            *[F.expr(f"sum({name}) FILTER (WHERE ts IS NULL) AS {name}") for name in values],
+        )
     )
+    triples = [part for name, dataset in datasets.items() for part in (dataset, F.col(f"raw_{name}"), F.col(name))]
+    per_dataset = F.stack(F.lit(len(datasets)), *triples).alias("dataset", "n_raw", "n_clean")
+    return counts.select("plant_id", F.lit(origin).alias("origin"), "n_cells", per_dataset)

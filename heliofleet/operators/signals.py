@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from heliofleet.functions.clock import SECONDS_PER_DAY, day_of, plus_seconds, whole_steps
 from heliofleet.functions.numeric import holds, or_else
 from heliofleet.schemas import CHANNEL, INSTANT, SENSOR
-from heliofleet.toolkit.joins import lookup, salted_join
+from heliofleet.toolkit.joins import attach, lookup, salted_join
 from heliofleet.toolkit.series import with_interpolated, with_position
 
 DAYLIGHT_W_M2 = 50.0
@@ -50,7 +50,7 @@ def in_daylight(
 ) -> DataFrame:
     """The rows taken while the plant's irradiance was above ``minimum``, with that ``irradiance``."""
     level = F.col("irradiance")
-    return rows.join(irradiance.where(level >= minimum if inclusive else level > minimum), list(INSTANT))
+    return attach(rows, irradiance.where(level >= minimum if inclusive else level > minimum), INSTANT)
 
 
 def in_period(rows: DataFrame, plants: DataFrame, ts: str = "ts") -> DataFrame:

@@ -111,7 +111,7 @@ def _downtime_tables(data: Prepared) -> dict[str, DataFrame]:
 def _overview_tables(data: Prepared) -> dict[str, DataFrame]:
     readings = data.cleaned.readings
     return {
-        "data_quality_report": quality.data_quality_report(data.cleaned.stacked()),
+        "data_quality_report": quality.data_quality_report(data.cleaned),
         "monthly_summary": aggregation.monthly_summary(readings),
         "performance_summary": aggregation.performance_summary(readings),
         "channel_availability": quality.channel_availability(readings),
@@ -232,7 +232,7 @@ class FaultInvestigation:
 
     def recommendations(self) -> DataFrame:
         """The maintenance list for the period."""
-        completeness = quality.data_quality_report(self.data.cleaned.stacked())
+        completeness = quality.data_quality_report(self.data.cleaned)
         return assessment.maintenance_recommendations(
             self.data.fleet.plants, completeness, self.clipping, self.monthly_pr, self.faulty_string_days
         )

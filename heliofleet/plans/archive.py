@@ -5,19 +5,19 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from heliofleet.functions.names import path_segment
 from heliofleet.operators import consolidation
 from heliofleet.operators.quality import data_gaps
 from heliofleet.sinks.files import write_files
-from heliofleet.sinks.tables import write_table
-from heliofleet.sources.archive import FILE_COLUMNS, Archive, is_pattern, list_archive, parse_archive
+from heliofleet.sinks.tables import publish_tables
+from heliofleet.sources.archive import FILE_COLUMNS, Archive, is_pattern, list_archive
 from heliofleet.sources.folders import line_blocks, locate, numbered_lines, read_texts
 from heliofleet.toolkit.joins import lookup
-from heliofleet.toolkit.series import so_far, whole
-from heliofleet.workspace import materialize, run_together
+from heliofleet.toolkit.series import SO_FAR, WHOLE, over
+from heliofleet.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -66,32 +66,25 @@ def consolidate_files(listing: DataFrame, output_folder: str) -> Consolidation:
     """
     spark = listing.sparkSession
     texts = materialize(read_texts(listing), "archive")
-    archive = parse_archive(texts)
-    unreadable = texts.where(F.col("problem").isNotNull()).select(*FILE_COLUMNS, "problem")
-    if archive.lines.isEmpty():
+    archive = Archive(texts)
+    unreadable = texts.where("problem IS NOT NULL").select(*FILE_COLUMNS, "problem")
+    manifest = materialize(consolidation.source_manifest(archive), "manifest")
+    n_lines, n_misplaced = manifest.selectExpr("sum(n_rows)", "count_if(NOT year_ok)").first()
+    if not n_lines:
         raise NothingLoadedError("No archive file has a usable line.")
-
-    def publish(rows: DataFrame, name: str) -> DataFrame:
-        return write_table(rows, f"{output_folder}/{name}.parquet", mode="overwrite").read(spark)
-
-    done = run_together(
-        spark,
-        {
-            "history": lambda: publish(consolidation.consolidate(archive), "history"),
-            "manifest": lambda: publish(consolidation.source_manifest(archive), "source_manifest"),
-            "duplicates": lambda: consolidation.kept_lines(archive).agg(F.sum("n_repeats")).first()[0],
-            "unreadable": unreadable.count,
-        },
-    )
+    removed = Observation()
+    kept = consolidation.kept_lines(archive).observe(removed, F.sum("n_repeats").alias("lines"))
+    outputs = {"history": consolidation.consolidate(archive, kept), "source_manifest": manifest}
+    written = publish_tables(spark, outputs, output_folder)
     warnings = {
-        "unreadable files": done["unreadable"],
-        "files under the wrong year": done["manifest"].where(~F.col("year_ok")).count(),
-        "duplicate lines removed": done["duplicates"],
+        "unreadable files": unreadable.count(),
+        "files under the wrong year": n_misplaced,
+        "duplicate lines removed": removed.get.get("lines") or 0,
     }
     for subject, count in warnings.items():
         if count:
             log.warning("Archive consolidation: %d %s", count, subject)
-    return Consolidation(done["history"], done["manifest"], unreadable, warnings, archive)
+    return Consolidation(written["history"], written["source_manifest"], unreadable, warnings, archive)
 
 
 def read_sources(
@@ -109,7 +102,7 @@ def read_sources(
         except FileNotFoundError:
             log.warning("Source of %s not found: %s", dataset, source)
             continue
-        archive = parse_archive(materialize(read_texts(listing), "source"), drop_last_line=is_pattern(source))
+        archive = Archive(materialize(read_texts(listing), "source"), drop_last_line=is_pattern(source))
         tables.append(consolidation.consolidate(archive))
     if not tables:
         raise NothingLoadedError("None of the sources was found.")
@@ -126,16 +119,15 @@ def compact_files(listing: DataFrame, output_folder: str, lines_per_file: int =
     """
     group = ["plant_id", "dataset", "folder_year"]
     blocks = materialize(line_blocks(read_texts(listing), skip_empty=True).where(F.col("n_lines") > 0), "blocks")
-    order = Window.partitionBy(*group, "header").orderBy("file_path", "file_id")
-    n_data = F.col("n_lines") - 1
-    files = blocks.where(F.col("first_line_no") == 1).select(
+    earlier, all_files = (over([*group, "header"], "file_path, file_id", frame) for frame in (SO_FAR, WHOLE))
+    files = blocks.where("first_line_no = 1").selectExpr(
         "file_id",
         *group,
         "header",
-        F.first("file_id").over(whole(order)).alias("joined_id"),
-        F.first("file_path").over(whole(order)).alias("first_path"),
-        (F.sum(n_data).over(so_far(order)) - n_data).alias("offset"),
-        F.sum(n_data).over(whole(order)).alias("n_joined"),
+        f"first(file_id) {all_files} AS joined_id",
+        f"first(file_path) {all_files} AS first_path",
+        f"sum(n_lines - 1) {earlier} - (n_lines - 1) AS offset",
+        f"sum(n_lines - 1) {all_files} AS n_joined",
     )
 
     def file_path(part: Column) -> Column:
@@ -158,8 +150,8 @@ def compact_files(listing: DataFrame, output_folder: str, lines_per_file: int =
     pieces = lines.union(parts.select("file_path", F.lit(-1), "header"))
     write_files(locate(pieces, output_folder).withColumn("text", F.concat("line_text", F.lit("\n"))), order=["place"])
     joined = parts.drop("header").withColumn("file_id", F.xxhash64("file_path"))
-    stored = write_table(joined, f"{output_folder}/joined_files.parquet", mode="overwrite").read(listing.sparkSession)
-    return locate(stored, output_folder)
+    written = publish_tables(listing.sparkSession, {"joined_files": joined}, output_folder)
+    return locate(written["joined_files"], output_folder)
 
 
 def read_compacted(joined: DataFrame) -> DataFrame:

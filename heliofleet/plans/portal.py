@@ -17,10 +17,10 @@ from heliofleet.operators.performance import DEFAULT_CAPACITY_KW, MAX_PLAUSIBLE_
 from heliofleet.operators.quality import channel_availability
 from heliofleet.operators.signals import of_datasets
 from heliofleet.schemas import CHANNEL, INSTANT, SENSOR
-from heliofleet.sinks.tables import write_table
+from heliofleet.sinks.tables import publish_tables, write_table
 from heliofleet.sources import portal
 from heliofleet.toolkit.joins import lookup
-from heliofleet.workspace import materialize, run_together
+from heliofleet.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -67,8 +67,8 @@ def load_period(
     absent = tuple(dataset for dataset in selection.datasets if dataset not in found)
     if absent:
         log.warning("No files in %d-%02d for: %s", selection.year, selection.month, ", ".join(absent))
-    records = portal.read_exports(chosen, dialect)
-    cells = portal.select_channels(portal.cells(records, "dataset", "file_path"), selection)
+    records = portal.read_exports(chosen, dialect, selection)
+    cells = portal.cells(records, "dataset", "file_path")
     return PortalLoad(cells, portal.skipped_files(records), portal.rejected_lines(records), absent)
 
 
@@ -116,12 +116,7 @@ def run_monthly_report(
         thermometers.select(*CHANNEL, "ts", "cleaned"),
         channel_availability(metered.agg(_summed("meter").alias("reading")), ["day"]).drop("dataset", "channel"),
     )
-
-    def publish(name: str, rows: DataFrame) -> DataFrame:
-        return write_table(rows, f"{output_folder}/{name}.{file_format}", mode="overwrite").read(spark)
-
-    writes = {name: partial(publish, name, rows) for name, rows in report._asdict().items()}
-    return MonthlyReport(**run_together(spark, writes))
+    return MonthlyReport(**publish_tables(spark, report._asdict(), output_folder, file_format))
 
 
 def _is_pyranometer(keyword: str) -> Column:

@@ -50,7 +50,7 @@ def maintenance_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     cleaned = clean_by_dataset(fleet.readings, fleet.inverter_data, fleet.string_data)
     return assessment.maintenance_recommendations(
         fleet.plants,
-        quality.data_quality_report(cleaned.stacked()),
+        quality.data_quality_report(cleaned),
         losses.clipping_shares(fleet.inverter_data, fleet.inverters),
         performance.plant_pr(fleet.readings, fleet.plants, ["month"]),
         faults.string_underperformance(fleet.string_data, fleet.string_map),

@@ -19,7 +19,7 @@ def cleaning_report(spark: SparkSession, folder: str) -> DataFrame:
 def clean_by_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """Sensor, inverter and string telemetry as one long table, each dataset cleaned by the rule its name selects."""
     fleet = Fleet.from_folder(spark, folder)
-    return cleaning.clean_by_dataset(fleet.readings, fleet.inverter_data, fleet.string_data).stacked().drop("raw")
+    return cleaning.clean_by_dataset(fleet.readings, fleet.inverter_data, fleet.string_data).stacked()
 
 
 def fuse_irradiance(spark: SparkSession, folder: str) -> DataFrame:

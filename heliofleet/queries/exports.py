@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from heliofleet.functions.clock import day_of
 from heliofleet.operators import aggregation, faults, performance, quality, reports
-from heliofleet.operators.cleaning import clean_by_dataset
+from heliofleet.operators.cleaning import CleanedTelemetry, clean_by_dataset
+from heliofleet.operators.signals import align_signals
 from heliofleet.plans import exports
 from heliofleet.sinks import database, sheets
 from heliofleet.sinks.tables import write_table
 from heliofleet.sources.fleet import Fleet
-from heliofleet.workspace import materialize, scratch_folder
+from heliofleet.workspace import materialize, materialize_all, scratch_folder
 
 EXPORTED_AT = datetime(2024, 3, 1)
 
@@ -30,43 +31,47 @@ CHECKED_COLUMNS = {
 def results_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export the main results in every format, with reports and cleaned data, and return a manifest of the results."""
     fleet = Fleet.from_folder(spark, folder)
-    cleaned = clean_by_dataset(fleet.readings, fleet.inverter_data, fleet.string_data)
-    completeness = materialize(quality.data_quality_report(cleaned.stacked()), "quality")
-    results = {
-        "plant_pr": performance.plant_pr(fleet.readings, fleet.plants),
-        "string_pr": performance.string_pr(fleet.string_data, fleet.string_map, fleet.irradiance),
-        "string_underperformance": faults.string_underperformance(fleet.string_data, fleet.string_map),
-        "monthly_summary": aggregation.monthly_summary(fleet.readings),
-        "data_quality_report": completeness,
-    }
-    written = exports.export_results(
+    output, formats = scratch_folder(spark, "export"), ("parquet", "csv", "json")
+    datasets = clean_by_dataset(fleet.readings, fleet.inverter_data, fleet.string_data)._asdict()
+    # The cleaned datasets also hold the values as delivered, so everything else is computed from their export.
+    stored = exports.export_results(spark, {}, output, formats, cleaned=datasets)
+    cleaned = CleanedTelemetry(*[export.table.read(spark) for export in stored])
+    readings, string_data = cleaned.as_delivered("readings"), cleaned.as_delivered("string_data")
+    shared = materialize_all(
         spark,
-        results,
-        scratch_folder(spark, "export"),
-        ("parquet", "csv", "json"),
-        reports={"performance_report": _performance_report(fleet), "data_quality_report": completeness},
-        cleaned=cleaned._asdict(),
+        {
+            "plant_pr": performance.plant_pr(readings, fleet.plants),
+            "data_quality_report": quality.data_quality_report(cleaned),
+        },
     )
+    results = shared | {
+        "string_pr": performance.string_pr(string_data, fleet.string_map, align_signals(readings, "irradiance")),
+        "string_underperformance": faults.string_underperformance(string_data, fleet.string_map),
+        "monthly_summary": aggregation.monthly_summary(readings),
+    }
+    availability = quality.channel_availability(readings, ["day"])
+    summaries = {
+        "performance_report": reports.performance_report(shared["plant_pr"], availability, EXPORTED_AT),
+        "data_quality_report": shared["data_quality_report"],
+    }
+    written = exports.export_results(spark, results, output, formats, reports=summaries)
     return exports.export_manifest(spark, written, CHECKED_COLUMNS)
 
 
 def cleaned_dataset_export(spark: SparkSession, folder: str) -> DataFrame:
     """Publish each plant's cleaned datasets as wide CSV sheets, and describe every sheet."""
     fleet = Fleet.from_folder(spark, folder)
-    cells = clean_by_dataset(fleet.readings, fleet.inverter_data, fleet.string_data).stacked()
+    cells = clean_by_dataset(fleet.readings, fleet.inverter_data, fleet.string_data).materialized().stacked()
     output = scratch_folder(spark, "sheets")
     return sheets.describe_sheets(sheets.write_sheets(cells, "cleaned", output, datetime.now()), output)
 
 
 def performance_report(spark: SparkSession, folder: str) -> DataFrame:
     """The standard daily report: PR, energy and availability, with summary and metadata sections."""
-    report = _performance_report(Fleet.from_folder(spark, folder))
-    return write_table(report, f"{scratch_folder(spark, 'report')}/performance_report.csv").read(spark)
-
-
-def _performance_report(fleet: Fleet) -> DataFrame:
+    fleet = Fleet.from_folder(spark, folder)
     ratios = performance.plant_pr(fleet.readings, fleet.plants, ["day"])
-    return reports.performance_report(ratios, quality.channel_availability(fleet.readings, ["day"]), EXPORTED_AT)
+    report = reports.performance_report(ratios, quality.channel_availability(fleet.readings, ["day"]), EXPORTED_AT)
+    return write_table(report, f"{scratch_folder(spark, 'report')}/performance_report.csv").read(spark)
 
 
 def annual_summary(spark: SparkSession, folder: str) -> DataFrame:

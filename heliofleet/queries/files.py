@@ -11,7 +11,7 @@ from heliofleet.plans.archive import compact_files, consolidate_files, read_comp
 from heliofleet.plans.portal import ingest_folder, load_period, run_monthly_report
 from heliofleet.sinks.files import unpack_files
 from heliofleet.sources import portal
-from heliofleet.sources.archive import Archive, parse_archive
+from heliofleet.sources.archive import Archive
 from heliofleet.sources.fleet import Fleet
 from heliofleet.sources.folders import audit_files
 from heliofleet.workspace import scratch_folder
@@ -24,7 +24,7 @@ def _unpacked(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def _archive(spark: SparkSession, folder: str) -> Archive:
-    return parse_archive(Fleet.from_folder(spark, folder).raw("archive_files"))
+    return Archive(Fleet.from_folder(spark, folder).raw("archive_files"))
 
 
 def landing_file_audit(spark: SparkSession, folder: str) -> DataFrame:

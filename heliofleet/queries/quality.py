@@ -35,4 +35,4 @@ def sensor_coverage(spark: SparkSession, folder: str) -> DataFrame:
 def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Each dataset's completeness before and after cleaning."""
     fleet = Fleet.from_folder(spark, folder)
-    return quality.data_quality_report(clean_by_dataset(fleet.readings, fleet.inverter_data, fleet.string_data).stacked())
+    return quality.data_quality_report(clean_by_dataset(fleet.readings, fleet.inverter_data, fleet.string_data))

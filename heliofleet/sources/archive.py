@@ -1,16 +1,19 @@
 """Yearly archive folders of plain CSV files: a header, then a time and one value per channel on each line."""
 
 import re
-from typing import NamedTuple
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliofleet.functions.text import plain_number, year_first_time
 from heliofleet.sources.folders import line_blocks, list_files, numbered_lines
+from heliofleet.workspace import materialize
 
 FILE_COLUMNS = ("file_id", "plant_id", "dataset", "folder_year", "file_path")
 
+_CHANNELS = "slice(split(header, ','), 2, length(header)) AS channels"
+
 _WILDCARDS = {"{plant}": "([0-9]+)", "{year}": "([0-9]{4})", "{dataset}": "([^/]+)", "*": "[^/]*", "?": "[^/]"}
 _WILDCARD = re.compile(f"({'|'.join(map(re.escape, _WILDCARDS))})")
 
@@ -55,35 +58,38 @@ def list_archive(
     return matching.where(F.col("folder_year").between(first_year, last_year)).select(*FILE_COLUMNS, "location")
 
 
-class Archive(NamedTuple):
-    """Parsed archive files.
-
-    ``files`` has a row for every file with a header, whose channel names are ``channels``. ``lines`` has the loaded
-    lines, with ``line_no``, ``ts`` and ``line_text``, and as ``layout`` the ``channel_fields`` of their file.
-    """
+def _with_header(texts: DataFrame) -> DataFrame:
+    """The files that have a line which is not empty, with the first such line as ``header``."""
+    header = F.regexp_extract("content", r"\A(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)", 1)
+    return texts.withColumn("header", header).where("header <> ''")
 
-    files: DataFrame
-    lines: DataFrame
 
-
-def parse_archive(texts: DataFrame, drop_last_line: bool = True) -> Archive:
-    """Split each ``content`` into its header and its lines with a real time. Empty lines are ignored.
+class Archive:
+    """Archive files, given with their ``content``. Empty lines are ignored throughout.
 
     A logger that is interrupted leaves a cut line behind, so by default every file's last line is dropped.
     """
-    texts = texts.where(F.col("content").isNotNull()).select(*FILE_COLUMNS, "content")
-    names = F.split("header", ",")
-    blocks = line_blocks(texts, skip_empty=True).withColumn("channels", F.slice(names, 2, F.size(names)))
-    files = blocks.where((F.col("first_line_no") == 1) & (F.col("n_lines") > 0))
-    lines = (
-        numbered_lines(blocks.withColumn("layout", channel_fields("channels")))
-        .where(F.col("line_no").between(2, F.col("n_lines") - int(drop_last_line)))
-        .withColumn("ts", year_first_time(F.substring_index("line_text", ",", 1)))
-        .where(F.col("ts").isNotNull())
-    )
-    return Archive(
-        files.select(*FILE_COLUMNS, "channels"), lines.select(*FILE_COLUMNS, "layout", "line_no", "ts", "line_text")
-    )
+
+    def __init__(self, texts: DataFrame, drop_last_line: bool = True):
+        self._texts = texts.select(*FILE_COLUMNS, "content")
+        self._drop_last_line = drop_last_line
+
+    @cached_property
+    def files(self) -> DataFrame:
+        """One row per file with a header, with the ``channels`` that it names."""
+        return materialize(_with_header(self._texts).selectExpr(*FILE_COLUMNS, _CHANNELS), "headers")
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        """The lines with a real time: ``line_no``, ``ts``, ``line_text``, and their file's ``layout`` of channels."""
+        blocks = line_blocks(self._texts, skip_empty=True).selectExpr("*", _CHANNELS)
+        return (
+            numbered_lines(blocks.withColumn("layout", channel_fields("channels")))
+            .where(f"line_no BETWEEN 2 AND n_lines - {int(self._drop_last_line)}")
+            .withColumn("ts", year_first_time(F.substring_index("line_text", ",", 1)))
+            .where("ts IS NOT NULL")
+            .select(*FILE_COLUMNS, "layout", "line_no", "ts", "line_text")
+        )
 
 
 def channel_fields(wanted: str) -> Column:

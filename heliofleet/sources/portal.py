@@ -38,6 +38,29 @@ FOREIGN_CHANNELS = {
 
 CELL_COLUMNS = ("file_id", "line_no", "column_no", "plant_id", "channel", "ts", "reading")
 
+# The three versions of the portal name their time columns differently.
+_TIME_COLUMNS = """
+    CASE WHEN array_contains(names, 'DateTime') THEN array(array_position(names, 'DateTime'))
+        WHEN array_contains(names, 'Date Time') THEN array(array_position(names, 'Date Time'))
+        WHEN array_contains(names, 'Date') AND array_contains(names, 'Time')
+            THEN array(array_position(names, 'Date'), array_position(names, 'Time')) END"""
+_CHANNELS = """
+    filter(
+        transform(names, (name, index) -> struct('cell' AS record, index + 1 AS column_no, name AS channel)),
+        entry -> NOT array_contains(time_columns, entry.column_no))"""
+_FILE_REASON = """
+    CASE WHEN header IS NULL THEN coalesce(problem, 'missing')
+        WHEN n_lines = 1 AND header = '' THEN 'empty'
+        WHEN time_columns IS NULL THEN 'no_time_column' END"""
+_STAMP = "get(fields, time_columns[0] - 1) || IF(size(time_columns) = 2, ' ' || get(fields, time_columns[1] - 1), '')"
+_LINE_REASON = """
+    CASE WHEN line_no = 1 THEN file_reason
+        WHEN size(fields) > size(names) THEN 'too_many_fields'
+        WHEN ts IS NULL THEN 'bad_time' END"""
+_LINE_RECORDS = """
+    IF(line_no > 1 AND reason IS NULL, channels, array(struct(
+        IF(line_no = 1, 'file', 'rejected_line') AS record, int(NULL) AS column_no, string(NULL) AS channel)))"""
+
 
 @dataclass(frozen=True)
 class Dialect:
@@ -61,6 +84,17 @@ class Selection:
     last_day: int = 31
     foreign_channels: Mapping[str, Sequence[str]] = field(default_factory=FOREIGN_CHANNELS.copy)
 
+    def wants(self, channel: Column) -> Column:
+        """Whether a channel of the row's ``dataset`` is not foreign to it and matches its keyword, if it has one."""
+        rules = [
+            F.when(
+                F.col("dataset") == dataset,
+                channel_is_wanted(channel, [self.keywords.get(dataset, "")], self.foreign_channels.get(dataset, ())),
+            )
+            for dataset in {**self.keywords, **self.foreign_channels}
+        ]
+        return F.coalesce(*rules, F.lit(True))
+
 
 def report_datasets(report_type: int) -> list[str]:
     """The datasets that a type of report needs; none for an unknown type."""
@@ -82,81 +116,51 @@ def is_export() -> Column:
     return F.col("file_path").endswith(".csv")
 
 
-def read_exports(listing: DataFrame, dialect: Dialect = Dialect()) -> DataFrame:
+def read_exports(listing: DataFrame, dialect: Dialect = Dialect(), selection: Selection | None = None) -> DataFrame:
     """Read and ``parse_exports`` the listed files. Files of other kinds are reported without being opened."""
-    return parse_exports(read_texts(listing.withColumn("location", F.when(is_export(), F.col("location")))), dialect)
+    exports = listing.withColumn("location", F.when(is_export(), F.col("location")))
+    return parse_exports(read_texts(exports), dialect, selection)
 
 
-def parse_exports(texts: DataFrame, dialect: Dialect = Dialect()) -> DataFrame:
+def parse_exports(texts: DataFrame, dialect: Dialect = Dialect(), selection: Selection | None = None) -> DataFrame:
     """Parse each ``content`` by its own header, accounting for every file and line in a single pass.
 
     ``record`` tells what a row is: a ``cell`` (``column_no, channel, ts, reading``), a ``rejected_line``
     (``line_text, reason``), or the one row of each ``file``, with a ``reason`` if the file was skipped. All rows
-    keep the other columns of ``texts``. Nothing here holds state, so ``texts`` may be a stream.
+    keep the other columns of ``texts``. With a ``selection``, only the channels that it wants for the file's
+    ``dataset`` give cells. Nothing here holds state, so ``texts`` may be a stream.
     """
-    problem = F.col("problem") if "problem" in texts.columns else F.lit(None).cast("string")
     kept = [name for name in texts.columns if name not in ("content", "problem")]
+    if "problem" not in texts.columns:
+        texts = texts.selectExpr("*", "string(NULL) AS problem")
     content = F.when(is_export(), F.regexp_replace("content", "\\A\ufeff", ""))
-    blocks = line_blocks(texts.withColumns({"content": content, "problem": problem}))
     separator = f"\\{dialect.separator}"
-    blocks = _with_layout(blocks.withColumn("names", F.split("header", separator)))
-    file_reason = (
-        F.when(~is_export(), "not_an_export")
-        .when(F.col("header").isNull(), F.coalesce("problem", F.lit("missing")))
-        .when((F.col("n_lines") == 1) & (F.col("header") == ""), "empty")
-        .when(F.col("time_at").isNull(), "no_time_column")
-    )
-    lines = numbered_lines(blocks.withColumn("file_reason", file_reason))
-    is_header = F.col("line_no") == 1
-    is_data = (F.col("line_no") > 1 + dialect.unit_lines) & F.col("file_reason").isNull() & (F.col("line_text") != "")
-    stamp = F.concat_ws(" ", F.try_element_at("fields", "date_at"), F.try_element_at("fields", "time_at"))
-    complete = F.size("fields") >= F.greatest("date_at", "time_at")
+    blocks = _with_layout(line_blocks(texts.withColumn("content", content)), separator, selection)
     parse_time = day_first_time if dialect.day_first else year_first_time
-    line_reason = F.when(F.size("fields") > F.size("names"), "too_many_fields").when(F.col("ts").isNull(), "bad_time")
-    judged = (
-        lines.where(is_header | is_data)
+    return (
+        numbered_lines(blocks)
+        .where(f"line_no = 1 OR (line_no > {1 + dialect.unit_lines} AND file_reason IS NULL AND line_text <> '')")
         .withColumn("fields", F.split("line_text", separator))
-        .withColumn("stamp", F.when(complete & ~is_header, stamp))
+        .withColumn("stamp", F.expr(_STAMP))
         .withColumn("ts", parse_time("stamp"))
-        .withColumn("reason", F.when(is_header, F.col("file_reason")).otherwise(line_reason))
+        .withColumn("reason", F.expr(_LINE_REASON))
+        .selectExpr("*", f"inline({_LINE_RECORDS})")
+        .withColumn("reading", plain_number(F.expr("get(fields, column_no - 1)"), dialect.decimal))
+        .withColumn("line_text", F.expr("IF(record = 'rejected_line', line_text, NULL)"))
+        .select(*kept, "line_no", "column_no", "channel", "ts", "reading", "line_text", "reason", "record")
     )
-    record = F.when(is_header, "file").when(F.col("reason").isNotNull(), "rejected_line").otherwise("cell")
-    is_cell = F.col("record") == "cell"
-    return (
-        judged.withColumn("record", record)
-        .select("*", F.inline_outer(F.when(is_cell, F.col("channels"))))
-        .where(~is_cell | F.col("column_no").isNotNull())
-        .select(
-            *kept,
-            "line_no",
-            "column_no",
-            "channel",
-            "ts",
-            plain_number(F.try_element_at("fields", "column_no"), dialect.decimal).alias("reading"),
-            F.when(F.col("record") == "rejected_line", F.col("line_text")).alias("line_text"),
-            "reason",
-            "record",
-        )
-    )
-
 
-def _with_layout(blocks: DataFrame) -> DataFrame:
-    """Find the time columns of all three portal versions among the header's ``names``; the rest are ``channels``."""
 
-    def at(name: str) -> Column:
-        return F.nullif(F.array_position("names", name), F.lit(0)).cast("int")
-
-    combined = F.coalesce(at("DateTime"), at("Date Time"))
-    split = combined.isNull() & at("Date").isNotNull() & at("Time").isNotNull()
-    timed = blocks.withColumns(
-        {"date_at": F.when(split, at("Date")), "time_at": F.when(split, at("Time")).otherwise(combined)}
+def _with_layout(blocks: DataFrame, separator: str, selection: Selection | None) -> DataFrame:
+    """Read the header once per block: where the time is, which ``channels`` to load, or why to skip the file."""
+    laid_out = (
+        blocks.withColumn("names", F.split("header", separator))
+        .withColumn("time_columns", F.expr(_TIME_COLUMNS).cast("array<int>"))
+        .withColumns({"channels": F.expr(_CHANNELS), "file_reason": F.when(is_export(), F.expr(_FILE_REASON)).otherwise("not_an_export")})
     )
-    columns = F.transform("names", lambda name, index: F.struct((index + 1).alias("column_no"), name.alias("channel")))
-
-    def is_channel(column: Column) -> Column:
-        return ~column["column_no"].eqNullSafe(F.col("date_at")) & ~column["column_no"].eqNullSafe(F.col("time_at"))
-
-    return timed.withColumn("channels", F.filter(columns, is_channel))
+    if selection is None:
+        return laid_out
+    return laid_out.withColumn("channels", F.filter("channels", lambda column: selection.wants(column["channel"])))
 
 
 def cells(records: DataFrame, *extra: str) -> DataFrame:
@@ -214,13 +218,3 @@ def select_files(listing: DataFrame, selection: Selection) -> DataFrame:
     datasets = F.filter(F.lit(list(dict.fromkeys(selection.datasets))).cast("array<string>"), lambda one: name.contains(one))
     dated = listing.where(is_export() & ~name.contains("change") & in_month & on_days)
     return dated.withColumn("dataset", F.explode(datasets))
-
-
-def select_channels(rows: DataFrame, selection: Selection) -> DataFrame:
-    """Drop each dataset's foreign channels, and those that do not match its keyword."""
-    wanted = F.lit(True)
-    for dataset in {**selection.keywords, **selection.foreign_channels}:
-        include = [selection.keywords[dataset]] if dataset in selection.keywords else []
-        rule = channel_is_wanted(include, selection.foreign_channels.get(dataset, ()))
-        wanted = F.when(F.col("dataset") == dataset, rule).otherwise(wanted)
-    return rows.where(wanted)

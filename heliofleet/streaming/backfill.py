@@ -3,8 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heliofleet.functions.clock import EPOCH, moment, whole_seconds
-from heliofleet.functions.numeric import or_else
 from heliofleet.streaming.jobs import StreamJob
 
 
@@ -14,10 +12,12 @@ def backfill(job: StreamJob, history: DataFrame, inbox: str, arrived: str = "rec
     The job is stopped after each batch and resumed from its checkpoint for the next. Afterwards it can go on with
     live uploads to the same inbox.
     """
-    seconds = or_else(whole_seconds(moment(EPOCH), arrived), 0)
+    history = job.relevant(history)
+    hour = F.expr(f"coalesce(unix_date(date({arrived})) * 24 + hour({arrived}), 0)")
     shares = [number / batches for number in range(1, batches + 1)]
-    cuts = (history.agg(F.percentile_approx(seconds, shares, 100)).first()[0] or [])[:-1]
-    batch_no = sum(((seconds > cut).cast("int") for cut in cuts), F.lit(0))
+    hours = history.groupBy(hour.alias("hour")).count()
+    cuts = (hours.agg(F.percentile("hour", shares, F.col("count"))).first()[0] or [])[:-1]
+    batch_no = sum(((hour > cut).cast("int") for cut in cuts), F.lit(0))
     for number in range(len(cuts) + 1):
         history.where(batch_no == number).write.parquet(inbox, "append")
         job.start(inbox).awaitTermination()

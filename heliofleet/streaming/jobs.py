@@ -23,7 +23,7 @@ from heliofleet.operators.signals import align_signals, of_datasets
 from heliofleet.schemas import SENSOR, SERIES, TABLES, empty_table
 from heliofleet.sources import portal
 from heliofleet.streaming.tables import StoredTable
-from heliofleet.toolkit.runs import at_seam, run_pieces, stitch_runs
+from heliofleet.toolkit.runs import AT_SEAM, run_pieces, stitch_runs
 from heliofleet.workspace import exists
 
 PLANT_DAY = ("plant_id", "report_day")
@@ -46,6 +46,10 @@ class StreamJob(ABC):
         writer = self._writer(reader.parquet(inbox)).option("checkpointLocation", f"{self.folder}/checkpoint")
         return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
 
+    def relevant(self, rows: DataFrame) -> DataFrame:
+        """The rows of the source that the job has any use for."""
+        return rows
+
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's table as it stands."""
@@ -149,8 +153,11 @@ class PlantDayJob(TelemetryJob):
     def _after(self, batch_id: int, changed: DataFrame) -> None:
         """Bring whatever depends on the daily results up to date."""
 
+    def relevant(self, rows: DataFrame) -> DataFrame:
+        return (of_datasets(rows, *self.datasets) if self.datasets else rows).where("ts IS NOT NULL")
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        batch = (of_datasets(batch, *self.datasets) if self.datasets else batch).where(F.col("ts").isNotNull())
+        batch = self.relevant(batch)
         days = _days(batch)
         if not days:
             return
@@ -245,7 +252,7 @@ class FrozenSensors(RunJob):
 
     def _recompute(self, rows: DataFrame) -> DataFrame:
         pieces = run_pieces(check_ranges(rows), SENSOR, {"value": F.col("checked")}, by="report_day")
-        return pieces.where(at_seam() | (F.col("n_points") >= FROZEN_RUN))
+        return pieces.where(f"{AT_SEAM} OR n_points >= {FROZEN_RUN}")
 
     def _stitch(self, pieces: DataFrame) -> DataFrame:
         runs = stitch_runs(pieces, SENSOR, by="report_day").where(F.col("n_points") >= FROZEN_RUN)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from heliofleet.functions.numeric import or_else
 from heliofleet.toolkit.components import connected_components
-from heliofleet.toolkit.joins import salted_join, with_group_totals
+from heliofleet.toolkit.joins import attach, salted_join, with_group_totals
 from heliofleet.workspace import materialize
 
 TILE_SIZE = 256
@@ -94,26 +94,21 @@ def _tiled_points(
     )
     cliques = points.groupBy(*_SPACE, "clique").agg(F.count("*").alias("size"), F.min("point").alias("leader"))
     leaders = cliques.where(F.col("size") > max(tile_size, min_neighbours)).drop("size")
-    points = _with_count(salted_join(points, leaders, [*_SPACE, "clique"], "left", spread="point"), _SPACE)
-    gridded = F.col("count") > tile_size
-    points = points.withColumns(
+    points = salted_join(points, leaders, [*_SPACE, "clique"], "left", spread="point")
+    points = points.withColumn("clique", or_else(F.col("leader").cast("string"), ""))
+    place = [*_SPACE, "x", "y", "clique"]
+    cells = with_group_totals(points.groupBy(*place).count(), _SPACE, group_count=F.sum("count"))
+    # A group that fits into one tile needs no grid.
+    parts = salted_join(points, cells, place, "left", spread="point").withColumns(
         {
-            "x": F.when(gridded, F.col("x")).otherwise(0),
-            "y": F.when(gridded, F.col("y")).otherwise(0),
-            "clique": or_else(F.col("leader").cast("string"), ""),
+            **{axis: F.expr(f"IF(group_count > {tile_size}, {axis}, 0)") for axis in ("x", "y")},
+            "part": F.expr(f"pmod(xxhash64(point), ceil(count / {tile_size}))"),
         }
     )
-    place = [*_SPACE, "x", "y", "clique"]
-    parts = _with_count(points.drop("count"), place)
-    parts = parts.withColumn("part", F.pmod(F.xxhash64("point"), F.ceil(F.col("count") / tile_size)))
     tiles = with_group_totals(parts, [*place, "part"], tile=F.min("point"), tile_count=F.count("*"))
     return tiles.select(*_POINT, "limit", "x", "y", "leader", "tile", "tile_count")
 
 
-def _with_count(points: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return salted_join(points, points.groupBy(*keys).count(), keys, "left", spread="point")
-
-
 def _compare_tiles(segments: DataFrame, members: DataFrame) -> DataFrame:
     """One row per pair of tiles that holds neighbours: its points, their degrees and a bit per pair of them."""
     tiles = members.where(F.col("point") == F.col("tile"))
@@ -134,7 +129,7 @@ def _compare_tiles(segments: DataFrame, members: DataFrame) -> DataFrame:
         F.greatest("tile", "partner").alias("right_tile"),
     )
     return (
-        segments.join(roles, ["group", "point"])
+        attach(segments, roles, ["group", "point"])
         .groupBy(*_TILE_PAIR, "segment")
         .applyInArrow(_segment_distances, f"{_PAIR_COLUMNS}, limit double, squares binary")
         .groupBy(*_TILE_PAIR)

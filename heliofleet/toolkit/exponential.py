@@ -36,7 +36,7 @@ def fit_exponential(points: DataFrame, keys: Sequence[str], max_rate: float, dec
     negative rates are tried, and bins widen with their distance from it so that any range needs few of them.
     Groups with fewer than three distinct x are left out.
     """
-    x, y = F.col("x"), F.col("y")
+    x = F.col("x")
     if decay_from is None:
         width = BIN_REACH / max_rate
         centre = F.rint(x / width) * width
@@ -44,22 +44,24 @@ def fit_exponential(points: DataFrame, keys: Sequence[str], max_rate: float, dec
         growth = math.log1p(BIN_REACH)
         number = F.rint(F.log1p((x - F.col(decay_from)) * max_rate) / growth)
         centre = F.col(decay_from) + F.expm1(number * growth) / max_rate
-    powers = [F.lit(1.0)]
-    while len(powers) <= 2 * DEGREE:
-        powers.append(powers[-1] * F.col("shift"))
+    powers = [" * ".join(["1D", *["shift"] * order]) for order in range(2 * DEGREE + 1)]
     summary = [
-        F.col("centre"),
-        F.min(x),
-        F.max(x),
-        F.var_pop(y),
-        *[F.sum(power) for power in powers],
-        *[F.sum(y * power) for power in powers[: DEGREE + 1]],
+        "centre",
+        "min(x)",
+        "max(x)",
+        "var_pop(y)",
+        *[f"sum({power})" for power in powers],
+        *[f"sum({power} * y)" for power in powers[: DEGREE + 1]],
     ]
     groups = (
         points.withColumn("centre", centre)
         .withColumn("shift", x - F.col("centre"))
         .groupBy(*keys, "centre")
-        .agg(F.array(*summary).alias("bin"), F.count("*").alias("n_points"), distinct_up_to_three(x).alias("levels"))
+        .agg(
+            F.expr(f"array({', '.join(summary)}) AS bin"),
+            F.count("*").alias("n_points"),
+            distinct_up_to_three(x).alias("levels"),
+        )
         .groupBy(*keys)
         .agg(
             F.flatten(F.sort_array(F.collect_list("bin"))).alias("bins"),

@@ -9,6 +9,18 @@ BROADCAST_BYTES = 10 << 20
 SALTS = 16
 
 
+def attach(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join in which ``rows`` are never the side that is broadcast.
+
+    Spark estimates sizes from compressed files, where telemetry takes about two bytes a row, and so takes millions
+    of rows for a small table. An inner join is therefore stated as a left join that keeps the matched rows.
+    """
+    if how != "inner":
+        return rows.join(side, list(keys), how)
+    joined = rows.join(side.selectExpr("*", f"{keys[-1]} AS _matched"), list(keys), "left")
+    return joined.where(f"coalesce(_matched = {keys[-1]}, false)").drop("_matched")
+
+
 def salted_join(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner", spread: str = "ts"
 ) -> DataFrame:
@@ -17,9 +29,9 @@ def salted_join(
     The salt also gives both sides a shuffle of their own that no later step inherits. That is the shape in which
     adaptive execution can split a partition that is still too large, or broadcast a summary that proves small.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread), F.lit(SALTS)))
-    copies = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    salted = rows.selectExpr("*", f"pmod(hash({spread}), {SALTS}) AS _salt")
+    copies = summary.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")
+    return attach(salted, copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def lookup(

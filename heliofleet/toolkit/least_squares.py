@@ -5,6 +5,7 @@ a few numbers wide, reach NumPy.
 """
 
 from collections.abc import Sequence
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pandas as pd
@@ -21,15 +22,13 @@ def least_squares(points: DataFrame, keys: Sequence[str], target: str, terms: Se
     Constant or collinear terms are no error; they get the solution of smallest norm.
     """
     variables = [*terms, target]
-    covariances = [
-        F.var_pop(first) if first == second else F.covar_pop(first, second)
-        for index, first in enumerate(variables)
-        for second in variables[index:]
-    ]
+    means = ", ".join(f"sum({name}) / count(*)" for name in variables)
+    covariances = ", ".join(
+        f"var_pop({first})" if first == second else f"covar_pop({first}, {second})"
+        for first, second in combinations_with_replacement(variables, 2)
+    )
     moments = points.groupBy(*keys).agg(
-        F.count("*").alias("n_train"),
-        F.array(*[F.sum(name) / F.count("*") for name in variables]).alias("means"),
-        F.array(*covariances).alias("covariances"),
+        F.expr("count(*) AS n_train"), F.expr(f"array({means}) AS means"), F.expr(f"array({covariances}) AS covariances")
     )
     solve = F.pandas_udf(_solve, "array<double>")
     return moments.select(*keys, "n_train", solve("means", "covariances").alias("coefficients"))

@@ -5,78 +5,80 @@ that are processed independently, and only a few rows per slice meet again to se
 results equal those of an uncut window. All functions expect one row per series and ``ts``.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heliofleet.functions.clock import day_of, distance
+from heliofleet.functions.clock import distance
 
 SLICE = "time_slice"
 SLICE_DAYS = 7
 
+WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+SO_FAR = "ROWS UNBOUNDED PRECEDING"
+
+
+def over(keys: Sequence[str], order: str = "ts", frame: str = "") -> str:
+    """A SQL window clause. Clauses that differ only in their frame share one sort."""
+    return f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {order} {frame})"
+
 
 def sliced(rows: DataFrame) -> DataFrame:
     """Add the number of the time slice that each row lies in."""
-    return rows.withColumn(SLICE, F.floor(F.unix_date(day_of("ts")) / SLICE_DAYS))
-
+    return rows.selectExpr("*", f"coalesce(unix_date(date(ts)) DIV {SLICE_DAYS}, 0) AS {SLICE}")
 
-def whole(window: WindowSpec) -> WindowSpec:
-    """The frame that spans an ordered window's whole partition, and so shares its sort."""
-    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
+def with_neighbours(rows: DataFrame, series: Sequence[str], value: str, **offsets: int) -> DataFrame:
+    """Add ``value`` of the rows so many places away in the series, such as ``previous=-1``; null where it ends.
 
-def so_far(window: WindowSpec) -> WindowSpec:
-    """The frame from the start of an ordered window's partition to the current row."""
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    A row deeper inside its slice than the offsets reach finds all its neighbours there. The neighbours of any other
+    row lie at most twice as deep in theirs, so those seam rows alone are enough to settle it.
+    """
 
+    def neighbours(keys: Sequence[str]) -> list[str]:
+        return [f"lead({value}, {offset}) {over(keys)} AS {name}" for name, offset in offsets.items()]
 
-def previous_known(name: str, window: WindowSpec) -> Column:
-    """The nearest earlier non-null value of a column."""
-    return F.expr(f"lag({name}) IGNORE NULLS").over(window)
+    reach = max(map(abs, offsets.values()))
+    within = [*series, SLICE]
+    ranked = (
+        sliced(rows)
+        .selectExpr("*", f"row_number() {over(within)} AS _number", f"count(*) {over(within, frame=WHOLE)} AS _size")
+        .selectExpr("*", "least(_number, _size + 1 - _number) AS _depth")
+    )
+    inner = ranked.selectExpr("*", *neighbours(within)).where(f"_depth > {reach}")
+    seams = ranked.where(f"_depth <= {2 * reach}").selectExpr("*", *neighbours(series)).where(f"_depth <= {reach}")
+    return inner.union(seams).drop(SLICE, "_number", "_size", "_depth")
 
 
-def next_known(name: str, window: WindowSpec) -> Column:
-    """The nearest later non-null value of a column."""
-    return F.expr(f"lead({name}) IGNORE NULLS").over(window)
+def with_position(rows: DataFrame, series: Sequence[str]) -> DataFrame:
+    """Add ``position``: the row's place in its series by time, counted from 1."""
+    within = [*series, SLICE]
+    counts = sliced(rows).groupBy(*within).count()
+    offsets = counts.selectExpr(*within, f"sum(count) {over(series, SLICE, SO_FAR)} - count AS _before")
+    placed = sliced(rows).join(offsets.hint("shuffle_hash"), within)
+    return placed.selectExpr(*rows.columns, f"_before + row_number() {over(within)} AS position")
 
 
-def with_neighbours(
-    rows: DataFrame, series: Sequence[str], name: str, derive: Callable[[WindowSpec], Column], reach: int = 1
-) -> DataFrame:
-    """Add a column that ``derive`` builds from ``lag`` and ``lead`` of at most ``reach`` rows.
+def with_random_share(rows: DataFrame, series: Sequence[str], name: str, share: float, seed: int) -> DataFrame:
+    """Add a flag that is true for a random ``share`` of each series' rows, rounded up.
 
-    A row deeper than ``reach`` inside its slice finds all its neighbours there. The neighbours of any other row lie
-    at most twice as deep in theirs, so those seam rows alone are enough to settle it.
+    Every slice gives its own share, rounded down, in the order of a seeded hash of the rows' keys. The next row of
+    each slice is a reserve, of which just enough are taken to make the total exact. The choice is the same on every
+    run and every retry of a task, and covers all seasons evenly.
     """
-    within = Window.partitionBy(*series, SLICE).orderBy("ts")
-    across = Window.partitionBy(*series).orderBy("ts")
-    number = F.row_number().over(within)
-    ranked = sliced(rows).withColumn("_depth", F.least(number, F.count("*").over(whole(within)) - number + 1))
-    depth = F.col("_depth")
-    inner = ranked.withColumn(name, derive(within)).where(depth > reach)
-    seams = ranked.where(depth <= 2 * reach).withColumn(name, derive(across)).where(depth <= reach)
-    return inner.unionByName(seams).drop(SLICE, "_depth")
-
-
-def with_slice_counts(rows: DataFrame, series: Sequence[str]) -> DataFrame:
-    """Add the row's slice and how many rows its series has: ``rows_before`` it, ``rows_within`` it, ``rows_total``."""
-    rows = sliced(rows)
-    across = Window.partitionBy(*series).orderBy(SLICE)
-    counts = rows.groupBy(*series, SLICE).agg(F.count("*").alias("rows_within"))
-    counts = counts.withColumns(
-        {
-            "rows_before": F.sum("rows_within").over(so_far(across)) - F.col("rows_within"),
-            "rows_total": F.sum("rows_within").over(whole(across)),
-        }
+    within = [*series, SLICE]
+    shuffled = f"xxhash64({int(seed)}, {', '.join(series)}, ts), ts"
+    exact_share = f"{Decimal(str(share)):f}"
+    drawn = sliced(rows).selectExpr(
+        "*", f"row_number() {over(within, shuffled)} AS _draw", f"count(*) {over(within, shuffled, WHOLE)} AS _size"
     )
-    return rows.join(counts.hint("shuffle_hash"), [*series, SLICE])
-
-
-def with_position(rows: DataFrame, series: Sequence[str]) -> DataFrame:
-    """Add ``position``: the row's place in its series by time, counted from 1."""
-    number = F.row_number().over(Window.partitionBy(*series, SLICE).orderBy("ts"))
-    return with_slice_counts(rows, series).select(*rows.columns, (F.col("rows_before") + number).alias("position"))
+    drawn = drawn.selectExpr("*", f"floor({exact_share} * _size) + 1 AS _reserve")
+    upto = f"sum(_size) {over(series, SLICE, SO_FAR)}"
+    due = f"ceil({exact_share} * {upto}) - ceil({exact_share} * ({upto} - _size))"
+    settled = drawn.where("_draw <> _reserve").selectExpr(*rows.columns, f"_draw < _reserve AS {name}")
+    return settled.union(drawn.where("_draw = _reserve").selectExpr(*rows.columns, f"_draw <= {due}"))
 
 
 def with_interpolated(rows: DataFrame, series: Sequence[str], value: str, name: str, axis: str = "ts") -> DataFrame:
@@ -85,28 +87,29 @@ def with_interpolated(rows: DataFrame, series: Sequence[str], value: str, name:
     ``axis`` is ``ts`` or any number that rises with it. Each slice learns the nearest value on either side of it
     from a summary of one row per slice.
     """
-    anchored = F.when(F.col(value).isNotNull(), F.col(axis))
+    within = [*series, SLICE]
+    known_at = f"IF({value} IS NULL, NULL, {axis})"
 
-    def anchor(at: Column, level: Column) -> Column:
-        return F.when(at.isNotNull(), F.struct(at.alias("at"), level.alias("level")))
+    def anchor(at: str, level: str) -> str:
+        return f"IF({at} IS NULL, NULL, named_struct('at', {at}, 'level', {level}))"
 
-    ends = sliced(rows).groupBy(*series, SLICE).agg(
-        anchor(F.min(anchored), F.min_by(value, anchored)).alias("_first"),
-        anchor(F.max(anchored), F.max_by(value, anchored)).alias("_last"),
+    ends = sliced(rows).groupBy(*within).agg(
+        F.expr(anchor(f"min({known_at})", f"min_by({value}, {known_at})")).alias("_first"),
+        F.expr(anchor(f"max({known_at})", f"max_by({value}, {known_at})")).alias("_last"),
     )
-    across = Window.partitionBy(*series).orderBy(SLICE)
-    outside = ends.select(
-        *series, SLICE, previous_known("_last", across).alias("_before"), next_known("_first", across).alias("_after")
+    outside = ends.selectExpr(
+        *within,
+        f"lag(_last) IGNORE NULLS {over(series, SLICE)} AS _before",
+        f"lead(_first) IGNORE NULLS {over(series, SLICE)} AS _after",
     )
-    within = Window.partitionBy(*series, SLICE).orderBy("ts")
     bracketed = (
         sliced(rows)
-        .join(outside.hint("shuffle_hash"), [*series, SLICE])
-        .withColumn("_own", anchor(anchored, F.col(value)))
-        .select(
+        .join(outside.hint("shuffle_hash"), within)
+        .selectExpr("*", f"{anchor(known_at, value)} AS _own")
+        .selectExpr(
             *rows.columns,
-            F.coalesce(previous_known("_own", within), "_before").alias("_left"),
-            F.coalesce(next_known("_own", within), "_after").alias("_right"),
+            f"coalesce(lag(_own) IGNORE NULLS {over(within)}, _before) AS _left",
+            f"coalesce(lead(_own) IGNORE NULLS {over(within)}, _after) AS _right",
         )
     )
     left, right = F.col("_left.level"), F.col("_right.level")
