@@ -3,3 +3,24 @@
 Beside every module lies a ``*_sql`` module that states the same results in plain, single-machine DuckDB SQL. The
 tests hold the Spark jobs to it.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+TOPICS = "assessment files exports cleaning signals quality performance faults losses capacity models streams".split()
+
+
+def by_name() -> dict[str, Query]:
+    """Every ready-made query."""
+    modules = [import_module(f"{__name__}.{topic}") for topic in TOPICS]
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }

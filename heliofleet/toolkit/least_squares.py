@@ -19,7 +19,7 @@ NOISE = 1e-12
 def least_squares(points: DataFrame, keys: Sequence[str], target: str, terms: Sequence[str]) -> DataFrame:
     """Per group, ``n_train`` and the ``coefficients``: the intercept, then one per column in ``terms``.
 
-    Constant or collinear terms are no error; they get the solution of smallest norm.
+    A term that is constant gets no weight, and collinear terms share theirs.
     """
     variables = [*terms, target]
     means = ", ".join(f"sum({name}) / count(*)" for name in variables)

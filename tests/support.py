@@ -21,11 +21,16 @@ def at(step: float, start: datetime = START) -> datetime:
     return start + timedelta(minutes=5 * step)
 
 
-def table(spark: SparkSession, schema: str, rows: Iterable[Sequence | dict]) -> DataFrame:
-    """A DataFrame from tuples, or from dictionaries that may leave columns out."""
+def arrow_table(schema: str, rows: Iterable[Sequence | dict]) -> pa.Table:
+    """An Arrow table from tuples, or from dictionaries that may leave columns out."""
     struct = StructType.fromDDL(schema)
     records = [row if isinstance(row, dict) else dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return pa.Table.from_pylist(records, to_arrow_schema(struct))
+
+
+def table(spark: SparkSession, schema: str, rows: Iterable[Sequence | dict]) -> DataFrame:
+    """The same as a DataFrame."""
+    return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
 def readings(spark: SparkSession, **datasets: dict[str, Sequence]) -> DataFrame:
@@ -72,3 +77,21 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
             same = np.array(left.equals(right) or [one == other for one, other in zip(left, right)])
         row = same.argmin() if same.size else 0
         assert same.all(), f"{name}: {actual.slice(row, 1).to_pylist()} != {expected.slice(row, 1).to_pylist()}"
+
+
+def label_by_density(near: np.ndarray, min_neighbours: int) -> tuple[np.ndarray, list[int | None]]:
+    """DBSCAN on a full neighbour matrix: which points are cores, and the lowest core of each point's cluster."""
+    is_core = near.sum(axis=1) >= min_neighbours
+    none = len(near)
+    labels = np.where(is_core, np.arange(none), none)
+    for _ in range(none):
+        labels = np.where(near & is_core, labels, none).min(axis=1)
+    return is_core, [None if label == none else label for label in labels]
+
+
+def make_folder(folder: Path, files: dict[str, str | bytes]) -> str:
+    """Write files by relative path, byte for byte, and return the folder."""
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content.encode() if isinstance(content, str) else content)
+    return str(folder)
