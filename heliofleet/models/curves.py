@@ -12,7 +12,7 @@ from heliofleet.operators.performance import STC_TEMPERATURE
 from heliofleet.operators.signals import align_signals, in_daylight, of_datasets
 from heliofleet.schemas import CHANNEL, INVERTER, STRING
 from heliofleet.toolkit.exponential import fit_exponential
-from heliofleet.toolkit.joins import lookup, salted_join
+from heliofleet.toolkit.joins import lookup
 from heliofleet.toolkit.least_squares import symmetric_inverse
 
 MIN_POWER_POINTS = 10
@@ -49,7 +49,7 @@ class CurveFit:
         )
 
     def _joined(self) -> DataFrame:
-        return salted_join(self.points, self.parameters.select(*self.series, *self.gradient), self.series)
+        return lookup(self.points, self.parameters.select(*self.series, *self.gradient), self.series, "inner")
 
 
 def power_curve_linear(inverter_data: DataFrame, irradiance: DataFrame) -> CurveFit:
@@ -150,7 +150,7 @@ def _soiling_points(readings: DataFrame) -> DataFrame:
         F.min("ts").alias("origin"), F.min(F.when(plausible, F.col("ts"))).alias("first_point")
     )
     days = {name: distance("origin", ts) / SECONDS_PER_DAY for name, ts in (("x", "ts"), ("first_x", "first_point"))}
-    points = salted_join(rows.where(plausible), origins, CHANNEL, "left").withColumns(days)
+    points = lookup(rows.where(plausible), origins, CHANNEL).withColumns(days)
     return points.select(*CHANNEL, "ts", "x", F.col("reading").alias("y"), "first_x")
 
 
@@ -206,5 +206,5 @@ def _scores(mse: Column) -> list[Column]:
 def _scored(points: DataFrame, parameters: DataFrame, series: Sequence[str], curve: Column) -> DataFrame:
     """Add ``rmse`` and ``r2``, measured on the points with the parameters exactly as they are reported."""
     residual = F.col("y") - curve
-    joined = salted_join(points, parameters, series)
+    joined = lookup(points, parameters, series, "inner")
     return joined.groupBy(*parameters.columns).agg(*_scores(F.avg(residual * residual)))

@@ -10,7 +10,7 @@ from heliofleet.functions.numeric import finite, percent, quotient, varies
 from heliofleet.operators.performance import STC_TEMPERATURE, daylight_inverter_pr
 from heliofleet.operators.signals import WEATHER, align_signals, in_daylight
 from heliofleet.schemas import INSTANT, INVERTER, STRING
-from heliofleet.toolkit.joins import attach, lookup, salted_join
+from heliofleet.toolkit.joins import attach, lookup
 from heliofleet.toolkit.least_squares import least_squares, linear_prediction
 from heliofleet.toolkit.series import with_random_share
 from heliofleet.workspace import materialize
@@ -161,7 +161,7 @@ def estimate_performance(
     training = regression_sample(samples, month)
     fits = least_squares(with_terms(training, PR_TERMS), INVERTER, "pr", PR_TERMS)
     fits = fits.where(F.col("n_train") >= min_samples)
-    predictions = salted_join(with_terms(samples, PR_TERMS), fits, INVERTER).select(
+    predictions = lookup(with_terms(samples, PR_TERMS), fits, INVERTER, "inner").select(
         *INVERTER, "n_train", "ts", F.col("pr").alias("measured"), linear_prediction(PR_TERMS).alias("predicted")
     )
     deviations = prediction_deviations(predictions, [*INVERTER, "n_train"])

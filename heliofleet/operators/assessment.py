@@ -128,17 +128,20 @@ def maintenance_recommendations(
     return listed.unionByName(item(healthy, F.lit("no_issues"), F.lit("plant"), F.lit(None)))
 
 
-def in_focus(rows: DataFrame, plants: DataFrame, inverters: DataFrame, *, keep_plant_wide: bool = False) -> DataFrame:
+def in_focus(
+    rows: DataFrame, subject: str, plants: DataFrame, inverters: DataFrame, *, keep_plant_wide: bool = False
+) -> DataFrame:
     """The rows of listed plants whose ``inverter_id`` is in the plant's ``focus_equipment``, if it names any.
 
-    With ``keep_plant_wide``, rows without an inverter concern the whole plant and always stay.
+    ``subject`` is the id of what each row is about. With ``keep_plant_wide``, rows without an inverter concern the
+    whole plant and always stay.
     """
-    named = lookup(rows, inverters.select("inverter_id", "inverter_name"), ["inverter_id"], spread="plant_id")
+    named = lookup(rows, inverters.select("inverter_id", "inverter_name"), ["inverter_id"], spread=subject)
     focus = plants.select("plant_id", "focus_equipment")
     wanted = ~holds(F.array_size("focus_equipment") > 0) | F.array_contains("focus_equipment", F.col("inverter_name"))
     if keep_plant_wide:
         wanted |= F.col("inverter_id").isNull()
-    return lookup(named, focus, ["plant_id"], "inner", spread="inverter_id").where(wanted).select(*rows.columns)
+    return lookup(named, focus, ["plant_id"], "inner", spread=subject).where(wanted).select(*rows.columns)
 
 
 def fault_findings(ratios: DataFrame, string_days: DataFrame, clipping: DataFrame, alarm_losses: DataFrame) -> DataFrame:

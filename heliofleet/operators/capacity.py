@@ -10,7 +10,7 @@ from heliofleet.functions.names import combiner_box, device, mppt_input
 from heliofleet.functions.numeric import or_else, percent
 from heliofleet.operators.signals import plant_signals
 from heliofleet.schemas import INVERTER, STRING
-from heliofleet.toolkit.joins import lookup, salted_join
+from heliofleet.toolkit.joins import lookup
 
 # Twenty modules of 400 W, for a plant that does not state its strings' nameplate.
 DEFAULT_STRING_KW = 8.0
@@ -44,7 +44,7 @@ def working_channels(string_data: DataFrame, module_current_a: float = 9.0, max_
     paired = (mean < 0.6 * highest) | (mean > round(1.2 * module_current_a, 9))
     n_strings = F.when(paired & (peak > 0.6 * highest), 2).when(peak > F.when(paired, 0.2).otherwise(0.4) * highest, 1)
     return (
-        salted_join(inputs, plants, ["plant_id"], spread="string_id")
+        lookup(inputs, plants, ["plant_id"], "inner", spread="string_id")
         .where(n_strings.isNotNull() & (F.col("idle_months") / F.col("n_months") <= 0.9))
         .select(*STRING, "peak_a", n_strings.alias("n_strings"))
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from heliofleet.functions.names import matches, mentions
 from heliofleet.functions.numeric import holds
 from heliofleet.schemas import CHANNEL, SENSOR
-from heliofleet.toolkit.joins import salted_join
+from heliofleet.toolkit.joins import lookup
 from heliofleet.toolkit.series import with_neighbours
 
 # Divisors by dataset: five-minute W/m² to Wh/m², W to kW, and Wh to kWh.
@@ -52,7 +52,7 @@ def counter_increments(counters: DataFrame, rising_share: float = 0.8) -> DataFr
         .agg((~holds(F.min("share") < rising_share)).alias("differenced"))
     )
     amount = F.when(~F.col("differenced"), F.col("reading")).when(rises, F.col("step")).otherwise(0.0)
-    judged = salted_join(steps, verdicts, ["plant_id"], "left")
+    judged = lookup(steps, verdicts, ["plant_id"])
     return judged.select(*CHANNEL, "ts", amount.alias("amount"), "differenced")
 
 

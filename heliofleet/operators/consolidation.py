@@ -7,7 +7,7 @@ from heliofleet.functions.clock import STEP_MINUTES, whole_steps
 from heliofleet.functions.numeric import or_else, percent
 from heliofleet.schemas import DATASET, SENSOR
 from heliofleet.sources.archive import Archive, channel_fields, with_cells
-from heliofleet.toolkit.joins import salted_join, with_group_totals
+from heliofleet.toolkit.joins import lookup, with_group_totals
 
 
 def kept_lines(archive: Archive) -> DataFrame:
@@ -30,9 +30,9 @@ def consolidate(archive: Archive, kept: DataFrame | None = None) -> DataFrame:
 def _cells(archive: Archive, kept: DataFrame) -> DataFrame:
     named = archive.files.select(*DATASET, F.explode("channels").alias("channel"))
     known = named.groupBy(*DATASET).agg(F.collect_set("channel").alias("known"))
-    files = salted_join(archive.files, known, DATASET, spread="file_id")
+    files = lookup(archive.files, known, DATASET, "inner", spread="file_id")
     layouts = files.select("file_id", channel_fields("known").alias("layout"))
-    return with_cells(salted_join(kept, layouts, ["file_id"]))
+    return with_cells(lookup(kept, layouts, ["file_id"], "inner"))
 
 
 def source_manifest(archive: Archive) -> DataFrame:

@@ -11,7 +11,7 @@ from heliofleet.functions.numeric import finite, holds, percent, quotient
 from heliofleet.operators.performance import STC_IRRADIANCE, reference_kw
 from heliofleet.operators.signals import DAYLIGHT_W_M2, in_daylight, with_irradiance
 from heliofleet.schemas import INSTANT, INVERTER, STRING, TRACKER
-from heliofleet.toolkit.joins import lookup, salted_join, with_group_totals
+from heliofleet.toolkit.joins import lookup, with_group_totals
 from heliofleet.toolkit.runs import flagged_periods
 from heliofleet.toolkit.series import with_neighbours
 from heliofleet.workspace import materialize
@@ -139,7 +139,7 @@ def string_deviation_faults(
     ]
     overall = deviations.groupBy(*STRING).agg(F.array(*figures).alias("figures")).select(*STRING, F.inline("figures"))
     periods = flagged_periods(deviations, STRING, flags).withColumnRenamed("kind", "measure").drop("n_points")
-    return salted_join(periods, overall, [*STRING, "measure"], "left", spread="start_ts")
+    return lookup(periods, overall, [*STRING, "measure"], spread="start_ts")
 
 
 @dataclass(frozen=True)

@@ -16,7 +16,7 @@ from heliofleet.operators.aggregation import named_elements
 from heliofleet.operators.irradiance import exposed_irradiance, plane_exposure, plane_irradiance
 from heliofleet.operators.signals import DAYLIGHT_W_M2, align_signals, in_daylight, with_irradiance
 from heliofleet.schemas import INSTANT, INVERTER, STRING
-from heliofleet.toolkit.joins import lookup, salted_join, with_group_totals
+from heliofleet.toolkit.joins import attach, lookup, with_group_totals
 from heliofleet.toolkit.quantiles import exact_quantiles
 
 # Standard test conditions, at which nameplates are rated.
@@ -146,8 +146,8 @@ def multi_azimuth_pr(
     """Mean PR of each inverter against the irradiance on its own strings' planes. Inverters need mapped strings."""
     exposure = plane_exposure(string_map, pyranometers, ["inverter_id"])
     units = exposure.join(inverters.select("inverter_id", "capacity_kw"), "inverter_id", "left")
-    rows = inverter_data.join(plane_irradiance(readings, pyranometers), list(INSTANT), "left")
-    rows = salted_join(rows, units, INVERTER).withColumn("irradiance", exposed_irradiance())
+    rows = attach(inverter_data, plane_irradiance(readings, pyranometers), INSTANT, "left")
+    rows = lookup(rows, units, INVERTER, "inner").withColumn("irradiance", exposed_irradiance())
     return _mean_pr(rows, INVERTER, F.col("ac_power_kw"), resolution, daylight_only)
 
 

@@ -22,7 +22,7 @@ from heliofleet.functions.numeric import or_else, percent
 from heliofleet.operators.cleaning import CleanedTelemetry
 from heliofleet.operators.signals import of_datasets
 from heliofleet.schemas import CHANNEL, DATASET, INSTANT, SENSOR, SERIES
-from heliofleet.toolkit.joins import salted_join, with_group_totals
+from heliofleet.toolkit.joins import lookup, with_group_totals
 from heliofleet.toolkit.series import over, with_neighbours
 
 # Arrival order is checked in slices of 2¹⁸ consecutive row ids.
@@ -90,7 +90,7 @@ def data_gaps(
         (whole_steps(F.min("ts"), F.max("ts"), step) + 1).alias("n_points"),
     )
     occupied = (
-        salted_join(times, grids, DATASET, "left")
+        lookup(times, grids, DATASET)
         .selectExpr("*", "ts - first_ts AS elapsed")
         .selectExpr("*", "bigint(elapsed) DIV step AS point")
         .where("elapsed = INTERVAL 1 SECOND * (point * step)")
@@ -176,7 +176,7 @@ def sensor_coverage(readings: DataFrame, step_minutes: int = STEP_MINUTES) -> Da
         .join(covered, ["plant_id", "day"], "left")
     )
     periods = (
-        salted_join(calendar, sensors.select(*CHANNEL).distinct(), ["plant_id"], spread="day")
+        lookup(calendar, sensors.select(*CHANNEL).distinct(), ["plant_id"], "inner", spread="day")
         .join(delivered, [*CHANNEL, "day"], "left")
         .select("*", each_period(("day", "month"), "day"))
         .groupBy(*CHANNEL, "resolution", day_of("period_start").alias("period_start"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from heliofleet.functions.clock import SECONDS_PER_DAY, day_of, plus_seconds, whole_steps
 from heliofleet.functions.numeric import holds, or_else
 from heliofleet.schemas import CHANNEL, INSTANT, SENSOR
-from heliofleet.toolkit.joins import attach, lookup, salted_join
+from heliofleet.toolkit.joins import attach, lookup
 from heliofleet.toolkit.series import with_interpolated, with_position
 
 DAYLIGHT_W_M2 = 50.0
@@ -42,7 +42,7 @@ def align_signals(readings: DataFrame, *datasets: str) -> DataFrame:
 
 def with_irradiance(rows: DataFrame, irradiance: DataFrame) -> DataFrame:
     """Add the plant's ``irradiance`` at each row's time, null where there is none."""
-    return rows.join(irradiance, list(INSTANT), "left")
+    return attach(rows, irradiance, INSTANT, "left")
 
 
 def in_daylight(
@@ -53,10 +53,10 @@ def in_daylight(
     return attach(rows, irradiance.where(level >= minimum if inclusive else level > minimum), INSTANT)
 
 
-def in_period(rows: DataFrame, plants: DataFrame, ts: str = "ts") -> DataFrame:
+def in_period(rows: DataFrame, plants: DataFrame, ts: str = "ts", spread: str = "ts") -> DataFrame:
     """The rows on the days ``period_start`` to ``period_end`` of their plant. An unknown bound is open."""
     outside = (day_of(ts) < F.col("period_start")) | (day_of(ts) > F.col("period_end"))
-    bounded = lookup(rows, plants.select("plant_id", "period_start", "period_end"), ["plant_id"], spread=ts)
+    bounded = lookup(rows, plants.select("plant_id", "period_start", "period_end"), ["plant_id"], spread=spread)
     return bounded.where(~holds(outside)).select(*rows.columns)
 
 
@@ -67,7 +67,7 @@ def at_common_timestamps(rows: DataFrame, readings: DataFrame, datasets: Sequenc
     chosen = of_datasets(readings, *datasets)
     now = chosen.groupBy(*INSTANT).agg(n_present.alias("_now"))
     ever = chosen.groupBy("plant_id").agg(n_present.alias("_ever"))
-    counted = salted_join(rows.join(now, list(INSTANT), "left"), ever, ["plant_id"], "left")
+    counted = lookup(attach(rows, now, INSTANT, "left"), ever, ["plant_id"])
     return counted.where(F.col("_now").eqNullSafe(F.col("_ever"))).select(*rows.columns)
 
 
@@ -99,8 +99,8 @@ def align_to_timeline(side: DataFrame, main: DataFrame, method: str = "position"
     timeline = main.select(*INSTANT).distinct()
     if method == "position":
         timeline = with_position(timeline, ["plant_id"])
-    slots = salted_join(timeline, side.select(*CHANNEL).distinct(), ["plant_id"])
-    rows = slots.join(side.select(*CHANNEL, "ts", "reading"), [*CHANNEL, "ts"], "left")
+    slots = lookup(timeline, side.select(*CHANNEL).distinct(), ["plant_id"], "inner")
+    rows = attach(slots, side.select(*CHANNEL, "ts", "reading"), [*CHANNEL, "ts"], "left")
     if method == "none":
         rows = rows.withColumn("aligned", F.col("reading"))
     else:

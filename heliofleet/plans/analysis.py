@@ -42,8 +42,8 @@ def restrict(fleet: Fleet, period: Period | None = None, default: Period = (None
 
     def locate(name: str) -> DataFrame:
         if name == "alarms":
-            return in_period(fleet.raw(name), plants, "occurred_round")
-        return in_period(fleet.raw(name), plants) if name in SERIES else fleet.raw(name)
+            return in_period(fleet.raw(name), plants, "occurred_round", spread="alarm_id")
+        return in_period(fleet.raw(name), plants, spread="row_id") if name in SERIES else fleet.raw(name)
 
     return Fleet(fleet.spark, locate)
 
@@ -259,7 +259,7 @@ def run_fault_investigation(
     return FaultInvestigation(
         data,
         performance.plant_pr(readings, plants, ["month"]).join(plants, "plant_id", "left_semi"),
-        materialize(focused(wired), "string-days"),
-        focused(losses.clipping_shares(inverter_data, fleet.inverters)),
-        losses.alarm_downtime(focused(fleet.alarms, keep_plant_wide=True), data.irradiance, plants),
+        materialize(focused(wired, "string_id"), "string-days"),
+        focused(losses.clipping_shares(inverter_data, fleet.inverters), "inverter_id"),
+        losses.alarm_downtime(focused(fleet.alarms, "alarm_id", keep_plant_wide=True), data.irradiance, plants),
     )

@@ -8,26 +8,33 @@ the plant-days that it touches.
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from heliofleet.functions.clock import day_of, month_of
+from heliofleet.functions.clock import STEP_MINUTES, day_of, month_of
+from heliofleet.functions.numeric import or_else
 from heliofleet.operators import losses
 from heliofleet.operators.cleaning import FROZEN_RUN, SENSOR_RANGES, check_ranges
 from heliofleet.operators.deliveries import first_deliveries
 from heliofleet.operators.faults import string_underperformance
 from heliofleet.operators.performance import plant_pr
 from heliofleet.operators.signals import align_signals, of_datasets
-from heliofleet.schemas import SENSOR, SERIES, TABLES, empty_table
+from heliofleet.schemas import CHANNEL, SENSOR, SERIES, TABLES, empty_table
+from heliofleet.sinks.tables import publish_tables
 from heliofleet.sources import portal
 from heliofleet.streaming.tables import StoredTable
-from heliofleet.toolkit.runs import AT_SEAM, run_pieces, stitch_runs
-from heliofleet.workspace import exists
+from heliofleet.toolkit.joins import lookup
+from heliofleet.toolkit.runs import AT_SEAM, run_pieces, stitch_pieces
+from heliofleet.workspace import exists, run_together
 
 PLANT_DAY = ("plant_id", "report_day")
 
+# The month under which runs are kept that no later row has ended yet.
+STILL_OPEN = date(9999, 12, 1)
+
 
 class StreamJob(ABC):
     """A job on the Parquet files that arrive in an inbox folder, with the schema of the table ``source``."""
@@ -96,9 +103,9 @@ class TelemetryJob(StreamJob):
         return StoredTable(self.spark, f"{self.folder}/{name}", schema, partition)
 
 
-def _days(batch: DataFrame) -> set[date | None]:
-    """The calendar days that a batch touches, and None if it has rows without a time."""
-    return {row[0] for row in batch.select(day_of()).distinct().collect()}
+def _partitions(rows: DataFrame, *columns: Column) -> list[tuple[str | None, ...]]:
+    """The partitions that some rows lie in, as text. There are no more of them than days times shards."""
+    return [tuple(value and str(value) for value in row) for row in rows.select(*columns).distinct().collect()]
 
 
 class ReadingsMerge(TelemetryJob):
@@ -112,7 +119,7 @@ class ReadingsMerge(TelemetryJob):
         self._untimed = self._table("untimed", f"{TABLES['readings']}, received_day date, batch_id int", "received_day")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        days = _days(batch)
+        days = {day for (day,) in _partitions(batch, day_of())}
         if None in days:
             untimed = batch.where(F.col("ts").isNull()).withColumn("received_day", day_of("received_at"))
             self._untimed.append(batch_id, untimed)
@@ -132,43 +139,55 @@ class ReadingsMerge(TelemetryJob):
 
 
 class PlantDayJob(TelemetryJob):
-    """A job whose results can be recomputed for one plant and day from that day's rows alone.
+    """A job whose results follow from each plant-day's rows.
+
+    Each batch is appended to a log of deliveries. The plant-days that it touches are then recomputed from the log,
+    so the results never depend on the order or the grouping in which rows arrived.
 
-    Each batch is appended to a log of deliveries. The plant-days that it touches are then recomputed from the log
-    and upserted, so the results never depend on the order or the grouping in which rows arrived.
+    The log has a partition per day and shard of plants, which is what one late row causes to be read again. Large
+    fleets should raise ``shards``; it must stay the same for the life of the folder.
     """
 
     datasets: Sequence[str] | None = None
-    daily_columns: str
+    columns: str
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, shards: int = 1):
         super().__init__(spark, folder)
-        self._log = self._table("deliveries", f"{TABLES[self.source]}, report_day date, batch_id int", "report_day")
-        self._daily = self._table("daily", f"plant_id bigint, report_day date, {self.daily_columns}, month date", "month")
+        self._part = F.concat_ws("_", "report_day", F.pmod("plant_id", F.lit(shards)))
+        self._log = self._table("deliveries", f"{TABLES[self.source]}, report_day date, part string, batch_id int", "part")
+        self._results = self._table("results", f"plant_id bigint, {self.columns}, month date", "month")
+
+    def relevant(self, rows: DataFrame) -> DataFrame:
+        return (of_datasets(rows, *self.datasets) if self.datasets else rows).where("ts IS NOT NULL")
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        batch = self.relevant(batch).withColumn("report_day", day_of())
+
+        def note_changes() -> tuple[DataFrame, list]:
+            changed = publish_tables(self.spark, {"changed": batch.select(*PLANT_DAY).distinct()}, self.folder)["changed"]
+            return changed, _partitions(changed, self._part, month_of("report_day"))
+
+        log_batch = partial(self._log.append, batch_id, batch.withColumn("part", self._part))
+        changed, touched = run_together(self.spark, {"log": log_batch, "changes": note_changes})["changes"]
+        if not touched:
+            return
+        parts, months = map(set, zip(*touched))
+        affected = lookup(self._log.read(parts), changed, PLANT_DAY, "left_semi", spread="row_id")
+        rows = first_deliveries(affected.drop("report_day", "part", "batch_id"), SERIES[self.source])
+        self._update(batch_id, months, changed, self._recompute(rows.withColumn("report_day", day_of())))
 
     @abstractmethod
     def _recompute(self, rows: DataFrame) -> DataFrame:
         """The results of whole plant-days, from their ``rows``: one per series and time, with its ``report_day``."""
 
-    def _after(self, batch_id: int, changed: DataFrame) -> None:
-        """Bring whatever depends on the daily results up to date."""
+    def _update(self, batch_id: int, months: set[str], changed: DataFrame, fresh: DataFrame) -> None:
+        """Put the ``fresh`` results in place of all those of the ``changed`` plant-days, which may withdraw some."""
 
-    def relevant(self, rows: DataFrame) -> DataFrame:
-        return (of_datasets(rows, *self.datasets) if self.datasets else rows).where("ts IS NOT NULL")
+        def upserted(stored: DataFrame) -> DataFrame:
+            untouched = stored.join(changed, list(PLANT_DAY), "left_anti")
+            return untouched.unionByName(fresh.withColumn("month", month_of("report_day")))
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        batch = self.relevant(batch)
-        days = _days(batch)
-        if not days:
-            return
-        self._log.append(batch_id, batch.withColumn("report_day", day_of()))
-        delivered = self._log.read(days)
-        changed = delivered.where(F.col("batch_id") == batch_id).select(*PLANT_DAY).distinct()
-        affected = delivered.join(changed, list(PLANT_DAY), "left_semi").drop("batch_id", "report_day")
-        rows = first_deliveries(affected, SERIES[self.source]).withColumn("report_day", day_of())
-        results = self._recompute(rows).withColumn("month", month_of("report_day"))
-        self._daily.upsert(batch_id, {day.replace(day=1) for day in days}, changed, results)
-        self._after(batch_id, changed)
+        self._results.revise(batch_id, months, upserted)
 
 
 class DailyPr(PlantDayJob):
@@ -176,10 +195,10 @@ class DailyPr(PlantDayJob):
 
     source = "readings"
     datasets = ("meter", "irradiance")
-    daily_columns = "n_samples bigint, energy_kwh double, pr double"
+    columns = "report_day date, n_samples bigint, energy_kwh double, pr double"
 
-    def __init__(self, spark: SparkSession, folder: str, plants: DataFrame):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, plants: DataFrame, shards: int = 1):
+        super().__init__(spark, folder, shards)
         self._plants = plants
 
     def _recompute(self, rows: DataFrame) -> DataFrame:
@@ -187,57 +206,60 @@ class DailyPr(PlantDayJob):
         return days.select(*PLANT_DAY, "n_samples", "energy_kwh", "pr")
 
     def result(self) -> DataFrame:
-        return self._daily.read().drop("month")
+        return self._results.read().drop("month")
 
 
 class StringFaults(PlantDayJob):
     """Keeps the list of faulty string-days. A late row can add one, or withdraw one."""
 
     source = "string_data"
-    daily_columns = "string_id bigint, hits bigint"
+    columns = "string_id bigint, report_day date, hits bigint"
 
-    def __init__(self, spark: SparkSession, folder: str, string_map: DataFrame):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, string_map: DataFrame, shards: int = 1):
+        super().__init__(spark, folder, shards)
         self._string_map = string_map
 
     def _recompute(self, rows: DataFrame) -> DataFrame:
         return string_underperformance(rows, self._string_map).where("faulty").drop("faulty")
 
     def result(self) -> DataFrame:
-        return self._daily.read().select("plant_id", "string_id", "report_day", "hits")
+        return self._results.read().drop("month")
 
 
 class RunJob(PlantDayJob):
-    """A job whose results are runs that may span days.
+    """A job whose results are runs that may span days. What it recomputes for a day are the ``run_pieces``.
 
-    Its daily results are the pieces of runs. After each batch, those of the touched plants are stitched again, which
-    reads a few rows per series and day rather than the telemetry.
+    A stored run keeps its daily pieces, and lies in the partition of the month in which it was ended by another
+    row. A batch reopens only the runs that had not ended before their plant's first changed day, exchanges the
+    pieces of the changed days, and stitches them again. Earlier months are neither read nor written.
     """
 
-    piece_columns = """
-        kind string, start_ts timestamp_ntz, last_ts timestamp_ntz, next_ts timestamp_ntz, opens_slice boolean,
-        n_points bigint"""
-    run_columns: str
-    shards = 4
+    series: Sequence[str]
+    step_seconds: int | None = None
+    sums: Sequence[str] = ()
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self._runs = self._table("runs", f"plant_id bigint, {self.run_columns}, shard int", "shard")
+    def _pieces(self, rows: DataFrame, state: Column) -> DataFrame:
+        return run_pieces(rows, self.series, {"run": state}, by="report_day", step_seconds=self.step_seconds, sums=self.sums)
 
-    @abstractmethod
-    def _stitch(self, pieces: DataFrame) -> DataFrame:
-        """Whole runs from all the pieces of some plants."""
+    def _update(self, batch_id: int, months: set[str], changed: DataFrame, fresh: DataFrame) -> None:
+        def restitched(stored: DataFrame) -> DataFrame:
+            since = changed.groupBy("plant_id").agg(F.min("report_day").alias("since"))
+            dated = lookup(stored, since, ["plant_id"], spread="start_ts")
+            reopened = F.expr("since IS NOT NULL AND (next_ts IS NULL OR date(next_ts) >= since)")
+            pieces = dated.where(reopened).select(*self.series, "kind", "state", F.inline("pieces"))
+            pieces = pieces.join(changed, list(PLANT_DAY), "left_anti").unionByName(fresh)
+            runs = stitch_pieces(pieces, self.series, by="report_day", step_seconds=self.step_seconds, sums=self.sums)
+            closed = dated.where(~reopened).drop("since")
+            return closed.unionByName(runs.withColumn("month", or_else(month_of("next_ts"), STILL_OPEN)))
 
-    def _after(self, batch_id: int, changed: DataFrame) -> None:
-        plants = changed.select("plant_id").distinct()
-        runs = self._stitch(self._daily.read().join(plants, "plant_id", "left_semi")).withColumn("shard", self._shard())
-        self._runs.upsert(batch_id, range(self.shards), plants, runs)
+        self._results.revise(batch_id, {month for month in self._results.partitions() if month >= min(months)}, restitched)
 
-    def _shard(self) -> Column:
-        return F.pmod("plant_id", F.lit(self.shards)).cast("int")
 
-    def result(self) -> DataFrame:
-        return self._runs.read().drop("shard")
+def _run_columns(state_type: str, *sums: str) -> str:
+    extent = ["start_ts timestamp_ntz", "last_ts timestamp_ntz", "next_ts timestamp_ntz"]
+    totals = ["n_points bigint", *(f"{name} double" for name in sums)]
+    piece = ", ".join(["report_day date", *extent, "opens_slice boolean", *totals])
+    return ", ".join(["kind string", f"state {state_type}", *extent, *totals, f"pieces array<struct<{piece}>>"])
 
 
 class FrozenSensors(RunJob):
@@ -245,20 +267,15 @@ class FrozenSensors(RunJob):
 
     source = "readings"
     datasets = tuple(SENSOR_RANGES)
-    daily_columns = f"dataset string, channel string, state double, {RunJob.piece_columns}"
-    run_columns = """
-        dataset string, channel string, start_ts timestamp_ntz, end_ts timestamp_ntz, n_points bigint,
-        stuck_value double"""
+    series = SENSOR
+    columns = f"dataset string, channel string, {_run_columns('double')}"
 
     def _recompute(self, rows: DataFrame) -> DataFrame:
-        pieces = run_pieces(check_ranges(rows), SENSOR, {"value": F.col("checked")}, by="report_day")
-        return pieces.where(f"{AT_SEAM} OR n_points >= {FROZEN_RUN}")
+        return self._pieces(check_ranges(rows), F.col("checked")).where(f"{AT_SEAM} OR n_points >= {FROZEN_RUN}")
 
-    def _stitch(self, pieces: DataFrame) -> DataFrame:
-        runs = stitch_runs(pieces, SENSOR, by="report_day").where(F.col("n_points") >= FROZEN_RUN)
-        return runs.select(
-            *SENSOR, "start_ts", F.col("last_ts").alias("end_ts"), "n_points", F.col("state").alias("stuck_value")
-        )
+    def result(self) -> DataFrame:
+        frozen = self._results.read().where(F.col("n_points") >= FROZEN_RUN)
+        return frozen.selectExpr(*SENSOR, "start_ts", "last_ts AS end_ts", "n_points", "state AS stuck_value")
 
 
 class DowntimeEvents(RunJob):
@@ -266,12 +283,14 @@ class DowntimeEvents(RunJob):
 
     source = "readings"
     datasets = ("status", "irradiance")
-    daily_columns = f"channel string, state boolean, irradiance double, {RunJob.piece_columns}"
-    run_columns = "channel string, start_ts timestamp_ntz, end_ts timestamp_ntz, duration_s bigint, lost_wh_m2 double"
+    series = CHANNEL
+    step_seconds = STEP_MINUTES * 60
+    sums = ("irradiance",)
+    columns = f"channel string, {_run_columns('boolean', *sums)}"
 
     def _recompute(self, rows: DataFrame) -> DataFrame:
         down = losses.down_samples(rows, align_signals(rows, "irradiance"))
-        return losses.downtime_pieces(down.withColumn("report_day", day_of()), "report_day")
+        return self._pieces(down.withColumn("report_day", day_of()), F.lit(True))
 
-    def _stitch(self, pieces: DataFrame) -> DataFrame:
-        return losses.events_from_pieces(pieces, "report_day")
+    def result(self) -> DataFrame:
+        return losses.runs_as_events(self._results.read())

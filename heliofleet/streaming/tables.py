@@ -1,17 +1,14 @@
 """Partitioned Parquet tables that a micro-batch can update safely, even when it is run twice."""
 
 from collections.abc import Callable, Collection
-from dataclasses import dataclass
-from datetime import date
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heliofleet.schemas import empty_table
+from heliofleet.schemas import conform, empty_table
 from heliofleet.workspace import children
 
-Partition = date | int
-
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -22,52 +19,43 @@ class StoredTable:
     schema: str
     partition: str
 
-    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
-        """The table, or only some partitions of it, in which case no others are even listed."""
-        empty = empty_table(self.spark, self.schema)
-        present = {name for name in children(self.spark, self.folder) if name.startswith(f"{self.partition}=")}
-        wanted = present if partitions is None else present & set(map(self._name, partitions))
+    def partitions(self) -> set[str]:
+        """The values of the partition column that the table has, as text."""
+        prefix = f"{self.partition}="
+        return {name.removeprefix(prefix) for name in children(self.spark, self.folder) if name.startswith(prefix)}
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The table, or only some partitions of it, in which case the files of no others are even listed."""
+        wanted = self.partitions() if partitions is None else self.partitions() & set(partitions)
         if not wanted:
-            return empty
+            return empty_table(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.folder)
-        rows = reader.parquet(*[f"{self.folder}/{name}" for name in sorted(wanted)])
-        return rows.where(F.col("plant_id").isNotNull()).select(*empty.columns)
+        rows = reader.parquet(*[f"{self.folder}/{self.partition}={value}" for value in sorted(wanted)])
+        return rows.where("plant_id IS NOT NULL")
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
         """Add a batch's rows under their ``batch_id``. A repeated batch replaces what it wrote before."""
         self._overwrite_partitions(rows.withColumn("batch_id", F.lit(batch_id)), "batch_id")
 
-    def revise(
-        self, batch_id: int, partitions: Collection[Partition], revised: Callable[[DataFrame], DataFrame]
-    ) -> None:
+    def revise(self, batch_id: int, partitions: Collection[str], revised: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows of some partitions by ``revised`` of them.
 
         The new rows are written aside in full before any partition is touched. If the job dies while they are being
         published, the repeated batch publishes the same rows again instead of reading a half-replaced table.
         """
         pending = f"{self.folder}-pending"
-        staged = f"{pending}/batch_id={batch_id}"
         if not {"_SUCCESS", f"batch_id={batch_id}"} <= set(children(self.spark, pending)):
             rows = revised(self.read(partitions)).hint("rebalance", self.partition)
             writer = rows.withColumn("batch_id", F.lit(batch_id)).write.option("partitionOverwriteMode", "static")
             writer.parquet(pending, "overwrite", ["batch_id", self.partition])
-        rows = StoredTable(self.spark, staged, self.schema, self.partition).read()
-        filled = children(self.spark, staged)
-        if emptied := [value for value in partitions if self._name(value) not in filled]:
+        staged = replace(self, folder=f"{pending}/batch_id={batch_id}")
+        rows = staged.read()
+        if emptied := sorted(set(partitions) - staged.partitions()):
             # Spark leaves a partition alone unless it has a row for it, so an emptied one gets a row of nulls.
             blanks = self.spark.range(1).select(F.explode(F.lit(emptied)).alias(self.partition))
-            rows = rows.unionByName(blanks, allowMissingColumns=True)
+            rows = rows.unionByName(conform(blanks, self.schema))
         self._overwrite_partitions(rows)
 
-    def upsert(self, batch_id: int, partitions: Collection[Partition], changed: DataFrame, rows: DataFrame) -> None:
-        """Put ``rows`` in place of all stored rows that match a row of ``changed``; some may thereby be withdrawn."""
-        self.revise(
-            batch_id, partitions, lambda stored: stored.join(changed, changed.columns, "left_anti").unionByName(rows)
-        )
-
-    def _name(self, value: Partition) -> str:
-        return f"{self.partition}={value}"
-
     def _overwrite_partitions(self, rows: DataFrame, *below: str) -> None:
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.folder, "overwrite", [self.partition, *below])

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heliofleet.toolkit.joins import salted_join
+from heliofleet.toolkit.joins import lookup
 from heliofleet.workspace import materialize
 
 
@@ -29,13 +29,13 @@ def _lowest_neighbours(links: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _large_star(links: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Hand each node's higher neighbours on to its lowest one."""
     onward = _lowest_neighbours(links, keys).withColumnRenamed("node", "root")
-    moved = salted_join(links, onward, [*keys, "root"], "left", spread="node")
+    moved = lookup(links, onward, [*keys, "root"], spread="node")
     return moved.select(*keys, "node", F.coalesce("lowest", "root").alias("root")).distinct()
 
 
 def _small_star(links: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Tie each node and its lower neighbours to the lowest of them."""
-    moved = salted_join(links, _lowest_neighbours(links, keys), [*keys, "node"], spread="root")
+    moved = lookup(links, _lowest_neighbours(links, keys), [*keys, "node"], "inner", spread="root")
     node = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
     return moved.select(*keys, node.alias("node"), F.col("lowest").alias("root")).distinct()
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from heliofleet.functions.numeric import or_else
 from heliofleet.toolkit.components import connected_components
-from heliofleet.toolkit.joins import attach, salted_join, with_group_totals
+from heliofleet.toolkit.joins import attach, lookup, with_group_totals
 from heliofleet.workspace import materialize
 
 TILE_SIZE = 256
@@ -65,7 +65,7 @@ def density_clusters(
     found = _core_links(blocks, points).join(points.select(*_POINT, "is_core"), list(_POINT))
     links = materialize(own.unionByName(found), "links")
     roots = connected_components(links.where("is_core"), _SPACE, "point", "core").withColumnRenamed("node", "core")
-    rooted = salted_join(links, roots, [*_SPACE, "core"], "left", spread="point")
+    rooted = lookup(links, roots, [*_SPACE, "core"], spread="point")
     return rooted.groupBy(*_POINT, "is_core").agg(F.min(F.coalesce("root", "core")).alias("cluster"))
 
 
@@ -94,12 +94,12 @@ def _tiled_points(
     )
     cliques = points.groupBy(*_SPACE, "clique").agg(F.count("*").alias("size"), F.min("point").alias("leader"))
     leaders = cliques.where(F.col("size") > max(tile_size, min_neighbours)).drop("size")
-    points = salted_join(points, leaders, [*_SPACE, "clique"], "left", spread="point")
+    points = lookup(points, leaders, [*_SPACE, "clique"], spread="point")
     points = points.withColumn("clique", or_else(F.col("leader").cast("string"), ""))
     place = [*_SPACE, "x", "y", "clique"]
     cells = with_group_totals(points.groupBy(*place).count(), _SPACE, group_count=F.sum("count"))
     # A group that fits into one tile needs no grid.
-    parts = salted_join(points, cells, place, "left", spread="point").withColumns(
+    parts = lookup(points, cells, place, spread="point").withColumns(
         {
             **{axis: F.expr(f"IF(group_count > {tile_size}, {axis}, 0)") for axis in ("x", "y")},
             "part": F.expr(f"pmod(xxhash64(point), ceil(count / {tile_size}))"),

@@ -1,4 +1,9 @@
-"""Joins from many rows to few that stay balanced when one plant or series holds much of the data."""
+"""Joins from many rows to fewer, with their strategy stated.
+
+Left to itself Spark chooses by the size of compressed files, in which telemetry takes about two bytes a row, and so
+would broadcast millions of rows. These joins never broadcast ``rows``, and stay balanced when one plant or series
+holds much of the data.
+"""
 
 from collections.abc import Sequence
 
@@ -6,56 +11,41 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 10 << 20
-SALTS = 16
+SALTS = 32
 
 
 def attach(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join in which ``rows`` are never the side that is broadcast.
-
-    Spark estimates sizes from compressed files, where telemetry takes about two bytes a row, and so takes millions
-    of rows for a small table. An inner join is therefore stated as a left join that keeps the matched rows.
-    """
-    if how != "inner":
-        return rows.join(side, list(keys), how)
-    joined = rows.join(side.selectExpr("*", f"{keys[-1]} AS _matched"), list(keys), "left")
-    return joined.where(f"coalesce(_matched = {keys[-1]}, false)").drop("_matched")
+    """Join a side that grows with the telemetry, on keys that include a time and so spread evenly."""
+    return rows.join(side.hint("shuffle_hash"), list(keys), how)
 
 
-def salted_join(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner", spread: str = "ts"
-) -> DataFrame:
-    """Join per-key results back to the rows, dealing each key's rows out by their ``spread`` column.
+def lookup(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "left", spread: str = "ts") -> DataFrame:
+    """Join a register, or a summary per plant or series, to the rows.
 
-    The salt also gives both sides a shuffle of their own that no later step inherits. That is the shape in which
-    adaptive execution can split a partition that is still too large, or broadcast a summary that proves small.
+    Such a side grows with the fleet, so it is broadcast only while it is known to be small. Beyond that, each key's
+    rows are dealt out over salts by their ``spread`` column. The salt also gives both sides a shuffle that no later
+    step inherits, which is the shape in which adaptive execution can split a partition that is still too large.
     """
+    if _estimated_bytes(side) <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(side), list(keys), how)
     salted = rows.selectExpr("*", f"pmod(hash({spread}), {SALTS}) AS _salt")
-    copies = summary.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")
+    copies = side.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")
     return attach(salted, copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def lookup(
-    rows: DataFrame, register: DataFrame, keys: Sequence[str], how: str = "left", spread: str = "ts"
-) -> DataFrame:
-    """Join a stored table, such as a register, to the rows.
-
-    Registers grow with the fleet, so one is broadcast only while its files are small, and salted beyond that.
-    """
-    if _stored_bytes(register) <= BROADCAST_BYTES:
-        return rows.join(F.broadcast(register), list(keys), how)
-    return salted_join(rows, register, keys, how, spread)
-
-
 def with_group_totals(summary: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
     """Repeat aggregates of each group on all its rows.
 
     A group is handled by one task, so this is for rows that are already reduced to a plant's days, months,
-    datasets or sensors. Results for raw rows go back through ``salted_join``.
+    datasets or sensors. Results for raw rows go back through ``lookup``.
     """
     group = Window.partitionBy(*keys)
     return summary.withColumns({name: aggregate.over(group) for name, aggregate in aggregates.items()})
 
 
-def _stored_bytes(table: DataFrame) -> int:
-    """Spark's size estimate, taken from the table's files. A source of unknown size counts as huge."""
+def _estimated_bytes(table: DataFrame) -> int:
+    """The size of the files behind a table, scaled to its columns.
+
+    Spark assumes that filters and groupings remove nothing, and that a source of unknown size is huge.
+    """
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

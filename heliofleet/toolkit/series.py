@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heliofleet.functions.clock import distance
+from heliofleet.toolkit.joins import attach
 
 SLICE = "time_slice"
 SLICE_DAYS = 7
@@ -57,7 +58,7 @@ def with_position(rows: DataFrame, series: Sequence[str]) -> DataFrame:
     within = [*series, SLICE]
     counts = sliced(rows).groupBy(*within).count()
     offsets = counts.selectExpr(*within, f"sum(count) {over(series, SLICE, SO_FAR)} - count AS _before")
-    placed = sliced(rows).join(offsets.hint("shuffle_hash"), within)
+    placed = attach(sliced(rows), offsets, within)
     return placed.selectExpr(*rows.columns, f"_before + row_number() {over(within)} AS position")
 
 
@@ -103,8 +104,7 @@ def with_interpolated(rows: DataFrame, series: Sequence[str], value: str, name:
         f"lead(_first) IGNORE NULLS {over(series, SLICE)} AS _after",
     )
     bracketed = (
-        sliced(rows)
-        .join(outside.hint("shuffle_hash"), within)
+        attach(sliced(rows), outside, within)
         .selectExpr("*", f"{anchor(known_at, value)} AS _own")
         .selectExpr(
             *rows.columns,

@@ -72,7 +72,9 @@ def exists(spark: SparkSession, location: str) -> bool:
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside ``folder``; none if it does not exist."""
     file_system, path = _resolve(spark, folder)
-    return [entry.getPath().getName() for entry in file_system.listStatus(path)] if file_system.exists(path) else []
+    if not file_system.exists(path):
+        return []
+    return [entry.getPath().getName() for entry in file_system.listStatus(path)]
 
 
 def qualified(spark: SparkSession, location: str) -> str:

@@ -19,8 +19,8 @@ from heliofleet.toolkit.components import connected_components
 from heliofleet.toolkit.density import density_clusters
 from heliofleet.toolkit.intervals import interval_totals
 from heliofleet.toolkit.quantiles import exact_quantiles
-from heliofleet.toolkit.runs import run_pieces, stitch_runs
-from heliofleet.toolkit.series import sliced, with_interpolated, with_neighbours, with_position, with_random_share
+from heliofleet.toolkit.runs import find_runs
+from heliofleet.toolkit.series import with_interpolated, with_neighbours, with_position, with_random_share
 from tests.support import at, label_by_density, table, values
 
 few_examples = settings(
@@ -61,8 +61,7 @@ def test_neighbours_and_positions_cross_slices(spark, series):
 @few_examples
 @given(MANY_SERIES.map(timed))
 def test_runs_are_stitched_across_slices(spark, series):
-    pieces = run_pieces(sliced(frame(spark, series)), ["id"], {"same": F.col("value")}, sums=["value"])
-    runs = stitch_runs(pieces, ["id"], sums=["value"])
+    runs = find_runs(frame(spark, series), ["id"], {"same": F.col("value")}, sums=["value"])
     expected = []
     for rows in series:
         stretches = [list(stretch) for _, stretch in groupby(rows, key=lambda row: row[2])]

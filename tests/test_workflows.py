@@ -83,7 +83,7 @@ def test_the_other_commands_write_their_results(spark, small_fleet, tmp_path):
         "signals.parquet": ["portal-report", small_fleet, f"{folder}/landing", "2024", "1", out, "--keyword", "meter=a"],
         "gaps.parquet": ["consolidate", pattern, out, "--years", "2024", "2024"],
         "joined_files.parquet": ["compact", pattern, out, "--years", "2024", "2024"],
-        "daily": ["stream", "daily-pr", small_fleet, f"{folder}/inbox", out],
+        "results": ["stream", "daily-pr", small_fleet, f"{folder}/inbox", out],
     }
     for written, command in commands.items():
         cli.main(command)
