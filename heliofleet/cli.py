@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from heliofleet import queries
 from heliofleet.plans import analysis, archive
+from heliofleet.plans.compaction import compact_files
 from heliofleet.plans.portal import ingest_folder, run_monthly_report
 from heliofleet.session import build_session
 from heliofleet.sinks.tables import FORMATS, publish_tables, write_table
@@ -77,7 +78,7 @@ def consolidate(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Join an archive's many small files into few large ones."""
-    archive.compact_files(list_archive(spark, args.pattern, *args.years), args.output)
+    compact_files(list_archive(spark, args.pattern, *args.years), args.output)
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -103,13 +104,24 @@ def _parser() -> argparse.ArgumentParser:
         "month": {"type": int},
         "--output": {"help": "new destination ending in .csv, .json or .parquet"},
         "--format": {"choices": FORMATS, "default": "parquet"},
-        "--period": {"nargs": 2, "type": date.fromisoformat, "metavar": "DAY", "help": "first and last day, for all plants"},
+        "--period": {
+            "nargs": 2,
+            "type": date.fromisoformat,
+            "metavar": "DAY",
+            "help": "first and last day, for all plants",
+        },
         "--analyses": {"nargs": "*", "choices": analysis.ANALYSES, "default": list(analysis.ANALYSES)},
         "--focus": {"nargs": "*", "metavar": "INVERTER", "help": "names of the inverters to report on"},
         "--plant": {"type": int, "help": "the plant's id; by default the number that ends each subfolder's name"},
         "--report-type": {"type": int, "default": 3},
         "--keyword": {"action": "append", "default": [], "metavar": "DATASET=PATTERN", "help": "channels to keep"},
-        "--days": {"nargs": 2, "type": int, "default": (1, 31), "metavar": "DAY", "help": "first and last day of the month"},
+        "--days": {
+            "nargs": 2,
+            "type": int,
+            "default": (1, 31),
+            "metavar": "DAY",
+            "help": "first and last day of the month",
+        },
         "--years": {"nargs": 2, "type": int, "required": True, "metavar": "YEAR", "help": "first and last year"},
         "--every": {"metavar": "INTERVAL", "help": "keep watching, such as '5 minutes'; by default catch up and stop"},
     }

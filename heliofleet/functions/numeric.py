@@ -1,6 +1,7 @@
 """Arithmetic that states what a zero divisor or a missing value means, whatever the session's ANSI mode."""
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -50,6 +51,11 @@ def holds(condition: Column) -> Column:
     return or_else(condition, False)
 
 
+def named_elements(array: Column, names: Iterable[str]) -> list[Column]:
+    """The elements of an array, such as several percentiles from one aggregate, as named columns."""
+    return [array[index].alias(name) for index, name in enumerate(names)]
+
+
 def total(value: Operand) -> Column:
     """Aggregate: the sum of the non-null values, 0 if there are none."""
     return or_else(F.sum(value), 0.0)

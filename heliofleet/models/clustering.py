@@ -67,7 +67,8 @@ def _profile_segments(string_data: DataFrame, irradiance: DataFrame) -> DataFram
     rows = in_daylight(string_data.where(current.isNotNull()), instants, GOOD_LIGHT_W_M2, inclusive=True)
     peers = Window.partitionBy(*INSTANT)
     differ = F.max(current).over(peers) > F.min(current).over(peers)
-    score = F.when(differ, F.try_divide(current - peer_median("dc_current_a"), F.stddev_pop(current).over(peers))).otherwise(0.0)
+    spread = F.stddev_pop(current).over(peers)
+    score = F.when(differ, F.try_divide(current - peer_median("dc_current_a"), spread)).otherwise(0.0)
     scored = rows.withColumns({"score": score, "complete": F.count("*").over(peers) == F.col("n_strings")})
     return (
         sliced(scored.where("complete"))

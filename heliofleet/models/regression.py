@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heliofleet.functions.numeric import finite, percent, quotient, varies
+from heliofleet.functions.numeric import finite, named_elements, percent, quotient, varies
 from heliofleet.operators.performance import STC_TEMPERATURE, daylight_inverter_pr
 from heliofleet.operators.signals import WEATHER, align_signals, in_daylight
 from heliofleet.schemas import INSTANT, INVERTER, STRING
@@ -86,9 +86,17 @@ class Regression(NamedTuple):
 
 
 def train_and_score(
-    samples: Samples, *, test_share: float = 0.33, seed: int = 42, min_samples: int = MIN_SAMPLES
+    samples: Samples,
+    *,
+    test_share: float = 0.33,
+    seed: int = 42,
+    min_samples: int = MIN_SAMPLES,
+    standardize: bool = False,
 ) -> Regression:
-    """Fit each series on part of its samples, predict all of them, and score the model on the part held out."""
+    """Fit each series on part of its samples, predict all of them, and score the model on the part held out.
+
+    With ``standardize``, coefficients are reported per standard deviation of their term. Predictions are the same.
+    """
     rows, series, terms = samples
     split = with_terms(materialize(with_random_share(rows, series, "held_out", test_share, seed), "samples"), terms)
     prediction = linear_prediction(terms)
@@ -101,11 +109,12 @@ def train_and_score(
         F.sqrt(mse).alias("test_rmse"),
         F.when(varies("measured"), 1 - F.try_divide(mse, F.var_pop("measured"))).alias("test_r2"),
     )
-    models = materialize(fits.join(scores, list(series)).where(F.col("n_train") + F.col("n_test") >= min_samples), "models")
+    large_enough = F.col("n_train") + F.col("n_test") >= min_samples
+    models = materialize(fits.join(scores, list(series)).where(large_enough), "models")
     predictions = lookup(split, models, series, "inner").select(
         *series, "ts", "measured", "held_out", prediction.alias("predicted"), "test_rmse", "test_r2"
     )
-    return Regression(_named_coefficients(models, terms), predictions)
+    return Regression(_named_coefficients(models, terms, standardize), predictions)
 
 
 def regression_sample(
@@ -168,7 +177,7 @@ def estimate_performance(
     return PerformanceEstimate(training, _named_coefficients(fits, PR_TERMS), predictions.drop("n_train"), deviations)
 
 
-def _named_coefficients(fits: DataFrame, terms: Sequence[str]) -> DataFrame:
+def _named_coefficients(fits: DataFrame, terms: Sequence[str], standardize: bool = False) -> DataFrame:
     names = ["intercept", *[f"per_{term}" for term in terms]]
-    named = fits.withColumns({name: F.col("coefficients")[index] for index, name in enumerate(names)})
-    return named.drop("coefficients")
+    chosen = F.col("standardized" if standardize else "coefficients")
+    return fits.select("*", *named_elements(chosen, names)).drop("coefficients", "standardized")

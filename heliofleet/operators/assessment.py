@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from heliofleet.functions.clock import day_of
 from heliofleet.functions.numeric import clip, holds, or_else, percent
 from heliofleet.operators.performance import mean_positive_pr
 from heliofleet.schemas import STRING
@@ -33,6 +34,11 @@ def string_fault_days(string_days: DataFrame) -> DataFrame:
     return string_days.groupBy("plant_id").agg(F.count_if("faulty").alias("string_fault_days"))
 
 
+def metered_kwh() -> Column:
+    """Aggregate over ``monthly_summary``: the energy that the meters counted, null without any meter."""
+    return F.sum(F.when(F.col("dataset") == "meter", F.col("amount")))
+
+
 def pr_factor(mean_monthly_pr: Column) -> Column:
     """PR as a percentage of a healthy one, from 0 to 100."""
     return clip(mean_monthly_pr / HEALTHY_PR * 100, 0.0, 100.0)
@@ -58,6 +64,31 @@ def plant_health_score(plants: DataFrame, availability: DataFrame, ratios: DataF
     return factors.withColumn("health_score", health_score(*map(F.col, factors.columns[1:])))
 
 
+def monthly_health(plants: DataFrame, summaries: DataFrame, ratios: DataFrame, availability: DataFrame) -> DataFrame:
+    """Each plant's energy and PR per month, beside its mean PR, availability and health over all months.
+
+    Takes ``monthly_summary``, daily and monthly ``plant_pr``, and ``dataset_availability``.
+    """
+    is_month = F.col("resolution") == "month"
+    month_entry = F.when(is_month, F.struct(day_of("period_start"), "pr"))
+    performance = ratios.groupBy("plant_id").agg(
+        F.map_from_entries(F.collect_list(month_entry)).alias("pr_by_month"),
+        mean_positive_pr("day").alias("mean_daily_pr"),
+        mean_positive_pr("month").alias("mean_monthly_pr"),
+        pr_factor(F.avg(F.when(is_month, F.col("pr")))).alias("pr_factor"),
+    )
+    overall = per_plant(plants, [performance, quality_scores(availability, "availability_pct")])
+    months = summaries.groupBy("plant_id", "month_start").agg(or_else(metered_kwh(), 0.0).alias("energy_kwh"))
+    return months.join(overall, "plant_id").select(
+        *months.columns,
+        F.try_element_at("pr_by_month", "month_start").alias("month_pr"),
+        "mean_daily_pr",
+        "mean_monthly_pr",
+        "availability_pct",
+        health_score(F.col("availability_pct"), F.col("pr_factor")).alias("health_score"),
+    )
+
+
 def fleet_comparison(
     plants: DataFrame, ratios: DataFrame, availability: DataFrame, faults: DataFrame, string_days: DataFrame
 ) -> DataFrame:
@@ -144,7 +175,9 @@ def in_focus(
     return lookup(named, focus, ["plant_id"], "inner", spread=subject).where(wanted).select(*rows.columns)
 
 
-def fault_findings(ratios: DataFrame, string_days: DataFrame, clipping: DataFrame, alarm_losses: DataFrame) -> DataFrame:
+def fault_findings(
+    ratios: DataFrame, string_days: DataFrame, clipping: DataFrame, alarm_losses: DataFrame
+) -> DataFrame:
     """One table of findings: faulty days per ``string``, ``clipping``, ``downtime`` and ``performance_deviations``."""
 
     def finding(rows: DataFrame, kind: str, subject: str, amount: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heliofleet.functions.names import mentions
-from heliofleet.functions.numeric import holds, percent
+from heliofleet.functions.numeric import percent
 from heliofleet.operators.signals import of_datasets
 from heliofleet.schemas import DATASET, INVERTER, SENSOR, SERIES, STRING
 from heliofleet.toolkit.joins import with_group_totals
@@ -45,7 +45,12 @@ IRRADIANCE = ValidRange(0.0, 1500.0, when_low=0.0)
 TEMPERATURE = ValidRange(-20.0, 70.0)
 POWER = ValidRange(0.0, when_low=0.0)
 
-SENSOR_RANGES = {"irradiance": IRRADIANCE, "temperature": TEMPERATURE, "ambient_temperature": TEMPERATURE, "meter": POWER}
+SENSOR_RANGES = {
+    "irradiance": IRRADIANCE,
+    "temperature": TEMPERATURE,
+    "ambient_temperature": TEMPERATURE,
+    "meter": POWER,
+}
 
 # Ranges for datasets of any name, by a word in it. The first rule that matches applies.
 IRRADIANCE_WORDS = ("irradiance", "gti")
@@ -168,7 +173,10 @@ class CleanedTelemetry(NamedTuple):
 
 def range_for(dataset: str) -> ValidRange | None:
     """The range that a dataset's name selects, if any."""
-    return next((valid for words, valid in RANGES_BY_WORD.items() if any(word in dataset.lower() for word in words)), None)
+    for words, valid in RANGES_BY_WORD.items():
+        if any(word in dataset.lower() for word in words):
+            return valid
+    return None
 
 
 def clean_readings_by_name(readings: DataFrame) -> DataFrame:

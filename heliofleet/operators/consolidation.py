@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from heliofleet.functions.clock import STEP_MINUTES, whole_steps
 from heliofleet.functions.numeric import or_else, percent
+from heliofleet.operators.quality import data_gaps
 from heliofleet.schemas import DATASET, SENSOR
 from heliofleet.sources.archive import Archive, channel_fields, with_cells
 from heliofleet.toolkit.joins import lookup, with_group_totals
+from heliofleet.workspace import materialize
 
 
 def kept_lines(archive: Archive) -> DataFrame:
@@ -19,20 +21,20 @@ def kept_lines(archive: Archive) -> DataFrame:
     return first.select(*DATASET, "ts", "first.file_id", "first.line_text", "n_repeats")
 
 
-def consolidate(archive: Archive, kept: DataFrame | None = None) -> DataFrame:
+def consolidate(archive: Archive) -> DataFrame:
     """The archive's ``kept_lines`` as a long table, with a cell for every channel that any file of the dataset names.
 
     Channels are matched by name. A line is never patched with values from the lines that it displaced.
     """
-    return _cells(archive, kept or kept_lines(archive)).select(*SENSOR, "ts", "reading", "file_id")
+    return _kept_cells(archive).select(*SENSOR, "ts", "reading", "file_id")
 
 
-def _cells(archive: Archive, kept: DataFrame) -> DataFrame:
+def _kept_cells(archive: Archive) -> DataFrame:
     named = archive.files.select(*DATASET, F.explode("channels").alias("channel"))
     known = named.groupBy(*DATASET).agg(F.collect_set("channel").alias("known"))
     files = lookup(archive.files, known, DATASET, "inner", spread="file_id")
     layouts = files.select("file_id", channel_fields("known").alias("layout"))
-    return with_cells(lookup(kept, layouts, ["file_id"], "inner"))
+    return with_cells(lookup(kept_lines(archive), layouts, ["file_id"], "inner"))
 
 
 def source_manifest(archive: Archive) -> DataFrame:
@@ -60,7 +62,7 @@ def source_manifest(archive: Archive) -> DataFrame:
 
 def consolidation_quality(archive: Archive, step_minutes: int = STEP_MINUTES) -> DataFrame:
     """Per channel, its share of filled cells in the consolidated history, beside figures for its whole dataset."""
-    channels = _cells(archive, kept_lines(archive)).groupBy(*SENSOR).agg(
+    channels = _kept_cells(archive).groupBy(*SENSOR).agg(
         F.count("*").alias("n_rows"),
         F.count("reading").alias("n_values"),
         F.sum("n_repeats").alias("n_duplicates"),
@@ -86,6 +88,11 @@ def consolidation_quality(archive: Archive, step_minutes: int = STEP_MINUTES) ->
     )
 
 
+def history_gaps(archive: Archive, step_minutes: int = STEP_MINUTES) -> DataFrame:
+    """The stretches for which no file of a dataset has a line."""
+    return data_gaps(materialize(archive.lines.select(*DATASET, "ts"), "times"), {}, step_minutes)
+
+
 def cross_year_consistency(archive: Archive, max_change: float = 0.5) -> DataFrame:
     """Channels that one year has and another lacks (``missing``), or whose peak changes scale (``max_differs``).
 

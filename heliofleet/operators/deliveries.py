@@ -5,21 +5,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_LAST_ID = 2**63 - 1
+
 
 def null_non_finite(rows: DataFrame) -> DataFrame:
     """Replace NaN and infinity by null in every double column."""
-    return rows.selectExpr(
-        [f"IF(abs({name}) < double('inf'), {name}, NULL) AS {name}" if kind == "double" else name for name, kind in rows.dtypes]
-    )
+    finite = "IF(abs({0}) < double('inf'), {0}, NULL) AS {0}"
+    return rows.selectExpr([finite.format(name) if kind == "double" else name for name, kind in rows.dtypes])
 
 
-def first_deliveries(rows: DataFrame, series: Sequence[str], order: str = "row_id") -> DataFrame:
-    """Keep the row with the lowest ``order`` per series and ``ts``, even if its values are null.
+def first_deliveries(rows: DataFrame, series: Sequence[str]) -> DataFrame:
+    """Keep the row with the lowest ``row_id`` per series and ``ts``, even if its values are null.
 
-    Rows that cannot be placed, for lack of a time or a series, are left out. This is an aggregate rather than a
-    window, so a flood of copies collapses before the shuffle and unused columns are never read.
+    Rows that cannot be placed, for lack of a time or a series, are left out; rows without an id come last. This is
+    an aggregate rather than a window, so a flood of copies collapses before the shuffle and unused columns are
+    never read.
     """
     keys = [*series, "ts"]
-    values = [F.expr(f"min_by({name}, {order}) AS {name}") for name in rows.columns if name not in keys]
+    arrival = f"coalesce(row_id, {_LAST_ID})"
+    values = [F.expr(f"min_by({name}, {arrival}) AS {name}") for name in rows.columns if name not in keys]
     placed = null_non_finite(rows).where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
     return placed.groupBy(*keys).agg(*values)

@@ -104,7 +104,9 @@ def string_fault_counts(string_days: DataFrame) -> DataFrame:
     )
     monthly = F.sum("daily_faults").over(Window.partitionBy("plant_id", month_of("report_day")))
     return overall.select(
-        "plant_id", "report_day", "daily_faults", monthly.alias("monthly_faults"), "total_fault_days", "strings_affected"
+        "plant_id", "report_day", "daily_faults", monthly.alias(
+            "monthly_faults"
+        ), "total_fault_days", "strings_affected"
     )
 
 
@@ -153,12 +155,19 @@ class InverterLimits:
 
 
 def inverter_fault_periods(
-    inverter_data: DataFrame, inverters: DataFrame, irradiance: DataFrame, limits: InverterLimits = InverterLimits()
+    inverter_data: DataFrame,
+    inverters: DataFrame,
+    irradiance: DataFrame,
+    limits: InverterLimits = InverterLimits(),
+    expected_column: str | None = None,
 ) -> DataFrame:
-    """Periods of low or high power, low or high voltage, and zero output. Nights count, and kinds may overlap."""
+    """Periods of low or high power, low or high voltage, and zero output. Nights count, and kinds may overlap.
+
+    Power is judged against the inverter's loss-free output, or against ``expected_column``, such as a prediction.
+    """
     capacities = inverters.select("inverter_id", "capacity_kw")
     rows = lookup(with_irradiance(inverter_data, irradiance), capacities, ["inverter_id"])
-    rows = rows.withColumn("ratio", quotient("ac_power_kw", reference_kw()))
+    rows = rows.withColumn("ratio", quotient("ac_power_kw", expected_column or reference_kw()))
     flags = {
         "low_power": F.col("ratio") < limits.low_power,
         "high_power": F.col("ratio") > limits.high_power,

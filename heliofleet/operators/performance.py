@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heliofleet.functions.clock import STEP_MINUTES, day_of, each_period, kilowatt_hours, period_label
-from heliofleet.functions.numeric import clip, or_else, percent, quotient, ratio_or_zero, total
-from heliofleet.operators.aggregation import named_elements
+from heliofleet.functions.numeric import clip, named_elements, or_else, percent, quotient, ratio_or_zero, total
 from heliofleet.operators.irradiance import exposed_irradiance, plane_exposure, plane_irradiance
 from heliofleet.operators.signals import DAYLIGHT_W_M2, align_signals, in_daylight, with_irradiance
 from heliofleet.schemas import INSTANT, INVERTER, STRING

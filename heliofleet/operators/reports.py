@@ -1,6 +1,6 @@
 """Shaping results into report tables."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import datetime
 from functools import reduce
 
@@ -108,9 +108,11 @@ def flatten_results(results: DataFrame, keys: Sequence[str], amount_type: str =
 def flatten_columns(results: DataFrame) -> DataFrame:
     """The wide counterpart of ``flatten_results``: nested struct fields become columns named ``parent_child``."""
 
-    def columns(value: Column, kind: DataType, name: str) -> list[Column]:
-        if not isinstance(kind, StructType):
-            return [value.alias(name)]
-        return [leaf for each in kind for leaf in columns(value[each.name], each.dataType, f"{name}_{each.name}")]
+    def leaves(parent: DataFrame | Column, fields: StructType, prefix: str) -> Iterator[Column]:
+        for field in fields:
+            if isinstance(field.dataType, StructType):
+                yield from leaves(parent[field.name], field.dataType, f"{prefix}{field.name}_")
+            else:
+                yield parent[field.name].alias(prefix + field.name)
 
-    return results.select([leaf for each in results.schema for leaf in columns(results[each.name], each.dataType, each.name)])
+    return results.select(*leaves(results, results.schema, ""))

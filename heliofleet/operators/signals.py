@@ -1,13 +1,14 @@
 """Plant-level signals, and the ways in which other telemetry is lined up with them in time."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heliofleet.functions.clock import SECONDS_PER_DAY, day_of, plus_seconds, whole_steps
 from heliofleet.functions.numeric import holds, or_else
-from heliofleet.schemas import CHANNEL, INSTANT, SENSOR
+from heliofleet.schemas import CHANNEL, DATASET, INSTANT, SENSOR
 from heliofleet.toolkit.joins import attach, lookup
 from heliofleet.toolkit.series import with_interpolated, with_position
 
@@ -71,6 +72,16 @@ def at_common_timestamps(rows: DataFrame, readings: DataFrame, datasets: Sequenc
     return counted.where(F.col("_now").eqNullSafe(F.col("_ever"))).select(*rows.columns)
 
 
+def union_sources(*sources: DataFrame) -> DataFrame:
+    """Stack tables of readings into complete sheets: each of a dataset's channels gets a row at each of its times.
+
+    The added rows are null, so they break a frozen run and can be interpolated, which an absent row cannot.
+    """
+    stacked = reduce(DataFrame.union, [rows.select(*SENSOR, "ts", "reading") for rows in sources])
+    cells = lookup(stacked.select(*DATASET, "ts").distinct(), stacked.select(*SENSOR).distinct(), DATASET, "inner")
+    return cells.join(stacked.hint("merge"), [*SENSOR, "ts"], "left")
+
+
 def date_spine(rows: DataFrame) -> DataFrame:
     """``plant_id, ts``: one row a day from each plant's first timestamp, at that time of day, up to its last."""
     spans = rows.groupBy("plant_id").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))

@@ -13,8 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heliofleet.functions.clock import day_of, kilowatt_hours, month_of
-from heliofleet.functions.numeric import or_else, total
+from heliofleet.functions.numeric import or_else
 from heliofleet.operators import aggregation, assessment, faults, losses, performance, quality
 from heliofleet.operators.cleaning import CleanedTelemetry, clean_by_dataset, clean_readings_by_name
 from heliofleet.operators.signals import align_signals, in_period, of_datasets
@@ -55,10 +54,12 @@ class Prepared:
     fleet: Fleet
     cleaned: CleanedTelemetry
     irradiance: DataFrame
+    alarms: DataFrame
 
 
 def prepare(fleet: Fleet) -> Prepared:
-    """Clean the fleet's telemetry and derive each plant's irradiance from it."""
+    """Clean the fleet's telemetry and derive each plant's irradiance from it. Unusable sources are refused first."""
+    alarms = fleet.alarms
     readings, inverter_data, string_data = clean_by_dataset(fleet.readings, fleet.inverter_data, fleet.string_data)
 
     def sensors() -> tuple[DataFrame, DataFrame]:
@@ -68,7 +69,7 @@ def prepare(fleet: Fleet) -> Prepared:
     devices = partial(materialize_all, fleet.spark, {"inverter_data": inverter_data, "string_data": string_data})
     done = run_together(fleet.spark, {"sensors": sensors, "devices": devices})
     stored_readings, irradiance = done["sensors"]
-    return Prepared(fleet, CleanedTelemetry(stored_readings, **done["devices"]), irradiance)
+    return Prepared(fleet, CleanedTelemetry(stored_readings, **done["devices"]), irradiance, alarms)
 
 
 def _performance_tables(data: Prepared) -> dict[str, DataFrame]:
@@ -104,7 +105,7 @@ def _downtime_tables(data: Prepared) -> dict[str, DataFrame]:
     return {
         "status_downtime": losses.status_downtime(down, data.irradiance),
         "downtime_events": losses.downtime_events(down),
-        "alarm_downtime": losses.alarm_downtime(data.fleet.alarms, data.irradiance, data.fleet.plants),
+        "alarm_downtime": losses.alarm_downtime(data.alarms, data.irradiance, data.fleet.plants),
     }
 
 
@@ -147,8 +148,6 @@ def run_plant_analysis(
     """
     if unknown := [name for name in analyses if name not in ANALYSES]:
         raise ValueError(f"Unknown analyses: {', '.join(unknown)}")
-    if "downtime" in analyses:
-        fleet.check("alarms")
     data = prepare(restrict(fleet, period))
     tables = _overview_tables(data)
     for name in analyses:
@@ -169,7 +168,7 @@ def run_plant_analysis(
 def _key_figures(plants: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     """One figure per plant from each of the tables that were computed."""
     figures = {
-        "energy_kwh": ("monthly_summary", F.sum(F.when(F.col("dataset") == "meter", F.col("amount")))),
+        "energy_kwh": ("monthly_summary", assessment.metered_kwh()),
         "mean_monthly_pr": ("plant_pr", performance.mean_positive_pr("month")),
         "string_fault_days": ("string_underperformance", F.count_if("faulty")),
         "clipping_inverters": ("inverter_clipping", F.count("*")),
@@ -188,32 +187,13 @@ def _key_figures(plants: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def run_quick_assessment(fleet: Fleet, period: Period | None = None) -> DataFrame:
-    """Each plant's monthly energy and PR, with its mean PR, availability and health, from meters and irradiance alone."""
+    """Each plant's monthly energy and PR, beside its overall figures, from cleaned meters and irradiance alone."""
     fleet = restrict(fleet, period, DEFAULT_ASSESSMENT_PERIOD)
     cleaned = clean_readings_by_name(of_datasets(fleet.readings, "meter", "irradiance"))
     readings = materialize(cleaned.drop("raw_reading"), "readings")
-    metered = total(F.when(F.col("dataset") == "meter", F.col("reading")))
-    months = readings.groupBy("plant_id", month_of().alias("month_start")).agg(kilowatt_hours(metered).alias("energy_kwh"))
-    is_month = F.col("resolution") == "month"
-    ratios = (
-        performance.plant_pr(readings, fleet.plants, ("day", "month"))
-        .groupBy("plant_id")
-        .agg(
-            F.map_from_entries(F.collect_list(F.when(is_month, F.struct(day_of("period_start"), "pr")))).alias("months"),
-            performance.mean_positive_pr("day").alias("mean_daily_pr"),
-            performance.mean_positive_pr("month").alias("mean_monthly_pr"),
-            assessment.pr_factor(F.avg(F.when(is_month, F.col("pr")))).alias("pr_factor"),
-        )
-    )
-    available = assessment.quality_scores(quality.dataset_availability(readings), "availability_pct")
-    return months.join(assessment.per_plant(fleet.plants, [ratios, available]), "plant_id").select(
-        *months.columns,
-        F.try_element_at("months", "month_start").alias("month_pr"),
-        "mean_daily_pr",
-        "mean_monthly_pr",
-        "availability_pct",
-        assessment.health_score(F.col("availability_pct"), F.col("pr_factor")).alias("health_score"),
-    )
+    ratios = performance.plant_pr(readings, fleet.plants, ("day", "month"))
+    months = aggregation.monthly_summary(readings)
+    return assessment.monthly_health(fleet.plants, months, ratios, quality.dataset_availability(readings))
 
 
 @dataclass(frozen=True)
@@ -246,7 +226,6 @@ def run_fault_investigation(
     ``focus`` names inverters and overrides every plant's ``focus_equipment``. It narrows what is reported, never
     the data that the equipment is compared with.
     """
-    fleet.check("alarms")
     fleet = restrict(fleet, period)
     plants = fleet.plants
     if focus is not None:
@@ -261,5 +240,5 @@ def run_fault_investigation(
         performance.plant_pr(readings, plants, ["month"]).join(plants, "plant_id", "left_semi"),
         materialize(focused(wired, "string_id"), "string-days"),
         focused(losses.clipping_shares(inverter_data, fleet.inverters), "inverter_id"),
-        losses.alarm_downtime(focused(fleet.alarms, "alarm_id", keep_plant_wide=True), data.irradiance, plants),
+        losses.alarm_downtime(focused(data.alarms, "alarm_id", keep_plant_wide=True), data.irradiance, plants),
     )

@@ -1,28 +1,22 @@
-"""Jobs on yearly archive folders: consolidating them into one history, and compacting their small files."""
+"""Consolidating yearly archive folders into one history."""
 
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heliofleet.functions.names import path_segment
 from heliofleet.operators import consolidation
-from heliofleet.operators.quality import data_gaps
-from heliofleet.sinks.files import write_files
+from heliofleet.schemas import DATASET, SENSOR
 from heliofleet.sinks.tables import publish_tables
 from heliofleet.sources.archive import FILE_COLUMNS, Archive, is_pattern, list_archive
-from heliofleet.sources.folders import line_blocks, locate, numbered_lines, read_texts
-from heliofleet.toolkit.joins import lookup
-from heliofleet.toolkit.series import SO_FAR, WHOLE, over
+from heliofleet.sources.folders import read_texts
 from heliofleet.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-LINES_PER_FILE = 250_000
-
 
 class NothingLoadedError(RuntimeError):
     """No file of an archive had a usable line."""
@@ -40,7 +34,7 @@ class Consolidation:
 
     def gaps(self) -> DataFrame:
         """The stretches in which a dataset's history has no rows."""
-        return data_gaps(self.history, steps={})
+        return consolidation.history_gaps(self.archive)
 
     def quality(self) -> DataFrame:
         """Missing cells, removed duplicates, time coverage and source file quality."""
@@ -72,14 +66,12 @@ def consolidate_files(listing: DataFrame, output_folder: str) -> Consolidation:
     n_lines, n_misplaced = manifest.selectExpr("sum(n_rows)", "count_if(NOT year_ok)").first()
     if not n_lines:
         raise NothingLoadedError("No archive file has a usable line.")
-    removed = Observation()
-    kept = consolidation.kept_lines(archive).observe(removed, F.sum("n_repeats").alias("lines"))
-    outputs = {"history": consolidation.consolidate(archive, kept), "source_manifest": manifest}
+    outputs = {"history": consolidation.consolidate(archive), "source_manifest": manifest}
     written = publish_tables(spark, outputs, output_folder)
     warnings = {
         "unreadable files": unreadable.count(),
         "files under the wrong year": n_misplaced,
-        "duplicate lines removed": removed.get.get("lines") or 0,
+        "duplicate lines removed": _removed_lines(manifest, written["history"]),
     }
     for subject, count in warnings.items():
         if count:
@@ -87,6 +79,13 @@ def consolidate_files(listing: DataFrame, output_folder: str) -> Consolidation:
     return Consolidation(written["history"], written["source_manifest"], unreadable, warnings, archive)
 
 
+def _removed_lines(manifest: DataFrame, history: DataFrame) -> int:
+    """How many loaded lines the history lacks. Each of a dataset's channels has one cell per kept line."""
+    loaded = manifest.groupBy(*DATASET).agg(F.sum("n_rows").alias("loaded"))
+    kept = history.groupBy(*SENSOR).count().groupBy(*DATASET).agg(F.max("count").alias("kept"))
+    return loaded.join(kept, list(DATASET)).selectExpr("coalesce(sum(loaded - kept), 0)").first()[0]
+
+
 def read_sources(
     spark: SparkSession, sources: Mapping[str, str], first_year: int, last_year: int, plant_id: int | None = None
 ) -> DataFrame:
@@ -106,56 +105,4 @@ def read_sources(
         tables.append(consolidation.consolidate(archive))
     if not tables:
         raise NothingLoadedError("None of the sources was found.")
-    row_id = F.xxhash64("file_id", "channel", "ts")
-    return reduce(DataFrame.unionByName, tables).withColumn("row_id", row_id).drop("file_id")
-
-
-def compact_files(listing: DataFrame, output_folder: str, lines_per_file: int = LINES_PER_FILE) -> DataFrame:
-    """Join the files of each plant, dataset, year and header into one, and return a listing of the joined files.
-
-    Lines are copied unparsed, in the order of their files' paths; only empty ones are dropped. A joined file that
-    would exceed ``lines_per_file`` continues in further parts, each with the header. The listing is also written
-    to the output folder, and gives each part's ``first_path`` and ``lines_before``.
-    """
-    group = ["plant_id", "dataset", "folder_year"]
-    blocks = materialize(line_blocks(read_texts(listing), skip_empty=True).where(F.col("n_lines") > 0), "blocks")
-    earlier, all_files = (over([*group, "header"], "file_path, file_id", frame) for frame in (SO_FAR, WHOLE))
-    files = blocks.where("first_line_no = 1").selectExpr(
-        "file_id",
-        *group,
-        "header",
-        f"first(file_id) {all_files} AS joined_id",
-        f"first(file_path) {all_files} AS first_path",
-        f"sum(n_lines - 1) {earlier} - (n_lines - 1) AS offset",
-        f"sum(n_lines - 1) {all_files} AS n_joined",
-    )
-
-    def file_path(part: Column) -> Column:
-        name = F.concat(path_segment("dataset"), F.lit("-"), "joined_id", F.lit("-"), part, F.lit(".csv"))
-        return F.concat_ws("/", "plant_id", "folder_year", name).alias("file_path")
-
-    last_part = F.floor(F.greatest(F.col("n_joined") - 1, F.lit(0)) / lines_per_file)
-    parts = (
-        files.where(F.col("file_id") == F.col("joined_id"))
-        .withColumn("part", F.explode(F.sequence(F.lit(0), last_part)))
-        .select(*group, "first_path", "header", (F.col("part") * lines_per_file).alias("lines_before"), file_path(F.col("part")))
-    )
-    offsets = files.select("file_id", "joined_id", F.col("offset").alias("lines_before"))
-    place = F.col("lines_before") + F.col("line_no") - 2
-    lines = (
-        numbered_lines(lookup(blocks, offsets, ["file_id"], "inner", spread="first_line_no"))
-        .where(F.col("line_no") > 1)
-        .select(file_path(F.floor(place / lines_per_file)), place.alias("place"), "line_text")
-    )
-    pieces = lines.union(parts.select("file_path", F.lit(-1), "header"))
-    write_files(locate(pieces, output_folder).withColumn("text", F.concat("line_text", F.lit("\n"))), order=["place"])
-    joined = parts.drop("header").withColumn("file_id", F.xxhash64("file_path"))
-    written = publish_tables(listing.sparkSession, {"joined_files": joined}, output_folder)
-    return locate(written["joined_files"], output_folder)
-
-
-def read_compacted(joined: DataFrame) -> DataFrame:
-    """The data lines of the files that ``compact_files`` wrote, numbered from 1 through all parts."""
-    lines = numbered_lines(line_blocks(read_texts(joined), skip_empty=True, ending="\n")).where(F.col("line_no") > 1)
-    line_no = F.col("lines_before") + F.col("line_no") - 1
-    return lines.select("first_path", line_no.alias("line_no"), "plant_id", "dataset", "folder_year", "line_text")
+    return reduce(DataFrame.unionByName, tables).drop("file_id")

@@ -37,9 +37,12 @@ _CHECKED_BY_NAME = """
             ELSE raw END AS checked
     FROM (
         SELECT plant_id, 'readings' AS origin, dataset, channel, ts, reading AS raw FROM sensor_rows
-        UNION ALL SELECT plant_id, 'inverter_data', 'inverter_power', inverter_id::TEXT, ts, ac_power_kw FROM inverter_rows
-        UNION ALL SELECT plant_id, 'string_data', 'string_current', string_id::TEXT, ts, dc_current_a FROM string_rows
-        UNION ALL SELECT plant_id, 'string_data', 'string_voltage', string_id::TEXT, ts, dc_voltage_v FROM string_rows)"""
+        UNION ALL
+        SELECT plant_id, 'inverter_data', 'inverter_power', inverter_id::TEXT, ts, ac_power_kw FROM inverter_rows
+        UNION ALL
+        SELECT plant_id, 'string_data', 'string_current', string_id::TEXT, ts, dc_current_a FROM string_rows
+        UNION ALL
+        SELECT plant_id, 'string_data', 'string_voltage', string_id::TEXT, ts, dc_voltage_v FROM string_rows)"""
 
 RAW_AND_CLEANED = over_fleet(f"""
     SELECT plant_id, origin, dataset, channel, ts, raw, CASE WHEN NOT (is_light AND frozen) THEN checked END AS cleaned
@@ -103,7 +106,8 @@ ZONE_WEIGHTED_IRRADIANCE = over_fleet(f"""
 
 PLANTS_WITHOUT_ZONES = over_fleet(f"""
     WITH {_ZONE_MEMBERS}
-    SELECT plant_id, count(DISTINCT channel) AS n_channels FROM light ANTI JOIN members USING (plant_id) GROUP BY ALL""")
+    SELECT plant_id, count(DISTINCT channel) AS n_channels
+    FROM light ANTI JOIN members USING (plant_id) GROUP BY ALL""")
 
 _STRING_LIGHT = """
     light AS (SELECT * FROM sensor_rows WHERE dataset = 'irradiance'),

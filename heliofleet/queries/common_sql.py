@@ -42,7 +42,8 @@ _DERIVED = f"""
         LEFT JOIN (SELECT * EXCLUDE (plant_id) FROM string_list) USING (string_id)
         LEFT JOIN signals USING (plant_id, ts))"""
 
-STEP_SECONDS = "(CASE WHEN dataset IN ('meter_register', 'satellite') THEN 900 WHEN dataset = 'soiling' THEN 3600 ELSE 300 END)"
+STEP_SECONDS = """
+    (CASE WHEN dataset IN ('meter_register', 'satellite') THEN 900 WHEN dataset = 'soiling' THEN 3600 ELSE 300 END)"""
 MONTH_START = "date_trunc('month', ts)::DATE AS month_start"
 MPPT = "left(string_name, CASE WHEN length(string_name) > 14 THEN 14 ELSE 11 END)"
 

@@ -7,7 +7,8 @@ storage first.
 from pyspark.sql import DataFrame, SparkSession
 
 from heliofleet.operators import consolidation
-from heliofleet.plans.archive import compact_files, consolidate_files, read_compacted
+from heliofleet.plans.archive import consolidate_files
+from heliofleet.plans.compaction import compact_files, read_compacted
 from heliofleet.plans.portal import ingest_folder, load_period, run_monthly_report
 from heliofleet.sinks.files import unpack_files
 from heliofleet.sources import portal
@@ -42,6 +43,12 @@ def portal_rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
     return portal.rejected_lines(portal.parse_exports(Fleet.from_folder(spark, folder).raw("portal_files")))
 
 
+def select_files_by_date(spark: SparkSession, folder: str) -> DataFrame:
+    """The files that the December 2023 report of type 3 would load, by dataset, without opening any."""
+    files = Fleet.from_folder(spark, folder).raw("portal_files").select("file_id", "plant_id", "file_path")
+    return portal.select_files(files, DECEMBER_REPORT)
+
+
 def portal_period_load(spark: SparkSession, folder: str) -> DataFrame:
     """The cells that the December 2023 report of type 3 needs, from the files whose names qualify."""
     return load_period(spark, _unpacked(spark, folder, "portal_files"), DECEMBER_REPORT).cells.drop("file_path")
@@ -68,6 +75,11 @@ def consolidation_quality(spark: SparkSession, folder: str) -> DataFrame:
     return consolidation.consolidation_quality(_archive(spark, folder))
 
 
+def archive_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """The stretches that are missing from each consolidated history."""
+    return consolidation.history_gaps(_archive(spark, folder))
+
+
 def cross_year_consistency(spark: SparkSession, folder: str) -> DataFrame:
     """The channels that appear, vanish or change scale between archive years."""
     return consolidation.cross_year_consistency(_archive(spark, folder))

@@ -2,6 +2,7 @@
 
 from heliofleet.queries.cleaning_sql import fused
 from heliofleet.queries.common_sql import clipped, divide, each, seconds, with_frozen
+from heliofleet.queries.quality_sql import DATA_GAPS
 
 LANDING_FILE_AUDIT = r"""
     SELECT file_id, plant_id, file_path, modified_at, strlen(content) AS size_bytes,
@@ -42,14 +43,17 @@ PORTAL_REJECTED_LINES = f"SELECT file_id, line_no, reason, line_text FROM ({_POR
 
 _REPORT_DATASETS = ("meteo", "pyran", "invPOut", "invPIn", "meter", "cbCurr", "cbVolt", "cbTotCurr")
 
-PORTAL_PERIOD_LOAD = rf"""
-    SELECT dataset, file_id, line_no, column_no, plant_id, channel, ts, reading
-    FROM ({PORTAL_INGEST}) JOIN (
-        SELECT file_id, dataset, string_split(file_path, '/')[-1] AS name
-        FROM portal_files, {each("dataset", *_REPORT_DATASETS)}) USING (file_id)
-    WHERE contains(name, dataset) AND NOT contains(name, 'change')
+SELECT_FILES_BY_DATE = rf"""
+    SELECT file_id, plant_id, file_path, dataset
+    FROM (SELECT *, string_split(file_path, '/')[-1] AS name FROM portal_files), {each("dataset", *_REPORT_DATASETS)}
+    WHERE ends_with(name, '.csv') AND contains(name, dataset) AND NOT contains(name, 'change')
         AND regexp_extract(name, '\d{{8}}') BETWEEN '20231201' AND '20231231'
-        AND CASE dataset WHEN 'pyran' THEN NOT regexp_matches(channel, 'AC|CEWE|Meter|Station|WR|nION|oION')
+    """
+
+PORTAL_PERIOD_LOAD = f"""
+    SELECT dataset, file_id, line_no, column_no, plant_id, channel, ts, reading
+    FROM ({PORTAL_INGEST}) JOIN ({SELECT_FILES_BY_DATE}) USING (file_id, plant_id)
+    WHERE CASE dataset WHEN 'pyran' THEN NOT regexp_matches(channel, 'AC|CEWE|Meter|Station|WR|nION|oION')
             WHEN 'cbCurr' THEN NOT regexp_matches(channel, 'total|IV|DC|re|Capacity')
             WHEN 'cbVolt' THEN NOT regexp_matches(channel, 'Meter|WR')
             WHEN 'meteo' THEN channel ILIKE '%temp%' ELSE true END"""
@@ -68,7 +72,9 @@ def _fused_plane(plane: str) -> str:
 
 
 def _summed(dataset: str, name: str) -> str:
-    return f"(SELECT plant_id, ts, coalesce(sum(cleaned), 0) AS {name} FROM cells WHERE dataset = '{dataset}' GROUP BY ALL)"
+    return f"""
+        (SELECT plant_id, ts, coalesce(sum(cleaned), 0) AS {name} FROM cells WHERE dataset = '{dataset}' GROUP BY ALL)
+    """
 
 
 PORTAL_MONTHLY_REPORT = f"""
@@ -106,7 +112,8 @@ MULTI_YEAR_CONSOLIDATION = f"""
     WITH {_ARCHIVE}
     SELECT plant_id, dataset, channel, ts, reading, file_id FROM (
         FROM loaded
-        QUALIFY row_number() OVER (PARTITION BY plant_id, dataset, ts ORDER BY folder_year, file_path, file_id, place) = 1)
+        QUALIFY row_number() OVER (
+            PARTITION BY plant_id, dataset, ts ORDER BY folder_year, file_path, file_id, place) = 1)
     JOIN (SELECT DISTINCT plant_id, dataset, channel FROM channels) USING (plant_id, dataset)
     LEFT JOIN cells USING (file_id, place, channel)"""
 
@@ -123,8 +130,8 @@ SOURCE_MANIFEST = f"""
 
 CONSOLIDATION_QUALITY = f"""
     WITH {_ARCHIVE}, history AS ({MULTI_YEAR_CONSOLIDATION})
-    SELECT plant_id, dataset, channel, channel_pct, n_rows, n_loaded - n_rows AS n_duplicates, missing_cells, quality_pct,
-        100 * n_rows / n_expected AS coverage_pct, n_files, n_years, mean_file_pct
+    SELECT plant_id, dataset, channel, channel_pct, n_rows, n_loaded - n_rows AS n_duplicates, missing_cells,
+        quality_pct, 100 * n_rows / n_expected AS coverage_pct, n_files, n_years, mean_file_pct
     FROM (SELECT plant_id, dataset, channel, 100 * count(reading) / count(*) AS channel_pct FROM history GROUP BY ALL)
     JOIN (
         SELECT plant_id, dataset, count(DISTINCT ts) AS n_rows, count(*) - count(reading) AS missing_cells,
@@ -136,6 +143,9 @@ CONSOLIDATION_QUALITY = f"""
             avg(quality_pct) AS mean_file_pct
         FROM ({SOURCE_MANIFEST}) GROUP BY ALL) USING (plant_id, dataset)"""
 
+ARCHIVE_GAPS = f"""
+    WITH {_ARCHIVE}, readings AS (SELECT plant_id, dataset, ts FROM loaded) {DATA_GAPS}"""
+
 CROSS_YEAR_CONSISTENCY = f"""
     WITH {_ARCHIVE},
     years AS (SELECT DISTINCT plant_id, dataset, folder_year AS other_year FROM loaded),

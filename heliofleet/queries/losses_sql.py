@@ -19,7 +19,8 @@ MPPT_CLIPPING = over_fleet(f"""
     FROM ({_MPPT_CURRENTS}) GROUP BY plant_id, mppt HAVING n_clipped >= 10""")
 
 MPPT_CLIPPED_SAMPLES = over_fleet(f"""
-    SELECT * FROM ({_MPPT_CURRENTS}) WHERE current_a > 25.8 QUALIFY count(*) OVER (PARTITION BY plant_id, mppt) >= 10""")
+    SELECT * FROM ({_MPPT_CURRENTS}) WHERE current_a > 25.8
+    QUALIFY count(*) OVER (PARTITION BY plant_id, mppt) >= 10""")
 
 _DOWN = """
     SELECT plant_id, channel, ts, g FROM sensor_rows JOIN signals USING (plant_id, ts)
@@ -38,8 +39,8 @@ DOWNTIME_EVENTS = over_fleet(f"""
         SELECT *, (lag(ts) OVER (PARTITION BY plant_id, channel ORDER BY ts) + INTERVAL 5 MINUTE) IS DISTINCT FROM ts
             AS begins
         FROM ({_DOWN}))
-    SELECT plant_id, channel, min(ts) AS start_ts, max(ts) AS end_ts, {seconds("start_ts", "end_ts")} + 300 AS duration_s,
-        sum(g) / 12 AS lost_wh_m2
+    SELECT plant_id, channel, min(ts) AS start_ts, max(ts) AS end_ts,
+        {seconds("start_ts", "end_ts")} + 300 AS duration_s, sum(g) / 12 AS lost_wh_m2
     FROM (SELECT *, sum(begins::INT) OVER (PARTITION BY plant_id, channel ORDER BY ts) AS event FROM linked)
     GROUP BY plant_id, channel, event""")
 

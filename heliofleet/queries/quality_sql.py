@@ -55,7 +55,8 @@ SENSOR_COVERAGE = over_fleet(f"""
         SELECT plant_id, resolution, period_start, count(DISTINCT ts) AS n_times
         FROM light WHERE reading IS NOT NULL GROUP BY ALL)
     SELECT plant_id, channel, resolution, period_start, n_expected, coalesce(n, 0) AS n_values,
-        n_values / n_expected AS coverage, CASE resolution WHEN 'day' THEN coalesce(n_times, 0) / 288 END AS plant_coverage
+        n_values / n_expected AS coverage,
+        CASE resolution WHEN 'day' THEN coalesce(n_times, 0) / 288 END AS plant_coverage
     FROM expected JOIN (SELECT DISTINCT plant_id, channel FROM light) USING (plant_id)
     LEFT JOIN delivered USING (plant_id, channel, resolution, period_start)
     LEFT JOIN covered USING (plant_id, resolution, period_start)""")

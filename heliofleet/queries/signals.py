@@ -38,6 +38,18 @@ def align_signals(spark: SparkSession, folder: str) -> DataFrame:
     return signals.align_signals(Fleet.from_folder(spark, folder).readings, "meter", "irradiance", "temperature")
 
 
+def union_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The weather datasets as complete sheets, with a null reading wherever one channel skipped a time."""
+    weather = signals.of_datasets(Fleet.from_folder(spark, folder).readings, *signals.WEATHER)
+    return signals.union_sources(weather)
+
+
+def daylight_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """The tracker samples that were taken in daylight, with the plant's irradiance at the time."""
+    fleet = Fleet.from_folder(spark, folder)
+    return signals.in_daylight(fleet.tracker_data, fleet.irradiance)
+
+
 def date_spine(spark: SparkSession, folder: str) -> DataFrame:
     """One row for every day of each plant's history, whether or not it delivered data then."""
     return signals.date_spine(Fleet.from_folder(spark, folder).readings)

@@ -22,7 +22,7 @@ METER_CONSOLIDATION = over_fleet("""
         HAVING 5 * count(*) FILTER (difference >= 0) < 4 * count(difference))
     SELECT plant_id, meter_role, channel, ts,
         CASE WHEN differenced THEN greatest(difference, 0) ELSE reading END AS amount, differenced
-    FROM (SELECT *, meter_role = 'yield' AND plant_id NOT IN (SELECT plant_id FROM falling) AS differenced FROM roles)""")
+    FROM (SELECT *, meter_role = 'yield' AND plant_id NOT IN (FROM falling) AS differenced FROM roles)""")
 
 
 def _interpolated(rows: str, series: str) -> str:
@@ -57,6 +57,16 @@ SIDE_SOURCE_ALIGNMENT = over_fleet(f"""
 ALIGN_SIGNALS = over_fleet("""
     SELECT plant_id, ts, m AS meter, g AS irradiance, t AS temperature FROM signals WHERE m + g + t IS NOT NULL""")
 
+UNION_SOURCES = over_fleet(f"""
+    SELECT plant_id, dataset, channel, ts, reading
+    FROM (SELECT DISTINCT plant_id, dataset, channel FROM ({_WEATHER}))
+    JOIN (SELECT DISTINCT plant_id, dataset, ts FROM sensor_rows) USING (plant_id, dataset)
+    LEFT JOIN sensor_rows USING (plant_id, dataset, channel, ts)""")
+
+DAYLIGHT_FILTER = over_fleet("""
+    SELECT plant_id, ts, tracker, angle_deg, expected_deg, power_kw, g AS irradiance
+    FROM tracker_rows JOIN signals USING (plant_id, ts) WHERE g > 50""")
+
 DATE_SPINE = """
     SELECT plant_id, unnest(generate_series(min(ts), max(ts), INTERVAL 1 DAY)) AS ts FROM readings GROUP BY plant_id"""
 

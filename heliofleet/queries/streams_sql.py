@@ -15,7 +15,9 @@ STREAM_PORTAL_INGEST = f"""
         min(ts) AS first_ts, max(ts) AS last_ts
     FROM portal_files LEFT JOIN ({PORTAL_INGEST}) USING (file_id, plant_id) GROUP BY file_id, plant_id, file_path"""
 
-STREAM_READINGS_MERGE = over_fleet("SELECT plant_id, dataset, channel, ts, row_id, reading, received_at FROM sensor_rows")
+STREAM_READINGS_MERGE = over_fleet(
+    "SELECT plant_id, dataset, channel, ts, row_id, reading, received_at FROM sensor_rows"
+)
 
 STREAM_DAILY_PR = f"""
     SELECT plant_id, period_start::DATE AS report_day, n_samples, energy_kwh, pr

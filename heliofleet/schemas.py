@@ -57,7 +57,7 @@ def require_columns(rows: DataFrame, columns: Iterable[str], label: str) -> Data
     """Return ``rows``, or refuse them if any of ``columns`` is absent."""
     absent = [name for name in columns if name not in rows.columns]
     if absent:
-        raise ValueError(f"{label} lacks required columns: {', '.join(absent)}")
+        raise ValueError(f"The table {label} lacks required columns: {', '.join(absent)}")
     return rows
 
 

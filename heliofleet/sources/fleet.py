@@ -5,8 +5,6 @@ from collections.abc import Callable, Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from heliofleet.operators.deliveries import first_deliveries, null_non_finite
 from heliofleet.operators.signals import align_signals
@@ -17,7 +15,8 @@ log = logging.getLogger(__name__)
 
 Source = str | DataFrame
 
-REQUIRED_COLUMNS = {"alarms": ALARM_INTERVAL}
+# The columns without which a table's rows would silently count for nothing.
+REQUIRED_COLUMNS = {"alarms": ALARM_INTERVAL, **{name: (*series, "ts") for name, series in SERIES.items()}}
 
 
 def _table(name: str, description: str) -> property:
@@ -71,23 +70,18 @@ class Fleet:
 
         return cls(spark, locate)
 
-    def check(self, name: str) -> None:
-        """Refuse a source that lacks a column without which its rows would silently count for nothing."""
-        source = self._locate(name)
-        if source is not None and name in REQUIRED_COLUMNS:
-            rows = source if isinstance(source, DataFrame) else self.spark.read.parquet(source)
-            require_columns(rows, REQUIRED_COLUMNS[name], f"The {name} table")
-
     def raw(self, name: str) -> DataFrame:
-        """A table as delivered, in its declared schema. Optional columns that the source lacks are null."""
-        if name in REQUIRED_COLUMNS:
-            self.check(name)
+        """A table as delivered, in its declared schema.
+
+        A source that lacks one of its ``REQUIRED_COLUMNS`` is refused. Other columns that it lacks are null.
+        """
         source = self._locate(name)
         if source is None:
             return empty_table(self.spark, TABLES[name])
-        if isinstance(source, DataFrame):
-            return conform(source, TABLES[name])
-        return self.spark.read.schema(TABLES[name]).parquet(source)
+        given = isinstance(source, DataFrame)
+        if name in REQUIRED_COLUMNS:
+            require_columns(source if given else self.spark.read.parquet(source), REQUIRED_COLUMNS[name], name)
+        return conform(source, TABLES[name]) if given else self.spark.read.schema(TABLES[name]).parquet(source)
 
     def table(self, name: str) -> DataFrame:
         """A table that is ready for analysis."""

@@ -1,5 +1,6 @@
 """Wide CSV exports of a monitoring portal: a header, a line of units, then one line per time."""
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -38,12 +39,6 @@ FOREIGN_CHANNELS = {
 
 CELL_COLUMNS = ("file_id", "line_no", "column_no", "plant_id", "channel", "ts", "reading")
 
-# The three versions of the portal name their time columns differently.
-_TIME_COLUMNS = """
-    CASE WHEN array_contains(names, 'DateTime') THEN array(array_position(names, 'DateTime'))
-        WHEN array_contains(names, 'Date Time') THEN array(array_position(names, 'Date Time'))
-        WHEN array_contains(names, 'Date') AND array_contains(names, 'Time')
-            THEN array(array_position(names, 'Date'), array_position(names, 'Time')) END"""
 _CHANNELS = """
     filter(
         transform(names, (name, index) -> struct('cell' AS record, index + 1 AS column_no, name AS channel)),
@@ -64,12 +59,20 @@ _LINE_RECORDS = """
 
 @dataclass(frozen=True)
 class Dialect:
-    """How an export is written. The defaults are the portal's."""
+    """How an export is written. The defaults are the portal's, whose three versions name their times differently.
+
+    Of the ``time_columns``, the first entry that a header has applies: one column, or a date and a time of day.
+    """
 
     separator: str = ";"
     decimal: str = ","
     unit_lines: int = 1
     day_first: bool = True
+    time_columns: Sequence[Sequence[str]] = (("DateTime",), ("Date Time",), ("Date", "Time"))
+
+    def split(self, line: str) -> Column:
+        """The fields of a line. Exports do not quote."""
+        return F.split(line, re.escape(self.separator))
 
 
 @dataclass(frozen=True)
@@ -134,13 +137,12 @@ def parse_exports(texts: DataFrame, dialect: Dialect = Dialect(), selection: Sel
     if "problem" not in texts.columns:
         texts = texts.selectExpr("*", "string(NULL) AS problem")
     content = F.when(is_export(), F.regexp_replace("content", "\\A\ufeff", ""))
-    separator = f"\\{dialect.separator}"
-    blocks = _with_layout(line_blocks(texts.withColumn("content", content)), separator, selection)
+    blocks = _with_layout(line_blocks(texts.withColumn("content", content)), dialect, selection)
     parse_time = day_first_time if dialect.day_first else year_first_time
     return (
         numbered_lines(blocks)
         .where(f"line_no = 1 OR (line_no > {1 + dialect.unit_lines} AND file_reason IS NULL AND line_text <> '')")
-        .withColumn("fields", F.split("line_text", separator))
+        .withColumn("fields", dialect.split("line_text"))
         .withColumn("stamp", F.expr(_STAMP))
         .withColumn("ts", parse_time("stamp"))
         .withColumn("reason", F.expr(_LINE_REASON))
@@ -151,12 +153,15 @@ def parse_exports(texts: DataFrame, dialect: Dialect = Dialect(), selection: Sel
     )
 
 
-def _with_layout(blocks: DataFrame, separator: str, selection: Selection | None) -> DataFrame:
+def _with_layout(blocks: DataFrame, dialect: Dialect, selection: Selection | None) -> DataFrame:
     """Read the header once per block: where the time is, which ``channels`` to load, or why to skip the file."""
+    candidates = [F.array(*[F.array_position("names", name) for name in names]) for names in dialect.time_columns]
+    time_columns = F.coalesce(*[F.when(F.array_min(positions) > 0, positions) for positions in candidates])
+    file_reason = F.when(is_export(), F.expr(_FILE_REASON)).otherwise("not_an_export")
     laid_out = (
-        blocks.withColumn("names", F.split("header", separator))
-        .withColumn("time_columns", F.expr(_TIME_COLUMNS).cast("array<int>"))
-        .withColumns({"channels": F.expr(_CHANNELS), "file_reason": F.when(is_export(), F.expr(_FILE_REASON)).otherwise("not_an_export")})
+        blocks.withColumn("names", dialect.split("header"))
+        .withColumn("time_columns", time_columns.cast("array<int>"))
+        .withColumns({"channels": F.expr(_CHANNELS), "file_reason": file_reason})
     )
     if selection is None:
         return laid_out
@@ -180,7 +185,7 @@ def skipped_files(records: DataFrame) -> DataFrame:
 
 
 def file_ledger(records: DataFrame) -> DataFrame:
-    """What each file gave: its ``outcome`` (``loaded``, ``rejected`` or ``ignored``), why, and a summary of its cells."""
+    """Each file's ``outcome`` (``loaded``, ``rejected`` or ``ignored``), its ``reason``, and figures on its cells."""
     is_cell = F.col("record") == "cell"
     n_cells = F.count_if(is_cell)
     skipped_for = F.max(F.when(F.col("record") == "file", F.col("reason")))
@@ -215,6 +220,6 @@ def select_files(listing: DataFrame, selection: Selection) -> DataFrame:
     day = date_in_name(name)
     in_month = (F.year(day) == selection.year) & (F.month(day) == selection.month)
     on_days = F.dayofmonth(day).between(selection.first_day, selection.last_day)
-    datasets = F.filter(F.lit(list(dict.fromkeys(selection.datasets))).cast("array<string>"), lambda one: name.contains(one))
+    wanted = F.array_distinct(F.lit(list(selection.datasets)).cast("array<string>"))
     dated = listing.where(is_export() & ~name.contains("change") & in_month & on_days)
-    return dated.withColumn("dataset", F.explode(datasets))
+    return dated.withColumn("dataset", F.explode(F.filter(wanted, lambda dataset: name.contains(dataset))))

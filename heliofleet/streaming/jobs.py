@@ -23,7 +23,7 @@ from heliofleet.operators.faults import string_underperformance
 from heliofleet.operators.performance import plant_pr
 from heliofleet.operators.signals import align_signals, of_datasets
 from heliofleet.schemas import CHANNEL, SENSOR, SERIES, TABLES, empty_table
-from heliofleet.sinks.tables import publish_tables
+from heliofleet.sinks.tables import write_table
 from heliofleet.sources import portal
 from heliofleet.streaming.tables import StoredTable
 from heliofleet.toolkit.joins import lookup
@@ -154,7 +154,8 @@ class PlantDayJob(TelemetryJob):
     def __init__(self, spark: SparkSession, folder: str, shards: int = 1):
         super().__init__(spark, folder)
         self._part = F.concat_ws("_", "report_day", F.pmod("plant_id", F.lit(shards)))
-        self._log = self._table("deliveries", f"{TABLES[self.source]}, report_day date, part string, batch_id int", "part")
+        logged = f"{TABLES[self.source]}, report_day date, part string, batch_id int"
+        self._log = self._table("deliveries", logged, "part")
         self._results = self._table("results", f"plant_id bigint, {self.columns}, month date", "month")
 
     def relevant(self, rows: DataFrame) -> DataFrame:
@@ -164,7 +165,8 @@ class PlantDayJob(TelemetryJob):
         batch = self.relevant(batch).withColumn("report_day", day_of())
 
         def note_changes() -> tuple[DataFrame, list]:
-            changed = publish_tables(self.spark, {"changed": batch.select(*PLANT_DAY).distinct()}, self.folder)["changed"]
+            plant_days = batch.select(*PLANT_DAY).distinct()
+            changed = write_table(plant_days, f"{self.folder}/changed.parquet", mode="overwrite").read(self.spark)
             return changed, _partitions(changed, self._part, month_of("report_day"))
 
         log_batch = partial(self._log.append, batch_id, batch.withColumn("part", self._part))
@@ -239,7 +241,9 @@ class RunJob(PlantDayJob):
     sums: Sequence[str] = ()
 
     def _pieces(self, rows: DataFrame, state: Column) -> DataFrame:
-        return run_pieces(rows, self.series, {"run": state}, by="report_day", step_seconds=self.step_seconds, sums=self.sums)
+        return run_pieces(
+            rows, self.series, {"run": state}, by="report_day", step_seconds=self.step_seconds, sums=self.sums
+        )
 
     def _update(self, batch_id: int, months: set[str], changed: DataFrame, fresh: DataFrame) -> None:
         def restitched(stored: DataFrame) -> DataFrame:
@@ -252,7 +256,8 @@ class RunJob(PlantDayJob):
             closed = dated.where(~reopened).drop("since")
             return closed.unionByName(runs.withColumn("month", or_else(month_of("next_ts"), STILL_OPEN)))
 
-        self._results.revise(batch_id, {month for month in self._results.partitions() if month >= min(months)}, restitched)
+        since_then = {month for month in self._results.partitions() if month >= min(months)}
+        self._results.revise(batch_id, since_then, restitched)
 
 
 def _run_columns(state_type: str, *sums: str) -> str:

@@ -9,7 +9,7 @@
 4. A pair of tiles yields only neighbour counts and, once the core points are known, a spanning forest.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pandas as pd
@@ -174,7 +174,7 @@ def _core_links(blocks: DataFrame, points: DataFrame) -> DataFrame:
     def forest(left: pd.Series, right: pd.Series, bits: pd.Series, cores: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(map(_spanning_forest, left, right, bits, cores), columns=["point", "core"])
 
-    linked = blocks.select(*_SPACE, forest("left", "right", "bits", F.concat("left_cores", "right_cores")).alias("link"))
+    linked = blocks.withColumn("link", forest("left", "right", "bits", F.concat("left_cores", "right_cores")))
     return linked.select(*_SPACE, F.inline(F.arrays_zip("link.point", "link.core")))
 
 

@@ -29,7 +29,9 @@ FINE_RATES = 17
 REFINEMENTS = 7
 
 
-def fit_exponential(points: DataFrame, keys: Sequence[str], max_rate: float, decay_from: str | None = None) -> DataFrame:
+def fit_exponential(
+    points: DataFrame, keys: Sequence[str], max_rate: float, decay_from: str | None = None
+) -> DataFrame:
     """Per group of ``x, y`` points: ``amplitude``, ``rate`` and ``offset``, with ``n_points`` and ``x_span``.
 
     The rate is at most ``max_rate`` in size. If ``decay_from`` names a column with the group's lowest x, only

@@ -19,7 +19,8 @@ NOISE = 1e-12
 def least_squares(points: DataFrame, keys: Sequence[str], target: str, terms: Sequence[str]) -> DataFrame:
     """Per group, ``n_train`` and the ``coefficients``: the intercept, then one per column in ``terms``.
 
-    A term that is constant gets no weight, and collinear terms share theirs.
+    A term that is constant gets no weight, and collinear terms share theirs. ``standardized`` has the coefficients
+    that the terms would get with a mean of 0 and a spread of 1, which makes them comparable with each other.
     """
     variables = [*terms, target]
     means = ", ".join(f"sum({name}) / count(*)" for name in variables)
@@ -27,11 +28,16 @@ def least_squares(points: DataFrame, keys: Sequence[str], target: str, terms: Se
         f"var_pop({first})" if first == second else f"covar_pop({first}, {second})"
         for first, second in combinations_with_replacement(variables, 2)
     )
+    spreads = ", ".join(f"sqrt(var_pop({term}))" for term in terms)
     moments = points.groupBy(*keys).agg(
-        F.expr("count(*) AS n_train"), F.expr(f"array({means}) AS means"), F.expr(f"array({covariances}) AS covariances")
+        F.expr("count(*) AS n_train"),
+        F.expr(f"array({means}) AS means"),
+        F.expr(f"array({covariances}) AS covariances"),
+        F.expr(f"array({spreads}) AS spreads"),
     )
-    solve = F.pandas_udf(_solve, "array<double>")
-    return moments.select(*keys, "n_train", solve("means", "covariances").alias("coefficients"))
+    solved = moments.withColumn("coefficients", F.pandas_udf(_solve, "array<double>")("means", "covariances"))
+    scaled = "transform(spreads, (spread, index) -> spread * coefficients[index + 1])"
+    return solved.selectExpr(*keys, "n_train", "coefficients", f"slice(means, -1, 1) || {scaled} AS standardized")
 
 
 def linear_prediction(terms: Sequence[str]) -> Column:

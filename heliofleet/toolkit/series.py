@@ -6,7 +6,7 @@ results equal those of an uncut window. All functions expect one row per series
 """
 
 from collections.abc import Sequence
-from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -71,13 +71,13 @@ def with_random_share(rows: DataFrame, series: Sequence[str], name: str, share:
     """
     within = [*series, SLICE]
     shuffled = f"xxhash64({int(seed)}, {', '.join(series)}, ts), ts"
-    exact_share = f"{Decimal(str(share)):f}"
+    parts, whole = Fraction(str(share)).as_integer_ratio()
     drawn = sliced(rows).selectExpr(
         "*", f"row_number() {over(within, shuffled)} AS _draw", f"count(*) {over(within, shuffled, WHOLE)} AS _size"
     )
-    drawn = drawn.selectExpr("*", f"floor({exact_share} * _size) + 1 AS _reserve")
+    drawn = drawn.selectExpr("*", f"_size * {parts} DIV {whole} + 1 AS _reserve")
     upto = f"sum(_size) {over(series, SLICE, SO_FAR)}"
-    due = f"ceil({exact_share} * {upto}) - ceil({exact_share} * ({upto} - _size))"
+    due = " - ".join(f"(({count}) * {parts} + {whole - 1}) DIV {whole}" for count in (upto, f"{upto} - _size"))
     settled = drawn.where("_draw <> _reserve").selectExpr(*rows.columns, f"_draw < _reserve AS {name}")
     return settled.union(drawn.where("_draw = _reserve").selectExpr(*rows.columns, f"_draw <= {due}"))
 

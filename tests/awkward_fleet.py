@@ -73,14 +73,21 @@ class _Maker:
             row = {"plant_id": plant, **labels, "ts": stated, **values, "received_at": received}
             yield from [row | {"row_id": next(self.row_ids)}] * self._or(1, 2, 3, share=0.03)
             if self.random.random() < 0.03:
-                resent = dict.fromkeys(columns, 5.0) | {"received_at": received + timedelta(days=self._or(40, -40, share=0.5))}
+                resent = dict.fromkeys(columns, 5.0) | {
+                    "received_at": received + timedelta(days=self._or(40, -40, share=0.5))
+                }
                 yield row | resent | {"row_id": next(self.row_ids)}
 
     def _noisy(self, gain: float, offset: float = 0.0, noise: float = 0.0) -> Callable[[float], float]:
         return lambda light: gain * light + offset + self.random.uniform(-noise, noise)
 
     def plants(self) -> Iterator[dict]:
-        periods = [(None, None), (date(2023, 12, 7), date(2024, 1, 1)), (None, date(2023, 12, 7)), (date(2024, 1, 1), None)]
+        periods = [
+            (None, None),
+            (date(2023, 12, 7), date(2024, 1, 1)),
+            (None, date(2023, 12, 7)),
+            (date(2024, 1, 1), None),
+        ]
         focuses = [None, [], ["Inv 1", None, "gone"], ["gone"]]
         for plant in (1, 2, 3, 4, 5, 9):
             yield {
@@ -101,7 +108,9 @@ class _Maker:
             for number in range(1, 4 if plant != 4 else 1):
                 capacity = 50.0 if number == 1 else self._or(50.0, None, 0.0, -50.0, math.nan, share=0.5)
                 limit, strings = self._or(36.0, None, 0.0, share=0.3), self._or(6, None, 0, share=0.3)
-                yield plant * 10 + number, self._or(plant, 1, share=0.1), f"Inv {number}", "TR", capacity, limit, strings
+                yield plant * 10 + number, self._or(
+                    plant, 1, share=0.1
+                ), f"Inv {number}", "TR", capacity, limit, strings
 
     def string_map(self) -> Iterator[tuple]:
         for plant in PLANTS:
@@ -121,7 +130,13 @@ class _Maker:
         return ((sensor_id, *row) for sensor_id, row in enumerate(listed))
 
     def irradiance_zones(self) -> Iterator[tuple]:
-        zones = [(1, ["east", "GTI e"], 0.5), (1, ["west", None], 0.75), (1, ["."], 1.0), (2, [""], -1.0), (2, None, 1.0)]
+        zones = [
+            (1, ["east", "GTI e"], 0.5),
+            (1, ["west", None], 0.75),
+            (1, ["."], 1.0),
+            (2, [""], -1.0),
+            (2, None, 1.0),
+        ]
         zones += [(3, ["EAST"], 1.0), (3, [], 1.0), (4, ["east"], None), (6, ["R_3"], 0.0), (6, ["west"], math.nan)]
         return ((zone_id, plant, "field", patterns, weight) for zone_id, (plant, patterns, weight) in enumerate(zones))
 
@@ -143,7 +158,9 @@ class _Maker:
                 ("meter_register", "pac yield" if plant == 2 else "PAC"): self._noisy(0.1),
                 ("satellite", "GHI"): self._noisy(1),
                 ("soiling", "Dust"): lambda _, days=days: 0.7 + 0.31 * math.exp(-next(days) / 90),
-                (["Energy", "gti_Power", "../a b%/é", "", "DC Current", "power"][plant - 1], "x"): self._noisy(0.1, -20),
+                (
+                    ["Energy", "gti_Power", "../a b%/é", "", "DC Current", "power"][plant - 1], "x"
+                ): self._noisy(0.1, -20),
             }
             absent = {3: ("meter", "temperature"), 5: ("irradiance",)}.get(plant, ())
             for (dataset, channel), rule in channels.items():
@@ -159,7 +176,10 @@ class _Maker:
             for string_id in [*range(plant * 100 + 1, plant * 100 + 13), 101][: 2 if plant == 4 else 12 + plant % 2]:
                 if (plant, string_id) != (1, 101):
                     gain = self._or(0.012, 0.0, 0.009, 0.024, share=0.3)
-                    columns = {"dc_current_a": self._noisy(gain, 0, gain * 30), "dc_voltage_v": self._noisy(-0.05, 650, 50)}
+                    columns = {
+                        "dc_current_a": self._noisy(gain, 0, gain * 30),
+                        "dc_voltage_v": self._noisy(-0.05, 650, 50),
+                    }
                     yield from self._series(plant, {"string_id": string_id}, columns, 0.01)
 
     def inverter_data(self) -> Iterator[dict]:
@@ -202,7 +222,23 @@ class _Maker:
         return ending.join([header, *lines]) + self.random.choice([ending, ending, "", "\r", ending * 2])
 
     def _lines(self, stamps: Sequence[str], width: int, separator: str, decimal: str) -> list[str]:
-        junk = ["", "n/a", "NaN", "1e3", " 1", "+1", "-", f"1{decimal}", f"{decimal}5", "1.2,3", "٣", '"4"', "-0", "-7", "1600"]
+        junk = [
+            "",
+            "n/a",
+            "NaN",
+            "1e3",
+            " 1",
+            "+1",
+            "-",
+            f"1{decimal}",
+            f"{decimal}5",
+            "1.2,3",
+            "٣",
+            '"4"',
+            "-0",
+            "-7",
+            "1600",
+        ]
         lines, cells = [], []
         for stamp in stamps:
             if not cells or self.random.random() < 0.5:
@@ -213,15 +249,36 @@ class _Maker:
 
     def portal_files(self) -> Iterator[tuple]:
         layouts = [("DateTime", "%d.%m.%Y %H:%M"), ("Date Time", "%d/%m/%Y %H:%M:%S"), ("Date;Time", "%d.%m.%Y;%H:%M")]
-        names = ["GTI 1", "gti 2", "GHI gti", "Station GTI", "ModTemp", "I total", "WR", "", "GTI 1", "Time", "DateTime", "é`."]
+        names = [
+            "GTI 1",
+            "gti 2",
+            "GHI gti",
+            "Station GTI",
+            "ModTemp",
+            "I total",
+            "WR",
+            "",
+            "GTI 1",
+            "Time",
+            "DateTime",
+            "é`.",
+        ]
         days = ["20231231", "20231230_2", "20231232", "20240101", "120231231", "20231231_change", "x", "meter_20231201"]
-        bad_times = ["31.02.2023 10:00", "31.12/2023 10:00", "31.12.2023 24:00", "31.12.2023 10:00:60", "1.12.2023 10:00"]
+        bad_times = [
+            "31.02.2023 10:00",
+            "31.12/2023 10:00",
+            "31.12.2023 24:00",
+            "31.12.2023 10:00:60",
+            "1.12.2023 10:00",
+        ]
         for file_id in range(120):
             time_header, time_format = self.random.choice(layouts)
             channels = self.random.sample(names, self._or(4, 0, 1))
             steps = range(-40, 2200) if file_id == 0 else range(-10, 14)
             stamps = [self._or(at(step).strftime(time_format), *bad_times, share=0.05) for step in steps]
-            header = self._or("", "\ufeff", "\n") + ";".join([self._or(time_header, "Date", "time", share=0.1), *channels])
+            header = self._or("", "\ufeff", "\n") + ";".join(
+                [self._or(time_header, "Date", "time", share=0.1), *channels]
+            )
             content = self._text(header, self._lines(stamps, len(channels), ";", ","))
             dataset = self.random.choice(["pyran", "pyran", "meteo", "meter", "invPOut", "cbCurr", "cbVolt", "PYRAN"])
             folder = self._or("site", "../change_20231201/pyran", "/abs", "a b:[c]*")
@@ -236,7 +293,11 @@ class _Maker:
             header, year = self.random.choice(headers), self.random.choice([2022, 2023, 2024])
             steps = range(2200) if file_id == 0 else self.random.choices(range(-20, 20), k=self._or(12, 0, 1, 2))
             stamps = [self._or(str(at(step)), *bad_times, share=0.05) for step in steps]
-            content = self._text(self._or("", "\n", "\r\n\n") + header, self._lines(stamps, header.count(","), ",", "."))
+            content = self._text(
+                self._or("", "\n", "\r\n\n") + header, self._lines(stamps, header.count(","), ",", ".")
+            )
             path = f"{self._or('a', 'é', 'Z', '😀', '～', '..', share=0.5)}/{file_id}.csv"
             content = self._or(content, None, "", "\n\r\n", "\r", share=0.1) if file_id else content
-            yield file_id, self.random.choice([1, 2, 3]), self.random.choice(["meter", "a/../b", ""]), year, path, content
+            yield file_id, self.random.choice([1, 2, 3]), self.random.choice(
+                ["meter", "a/../b", ""]
+            ), year, path, content

@@ -1,13 +1,18 @@
 """One Spark session for all tests, and the fleets that they run on."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql.classic.dataframe import DataFrame
 
 from heliofleet import build_session
 from tests.awkward_fleet import write_awkward_fleet
+from tests.support import physical_plan
+
+# All pairs of rows, all rows in one task, and Python called row by row.
+UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "Exchange SinglePartition", "BatchEvalPython")
 
 
 @pytest.fixture(scope="session")
@@ -25,6 +30,24 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session", autouse=True)
+def only_scalable_plans() -> Iterator[None]:
+    """Check the physical plan of everything that any test writes or fetches, intermediate tables included."""
+
+    def checked(action: Callable) -> Callable:
+        def check_and_run(rows: DataFrame):
+            plan = physical_plan(rows)
+            assert not [operator for operator in UNSCALABLE if operator in plan], plan
+            return action(rows)
+
+        return check_and_run
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "write", property(checked(DataFrame.write.fget)))
+        patch.setattr(DataFrame, "toArrow", checked(DataFrame.toArrow))
+        yield
+
+
 @pytest.fixture(scope="session")
 def sample_fleet() -> str:
     """The folder of a realistic fleet."""

@@ -51,6 +51,11 @@ def values(rows: DataFrame, *columns: str, by: Sequence[str] = ("ts",)) -> list:
     return [tuple(record.values()) if len(columns) > 1 else record[columns[0]] for record in records]
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The plan that Spark would run or, once the rows were fetched, the one that it ran."""
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def run_sql(statement: str, folder: str) -> pa.Table:
     """Run a statement in DuckDB, with the folder's tables as views."""
     with duckdb.connect() as connection:

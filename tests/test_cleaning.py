@@ -76,7 +76,9 @@ def test_flat_lines_are_found_among_positive_values(spark, flat_value, expected)
 
 def test_a_string_sees_the_light_on_its_own_plane(spark):
     rows = readings(spark, irradiance={"east": [100, None], "west": [400, 400]})
-    sensors = table(spark, "plant_id bigint, channel string, tilt int, azimuth int", [(1, "east", 9, 90), (1, "west", 9, 270)])
+    sensors = table(
+        spark, "plant_id bigint, channel string, tilt int, azimuth int", [(1, "east", 9, 90), (1, "west", 9, 270)]
+    )
     strings = table(
         spark,
         "string_id bigint, plant_id bigint, inverter_id bigint, tilt int, azimuth int, capacity_kw double",
@@ -86,7 +88,9 @@ def test_a_string_sees_the_light_on_its_own_plane(spark):
     assert values(seen, "irradiance", by=["unit_name", "ts"]) == [100, None, 400, 400, 0, 0, 200, None]
 
 
-@pytest.mark.parametrize(("method", "expected"), [("position", [10, 10, 20, 30, 40, 40]), ("time", [10, 10, 17.5, 25, 40, 40])])
+@pytest.mark.parametrize(
+    ("method", "expected"), [("position", [10, 10, 20, 30, 40, 40]), ("time", [10, 10, 17.5, 25, 40, 40])]
+)
 def test_interpolation_by_position_or_by_time(spark, method, expected):
     rows = readings(spark, wind_speed={"a": [None, 10, None, None, ..., 40, None]})
     assert values(signals.interpolate_readings(rows, method), "filled") == approx(expected)
@@ -112,3 +116,8 @@ def test_includes_ignore_case_and_excludes_do_not(spark):
     rows = readings(spark, irradiance={name: [120] for name in ("GTI 1", "gti 2 WEST", "GTI 3 west", "GTI", "GHI 4")})
     chosen = channels.convert_units(channels.filter_channels(rows, ["gti", r"\d"], ["west"]))
     assert values(chosen, "channel", "converted", by=BY_CHANNEL) == [("GTI 1", 10), ("gti 2 WEST", 10)]
+
+
+def test_stacked_sources_get_nulls_for_each_others_channels(spark):
+    earlier, later = readings(spark, meter={"a": [1]}), readings(spark, meter={"b": [..., 2]}, status={"c": [3]})
+    assert values(signals.union_sources(earlier, later), "reading", by=BY_CHANNEL) == [1, None, None, 2, 3]

@@ -10,6 +10,7 @@ from pytest import approx
 from heliofleet import Fleet
 from heliofleet.operators.performance import plant_pr
 from heliofleet.plans import archive
+from heliofleet.plans.compaction import compact_files, read_compacted
 from heliofleet.plans.portal import ingest_folder, load_period, run_monthly_report
 from heliofleet.schemas import TABLES
 from heliofleet.sources import folders, portal
@@ -27,7 +28,7 @@ def export(header: str, *lines: str) -> str:
 
 def test_each_export_is_read_by_its_own_header_and_problems_are_reported(spark, tmp_path):
     files = {
-        "site 1/a b%20.csv": "﻿DateTime;A;B\r\n;W;W\r\n01.01.2024 00:00;1,5;n/a\r\n31.02.2024 00:00;1;2\r\n",
+        "site 1/a b%20.csv": "\ufeffDateTime;A;B\r\n;W;W\r\n01.01.2024 00:00;1,5;n/a\r\n31.02.2024 00:00;1;2\r\n",
         "site 2/deep/_b.csv": "B;Time;Date\n\n-2;00:05:00;01/01/2024\n1;00:10;01/01/2024;9\n",
         "site 3/c.csv": "Date Time;A\nunits\n01.01.2024 00:10",
         "site 3/empty.csv": "",
@@ -38,7 +39,12 @@ def test_each_export_is_read_by_its_own_header_and_problems_are_reported(spark,
     load = ingest_folder(spark, make_folder(tmp_path / "landing [new]", files), str(tmp_path / "out"))
     expected = [(1, "A", at(0), 1.5), (1, "B", at(0), None), (2, "B", at(1), -2), (3, "A", at(2), None)]
     assert values(load.cells, "plant_id", "channel", "ts", "reading", by=BY_CELL) == expected
-    assert values(load.skipped_files, "reason", by=["file_path"]) == ["empty", "no_time_column", "not_text", "not_an_export"]
+    assert values(load.skipped_files, "reason", by=["file_path"]) == [
+        "empty",
+        "no_time_column",
+        "not_text",
+        "not_an_export",
+    ]
     assert values(load.rejected_lines, "line_no", "reason", by=["reason"]) == [(4, "bad_time"), (4, "too_many_fields")]
 
 
@@ -49,8 +55,17 @@ def test_other_dialects_can_be_read(spark):
 
 
 def test_a_period_opens_only_the_files_that_their_names_select(spark, tmp_path, caplog):
-    wanted = {"1/pyran_20240102.csv": export("GTI;Station GTI", "1;2"), "1/x_20990101/meteo_20240103.csv": export("TEMP;Wind", "3;4")}
-    others = ["pyran_20240104.csv", "pyran_20240102_change.csv", "PYRAN_20240102.csv", "20240102/pyran.csv", "cbVolt_20240102.csv"]
+    wanted = {
+        "1/pyran_20240102.csv": export("GTI;Station GTI", "1;2"),
+        "1/x_20990101/meteo_20240103.csv": export("TEMP;Wind", "3;4"),
+    }
+    others = [
+        "pyran_20240104.csv",
+        "pyran_20240102_change.csv",
+        "PYRAN_20240102.csv",
+        "20240102/pyran.csv",
+        "cbVolt_20240102.csv",
+    ]
     # None of the others is valid text, so opening one would show up as a skipped file.
     landing = make_folder(tmp_path, wanted | {f"1/{name}": b"\xff" for name in others})
     selection = portal.Selection(2024, 1, portal.report_datasets(2), {"meteo": "temp"}, first_day=2, last_day=3)
@@ -74,7 +89,9 @@ def test_monthly_report_writes_signals_temperature_and_availability(spark, tmp_p
     landing = portal.list_portal_files(spark, make_folder(tmp_path / "in", files), plant=7)
     plants = table(spark, TABLES["plants"], [{"plant_id": 7, "dc_capacity_kw": 10.0}])
     selection = portal.Selection(2024, 1, portal.report_datasets(10))
-    report = run_monthly_report(spark, landing, selection, plants, str(tmp_path / "out"), file_format="csv", robust_gti=robust_gti)
+    report = run_monthly_report(
+        spark, landing, selection, plants, str(tmp_path / "out"), file_format="csv", robust_gti=robust_gti
+    )
     signals = values(report.signals, "gti_wh_m2", "ghi_wh_m2", "meter_w", "pr")
     assert signals == [approx((gti / 12, 40, 100, 300 / gti)), (None, None, 0, None)]
     assert values(report.module_temperature, "cleaned") == [41, None]
@@ -85,8 +102,16 @@ def test_monthly_report_writes_signals_temperature_and_availability(spark, tmp_p
 def test_audit_checks_the_expected_files_against_the_folder(spark, tmp_path):
     folder = make_folder(tmp_path, {"a": "", "b": "one\r;", "c": "x\t" + "é" * 65535, "e/inside": ""})
     expected = table(spark, "file_id bigint, file_path string", enumerate("abcde"))
-    audit = values(folders.audit_files(folders.locate(expected, folder)), "size_bytes", "size_mb", "verdict", by=["file_id"])
-    assert audit == [(0, 0, "empty"), (5, 0, "no_separator"), (131072, 0.12, "valid"), (None, None, "missing"), (None, None, "unreadable")]
+    audit = values(
+        folders.audit_files(folders.locate(expected, folder)), "size_bytes", "size_mb", "verdict", by=["file_id"]
+    )
+    assert audit == [
+        (0, 0, "empty"),
+        (5, 0, "no_separator"),
+        (131072, 0.12, "valid"),
+        (None, None, "missing"),
+        (None, None, "unreadable"),
+    ]
 
 
 @pytest.fixture
@@ -120,16 +145,28 @@ def test_consolidation_fails_without_writing_if_nothing_loads(spark, archive_pat
 def test_wide_csv_sources_feed_a_fleet(spark, tmp_path):
     files = {"meter.csv": f"time,M\n{at(0)},400000", "light/2024/a.csv": f"time,G\n{at(0)},500\n{at(1)},5"}
     folder = make_folder(tmp_path, files)
-    sources = {"meter": f"{folder}/meter.csv", "irradiance": folder + "/light/{year}/*.csv", "status": f"{folder}/gone/*.csv"}
+    sources = {
+        "meter": f"{folder}/meter.csv",
+        "irradiance": folder + "/light/{year}/*.csv",
+        "status": f"{folder}/gone/*.csv",
+    }
     fleet = Fleet.from_sources(spark, {"readings": archive.read_sources(spark, sources, 2023, 2024, plant_id=1)})
     assert values(plant_pr(fleet.readings, fleet.plants, ["day"]), "pr", by=["plant_id"]) == approx([0.8])
 
 
 def test_compaction_continues_in_parts_and_loses_no_line(spark, tmp_path):
-    files = {"1/2023/m/a.csv": "h", "1/2023/m/b.csv": "h\r\n1\r\n\r\n2\r\n2", "1/2023/m/c.csv": "h\n3\n4,\n", "1/2023/m/d.csv": "H\n5"}
+    files = {
+        "1/2023/m/a.csv": "h",
+        "1/2023/m/b.csv": "h\r\n1\r\n\r\n2\r\n2",
+        "1/2023/m/c.csv": "h\n3\n4,\n",
+        "1/2023/m/d.csv": "H\n5",
+    }
     pattern = make_folder(tmp_path / "in", files) + "/{plant}/{year}/{dataset}/*"
-    joined = archive.compact_files(list_archive(spark, pattern, 2023, 2023), str(tmp_path / "out"), lines_per_file=3)
+    joined = compact_files(list_archive(spark, pattern, 2023, 2023), str(tmp_path / "out"), lines_per_file=3)
     texts = sorted(path.read_text() for path in (tmp_path / "out" / "1" / "2023").iterdir())
     assert texts == ["H\n5\n", "h\n1\n2\n2\n", "h\n3\n4,\n"]
-    lines = values(archive.read_compacted(joined), "first_path", "line_no", "line_text", by=["first_path", "line_no"])
-    assert lines == [*(("1/2023/m/a.csv", *line) for line in enumerate(["1", "2", "2", "3", "4,"], 1)), ("1/2023/m/d.csv", 1, "5")]
+    lines = values(read_compacted(joined), "first_path", "line_no", "line_text", by=["first_path", "line_no"])
+    assert lines == [
+        *(("1/2023/m/a.csv", *line) for line in enumerate(["1", "2", "2", "3", "4,"], 1)),
+        ("1/2023/m/d.csv", 1, "5"),
+    ]

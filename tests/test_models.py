@@ -8,11 +8,11 @@ import pytest
 from pytest import approx
 
 from heliofleet import Fleet
-from heliofleet.models import clustering, curves
+from heliofleet.models import clustering, curves, regression
 from heliofleet.queries import models, models_sql, performance, performance_sql, signals, signals_sql
 from heliofleet.toolkit.exponential import fit_exponential
 from heliofleet.toolkit.least_squares import least_squares
-from tests.support import label_by_density, readings, run_sql, table, values
+from tests.support import at, label_by_density, readings, run_sql, table, values
 
 INVERTER = ["plant_id", "inverter_id"]
 STRING = ["plant_id", "string_id"]
@@ -74,6 +74,15 @@ def test_published_coefficients_reproduce_the_predictions_of_another_run(spark,
         assert (model.n_test, model.test_mse) == approx((rows.held_out.sum(), rows.test_rmse.iloc[0] ** 2))
 
 
+def test_standardized_coefficients_are_per_standard_deviation(spark):
+    rows = [(1, at(step), 5.0 + 2 * step, float(step)) for step in range(40)]
+    samples = table(spark, "id int, ts timestamp_ntz, measured double, irradiance double", rows)
+    fitted = regression.train_and_score(regression.Samples(samples, ["id"], ["irradiance"]), standardize=True)
+    trained = np.array(values(fitted.predictions.where("NOT held_out"), "measured"))
+    expected = (trained.mean(), trained.std(), 1)
+    assert values(fitted.models, "intercept", "per_irradiance", "test_r2", by=["id"]) == [approx(expected)]
+
+
 def test_performance_estimation_measures_all_samples_against_the_healthy_month(spark, any_fleet):
     training = groups(models_sql.REGRESSION_SAMPLE, any_fleet, INVERTER, min_rows=30)
     samples = groups(models_sql.ESTIMATION_SAMPLES, any_fleet, INVERTER)
@@ -149,7 +158,9 @@ def test_exponential_fit_recovers_planted_curves_and_survives_degenerate_ones(sp
     assert fits["bending"] == approx([-80, -0.002, 80], rel=1e-5)
     assert fits["growing"] == approx([0.5, 0.004, 3], rel=1e-5)
     for name, (amplitude, rate, offset) in fits.items():
-        assert np.sqrt(np.mean((amplitude * np.exp(rate * x) + offset - shapes[name]) ** 2)) < 1e-6 * shapes[name].mean()
+        assert np.sqrt(
+            np.mean((amplitude * np.exp(rate * x) + offset - shapes[name]) ** 2)
+        ) < 1e-6 * shapes[name].mean()
 
 
 def test_soiling_stays_finite_when_the_first_point_comes_long_after_the_first_row(spark):
@@ -162,12 +173,16 @@ def test_soiling_stays_finite_when_the_first_point_comes_long_after_the_first_ro
 def test_least_squares_tolerates_constant_and_collinear_terms(spark):
     rows = [(1, 3.0 + 2 * x, float(x), 2.0 * x, 0.1) for x in range(50)]
     points = table(spark, "id int, y double, x double, twice double, constant double", rows).repartition(7)
-    ((intercept, x, twice, constant),) = values(least_squares(points, ["id"], "y", points.columns[2:]), "coefficients", by=["id"])
+    ((intercept, x, twice, constant),) = values(
+        least_squares(points, ["id"], "y", points.columns[2:]), "coefficients", by=["id"]
+    )
     assert (intercept, x + 2 * twice, constant) == approx((3, 2, 0))
 
 
 CURVES = {
-    "linear": (lambda fleet: curves.power_curve_linear(fleet.inverter_data, fleet.irradiance), lambda x, c0, c1: c0 + c1 * x),
+    "linear": (
+        lambda fleet: curves.power_curve_linear(fleet.inverter_data, fleet.irradiance), lambda x, c0, c1: c0 + c1 * x
+    ),
     "quadratic": (
         lambda fleet: curves.power_curve_quadratic(fleet.inverter_data, fleet.irradiance),
         lambda x, c0, c1, c2: c0 + c1 * x + c2 * x**2,
@@ -203,7 +218,9 @@ def test_covariance_follows_from_the_numerical_jacobian(spark, awkward_fleet, na
         if np.linalg.cond(jacobian / np.linalg.norm(jacobian, axis=0)) < 1e4:
             variance = ((points.y - points.fitted) ** 2).sum() / (len(x) - len(names))
             actual = covariances.get_group(key).pivot(index="parameter", columns="other", values="covariance")
-            assert actual.loc[names, names].to_numpy() == approx(variance * np.linalg.inv(jacobian.T @ jacobian), rel=1e-5)
+            assert actual.loc[names, names].to_numpy() == approx(
+                variance * np.linalg.inv(jacobian.T @ jacobian), rel=1e-5
+            )
             checked += 1
     assert checked > len(parameters) / 2
 

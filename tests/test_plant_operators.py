@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pytest import approx
 
-from heliofleet.operators import capacity, faults, losses, performance
+from heliofleet.operators import aggregation, capacity, faults, losses, performance
 from heliofleet.operators.signals import align_signals
 from heliofleet.schemas import TABLES
 from heliofleet.toolkit.runs import flagged_periods
@@ -42,7 +42,9 @@ def test_plant_pr_of_a_day_is_a_ratio_of_sums(spark):
 
 def test_hot_modules_lower_the_reference(spark):
     rows = readings(spark, meter={"a": [720_000]}, irradiance={"a": [1000]}, temperature={"a": [50]})
-    ratios = performance.plant_pr(rows, register(spark, "plants"), ["month"], temperature_corrected=True, step_minutes=15)
+    ratios = performance.plant_pr(
+        rows, register(spark, "plants"), ["month"], temperature_corrected=True, step_minutes=15
+    )
     assert values(ratios, "energy_kwh", "pr", by=["period_start"]) == [approx((180, 0.8))]
 
 
@@ -63,8 +65,33 @@ def test_power_in_the_dark_is_clipped_rather_than_infinite(spark):
 
 
 def test_a_period_ends_at_the_first_row_that_is_not_flagged(spark):
-    periods = flagged_periods(readings(spark, status={"a": [0, 1, 1, None, 1]}), ["channel"], {"on": F.col("reading") > 0})
-    assert values(periods, "start_ts", "end_ts", "duration_s", by=["start_ts"]) == [(at(1), at(3), 600), (at(4), at(4), 0)]
+    periods = flagged_periods(
+        readings(spark, status={"a": [0, 1, 1, None, 1]}), ["channel"], {"on": F.col("reading") > 0}
+    )
+    assert values(periods, "start_ts", "end_ts", "duration_s", by=["start_ts"]) == [
+        (at(1), at(3), 600),
+        (at(4), at(4), 0),
+    ]
+
+
+def test_inverter_power_can_be_judged_against_a_prediction(spark):
+    power = telemetry(spark, "inverter_data", "ac_power_kw", [8, 7.9, 12, 12.1]).withColumn("predicted", F.lit(10.0))
+    periods = faults.inverter_fault_periods(
+        power, register(spark, "inverters"), light(spark, []), expected_column="predicted"
+    )
+    assert values(periods, "kind", "start_ts", by=["start_ts"]) == [("low_power", at(1)), ("high_power", at(3))]
+
+
+@pytest.mark.parametrize(("by_capacity", "expected"), [(True, [96, None]), (False, [94, 90])])
+def test_plant_efficiency_by_capacity_needs_every_rated_inverter(spark, by_capacity, expected):
+    efficiency = telemetry(spark, "inverter_data", "efficiency_pct", [90, 90, 90], [98])
+    inverters = register(
+        spark, "inverters", {"inverter_id": 0, "capacity_kw": 1.0}, {"inverter_id": 1, "capacity_kw": 3.0}
+    )
+    plant = aggregation.plant_rollup(
+        efficiency, inverters, readings(spark, meter={"m": [1, None]}), by_capacity=by_capacity
+    )
+    assert values(plant, "efficiency_pct") == expected
 
 
 def test_a_string_day_is_faulty_from_43_hits(spark):
@@ -94,12 +121,16 @@ def test_an_alarm_includes_both_its_ends(spark):
     alarm = {"alarm_id": 1, "occurred_round": at(1), "cleared_round": at(3), "duration_check_seconds": 900}
     plants = register(spark, "plants", {"dc_capacity_kw": 1000.0})
     lost = losses.alarm_downtime(register(spark, "alarms", alarm, alarm), light(spark, [600] * 5), plants)
-    assert values(lost, "n_samples", "duration_hours", "lost_wh_m2", "lost_energy_kwh", by=["alarm_id"]) == [(3, 0.25, 150, 150)]
+    assert values(
+        lost, "n_samples", "duration_hours", "lost_wh_m2", "lost_energy_kwh", by=["alarm_id"]
+    ) == [(3, 0.25, 150, 150)]
 
 
 def test_an_alarm_log_without_its_end_is_refused(spark):
     with pytest.raises(ValueError, match="cleared_round"):
-        losses.alarm_downtime(register(spark, "alarms").drop("cleared_round"), light(spark, []), register(spark, "plants"))
+        losses.alarm_downtime(
+            register(spark, "alarms").drop("cleared_round"), light(spark, []), register(spark, "plants")
+        )
 
 
 def test_a_string_works_with_more_than_half_of_enough_values_in_range(spark):
@@ -109,11 +140,15 @@ def test_a_string_works_with_more_than_half_of_enough_values_in_range(spark):
 
 def test_high_peaks_reveal_paired_strings(spark):
     currents = telemetry(spark, "string_data", "dc_current_a", [18, 30], [17], [9], [3], [1])
-    assert values(capacity.working_channels(currents), "peak_a", "n_strings", by=["string_id"]) == [(18, 2), (17, 2), (9, 1)]
+    assert values(
+        capacity.working_channels(currents), "peak_a", "n_strings", by=["string_id"]
+    ) == [(18, 2), (17, 2), (9, 1)]
 
 
 @pytest.mark.parametrize(("rating_kw", "expected"), [(None, [10, 75]), (60.0, [10, 50])])
 def test_an_unrated_inverter_is_measured_against_a_given_rating_or_its_own_peak(spark, rating_kw, expected):
     power = telemetry(spark, "inverter_data", "ac_power_kw", [20, 40], [20, 40])
     inverters = register(spark, "inverters", {"inverter_id": 0, "power_limit_kw": 300.0})
-    assert values(capacity.inverter_utilization(power, inverters, rating_kw), "utilization_pct", by=["inverter_id"]) == expected
+    assert values(
+        capacity.inverter_utilization(power, inverters, rating_kw), "utilization_pct", by=["inverter_id"]
+    ) == expected

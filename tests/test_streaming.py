@@ -36,7 +36,9 @@ def test_a_lower_row_id_wins_even_if_it_comes_later(spark, tmp_path):
 
 def test_a_late_row_revises_only_its_own_plant_day(spark, tmp_path):
     job = jobs.DailyPr(spark, str(tmp_path), table(spark, TABLES["plants"], []))
-    complete = [sensor(*row, plant_id=plant) for plant in (1, 2) for row in [("meter", 0, 8e5), ("irradiance", 0, 1000)]]
+    complete = [
+        sensor(*row, plant_id=plant) for plant in (1, 2) for row in [("meter", 0, 8e5), ("irradiance", 0, 1000)]
+    ]
     deliver(job, [*complete, sensor("meter", 1, 4e5)])
     assert values(job.result(), "pr", by=["plant_id"]) == approx([0.8, 0.8])
     deliver(job, [sensor("irradiance", 1, 1000)])
@@ -56,7 +58,13 @@ def test_late_rows_create_and_split_a_frozen_run_across_midnight(spark, tmp_path
 
 def test_late_rows_join_and_remove_downtime_events(spark, tmp_path):
     job = jobs.DowntimeEvents(spark, str(tmp_path))
-    deliver(job, [*(sensor("status", step, 0) for step in (287, 288, 289)), *(sensor("irradiance", step, 120) for step in (287, 289))])
+    deliver(
+        job,
+        [
+            *(sensor("status", step, 0) for step in (287, 288, 289)),
+            *(sensor("irradiance", step, 120) for step in (287, 289)),
+        ],
+    )
     assert values(job.result(), "duration_s", by=["start_ts"]) == [300, 300]
     deliver(job, [sensor("irradiance", 288, 120)])
     assert values(job.result(), "start_ts", "duration_s", "lost_wh_m2", by=["start_ts"]) == [(at(287), 900, 30)]

@@ -29,8 +29,15 @@ def test_a_sum_needs_enough_values(spark, min_values, expected):
 def test_monthly_summary_takes_other_aggregates_by_name_or_as_functions(spark):
     given = {"a": [6000, 18000]}
     rows = readings(spark, irradiance=given, irradiance_power=given, meter=given, wind=given)
-    months = aggregation.monthly_summary(rows, {"METER": "max", "wind": lambda reading: F.max(reading) - F.min(reading)})
-    assert values(months, "summed", "amount", by=["dataset"]) == [(True, 2), (False, 12000), (False, 18000), (False, 12000)]
+    months = aggregation.monthly_summary(
+        rows, {"METER": "max", "wind": lambda reading: F.max(reading) - F.min(reading)}
+    )
+    assert values(months, "summed", "amount", by=["dataset"]) == [
+        (True, 2),
+        (False, 12000),
+        (False, 18000),
+        (False, 12000),
+    ]
 
 
 def test_trend_counts_only_periods_with_a_value(spark):
@@ -53,7 +60,9 @@ def test_availability_expects_each_datasets_own_step(spark):
 
 
 def test_coverage_lists_silent_days(spark):
-    days = quality.sensor_coverage(readings(spark, irradiance={"a": [1, *DAY, ..., *DAY, 1]})).where("resolution = 'day'")
+    days = quality.sensor_coverage(
+        readings(spark, irradiance={"a": [1, *DAY, ..., *DAY, 1]})
+    ).where("resolution = 'day'")
     expected = [(date(2024, 1, 1), 288, 1), (date(2024, 1, 2), 288, 0), (date(2024, 1, 3), 1, 1)]
     assert values(days, "period_start", "n_expected", "n_values", by=["period_start"]) == expected
 

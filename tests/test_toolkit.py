@@ -43,7 +43,9 @@ def timed(many_series: list) -> list[list[tuple]]:
 
 
 def frame(spark, series: list[list[tuple]]):
-    return table(spark, "id int, ts timestamp_ntz, value double", [row for rows in series for row in rows]).repartition(5)
+    return table(
+        spark, "id int, ts timestamp_ntz, value double", [row for rows in series for row in rows]
+    ).repartition(5)
 
 
 @few_examples
@@ -89,13 +91,17 @@ def test_interpolation_reaches_across_empty_slices(spark, series):
 def test_random_share_is_exact_and_ignores_partitioning(spark, series):
     rows = frame(spark, series)
     chosen = values(with_random_share(rows, ["id"], "chosen", 0.33, 42), "id", "chosen", by=BY_TIME)
-    assert [chosen.count((number, True)) for number in range(len(series))] == [-(-33 * len(one) // 100) for one in series]
+    assert [chosen.count((number, True)) for number in range(len(series))] == [
+        -(-33 * len(one) // 100) for one in series
+    ]
     assert values(with_random_share(rows.coalesce(1), ["id"], "chosen", 0.33, 42), "id", "chosen", by=BY_TIME) == chosen
 
 
 def test_random_share_depends_on_the_seed_and_not_on_the_time(spark):
     rows = frame(spark, [[(1, at(step), 0.0) for step in range(6000)]])
-    first, second = (np.array(values(with_random_share(rows, ["id"], "chosen", 0.33, seed), "chosen")) for seed in (1, 2))
+    first, second = (
+        np.array(values(with_random_share(rows, ["id"], "chosen", 0.33, seed), "chosen")) for seed in (1, 2)
+    )
     assert first.sum() == second.sum() == 1980
     assert (first & second).mean() == approx(0.33**2, abs=0.02)
     assert first.reshape(10, -1).mean(axis=1) == approx(0.33, abs=0.07)
@@ -106,7 +112,9 @@ def test_quantiles_are_exact_however_coarse_the_sketch(spark, accuracy):
     random = np.random.default_rng(3)
     samples = [random.normal(size=size) for size in (*range(1, 25), 101, 1000, 60_001)]
     samples += [np.zeros(50), random.integers(0, 3, 500) * 1.0, 1e7 + random.random(3000) / 100]
-    rows = [(number, index, value) for number, sample in enumerate(samples) for index, value in enumerate([*sample, None])]
+    rows = [
+        (number, index, value) for number, sample in enumerate(samples) for index, value in enumerate([*sample, None])
+    ]
     levels = {"lowest": 0.0, "p10": 0.1, "p50": 0.5, "p95": 0.95, "highest": 1.0}
     spread = table(spark, "id int, n int, x double", [*rows, (99, 0, None)]).repartition(9)
     found = values(exact_quantiles(spread, ["id"], "x", levels, spread="n", accuracy=accuracy), *levels, by=["id"])
@@ -119,18 +127,28 @@ def test_interval_totals_equal_a_scan_per_interval(spark):
     levels = random.integers(0, 1000, len(steps))
     starts = np.concatenate([random.integers(-500, 30_000, 200), random.choice(steps, 200)])
     ends = starts + random.choice([-1, 0, 1, 11, 12, 287, 288, 9000, 8_000_000], len(starts))
-    signal = table(spark, "id int, ts timestamp_ntz, x double", [(1, at(int(s)), float(x)) for s, x in zip(steps, levels)])
+    signal = table(
+        spark, "id int, ts timestamp_ntz, x double", [(1, at(int(s)), float(x)) for s, x in zip(steps, levels)]
+    )
     bounds = [(1, number, at(int(start)), at(int(end))) for number, (start, end) in enumerate(zip(starts, ends))]
-    intervals = table(spark, "id int, n int, a timestamp_ntz, b timestamp_ntz", [*bounds, (1, -1, None, at(9)), (2, -2, at(0), at(999))])
+    intervals = table(
+        spark,
+        "id int, n int, a timestamp_ntz, b timestamp_ntz",
+        [*bounds, (1, -1, None, at(9)), (2, -2, at(0), at(999))],
+    )
     inside = (steps >= starts[:, None]) & (steps <= ends[:, None])
     expected = [(number, mask.sum(), levels[mask].sum()) for number, mask in enumerate(inside) if mask.any()]
-    assert values(interval_totals(intervals, signal, ["id"], "x", "a", "b"), "n", "n_samples", "value_sum", by=["n"]) == expected
+    assert values(
+        interval_totals(intervals, signal, ["id"], "x", "a", "b"), "n", "n_samples", "value_sum", by=["n"]
+    ) == expected
 
 
 def test_components_of_long_shuffled_chains(spark):
     random = np.random.default_rng(1)
     chains = [random.permutation(60) + 100 * number for number in range(3)]
-    edges = [("one", int(a), int(b)) for chain in chains for a, b in zip(chain, chain[1:])] + [("other", 150, 7), ("other", 9, 9)]
+    edges = [
+        ("one", int(a), int(b)) for chain in chains for a, b in zip(chain, chain[1:])
+    ] + [("other", 150, 7), ("other", 9, 9)]
     roots = connected_components(table(spark, "graph string, a bigint, b bigint", edges), ["graph"], "a", "b")
     expected = [("one", node, min(chain)) for chain in chains for node in sorted(chain)[1:]] + [("other", 150, 7)]
     assert values(roots, "graph", "node", "root", by=["graph", "node"]) == expected
@@ -144,9 +162,17 @@ def test_density_clusters_equal_brute_force_whatever_the_tiling(spark, tile_size
     copies = np.tile(random.normal(-3, 1, 12), (15, 1))
     chain = np.linspace(2, 8, 36)[:, None] + random.normal(0, 0.08, (36, 12))
     on_the_radius = np.array([20.0, 20.0, 20.0, 20.0, 20.5, 21.0])[:, None] * np.ones(12)
-    profiles = random.permutation(np.vstack([hub, fringe, copies, copies[:2] + 0.3, chain, on_the_radius, random.normal(0, 3, (20, 12))]))
-    rows = [(1, point, part, list(half)) for point, profile in enumerate(profiles) for part, half in enumerate(np.split(profile, [5]))]
-    segments = table(spark, "group bigint, point bigint, segment bigint, values array<double>", [*rows, (2, 0, 0, [1.0])])
+    profiles = random.permutation(
+        np.vstack([hub, fringe, copies, copies[:2] + 0.3, chain, on_the_radius, random.normal(0, 3, (20, 12))])
+    )
+    rows = [
+        (1, point, segment, list(part))
+        for point, profile in enumerate(profiles)
+        for segment, part in enumerate(np.split(profile, [5]))
+    ]
+    segments = table(
+        spark, "group bigint, point bigint, segment bigint, values array<double>", [*rows, (2, 0, 0, [1.0])]
+    )
     found = density_clusters(segments, {"rms": F.lit(0.5)}, 5, min_length=2, tile_size=tile_size)
     is_core, clusters = label_by_density(((profiles[:, None] - profiles) ** 2).mean(axis=2) <= 0.25, 5)
     assert len(set(clusters)) >= 5
@@ -157,7 +183,9 @@ def test_density_clusters_equal_brute_force_whatever_the_tiling(spark, tile_size
 @pytest.mark.parametrize("limit", [0, joins.BROADCAST_BYTES], ids=["salted", "broadcast"])
 def test_lookup_gives_the_same_rows_on_either_side_of_the_size_limit(spark, monkeypatch, limit, how, expected):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
-    rows = table(spark, "id int, ts timestamp_ntz", [(key, at(0) + timedelta(hours=n)) for n, key in enumerate([1, 1, 2, None])])
+    rows = table(
+        spark, "id int, ts timestamp_ntz", [(key, at(0) + timedelta(hours=n)) for n, key in enumerate([1, 1, 2, None])]
+    )
     register = table(spark, "id int, name string", [(1, "a"), (3, "c"), (None, "n")])
     assert values(joins.lookup(rows, register, ["id"], how), "name") == expected
 

@@ -19,7 +19,9 @@ def test_the_full_analysis_writes_every_table(spark, small_fleet, tmp_path):
         plant_pr plant_pr_temp_corrected inverter_pr multi_azimuth_pr string_pr string_underperformance
         inverter_clipping mppt_clipping status_downtime downtime_events alarm_downtime"""
     assert {path.parent.stem for path in tmp_path.glob("*.parquet/_SUCCESS")} >= set(tables.split())
-    assert {"dataset=meter", "dataset=irradiance"} <= {path.name for path in (tmp_path / "monthly_summary.csv").iterdir()}
+    assert {"dataset=meter", "dataset=irradiance"} <= {
+        path.name for path in (tmp_path / "monthly_summary.csv").iterdir()
+    }
 
 
 def test_an_analysis_without_its_inputs_is_skipped(spark, small_fleet):
@@ -30,7 +32,9 @@ def test_an_analysis_without_its_inputs_is_skipped(spark, small_fleet):
 
 
 def test_bad_settings_are_refused_before_any_work(spark, small_fleet, tmp_path):
-    spark.read.parquet(f"{small_fleet}/alarms.parquet").drop("duration_check_seconds").write.parquet(f"{tmp_path}/alarms")
+    spark.read.parquet(
+        f"{small_fleet}/alarms.parquet"
+    ).drop("duration_check_seconds").write.parquet(f"{tmp_path}/alarms")
     fleet = Fleet.from_sources(spark, {"alarms": f"{tmp_path}/alarms"})
     with pytest.raises(ValueError, match="duration_check_seconds"):
         analysis.run_plant_analysis(fleet, str(tmp_path / "out"))
@@ -45,7 +49,9 @@ def test_bad_settings_are_refused_before_any_work(spark, small_fleet, tmp_path):
 
 def test_a_given_period_overrides_the_plants_own(spark, awkward_fleet):
     health = analysis.run_quick_assessment(Fleet.from_folder(spark, awkward_fleet), (date(2024, 3, 1), None))
-    assert values(health, "plant_id", "month_start", by=["plant_id"]) == [(plant, date(2024, 3, 1)) for plant in range(1, 6)]
+    assert values(health, "plant_id", "month_start", by=["plant_id"]) == [
+        (plant, date(2024, 3, 1)) for plant in range(1, 6)
+    ]
 
 
 def test_focus_narrows_the_findings_but_does_not_change_them(spark, awkward_fleet):
@@ -62,7 +68,9 @@ def test_focus_narrows_the_findings_but_does_not_change_them(spark, awkward_flee
 def test_judging_strings_by_daylight_finds_at_least_as_many_working(spark, sample_fleet):
     fleet = Fleet.from_folder(spark, sample_fleet)
     all_day, daylight = (run_capacity_analysis(fleet, daylight_only=flag) for flag in (False, True))
-    assert daylight.plants.agg({"working_strings": "sum"}).first() > all_day.plants.agg({"working_strings": "sum"}).first()
+    assert daylight.plants.agg({"working_strings": "sum"}).first() > all_day.plants.agg(
+        {"working_strings": "sum"}
+    ).first()
     per_level = all_day.units.groupBy("unit_level").sum("working_strings").drop("unit_level")
     assert per_level.count() == 4 and per_level.distinct().count() == 1
 
@@ -80,7 +88,9 @@ def test_the_other_commands_write_their_results(spark, small_fleet, tmp_path):
         "quick_assessment.csv": ["assess", small_fleet, out, "--format", "csv"],
         "recommendations.parquet": ["investigate", small_fleet, out, "--focus", "Inv_1"],
         "portal_records.parquet": ["portal-ingest", f"{folder}/landing", out],
-        "signals.parquet": ["portal-report", small_fleet, f"{folder}/landing", "2024", "1", out, "--keyword", "meter=a"],
+        "signals.parquet": [
+            "portal-report", small_fleet, f"{folder}/landing", "2024", "1", out, "--keyword", "meter=a"
+        ],
         "gaps.parquet": ["consolidate", pattern, out, "--years", "2024", "2024"],
         "joined_files.parquet": ["compact", pattern, out, "--years", "2024", "2024"],
         "results": ["stream", "daily-pr", small_fleet, f"{folder}/inbox", out],
