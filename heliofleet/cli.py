@@ -19,6 +19,8 @@ from heliofleet.sources.fleet import Fleet
 from heliofleet.sources.portal import Selection, list_portal_files, report_datasets
 from heliofleet.streaming import jobs
 
+log = logging.getLogger(__name__)
+
 STREAMS: dict[str, Callable[[Fleet, str], jobs.StreamJob]] = {
     "portal-ingest": lambda fleet, folder: jobs.PortalIngest(fleet.spark, folder),
     "readings-merge": lambda fleet, folder: jobs.ReadingsMerge(fleet.spark, folder),
@@ -58,13 +60,15 @@ def investigate(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def portal_ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a landing folder of portal exports into one long table."""
-    ingest_folder(spark, _landing(spark, args), args.output)
+    load = ingest_folder(spark, _landing(spark, args), args.output)
+    for subject, problems in (("files skipped", load.skipped_files), ("lines rejected", load.rejected_lines)):
+        for reason, count in sorted(problems.groupBy("reason").count().collect()):
+            log.warning("%d %s: %s", count, subject, reason)
 
 
 def portal_report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn one month of portal exports into cleaned signals and performance ratio."""
-    keywords = dict(entry.split("=", 1) for entry in args.keyword)
-    selection = Selection(args.year, args.month, report_datasets(args.report_type), keywords, *args.days)
+    selection = Selection(args.year, args.month, report_datasets(args.report_type), dict(args.keyword), *args.days)
     plants = Fleet.from_folder(spark, args.fleet).plants
     run_monthly_report(spark, _landing(spark, args), selection, plants, args.output, file_format=args.format)
 
@@ -91,6 +95,13 @@ def _landing(spark: SparkSession, args: argparse.Namespace) -> str | DataFrame:
     return args.landing if args.plant is None else list_portal_files(spark, args.landing, args.plant)
 
 
+def _keyword(text: str) -> tuple[str, str]:
+    dataset, separator, pattern = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError(f"expected DATASET=PATTERN, such as meteo=temp, not {text!r}")
+    return dataset, pattern
+
+
 def _parser() -> argparse.ArgumentParser:
     arguments = {
         "name": {"choices": sorted(queries.by_name()), "metavar": "name", "help": "one of: %(choices)s"},
@@ -114,7 +125,12 @@ def _parser() -> argparse.ArgumentParser:
         "--focus": {"nargs": "*", "metavar": "INVERTER", "help": "names of the inverters to report on"},
         "--plant": {"type": int, "help": "the plant's id; by default the number that ends each subfolder's name"},
         "--report-type": {"type": int, "default": 3},
-        "--keyword": {"action": "append", "default": [], "metavar": "DATASET=PATTERN", "help": "channels to keep"},
+        "--keyword": {
+            "action": "append",
+            "type": _keyword,
+            "default": [],
+            "help": "DATASET=PATTERN of channels to keep",
+        },
         "--days": {
             "nargs": 2,
             "type": int,
@@ -149,6 +165,10 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    args.run(build_session(), args)
+    try:
+        args.run(build_session(), args)
+    except (FileNotFoundError, ValueError, archive.NothingLoadedError) as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")

@@ -65,7 +65,7 @@ def consolidate_files(listing: DataFrame, output_folder: str) -> Consolidation:
     manifest = materialize(consolidation.source_manifest(archive), "manifest")
     n_lines, n_misplaced = manifest.selectExpr("sum(n_rows)", "count_if(NOT year_ok)").first()
     if not n_lines:
-        raise NothingLoadedError("No archive file has a usable line.")
+        raise NothingLoadedError(f"Found {listing.count()} archive files, and no usable line in them.")
     outputs = {"history": consolidation.consolidate(archive), "source_manifest": manifest}
     written = publish_tables(spark, outputs, output_folder)
     warnings = {

@@ -64,7 +64,7 @@ class Fleet:
             if exists(spark, path):
                 return path
             if not exists(spark, folder):
-                raise FileNotFoundError(folder)
+                raise FileNotFoundError(f"No such folder: {folder}")
             log.warning("%s has no table %s; treating it as empty", folder, name)
             return None
 

@@ -44,7 +44,8 @@ _CHANNELS = """
         transform(names, (name, index) -> struct('cell' AS record, index + 1 AS column_no, name AS channel)),
         entry -> NOT array_contains(time_columns, entry.column_no))"""
 _FILE_REASON = """
-    CASE WHEN header IS NULL THEN coalesce(problem, 'missing')
+    CASE WHEN plant_id IS NULL THEN 'unknown_plant'
+        WHEN header IS NULL THEN coalesce(problem, 'missing')
         WHEN n_lines = 1 AND header = '' THEN 'empty'
         WHEN time_columns IS NULL THEN 'no_time_column' END"""
 _STAMP = "get(fields, time_columns[0] - 1) || IF(size(time_columns) = 2, ' ' || get(fields, time_columns[1] - 1), '')"
@@ -87,6 +88,12 @@ class Selection:
     last_day: int = 31
     foreign_channels: Mapping[str, Sequence[str]] = field(default_factory=FOREIGN_CHANNELS.copy)
 
+    def __post_init__(self) -> None:
+        if not 1 <= self.month <= 12:
+            raise ValueError(f"There is no month {self.month}.")
+        if not 1 <= self.first_day <= self.last_day <= 31:
+            raise ValueError(f"Days {self.first_day} to {self.last_day} are not a part of a month.")
+
     def wants(self, channel: Column) -> Column:
         """Whether a channel of the row's ``dataset`` is not foreign to it and matches its keyword, if it has one."""
         rules = [
@@ -108,7 +115,8 @@ def list_portal_files(spark: SparkSession, folder: str, plant: int | str = r"^[^
     """A listing of a landing folder, with ``plant_id``.
 
     ``plant`` is the id for a folder of one plant, or a regular expression whose first group finds it in each file's
-    path. By default that is the number which ends the name of the first subfolder.
+    path. By default that is the number which ends the name of the first subfolder. Files whose plant is not found
+    are skipped and reported when they are parsed.
     """
     plant_id = F.lit(plant) if isinstance(plant, int) else F.regexp_extract("file_path", plant, 1)
     return list_files(spark, folder).withColumn("plant_id", plant_id.try_cast("long"))

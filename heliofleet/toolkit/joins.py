@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from heliofleet.workspace import estimated_bytes
+
 BROADCAST_BYTES = 10 << 20
 SALTS = 32
 
@@ -26,7 +28,7 @@ def lookup(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "le
     rows are dealt out over salts by their ``spread`` column. The salt also gives both sides a shuffle that no later
     step inherits, which is the shape in which adaptive execution can split a partition that is still too large.
     """
-    if _estimated_bytes(side) <= BROADCAST_BYTES:
+    if estimated_bytes(side) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(side), list(keys), how)
     salted = rows.selectExpr("*", f"pmod(hash({spread}), {SALTS}) AS _salt")
     copies = side.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")
@@ -41,11 +43,3 @@ def with_group_totals(summary: DataFrame, keys: Sequence[str], **aggregates: Col
     """
     group = Window.partitionBy(*keys)
     return summary.withColumns({name: aggregate.over(group) for name, aggregate in aggregates.items()})
-
-
-def _estimated_bytes(table: DataFrame) -> int:
-    """The size of the files behind a table, scaled to its columns.
-
-    Spark assumes that filters and groupings remove nothing, and that a source of unknown size is huge.
-    """
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

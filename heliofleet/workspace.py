@@ -14,6 +14,8 @@ Name = TypeVar("Name")
 Outcome = TypeVar("Outcome")
 
 CONCURRENT_ACTIONS = 8
+# About ten thousand rows of a file listing.
+DEALT_BYTES_PER_TASK = 256 << 10
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -58,9 +60,23 @@ def run_together(spark: SparkSession, actions: Mapping[Name, Callable[[], Outcom
         return {name: future.result() for name, future in running.items()}
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks to use where the bytes shuffled understate the work, as for a list of files to read."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+def estimated_bytes(table: DataFrame) -> int:
+    """The size of the files behind a table, scaled to its columns.
+
+    Spark assumes that filters and groupings remove nothing, and that a source of unknown size is huge.
+    """
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def deal_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Spread rows whose bytes understate their work, such as the names of files to read, over enough tasks.
+
+    That is one per core at least, and the session's number of shuffle partitions at most. Adaptive execution
+    would merge them into a few.
+    """
+    spark = rows.sparkSession
+    by_size = min(estimated_bytes(rows) // DEALT_BYTES_PER_TASK, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(max(by_size, spark.sparkContext.defaultParallelism), *keys)
 
 
 def exists(spark: SparkSession, location: str) -> bool:

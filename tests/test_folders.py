@@ -35,6 +35,7 @@ def test_each_export_is_read_by_its_own_header_and_problems_are_reported(spark,
         "site 3/error.csv": "Export failed",
         "site 3/latin.csv": "DateTime;Rückseite".encode("latin-1"),
         "site 3/partial.csv.tmp": export("A", "1"),
+        "stray.csv": export("A", "1"),
     }
     load = ingest_folder(spark, make_folder(tmp_path / "landing [new]", files), str(tmp_path / "out"))
     expected = [(1, "A", at(0), 1.5), (1, "B", at(0), None), (2, "B", at(1), -2), (3, "A", at(2), None)]
@@ -44,6 +45,7 @@ def test_each_export_is_read_by_its_own_header_and_problems_are_reported(spark,
         "no_time_column",
         "not_text",
         "not_an_export",
+        "unknown_plant",
     ]
     assert values(load.rejected_lines, "line_no", "reason", by=["reason"]) == [(4, "bad_time"), (4, "too_many_fields")]
 
@@ -77,6 +79,12 @@ def test_a_period_opens_only_the_files_that_their_names_select(spark, tmp_path,
     assert load_period(spark, landing, portal.Selection(2024, 1, portal.report_datasets(99))).cells.isEmpty()
 
 
+@pytest.mark.parametrize("period", [{"month": 13}, {"month": 1, "first_day": 9, "last_day": 8}])
+def test_an_impossible_period_is_refused(period):
+    with pytest.raises(ValueError):
+        portal.Selection(year=2024, datasets=["meter"], **period)
+
+
 @pytest.mark.parametrize(("robust_gti", "gti"), [(True, 600), (False, 300)])
 def test_monthly_report_writes_signals_temperature_and_availability(spark, tmp_path, robust_gti, gti):
     files = {
