@@ -18,10 +18,11 @@ from heliofleet.sources.archive import list_archive
 from heliofleet.sources.fleet import Fleet
 from heliofleet.sources.portal import Selection, list_portal_files, report_datasets
 from heliofleet.streaming import jobs
+from heliofleet.streaming.base import StreamJob
 
 log = logging.getLogger(__name__)
 
-STREAMS: dict[str, Callable[[Fleet, str], jobs.StreamJob]] = {
+STREAMS: dict[str, Callable[[Fleet, str], StreamJob]] = {
     "portal-ingest": lambda fleet, folder: jobs.PortalIngest(fleet.spark, folder),
     "readings-merge": lambda fleet, folder: jobs.ReadingsMerge(fleet.spark, folder),
     "daily-pr": lambda fleet, folder: jobs.DailyPr(fleet.spark, folder, fleet.plants),

@@ -169,7 +169,7 @@ def estimate_performance(
     samples = materialize(bright.select(*INVERTER, "ts", "pr", "ac_power_kw", "dc_power_kw", *WEATHER), "samples")
     training = regression_sample(samples, month)
     fits = least_squares(with_terms(training, PR_TERMS), INVERTER, "pr", PR_TERMS)
-    fits = fits.where(F.col("n_train") >= min_samples)
+    fits = materialize(fits.where(F.col("n_train") >= min_samples), "fits")
     predictions = lookup(with_terms(samples, PR_TERMS), fits, INVERTER, "inner").select(
         *INVERTER, "n_train", "ts", F.col("pr").alias("measured"), linear_prediction(PR_TERMS).alias("predicted")
     )

@@ -20,6 +20,7 @@ from heliofleet.operators.signals import align_signals, in_period, of_datasets
 from heliofleet.schemas import SERIES
 from heliofleet.sinks.tables import write_table
 from heliofleet.sources.fleet import Fleet
+from heliofleet.toolkit.joins import lookup
 from heliofleet.workspace import materialize, materialize_all, run_together
 
 Period = tuple[date | None, date | None]
@@ -196,11 +197,11 @@ def run_quick_assessment(fleet: Fleet, period: Period | None = None) -> DataFram
     return assessment.monthly_health(fleet.plants, months, ratios, quality.dataset_availability(readings))
 
 
-@dataclass(frozen=True)
-class FaultInvestigation:
+class FaultInvestigation(NamedTuple):
     """The evidence on the equipment in focus, and the conclusions that can be drawn from it."""
 
-    data: Prepared
+    plants: DataFrame
+    cleaned: CleanedTelemetry
     monthly_pr: DataFrame
     faulty_string_days: DataFrame
     clipping: DataFrame
@@ -212,9 +213,9 @@ class FaultInvestigation:
 
     def recommendations(self) -> DataFrame:
         """The maintenance list for the period."""
-        completeness = quality.data_quality_report(self.data.cleaned)
+        completeness = quality.data_quality_report(self.cleaned)
         return assessment.maintenance_recommendations(
-            self.data.fleet.plants, completeness, self.clipping, self.monthly_pr, self.faulty_string_days
+            self.plants, completeness, self.clipping, self.monthly_pr, self.faulty_string_days
         )
 
 
@@ -231,14 +232,20 @@ def run_fault_investigation(
     if focus is not None:
         plants = plants.withColumn("focus_equipment", F.lit(list(focus)).cast("array<string>"))
     focused = partial(assessment.in_focus, plants=plants, inverters=fleet.inverters)
-    data = prepare(fleet)
-    readings, inverter_data, string_data = data.cleaned
-    faulty = faults.string_underperformance(string_data, fleet.string_map).where("faulty")
-    wired = faulty.join(fleet.string_map.select("string_id", "inverter_id"), "string_id")
+    alarms = focused(fleet.alarms, "alarm_id", keep_plant_wide=True)
+    cleaned = clean_by_dataset(fleet.readings, fleet.inverter_data, fleet.string_data)
+    faulty = faults.string_underperformance(cleaned.string_data, fleet.string_map).where("faulty")
+    wired = lookup(faulty, fleet.string_map.select("string_id", "inverter_id"), ["string_id"], spread="report_day")
+    used_twice = {
+        "sensors": of_datasets(cleaned.readings, "meter", "irradiance").drop("raw_reading"),
+        "string_days": focused(wired, "string_id"),
+    }
+    sensors, string_days = materialize_all(fleet.spark, used_twice).values()
     return FaultInvestigation(
-        data,
-        performance.plant_pr(readings, plants, ["month"]).join(plants, "plant_id", "left_semi"),
-        materialize(focused(wired, "string_id"), "string-days"),
-        focused(losses.clipping_shares(inverter_data, fleet.inverters), "inverter_id"),
-        losses.alarm_downtime(focused(data.alarms, "alarm_id", keep_plant_wide=True), data.irradiance, plants),
+        plants,
+        cleaned,
+        performance.plant_pr(sensors, plants, ["month"]).join(plants, "plant_id", "left_semi"),
+        string_days,
+        focused(losses.clipping_shares(cleaned.inverter_data, fleet.inverters), "inverter_id"),
+        losses.alarm_downtime(alarms, align_signals(sensors, "irradiance"), plants),
     )

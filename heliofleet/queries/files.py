@@ -20,8 +20,13 @@ from heliofleet.workspace import scratch_folder
 DECEMBER_REPORT = portal.Selection(2023, 12, portal.report_datasets(3), keywords={"meteo": "temp"})
 
 
-def _unpacked(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    return unpack_files(Fleet.from_folder(spark, folder).raw(table), scratch_folder(spark, table))
+def _landing_folder(spark: SparkSession, folder: str) -> DataFrame:
+    return unpack_files(Fleet.from_folder(spark, folder).raw("portal_files"), scratch_folder(spark, "landing"))
+
+
+def _yearly_folders(spark: SparkSession, folder: str) -> DataFrame:
+    files = Fleet.from_folder(spark, folder).raw("archive_files")
+    return unpack_files(files, scratch_folder(spark, "archive"), ["plant_id", "folder_year"])
 
 
 def _archive(spark: SparkSession, folder: str) -> Archive:
@@ -30,12 +35,12 @@ def _archive(spark: SparkSession, folder: str) -> Archive:
 
 def landing_file_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Every listed file of the landing folder, checked for presence, size and basic structure."""
-    return audit_files(_unpacked(spark, folder, "portal_files"))
+    return audit_files(_landing_folder(spark, folder))
 
 
 def portal_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The landing folder's wide exports, of all three portal versions, loaded into one long table of typed cells."""
-    return ingest_folder(spark, _unpacked(spark, folder, "portal_files"), scratch_folder(spark, "portal")).cells
+    return ingest_folder(spark, _landing_folder(spark, folder), scratch_folder(spark, "portal")).cells
 
 
 def portal_rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,18 +56,18 @@ def select_files_by_date(spark: SparkSession, folder: str) -> DataFrame:
 
 def portal_period_load(spark: SparkSession, folder: str) -> DataFrame:
     """The cells that the December 2023 report of type 3 needs, from the files whose names qualify."""
-    return load_period(spark, _unpacked(spark, folder, "portal_files"), DECEMBER_REPORT).cells.drop("file_path")
+    return load_period(spark, _landing_folder(spark, folder), DECEMBER_REPORT).cells.drop("file_path")
 
 
 def portal_monthly_report(spark: SparkSession, folder: str) -> DataFrame:
     """December 2023's exports as cleaned irradiance, meter and inverter signals with their performance ratio."""
-    landing, plants = _unpacked(spark, folder, "portal_files"), Fleet.from_folder(spark, folder).plants
+    landing, plants = _landing_folder(spark, folder), Fleet.from_folder(spark, folder).plants
     return run_monthly_report(spark, landing, DECEMBER_REPORT, plants, scratch_folder(spark, "monthly-report")).signals
 
 
 def multi_year_consolidation(spark: SparkSession, folder: str) -> DataFrame:
     """The yearly archive folders merged into one history per plant and dataset, without duplicate timestamps."""
-    return consolidate_files(_unpacked(spark, folder, "archive_files"), scratch_folder(spark, "history")).history
+    return consolidate_files(_yearly_folders(spark, folder), scratch_folder(spark, "history")).history
 
 
 def source_manifest(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,4 +92,4 @@ def cross_year_consistency(spark: SparkSession, folder: str) -> DataFrame:
 
 def archive_compaction(spark: SparkSession, folder: str) -> DataFrame:
     """Join the archive's small files into few large ones, and return their lines as read back."""
-    return read_compacted(compact_files(_unpacked(spark, folder, "archive_files"), scratch_folder(spark, "compacted")))
+    return read_compacted(compact_files(_yearly_folders(spark, folder), scratch_folder(spark, "compacted")))

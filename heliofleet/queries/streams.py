@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from heliofleet.sources.fleet import Fleet
 from heliofleet.streaming import jobs
 from heliofleet.streaming.backfill import backfill
+from heliofleet.streaming.base import StreamJob
 from heliofleet.workspace import scratch_folder
 
 
-def _backfilled(job: jobs.StreamJob, fleet: Fleet, arrived: str = "received_at") -> DataFrame:
+def _backfilled(job: StreamJob, fleet: Fleet, arrived: str = "received_at") -> DataFrame:
     backfill(job, fleet.raw(job.source), f"{job.folder}/inbox", arrived)
     return job.result()
 

@@ -1,9 +1,13 @@
 """Bringing a streaming job up to date with history that is already stored."""
 
+import uuid
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heliofleet.streaming.jobs import StreamJob
+from heliofleet.streaming.base import StreamJob
+from heliofleet.workspace import rename, run_together
 
 
 def backfill(job: StreamJob, history: DataFrame, inbox: str, arrived: str = "received_at", batches: int = 3) -> None:
@@ -12,12 +16,20 @@ def backfill(job: StreamJob, history: DataFrame, inbox: str, arrived: str = "rec
     The job is stopped after each batch and resumed from its checkpoint for the next. Afterwards it can go on with
     live uploads to the same inbox.
     """
-    history = job.relevant(history)
+    uploads = {f"backfill-{uuid.uuid4().hex}": rows for rows in _by_arrival(job.relevant(history), arrived, batches)}
+    # A stream does not see folders whose name starts with an underscore, so all uploads can be written at once.
+    writes = {name: partial(rows.write.parquet, f"{inbox}/_{name}") for name, rows in uploads.items()}
+    run_together(job.spark, writes)
+    for name in uploads:
+        rename(job.spark, f"{inbox}/_{name}", f"{inbox}/{name}")
+        job.start(inbox).awaitTermination()
+
+
+def _by_arrival(history: DataFrame, arrived: str, batches: int) -> list[DataFrame]:
+    """Cut the rows at full hours of arrival. Those without an arrival time come first."""
     hour = F.expr(f"coalesce(unix_date(date({arrived})) * 24 + hour({arrived}), 0)")
     shares = [number / batches for number in range(1, batches + 1)]
     hours = history.groupBy(hour.alias("hour")).count()
     cuts = (hours.agg(F.percentile("hour", shares, F.col("count"))).first()[0] or [])[:-1]
     batch_no = sum(((hour > cut).cast("int") for cut in cuts), F.lit(0))
-    for number in range(len(cuts) + 1):
-        history.where(batch_no == number).write.parquet(inbox, "append")
-        job.start(inbox).awaitTermination()
+    return [history.where(batch_no == number) for number in range(len(cuts) + 1)]

@@ -1,68 +1,21 @@
-"""The streaming jobs. Each keeps its tables and its checkpoint in one folder, and resumes from there.
+"""The streaming jobs. Each resumes from its folder, and no row is ever too late for it."""
 
-Loggers upload days late and such rows must still count, so there is no watermark. A state store could then never
-forget anything. The jobs keep what they have seen in tables partitioned by day instead, and each batch revisits only
-the plant-days that it touches.
-"""
-
-from abc import ABC, abstractmethod
-from collections.abc import Sequence
-from datetime import date
-from functools import partial
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
-from heliofleet.functions.clock import STEP_MINUTES, day_of, month_of
-from heliofleet.functions.numeric import or_else
+from heliofleet.functions.clock import STEP_MINUTES, day_of
 from heliofleet.operators import losses
 from heliofleet.operators.cleaning import FROZEN_RUN, SENSOR_RANGES, check_ranges
 from heliofleet.operators.deliveries import first_deliveries
 from heliofleet.operators.faults import string_underperformance
 from heliofleet.operators.performance import plant_pr
-from heliofleet.operators.signals import align_signals, of_datasets
-from heliofleet.schemas import CHANNEL, SENSOR, SERIES, TABLES, empty_table
-from heliofleet.sinks.tables import write_table
+from heliofleet.operators.signals import align_signals
+from heliofleet.schemas import CHANNEL, SENSOR, TABLES, empty_table
 from heliofleet.sources import portal
-from heliofleet.streaming.tables import StoredTable
-from heliofleet.toolkit.joins import lookup
-from heliofleet.toolkit.runs import AT_SEAM, run_pieces, stitch_pieces
-from heliofleet.workspace import exists, run_together
-
-PLANT_DAY = ("plant_id", "report_day")
-
-# The month under which runs are kept that no later row has ended yet.
-STILL_OPEN = date(9999, 12, 1)
-
-
-class StreamJob(ABC):
-    """A job on the Parquet files that arrive in an inbox folder, with the schema of the table ``source``."""
-
-    source: str
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
-
-    def start(self, inbox: str, interval: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
-        """Process what has arrived since the last run and stop or, given an ``interval``, keep watching."""
-        reader = self.spark.readStream.schema(TABLES[self.source])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        writer = self._writer(reader.parquet(inbox)).option("checkpointLocation", f"{self.folder}/checkpoint")
-        return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
-
-    def relevant(self, rows: DataFrame) -> DataFrame:
-        """The rows of the source that the job has any use for."""
-        return rows
-
-    @abstractmethod
-    def result(self) -> DataFrame:
-        """The job's table as it stands."""
-
-    @abstractmethod
-    def _writer(self, stream: DataFrame) -> DataStreamWriter: ...
+from heliofleet.streaming.base import PLANT_DAY, PlantDayJob, RunJob, StreamJob, TelemetryJob, run_columns
+from heliofleet.toolkit.runs import AT_SEAM
+from heliofleet.workspace import exists
 
 
 class PortalIngest(StreamJob):
@@ -89,45 +42,27 @@ class PortalIngest(StreamJob):
         return portal.parse_exports(files.drop("modified_at"))
 
 
-class TelemetryJob(StreamJob):
-    """A job that revises stored tables from each batch of telemetry."""
-
-    @abstractmethod
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply one batch. Applying it again, whether or not the first attempt finished, gives the same tables."""
-
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self.process)
-
-    def _table(self, name: str, schema: str, partition: str) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/{name}", schema, partition)
-
-
-def _partitions(rows: DataFrame, *columns: Column) -> list[tuple[str | None, ...]]:
-    """The partitions that some rows lie in, as text. There are no more of them than days times shards."""
-    return [tuple(value and str(value) for value in row) for row in rows.select(*columns).distinct().collect()]
-
-
 class ReadingsMerge(TelemetryJob):
     """Keeps one row per series and time. The lowest ``row_id`` wins, whenever it arrives."""
 
     source = "readings"
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self._merged = self._table("readings", f"{TABLES['readings']}, day date", "day")
-        self._untimed = self._table("untimed", f"{TABLES['readings']}, received_day date, batch_id int", "received_day")
+    def __init__(self, spark: SparkSession, folder: str, shards: int = 1):
+        super().__init__(spark, folder, shards)
+        self._merged = self._table("readings", f"{TABLES['readings']}, part string", "part")
+        self._untimed = self._table("untimed", f"{TABLES['readings']}, received date, batch_id int", "received")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        days = {day for (day,) in _partitions(batch, day_of())}
-        if None in days:
-            untimed = batch.where(F.col("ts").isNull()).withColumn("received_day", day_of("received_at"))
+        parts = self._parts_of(batch.select("plant_id", day_of().alias("report_day")).distinct())
+        if None in parts:
+            untimed = batch.where("ts IS NULL").withColumn("received", F.trunc(day_of("received_at"), "year"))
             self._untimed.append(batch_id, untimed)
 
         def merged(stored: DataFrame) -> DataFrame:
-            return first_deliveries(stored.drop("day").unionByName(batch), SENSOR).withColumn("day", day_of())
+            rows = first_deliveries(stored.drop("part").unionByName(batch), SENSOR)
+            return rows.withColumn("part", self._part(day_of()))
 
-        if timed := days - {None}:
+        if timed := parts - {None}:
             self._merged.revise(batch_id, timed, merged)
 
     def result(self) -> DataFrame:
@@ -135,61 +70,7 @@ class ReadingsMerge(TelemetryJob):
 
     def set_aside(self) -> DataFrame:
         """The rows that arrived without a time."""
-        return self._untimed.read().drop("received_day", "batch_id").distinct()
-
-
-class PlantDayJob(TelemetryJob):
-    """A job whose results follow from each plant-day's rows.
-
-    Each batch is appended to a log of deliveries. The plant-days that it touches are then recomputed from the log,
-    so the results never depend on the order or the grouping in which rows arrived.
-
-    The log has a partition per day and shard of plants, which is what one late row causes to be read again. Large
-    fleets should raise ``shards``; it must stay the same for the life of the folder.
-    """
-
-    datasets: Sequence[str] | None = None
-    columns: str
-
-    def __init__(self, spark: SparkSession, folder: str, shards: int = 1):
-        super().__init__(spark, folder)
-        self._part = F.concat_ws("_", "report_day", F.pmod("plant_id", F.lit(shards)))
-        logged = f"{TABLES[self.source]}, report_day date, part string, batch_id int"
-        self._log = self._table("deliveries", logged, "part")
-        self._results = self._table("results", f"plant_id bigint, {self.columns}, month date", "month")
-
-    def relevant(self, rows: DataFrame) -> DataFrame:
-        return (of_datasets(rows, *self.datasets) if self.datasets else rows).where("ts IS NOT NULL")
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        batch = self.relevant(batch).withColumn("report_day", day_of())
-
-        def note_changes() -> tuple[DataFrame, list]:
-            plant_days = batch.select(*PLANT_DAY).distinct()
-            changed = write_table(plant_days, f"{self.folder}/changed.parquet", mode="overwrite").read(self.spark)
-            return changed, _partitions(changed, self._part, month_of("report_day"))
-
-        log_batch = partial(self._log.append, batch_id, batch.withColumn("part", self._part))
-        changed, touched = run_together(self.spark, {"log": log_batch, "changes": note_changes})["changes"]
-        if not touched:
-            return
-        parts, months = map(set, zip(*touched))
-        affected = lookup(self._log.read(parts), changed, PLANT_DAY, "left_semi", spread="row_id")
-        rows = first_deliveries(affected.drop("report_day", "part", "batch_id"), SERIES[self.source])
-        self._update(batch_id, months, changed, self._recompute(rows.withColumn("report_day", day_of())))
-
-    @abstractmethod
-    def _recompute(self, rows: DataFrame) -> DataFrame:
-        """The results of whole plant-days, from their ``rows``: one per series and time, with its ``report_day``."""
-
-    def _update(self, batch_id: int, months: set[str], changed: DataFrame, fresh: DataFrame) -> None:
-        """Put the ``fresh`` results in place of all those of the ``changed`` plant-days, which may withdraw some."""
-
-        def upserted(stored: DataFrame) -> DataFrame:
-            untouched = stored.join(changed, list(PLANT_DAY), "left_anti")
-            return untouched.unionByName(fresh.withColumn("month", month_of("report_day")))
-
-        self._results.revise(batch_id, months, upserted)
+        return self._untimed.read().drop("received", "batch_id").distinct()
 
 
 class DailyPr(PlantDayJob):
@@ -228,52 +109,13 @@ class StringFaults(PlantDayJob):
         return self._results.read().drop("month")
 
 
-class RunJob(PlantDayJob):
-    """A job whose results are runs that may span days. What it recomputes for a day are the ``run_pieces``.
-
-    A stored run keeps its daily pieces, and lies in the partition of the month in which it was ended by another
-    row. A batch reopens only the runs that had not ended before their plant's first changed day, exchanges the
-    pieces of the changed days, and stitches them again. Earlier months are neither read nor written.
-    """
-
-    series: Sequence[str]
-    step_seconds: int | None = None
-    sums: Sequence[str] = ()
-
-    def _pieces(self, rows: DataFrame, state: Column) -> DataFrame:
-        return run_pieces(
-            rows, self.series, {"run": state}, by="report_day", step_seconds=self.step_seconds, sums=self.sums
-        )
-
-    def _update(self, batch_id: int, months: set[str], changed: DataFrame, fresh: DataFrame) -> None:
-        def restitched(stored: DataFrame) -> DataFrame:
-            since = changed.groupBy("plant_id").agg(F.min("report_day").alias("since"))
-            dated = lookup(stored, since, ["plant_id"], spread="start_ts")
-            reopened = F.expr("since IS NOT NULL AND (next_ts IS NULL OR date(next_ts) >= since)")
-            pieces = dated.where(reopened).select(*self.series, "kind", "state", F.inline("pieces"))
-            pieces = pieces.join(changed, list(PLANT_DAY), "left_anti").unionByName(fresh)
-            runs = stitch_pieces(pieces, self.series, by="report_day", step_seconds=self.step_seconds, sums=self.sums)
-            closed = dated.where(~reopened).drop("since")
-            return closed.unionByName(runs.withColumn("month", or_else(month_of("next_ts"), STILL_OPEN)))
-
-        since_then = {month for month in self._results.partitions() if month >= min(months)}
-        self._results.revise(batch_id, since_then, restitched)
-
-
-def _run_columns(state_type: str, *sums: str) -> str:
-    extent = ["start_ts timestamp_ntz", "last_ts timestamp_ntz", "next_ts timestamp_ntz"]
-    totals = ["n_points bigint", *(f"{name} double" for name in sums)]
-    piece = ", ".join(["report_day date", *extent, "opens_slice boolean", *totals])
-    return ", ".join(["kind string", f"state {state_type}", *extent, *totals, f"pieces array<struct<{piece}>>"])
-
-
 class FrozenSensors(RunJob):
     """Keeps the stretches in which a pyranometer, thermometer or meter repeats one value."""
 
     source = "readings"
     datasets = tuple(SENSOR_RANGES)
     series = SENSOR
-    columns = f"dataset string, channel string, {_run_columns('double')}"
+    columns = f"dataset string, channel string, {run_columns('double')}"
 
     def _recompute(self, rows: DataFrame) -> DataFrame:
         return self._pieces(check_ranges(rows), F.col("checked")).where(f"{AT_SEAM} OR n_points >= {FROZEN_RUN}")
@@ -291,7 +133,7 @@ class DowntimeEvents(RunJob):
     series = CHANNEL
     step_seconds = STEP_MINUTES * 60
     sums = ("irradiance",)
-    columns = f"channel string, {_run_columns('boolean', *sums)}"
+    columns = f"channel string, {run_columns('boolean', sums)}"
 
     def _recompute(self, rows: DataFrame) -> DataFrame:
         down = losses.down_samples(rows, align_signals(rows, "irradiance"))

@@ -1,5 +1,6 @@
 """Late rows, repeated batches and crashes leave the streaming jobs' tables right."""
 
+import os
 from collections.abc import Sequence
 from datetime import date
 
@@ -7,13 +8,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pytest import approx
 
+from heliofleet import Fleet
+from heliofleet.queries.streams_sql import STREAM_FROZEN_SENSORS
 from heliofleet.schemas import TABLES
 from heliofleet.streaming import jobs
+from heliofleet.streaming.backfill import backfill
+from heliofleet.streaming.base import StreamJob
 from heliofleet.streaming.tables import StoredTable
-from tests.support import at, table, values
+from tests.support import assert_same_rows, at, run_sql, table, values
 
 
-def deliver(job: jobs.StreamJob, rows: Sequence[dict]) -> None:
+def deliver(job: StreamJob, rows: Sequence[dict]) -> None:
     """Upload rows, and run the job from its checkpoint until it has caught up."""
     table(job.spark, TABLES[job.source], rows).coalesce(1).write.parquet(f"{job.folder}/inbox", "append")
     job.start(f"{job.folder}/inbox").awaitTermination()
@@ -101,6 +106,23 @@ def test_a_crash_that_destroys_a_partition_is_repaired_on_restart(spark, tmp_pat
     assert values(job.result(), "reading") == [1, 2, 3]
 
 
+def test_more_batches_and_shards_give_the_same_runs(spark, awkward_fleet, tmp_path):
+    job = jobs.FrozenSensors(spark, str(tmp_path), shards=2)
+    backfill(job, Fleet.from_folder(spark, awkward_fleet).raw("readings"), f"{tmp_path}/inbox", batches=6)
+    assert len(list((tmp_path / "checkpoint" / "commits").glob("[0-9]"))) == 6
+    assert_same_rows(job.result().toArrow(), run_sql(STREAM_FROZEN_SENSORS, awkward_fleet))
+
+
+def test_an_upload_with_an_old_file_time_is_not_passed_over(spark, tmp_path):
+    job = jobs.ReadingsMerge(spark, str(tmp_path))
+    deliver(job, [sensor("meter", 0, 1)])
+    table(spark, TABLES["readings"], [sensor("meter", 1, 2)]).write.parquet(f"{tmp_path}/inbox/restored")
+    for path in (tmp_path / "inbox" / "restored").iterdir():
+        os.utime(path, (0, at(0).timestamp()))
+    job.start(f"{tmp_path}/inbox").awaitTermination()
+    assert values(job.result(), "reading") == [1, 2]
+
+
 def test_a_repeated_batch_changes_nothing(spark, tmp_path):
     job = jobs.DailyPr(spark, str(tmp_path), table(spark, TABLES["plants"], []))
     batch = table(spark, TABLES["readings"], [sensor("meter", 0, 12_000), sensor("irradiance", 0, 1000)])
