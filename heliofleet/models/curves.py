@@ -14,6 +14,7 @@ from heliofleet.schemas import CHANNEL, INVERTER, STRING
 from heliofleet.toolkit.exponential import fit_exponential
 from heliofleet.toolkit.joins import lookup
 from heliofleet.toolkit.least_squares import symmetric_inverse
+from heliofleet.workspace import materialize
 
 MIN_POWER_POINTS = 10
 
@@ -76,7 +77,7 @@ def power_curve_polynomials(inverter_data: DataFrame, irradiance: DataFrame) ->
 
 def power_curve_exponential(inverter_data: DataFrame, irradiance: DataFrame, max_rate: float = 0.01) -> CurveFit:
     """Fit power = a × exp(b × irradiance) + c for every inverter, with b of either sign up to ``max_rate``."""
-    points = _power_points(inverter_data, irradiance)
+    points = materialize(_power_points(inverter_data, irradiance), "points")
     found = fit_exponential(points, INVERTER, max_rate).where(F.col("n_points") >= MIN_POWER_POINTS)
     found = found.withColumnsRenamed({"amplitude": "a", "rate": "b", "offset": "c"}).drop("x_span")
     growth = F.exp(F.col("b") * F.col("x"))
@@ -121,7 +122,7 @@ def soiling_linear(readings: DataFrame) -> CurveFit:
 
 def soiling_exponential(readings: DataFrame, max_rate: float = 10.0) -> CurveFit:
     """Fit soiling ratio = s_min + (s0 − s_min) × exp(−k × days), with ``k`` positive and at most ``max_rate``."""
-    points = _soiling_points(readings)
+    points = materialize(_soiling_points(readings), "points")
     found = fit_exponential(points, CHANNEL, max_rate, decay_from="first_x").where(F.col("n_points") >= 4)
     found = found.select(
         *CHANNEL,
@@ -204,7 +205,10 @@ def _scores(mse: Column) -> list[Column]:
 
 
 def _scored(points: DataFrame, parameters: DataFrame, series: Sequence[str], curve: Column) -> DataFrame:
-    """Add ``rmse`` and ``r2``, measured on the points with the parameters exactly as they are reported."""
+    """Add ``rmse`` and ``r2``, measured on the points with the parameters exactly as they are reported.
+
+    The parameters are stored first: a task that searched for them again could end on other last digits.
+    """
     residual = F.col("y") - curve
-    joined = lookup(points, parameters, series, "inner")
+    joined = lookup(points, materialize(parameters, "curves"), series, "inner")
     return joined.groupBy(*parameters.columns).agg(*_scores(F.avg(residual * residual)))

@@ -1 +1 @@
-"""Lazy DataFrame-to-DataFrame analyses. Telemetry arguments have one row per series and time, as ``Fleet`` gives."""
+"""DataFrame-to-DataFrame analyses. Telemetry arguments have one row per series and time, as ``Fleet`` gives."""

@@ -55,12 +55,10 @@ class Prepared:
     fleet: Fleet
     cleaned: CleanedTelemetry
     irradiance: DataFrame
-    alarms: DataFrame
 
 
 def prepare(fleet: Fleet) -> Prepared:
-    """Clean the fleet's telemetry and derive each plant's irradiance from it. Unusable sources are refused first."""
-    alarms = fleet.alarms
+    """Clean the fleet's telemetry and derive each plant's irradiance from it."""
     readings, inverter_data, string_data = clean_by_dataset(fleet.readings, fleet.inverter_data, fleet.string_data)
 
     def sensors() -> tuple[DataFrame, DataFrame]:
@@ -70,7 +68,7 @@ def prepare(fleet: Fleet) -> Prepared:
     devices = partial(materialize_all, fleet.spark, {"inverter_data": inverter_data, "string_data": string_data})
     done = run_together(fleet.spark, {"sensors": sensors, "devices": devices})
     stored_readings, irradiance = done["sensors"]
-    return Prepared(fleet, CleanedTelemetry(stored_readings, **done["devices"]), irradiance, alarms)
+    return Prepared(fleet, CleanedTelemetry(stored_readings, **done["devices"]), irradiance)
 
 
 def _performance_tables(data: Prepared) -> dict[str, DataFrame]:
@@ -106,7 +104,7 @@ def _downtime_tables(data: Prepared) -> dict[str, DataFrame]:
     return {
         "status_downtime": losses.status_downtime(down, data.irradiance),
         "downtime_events": losses.downtime_events(down),
-        "alarm_downtime": losses.alarm_downtime(data.alarms, data.irradiance, data.fleet.plants),
+        "alarm_downtime": losses.alarm_downtime(data.fleet.alarms, data.irradiance, data.fleet.plants),
     }
 
 
@@ -149,7 +147,11 @@ def run_plant_analysis(
     """
     if unknown := [name for name in analyses if name not in ANALYSES]:
         raise ValueError(f"Unknown analyses: {', '.join(unknown)}")
-    data = prepare(restrict(fleet, period))
+    fleet = restrict(fleet, period)
+    if "downtime" in analyses:
+        # Opening the alarm log checks its columns, which is better done before the long cleaning step.
+        fleet.table("alarms")
+    data = prepare(fleet)
     tables = _overview_tables(data)
     for name in analyses:
         tables |= ANALYSES[name](data)

@@ -18,7 +18,7 @@ class CapacityAnalysis(NamedTuple):
 
 
 def run_capacity_analysis(fleet: Fleet, *, daylight_only: bool = False) -> CapacityAnalysis:
-    """Judge the fleet's strings by their currents. With ``daylight_only``, nights do not count against them."""
+    """Tell from their currents which strings work. With ``daylight_only``, nights do not count against them."""
     currents = in_daylight(fleet.string_data, fleet.irradiance) if daylight_only else fleet.string_data
     units = capacity.capacity_by_level(capacity.working_strings(currents), fleet.string_map, fleet.plants)
     return CapacityAnalysis(

@@ -3,7 +3,6 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 TABLES = {
@@ -63,11 +62,14 @@ def require_columns(rows: DataFrame, columns: Iterable[str], label: str) -> Data
 
 def conform(rows: DataFrame, schema: str) -> DataFrame:
     """Exactly the columns and types of ``schema``. Columns that ``rows`` lack are null."""
-    fields = StructType.fromDDL(schema)
-    complete = rows.withColumns({field.name: F.lit(None) for field in fields if field.name not in rows.columns})
-    return complete.select([F.col(field.name).cast(field.dataType) for field in fields])
+    present = set(rows.columns)
+    casts = [
+        f"CAST({field.name if field.name in present else 'NULL'} AS {field.dataType.simpleString()}) AS {field.name}"
+        for field in StructType.fromDDL(schema)
+    ]
+    return rows.selectExpr(*casts)
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows, which the optimizer knows to be empty."""
-    return conform(spark.range(0).where(F.lit(False)), schema)
+    return conform(spark.range(0).where("false"), schema)

@@ -14,20 +14,48 @@ from heliofleet.sources.folders import line_blocks, list_files, numbered_lines,
 
 # The datasets that each type of report is built from.
 REPORT_DATASETS = {
-    0: "",
-    1: "meteo pyran tracker invPOut invPIn meter cbCurr cbVolt cbTotCurr dustIQ referenceCell",
-    2: "meteo pyran meter",
-    3: "meteo pyran invPOut invPIn meter cbCurr cbVolt cbTotCurr",
-    4: "meteo pyran tracker invPOut invPIn meter cbCurr cbVolt cbTotCurr eventCode heatSinkTemp dustIQ referenceCell",
-    5: "pyran meter",
-    6: "pyran meter meteo cbVolt cbTotCurr invPOut invPIn",
-    7: "meteo pyran meter invPOut invPIn",
-    8: "meteo pyran meter gridVoltage gridCurrent gridPower invPOut invACVoltage invACCurrent",
-    9: "meter",
-    10: "meteo pyran meter invPOut",
-    11: "meteo pyran meter invPOut",
-    12: "meteo pyran meter invPOut invInCurr invInVolt",
-    13: "meteo pyran meter",
+    0: [],
+    1: [
+        "meteo",
+        "pyran",
+        "tracker",
+        "invPOut",
+        "invPIn",
+        "meter",
+        "cbCurr",
+        "cbVolt",
+        "cbTotCurr",
+        "dustIQ",
+        "referenceCell",
+    ],
+    2: ["meteo", "pyran", "meter"],
+    3: ["meteo", "pyran", "invPOut", "invPIn", "meter", "cbCurr", "cbVolt", "cbTotCurr"],
+    4: [
+        "meteo",
+        "pyran",
+        "tracker",
+        "invPOut",
+        "invPIn",
+        "meter",
+        "cbCurr",
+        "cbVolt",
+        "cbTotCurr",
+        "eventCode",
+        "heatSinkTemp",
+        "dustIQ",
+        "referenceCell",
+    ],
+    5: ["pyran", "meter"],
+    6: ["pyran", "meter", "meteo", "cbVolt", "cbTotCurr", "invPOut", "invPIn"],
+    7: ["meteo", "pyran", "meter", "invPOut", "invPIn"],
+    8: [
+        "meteo", "pyran", "meter", "gridVoltage", "gridCurrent", "gridPower", "invPOut", "invACVoltage", "invACCurrent"
+    ],
+    9: ["meter"],
+    10: ["meteo", "pyran", "meter", "invPOut"],
+    11: ["meteo", "pyran", "meter", "invPOut"],
+    12: ["meteo", "pyran", "meter", "invPOut", "invInCurr", "invInVolt"],
+    13: ["meteo", "pyran", "meter"],
 }
 
 # Pieces of the names of channels that the portal puts into a dataset's files although they measure something else.
@@ -108,7 +136,7 @@ class Selection:
 
 def report_datasets(report_type: int) -> list[str]:
     """The datasets that a type of report needs; none for an unknown type."""
-    return REPORT_DATASETS.get(report_type, "").split()
+    return list(REPORT_DATASETS.get(report_type, []))
 
 
 def list_portal_files(spark: SparkSession, folder: str, plant: int | str = r"^[^/]*?([0-9]+)/") -> DataFrame:

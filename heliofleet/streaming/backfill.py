@@ -1,13 +1,9 @@
 """Bringing a streaming job up to date with history that is already stored."""
 
-import uuid
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heliofleet.streaming.base import StreamJob
-from heliofleet.workspace import rename, run_together
 
 
 def backfill(job: StreamJob, history: DataFrame, inbox: str, arrived: str = "received_at", batches: int = 3) -> None:
@@ -16,12 +12,8 @@ def backfill(job: StreamJob, history: DataFrame, inbox: str, arrived: str = "rec
     The job is stopped after each batch and resumed from its checkpoint for the next. Afterwards it can go on with
     live uploads to the same inbox.
     """
-    uploads = {f"backfill-{uuid.uuid4().hex}": rows for rows in _by_arrival(job.relevant(history), arrived, batches)}
-    # A stream does not see folders whose name starts with an underscore, so all uploads can be written at once.
-    writes = {name: partial(rows.write.parquet, f"{inbox}/_{name}") for name, rows in uploads.items()}
-    run_together(job.spark, writes)
-    for name in uploads:
-        rename(job.spark, f"{inbox}/_{name}", f"{inbox}/{name}")
+    for upload in _by_arrival(job.relevant(history), arrived, batches):
+        upload.write.parquet(inbox, "append")
         job.start(inbox).awaitTermination()
 
 

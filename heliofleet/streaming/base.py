@@ -31,7 +31,7 @@ PLANT_DAY = ("plant_id", "report_day")
 STILL_OPEN = date(9999, 12, 1)
 
 # By default Spark ignores a file that is a week older than the newest one, which a late upload can be.
-_INBOX_OPTIONS = {"maxFileAge": "36500d", "recursiveFileLookup": "true"}
+_MAX_FILE_AGE = "36500d"
 
 
 class StreamJob(ABC):
@@ -45,7 +45,7 @@ class StreamJob(ABC):
 
     def start(self, inbox: str, interval: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
         """Process what has arrived since the last run and stop or, given an ``interval``, keep watching."""
-        reader = self.spark.readStream.schema(TABLES[self.source]).options(**_INBOX_OPTIONS)
+        reader = self.spark.readStream.schema(TABLES[self.source]).option("maxFileAge", _MAX_FILE_AGE)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         writer = self._writer(reader.parquet(inbox)).option("checkpointLocation", f"{self.folder}/checkpoint")

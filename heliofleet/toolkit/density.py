@@ -52,7 +52,8 @@ def density_clusters(
     point. Any other point joins the lowest cluster among its neighbouring cores, or has none.
     """
     segments = materialize(segments, "profiles")
-    members = materialize(_tiled_points(segments, radii, min_neighbours, min_length, tile_size), "tiles")
+    placed = materialize(_placed_points(segments, radii, min_length), "places")
+    members = materialize(_tiled_points(placed, min_neighbours, tile_size), "tiles")
     blocks = materialize(_compare_tiles(segments, members), "neighbours")
     degrees = (
         blocks.select(*_SPACE, F.inline(F.arrays_zip(F.concat("left", "right").alias("point"), "degree")))
@@ -69,10 +70,8 @@ def density_clusters(
     return rooted.groupBy(*_POINT, "is_core").agg(F.min(F.coalesce("root", "core")).alias("cluster"))
 
 
-def _tiled_points(
-    segments: DataFrame, radii: Mapping[str, Column], min_neighbours: int, min_length: int, tile_size: int
-) -> DataFrame:
-    """Each point's grid cell and ``tile``, and as ``leader`` the lowest point of the large clique it is in, if any."""
+def _placed_points(segments: DataFrame, radii: Mapping[str, Column], min_length: int) -> DataFrame:
+    """Per point and metric: the ``limit`` on squared distance, the grid cell ``x, y`` and a known ``clique``."""
     zero = F.lit(0.0)
     profiles = segments.groupBy("group", "point").agg(
         F.sum(F.size("values")).alias("length"),
@@ -83,15 +82,20 @@ def _tiled_points(
     metrics = [F.struct(F.lit(name).alias("metric"), radius.alias("radius")) for name, radius in radii.items()]
     mean, square, radius = F.col("sum") / F.col("length"), F.col("squares") / F.col("length"), F.col("radius")
     spread = F.sqrt(F.greatest(square - mean * mean, zero))
+    # A little wider than the radius, so that rounding cannot put neighbours two cells apart.
     cell = radius * 1.001 + 1e-5
     points = profiles.where(F.col("length") >= min_length).select("*", F.inline(F.array(*metrics)))
-    points = points.select(
+    return points.select(
         *_POINT,
         (radius * radius * F.col("length") * (1 + _ROUNDING)).alias("limit"),
         F.floor(mean / cell).alias("x"),
         F.floor(spread / cell).alias("y"),
         F.when(F.sqrt(square) <= radius / 2, 0).otherwise(F.col("fingerprint")).alias("clique"),
     )
+
+
+def _tiled_points(points: DataFrame, min_neighbours: int, tile_size: int) -> DataFrame:
+    """Each point's ``tile`` and, as ``leader``, the lowest point of its clique if that is large enough to matter."""
     cliques = points.groupBy(*_SPACE, "clique").agg(F.count("*").alias("size"), F.min("point").alias("leader"))
     leaders = cliques.where(F.col("size") > max(tile_size, min_neighbours)).drop("size")
     points = lookup(points, leaders, [*_SPACE, "clique"], spread="point")

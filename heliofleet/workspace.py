@@ -94,13 +94,6 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(path)]
 
 
-def rename(spark: SparkSession, location: str, new_location: str) -> None:
-    """Give a file or folder a new name on the same file system."""
-    file_system, path = _resolve(spark, location)
-    if not file_system.rename(path, _resolve(spark, new_location)[1]):
-        raise OSError(f"Could not rename {location} to {new_location}")
-
-
 def qualified(spark: SparkSession, location: str) -> str:
     """``location`` made absolute and given its scheme, so that it means the same on every machine."""
     return _resolve(spark, location)[1].toString()

@@ -116,8 +116,8 @@ def test_more_batches_and_shards_give_the_same_runs(spark, awkward_fleet, tmp_pa
 def test_an_upload_with_an_old_file_time_is_not_passed_over(spark, tmp_path):
     job = jobs.ReadingsMerge(spark, str(tmp_path))
     deliver(job, [sensor("meter", 0, 1)])
-    table(spark, TABLES["readings"], [sensor("meter", 1, 2)]).write.parquet(f"{tmp_path}/inbox/restored")
-    for path in (tmp_path / "inbox" / "restored").iterdir():
+    table(spark, TABLES["readings"], [sensor("meter", 1, 2)]).write.parquet(f"{tmp_path}/inbox", "append")
+    for path in (tmp_path / "inbox").iterdir():
         os.utime(path, (0, at(0).timestamp()))
     job.start(f"{tmp_path}/inbox").awaitTermination()
     assert values(job.result(), "reading") == [1, 2]

@@ -38,6 +38,8 @@ def test_bad_settings_are_refused_before_any_work(spark, small_fleet, tmp_path):
     fleet = Fleet.from_sources(spark, {"alarms": f"{tmp_path}/alarms"})
     with pytest.raises(ValueError, match="duration_check_seconds"):
         analysis.run_plant_analysis(fleet, str(tmp_path / "out"))
+    with pytest.raises(ValueError, match="string_id"):
+        Fleet.from_sources(spark, {"string_data": f"{small_fleet}/readings.parquet"}).raw("string_data")
     with pytest.raises(ValueError, match="Unknown analyses"):
         analysis.run_plant_analysis(fleet, analyses=["horoscope"])
     with pytest.raises(ValueError, match="Unknown tables"):
