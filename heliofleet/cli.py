@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from heliofleet import queries
 from heliofleet.plans import analysis, archive
 from heliofleet.plans.compaction import compact_files
-from heliofleet.plans.portal import ingest_folder, run_monthly_report
+from heliofleet.plans.portal import ingest_folder, log_reasons, run_monthly_report
 from heliofleet.session import build_session
 from heliofleet.sinks.tables import FORMATS, publish_tables, write_table
 from heliofleet.sources.archive import list_archive
@@ -20,8 +20,6 @@ from heliofleet.sources.portal import Selection, list_portal_files, report_datas
 from heliofleet.streaming import jobs
 from heliofleet.streaming.base import StreamJob
 
-log = logging.getLogger(__name__)
-
 STREAMS: dict[str, Callable[[Fleet, str], StreamJob]] = {
     "portal-ingest": lambda fleet, folder: jobs.PortalIngest(fleet.spark, folder),
     "readings-merge": lambda fleet, folder: jobs.ReadingsMerge(fleet.spark, folder),
@@ -62,9 +60,8 @@ def investigate(spark: SparkSession, args: argparse.Namespace) -> None:
 def portal_ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a landing folder of portal exports into one long table."""
     load = ingest_folder(spark, _landing(spark, args), args.output)
-    for subject, problems in (("files skipped", load.skipped_files), ("lines rejected", load.rejected_lines)):
-        for reason, count in sorted(problems.groupBy("reason").count().collect()):
-            log.warning("%d %s: %s", count, subject, reason)
+    log_reasons(load.skipped_files, "files skipped")
+    log_reasons(load.rejected_lines, "lines rejected")
 
 
 def portal_report(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -5,13 +5,16 @@ daylight-saving gap. Everything here stays with dates, intervals and zone-free t
 """
 
 from collections.abc import Iterable, Mapping
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from heliofleet.functions.numeric import Operand, column
 
+# A first and a last day, both inclusive.
+Period = tuple[date | None, date | None]
+
 STEP_MINUTES = 5
 MINUTES_PER_DAY = 1440
 SECONDS_PER_DAY = 86400

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,20 +35,26 @@ class CurveFit:
         return self._joined().select(*self.series, "ts", "x", "y", self.curve.alias("fitted"))
 
     def covariance(self) -> DataFrame:
-        """The ``covariance`` of each ``parameter`` with each ``other``: residual variance × (JᵀJ)⁻¹."""
+        """The ``covariance`` of each ``parameter`` with each ``other``: residual variance × (JᵀJ)⁻¹.
+
+        It is null where the points do not determine the parameters, as for an exponential that is all but straight.
+        """
         names, slopes = list(self.gradient), list(self.gradient.values())
         residual = F.col("y") - self.curve
         sums = self._joined().groupBy(*self.series).agg(
             F.array(*[F.sum(first * second) for first in slopes for second in slopes]).alias("normal"),
             F.try_divide(F.sum(residual * residual), F.count("*") - len(names)).alias("variance"),
         )
-        entries = sums.select(*self.series, "variance", F.posexplode(symmetric_inverse(F.col("normal"))))
-        return entries.select(
-            *self.series,
-            F.lit(names)[F.floor(F.col("pos") / len(names)).cast("int")].alias("parameter"),
-            F.lit(names)[F.col("pos") % len(names)].alias("other"),
-            (F.col("col") * F.col("variance")).alias("covariance"),
-        )
+        entries = [
+            F.struct(
+                F.lit(parameter).alias("parameter"),
+                F.lit(other).alias("other"),
+                (F.col("inverse")[index] * F.col("variance")).alias("covariance"),
+            )
+            for index, (parameter, other) in enumerate(product(names, names))
+        ]
+        inverted = sums.withColumn("inverse", symmetric_inverse(F.col("normal")))
+        return inverted.select(*self.series, F.inline(F.array(*entries)))
 
     def _joined(self) -> DataFrame:
         return lookup(self.points, self.parameters.select(*self.series, *self.gradient), self.series, "inner")

@@ -13,18 +13,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heliofleet.functions.numeric import or_else
+from heliofleet.functions.clock import Period
 from heliofleet.operators import aggregation, assessment, faults, losses, performance, quality
 from heliofleet.operators.cleaning import CleanedTelemetry, clean_by_dataset, clean_readings_by_name
-from heliofleet.operators.signals import align_signals, in_period, of_datasets
+from heliofleet.operators.signals import align_signals, in_own_period, of_datasets, on_days
 from heliofleet.schemas import SERIES
 from heliofleet.sinks.tables import write_table
 from heliofleet.sources.fleet import Fleet
 from heliofleet.toolkit.joins import lookup
 from heliofleet.workspace import materialize, materialize_all, run_together
 
-Period = tuple[date | None, date | None]
-
 DEFAULT_ASSESSMENT_PERIOD = (date(2023, 1, 1), date(2023, 12, 31))
 
 
@@ -34,16 +32,13 @@ def restrict(fleet: Fleet, period: Period | None = None, default: Period = (None
     ``period`` overrides every plant's own bounds, and ``default`` fills those that a plant leaves open. Rows are
     dropped at the scan, before anything is shuffled.
     """
-    bounds = {
-        name: (F.lit(period[side]) if period else or_else(name, default[side])).cast("date")
-        for side, name in enumerate(("period_start", "period_end"))
-    }
-    plants = fleet.plants.withColumns(bounds)
 
     def locate(name: str) -> DataFrame:
-        if name == "alarms":
-            return in_period(fleet.raw(name), plants, "occurred_round", spread="alarm_id")
-        return in_period(fleet.raw(name), plants, spread="row_id") if name in SERIES else fleet.raw(name)
+        rows = fleet.raw(name)
+        if name != "alarms" and name not in SERIES:
+            return rows
+        ts, row_key = ("occurred_round", "alarm_id") if name == "alarms" else ("ts", "row_id")
+        return on_days(rows, period, ts) if period else in_own_period(rows, fleet.plants, default, ts, row_key)
 
     return Fleet(fleet.spark, locate)
 

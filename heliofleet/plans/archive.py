@@ -99,6 +99,8 @@ def read_sources(
         try:
             listing = list_archive(spark, source, first_year, last_year, plant_id=plant_id, dataset=dataset)
         except FileNotFoundError:
+            listing = None
+        if listing is None or listing.isEmpty():
             log.warning("Source of %s not found: %s", dataset, source)
             continue
         archive = Archive(materialize(read_texts(listing), "source"), drop_last_line=is_pattern(source))

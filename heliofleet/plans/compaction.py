@@ -1,5 +1,7 @@
 """Joining an archive's many small files into few large ones, without parsing or losing a line."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from heliofleet.toolkit.joins import lookup
 from heliofleet.toolkit.series import SO_FAR, WHOLE, over
 from heliofleet.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 LINES_PER_FILE = 250_000
 
 _FOLDER = ("plant_id", "dataset", "folder_year")
@@ -22,28 +26,32 @@ def compact_files(listing: DataFrame, output_folder: str, lines_per_file: int =
     Lines are copied in the order of their files' paths; only empty ones are dropped. A joined file that would
     exceed ``lines_per_file``, by default more than twice a year's worth, continues in further parts, each with the
     header. The listing is also written to the output folder, and gives each part's ``first_path`` and
-    ``lines_before``.
+    ``lines_before``. Files that cannot be read as text are warned of and listed there as ``skipped_files``.
     """
-    blocks = materialize(line_blocks(read_texts(listing), skip_empty=True).where("n_lines > 0"), "blocks")
+    read = materialize(line_blocks(read_texts(listing), skip_empty=True), "blocks")
+    blocks = read.where("n_lines > 0")
     sources = _place_sources(blocks)
     parts = (
-        sources.where("file_id = joined_id")
+        sources.where("file_id = first_id")
         .selectExpr("*", f"explode(sequence(0, greatest(n_joined - 1, 0) DIV {lines_per_file})) AS part")
-        .select(*_FOLDER, "first_path", "header", _joined_path(), F.expr(f"part * {lines_per_file} AS lines_before"))
+        .withColumn("file_path", F.concat(_joined_stem(), "part", F.lit(".csv")))
+        .selectExpr(*_FOLDER, "first_path", "header", "file_path", f"part * {lines_per_file} AS lines_before")
     )
-    placed = lookup(blocks, sources.select("file_id", "joined_id", "offset"), ["file_id"], spread="first_line_no")
+    placed = lookup(blocks, sources.select("file_id", "offset"), ["file_id"], spread="first_line_no")
     lines = (
-        numbered_lines(placed)
+        numbered_lines(placed.withColumn("stem", _joined_stem()))
         .where("line_no > 1")
         .selectExpr("*", "offset + line_no - 2 AS place")
-        .selectExpr("*", f"place DIV {lines_per_file} AS part")
-        .select(_joined_path(), "place", "line_text")
+        .selectExpr(f"concat(stem, place DIV {lines_per_file}, '.csv') AS file_path", "place", "line_text")
     )
     with_headers = lines.union(parts.selectExpr("file_path", "-1 AS place", "header"))
     pieces = locate(with_headers, output_folder).withColumn("text", F.concat("line_text", F.lit("\n")))
     write_files(pieces, order=["place"])
     joined = parts.drop("header").withColumn("file_id", F.xxhash64("file_path"))
-    written = publish_tables(listing.sparkSession, {"joined_files": joined}, output_folder)
+    skipped = read.where("problem IS NOT NULL").select("file_id", "file_path", "problem")
+    written = publish_tables(listing.sparkSession, {"joined_files": joined, "skipped_files": skipped}, output_folder)
+    if n_skipped := written["skipped_files"].count():
+        log.warning("Compaction: %d files could not be read, and none of their lines was copied", n_skipped)
     return locate(written["joined_files"], output_folder)
 
 
@@ -60,13 +68,13 @@ def _place_sources(blocks: DataFrame) -> DataFrame:
         "file_id",
         *_FOLDER,
         "header",
-        f"first(file_id) {all_files} AS joined_id",
+        f"first(file_id) {all_files} AS first_id",
         f"first(file_path) {all_files} AS first_path",
         f"sum(n_lines - 1) {earlier} - (n_lines - 1) AS offset",
         f"sum(n_lines - 1) {all_files} AS n_joined",
     )
 
 
-def _joined_path() -> Column:
-    name = F.concat(F.concat_ws("-", path_segment("dataset"), "joined_id", "part"), F.lit(".csv"))
-    return F.concat_ws("/", "plant_id", "folder_year", name).alias("file_path")
+def _joined_stem() -> Column:
+    """A joined file's path up to its part number. It depends on the header alone, so a later run replaces the file."""
+    return F.format_string("%d/%d/%s-%016x-", "plant_id", "folder_year", path_segment("dataset"), F.xxhash64("header"))

@@ -15,7 +15,7 @@ from heliofleet.operators.irradiance import fusion
 from heliofleet.operators.performance import DEFAULT_CAPACITY_KW, MAX_PLAUSIBLE_PR
 from heliofleet.operators.quality import channel_availability
 from heliofleet.operators.signals import of_datasets
-from heliofleet.schemas import CHANNEL, INSTANT, SENSOR
+from heliofleet.schemas import CHANNEL, DATASET, INSTANT, SENSOR
 from heliofleet.sinks.tables import publish_tables, write_table
 from heliofleet.sources import portal
 from heliofleet.toolkit.joins import lookup
@@ -25,8 +25,8 @@ log = logging.getLogger(__name__)
 
 Landing = str | DataFrame
 
-# Patterns that pick out the in-plane and the horizontal pyranometers, and the module thermometers.
-SIGNAL_KEYWORDS = {"gti": "gti", "ghi": "ghi", "module_temperature": "temp"}
+# Patterns that pick out the in-plane and the horizontal pyranometers, and the thermometers not in the air.
+SIGNAL_KEYWORDS = {"gti": "gti", "ghi": "ghi", "module_temperature": "^(?!.*(air|amb)).*temp"}
 SIGNAL_RANGES = {"pyran": IRRADIANCE, "meter": POWER, "invPOut": POWER, "meteo": TEMPERATURE}
 
 
@@ -72,12 +72,13 @@ def load_period(
 
 
 class MonthlyReport(NamedTuple):
-    """Plant signals with PR per sample, the cleaned inverter and thermometer channels, and daily meter availability."""
+    """Plant signals with their PR, cleaned channels, the daily share of steps with a meter value, and unused files."""
 
     signals: DataFrame
     inverter_power: DataFrame
     module_temperature: DataFrame
     meter_availability: DataFrame
+    skipped_files: DataFrame
 
 
 def run_monthly_report(
@@ -97,25 +98,42 @@ def run_monthly_report(
     plain mean of its sensors floored at 0, which suits plants whose sensors face different ways on purpose.
     """
     keywords = {**SIGNAL_KEYWORDS, **signal_keywords}
-    cells = of_datasets(load_period(spark, landing, selection).cells, *SIGNAL_RANGES)
-    first = F.min_by(finite("reading"), F.struct("file_path", "line_no", "column_no", "file_id"))
-    readings = cells.groupBy(*SENSOR, "ts").agg(first.alias("reading"))
-    if robust_gti:
-        cleaned = clean_series(readings, SIGNAL_RANGES).select(*SENSOR, "ts", "cleaned")
-    else:
-        is_gti = _is_pyranometer(keywords["gti"])
-        floored = readings.where(is_gti).select(*SENSOR, "ts", POWER.apply(F.col("reading")).alias("cleaned"))
-        cleaned = floored.unionByName(clean_series(readings.where(~is_gti), SIGNAL_RANGES).select(*floored.columns))
-    cleaned = materialize(cleaned, "portal-cleaned")
+    load = load_period(spark, landing, selection)
+    cleaned = materialize(_cleaned_channels(load.cells, None if robust_gti else keywords["gti"]), "portal-cleaned")
     thermometers = of_datasets(cleaned, "meteo").where(matches("channel", keywords["module_temperature"]))
-    metered = of_datasets(cleaned, "meter").groupBy("plant_id", "dataset", F.lit("total").alias("channel"), "ts")
-    report = MonthlyReport(
+    metered = (
+        of_datasets(cleaned, "meter")
+        .groupBy(*DATASET, F.lit("total").alias("channel"), "ts")
+        .agg(F.when(F.bool_or("delivered"), _summed("meter")).alias("reading"))
+    )
+    tables = MonthlyReport(
         _plant_signals(cleaned, plants, keywords, robust_gti),
         of_datasets(cleaned, "invPOut").select(*CHANNEL, "ts", "cleaned"),
         thermometers.select(*CHANNEL, "ts", "cleaned"),
-        channel_availability(metered.agg(_summed("meter").alias("reading")), ["day"]).drop("dataset", "channel"),
+        channel_availability(metered, ["day"]).drop("dataset", "channel"),
+        load.skipped_files,
+    )
+    report = MonthlyReport(**publish_tables(spark, tables._asdict(), output_folder, file_format))
+    log_reasons(report.skipped_files, "files skipped")
+    return report
+
+
+def log_reasons(problems: DataFrame, subject: str) -> None:
+    """Warn of skipped files or rejected lines, with one count for each of the few possible reasons."""
+    for reason, count in sorted(problems.groupBy("reason").count().collect()):
+        log.warning("%d %s: %s", count, subject, reason)
+
+
+def _cleaned_channels(cells: DataFrame, only_floored: str | None) -> DataFrame:
+    """The first cell of each channel and time, ``cleaned``. Pyranometers matching ``only_floored`` skip the checks."""
+    first = F.min_by(finite("reading"), F.struct("file_path", "line_no", "column_no", "file_id"))
+    readings = of_datasets(cells, *SIGNAL_RANGES).groupBy(*SENSOR, "ts").agg(first.alias("reading"))
+    is_exempt = _is_pyranometer(only_floored) if only_floored else F.lit(False)
+    checked = clean_series(readings.where(~is_exempt), SIGNAL_RANGES)
+    floored = readings.where(is_exempt).withColumn("cleaned", POWER.apply(F.col("reading")))
+    return checked.selectExpr(*SENSOR, "ts", "cleaned", "range_check <> 'missing' AS delivered").union(
+        floored.selectExpr(*SENSOR, "ts", "cleaned", "reading IS NOT NULL")
     )
-    return MonthlyReport(**publish_tables(spark, report._asdict(), output_folder, file_format))
 
 
 def _is_pyranometer(keyword: str) -> Column:

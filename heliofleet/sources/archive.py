@@ -14,7 +14,13 @@ FILE_COLUMNS = ("file_id", "plant_id", "dataset", "folder_year", "file_path")
 
 _CHANNELS = "slice(split(header, ','), 2, length(header)) AS channels"
 
-_WILDCARDS = {"{plant}": "([0-9]+)", "{year}": "([0-9]{4})", "{dataset}": "([^/]+)", "*": "[^/]*", "?": "[^/]"}
+_WILDCARDS = {
+    "{plant}": "(?<![0-9])([0-9]+)",
+    "{year}": "(?<![0-9])([0-9]{4})",
+    "{dataset}": "([^/]+)",
+    "*": "[^/]*?",
+    "?": "[^/]",
+}
 _WILDCARD = re.compile(f"({'|'.join(map(re.escape, _WILDCARDS))})")
 
 

@@ -16,7 +16,10 @@ log = logging.getLogger(__name__)
 Source = str | DataFrame
 
 # The columns without which a table's rows would silently count for nothing.
-REQUIRED_COLUMNS = {"alarms": ALARM_INTERVAL, **{name: (*series, "ts") for name, series in SERIES.items()}}
+REQUIRED_COLUMNS = {
+    "alarms": ("alarm_id", "plant_id", *ALARM_INTERVAL),
+    **{name: (*series, "ts") for name, series in SERIES.items()},
+}
 
 
 def _table(name: str, description: str) -> property:

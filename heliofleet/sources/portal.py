@@ -65,6 +65,9 @@ FOREIGN_CHANNELS = {
     "cbVolt": ("Meter", "WR"),
 }
 
+RECORD_COLUMNS = """
+    line_no bigint, column_no int, channel string, ts timestamp_ntz, reading double, line_text string, reason string,
+    record string"""
 CELL_COLUMNS = ("file_id", "line_no", "column_no", "plant_id", "channel", "ts", "reading")
 
 _CHANNELS = """
@@ -167,7 +170,7 @@ def parse_exports(texts: DataFrame, dialect: Dialect = Dialect(), selection: Sel
     ``record`` tells what a row is: a ``cell`` (``column_no, channel, ts, reading``), a ``rejected_line``
     (``line_text, reason``), or the one row of each ``file``, with a ``reason`` if the file was skipped. All rows
     keep the other columns of ``texts``. With a ``selection``, only the channels that it wants for the file's
-    ``dataset`` give cells. Nothing here holds state, so ``texts`` may be a stream.
+    ``dataset`` give cells.
     """
     kept = [name for name in texts.columns if name not in ("content", "problem")]
     if "problem" not in texts.columns:
@@ -216,7 +219,7 @@ def rejected_lines(records: DataFrame) -> DataFrame:
 
 def skipped_files(records: DataFrame) -> DataFrame:
     """The files that could not be parsed at all, with the ``reason``."""
-    skipped = records.where((F.col("record") == "file") & F.col("reason").isNotNull())
+    skipped = records.where("record = 'file' AND line_no = 1 AND reason IS NOT NULL")
     return skipped.select("file_id", "plant_id", "file_path", "reason").distinct()
 
 

@@ -12,7 +12,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from heliofleet.functions.clock import day_of, month_of
 from heliofleet.functions.numeric import or_else
@@ -48,20 +48,24 @@ class StreamJob(ABC):
         reader = self.spark.readStream.schema(TABLES[self.source]).option("maxFileAge", _MAX_FILE_AGE)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        writer = self._writer(reader.parquet(inbox)).option("checkpointLocation", f"{self.folder}/checkpoint")
+        writer = reader.parquet(inbox).writeStream.foreachBatch(self.process)
+        writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
         return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
 
     def relevant(self, rows: DataFrame) -> DataFrame:
         """The rows of the source that the job has any use for."""
         return rows
 
+    @abstractmethod
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Apply one batch. Applying it again, whether or not the first attempt finished, gives the same tables."""
+
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's table as it stands."""
 
-    @abstractmethod
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        """What to do with the stream."""
+    def _table(self, name: str, schema: str, partition: str) -> StoredTable:
+        return StoredTable(self.spark, f"{self.folder}/{name}", schema, partition)
 
 
 class TelemetryJob(StreamJob):
@@ -75,16 +79,6 @@ class TelemetryJob(StreamJob):
         super().__init__(spark, folder)
         self._shards = shards
 
-    @abstractmethod
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply one batch. Applying it again, whether or not the first attempt finished, gives the same tables."""
-
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self.process)
-
-    def _table(self, name: str, schema: str, partition: str) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/{name}", schema, partition)
-
     def _part(self, day: Column) -> Column:
         """The part in which the row's plant is stored on a day; null without a day."""
         return F.concat(day.cast("string"), F.lit("_"), F.pmod("plant_id", F.lit(self._shards)))
@@ -111,7 +105,8 @@ class PlantDayJob(TelemetryJob):
         self._results = self._table("results", f"plant_id bigint, {self.columns}, month date", "month")
 
     def relevant(self, rows: DataFrame) -> DataFrame:
-        return (of_datasets(rows, *self.datasets) if self.datasets else rows).where("ts IS NOT NULL")
+        placed = rows.where("plant_id IS NOT NULL AND ts IS NOT NULL")
+        return of_datasets(placed, *self.datasets) if self.datasets else placed
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         batch = self.relevant(batch).withColumns({"report_day": day_of(), "part": self._part(day_of())})

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from heliofleet.functions.clock import STEP_MINUTES, day_of
 from heliofleet.operators import losses
@@ -11,36 +10,40 @@ from heliofleet.operators.deliveries import first_deliveries
 from heliofleet.operators.faults import string_underperformance
 from heliofleet.operators.performance import plant_pr
 from heliofleet.operators.signals import align_signals
-from heliofleet.schemas import CHANNEL, SENSOR, TABLES, empty_table
+from heliofleet.schemas import CHANNEL, SENSOR, TABLES
 from heliofleet.sources import portal
 from heliofleet.streaming.base import PLANT_DAY, PlantDayJob, RunJob, StreamJob, TelemetryJob, run_columns
+from heliofleet.streaming.tables import StoredTable
 from heliofleet.toolkit.runs import AT_SEAM
-from heliofleet.workspace import exists
 
 
 class PortalIngest(StreamJob):
-    """Parses portal files as they land and appends their cells to a table, each file exactly once."""
+    """Parses portal files as they land and appends their cells to a table.
+
+    Each ``file_id`` is loaded exactly once, however often it is delivered.
+    """
 
     source = "portal_files"
 
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        columns = f"file_id bigint, plant_id bigint, file_path string, {portal.RECORD_COLUMNS}, batch_id int"
+        self._records = StoredTable(spark, f"{folder}/records", columns, "record", key="file_id")
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        loaded = self._records.read(["file"]).where(F.col("batch_id") < batch_id).select("file_id")
+        arrived = batch.drop("modified_at").dropDuplicates(["file_id"])
+        new = arrived.join(loaded.hint("merge"), "file_id", "left_anti")
+        self._records.append(batch_id, portal.parse_exports(new))
+
     def records(self) -> DataFrame:
         """Everything stored so far; see ``parse_exports``."""
-        empty = self._parse(empty_table(self.spark, TABLES[self.source]))
-        folder = f"{self.folder}/records"
-        return self.spark.read.schema(empty.schema).parquet(folder) if exists(self.spark, folder) else empty
+        return self._records.read().drop("batch_id")
 
     def result(self) -> DataFrame:
         """The ledger: what each file gave, and why if it gave nothing."""
         return portal.file_ledger(self.records())
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        writer = self._parse(stream).writeStream.format("parquet").partitionBy("record")
-        return writer.option("path", f"{self.folder}/records")
-
-    @staticmethod
-    def _parse(files: DataFrame) -> DataFrame:
-        return portal.parse_exports(files.drop("modified_at"))
-
 
 class ReadingsMerge(TelemetryJob):
     """Keeps one row per series and time. The lowest ``row_id`` wins, whenever it arrives."""

@@ -12,12 +12,13 @@ from heliofleet.workspace import children
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A folder with one partition per value of the column ``partition``. Every row has a ``plant_id``."""
+    """A folder with one partition per value of the column ``partition``. No real row has a null ``key``."""
 
     spark: SparkSession
     folder: str
     schema: str
     partition: str
+    key: str = "plant_id"
 
     def partitions(self) -> set[str]:
         """The values of the partition column that the table has, as text."""
@@ -31,7 +32,7 @@ class StoredTable:
             return empty_table(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.folder)
         rows = reader.parquet(*[f"{self.folder}/{self.partition}={value}" for value in sorted(wanted)])
-        return rows.where("plant_id IS NOT NULL")
+        return rows.where(f"{self.key} IS NOT NULL")
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
         """Add a batch's rows under their ``batch_id``. A repeated batch replaces what it wrote before."""

@@ -47,7 +47,7 @@ def linear_prediction(terms: Sequence[str]) -> Column:
 
 
 def symmetric_inverse(flat_matrix: Column) -> Column:
-    """The pseudo-inverse of a small positive semi-definite matrix, both given row by row as one array."""
+    """The inverse of a small positive semi-definite matrix, given row by row; null if rounding makes it singular."""
     return F.pandas_udf(_invert, "array<double>")(flat_matrix)
 
 
@@ -59,22 +59,24 @@ def _solve(means: pd.Series, covariances: pd.Series) -> pd.Series:
     matrix[:, rows, columns] = matrix[:, columns, rows] = np.stack(covariances.to_numpy())
     varying = np.einsum("gii->gi", matrix) > (NOISE * centre) ** 2
     matrix = np.where(varying[:, :, None] & varying[:, None, :], matrix, 0.0)
-    slopes = _solve_scaled(matrix[:, :-1, :-1], matrix[:, :-1, -1:])[:, :, 0]
+    solutions, _ = _solve_scaled(matrix[:, :-1, :-1], matrix[:, :-1, -1:])
+    slopes = solutions[:, :, 0]
     intercepts = centre[:, -1] - (slopes * centre[:, :-1]).sum(axis=1)
     return pd.Series(list(np.column_stack([intercepts, slopes])))
 
 
 def _invert(flat: pd.Series) -> pd.Series:
     width = round(len(flat.iloc[0]) ** 0.5)
-    inverses = _solve_scaled(np.stack(flat.to_numpy()).reshape(-1, width, width), np.eye(width))
-    return pd.Series(list(inverses.reshape(len(flat), -1)))
+    inverses, regular = _solve_scaled(np.stack(flat.to_numpy()).reshape(-1, width, width), np.eye(width))
+    return pd.Series([inverse.ravel() if exists else None for inverse, exists in zip(inverses, regular)])
 
 
-def _solve_scaled(matrices: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Solve symmetric systems after scaling them to a unit diagonal, so that the terms' units do not matter."""
+def _solve_scaled(matrices: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Solve symmetric systems, and tell which have full rank. Scaling to a unit diagonal makes units irrelevant."""
     matrices = np.nan_to_num(matrices, nan=0.0, posinf=0.0, neginf=0.0)
     spread = np.sqrt(np.einsum("gii->gi", matrices))
     scale = np.divide(1.0, spread, out=np.zeros_like(spread), where=spread > 0)[:, :, None]
     strengths, axes = np.linalg.eigh(matrices * scale * scale.transpose(0, 2, 1))
     weights = np.divide(1.0, strengths, out=np.zeros_like(strengths), where=strengths > NOISE)[:, :, None]
-    return scale * (axes @ (weights * (axes.transpose(0, 2, 1) @ (scale * right))))
+    solutions = scale * (axes @ (weights * (axes.transpose(0, 2, 1) @ (scale * right))))
+    return solutions, (strengths > NOISE).all(axis=1)

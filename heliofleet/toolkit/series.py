@@ -71,7 +71,7 @@ def with_random_share(rows: DataFrame, series: Sequence[str], name: str, share:
     """
     within = [*series, SLICE]
     shuffled = f"xxhash64({int(seed)}, {', '.join(series)}, ts), ts"
-    parts, whole = Fraction(str(share)).as_integer_ratio()
+    parts, whole = Fraction(share).limit_denominator(10_000).as_integer_ratio()
     drawn = sliced(rows).selectExpr(
         "*", f"row_number() {over(within, shuffled)} AS _draw", f"count(*) {over(within, shuffled, WHOLE)} AS _size"
     )

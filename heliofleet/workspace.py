@@ -75,8 +75,7 @@ def deal_out(rows: DataFrame, *keys: str) -> DataFrame:
     would merge them into a few.
     """
     spark = rows.sparkSession
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    by_size = 0 if rows.isStreaming else min(estimated_bytes(rows) // DEALT_BYTES_PER_TASK, tasks)
+    by_size = min(estimated_bytes(rows) // DEALT_BYTES_PER_TASK, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return rows.repartition(max(by_size, spark.sparkContext.defaultParallelism), *keys)
 
 
@@ -96,7 +95,7 @@ def children(spark: SparkSession, folder: str) -> list[str]:
 
 def qualified(spark: SparkSession, location: str) -> str:
     """``location`` made absolute and given its scheme, so that it means the same on every machine."""
-    return _resolve(spark, location)[1].toString()
+    return _resolve(spark, location)[1].toString().rstrip("/")
 
 
 def _resolve(spark: SparkSession, location: str):

@@ -91,8 +91,9 @@ def test_monthly_report_writes_signals_temperature_and_availability(spark, tmp_p
         "pyran_20240101.csv": export("GTI 1;GTI 2;GHI", "600;-3;480"),
         "pyran_20240101_v2.csv": export("GTI 1", "999"),
         "meter_20240101.csv": export("A;B", "100;-5", ";"),
+        "meter_20240102.csv": "Export failed",
         "invPOut_20240101.csv": export("WR 1", "3000"),
-        "meteo_20240101.csv": export("ModTemp;Wind", "41;2", "99;2"),
+        "meteo_20240101.csv": export("ModTemp;Air TEMP", "41;2", "99;2"),
     }
     landing = portal.list_portal_files(spark, make_folder(tmp_path / "in", files), plant=7)
     plants = table(spark, TABLES["plants"], [{"plant_id": 7, "dc_capacity_kw": 10.0}])
@@ -103,7 +104,8 @@ def test_monthly_report_writes_signals_temperature_and_availability(spark, tmp_p
     signals = values(report.signals, "gti_wh_m2", "ghi_wh_m2", "meter_w", "pr")
     assert signals == [approx((gti / 12, 40, 100, 300 / gti)), (None, None, 0, None)]
     assert values(report.module_temperature, "cleaned") == [41, None]
-    assert values(report.meter_availability, "period_start", "n_values", by=["plant_id"]) == [(date(2024, 1, 1), 2)]
+    assert values(report.meter_availability, "period_start", "n_values", by=["plant_id"]) == [(date(2024, 1, 1), 1)]
+    assert values(report.skipped_files, "reason", by=["file_id"]) == ["no_time_column"]
     assert {path.name for path in (tmp_path / "out").iterdir()} == {f"{name}.csv" for name in report._fields}
 
 
@@ -178,3 +180,23 @@ def test_compaction_continues_in_parts_and_loses_no_line(spark, tmp_path):
         *(("1/2023/m/a.csv", *line) for line in enumerate(["1", "2", "2", "3", "4,"], 1)),
         ("1/2023/m/d.csv", 1, "5"),
     ]
+
+
+def test_compacting_again_replaces_the_joined_file_and_reports_unreadable_ones(spark, tmp_path, caplog):
+    for files in ({"1/2023/m/b.csv": "h\n2"}, {"1/2023/m/a.csv": "h\n1", "1/2023/m/c.csv": b"h\n\xff"}):
+        pattern = make_folder(tmp_path / "in", files) + "/{plant}/{year}/{dataset}/*"
+        compact_files(list_archive(spark, pattern, 2023, 2023), str(tmp_path / "out"))
+    assert [path.read_text() for path in (tmp_path / "out" / "1" / "2023").iterdir()] == ["h\n1\n2\n"]
+    assert "1 files could not be read" in caplog.text
+
+
+def test_a_wildcard_does_not_swallow_the_digits_of_a_placeholder(spark, tmp_path):
+    pattern = make_folder(tmp_path, {"site-12/meter_20230115.csv": ""}) + "/*{plant}/*{year}*.csv"
+    listing = list_archive(spark, pattern, 2023, 2023, dataset="meter")
+    assert values(listing, "plant_id", "folder_year", by=["file_id"]) == [(12, 2023)]
+
+
+def test_a_misspelt_source_is_not_taken_for_an_empty_one(spark, tmp_path):
+    folder = make_folder(tmp_path, {"meter.csv": "time,M"})
+    with pytest.raises(archive.NothingLoadedError):
+        archive.read_sources(spark, {"meter": f"{folder}/metr.csv"}, 2023, 2024, plant_id=1)

@@ -9,6 +9,7 @@ from pytest import approx
 
 from heliofleet import Fleet
 from heliofleet.models import clustering, curves, regression
+from heliofleet.operators.signals import align_signals
 from heliofleet.queries import models, models_sql, performance, performance_sql, signals, signals_sql
 from heliofleet.toolkit.exponential import fit_exponential
 from heliofleet.toolkit.least_squares import least_squares
@@ -225,6 +226,14 @@ def test_covariance_follows_from_the_numerical_jacobian(spark, awkward_fleet, na
     assert checked > len(parameters) / 2
 
 
+def test_an_undetermined_curve_has_no_covariance(spark):
+    levels = range(100, 1000, 50)
+    light = align_signals(readings(spark, irradiance={"a": levels}), "irradiance")
+    straight = [(1, 1, at(step), 0.04 * level) for step, level in enumerate(levels)]
+    power = table(spark, "plant_id bigint, inverter_id bigint, ts timestamp_ntz, ac_power_kw double", straight)
+    assert values(curves.power_curve_exponential(power, light).covariance(), "covariance", by=["other"]) == [None] * 9
+
+
 def brute_force_clusters(points: pd.DataFrame, radius: float = 0.5) -> Iterator[tuple]:
     """DBSCAN of each plant on a full distance matrix."""
     for plant, rows in points.groupby("plant_id"):

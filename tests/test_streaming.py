@@ -47,7 +47,7 @@ def test_a_late_row_revises_only_its_own_plant_day(spark, tmp_path):
     deliver(job, [*complete, sensor("meter", 1, 4e5)])
     assert values(job.result(), "pr", by=["plant_id"]) == approx([0.8, 0.8])
     deliver(job, [sensor("irradiance", 1, 1000)])
-    deliver(job, [sensor("wind_speed", 1, 3)])
+    deliver(job, [sensor("wind_speed", 1, 3), sensor("meter", 1, 3) | {"plant_id": None}])
     assert values(job.result(), "pr", by=["plant_id"]) == approx([0.6, 0.8])
 
 
@@ -137,8 +137,9 @@ def test_each_portal_file_is_loaded_once_and_accounted_for(spark, tmp_path):
 
     job = jobs.PortalIngest(spark, str(tmp_path))
     assert job.result().isEmpty()
-    deliver(job, [landed(1, "a.csv", "DateTime;A;B\n\n01.01.2024 00:00;1,5;"), landed(2, "b.tmp", "x")])
-    deliver(job, [landed(3, "c.csv", None), landed(4, "d.csv", "DateTime;A\n\nnever;1")])
+    good = landed(1, "a.csv", "DateTime;A;B\n\n01.01.2024 00:00;1,5;")
+    deliver(job, [good, good, landed(2, "b.tmp", "x")])
+    deliver(job, [good, landed(3, "c.csv", None), landed(4, "d.csv", "DateTime;A\n\nnever;1")])
     deliver(job, [])
     assert values(job.result(), "outcome", "n_cells", "reason", by=["file_id"]) == [
         ("loaded", 2, None),

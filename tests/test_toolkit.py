@@ -97,6 +97,11 @@ def test_random_share_is_exact_and_ignores_partitioning(spark, series):
     assert values(with_random_share(rows.coalesce(1), ["id"], "chosen", 0.33, 42), "id", "chosen", by=BY_TIME) == chosen
 
 
+def test_random_share_takes_a_fraction_without_a_short_decimal_form(spark):
+    rows = frame(spark, [[(1, at(step), 0.0) for step in range(6000)]])
+    assert sum(values(with_random_share(rows, ["id"], "chosen", 1 / 3, 42), "chosen")) == 2000
+
+
 def test_random_share_depends_on_the_seed_and_not_on_the_time(spark):
     rows = frame(spark, [[(1, at(step), 0.0) for step in range(6000)]])
     first, second = (
@@ -121,6 +126,15 @@ def test_quantiles_are_exact_however_coarse_the_sketch(spark, accuracy):
     assert np.array(found) == approx(np.array([np.quantile(one, list(levels.values())) for one in samples]), rel=1e-13)
 
 
+def test_quantiles_allow_for_last_digits_that_change_between_passes(spark):
+    rows = [(number, index, x) for number in range(50) for index, x in enumerate([0.6, 0.7, 0.8, 0.9])]
+    # Stands in for a sum whose order depends on which shuffle block arrives first.
+    unsteady = F.expr("x * (1 + (double(reflect('java.lang.Math', 'random')) - 0.5) * 1e-14)")
+    samples = table(spark, "id int, n int, x double", rows).repartition(2).withColumn("x", unsteady)
+    found = exact_quantiles(samples, ["id"], "x", {"p90": 0.9}, spread="n")
+    assert values(found, "p90", by=["id"]) == approx([0.87] * 50)
+
+
 def test_interval_totals_equal_a_scan_per_interval(spark):
     random = np.random.default_rng(5)
     steps = np.unique(np.concatenate([random.integers(0, 30_000, 1500), np.arange(8800, 9100)]))

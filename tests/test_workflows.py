@@ -56,6 +56,13 @@ def test_a_given_period_overrides_the_plants_own(spark, awkward_fleet):
     ]
 
 
+def test_a_given_period_also_holds_for_plants_that_are_not_listed(spark, awkward_fleet):
+    day = date(2023, 12, 31)
+    fleet = analysis.restrict(Fleet.from_folder(spark, awkward_fleet), (day, day))
+    days = fleet.readings.selectExpr("plant_id", "date(ts) AS day").distinct()
+    assert values(days, "plant_id", "day", by=["plant_id"]) == [(plant, day) for plant in range(1, 7)]
+
+
 def test_focus_narrows_the_findings_but_does_not_change_them(spark, awkward_fleet):
     def findings(investigation: analysis.FaultInvestigation) -> set[tuple]:
         return set(investigation.findings().where("kind <> 'string_faults'").collect())
