@@ -18,7 +18,7 @@ from heliofleet.operators import aggregation, assessment, faults, losses, perfor
 from heliofleet.operators.cleaning import CleanedTelemetry, clean_by_dataset, clean_readings_by_name
 from heliofleet.operators.signals import align_signals, in_own_period, of_datasets, on_days
 from heliofleet.schemas import SERIES
-from heliofleet.sinks.tables import write_table
+from heliofleet.sinks.tables import publish_tables, write_table
 from heliofleet.sources.fleet import Fleet
 from heliofleet.toolkit.joins import lookup
 from heliofleet.workspace import materialize, materialize_all, run_together
@@ -147,20 +147,20 @@ def run_plant_analysis(
         # Opening the alarm log checks its columns, which is better done before the long cleaning step.
         fleet.table("alarms")
     data = prepare(fleet)
-    tables = _overview_tables(data)
-    for name in analyses:
-        tables |= ANALYSES[name](data)
-    if output_folder is None:
-        return PlantAnalysis(tables, _key_figures(fleet.plants, tables))
-
-    def publish(name: str, rows: DataFrame) -> DataFrame:
-        stored = write_table(rows, f"{output_folder}/{name}.parquet", mode="overwrite").read(fleet.spark)
-        if name == "monthly_summary":
-            write_table(stored, f"{output_folder}/{name}.csv", mode="overwrite", partition_by=["dataset"])
-        return stored
-
-    written = run_together(fleet.spark, {name: partial(publish, name, rows) for name, rows in tables.items()})
-    return PlantAnalysis(written, publish("summary", _key_figures(fleet.plants, written)))
+    spark = fleet.spark
+
+    def deliver(build: Callable[[Prepared], dict[str, DataFrame]]) -> dict[str, DataFrame]:
+        return build(data) if output_folder is None else publish_tables(spark, build(data), output_folder)
+
+    builders = {"overview": _overview_tables, **{name: ANALYSES[name] for name in analyses}}
+    groups = run_together(spark, {name: partial(deliver, build) for name, build in builders.items()})
+    tables = {name: rows for group in groups.values() for name, rows in group.items()}
+    summary = _key_figures(fleet.plants, tables)
+    if output_folder is not None:
+        per_dataset = f"{output_folder}/monthly_summary.csv"
+        write_table(tables["monthly_summary"], per_dataset, mode="overwrite", partition_by=["dataset"])
+        summary = publish_tables(spark, {"summary": summary}, output_folder)["summary"]
+    return PlantAnalysis(tables, summary)
 
 
 def _key_figures(plants: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:

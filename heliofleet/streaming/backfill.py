@@ -1,27 +1,39 @@
 """Bringing a streaming job up to date with history that is already stored."""
 
-from pyspark.sql import DataFrame
+import math
+from datetime import timedelta
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from heliofleet.functions.clock import EPOCH, moment
 from heliofleet.streaming.base import StreamJob
 
+MIN_ROWS_PER_FILE = 50_000
+
 
 def backfill(job: StreamJob, history: DataFrame, inbox: str, arrived: str = "received_at", batches: int = 3) -> None:
     """Feed ``history`` through the job's inbox in the order in which it ``arrived``, in batches of similar size.
 
     The job is stopped after each batch and resumed from its checkpoint for the next. Afterwards it can go on with
-    live uploads to the same inbox.
+    live uploads to the same inbox. A backfill that was interrupted can simply be run again.
     """
-    for upload in _by_arrival(job.relevant(history), arrived, batches):
-        upload.write.parquet(inbox, "append")
+    history = job.relevant(history)
+    hours = history.groupBy(F.expr(f"unix_date(date({arrived})) * 24 + hour({arrived}) AS hour")).count()
+    shares = [number / batches for number in range(batches)]
+    n_rows, starts = hours.agg(F.sum("count"), F.percentile("hour", shares, F.col("count"))).first()
+    cuts = [moment(EPOCH + timedelta(hours=math.ceil(hour))) for hour in (starts or [])[1:]]
+    # A file per core lets all of them work on a batch, even if the history is one file.
+    rows_per_file = max((n_rows or 0) // (batches * job.spark.sparkContext.defaultParallelism), MIN_ROWS_PER_FILE)
+    for in_batch in _between(F.col(arrived), cuts):
+        history.where(in_batch).write.option("maxRecordsPerFile", rows_per_file).parquet(inbox, "append")
         job.start(inbox).awaitTermination()
 
 
-def _by_arrival(history: DataFrame, arrived: str, batches: int) -> list[DataFrame]:
-    """Cut the rows at full hours of arrival. Those without an arrival time come first."""
-    hour = F.expr(f"coalesce(unix_date(date({arrived})) * 24 + hour({arrived}), 0)")
-    shares = [number / batches for number in range(1, batches + 1)]
-    hours = history.groupBy(hour.alias("hour")).count()
-    cuts = (hours.agg(F.percentile("hour", shares, F.col("count"))).first()[0] or [])[:-1]
-    batch_no = sum(((hour > cut).cast("int") for cut in cuts), F.lit(0))
-    return [history.where(batch_no == number) for number in range(len(cuts) + 1)]
+def _between(arrived: Column, cuts: list[Column]) -> list[Column]:
+    """One condition per stretch between the cuts. Rows without an arrival time belong to the first."""
+    if not cuts:
+        return [F.lit(True)]
+    inner = [(arrived >= start) & (arrived < end) for start, end in pairwise(cuts)]
+    return [arrived.isNull() | (arrived < cuts[0]), *inner, arrived >= cuts[-1]]
