@@ -168,5 +168,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     try:
         args.run(build_session(), args)
-    except (FileNotFoundError, ValueError, archive.NothingLoadedError) as error:
+    except (FileNotFoundError, FileExistsError, ValueError, archive.NothingLoadedError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")

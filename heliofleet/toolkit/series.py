@@ -69,17 +69,21 @@ def with_random_share(rows: DataFrame, series: Sequence[str], name: str, share:
     each slice is a reserve, of which just enough are taken to make the total exact. The choice is the same on every
     run and every retry of a task, and covers all seasons evenly.
     """
+    parts, whole = Fraction(share).limit_denominator(10_000).as_integer_ratio()
+
+    def share_of(count: str, round_up: bool) -> str:
+        return f"(({count}) * {parts} + {whole - 1 if round_up else 0}) DIV {whole}"
+
     within = [*series, SLICE]
     shuffled = f"xxhash64({int(seed)}, {', '.join(series)}, ts), ts"
-    parts, whole = Fraction(share).limit_denominator(10_000).as_integer_ratio()
     drawn = sliced(rows).selectExpr(
         "*", f"row_number() {over(within, shuffled)} AS _draw", f"count(*) {over(within, shuffled, WHOLE)} AS _size"
     )
-    drawn = drawn.selectExpr("*", f"_size * {parts} DIV {whole} + 1 AS _reserve")
-    upto = f"sum(_size) {over(series, SLICE, SO_FAR)}"
-    due = " - ".join(f"(({count}) * {parts} + {whole - 1}) DIV {whole}" for count in (upto, f"{upto} - _size"))
+    drawn = drawn.selectExpr("*", f"{share_of('_size', round_up=False)} + 1 AS _reserve")
     settled = drawn.where("_draw <> _reserve").selectExpr(*rows.columns, f"_draw < _reserve AS {name}")
-    return settled.union(drawn.where("_draw = _reserve").selectExpr(*rows.columns, f"_draw <= {due}"))
+    reserves = drawn.where("_draw = _reserve").selectExpr("*", f"sum(_size) {over(series, SLICE, SO_FAR)} AS _upto")
+    due_from_slice = f"{share_of('_upto', round_up=True)} - {share_of('_upto - _size', round_up=True)}"
+    return settled.union(reserves.selectExpr(*rows.columns, f"_draw <= {due_from_slice}"))
 
 
 def with_interpolated(rows: DataFrame, series: Sequence[str], value: str, name: str, axis: str = "ts") -> DataFrame:
