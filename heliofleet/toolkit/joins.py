@@ -7,34 +7,56 @@ holds much of the data.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
-from heliofleet.workspace import estimated_bytes
+from heliofleet.workspace import materialize
 
-BROADCAST_BYTES = 10 << 20
+BROADCAST_BYTES = 16 << 20
 SALTS = 32
 
 
 def attach(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join a side that grows with the telemetry, on keys that include a time and so spread evenly."""
-    return rows.join(side.hint("shuffle_hash"), list(keys), how)
+    """Join a side that grows with the rows, on keys that spread evenly. Both are sorted, so either may spill."""
+    return rows.join(side.hint("merge"), list(keys), how)
 
 
-def lookup(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "left", spread: str = "ts") -> DataFrame:
+def lookup(
+    rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "left", spread: str | None = "ts"
+) -> DataFrame:
     """Join a register, or a summary per plant or series, to the rows.
 
-    Such a side grows with the fleet, so it is broadcast only while it is known to be small. Beyond that, each key's
-    rows are dealt out over salts by their ``spread`` column. The salt also gives both sides a shuffle that no later
-    step inherits, which is the shape in which adaptive execution can split a partition that is still too large.
+    Such a side grows with the fleet, so it is measured when this is called, and broadcast only if it is small.
+    Beyond that, each key's rows are dealt out over salts by their ``spread`` column. The salt also gives both sides
+    a shuffle that no later step inherits, which is the shape in which adaptive execution can split a partition that
+    is still too large. Pass ``spread=None`` where no key has many rows.
     """
-    if estimated_bytes(side) <= BROADCAST_BYTES:
+    side, size = measured(side)
+    if size <= BROADCAST_BYTES:
         return rows.join(F.broadcast(side), list(keys), how)
+    if spread is None:
+        return attach(rows, side, keys, how)
     salted = rows.selectExpr("*", f"pmod(hash({spread}), {SALTS}) AS _salt")
     copies = side.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")
     return attach(salted, copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def measured(table: DataFrame) -> tuple[DataFrame, int]:
+    """A table, and the bytes that its rows take in memory.
+
+    One that takes a shuffle to compute is stored while it is counted, so that it is not computed a second time.
+    """
+    size = Observation()
+    row_bytes = " + ".join(["8L", *map(_field_bytes, table.schema)])
+    counted = table.observe(size, F.expr(f"coalesce(sum({row_bytes}), 0) AS bytes"))
+    if _is_scan(table):
+        counted.write.format("noop").mode("overwrite").save()
+    else:
+        table = materialize(counted, "side")
+    return table, size.get["bytes"]
+
+
 def with_group_totals(summary: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
     """Repeat aggregates of each group on all its rows.
 
@@ -43,3 +65,19 @@ def with_group_totals(summary: DataFrame, keys: Sequence[str], **aggregates: Col
     """
     group = Window.partitionBy(*keys)
     return summary.withColumns({name: aggregate.over(group) for name, aggregate in aggregates.items()})
+
+
+def _field_bytes(field: StructField) -> str:
+    if isinstance(field.dataType, (StringType, BinaryType)):
+        return f"8 + coalesce(octet_length(`{field.name}`), 0)"
+    if isinstance(field.dataType, AtomicType):
+        return "8"
+    # Every nested value takes a word of eight bytes, and two characters at least when printed.
+    return f"8 + coalesce(4 * octet_length(string(`{field.name}`)), 0)"
+
+
+def _is_scan(table: DataFrame) -> bool:
+    plan = table._jdf.queryExecution().analyzed()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    return plan.children().isEmpty()

@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import partial
 from typing import TypeVar
 
@@ -17,6 +19,8 @@ CONCURRENT_ACTIONS = 8
 # About ten thousand rows of a file listing.
 DEALT_BYTES_PER_TASK = 256 << 10
 
+_MADE_IN_SCOPE: ContextVar[list[str] | None] = ContextVar("scratch folders of the innermost scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach: ``spark.checkpoint.dir``.
@@ -34,18 +38,43 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new, uniquely named folder in shared storage that lasts until the application ends."""
+    """Make a new, uniquely named folder in shared storage.
+
+    It lasts until the enclosing ``scratch_scope`` ends or, outside of any, until the application does.
+    """
     file_system, path = _resolve(spark, f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}")
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
+    if (made := _MADE_IN_SCOPE.get()) is not None:
+        made.append(path.toString())
     return path.toString()
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Release the scratch folders that are made inside the block when it ends. Write its results before that."""
+    made: list[str] = []
+    outer = _MADE_IN_SCOPE.set(made)
+    try:
+        yield
+    finally:
+        _MADE_IN_SCOPE.reset(outer)
+        for folder in made:
+            file_system, path = _resolve(spark, folder)
+            file_system.delete(path, True)
+            file_system.cancelDeleteOnExit(path)
+
+
 def materialize(rows: DataFrame, label: str = "table") -> DataFrame:
     """Compute ``rows`` once into shared storage and read them back, for results that several steps use."""
-    folder = f"{scratch_folder(rows.sparkSession, label)}/rows"
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _store(rows, scratch_folder(rows.sparkSession, label))
+
+
+def keep_only_result(spark: SparkSession, build: Callable[[], DataFrame], label: str = "result") -> DataFrame:
+    """Materialize what ``build`` returns, then release the intermediate tables that it made on the way."""
+    folder = scratch_folder(spark, label)
+    with scratch_scope(spark):
+        return _store(build(), folder)
 
 
 def materialize_all(spark: SparkSession, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -56,7 +85,10 @@ def materialize_all(spark: SparkSession, tables: Mapping[str, DataFrame]) -> dic
 def run_together(spark: SparkSession, actions: Mapping[Name, Callable[[], Outcome]]) -> dict[Name, Outcome]:
     """Submit independent Spark actions at once, so that the tail of one does not leave the cluster idle."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
-        running = {name: pool.submit(inheritable_thread_target(spark)(action)) for name, action in actions.items()}
+        running = {
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for name, action in actions.items()
+        }
         return {name: future.result() for name, future in running.items()}
 
 
@@ -98,6 +130,11 @@ def qualified(spark: SparkSession, location: str) -> str:
     return _resolve(spark, location)[1].toString().rstrip("/")
 
 
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 def _resolve(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
