@@ -65,9 +65,12 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             file_system.cancelDeleteOnExit(path)
 
 
-def materialize(rows: DataFrame, label: str = "table") -> DataFrame:
-    """Compute ``rows`` once into shared storage and read them back, for results that several steps use."""
-    return _store(rows, scratch_folder(rows.sparkSession, label))
+def materialize(rows: DataFrame, label: str = "table", options: Mapping[str, str] | None = None) -> DataFrame:
+    """Compute ``rows`` once into shared storage and read them back, for results that several steps use.
+
+    ``options`` go to the Parquet writer.
+    """
+    return _store(rows, scratch_folder(rows.sparkSession, label), options)
 
 
 def keep_only_result(spark: SparkSession, build: Callable[[], DataFrame], label: str = "result") -> DataFrame:
@@ -130,8 +133,8 @@ def qualified(spark: SparkSession, location: str) -> str:
     return _resolve(spark, location)[1].toString().rstrip("/")
 
 
-def _store(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
+def _store(rows: DataFrame, folder: str, options: Mapping[str, str] | None = None) -> DataFrame:
+    rows.write.options(**(options or {})).parquet(f"{folder}/rows")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
