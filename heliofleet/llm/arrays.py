@@ -31,6 +31,13 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return indices
 
 
+def take_lists(values: np.ndarray, offsets: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The chosen lists laid end to end, and their offsets."""
+    starts = offsets[chosen]
+    lengths = offsets[chosen + 1] - starts
+    return values[ranges(starts, lengths)], lengths_to_offsets(lengths)
+
+
 def sums(values: np.ndarray, offsets: np.ndarray, dtype: type = np.float64) -> np.ndarray:
     """The sum of each list along the first axis; 0 for an empty one."""
     filled = offsets[:-1] < offsets[1:]

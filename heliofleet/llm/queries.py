@@ -3,8 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from heliofleet.llm.language_id import train_language_identifier
+from heliofleet.llm.language_model import score_documents
 from heliofleet.llm.mixing import cyclic_weights, plan_mix
+from heliofleet.llm.near_duplicates import find_near_duplicates
 from heliofleet.llm.packing import pack_documents
+from heliofleet.llm.quality_classifier import train_quality_classifier
 from heliofleet.llm.quality_rules import apply_quality_rules
 from heliofleet.llm.sharding import build_directory, text_bytes, write_shards
 from heliofleet.llm.subwords import tokenizer_file
@@ -13,6 +17,7 @@ from heliofleet.toolkit.joins import lookup
 from heliofleet.workspace import scratch_folder
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
+SCORING_TOKENIZER = "piece_bpe_32k.model"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -37,6 +42,19 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return piece_digests(read_table(spark, folder, "documents"))
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies, linked at a similarity of 0.85 over shingles of five words."""
+    return find_near_duplicates(read_table(spark, folder, "documents"), threshold=0.85).drop("n_rows")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is to be good, by a classifier that has not seen the labels of one third."""
+    documents, held_out = read_table(spark, folder, "documents"), in_fold(1, 3)
+    classifier = train_quality_classifier(documents, read_table(spark, folder, "labels").where(~held_out))
+    scored = documents.select("doc_id", held_out.alias("held_out"), classifier.score().alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's counts, and whether it passes the rules. ``base_failed`` means too short or too repetitive."""
     base_failed = F.expr("n_words < 10 OR 100 * n_repeat_words > 20 * n_words")
@@ -68,3 +86,23 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     listed = written.select("doc_id", text_bytes().alias("n_bytes"), "shard_id")
     described = lookup(listed, directory.shards, ["shard_id"], spread=None)
     return described.select("doc_id", "n_bytes", *directory.shards.columns)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's main language and number of spans, by a model that has not seen one fifth of them."""
+    documents, held_out = read_table(spark, folder, "documents"), in_fold(0, 5)
+    identifier = train_language_identifier(documents.where(~held_out))
+    return documents.select("doc_id", identifier.identify().alias("found")).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("found.lang").alias("lang_pred"),
+        "found.score",
+        F.size("found.spans").alias("n_spans"),
+    )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability under a word model and an attention model that have not seen one seventh."""
+    documents, held_out = read_table(spark, folder, "documents"), in_fold(2, 7)
+    scores = score_documents(documents, tokenizer_file(SCORING_TOKENIZER), training=~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])

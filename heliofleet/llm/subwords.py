@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from heliofleet.llm.arrays import lengths_to_offsets, ranges
+from heliofleet.llm.arrays import lengths_to_offsets, take_lists
 from heliofleet.llm.words import Words
 
 REMEMBERED_BYTES = 64 << 20
@@ -50,14 +50,16 @@ class Subwords:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Exactly the ids that the tokenizer gives each whole text, laid end to end, and their offsets."""
-        return self.encode_words(Words.split(texts)) if self._ignores_white_space else self._ask(texts)
+        if not self._ignores_white_space:
+            return self._ask(texts)
+        words = Words.split(texts)
+        ids, offsets = take_lists(*self.spell(words.vocabulary), words.codes)
+        return ids, offsets[words.offsets]
 
-    def encode_words(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The same for texts that are taken as their words, each spelled on its own."""
-        entries = self._remember(words.vocabulary)
-        starts = self._offsets[entries]
-        lengths = (self._offsets[entries + 1] - starts)[words.codes]
-        return self._ids[ranges(starts[words.codes], lengths)], lengths_to_offsets(lengths)[words.offsets]
+    def spell(self, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The same for distinct words."""
+        entries = self._remember(vocabulary)
+        return take_lists(self._ids, self._offsets, entries)
 
     def _remember(self, vocabulary: pa.Array) -> np.ndarray:
         """Each word's place in memory. When that is full its older half stays, as frequent words are met first."""
@@ -80,7 +82,7 @@ class Subwords:
     def _ask(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids, lengths = [np.empty(0, np.uint32)], []
         for start in range(0, len(strings), STRINGS_PER_CALL):
-            spelled = self._spell(strings.slice(start, STRINGS_PER_CALL).to_numpy(zero_copy_only=False).tolist())
+            spelled = self._tokenize(strings.slice(start, STRINGS_PER_CALL).to_numpy(zero_copy_only=False).tolist())
             ids.append(np.fromiter(chain.from_iterable(spelled), np.uint32))
             lengths += map(len, spelled)
         return np.concatenate(ids), lengths_to_offsets(np.array(lengths, np.int64))
@@ -91,7 +93,7 @@ class Subwords:
         return Tokenizer.from_buffer(self._definition)
 
     @cached_property
-    def _spell(self) -> Callable[[list[str]], list[list[int]]]:
+    def _tokenize(self) -> Callable[[list[str]], list[list[int]]]:
         """The tokenizer on a single thread, since Spark already runs a task on every core."""
         tokenizer = self._load()
         if self._is_sentencepiece:
@@ -101,5 +103,5 @@ class Subwords:
 
     @cached_property
     def _ignores_white_space(self) -> bool:
-        whole, *words = self._spell([PROBE, *PROBE.split()])
+        whole, *words = self._tokenize([PROBE, *PROBE.split()])
         return whole == list(chain.from_iterable(words))
