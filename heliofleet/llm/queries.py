@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from heliofleet.llm.html_extraction import extract_main_text
 from heliofleet.llm.language_id import train_language_identifier
 from heliofleet.llm.language_model import score_documents
 from heliofleet.llm.mixing import cyclic_weights, plan_mix
@@ -106,3 +107,9 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     documents, held_out = read_table(spark, folder, "documents"), in_fold(2, 7)
     scores = score_documents(documents, tokenizer_file(SCORING_TOKENIZER), training=~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page, without what its host's template puts around it."""
+    texts = extract_main_text(read_table(spark, folder, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
