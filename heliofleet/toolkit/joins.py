@@ -45,15 +45,16 @@ def lookup(
 def measured(table: DataFrame) -> tuple[DataFrame, int]:
     """A table, and the bytes that its rows take in memory.
 
-    One that takes a shuffle to compute is stored while it is counted, so that it is not computed a second time.
+    Numbers have a fixed width, so a summary is mostly measured from its keys, without being computed. Where more is
+    needed the table is stored on the way, so that the work is not done twice.
     """
     size = Observation()
     row_bytes = " + ".join(["8L", *map(_field_bytes, table.schema)])
-    counted = table.observe(size, F.expr(f"coalesce(sum({row_bytes}), 0) AS bytes"))
-    if _is_scan(table):
-        counted.write.format("noop").mode("overwrite").save()
+    widths = table.selectExpr(f"{row_bytes} AS bytes")
+    if _is_one_pass(widths):
+        widths.observe(size, F.expr("coalesce(sum(bytes), 0) AS bytes")).write.save(format="noop", mode="overwrite")
     else:
-        table = materialize(counted, "side")
+        table = materialize(table.observe(size, F.expr(f"coalesce(sum({row_bytes}), 0) AS bytes")), "side")
     return table, size.get["bytes"]
 
 
@@ -76,8 +77,9 @@ def _field_bytes(field: StructField) -> str:
     return f"8 + coalesce(4 * octet_length(string(`{field.name}`)), 0)"
 
 
-def _is_scan(table: DataFrame) -> bool:
-    plan = table._jdf.queryExecution().analyzed()
-    while plan.nodeName() in ("Project", "Filter"):
-        plan = plan.child()
-    return plan.children().isEmpty()
+def _is_one_pass(table: DataFrame) -> bool:
+    """Whether the optimized plan is a scan with one aggregation at most."""
+    plan, n_aggregations = table._jdf.queryExecution().optimizedPlan(), 0
+    while (name := plan.nodeName()) in ("Project", "Filter", "Aggregate"):
+        plan, n_aggregations = plan.child(), n_aggregations + (name == "Aggregate")
+    return n_aggregations <= 1 and plan.children().isEmpty()

@@ -48,16 +48,23 @@ def only_scalable_plans() -> Iterator[None]:
         yield
 
 
+def sample_folder(name: str) -> str:
+    """One of the sample data sets."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_fleet() -> str:
     """The folder of a realistic fleet."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_fleet() -> str:
     """The folder of a realistic fleet of three plants."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")

@@ -21,7 +21,8 @@ from heliofleet.toolkit.intervals import interval_totals
 from heliofleet.toolkit.quantiles import exact_quantiles
 from heliofleet.toolkit.runs import find_runs
 from heliofleet.toolkit.series import with_interpolated, with_neighbours, with_position, with_random_share
-from tests.support import at, label_by_density, table, values
+from heliofleet.workspace import estimated_bytes
+from tests.support import at, label_by_density, physical_plan, table, values
 
 few_examples = settings(
     max_examples=4, deadline=None, derandomize=True, phases=[Phase.generate], suppress_health_check=list(HealthCheck)
@@ -204,6 +205,23 @@ def test_lookup_gives_the_same_rows_on_either_side_of_the_size_limit(spark, monk
     assert values(joins.lookup(rows, register, ["id"], how), "name") == expected
 
 
+def test_a_small_summary_of_a_large_table_is_broadcast_and_many_compressed_rows_are_not(spark, tmp_path):
+    spark.range(3_000_000).selectExpr("id % 2 AS id", "'x' AS name").write.parquet(f"{tmp_path}/side")
+    compressed, rows = spark.read.parquet(f"{tmp_path}/side"), spark.range(4).selectExpr("id", "id AS ts")
+    assert estimated_bytes(compressed) < 100_000
+    assert "Broadcast" not in physical_plan(joins.lookup(rows, compressed, ["id"]))
+    summary = spark.range(5_000_000).groupBy(F.expr("id % 3 AS id")).agg(F.sum("id").alias("total"))
+    assert estimated_bytes(summary) > joins.BROADCAST_BYTES
+    assert "_salt" not in physical_plan(joins.lookup(rows, summary, ["id"]))
+
+
+def test_long_values_count_towards_a_sides_size(spark):
+    wide = spark.range(10).selectExpr("repeat('é', 500) AS text", "sequence(1, 1000) AS numbers")
+    assert joins.measured(wide.select("text"))[1] == 10 * (16 + 1000)
+    assert joins.measured(wide.select("numbers").repartition(2))[1] >= 10 * 8000
+    assert joins.measured(wide.where("false"))[1] == 0
+
+
 def test_distinct_values_are_counted_up_to_three(spark):
     samples = [[0.1] * 7, [0.1, 900.7] * 50 + [0.1], [0.1, 900.7] * 50 + [0.2], [1.0, 2.0, 3.0, 4.0]]
     rows = table(spark, "id int, x double", [(number, x) for number, sample in enumerate(samples) for x in sample])
