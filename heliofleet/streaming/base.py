@@ -1,8 +1,8 @@
 """What the streaming jobs have in common. Each keeps its tables and its checkpoint in one folder.
 
 Loggers upload days late and such rows must still count, so there is no watermark. A state store could then never
-forget anything. The jobs keep what they have seen in tables partitioned by day instead, and each batch revisits only
-the plant-days that it touches.
+forget anything. The jobs keep what they have seen in tables divided by day and plant instead, and each batch revisits
+only the plant-days that it touches.
 """
 
 from abc import ABC, abstractmethod
@@ -19,13 +19,13 @@ from heliofleet.functions.numeric import or_else
 from heliofleet.operators.deliveries import first_deliveries
 from heliofleet.operators.signals import of_datasets
 from heliofleet.schemas import SERIES, TABLES
-from heliofleet.sinks.tables import write_table
-from heliofleet.streaming.tables import StoredTable
+from heliofleet.streaming.tables import Part, StoredTable
 from heliofleet.toolkit.joins import lookup
 from heliofleet.toolkit.runs import run_pieces, stitch_pieces
-from heliofleet.workspace import run_together
+from heliofleet.workspace import materialize, run_together, scratch_scope
 
 PLANT_DAY = ("plant_id", "report_day")
+BUCKETS = 64
 
 # The month under which runs are kept that no later row has ended yet.
 STILL_OPEN = date(9999, 12, 1)
@@ -56,36 +56,38 @@ class StreamJob(ABC):
         """The rows of the source that the job has any use for."""
         return rows
 
-    @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one batch. Applying it again, whether or not the first attempt finished, gives the same tables."""
+        with scratch_scope(self.spark):
+            self._apply(batch, batch_id)
+
+    def unused_folders(self) -> list[str]:
+        """The folders of the job's tables that later batches have superseded, which may be removed between runs."""
+        tables = [member for member in vars(self).values() if isinstance(member, StoredTable)]
+        return [folder for table in tables for folder in table.unused_folders()]
+
+    @abstractmethod
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Revise each of the job's tables under the batch's id."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's table as it stands."""
 
-    def _table(self, name: str, schema: str, partition: str) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/{name}", schema, partition)
-
 
 class TelemetryJob(StreamJob):
     """A job that revises stored tables from each batch of telemetry.
 
-    Telemetry is stored in one part per day and shard of plants, which is what a single late row causes to be read
-    again. Large fleets should raise ``shards``; it must stay the same for the life of the folder.
+    Plants are hashed into ``buckets``, and a late row costs one day of telemetry and one month of results of its
+    bucket alone. A fleet of many thousand plants should have more; the number is fixed for the life of the folder.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, shards: int = 1):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):
         super().__init__(spark, folder)
-        self._shards = shards
-
-    def _part(self, day: Column) -> Column:
-        """The part in which the row's plant is stored on a day; null without a day."""
-        return F.concat(day.cast("string"), F.lit("_"), F.pmod("plant_id", F.lit(self._shards)))
+        self._buckets = buckets
 
-    def _parts_of(self, plant_days: DataFrame) -> set[str | None]:
-        """The parts that some plant-days lie in. There are no more of them than days times shards."""
-        return {part for (part,) in plant_days.select(self._part(F.col("report_day"))).distinct().collect()}
+    def _table(self, name: str, schema: str, period: Column) -> StoredTable:
+        return StoredTable(self.spark, f"{self.folder}/{name}", schema, period, self._buckets)
 
 
 class PlantDayJob(TelemetryJob):
@@ -98,42 +100,39 @@ class PlantDayJob(TelemetryJob):
     datasets: Sequence[str] | None = None
     columns: str
 
-    def __init__(self, spark: SparkSession, folder: str, shards: int = 1):
-        super().__init__(spark, folder, shards)
-        logged = f"{TABLES[self.source]}, report_day date, part string, batch_id int"
-        self._log = self._table("deliveries", logged, "part")
-        self._results = self._table("results", f"plant_id bigint, {self.columns}, month date", "month")
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):
+        super().__init__(spark, folder, buckets)
+        self._log = self._table("deliveries", TABLES[self.source], day_of())
+        self._results = self._table("results", f"plant_id bigint, {self.columns}", self._month())
 
     def relevant(self, rows: DataFrame) -> DataFrame:
         placed = rows.where("plant_id IS NOT NULL AND ts IS NOT NULL")
         return of_datasets(placed, *self.datasets) if self.datasets else placed
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        batch = self.relevant(batch).withColumns({"report_day": day_of(), "part": self._part(day_of())})
-        plant_days = batch.select(*PLANT_DAY).distinct()
-        writes = {
-            "log": partial(self._log.append, batch_id, batch),
-            "changed": partial(write_table, plant_days, f"{self.folder}/changed.parquet", mode="overwrite"),
-        }
-        changed = run_together(self.spark, writes)["changed"].read(self.spark)
-        parts = self._parts_of(changed)
-        if not parts:
-            return
-        affected = lookup(self._log.read(parts), changed, PLANT_DAY, "left_semi", spread="row_id")
-        rows = first_deliveries(affected.drop("report_day", "part", "batch_id"), SERIES[self.source])
-        months = {f"{part[:7]}-01" for part in parts}
-        self._update(batch_id, months, changed, self._recompute(rows.withColumn("report_day", day_of())))
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        batch = self.relevant(batch)
+        plant_days = batch.select("plant_id", day_of().alias("report_day")).distinct()
+        writes = {"log": partial(self._log.append, batch_id, batch), "changed": partial(materialize, plant_days)}
+        changed = run_together(self.spark, writes)["changed"]
+        if days := self._log.parts_of(changed.withColumnRenamed("report_day", "ts")):
+            logged = self._log.read(days).withColumn("report_day", day_of())
+            affected = lookup(logged, changed, PLANT_DAY, "left_semi", spread="row_id").drop("report_day")
+            rows = first_deliveries(affected, SERIES[self.source]).withColumn("report_day", day_of())
+            self._update(batch_id, {(f"{day[:-2]}01", bucket) for day, bucket in days}, changed, self._recompute(rows))
+
+    def _month(self) -> Column:
+        """The period under which a result is stored."""
+        return month_of("report_day")
 
     @abstractmethod
     def _recompute(self, rows: DataFrame) -> DataFrame:
         """The results of whole plant-days, from their ``rows``: one per series and time, with its ``report_day``."""
 
-    def _update(self, batch_id: int, months: set[str], changed: DataFrame, fresh: DataFrame) -> None:
+    def _update(self, batch_id: int, months: set[Part], changed: DataFrame, fresh: DataFrame) -> None:
         """Put the ``fresh`` results in place of all those of the ``changed`` plant-days, which may withdraw some."""
 
         def upserted(stored: DataFrame) -> DataFrame:
-            untouched = stored.join(changed, list(PLANT_DAY), "left_anti")
-            return untouched.unionByName(fresh.withColumn("month", month_of("report_day")))
+            return stored.join(changed, list(PLANT_DAY), "left_anti").unionByName(fresh)
 
         self._results.revise(batch_id, months, upserted)
 
@@ -141,21 +140,24 @@ class PlantDayJob(TelemetryJob):
 class RunJob(PlantDayJob):
     """A job whose results are runs that may span days. What it recomputes for a day are the ``run_pieces``.
 
-    A stored run keeps its daily pieces, and lies in the partition of the month in which it was ended by another
-    row. A batch reopens only the runs that had not ended before their plant's first changed day, exchanges the
-    pieces of the changed days, and stitches them again. Earlier months are neither read nor written.
+    A stored run keeps its daily pieces, and lies under the month in which it was ended by another row. A batch
+    reopens only the runs that had not ended before their plant's first changed day, exchanges the pieces of the
+    changed days, and stitches them again. Earlier months and other buckets are neither read nor written.
     """
 
     series: Sequence[str]
     step_seconds: int | None = None
     sums: Sequence[str] = ()
 
+    def _month(self) -> Column:
+        return or_else(month_of("next_ts"), STILL_OPEN)
+
     def _pieces(self, rows: DataFrame, state: Column) -> DataFrame:
         return run_pieces(
             rows, self.series, {"run": state}, by="report_day", step_seconds=self.step_seconds, sums=self.sums
         )
 
-    def _update(self, batch_id: int, months: set[str], changed: DataFrame, fresh: DataFrame) -> None:
+    def _update(self, batch_id: int, months: set[Part], changed: DataFrame, fresh: DataFrame) -> None:
         def restitched(stored: DataFrame) -> DataFrame:
             since = changed.groupBy("plant_id").agg(F.min("report_day").alias("since"))
             dated = lookup(stored, since, ["plant_id"], spread="start_ts")
@@ -163,10 +165,11 @@ class RunJob(PlantDayJob):
             pieces = dated.where(reopened).select(*self.series, "kind", "state", F.inline("pieces"))
             pieces = pieces.join(changed, list(PLANT_DAY), "left_anti").unionByName(fresh)
             runs = stitch_pieces(pieces, self.series, by="report_day", step_seconds=self.step_seconds, sums=self.sums)
-            closed = dated.where(~reopened).drop("since")
-            return closed.unionByName(runs.withColumn("month", or_else(month_of("next_ts"), STILL_OPEN)))
+            return dated.where(~reopened).drop("since").unionByName(runs)
 
-        since_then = {month for month in self._results.partitions() if month >= min(months)}
+        first = {bucket: month for month, bucket in sorted(months, reverse=True)}
+        held = self._results.parts()
+        since_then = {(month, bucket) for month, bucket in held if bucket in first and month >= first[bucket]}
         self._results.revise(batch_id, since_then, restitched)
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliofleet.functions.clock import STEP_MINUTES, day_of
+from heliofleet.functions.numeric import or_else
 from heliofleet.operators import losses
 from heliofleet.operators.cleaning import FROZEN_RUN, SENSOR_RANGES, check_ranges
 from heliofleet.operators.deliveries import first_deliveries
@@ -12,8 +13,9 @@ from heliofleet.operators.performance import plant_pr
 from heliofleet.operators.signals import align_signals
 from heliofleet.schemas import CHANNEL, SENSOR, TABLES
 from heliofleet.sources import portal
-from heliofleet.streaming.base import PLANT_DAY, PlantDayJob, RunJob, StreamJob, TelemetryJob, run_columns
+from heliofleet.streaming.base import BUCKETS, PLANT_DAY, PlantDayJob, RunJob, StreamJob, TelemetryJob, run_columns
 from heliofleet.streaming.tables import StoredTable
+from heliofleet.toolkit.joins import attach
 from heliofleet.toolkit.runs import AT_SEAM
 
 
@@ -27,18 +29,17 @@ class PortalIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        columns = f"file_id bigint, plant_id bigint, file_path string, {portal.RECORD_COLUMNS}, batch_id int"
-        self._records = StoredTable(spark, f"{folder}/records", columns, "record", key="file_id")
+        columns = f"file_id bigint, plant_id bigint, file_path string, {portal.RECORD_COLUMNS}"
+        self._records = StoredTable(spark, f"{folder}/records", columns, F.col("record"))
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        loaded = self._records.read(["file"]).where(F.col("batch_id") < batch_id).select("file_id")
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        loaded = self._records.read([("file", 0)]).select("file_id")
         arrived = batch.drop("modified_at").dropDuplicates(["file_id"])
-        new = arrived.join(loaded.hint("merge"), "file_id", "left_anti")
-        self._records.append(batch_id, portal.parse_exports(new))
+        self._records.append(batch_id, portal.parse_exports(attach(arrived, loaded, ["file_id"], "left_anti")))
 
     def records(self) -> DataFrame:
         """Everything stored so far; see ``parse_exports``."""
-        return self._records.read().drop("batch_id")
+        return self._records.read()
 
     def result(self) -> DataFrame:
         """The ledger: what each file gave, and why if it gave nothing."""
@@ -50,30 +51,25 @@ class ReadingsMerge(TelemetryJob):
 
     source = "readings"
 
-    def __init__(self, spark: SparkSession, folder: str, shards: int = 1):
-        super().__init__(spark, folder, shards)
-        self._merged = self._table("readings", f"{TABLES['readings']}, part string", "part")
-        self._untimed = self._table("untimed", f"{TABLES['readings']}, received date, batch_id int", "received")
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):
+        super().__init__(spark, folder, buckets)
+        self._merged = self._table("readings", TABLES["readings"], day_of())
+        self._untimed = self._table("untimed", TABLES["readings"], or_else(F.year("received_at"), 0))
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        parts = self._parts_of(batch.select("plant_id", day_of().alias("report_day")).distinct())
-        if None in parts:
-            untimed = batch.where("ts IS NULL").withColumn("received", F.trunc(day_of("received_at"), "year"))
-            self._untimed.append(batch_id, untimed)
-
-        def merged(stored: DataFrame) -> DataFrame:
-            rows = first_deliveries(stored.drop("part").unionByName(batch), SENSOR)
-            return rows.withColumn("part", self._part(day_of()))
-
-        if timed := parts - {None}:
-            self._merged.revise(batch_id, timed, merged)
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        parts = self._merged.parts_of(batch)
+        timed = {(day, bucket) for day, bucket in parts if day is not None}
+        if timed != parts:
+            self._untimed.append(batch_id, batch.where("ts IS NULL"))
+        if timed:
+            self._merged.revise(batch_id, timed, lambda stored: first_deliveries(stored.unionByName(batch), SENSOR))
 
     def result(self) -> DataFrame:
         return self._merged.read().select(*SENSOR, "ts", "row_id", "reading", "received_at")
 
     def set_aside(self) -> DataFrame:
         """The rows that arrived without a time."""
-        return self._untimed.read().drop("received", "batch_id").distinct()
+        return self._untimed.read().distinct()
 
 
 class DailyPr(PlantDayJob):
@@ -83,8 +79,8 @@ class DailyPr(PlantDayJob):
     datasets = ("meter", "irradiance")
     columns = "report_day date, n_samples bigint, energy_kwh double, pr double"
 
-    def __init__(self, spark: SparkSession, folder: str, plants: DataFrame, shards: int = 1):
-        super().__init__(spark, folder, shards)
+    def __init__(self, spark: SparkSession, folder: str, plants: DataFrame, buckets: int = BUCKETS):
+        super().__init__(spark, folder, buckets)
         self._plants = plants
 
     def _recompute(self, rows: DataFrame) -> DataFrame:
@@ -92,7 +88,7 @@ class DailyPr(PlantDayJob):
         return days.select(*PLANT_DAY, "n_samples", "energy_kwh", "pr")
 
     def result(self) -> DataFrame:
-        return self._results.read().drop("month")
+        return self._results.read()
 
 
 class StringFaults(PlantDayJob):
@@ -101,15 +97,15 @@ class StringFaults(PlantDayJob):
     source = "string_data"
     columns = "string_id bigint, report_day date, hits bigint"
 
-    def __init__(self, spark: SparkSession, folder: str, string_map: DataFrame, shards: int = 1):
-        super().__init__(spark, folder, shards)
+    def __init__(self, spark: SparkSession, folder: str, string_map: DataFrame, buckets: int = BUCKETS):
+        super().__init__(spark, folder, buckets)
         self._string_map = string_map
 
     def _recompute(self, rows: DataFrame) -> DataFrame:
         return string_underperformance(rows, self._string_map).where("faulty").drop("faulty")
 
     def result(self) -> DataFrame:
-        return self._results.read().drop("month")
+        return self._results.read()
 
 
 class FrozenSensors(RunJob):

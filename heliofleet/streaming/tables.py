@@ -1,62 +1,125 @@
-"""Partitioned Parquet tables that a micro-batch can update safely, even when it is run twice."""
+"""Parquet tables that a micro-batch changes at the cost of what it touches, and all at once.
 
-from collections.abc import Callable, Collection
-from dataclasses import dataclass, replace
+A table consists of parts, each one period of one bucket of plants. A batch writes the parts that it changes once,
+into a version folder of its own, and then publishes a manifest that says in which versions every part now lies. No
+published file ever changes, so a reader sees the table as some batch left it, whatever fails meanwhile.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+import time
+import uuid
+from collections.abc import Callable, Collection, Iterable
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from heliofleet.schemas import conform, empty_table
-from heliofleet.workspace import children
+from heliofleet.workspace import OwnFiles, children, read_text
+
+# A period, as text, and a bucket.
+Part = tuple[str, int]
+# For each folder of a version and a period, the buckets whose rows in it are current.
+Manifest = dict[str, list[int]]
+
+# Files that a batch supersedes stay at least this long, for the readers that began before it.
+RETENTION_SECONDS = 3600
 
 
-@dataclass(frozen=True)
 class StoredTable:
-    """A folder with one partition per value of the column ``partition``. No real row has a null ``key``."""
-
-    spark: SparkSession
-    folder: str
-    schema: str
-    partition: str
-    key: str = "plant_id"
-
-    def partitions(self) -> set[str]:
-        """The values of the partition column that the table has, as text."""
-        prefix = f"{self.partition}="
-        return {name.removeprefix(prefix) for name in children(self.spark, self.folder) if name.startswith(prefix)}
-
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The table, or only some partitions of it, in which case the files of no others are even listed."""
-        wanted = self.partitions() if partitions is None else self.partitions() & set(partitions)
-        if not wanted:
+    """Rows of a ``schema``, divided by their ``period`` and by a hash of their ``key`` into ``buckets``."""
+
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: str, period: Column, buckets: int = 1, key: str = "plant_id"
+    ):
+        self.spark, self.folder, self.schema, self.buckets = spark, folder, schema, buckets
+        self._bucket = F.pmod(F.hash(key), F.lit(buckets))
+        self._period = period.cast("string")
+        self._own_files = OwnFiles(spark)
+        self._superseded: dict[str, float] = {}
+
+    def parts(self) -> set[Part]:
+        """The parts that hold rows."""
+        return {(_period_of(folder), bucket) for folder, buckets in self._manifest().items() for bucket in buckets}
+
+    def parts_of(self, rows: DataFrame) -> set[Part]:
+        """The parts that some rows would lie in. There are no more of them than periods times buckets."""
+        return set(map(tuple, rows.select(self._period, self._bucket).distinct().collect()))
+
+    def read(self, parts: Collection[Part] | None = None) -> DataFrame:
+        """The table, or only some parts of it, in which case the files of no other period are even listed."""
+        chosen = _select(self._manifest(), lambda part: parts is None or part in parts)
+        if not chosen:
             return empty_table(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.folder)
-        rows = reader.parquet(*[f"{self.folder}/{self.partition}={value}" for value in sorted(wanted)])
-        return rows.where(f"{self.key} IS NOT NULL")
+        current = [(folder, bucket) for folder, buckets in chosen.items() for bucket in buckets]
+        current = self.spark.createDataFrame(pa.table(list(zip(*current)), ["_folder", "_bucket"]))
+        reader = self.spark.read.schema(f"{self.schema}, bucket int, version string, period string")
+        rows = reader.option("basePath", self.folder).parquet(*[f"{self.folder}/{folder}" for folder in chosen])
+        rows = rows.where(f"bucket IN ({', '.join(map(str, set().union(*chosen.values())))})")
+        is_current = F.expr("concat('version=', version, '/period=', period) = _folder AND bucket = _bucket")
+        return rows.join(F.broadcast(current), is_current, "left_semi").drop("bucket", "version", "period")
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
-        """Add a batch's rows under their ``batch_id``. A repeated batch replaces what it wrote before."""
-        self._overwrite_partitions(rows.withColumn("batch_id", F.lit(batch_id)), "batch_id")
-
-    def revise(self, batch_id: int, partitions: Collection[str], revised: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the rows of some partitions by ``revised`` of them.
-
-        The new rows are written aside in full before any partition is touched. If the job dies while they are being
-        published, the repeated batch publishes the same rows again instead of reading a half-replaced table.
-        """
-        pending = f"{self.folder}-pending"
-        if not {"_SUCCESS", f"batch_id={batch_id}"} <= set(children(self.spark, pending)):
-            rows = revised(self.read(partitions)).hint("rebalance", self.partition)
-            writer = rows.withColumn("batch_id", F.lit(batch_id)).write.option("partitionOverwriteMode", "static")
-            writer.parquet(pending, "overwrite", ["batch_id", self.partition])
-        staged = replace(self, folder=f"{pending}/batch_id={batch_id}")
-        rows = staged.read()
-        if emptied := sorted(set(partitions) - staged.partitions()):
-            # Spark leaves a partition alone unless it has a row for it, so an emptied one gets a row of nulls.
-            blanks = self.spark.range(1).select(F.explode(F.lit(emptied)).alias(self.partition))
-            rows = rows.unionByName(conform(blanks, self.schema))
-        self._overwrite_partitions(rows)
-
-    def _overwrite_partitions(self, rows: DataFrame, *below: str) -> None:
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.folder, "overwrite", [self.partition, *below])
+        """Add a batch's rows, unless that batch has been published."""
+        self.revise(batch_id, (), lambda _: rows)
+
+    def revise(self, batch_id: int, parts: Collection[Part], revised: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the rows of some parts by ``revised`` of them, unless that batch has been published."""
+        previous = self._last_batch()
+        if batch_id <= previous:
+            return
+        before = self._manifest()
+        manifest = _select(before, lambda part: part not in parts) | self._write(batch_id, revised(self.read(parts)))
+        self._own_files.publish(self._manifest_file(batch_id), json.dumps({"buckets": self.buckets, "parts": manifest}))
+        dropped = [f"{self.folder}/{folder}" for folder in before.keys() - manifest.keys()]
+        self._retire([self._manifest_file(previous), *dropped])
+
+    def unused_folders(self) -> list[str]:
+        """The folders that hold nothing current. A job removes its own; those of earlier runs are left to the owner."""
+        versions = [name for name in children(self.spark, self.folder) if name.startswith("version=")]
+        folders = {f"{one}/{name}" for one in versions for name in children(self.spark, f"{self.folder}/{one}")}
+        return sorted(f"{self.folder}/{name}" for name in folders - self._manifest().keys() if "/period=" in name)
+
+    def _write(self, batch_id: int, rows: DataFrame) -> Manifest:
+        """Rows are sorted by bucket within their files, which lets a read of one bucket skip the others."""
+        version, written = f"version={batch_id}-{uuid.uuid4().hex}", Observation()
+        placed = conform(rows, self.schema).withColumns({"bucket": self._bucket, "period": self._period})
+        parts = F.to_json(F.collect_set(F.struct("period", "bucket"))).alias("parts")
+        clustered = placed.hint("rebalance", "period").observe(written, parts).sortWithinPartitions("period", "bucket")
+        clustered.write.parquet(f"{self.folder}/{version}", partitionBy="period")
+        manifest: Manifest = {}
+        for part in json.loads(written.get["parts"]):
+            manifest.setdefault(f"{version}/period={part['period']}", []).append(part["bucket"])
+        self._own_files.adopt(f"{self.folder}/{folder}" for folder in manifest)
+        return manifest
+
+    def _retire(self, locations: Iterable[str]) -> None:
+        self._superseded |= dict.fromkeys(locations, time.monotonic())
+        for location, since in list(self._superseded.items()):
+            if time.monotonic() - since >= RETENTION_SECONDS:
+                self._own_files.release(location)
+                del self._superseded[location]
+
+    def _last_batch(self) -> int:
+        names = children(self.spark, f"{self.folder}/manifests")
+        return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=-1)
+
+    def _manifest(self) -> Manifest:
+        if (batch_id := self._last_batch()) < 0:
+            return {}
+        published = json.loads(read_text(self.spark, self._manifest_file(batch_id)))
+        if published["buckets"] != self.buckets:
+            raise ValueError(f"{self.folder} has {published['buckets']} buckets, not {self.buckets}.")
+        return published["parts"]
+
+    def _manifest_file(self, batch_id: int) -> str:
+        return f"{self.folder}/manifests/{batch_id}.json"
+
+
+def _period_of(folder: str) -> str:
+    return folder.rpartition("=")[2]
+
+
+def _select(manifest: Manifest, wanted: Callable[[Part], bool]) -> Manifest:
+    chosen = {folder: [one for one in own if wanted((_period_of(folder), one))] for folder, own in manifest.items()}
+    return {folder: buckets for folder, buckets in chosen.items() if buckets}

@@ -2,9 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar, copy_context
 from functools import partial
 from typing import TypeVar
@@ -114,6 +114,42 @@ def deal_out(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(max(by_size, spark.sparkContext.defaultParallelism), *keys)
 
 
+class OwnFiles:
+    """The files and folders that one object has made in this run, which are the only ones that it will remove."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._made: set[str] = set()
+
+    def publish(self, location: str, text: str) -> None:
+        """Write a small new file that takes its name only once it is complete."""
+        file_system, path = _resolve(self._spark, location)
+        unfinished = path.suffix(f".{uuid.uuid4().hex}.tmp")
+        with closing(file_system.create(unfinished, False)) as stream:
+            stream.write(text.encode())
+        if file_system.exists(path) or not file_system.rename(unfinished, path):
+            raise FileExistsError(f"{location} has been written by another job.")
+        self._made.add(location)
+
+    def adopt(self, locations: Iterable[str]) -> None:
+        """Note folders that were just written under names that nothing had before."""
+        self._made.update(locations)
+
+    def release(self, location: str) -> None:
+        """Remove a file or folder if it is one of these; leave any other alone."""
+        if location in self._made:
+            file_system, path = _resolve(self._spark, location)
+            file_system.delete(path, True)
+            self._made.remove(location)
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """A small file on any file system that Spark can read."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder exists on any file system that Spark can read."""
     file_system, path = _resolve(spark, location)

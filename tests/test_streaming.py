@@ -4,6 +4,7 @@ import os
 from collections.abc import Sequence
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pytest import approx
@@ -11,10 +12,10 @@ from pytest import approx
 from heliofleet import Fleet
 from heliofleet.queries.streams_sql import STREAM_FROZEN_SENSORS
 from heliofleet.schemas import TABLES
-from heliofleet.streaming import jobs
+from heliofleet.streaming import jobs, tables
 from heliofleet.streaming.backfill import backfill
 from heliofleet.streaming.base import StreamJob
-from heliofleet.streaming.tables import StoredTable
+from heliofleet.workspace import OwnFiles
 from tests.support import assert_same_rows, at, run_sql, table, values
 
 
@@ -89,25 +90,50 @@ def test_a_late_row_withdraws_the_last_faulty_string_day(spark, tmp_path):
     assert job.result().isEmpty()
 
 
-def test_a_crash_that_destroys_a_partition_is_repaired_on_restart(spark, tmp_path, monkeypatch):
+def test_a_crash_before_publishing_shows_nothing_and_loses_nothing(spark, tmp_path, monkeypatch):
     job = jobs.ReadingsMerge(spark, str(tmp_path))
     deliver(job, [sensor("meter", 0, 1)])
-    publish = StoredTable._overwrite_partitions
+    begun_earlier = job.result()
 
-    def lose_the_old_rows_and_crash(stored: StoredTable, rows, *below: str) -> None:
-        publish(stored, rows.where("reading = 2"), *below)
+    def crash(*_) -> None:
         raise OSError("simulated crash")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(StoredTable, "_overwrite_partitions", lose_the_old_rows_and_crash)
+        patch.setattr(OwnFiles, "publish", crash)
         deliver(job, [sensor("meter", 1, 2)])
-    assert values(job.result(), "reading") == [2]
-    deliver(job, [sensor("meter", 2, 3)])
-    assert values(job.result(), "reading") == [1, 2, 3]
-
-
-def test_more_batches_and_shards_give_the_same_runs(spark, awkward_fleet, tmp_path):
-    job = jobs.FrozenSensors(spark, str(tmp_path), shards=2)
+    assert values(job.result(), "reading") == [1]
+    deliver(jobs.ReadingsMerge(spark, str(tmp_path)), [sensor("meter", 2, 3)])
+    assert values(job.result(), "reading") == [1, 2, 3] and values(begun_earlier, "reading") == [1]
+    with pytest.raises(ValueError, match="64 buckets"):
+        jobs.ReadingsMerge(spark, str(tmp_path), buckets=8).result()
+
+
+@pytest.mark.parametrize(("job_type", "n_written"), [(jobs.ReadingsMerge, 7), (jobs.FrozenSensors, 2)])
+def test_one_late_row_rewrites_only_its_own_part(spark, tmp_path, job_type, n_written):
+    def files() -> dict:
+        return {path: path.stat().st_mtime_ns for path in tmp_path.glob("*/version=*/*/*.parquet")}
+
+    job = job_type(spark, str(tmp_path))
+    deliver(job, [sensor("meter", step, 7, plant_id=plant) for plant in range(1, 6) for step in range(282, 294)])
+    before = files()
+    deliver(job, [sensor("meter", 281, 7, plant_id=3)])
+    assert before.items() < files().items()
+    written = [plant for path in files().keys() - before.keys() for plant in pq.ParquetFile(path).read()["plant_id"]]
+    assert [plant.as_py() for plant in written] == [3] * n_written
+
+
+def test_a_job_removes_what_it_superseded_itself_and_lists_the_rest(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "RETENTION_SECONDS", 0)
+    earlier, job = (jobs.ReadingsMerge(spark, str(tmp_path)) for _ in range(2))
+    for batch_id, runner in enumerate([earlier, job, job]):
+        runner.process(table(spark, TABLES["readings"], [sensor("meter", batch_id, batch_id)]), batch_id)
+    assert sorted(path.parent.name[:9] for path in tmp_path.glob("readings/*/period=*")) == ["version=0", "version=2"]
+    assert ["/version=0-" in folder for folder in job.unused_folders()] == [True]
+    assert values(job.result(), "reading") == [0, 1, 2]
+
+
+def test_more_batches_and_fewer_buckets_give_the_same_runs(spark, awkward_fleet, tmp_path):
+    job = jobs.FrozenSensors(spark, str(tmp_path), buckets=2)
     backfill(job, Fleet.from_folder(spark, awkward_fleet).raw("readings"), f"{tmp_path}/inbox", batches=6)
     assert len(list((tmp_path / "checkpoint" / "commits").glob("[0-9]"))) == 6
     assert_same_rows(job.result().toArrow(), run_sql(STREAM_FROZEN_SENSORS, awkward_fleet))
