@@ -1,15 +1,20 @@
-"""Exact density clustering (DBSCAN; Ester et al., 1996) of long profiles, without listing pairs of points.
+"""Exact density clustering (DBSCAN; Ester et al., 1996) of long profiles, in which no distance leaves its task.
 
 1. A profile's mean and spread place it in a plane in which no distance is larger than between the profiles
    themselves. Only points in the same or adjacent cells of a grid on that plane can be neighbours.
 2. Large sets that are known to be mutual neighbours, namely exact copies and everything within half a radius of the
    origin, are never compared among themselves.
-3. Cells are cut into tiles of bounded size. Each remaining pair of tiles is compared by one matrix product per
-   segment of the profiles, so a task holds neither a whole group nor a whole profile.
-4. A pair of tiles yields only neighbour counts and, once the core points are known, a spanning forest.
+3. Cells are cut into tiles of bounded size. A task compares a pair of tiles segment by segment, so it holds neither a
+   whole group nor a whole profile. A partial distance is a lower bound, so points drop out as soon as all of theirs
+   exceed the radius.
+4. A pair of tiles yields only its neighbours, a bit for each, and once the core points are known, a spanning forest.
+
+Points that crowd into one cell without being a known clique, as pure noise does, still all have to be compared: the
+arithmetic grows with the square of their number, and each profile travels once per tile that it meets.
 """
 
 from collections.abc import Iterator, Mapping
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -22,7 +27,7 @@ from heliofleet.toolkit.components import connected_components
 from heliofleet.toolkit.joins import attach, lookup, with_group_totals
 from heliofleet.workspace import materialize
 
-TILE_SIZE = 256
+TILE_SIZE = 2048
 
 # Relative slack that keeps rounding from deciding about a distance exactly on the radius.
 _ROUNDING = 1e-9
@@ -125,46 +130,49 @@ def _compare_tiles(segments: DataFrame, members: DataFrame) -> DataFrame:
     same_clique = F.col("leader").isNotNull() & F.col("leader").eqNullSafe(F.col("partner_leader"))
     alone = (F.col("tile") == F.col("partner")) & (F.col("tile_count") == 1)
     pairs = tiles.join(visitors, [*_SPACE, "x", "y"]).where(~same_clique & ~alone).select(*_SPACE, "tile", "partner")
-    roles = members.join(pairs, [*_SPACE, "tile"]).select(
-        *_POINT,
-        "limit",
-        "tile",
-        F.least("tile", "partner").alias("left_tile"),
-        F.greatest("tile", "partner").alias("right_tile"),
-    )
-    return (
-        attach(segments, roles, ["group", "point"])
-        .groupBy(*_TILE_PAIR, "segment")
-        .applyInArrow(_segment_distances, f"{_PAIR_COLUMNS}, limit double, squares binary")
-        .groupBy(*_TILE_PAIR)
-        .applyInArrow(_neighbour_bits, f"{_PAIR_COLUMNS}, degree array<bigint>, bits binary")
+    roles = pairs.withColumns({"left_tile": F.least("tile", "partner"), "right_tile": F.greatest("tile", "partner")})
+    packed = (
+        attach(segments, members.select(*_POINT, "tile", "limit"), ["group", "point"])
+        .groupBy(*_SPACE, "tile", "limit", "segment")
+        .agg(F.sort_array(F.collect_list(F.struct("point", "values"))).alias("rows"))
+        .selectExpr(*_SPACE, "tile", "limit", "segment", "rows.point AS points", "flatten(rows.values) AS values")
     )
-
-
-def _segment_distances(rows: pa.Table) -> pa.Table:
-    """The squared distances between the points of two tiles over one segment."""
-    rows = rows.sort_by("point")
-    pair = rows.select([*_TILE_PAIR, "limit"]).slice(0, 1).to_pylist()[0]
-    values = rows["values"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
-    points, tiles = rows["point"].to_numpy(), rows["tile"].to_numpy()
-    left, right = tiles == pair["left_tile"], tiles == pair["right_tile"]
-    norms = np.einsum("pv,pv->p", values, values)
-    squares = norms[left, None] + norms[right] - 2 * values[left] @ values[right].T
-    return pa.Table.from_pylist([pair | {"left": points[left], "right": points[right], "squares": squares.tobytes()}])
+    in_turn = attach(packed, roles, [*_SPACE, "tile"]).repartition(*_TILE_PAIR)
+    in_turn = in_turn.sortWithinPartitions(*_TILE_PAIR, "segment", "tile")
+    return in_turn.mapInArrow(_neighbour_bits, f"{_PAIR_COLUMNS}, degree array<bigint>, bits binary")
 
 
 def _neighbour_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up a tile pair's segments and keep which of its points are neighbours. Each pair is counted once."""
-    squares = 0.0
-    for batch in batches:
-        squares = squares + sum(np.frombuffer(part.as_buffer()) for part in batch["squares"])
-        pair = batch.drop_columns("squares").slice(0, 1).to_pylist()[0]
-    near = squares.reshape(len(pair["left"]), -1) <= pair.pop("limit")
-    if pair["left_tile"] == pair["right_tile"]:
-        near = np.triu(near, 1)
-    if near.any():
-        degree = np.concatenate([near.sum(axis=1), near.sum(axis=0)])
-        yield pa.RecordBatch.from_pylist([pair | {"degree": degree, "bits": np.packbits(near).tobytes()}])
+    """Add up each tile pair's segments, and keep the points that have neighbours. Each pair is counted once."""
+
+    def parts() -> Iterator[dict]:
+        for batch in batches:
+            labels = batch.drop_columns(["points", "values"]).to_pylist()
+            for label, points, values in zip(labels, batch["points"], batch["values"]):
+                matrix = values.values.to_numpy().reshape(len(points), -1)
+                yield label | {"points": points.values.to_numpy(), "values": matrix}
+
+    for pair, own in groupby(parts(), key=lambda part: {name: part[name] for name in _TILE_PAIR}):
+        slack = None
+        for _, sides in groupby(own, key=lambda part: part["segment"]):
+            left, *other = sides
+            right = other[0] if other else left
+            if slack is None:
+                slack = np.full((len(left["points"]), len(right["points"])), left["limit"])
+                rows, columns = np.arange(len(slack)), np.arange(slack.shape[1])
+                if not other:
+                    slack[np.tri(len(slack), dtype=bool)] = -1
+            slack -= _squared_distances(left["values"][rows], right["values"][columns])
+            keep_rows, keep_columns = (slack >= 0).any(axis=1), (slack >= 0).any(axis=0)
+            slack, rows, columns = slack[keep_rows][:, keep_columns], rows[keep_rows], columns[keep_columns]
+        if slack.size:
+            near, points = slack >= 0, {"left": left["points"][rows], "right": right["points"][columns]}
+            degree = np.concatenate([near.sum(axis=1), near.sum(axis=0)])
+            yield pa.RecordBatch.from_pylist([pair | points | {"degree": degree, "bits": np.packbits(near).tobytes()}])
+
+
+def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.einsum("pv,pv->p", left, left)[:, None] + np.einsum("pv,pv->p", right, right) - 2 * left @ right.T
 
 
 def _core_links(blocks: DataFrame, points: DataFrame) -> DataFrame:
@@ -185,15 +193,14 @@ def _core_links(blocks: DataFrame, points: DataFrame) -> DataFrame:
 def _spanning_forest(left: np.ndarray, right: np.ndarray, bits: bytes, cores: np.ndarray) -> tuple[np.ndarray, ...]:
     points = np.union1d(left, right)
     near = np.unpackbits(np.frombuffer(bits, np.uint8), count=len(left) * len(right)).reshape(len(left), -1)
-    adjacent = np.zeros((len(points), len(points)), bool)
-    adjacent[np.ix_(np.searchsorted(points, left), np.searchsorted(points, right))] = near
-    is_core = np.isin(points, cores)
-    to_core = (adjacent | adjacent.T) & is_core
-    labels, settled = np.arange(len(points)), None
+    ends = [np.searchsorted(points, side).astype(np.int32)[found] for side, found in zip((left, right), near.nonzero())]
+    sources, targets, is_core = np.concatenate(ends), np.concatenate(ends[::-1]), np.isin(points, cores)
+    sources, targets = sources[is_core[targets]], targets[is_core[targets]]
+    core_sources, core_targets = sources[is_core[sources]], targets[is_core[sources]]
+    labels, settled = np.arange(len(points), dtype=np.int32), None
     while not np.array_equal(labels, settled):
-        settled = labels
-        lowest = np.minimum(labels, np.where(to_core & is_core[:, None], labels, len(points)).min(axis=1))
-        labels = lowest[lowest]
-    sources, targets = np.nonzero(to_core)
+        settled = labels.copy()
+        np.minimum.at(labels, core_sources, settled[core_targets])
+        labels = labels[labels]
     sources, roots = np.divmod(np.unique(sources * len(points) + labels[targets]), len(points))
     return points[sources], points[roots]
