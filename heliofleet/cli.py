@@ -3,30 +3,34 @@
 import argparse
 import inspect
 import logging
+import re
 from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from heliofleet import queries
-from heliofleet.plans import analysis, archive
+from heliofleet.functions.clock import STEP_MINUTES
+from heliofleet.plans import analysis, archive, csv_sources
 from heliofleet.plans.compaction import compact_files
+from heliofleet.plans.layout import partition_by_day
 from heliofleet.plans.portal import ingest_folder, log_reasons, run_monthly_report
 from heliofleet.session import build_session
 from heliofleet.sinks.tables import FORMATS, publish_tables, write_table
 from heliofleet.sources.archive import list_archive
+from heliofleet.sources.csv_files import Source
 from heliofleet.sources.fleet import Fleet
 from heliofleet.sources.portal import Selection, list_portal_files, report_datasets
 from heliofleet.streaming import jobs
-from heliofleet.streaming.base import StreamJob
-
-STREAMS: dict[str, Callable[[Fleet, str], StreamJob]] = {
-    "portal-ingest": lambda fleet, folder: jobs.PortalIngest(fleet.spark, folder),
-    "readings-merge": lambda fleet, folder: jobs.ReadingsMerge(fleet.spark, folder),
-    "daily-pr": lambda fleet, folder: jobs.DailyPr(fleet.spark, folder, fleet.plants),
-    "frozen-sensors": lambda fleet, folder: jobs.FrozenSensors(fleet.spark, folder),
-    "downtime-events": lambda fleet, folder: jobs.DowntimeEvents(fleet.spark, folder),
-    "string-faults": lambda fleet, folder: jobs.StringFaults(fleet.spark, folder, fleet.string_map),
+from heliofleet.streaming.base import BUCKETS, StreamJob
+
+STREAMS: dict[str, Callable[[Fleet, str, int], StreamJob]] = {
+    "portal-ingest": lambda fleet, folder, buckets: jobs.PortalIngest(fleet.spark, folder),
+    "readings-merge": lambda fleet, folder, buckets: jobs.ReadingsMerge(fleet.spark, folder, buckets),
+    "daily-pr": lambda fleet, folder, buckets: jobs.DailyPr(fleet.spark, folder, fleet.plants, buckets),
+    "frozen-sensors": lambda fleet, folder, buckets: jobs.FrozenSensors(fleet.spark, folder, buckets),
+    "downtime-events": lambda fleet, folder, buckets: jobs.DowntimeEvents(fleet.spark, folder, buckets),
+    "string-faults": lambda fleet, folder, buckets: jobs.StringFaults(fleet.spark, folder, fleet.string_map, buckets),
 }
 
 
@@ -41,18 +45,37 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def analyse(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the full plant analysis and write all its tables."""
-    analysis.run_plant_analysis(Fleet.from_folder(spark, args.fleet), args.output, args.analyses, args.period)
+    fleet = Fleet.from_folder(spark, args.fleet)
+    analysis.run_plant_analysis(fleet, args.output, args.analyses, args.period, args.step)
+
+
+def analyse_csv(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run the full plant analysis on CSV sources, with the settings and equipment of the fleet's registers."""
+    registers = Fleet.from_folder(spark, args.fleet)
+    csv_sources.run_csv_analysis(args.source, registers, args.output, args.analyses, args.period, args.step)
+
+
+def read_sources(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load CSV sources into long tables, with the rejected lines and the sources that gave nothing."""
+    loaded = csv_sources.read_sources(spark, args.source, args.period or (None, None))
+    problems = {"rejected_lines": loaded.rejected_lines(), "sources_without_data": loaded.barren_files()}
+    publish_tables(spark, {"cells": loaded.accounted_cells(), **loaded.long, **problems}, args.output, args.format)
+
+
+def partition(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy a fleet with its telemetry partitioned by day, so that the analysis of a period reads only that."""
+    partition_by_day(Fleet.from_folder(spark, args.fleet), args.output)
 
 
 def assess(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write a quick health check of every plant."""
-    health = analysis.run_quick_assessment(Fleet.from_folder(spark, args.fleet), args.period)
+    health = analysis.run_quick_assessment(Fleet.from_folder(spark, args.fleet), args.period, args.step)
     publish_tables(spark, {"quick_assessment": health}, args.output, args.format)
 
 
 def investigate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the findings of a fault investigation, and the maintenance that they call for."""
-    found = analysis.run_fault_investigation(Fleet.from_folder(spark, args.fleet), args.period, args.focus)
+    found = analysis.run_fault_investigation(Fleet.from_folder(spark, args.fleet), args.period, args.focus, args.step)
     tables = {"findings": found.findings(), "recommendations": found.recommendations()}
     publish_tables(spark, tables, args.output, args.format)
 
@@ -85,7 +108,7 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job on an inbox of Parquet uploads. The output folder holds its tables and its checkpoint."""
-    job = STREAMS[args.job](Fleet.from_folder(spark, args.fleet), args.output)
+    job = STREAMS[args.job](Fleet.from_folder(spark, args.fleet), args.output, args.buckets)
     job.start(args.inbox, args.every).awaitTermination()
 
 
@@ -100,6 +123,18 @@ def _keyword(text: str) -> tuple[str, str]:
     return dataset, pattern
 
 
+def _source(text: str) -> Source:
+    if not (parts := re.fullmatch(r"([0-9]+):([^=]+)=(.+)", text)):
+        raise argparse.ArgumentTypeError(f"expected PLANT:DATASET=PATH, such as 7:meter=meter.csv, not {text!r}")
+    return csv_sources.source_named(int(parts[1]), parts[2], parts[3])
+
+
+def _positive(text: str) -> int:
+    if not text.isdecimal() or not int(text):
+        raise argparse.ArgumentTypeError(f"expected a whole number above 0, not {text!r}")
+    return int(text)
+
+
 def _parser() -> argparse.ArgumentParser:
     arguments = {
         "name": {"choices": sorted(queries.by_name()), "metavar": "name", "help": "one of: %(choices)s"},
@@ -119,6 +154,14 @@ def _parser() -> argparse.ArgumentParser:
             "metavar": "DAY",
             "help": "first and last day, for all plants",
         },
+        "--step": {"type": _positive, "default": STEP_MINUTES, "metavar": "MINUTES", "help": "time between samples"},
+        "--source": {
+            "action": "append",
+            "type": _source,
+            "required": True,
+            "help": "PLANT:DATASET=PATH, in which the path may hold *, ? and {year}; a table's name means a long file",
+        },
+        "--buckets": {"type": _positive, "default": BUCKETS, "help": "groups of plants that are stored apart"},
         "--analyses": {"nargs": "*", "choices": analysis.ANALYSES, "default": list(analysis.ANALYSES)},
         "--focus": {"nargs": "*", "metavar": "INVERTER", "help": "names of the inverters to report on"},
         "--plant": {"type": int, "help": "the plant's id; by default the number that ends each subfolder's name"},
@@ -141,14 +184,17 @@ def _parser() -> argparse.ArgumentParser:
     }
     commands = {
         query: "name fleet --output",
-        analyse: "fleet output --period --analyses",
-        assess: "fleet output --period --format",
-        investigate: "fleet output --period --focus --format",
+        analyse: "fleet output --period --step --analyses",
+        analyse_csv: "fleet output --source --period --step --analyses",
+        assess: "fleet output --period --step --format",
+        investigate: "fleet output --period --step --focus --format",
+        read_sources: "output --source --period --format",
+        partition: "fleet output",
         portal_ingest: "landing output --plant",
         portal_report: "fleet landing year month output --plant --report-type --keyword --days --format",
         consolidate: "pattern output --years",
         compact: "pattern output --years",
-        stream: "job fleet inbox output --every",
+        stream: "job fleet inbox output --every --buckets",
     }
     parser = argparse.ArgumentParser("heliofleet", description="Solar fleet analytics on Spark.")
     subparsers = parser.add_subparsers(required=True, metavar="job")

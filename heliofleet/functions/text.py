@@ -3,12 +3,16 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from heliofleet.functions.numeric import Operand, column
+from heliofleet.functions.numeric import Operand, column, finite
 
 _YEAR = "(?!0000)[0-9]{4}"
 _HOUR_MINUTE = "([01][0-9]|2[0-3]):[0-5][0-9]"
 _DAY_FIRST = rf"\A[0-9]{{2}}([./])[0-9]{{2}}\1{_YEAR} {_HOUR_MINUTE}(:[0-5][0-9])?\z"
 _YEAR_FIRST = rf"\A{_YEAR}-[0-9]{{2}}-[0-9]{{2}} {_HOUR_MINUTE}:[0-5][0-9]\z"
+_ISO_TIME = rf"\A *{_YEAR}-[0-9]{{2}}-[0-9]{{2}}([ T]{_HOUR_MINUTE}(:[0-5][0-9](\.[0-9]+)?)?)? *\z"
+_DECIMAL = r"\A *[+-]?([0-9]++\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
+# A quoted field, and whatever stands between its closing quote and the next comma.
+_QUOTED = r'"((?:[^"]++|"")*+)"?([^,]*)'
 
 
 def plain_number(text: Operand, decimal: str = ".") -> Column:
@@ -31,6 +35,29 @@ def year_first_time(text: Operand) -> Column:
     return F.when(text.rlike(_YEAR_FIRST), text.try_cast("timestamp_ntz"))
 
 
+def iso_time(text: Operand) -> Column:
+    """A real yyyy-MM-dd, alone or with a space or T and HH:mm or HH:mm:ss, which may have a fraction."""
+    return F.when(column(text).rlike(_ISO_TIME), F.trim(text).try_cast("timestamp_ntz"))
+
+
+def decimal_number(text: Operand) -> Column:
+    """A finite decimal number, with sign and exponent if it likes."""
+    return finite(F.when(column(text).rlike(_DECIMAL), column(text).try_cast("double")))
+
+
+def csv_fields(line: Operand) -> Column:
+    """The fields of a line of CSV with commas and standard quoting."""
+
+    def unquoted(field: Column) -> Column:
+        inside, after = (F.regexp_extract(field, _QUOTED, group) for group in (1, 2))
+        text = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+        return F.when(field.startswith('"'), text).otherwise(field)
+
+    line = column(line)
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_QUOTED}|[^,]*)"), 1)
+    return F.when(line.contains('"'), F.transform(fields, unquoted)).otherwise(F.split(line, ","))
+
+
 def date_in_name(name: Operand) -> Column:
     """The leftmost eight consecutive digits, read as yyyyMMdd."""
     digits = F.regexp_extract(name, "[0-9]{8}", 0)

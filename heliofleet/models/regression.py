@@ -117,6 +117,14 @@ def train_and_score(
     return Regression(_named_coefficients(models, terms, standardize), predictions)
 
 
+def bright_samples(
+    inverter_data: DataFrame, inverters: DataFrame, readings: DataFrame, min_irradiance: float = 400.0
+) -> DataFrame:
+    """Each inverter's PR and power beside the weather, at the times of more than ``min_irradiance``."""
+    bright = daylight_inverter_pr(inverter_data, inverters, align_signals(readings, *WEATHER), min_irradiance)
+    return bright.select(*INVERTER, "ts", "pr", "ac_power_kw", "dc_power_kw", *WEATHER)
+
+
 def regression_sample(
     samples: DataFrame, month: int, min_pr: float = 0.7, max_pr: float = 0.93, max_power_kw: float | None = 670.0
 ) -> DataFrame:
@@ -165,8 +173,7 @@ def estimate_performance(
     min_samples: int = MIN_SAMPLES,
 ) -> PerformanceEstimate:
     """Learn each inverter's healthy PR from one month, then compare all its bright samples with the prediction."""
-    bright = daylight_inverter_pr(inverter_data, inverters, align_signals(readings, *WEATHER), min_irradiance)
-    samples = materialize(bright.select(*INVERTER, "ts", "pr", "ac_power_kw", "dc_power_kw", *WEATHER), "samples")
+    samples = materialize(bright_samples(inverter_data, inverters, readings, min_irradiance), "samples")
     training = regression_sample(samples, month)
     fits = least_squares(with_terms(training, PR_TERMS), INVERTER, "pr", PR_TERMS)
     fits = materialize(fits.where(F.col("n_train") >= min_samples), "fits")

@@ -37,6 +37,15 @@ def convert_units(readings: DataFrame, divisors: Mapping[str, float] = UNIT_DIVI
     return readings.select(*SENSOR, "ts", (F.col("reading") / divisor).alias("converted"))
 
 
+def register_and_satellite(readings: DataFrame) -> DataFrame:
+    """A meter register's power, in W, as ``meter``, and the satellite's horizontal irradiance as ``irradiance``."""
+    is_power = (F.col("dataset") == "meter_register") & mentions("channel", METER_ROLES["power"])
+    is_light = (F.col("dataset") == "satellite") & mentions("channel", ["ghi"])
+    reading = F.when(is_power, F.col("reading") * 1000).otherwise(F.col("reading"))
+    dataset = F.when(is_power, "meter").otherwise("irradiance")
+    return readings.where(is_power | is_light).withColumns({"reading": reading, "dataset": dataset})
+
+
 def counter_increments(counters: DataFrame, rising_share: float = 0.8) -> DataFrame:
     """Turn the yield counters of each plant into increments, if they are cumulative.
 

@@ -149,6 +149,13 @@ class CleanedTelemetry(NamedTuple):
         """The same tables, computed once into shared storage."""
         return CleanedTelemetry(**materialize_all(self.readings.sparkSession, self._asdict()))
 
+    def without_raw_values(self) -> dict[str, DataFrame]:
+        """The three tables by name, with the cleaned values alone."""
+        return {
+            origin: rows.drop(*[f"raw_{name}" for name in self.datasets(origin)])
+            for origin, rows in self._asdict().items()
+        }
+
     def as_delivered(self, origin: str) -> DataFrame:
         """One of the tables with the values that it had before cleaning."""
         raw_names = {f"raw_{name}": name for name in self.datasets(origin)}

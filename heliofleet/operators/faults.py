@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from heliofleet.functions.clock import day_of, month_of
+from heliofleet.functions.clock import STEP_MINUTES, day_of, month_of
 from heliofleet.functions.names import combiner_box, device
 from heliofleet.functions.numeric import finite, holds, percent, quotient
 from heliofleet.operators.performance import STC_IRRADIANCE, reference_kw
@@ -17,6 +17,8 @@ from heliofleet.toolkit.series import with_neighbours
 from heliofleet.workspace import materialize
 
 GOOD_LIGHT_W_M2 = 100.0
+# A string that strays from its peers for longer than this in one day is faulty.
+FAULT_MINUTES = 210
 
 # Added to a median current before dividing by it, so that a dark box gives a number.
 MEDIAN_GUARD_A = 0.000001
@@ -73,7 +75,10 @@ def inverter_low_power(
 
 
 def string_underperformance(
-    string_data: DataFrame, string_map: DataFrame, max_deviation: float = 0.15, max_hits: int = 42
+    string_data: DataFrame,
+    string_map: DataFrame,
+    max_deviation: float = 0.15,
+    max_hits: int = FAULT_MINUTES // STEP_MINUTES,
 ) -> DataFrame:
     """Per string and day, how often it strayed from the median of the working strings in its combiner box.
 
@@ -103,10 +108,8 @@ def string_fault_counts(string_days: DataFrame) -> DataFrame:
         days, ["plant_id"], total_fault_days=F.sum("daily_faults"), strings_affected=F.sum("newly_faulty")
     )
     monthly = F.sum("daily_faults").over(Window.partitionBy("plant_id", month_of("report_day")))
-    return overall.select(
-        "plant_id", "report_day", "daily_faults", monthly.alias(
-            "monthly_faults"
-        ), "total_fault_days", "strings_affected"
+    return overall.withColumn("monthly_faults", monthly).select(
+        "plant_id", "report_day", "daily_faults", "monthly_faults", "total_fault_days", "strings_affected"
     )
 
 

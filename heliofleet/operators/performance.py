@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from heliofleet.functions.clock import STEP_MINUTES, day_of, each_period, kilowatt_hours, period_label
 from heliofleet.functions.numeric import clip, named_elements, or_else, percent, quotient, ratio_or_zero, total
-from heliofleet.operators.irradiance import exposed_irradiance, plane_exposure, plane_irradiance
+from heliofleet.operators.irradiance import UNIT_COLUMNS, exposed_irradiance, plane_exposure, plane_irradiance
 from heliofleet.operators.signals import DAYLIGHT_W_M2, align_signals, in_daylight, with_irradiance
 from heliofleet.schemas import INSTANT, INVERTER, STRING
 from heliofleet.toolkit.joins import attach, lookup, with_group_totals
 from heliofleet.toolkit.quantiles import exact_quantiles
+from heliofleet.workspace import materialize
 
 # Standard test conditions, at which nameplates are rated.
 STC_IRRADIANCE = 1000.0
@@ -96,14 +97,21 @@ def pr_distribution(ratios: DataFrame, bins: int = 50) -> DataFrame:
         mean_pr=F.avg("pr"),
         quartiles=F.percentile("pr", list(quartiles.values())),
     )
-    low, width = F.col("low"), (F.col("high") - F.col("low")) / bins
-    bin_no = F.least(or_else(F.floor(F.try_divide(F.col("pr") - low, width)), 0) + 1, F.lit(bins)).cast("int")
+    low, span, pr = F.col("low"), F.col("high") - F.col("low"), F.col("pr")
+
+    def edge(number: Column) -> Column:
+        return low + number * span / bins
+
+    # Division may round a value on an edge into the next bin, so the edges that are reported have the last word.
+    below = F.floor(F.try_divide(pr - low, span) * bins)
+    below = F.when(pr < edge(below), below - 1).when(pr >= edge(below + 1), below + 1).otherwise(below)
+    bin_no = F.least(or_else(below, 0) + 1, F.lit(bins)).cast("int")
     counted = days.groupBy("plant_id", bin_no.alias("bin_no"), "low", "high", "mean_pr", "quartiles").count()
     return counted.select(
         "plant_id",
         "bin_no",
-        (low + (F.col("bin_no") - 1) * width).alias("bin_low"),
-        (low + F.col("bin_no") * width).alias("bin_high"),
+        edge(F.col("bin_no") - 1).alias("bin_low"),
+        edge(F.col("bin_no")).alias("bin_high"),
         F.col("count").alias("n_days"),
         "mean_pr",
         *named_elements(F.col("quartiles"), quartiles),
@@ -150,6 +158,50 @@ def multi_azimuth_pr(
     return _mean_pr(rows, INVERTER, F.col("ac_power_kw"), resolution, daylight_only)
 
 
+def equipment_pr(
+    inverter_data: DataFrame,
+    string_data: DataFrame,
+    inverters: DataFrame,
+    string_map: DataFrame,
+    readings: DataFrame,
+    pyranometers: DataFrame,
+    resolutions: Sequence[str] = ("day", "month"),
+) -> DataFrame:
+    """As ``multi_azimuth_pr``, for each ``transformer`` and each ``string`` that its plant's string map has.
+
+    A transformer's power and capacity are those of its inverters, whether or not all of them report at the time.
+    """
+    wiring = inverters.select("inverter_id", "transformer", "capacity_kw").dropna(subset="transformer")
+    wired = lookup(inverter_data, wiring, ["inverter_id"], "inner")
+    ratings = inverter_data.select(*INVERTER).distinct().join(wiring, "inverter_id")
+    levels = {
+        "transformer": (
+            wired.groupBy(*INSTANT, "transformer").agg(F.sum("ac_power_kw").alias("power_kw")),
+            ratings.groupBy("plant_id", "transformer").agg(F.sum("capacity_kw").alias("capacity_kw")),
+        ),
+        "string": (string_data.withColumn("power_kw", _string_power_kw()), string_map.select(*STRING, "capacity_kw")),
+    }
+    planes = materialize(plane_irradiance(readings, pyranometers), "planes")
+
+    def daily_sums(level: str, samples: DataFrame, capacities: DataFrame) -> DataFrame:
+        unit = ["plant_id", UNIT_COLUMNS[level]]
+        units = plane_exposure(string_map, pyranometers, unit[1:]).join(capacities, unit)
+        rows = lookup(attach(samples, planes, INSTANT, "left"), units, unit, "inner")
+        ratio = ratio_or_zero("power_kw", reference_kw())
+        rows = rows.withColumn("irradiance", exposed_irradiance()).withColumn("pr", ratio)
+        names = [F.lit(level).alias("unit_level"), F.col(unit[1]).cast("string").alias("unit_name")]
+        return rows.groupBy("plant_id", *names, day_of().alias("day")).agg(
+            F.count("pr").alias("n_samples"), F.sum("pr").alias("pr")
+        )
+
+    days = reduce(DataFrame.union, [daily_sums(level, *tables) for level, tables in levels.items()])
+    return (
+        days.select("*", each_period(resolutions, "day"))
+        .groupBy("plant_id", "unit_level", "unit_name", "resolution", day_of("period_start").alias("period_start"))
+        .agg(F.sum("n_samples").alias("n_samples"), F.try_divide(F.sum("pr"), F.sum("n_samples")).alias("pr"))
+    )
+
+
 def string_pr(
     string_data: DataFrame,
     string_map: DataFrame,
@@ -162,8 +214,7 @@ def string_pr(
     """Mean PR of each string with a known capacity. Power is current × voltage unless ``power_column`` has it in kW."""
     rated = string_map.select("string_id", "capacity_kw").dropna()
     rows = lookup(with_irradiance(string_data, irradiance), rated, ["string_id"], "inner")
-    derived = F.col("dc_current_a") * F.col("dc_voltage_v") / 1000
-    power = F.col(power_column) if power_column else F.when(derived < 0, 0.0).otherwise(derived)
+    power = F.col(power_column) if power_column else _string_power_kw()
     return _mean_pr(rows, STRING, power, resolution, daylight_only)
 
 
@@ -247,6 +298,11 @@ def fleet_pr_percentiles(samples: DataFrame, accuracy: int = 5000) -> DataFrame:
     )
 
 
+def _string_power_kw() -> Column:
+    power = F.col("dc_current_a") * F.col("dc_voltage_v") / 1000
+    return F.when(power < 0, 0.0).otherwise(power)
+
+
 def _at_resolutions(samples: DataFrame, resolutions: Sequence[str], aggregates: dict[str, Column]) -> DataFrame:
     """Per-plant samples as they are, for ``sample``, and aggregated for each longer resolution."""
     tables = []

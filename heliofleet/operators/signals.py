@@ -11,6 +11,7 @@ from heliofleet.functions.numeric import holds, or_else
 from heliofleet.schemas import CHANNEL, DATASET, INSTANT, SENSOR
 from heliofleet.toolkit.joins import attach, lookup
 from heliofleet.toolkit.series import with_interpolated, with_position
+from heliofleet.workspace import materialize
 
 DAYLIGHT_W_M2 = 50.0
 WEATHER = ("irradiance", "temperature", "ambient_temperature", "wind_speed")
@@ -55,7 +56,7 @@ def in_daylight(
 
 
 def on_days(rows: DataFrame, period: Period, ts: str = "ts") -> DataFrame:
-    """The rows from the period's first day through its last. None leaves a side open. The filter reaches the scan."""
+    """The rows from the period's first day through its last. None leaves a side open."""
     first, last = period
     if first:
         rows = rows.where(F.col(ts) >= midnight(F.lit(first)))
@@ -87,7 +88,7 @@ def union_sources(*sources: DataFrame) -> DataFrame:
 
     The added rows are null, so they break a frozen run and can be interpolated, which an absent row cannot.
     """
-    stacked = reduce(DataFrame.union, [rows.select(*SENSOR, "ts", "reading") for rows in sources])
+    stacked = materialize(reduce(DataFrame.union, [rows.select(*SENSOR, "ts", "reading") for rows in sources]), "union")
     cells = lookup(stacked.select(*DATASET, "ts").distinct(), stacked.select(*SENSOR).distinct(), DATASET, "inner")
     return cells.join(stacked.hint("merge"), [*SENSOR, "ts"], "left")
 

@@ -5,6 +5,7 @@ analysed together. A plant that lacks an analysis' inputs simply has no rows in
 """
 
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -13,15 +14,17 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heliofleet.functions.clock import Period
+from heliofleet.functions.clock import STEP_MINUTES, Period
+from heliofleet.functions.numeric import or_else
 from heliofleet.operators import aggregation, assessment, faults, losses, performance, quality
 from heliofleet.operators.cleaning import CleanedTelemetry, clean_by_dataset, clean_readings_by_name
 from heliofleet.operators.signals import align_signals, in_own_period, of_datasets, on_days
-from heliofleet.schemas import SERIES
+from heliofleet.plans.exports import export_results
+from heliofleet.schemas import TIME_COLUMNS
 from heliofleet.sinks.tables import publish_tables, write_table
 from heliofleet.sources.fleet import Fleet
 from heliofleet.toolkit.joins import lookup
-from heliofleet.workspace import materialize, materialize_all, run_together
+from heliofleet.workspace import materialize, materialize_all, run_together, scratch_scope
 
 DEFAULT_ASSESSMENT_PERIOD = (date(2023, 1, 1), date(2023, 12, 31))
 
@@ -29,20 +32,29 @@ DEFAULT_ASSESSMENT_PERIOD = (date(2023, 1, 1), date(2023, 12, 31))
 def restrict(fleet: Fleet, period: Period | None = None, default: Period = (None, None)) -> Fleet:
     """The fleet with only the telemetry and alarms of each plant's period.
 
-    ``period`` overrides every plant's own bounds, and ``default`` fills those that a plant leaves open. Rows are
-    dropped at the scan, before anything is shuffled.
+    ``period`` overrides every plant's own bounds, and ``default`` fills those that a plant leaves open. Nothing is
+    kept outside the span that covers all listed plants' periods. Tables that are partitioned by day are read only
+    within that span; others are read whole, because Spark cannot skip Parquet data by a time without a zone.
     """
+    span = period or _covering_span(fleet.plants, default)
 
     def locate(name: str) -> DataFrame:
-        rows = fleet.raw(name)
-        if name != "alarms" and name not in SERIES:
-            return rows
-        ts, row_key = ("occurred_round", "alarm_id") if name == "alarms" else ("ts", "row_id")
-        return on_days(rows, period, ts) if period else in_own_period(rows, fleet.plants, default, ts, row_key)
+        if name not in TIME_COLUMNS:
+            return fleet.raw(name)
+        rows = on_days(fleet.raw(name, span), span, TIME_COLUMNS[name])
+        row_key = "alarm_id" if name == "alarms" else "row_id"
+        return rows if period else in_own_period(rows, fleet.plants, default, TIME_COLUMNS[name], row_key)
 
     return Fleet(fleet.spark, locate)
 
 
+def _covering_span(plants: DataFrame, default: Period) -> Period:
+    """From the earliest start to the latest end; open on a side on which any plant is."""
+    first, last = or_else("period_start", default[0]), or_else("period_end", default[1])
+    closed = [F.when(F.count(side) == F.count("*"), outer(side)) for side, outer in ((first, F.min), (last, F.max))]
+    return tuple(plants.agg(*closed).first())
+
+
 @dataclass(frozen=True)
 class Prepared:
     """A fleet's telemetry, cleaned once and kept in shared storage for all the analyses that follow."""
@@ -50,9 +62,10 @@ class Prepared:
     fleet: Fleet
     cleaned: CleanedTelemetry
     irradiance: DataFrame
+    step_minutes: int
 
 
-def prepare(fleet: Fleet) -> Prepared:
+def prepare(fleet: Fleet, step_minutes: int = STEP_MINUTES) -> Prepared:
     """Clean the fleet's telemetry and derive each plant's irradiance from it."""
     readings, inverter_data, string_data = clean_by_dataset(fleet.readings, fleet.inverter_data, fleet.string_data)
 
@@ -63,14 +76,15 @@ def prepare(fleet: Fleet) -> Prepared:
     devices = partial(materialize_all, fleet.spark, {"inverter_data": inverter_data, "string_data": string_data})
     done = run_together(fleet.spark, {"sensors": sensors, "devices": devices})
     stored_readings, irradiance = done["sensors"]
-    return Prepared(fleet, CleanedTelemetry(stored_readings, **done["devices"]), irradiance)
+    return Prepared(fleet, CleanedTelemetry(stored_readings, **done["devices"]), irradiance, step_minutes)
 
 
 def _performance_tables(data: Prepared) -> dict[str, DataFrame]:
     fleet, (readings, inverter_data, _) = data.fleet, data.cleaned
+    plant_pr = partial(performance.plant_pr, readings, fleet.plants, step_minutes=data.step_minutes)
     return {
-        "plant_pr": performance.plant_pr(readings, fleet.plants),
-        "plant_pr_temp_corrected": performance.plant_pr(readings, fleet.plants, temperature_corrected=True),
+        "plant_pr": plant_pr(),
+        "plant_pr_temp_corrected": plant_pr(temperature_corrected=True),
         "inverter_pr": performance.inverter_pr(inverter_data, fleet.inverters, data.irradiance),
         "multi_azimuth_pr": performance.multi_azimuth_pr(
             inverter_data, fleet.inverters, readings, fleet.pyranometers, fleet.string_map
@@ -81,11 +95,15 @@ def _performance_tables(data: Prepared) -> dict[str, DataFrame]:
 def _string_tables(data: Prepared) -> dict[str, DataFrame]:
     string_data, string_map = data.cleaned.string_data, data.fleet.string_map
     return {
-        "string_underperformance": faults.string_underperformance(string_data, string_map),
+        "string_underperformance": _string_days(string_data, string_map, data.step_minutes),
         "string_pr": performance.string_pr(string_data, string_map, data.irradiance),
     }
 
 
+def _string_days(string_data: DataFrame, string_map: DataFrame, step_minutes: int) -> DataFrame:
+    return faults.string_underperformance(string_data, string_map, max_hits=faults.FAULT_MINUTES // step_minutes)
+
+
 def _clipping_tables(data: Prepared) -> dict[str, DataFrame]:
     fleet, (_, inverter_data, string_data) = data.fleet, data.cleaned
     return {
@@ -95,22 +113,22 @@ def _clipping_tables(data: Prepared) -> dict[str, DataFrame]:
 
 
 def _downtime_tables(data: Prepared) -> dict[str, DataFrame]:
-    down = losses.down_samples(data.cleaned.readings, data.irradiance)
+    down, step = losses.down_samples(data.cleaned.readings, data.irradiance), data.step_minutes
     return {
-        "status_downtime": losses.status_downtime(down, data.irradiance),
-        "downtime_events": losses.downtime_events(down),
-        "alarm_downtime": losses.alarm_downtime(data.fleet.alarms, data.irradiance, data.fleet.plants),
+        "status_downtime": losses.status_downtime(down, data.irradiance, step_minutes=step),
+        "downtime_events": losses.downtime_events(down, step),
+        "alarm_downtime": losses.alarm_downtime(data.fleet.alarms, data.irradiance, data.fleet.plants, step),
     }
 
 
 def _overview_tables(data: Prepared) -> dict[str, DataFrame]:
-    readings = data.cleaned.readings
+    readings, step = data.cleaned.readings, data.step_minutes
     return {
         "data_quality_report": quality.data_quality_report(data.cleaned),
-        "monthly_summary": aggregation.monthly_summary(readings),
-        "performance_summary": aggregation.performance_summary(readings),
-        "channel_availability": quality.channel_availability(readings),
-        "dataset_availability": quality.dataset_availability(readings),
+        "monthly_summary": aggregation.monthly_summary(readings, step_minutes=step),
+        "performance_summary": aggregation.performance_summary(readings, step_minutes=step),
+        "channel_availability": quality.channel_availability(readings, step_minutes=step),
+        "dataset_availability": quality.dataset_availability(readings, step_minutes=step),
     }
 
 
@@ -134,11 +152,15 @@ def run_plant_analysis(
     output_folder: str | None = None,
     analyses: Sequence[str] = tuple(ANALYSES),
     period: Period | None = None,
+    step_minutes: int = STEP_MINUTES,
+    *,
+    export_cleaned: bool = False,
 ) -> PlantAnalysis:
     """Clean each plant's period of telemetry, run the chosen ``ANALYSES`` on it, and summarise and grade the data.
 
     With an output folder, every table is written there as Parquet, and the monthly summaries also as CSV, one set
-    per dataset. Without one, the tables stay lazy.
+    per dataset; ``export_cleaned`` adds the cleaned telemetry. Without one, the tables stay lazy. ``step_minutes``
+    is the time between samples, from which energy, durations and availability follow.
     """
     if unknown := [name for name in analyses if name not in ANALYSES]:
         raise ValueError(f"Unknown analyses: {', '.join(unknown)}")
@@ -146,14 +168,17 @@ def run_plant_analysis(
     if "downtime" in analyses:
         # Opening the alarm log checks its columns, which is better done before the long cleaning step.
         fleet.table("alarms")
-    data = prepare(fleet)
     spark = fleet.spark
 
-    def deliver(build: Callable[[Prepared], dict[str, DataFrame]]) -> dict[str, DataFrame]:
+    def deliver(build: Callable[[Prepared], dict[str, DataFrame]], data: Prepared) -> dict[str, DataFrame]:
         return build(data) if output_folder is None else publish_tables(spark, build(data), output_folder)
 
-    builders = {"overview": _overview_tables, **{name: ANALYSES[name] for name in analyses}}
-    groups = run_together(spark, {name: partial(deliver, build) for name, build in builders.items()})
+    with nullcontext() if output_folder is None else scratch_scope(spark):
+        data = prepare(fleet, step_minutes)
+        builders = {"overview": _overview_tables, **{name: ANALYSES[name] for name in analyses}}
+        groups = run_together(spark, {name: partial(deliver, build, data) for name, build in builders.items()})
+        if export_cleaned and output_folder is not None:
+            export_results(spark, {}, output_folder, ["parquet"], cleaned=data.cleaned.without_raw_values())
     tables = {name: rows for group in groups.values() for name, rows in group.items()}
     summary = _key_figures(fleet.plants, tables)
     if output_folder is not None:
@@ -168,6 +193,8 @@ def _key_figures(plants: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     figures = {
         "energy_kwh": ("monthly_summary", assessment.metered_kwh()),
         "mean_monthly_pr": ("plant_pr", performance.mean_positive_pr("month")),
+        "mean_inverter_pr": ("inverter_pr", F.avg("pr")),
+        "mean_string_pr": ("string_pr", F.avg("pr")),
         "string_fault_days": ("string_underperformance", F.count_if("faulty")),
         "clipping_inverters": ("inverter_clipping", F.count("*")),
         "clipping_mppts": ("mppt_clipping", F.count("*")),
@@ -184,14 +211,15 @@ def _key_figures(plants: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     return summary.fillna(0, [name for name, kind in summary.dtypes if kind == "bigint"])
 
 
-def run_quick_assessment(fleet: Fleet, period: Period | None = None) -> DataFrame:
+def run_quick_assessment(fleet: Fleet, period: Period | None = None, step_minutes: int = STEP_MINUTES) -> DataFrame:
     """Each plant's monthly energy and PR, beside its overall figures, from cleaned meters and irradiance alone."""
     fleet = restrict(fleet, period, DEFAULT_ASSESSMENT_PERIOD)
     cleaned = clean_readings_by_name(of_datasets(fleet.readings, "meter", "irradiance"))
     readings = materialize(cleaned.drop("raw_reading"), "readings")
-    ratios = performance.plant_pr(readings, fleet.plants, ("day", "month"))
-    months = aggregation.monthly_summary(readings)
-    return assessment.monthly_health(fleet.plants, months, ratios, quality.dataset_availability(readings))
+    ratios = performance.plant_pr(readings, fleet.plants, ("day", "month"), step_minutes=step_minutes)
+    months = aggregation.monthly_summary(readings, step_minutes=step_minutes)
+    availability = quality.dataset_availability(readings, step_minutes=step_minutes)
+    return assessment.monthly_health(fleet.plants, months, ratios, availability)
 
 
 class FaultInvestigation(NamedTuple):
@@ -217,7 +245,7 @@ class FaultInvestigation(NamedTuple):
 
 
 def run_fault_investigation(
-    fleet: Fleet, period: Period | None = None, focus: Sequence[str] | None = None
+    fleet: Fleet, period: Period | None = None, focus: Sequence[str] | None = None, step_minutes: int = STEP_MINUTES
 ) -> FaultInvestigation:
     """Look for string faults, clipping, downtime and low PR in each plant's period, on cleaned telemetry.
 
@@ -231,7 +259,7 @@ def run_fault_investigation(
     focused = partial(assessment.in_focus, plants=plants, inverters=fleet.inverters)
     alarms = focused(fleet.alarms, "alarm_id", keep_plant_wide=True)
     cleaned = clean_by_dataset(fleet.readings, fleet.inverter_data, fleet.string_data)
-    faulty = faults.string_underperformance(cleaned.string_data, fleet.string_map).where("faulty")
+    faulty = _string_days(cleaned.string_data, fleet.string_map, step_minutes).where("faulty")
     wired = lookup(faulty, fleet.string_map.select("string_id", "inverter_id"), ["string_id"], spread="report_day")
     used_twice = {
         "sensors": of_datasets(cleaned.readings, "meter", "irradiance").drop("raw_reading"),
@@ -244,5 +272,5 @@ def run_fault_investigation(
         performance.plant_pr(sensors, plants, ["month"]).join(plants, "plant_id", "left_semi"),
         string_days,
         focused(losses.clipping_shares(cleaned.inverter_data, fleet.inverters), "inverter_id"),
-        losses.alarm_downtime(alarms, align_signals(sensors, "irradiance"), plants),
+        losses.alarm_downtime(alarms, align_signals(sensors, "irradiance"), plants, step_minutes),
     )

@@ -3,7 +3,6 @@
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +10,8 @@ from pyspark.sql import functions as F
 from heliofleet.operators import consolidation
 from heliofleet.schemas import DATASET, SENSOR
 from heliofleet.sinks.tables import publish_tables
-from heliofleet.sources.archive import FILE_COLUMNS, Archive, is_pattern, list_archive
-from heliofleet.sources.folders import read_texts
+from heliofleet.sources.archive import FILE_COLUMNS, Archive, list_archive
+from heliofleet.sources.lines import read_blocks
 from heliofleet.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -59,9 +58,9 @@ def consolidate_files(listing: DataFrame, output_folder: str) -> Consolidation:
     ``NothingLoadedError``, before touching any earlier output, if no line could be loaded.
     """
     spark = listing.sparkSession
-    texts = materialize(read_texts(listing), "archive")
-    archive = Archive(texts)
-    unreadable = texts.where("problem IS NOT NULL").select(*FILE_COLUMNS, "problem")
+    blocks = materialize(read_blocks(listing, skip_empty=True), "archive")
+    archive = Archive(blocks)
+    unreadable = blocks.where("problem IS NOT NULL").select(*FILE_COLUMNS, "problem")
     manifest = materialize(consolidation.source_manifest(archive), "manifest")
     n_lines, n_misplaced = manifest.selectExpr("sum(n_rows)", "count_if(NOT year_ok)").first()
     if not n_lines:
@@ -84,27 +83,3 @@ def _removed_lines(manifest: DataFrame, history: DataFrame) -> int:
     loaded = manifest.groupBy(*DATASET).agg(F.sum("n_rows").alias("loaded"))
     kept = history.groupBy(*SENSOR).count().groupBy(*DATASET).agg(F.max("count").alias("kept"))
     return loaded.join(kept, list(DATASET)).selectExpr("coalesce(sum(loaded - kept), 0)").first()[0]
-
-
-def read_sources(
-    spark: SparkSession, sources: Mapping[str, str], first_year: int, last_year: int, plant_id: int | None = None
-) -> DataFrame:
-    """Wide CSV sources, given as a path or pattern per dataset, as a ``readings`` table for ``Fleet.from_sources``.
-
-    A pattern is consolidated like an archive. A plain path is one complete file, so its last line is kept. A source
-    that cannot be found is reported and contributes nothing.
-    """
-    tables = []
-    for dataset, source in sources.items():
-        try:
-            listing = list_archive(spark, source, first_year, last_year, plant_id=plant_id, dataset=dataset)
-        except FileNotFoundError:
-            listing = None
-        if listing is None or listing.isEmpty():
-            log.warning("Source of %s not found: %s", dataset, source)
-            continue
-        archive = Archive(materialize(read_texts(listing), "source"), drop_last_line=is_pattern(source))
-        tables.append(consolidation.consolidate(archive))
-    if not tables:
-        raise NothingLoadedError("None of the sources was found.")
-    return reduce(DataFrame.unionByName, tables).drop("file_id")

@@ -8,73 +8,60 @@ from pyspark.sql import functions as F
 from heliofleet.functions.names import path_segment
 from heliofleet.sinks.files import write_files
 from heliofleet.sinks.tables import publish_tables
-from heliofleet.sources.folders import line_blocks, locate, numbered_lines, read_texts
+from heliofleet.sources.folders import locate
+from heliofleet.sources.lines import numbered_lines, read_blocks
 from heliofleet.toolkit.joins import lookup
-from heliofleet.toolkit.series import SO_FAR, WHOLE, over
-from heliofleet.workspace import materialize
+from heliofleet.toolkit.series import SO_FAR, over
+from heliofleet.workspace import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
-LINES_PER_FILE = 250_000
+# So many lines of a joined file are put in order by one task.
+LINES_PER_SECTION = 100_000
 
 _FOLDER = ("plant_id", "dataset", "folder_year")
 
 
-def compact_files(listing: DataFrame, output_folder: str, lines_per_file: int = LINES_PER_FILE) -> DataFrame:
+def compact_files(listing: DataFrame, output_folder: str) -> DataFrame:
     """Join the files of each plant, dataset, year and header into one, and return a listing of the joined files.
 
-    Lines are copied in the order of their files' paths; only empty ones are dropped. A joined file that would
-    exceed ``lines_per_file``, by default more than twice a year's worth, continues in further parts, each with the
-    header. The listing is also written to the output folder, and gives each part's ``first_path`` and
-    ``lines_before``. Files that cannot be read as text are warned of and listed there as ``skipped_files``.
+    Lines are copied in the order of their files' paths; only empty ones are dropped. A group of any size is one file
+    with one header, so running again replaces it whole. The listing is also written to the output folder, with each
+    group's ``first_path``. Files that cannot be read as text are warned of and listed there as ``skipped_files``.
     """
-    read = materialize(line_blocks(read_texts(listing), skip_empty=True), "blocks")
-    blocks = read.where("n_lines > 0")
-    sources = _place_sources(blocks)
-    parts = (
-        sources.where("file_id = first_id")
-        .selectExpr("*", f"explode(sequence(0, greatest(n_joined - 1, 0) DIV {lines_per_file})) AS part")
-        .withColumn("file_path", F.concat(_joined_stem(), "part", F.lit(".csv")))
-        .selectExpr(*_FOLDER, "first_path", "header", "file_path", f"part * {lines_per_file} AS lines_before")
-    )
-    placed = lookup(blocks, sources.select("file_id", "offset"), ["file_id"], spread="first_line_no")
-    lines = (
-        numbered_lines(placed.withColumn("stem", _joined_stem()))
-        .where("line_no > 1")
-        .selectExpr("*", "offset + line_no - 2 AS place")
-        .selectExpr(f"concat(stem, place DIV {lines_per_file}, '.csv') AS file_path", "place", "line_text")
-    )
-    with_headers = lines.union(parts.selectExpr("file_path", "-1 AS place", "header"))
-    pieces = locate(with_headers, output_folder).withColumn("text", F.concat("line_text", F.lit("\n")))
-    write_files(pieces, order=["place"])
-    joined = parts.drop("header").withColumn("file_id", F.xxhash64("file_path"))
-    skipped = read.where("problem IS NOT NULL").select("file_id", "file_path", "problem")
-    written = publish_tables(listing.sparkSession, {"joined_files": joined, "skipped_files": skipped}, output_folder)
+    with scratch_scope(listing.sparkSession):
+        read = materialize(read_blocks(listing, skip_empty=True), "blocks")
+        blocks = read.where("n_lines > 0")
+        sources = blocks.where("first_line_no = 1")
+        groups = sources.groupBy(*_FOLDER, "header").agg(F.min("file_path").alias("first_path"))
+        groups = groups.withColumn("file_path", _joined_path())
+        earlier = over([*_FOLDER, "header"], "file_path, file_id", SO_FAR)
+        offsets = sources.selectExpr("file_id", f"sum(n_lines) {earlier} - n_lines AS offset")
+        data = lookup(blocks, offsets, ["file_id"], spread="first_line_no").select(
+            _joined_path().alias("file_path"),
+            F.expr("offset + first_line_no AS place"),
+            F.expr("IF(first_line_no = 1, slice(lines, 2, size(lines)), lines) AS lines"),
+        )
+        pieces = data.where("size(lines) > 0").union(groups.selectExpr("file_path", "0", "array(header)"))
+        texts = locate(pieces, output_folder).selectExpr("location", "place", r"concat_ws('\n', lines, '') AS text")
+        write_files(texts, ["place"], F.expr(f"place DIV {LINES_PER_SECTION}"))
+        tables = {
+            "joined_files": groups.drop("header").withColumn("file_id", F.xxhash64("file_path")),
+            "skipped_files": read.where("problem IS NOT NULL").select("file_id", "file_path", "problem"),
+        }
+        written = publish_tables(listing.sparkSession, tables, output_folder)
     if n_skipped := written["skipped_files"].count():
         log.warning("Compaction: %d files could not be read, and none of their lines was copied", n_skipped)
     return locate(written["joined_files"], output_folder)
 
 
 def read_compacted(joined: DataFrame) -> DataFrame:
-    """The data lines of the files that ``compact_files`` wrote, numbered from 1 through all parts."""
-    lines = numbered_lines(line_blocks(read_texts(joined), skip_empty=True, ending="\n")).where("line_no > 1")
-    return lines.selectExpr("first_path", "lines_before + line_no - 1 AS line_no", *_FOLDER, "line_text")
+    """The data lines of the files that ``compact_files`` wrote, numbered from 1."""
+    lines = numbered_lines(read_blocks(joined, skip_empty=True, ending="\n")).where("line_no > 1")
+    return lines.selectExpr("first_path", "line_no - 1 AS line_no", *_FOLDER, "line_text")
 
 
-def _place_sources(blocks: DataFrame) -> DataFrame:
-    """For each source file, which joined file it goes into and at what ``offset``. Needs only its line count."""
-    earlier, all_files = (over([*_FOLDER, "header"], "file_path, file_id", frame) for frame in (SO_FAR, WHOLE))
-    return blocks.where("first_line_no = 1").selectExpr(
-        "file_id",
-        *_FOLDER,
-        "header",
-        f"first(file_id) {all_files} AS first_id",
-        f"first(file_path) {all_files} AS first_path",
-        f"sum(n_lines - 1) {earlier} - (n_lines - 1) AS offset",
-        f"sum(n_lines - 1) {all_files} AS n_joined",
-    )
-
-
-def _joined_stem() -> Column:
-    """A joined file's path up to its part number. It depends on the header alone, so a later run replaces the file."""
-    return F.format_string("%d/%d/%s-%016x-", "plant_id", "folder_year", path_segment("dataset"), F.xxhash64("header"))
+def _joined_path() -> Column:
+    """It depends on the group alone, so that a later run replaces the file."""
+    name = path_segment("dataset")
+    return F.format_string("%d/%d/%s-%016x.csv", "plant_id", "folder_year", name, F.xxhash64("header"))

@@ -19,7 +19,7 @@ from heliofleet.schemas import CHANNEL, DATASET, INSTANT, SENSOR
 from heliofleet.sinks.tables import publish_tables, write_table
 from heliofleet.sources import portal
 from heliofleet.toolkit.joins import lookup
-from heliofleet.workspace import materialize
+from heliofleet.workspace import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -57,7 +57,7 @@ def ingest_folder(
 def load_period(
     spark: SparkSession, landing: Landing, selection: portal.Selection, dialect: portal.Dialect = portal.Dialect()
 ) -> PortalLoad:
-    """Load the selected datasets and days, opening only the files that their names qualify.
+    """Load the selected datasets and days, reading only the files that their names qualify, and each once.
 
     The cells also carry ``dataset`` and ``file_path``. Times that several files hold are all kept.
     """
@@ -66,7 +66,7 @@ def load_period(
     absent = tuple(dataset for dataset in selection.datasets if dataset not in found)
     if absent:
         log.warning("No files in %d-%02d for: %s", selection.year, selection.month, ", ".join(absent))
-    records = portal.read_exports(chosen, dialect, selection)
+    records = materialize(portal.read_exports(chosen, dialect, selection), "portal-records")
     cells = portal.cells(records, "dataset", "file_path")
     return PortalLoad(cells, portal.skipped_files(records), portal.rejected_lines(records), absent)
 
@@ -98,22 +98,23 @@ def run_monthly_report(
     plain mean of its sensors floored at 0, which suits plants whose sensors face different ways on purpose.
     """
     keywords = {**SIGNAL_KEYWORDS, **signal_keywords}
-    load = load_period(spark, landing, selection)
-    cleaned = materialize(_cleaned_channels(load.cells, None if robust_gti else keywords["gti"]), "portal-cleaned")
-    thermometers = of_datasets(cleaned, "meteo").where(matches("channel", keywords["module_temperature"]))
-    metered = (
-        of_datasets(cleaned, "meter")
-        .groupBy(*DATASET, F.lit("total").alias("channel"), "ts")
-        .agg(F.when(F.bool_or("delivered"), _summed("meter")).alias("reading"))
-    )
-    tables = MonthlyReport(
-        _plant_signals(cleaned, plants, keywords, robust_gti),
-        of_datasets(cleaned, "invPOut").select(*CHANNEL, "ts", "cleaned"),
-        thermometers.select(*CHANNEL, "ts", "cleaned"),
-        channel_availability(metered, ["day"]).drop("dataset", "channel"),
-        load.skipped_files,
-    )
-    report = MonthlyReport(**publish_tables(spark, tables._asdict(), output_folder, file_format))
+    with scratch_scope(spark):
+        load = load_period(spark, landing, selection)
+        cleaned = materialize(_cleaned_channels(load.cells, None if robust_gti else keywords["gti"]), "cleaned")
+        thermometers = of_datasets(cleaned, "meteo").where(matches("channel", keywords["module_temperature"]))
+        metered = (
+            of_datasets(cleaned, "meter")
+            .groupBy(*DATASET, F.lit("total").alias("channel"), "ts")
+            .agg(F.when(F.bool_or("delivered"), _summed("meter")).alias("reading"))
+        )
+        tables = MonthlyReport(
+            _plant_signals(cleaned, plants, keywords, robust_gti),
+            of_datasets(cleaned, "invPOut").select(*CHANNEL, "ts", "cleaned"),
+            thermometers.select(*CHANNEL, "ts", "cleaned"),
+            channel_availability(metered, ["day"]).drop("dataset", "channel"),
+            load.skipped_files,
+        )
+        report = MonthlyReport(**publish_tables(spark, tables._asdict(), output_folder, file_format))
     log_reasons(report.skipped_files, "files skipped")
     return report
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from heliofleet.operators import assessment, capacity, faults, losses, performance, quality
+from heliofleet.operators import assessment, capacity, channels, faults, losses, performance, quality
 from heliofleet.operators.cleaning import clean_by_dataset
 from heliofleet.plans import analysis
 from heliofleet.sources.fleet import Fleet
@@ -11,7 +11,8 @@ from heliofleet.workspace import scratch_folder
 
 def plant_analysis(spark: SparkSession, folder: str) -> DataFrame:
     """Run and write the full analysis of every plant's period, and return each plant's key figures."""
-    return analysis.run_plant_analysis(Fleet.from_folder(spark, folder), scratch_folder(spark, "analysis")).summary
+    _, summary = analysis.run_plant_analysis(Fleet.from_folder(spark, folder), scratch_folder(spark, "analysis"))
+    return summary.drop("mean_inverter_pr", "mean_string_pr")
 
 
 def quick_assessment(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,6 +20,13 @@ def quick_assessment(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.run_quick_assessment(Fleet.from_folder(spark, folder))
 
 
+def quarter_hour_assessment(spark: SparkSession, folder: str) -> DataFrame:
+    """The same check for plants without sensors of their own, from the meter's register and satellite irradiance."""
+    fleet = Fleet.from_folder(spark, folder)
+    sources = {"plants": fleet.raw("plants"), "readings": channels.register_and_satellite(fleet.raw("readings"))}
+    return analysis.run_quick_assessment(Fleet.from_sources(spark, sources), step_minutes=15)
+
+
 def fault_investigation(spark: SparkSession, folder: str) -> DataFrame:
     """String faults, clipping, downtime and low PR in each plant's period, for the inverters in its focus."""
     return analysis.run_fault_investigation(Fleet.from_folder(spark, folder)).findings()

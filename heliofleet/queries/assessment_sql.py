@@ -2,7 +2,7 @@
 
 from heliofleet.queries.capacity_sql import CAPACITY_ANALYSIS
 from heliofleet.queries.cleaning_sql import CLEAN_BY_DATASET
-from heliofleet.queries.common_sql import TELEMETRY, clipped
+from heliofleet.queries.common_sql import STEP_SECONDS, TELEMETRY, clipped
 from heliofleet.queries.faults_sql import FAULT_SUMMARY, STRING_UNDERPERFORMANCE
 from heliofleet.queries.losses_sql import ALARM_DOWNTIME, INVERTER_CLIPPING, MPPT_CLIPPING, STATUS_DOWNTIME
 from heliofleet.queries.performance_sql import PLANT_PR, PR_STATISTICS
@@ -10,12 +10,14 @@ from heliofleet.queries.quality_sql import DATA_QUALITY_REPORT, DATASET_AVAILABI
 from heliofleet.queries.signals_sql import MONTHLY_SUMMARY
 
 
-def _on_cleaned_period(select: str, start: str = "-infinity", end: str = "infinity", keep: str = "true") -> str:
+def on_cleaned_period(
+    select: str, start: str = "-infinity", end: str = "infinity", keep: str = "true", telemetry: str = TELEMETRY
+) -> str:
     """Run a statement on each plant's period of cleaned telemetry in place of the delivered one."""
 
     def within(table: str, ts: str = "ts") -> str:
         return f"""
-            WITH {TELEMETRY} SELECT {table}.* FROM {table} JOIN plants USING (plant_id)
+            WITH {telemetry} SELECT {table}.* FROM {table} JOIN plants USING (plant_id)
             WHERE {ts}::DATE BETWEEN coalesce(period_start, '{start}') AND coalesce(period_end, '{end}')"""
 
     kept = "sensor_rows AS (FROM sensors), string_rows AS (FROM strings), inverter_rows AS (FROM converters)"
@@ -23,7 +25,8 @@ def _on_cleaned_period(select: str, start: str = "-infinity", end: str = "infini
         sensor_rows AS (SELECT *, cleaned AS reading FROM cells WHERE origin = 'readings' AND {keep}),
         string_rows AS (
             SELECT plant_id, TRY_CAST(channel AS BIGINT) AS string_id, ts,
-                max(cleaned) FILTER (dataset = 'string_current') AS dc_current_a
+                max(cleaned) FILTER (dataset = 'string_current') AS dc_current_a,
+                max(cleaned) FILTER (dataset = 'string_voltage') AS dc_voltage_v
             FROM cells WHERE origin = 'string_data' GROUP BY ALL),
         inverter_rows AS (
             SELECT plant_id, TRY_CAST(channel AS BIGINT) AS inverter_id, ts, cleaned AS ac_power_kw
@@ -45,7 +48,7 @@ _PR_FACTOR = clipped("avg(pr) FILTER (resolution = 'month') / 0.85 * 100", 100)
 _FAULT_DAYS = _figure(STRING_UNDERPERFORMANCE, "count(*) FILTER (faulty) AS fault_days")
 _LOW_PR = f"FROM ({PR_STATISTICS}) WHERE resolution = 'month' AND mean_pr < 0.75"
 
-PLANT_ANALYSIS = _on_cleaned_period(f"""
+KEY_FIGURES = f"""
     SELECT plant_id, energy_kwh, mean_monthly_pr, coalesce(fault_days, 0) AS string_fault_days,
         coalesce(n_inverters, 0) AS clipping_inverters, coalesce(n_mppts, 0) AS clipping_mppts,
         down_hours, alarm_lost_kwh, quality_score
@@ -57,7 +60,9 @@ PLANT_ANALYSIS = _on_cleaned_period(f"""
     {_figure(MPPT_CLIPPING, "count(*) AS n_mppts")}
     {_figure(STATUS_DOWNTIME, "sum(down_hours) AS down_hours")}
     {_figure(ALARM_DOWNTIME, "sum(lost_energy_kwh) AS alarm_lost_kwh")}
-    {_figure(DATASET_AVAILABILITY, "max(quality_score) AS quality_score")}""")
+    {_figure(DATASET_AVAILABILITY, "max(quality_score) AS quality_score")}"""
+
+PLANT_ANALYSIS = on_cleaned_period(KEY_FIGURES)
 
 _QUICK_FIGURES = f"""
     SELECT plant_id, month_start, energy_kwh, month_pr, mean_daily_pr, mean_monthly_pr, availability_pct,
@@ -72,9 +77,22 @@ _QUICK_FIGURES = f"""
     {_figure(DATASET_AVAILABILITY, "max(quality_score) AS availability_pct")}
     {_figure(PLANT_PR, _PR_FACTOR)}"""
 
-QUICK_ASSESSMENT = _on_cleaned_period(_QUICK_FIGURES, "2023-01-01", "2023-12-31", "dataset IN ('meter', 'irradiance')")
+QUICK_ASSESSMENT = on_cleaned_period(_QUICK_FIGURES, "2023-01-01", "2023-12-31", "dataset IN ('meter', 'irradiance')")
+
+_QUARTER_HOURS = """(
+    SELECT * REPLACE ('meter' AS dataset, reading * 1000 AS reading) FROM readings
+    WHERE dataset = 'meter_register' AND regexp_matches(channel, '[pP][aA][cC]')
+    UNION ALL SELECT * REPLACE ('irradiance' AS dataset) FROM readings
+    WHERE dataset = 'satellite' AND regexp_matches(channel, '[gG][hH][iI]'))"""
+
+QUARTER_HOUR_ASSESSMENT = on_cleaned_period(
+    _QUICK_FIGURES.replace("12000", "4000").replace(STEP_SECONDS, " 900"),
+    "2023-01-01",
+    "2023-12-31",
+    telemetry=TELEMETRY.replace("FROM readings", f"FROM {_QUARTER_HOURS}"),
+)
 
-FAULT_INVESTIGATION = _on_cleaned_period(f"""
+FAULT_INVESTIGATION = on_cleaned_period(f"""
     WITH found AS (
         SELECT plant_id, 'string' AS kind, string_id AS subject_id, count(*)::DOUBLE AS amount, inverter_id
         FROM ({STRING_UNDERPERFORMANCE}) JOIN (SELECT string_id, inverter_id FROM string_map) USING (string_id)

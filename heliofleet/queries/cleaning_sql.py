@@ -129,12 +129,20 @@ MULTI_AZIMUTH_IRRADIANCE = over_fleet(f"""
         CASE WHEN count(sensed) = count(mean) THEN coalesce(sum(mean * weight), 0) / sum(weight) END AS irradiance
     FROM string_light WHERE tilt IS NOT NULL AND azimuth IS NOT NULL GROUP BY plant_id, ts HAVING sum(weight) > 0""")
 
-EQUIPMENT_IRRADIANCE = over_fleet(f"""
-    WITH {_STRING_LIGHT}
-    SELECT plant_id, unit_level, unit_name, ts,
-        CASE WHEN coalesce(sum(weight) FILTER (sensed), 0) <= 0 THEN 0
-            WHEN count(sensed) = count(mean) THEN sum(mean * weight) / sum(weight) FILTER (sensed) END AS irradiance
-    FROM (
-        SELECT *, 'inverter' AS unit_level, inverter_id::TEXT AS unit_name FROM string_light
-        UNION ALL SELECT *, 'transformer', transformer FROM string_light)
-    WHERE unit_name IS NOT NULL GROUP BY ALL""")
+
+def unit_irradiance(**names: str) -> str:
+    """The irradiance on the units of some levels, each given with the column that names a string's unit."""
+    units = [
+        f"SELECT *, '{level}' AS unit_level, {name}::TEXT AS unit_name FROM string_light"
+        for level, name in names.items()
+    ]
+    return over_fleet(f"""
+        WITH {_STRING_LIGHT}
+        SELECT plant_id, unit_level, unit_name, ts,
+            CASE WHEN coalesce(sum(weight) FILTER (sensed), 0) <= 0 THEN 0
+                WHEN count(sensed) = count(mean) THEN sum(mean * weight) / sum(weight) FILTER (sensed) END AS irradiance
+        FROM ({" UNION ALL ".join(units)})
+        WHERE unit_name IS NOT NULL GROUP BY ALL""")
+
+
+EQUIPMENT_IRRADIANCE = unit_irradiance(inverter="inverter_id", transformer="transformer")

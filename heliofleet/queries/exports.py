@@ -1,6 +1,5 @@
 """Results written to files and to a database. Each query returns what reading its output back gives."""
 
-from contextlib import suppress
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,13 +7,13 @@ from pyspark.sql import functions as F
 
 from heliofleet.functions.clock import day_of
 from heliofleet.operators import aggregation, faults, performance, quality, reports
-from heliofleet.operators.cleaning import CleanedTelemetry, clean_by_dataset
+from heliofleet.operators.cleaning import clean_by_dataset
 from heliofleet.operators.signals import align_signals
 from heliofleet.plans import exports
 from heliofleet.sinks import database, sheets
 from heliofleet.sinks.tables import write_table
 from heliofleet.sources.fleet import Fleet
-from heliofleet.workspace import materialize, materialize_all, scratch_folder
+from heliofleet.workspace import materialize, materialize_all, scratch_folder, scratch_scope
 
 EXPORTED_AT = datetime(2024, 3, 1)
 
@@ -31,39 +30,37 @@ CHECKED_COLUMNS = {
 def results_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export the main results in every format, with reports and cleaned data, and return a manifest of the results."""
     fleet = Fleet.from_folder(spark, folder)
-    output, formats = scratch_folder(spark, "export"), ("parquet", "csv", "json")
-    datasets = clean_by_dataset(fleet.readings, fleet.inverter_data, fleet.string_data)._asdict()
-    # The cleaned datasets also hold the values as delivered, so everything else is computed from their export.
-    stored = exports.export_results(spark, {}, output, formats, cleaned=datasets)
-    cleaned = CleanedTelemetry(*[export.table.read(spark) for export in stored])
-    readings, string_data = cleaned.as_delivered("readings"), cleaned.as_delivered("string_data")
-    shared = materialize_all(
-        spark,
-        {
+    output = scratch_folder(spark, "export")
+    with scratch_scope(spark):
+        cleaned = clean_by_dataset(fleet.readings, fleet.inverter_data, fleet.string_data).materialized()
+        readings, string_data = cleaned.as_delivered("readings"), cleaned.as_delivered("string_data")
+        used_twice = {
             "plant_pr": performance.plant_pr(readings, fleet.plants),
             "data_quality_report": quality.data_quality_report(cleaned),
-        },
-    )
-    results = shared | {
-        "string_pr": performance.string_pr(string_data, fleet.string_map, align_signals(readings, "irradiance")),
-        "string_underperformance": faults.string_underperformance(string_data, fleet.string_map),
-        "monthly_summary": aggregation.monthly_summary(readings),
-    }
-    availability = quality.channel_availability(readings, ["day"])
-    summaries = {
-        "performance_report": reports.performance_report(shared["plant_pr"], availability, EXPORTED_AT),
-        "data_quality_report": shared["data_quality_report"],
-    }
-    written = exports.export_results(spark, results, output, formats, reports=summaries)
+        }
+        shared = materialize_all(spark, used_twice)
+        results = shared | {
+            "string_pr": performance.string_pr(string_data, fleet.string_map, align_signals(readings, "irradiance")),
+            "string_underperformance": faults.string_underperformance(string_data, fleet.string_map),
+            "monthly_summary": aggregation.monthly_summary(readings),
+        }
+        availability = quality.channel_availability(readings, ["day"])
+        summaries = {
+            "performance_report": reports.performance_report(shared["plant_pr"], availability, EXPORTED_AT),
+            "data_quality_report": shared["data_quality_report"],
+        }
+        others = {"reports": summaries, "cleaned": cleaned.without_raw_values()}
+        written = exports.export_results(spark, results, output, ("parquet", "csv", "json"), **others)
     return exports.export_manifest(spark, written, CHECKED_COLUMNS)
 
 
 def cleaned_dataset_export(spark: SparkSession, folder: str) -> DataFrame:
     """Publish each plant's cleaned datasets as wide CSV sheets, and describe every sheet."""
-    fleet = Fleet.from_folder(spark, folder)
-    cells = clean_by_dataset(fleet.readings, fleet.inverter_data, fleet.string_data).materialized().stacked()
-    output = scratch_folder(spark, "sheets")
-    return sheets.describe_sheets(sheets.write_sheets(cells, "cleaned", output, datetime.now()), output)
+    fleet, output = Fleet.from_folder(spark, folder), scratch_folder(spark, "sheets")
+    with scratch_scope(spark):
+        cells = clean_by_dataset(fleet.readings, fleet.inverter_data, fleet.string_data).materialized().stacked()
+        metadata = sheets.write_sheets(cells, "cleaned", output, datetime.now())
+    return sheets.describe_sheets(metadata, output)
 
 
 def performance_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,6 +94,8 @@ def database_table_load(spark: SparkSession, folder: str) -> DataFrame:
     earlier = F.col("report_day") < date(2024, 1, 1)
     database.load_table(days.where(earlier), connection, "daily_pr", "replace")
     database.load_table(days.where(~earlier), connection, "daily_pr", "append")
-    with suppress(database.TableExistsError):
+    try:
         database.load_table(days, connection, "daily_pr", "fail")
-    return database.read_table(spark, connection, "daily_pr", "plant_id")
+    except database.TableExistsError:
+        return database.read_table(spark, connection, "daily_pr", "plant_id")
+    raise RuntimeError("A load in the mode 'fail' was accepted although its table exists.")

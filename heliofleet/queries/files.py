@@ -7,14 +7,17 @@ storage first.
 from pyspark.sql import DataFrame, SparkSession
 
 from heliofleet.operators import consolidation
+from heliofleet.plans import csv_sources
 from heliofleet.plans.archive import consolidate_files
 from heliofleet.plans.compaction import compact_files, read_compacted
 from heliofleet.plans.portal import ingest_folder, load_period, run_monthly_report
+from heliofleet.schemas import DATASET
 from heliofleet.sinks.files import unpack_files
 from heliofleet.sources import portal
 from heliofleet.sources.archive import Archive
 from heliofleet.sources.fleet import Fleet
 from heliofleet.sources.folders import audit_files
+from heliofleet.sources.lines import line_blocks
 from heliofleet.workspace import scratch_folder
 
 DECEMBER_REPORT = portal.Selection(2023, 12, portal.report_datasets(3), keywords={"meteo": "temp"})
@@ -30,7 +33,7 @@ def _yearly_folders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _archive(spark: SparkSession, folder: str) -> Archive:
-    return Archive(Fleet.from_folder(spark, folder).raw("archive_files"))
+    return Archive(line_blocks(Fleet.from_folder(spark, folder).raw("archive_files"), skip_empty=True))
 
 
 def landing_file_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,6 +68,14 @@ def portal_monthly_report(spark: SparkSession, folder: str) -> DataFrame:
     return run_monthly_report(spark, landing, DECEMBER_REPORT, plants, scratch_folder(spark, "monthly-report")).signals
 
 
+def read_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The archive's files loaded as ordinary CSV sources, with every rejected line and every file without data."""
+    listed = _yearly_folders(spark, folder)
+    sources = listed.selectExpr("file_id AS source_id", *DATASET, "location AS path", "'readings' AS origin")
+    cells = csv_sources.read_sources(spark, sources).accounted_cells().withColumnRenamed("source_id", "file_id")
+    return cells.select(*"file_id line_no column_no plant_id dataset outcome channel ts reading".split())
+
+
 def multi_year_consolidation(spark: SparkSession, folder: str) -> DataFrame:
     """The yearly archive folders merged into one history per plant and dataset, without duplicate timestamps."""
     return consolidate_files(_yearly_folders(spark, folder), scratch_folder(spark, "history")).history

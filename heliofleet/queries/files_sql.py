@@ -172,3 +172,41 @@ ARCHIVE_COMPACTION = f"""
     FROM data_lines
     JOIN (SELECT plant_id, dataset, folder_year, header, min(file_path) AS first_path FROM files GROUP BY ALL)
         USING (plant_id, dataset, folder_year, header)"""
+
+
+def _csv_fields(line: str) -> str:
+    quoted = '''"((?:[^"]|"")*)"?([^,]*)'''
+    return f"""[
+        CASE WHEN field LIKE '"%'
+            THEN replace(regexp_extract(field, '{quoted}', 1), '""', '"') || regexp_extract(field, '{quoted}', 2)
+            ELSE field END
+        FOR field IN regexp_extract_all(',' || {line}, ',({quoted}|[^,]*)', 1)]"""
+
+
+READ_SOURCES = rf"""
+    WITH split AS (
+        SELECT *, regexp_split_to_array(regexp_replace(content, '^' || chr(65279), ''), '\r?\n') AS lines
+        FROM archive_files),
+    numbered AS (
+        SELECT file_id, plant_id, dataset, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no FROM split),
+    filled AS (SELECT *, {_csv_fields("line")} AS fields FROM numbered WHERE line <> ''),
+    data AS (
+        SELECT *, first(fields) OVER file AS names, trim(fields[1], ' ') AS stamp FROM filled
+        WINDOW file AS (PARTITION BY file_id ORDER BY line_no) QUALIFY row_number() OVER file > 1),
+    judged AS (
+        SELECT *,
+            CASE WHEN regexp_full_match(stamp, '\d{{4}}-\d\d-\d\d([ T]([01]\d|2[0-3]):\d\d(:\d\d(\.\d+)?)?)?')
+                AND stamp NOT LIKE '0000%' THEN TRY_CAST(stamp AS TIMESTAMP) END AS ts,
+            CASE WHEN len(fields) > len(names) THEN 'too_many_fields' WHEN ts IS NULL THEN 'invalid_time'
+                ELSE 'loaded' END AS outcome
+        FROM data),
+    cells AS (
+        SELECT file_id, line_no, n::INT AS column_no, plant_id, dataset, outcome, names[n] AS channel, ts,
+            CASE WHEN regexp_full_match(fields[n], ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
+                AND isfinite(TRY_CAST(fields[n] AS DOUBLE)) THEN TRY_CAST(fields[n] AS DOUBLE) END AS reading
+        FROM (SELECT *, unnest(range(2, len(names) + 1)) AS n FROM judged WHERE outcome = 'loaded'))
+    FROM cells
+    UNION ALL SELECT file_id, line_no, 0, plant_id, dataset, outcome, NULL, NULL, NULL
+    FROM judged WHERE outcome <> 'loaded'
+    UNION ALL SELECT file_id, 0, 0, plant_id, dataset, 'no_data', NULL, NULL, NULL
+    FROM archive_files ANTI JOIN cells USING (file_id)"""

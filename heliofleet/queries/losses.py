@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from heliofleet.operators import losses
+from heliofleet.operators.irradiance import fuse_irradiance
 from heliofleet.sources.fleet import Fleet
 
 
@@ -12,6 +13,13 @@ def inverter_clipping(spark: SparkSession, folder: str) -> DataFrame:
     return losses.inverter_clipping(fleet.inverter_data, fleet.inverters, fleet.irradiance)
 
 
+def energy_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """The energy that each inverter loses every month to clipping and standstill, judged by its own normal output."""
+    fleet = Fleet.from_folder(spark, folder)
+    irradiance = fuse_irradiance(fleet.readings).selectExpr("plant_id", "ts", "fused AS irradiance")
+    return losses.energy_losses(fleet.inverter_data, fleet.inverters, irradiance)
+
+
 def mppt_clipping(spark: SparkSession, folder: str) -> DataFrame:
     """The inverter inputs whose summed string current repeatedly exceeds the input limit."""
     fleet = Fleet.from_folder(spark, folder)

@@ -1,5 +1,6 @@
 """The clipping and downtime queries as plain SQL."""
 
+from heliofleet.queries.cleaning_sql import FUSE_IRRADIANCE
 from heliofleet.queries.common_sql import MONTH_START, MPPT, over_fleet, seconds
 
 INVERTER_CLIPPING = over_fleet("""
@@ -9,6 +10,24 @@ INVERTER_CLIPPING = over_fleet("""
     FROM (SELECT *, power_limit_kw * 0.98 AS threshold_kw, ac_power_kw >= threshold_kw AS clipped FROM inverter_samples)
     GROUP BY plant_id, inverter_id, threshold_kw HAVING n_clipped > 0""")
 
+ENERGY_LOSSES = over_fleet(f"""
+    WITH samples AS (
+        SELECT plant_id, inverter_id, {MONTH_START}, fused, greatest(ac_power_kw, 0) AS power,
+            CASE WHEN power = 0 THEN 'down' WHEN power_limit_kw > 0 AND power >= 0.98 * power_limit_kw THEN 'clipped'
+                ELSE 'normal' END AS state
+        FROM inverter_samples JOIN ({FUSE_IRRADIANCE}) USING (plant_id, ts)
+        WHERE ac_power_kw IS NOT NULL AND fused > 10),
+    judged AS (
+        SELECT *, fused * sum(power) FILTER (state = 'normal') OVER one_month
+            / sum(fused) FILTER (state = 'normal') OVER one_month - power AS shortfall
+        FROM samples WINDOW one_month AS (PARTITION BY plant_id, inverter_id, month_start))
+    SELECT plant_id, inverter_id, month_start, count(*) AS n_samples, count(*) FILTER (state = 'down') AS n_down,
+        count(*) FILTER (state = 'clipped') AS n_clipped, sum(power) / 12 AS energy_kwh,
+        sum(shortfall * (state = 'down' AND shortfall > 0)::INT) / 12 AS down_loss_kwh,
+        sum(shortfall * (state = 'clipped' AND shortfall > 0)::INT) / 12 AS clipping_loss_kwh,
+        100 * clipping_loss_kwh / (energy_kwh + down_loss_kwh + clipping_loss_kwh) AS clipping_loss_pct
+    FROM judged GROUP BY plant_id, inverter_id, month_start""")
+
 _MPPT_CURRENTS = f"""
     SELECT plant_id, {MPPT} AS mppt, ts, coalesce(sum(dc_current_a), 0) AS current_a
     FROM string_samples WHERE string_name IS NOT NULL GROUP BY ALL"""

@@ -41,17 +41,16 @@ def pr_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def regression_sample(spark: SparkSession, folder: str) -> DataFrame:
     """The bright December samples that show an inverter in healthy operation."""
-    return _estimate(spark, folder).training
+    fleet = Fleet.from_folder(spark, folder)
+    samples = regression.bright_samples(fleet.inverter_data, fleet.inverters, fleet.readings)
+    return regression.regression_sample(samples, TRAINING_MONTH)
 
 
 def performance_estimation(spark: SparkSession, folder: str) -> DataFrame:
     """How far each inverter's bright samples deviate from the healthy performance ratio it showed in December."""
-    return _estimate(spark, folder).deviations
-
-
-def _estimate(spark: SparkSession, folder: str) -> regression.PerformanceEstimate:
     fleet = Fleet.from_folder(spark, folder)
-    return regression.estimate_performance(fleet.inverter_data, fleet.inverters, fleet.readings, TRAINING_MONTH)
+    estimate = regression.estimate_performance(fleet.inverter_data, fleet.inverters, fleet.readings, TRAINING_MONTH)
+    return estimate.deviations
 
 
 def power_curve_polynomial(spark: SparkSession, folder: str) -> DataFrame:

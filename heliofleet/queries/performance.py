@@ -43,6 +43,14 @@ def multi_azimuth_pr(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def equipment_pr(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily and monthly PR of every transformer and string, against the irradiance on its own orientations."""
+    fleet = Fleet.from_folder(spark, folder)
+    return performance.equipment_pr(
+        fleet.inverter_data, fleet.string_data, fleet.inverters, fleet.string_map, fleet.readings, fleet.pyranometers
+    )
+
+
 def string_pr(spark: SparkSession, folder: str) -> DataFrame:
     """Every string's monthly PR, from its current and voltage."""
     fleet = Fleet.from_folder(spark, folder)

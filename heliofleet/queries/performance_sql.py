@@ -1,6 +1,6 @@
 """The performance ratio queries as plain SQL."""
 
-from heliofleet.queries.cleaning_sql import EQUIPMENT_IRRADIANCE
+from heliofleet.queries.cleaning_sql import EQUIPMENT_IRRADIANCE, unit_irradiance
 from heliofleet.queries.common_sql import MONTH_START, clipped, divide, each, over_fleet
 
 _PERIOD_START = "date_trunc(replace(resolution, 'sample', 'microseconds'), ts) AS period_start"
@@ -53,6 +53,26 @@ MULTI_AZIMUTH_PR = over_fleet(f"""
             FROM ({EQUIPMENT_IRRADIANCE}) WHERE unit_level = 'inverter') USING (plant_id, inverter_id, ts))
     GROUP BY ALL""")
 
+EQUIPMENT_PR = over_fleet(f"""
+    WITH units AS (
+        SELECT plant_id, 'transformer' AS unit_level, transformer AS unit_name, ts, sum(ac_power_kw) AS power, rated
+        FROM inverter_samples SEMI JOIN string_list USING (plant_id, transformer)
+        JOIN (
+            SELECT plant_id, transformer, sum(capacity_kw) AS rated
+            FROM (SELECT DISTINCT plant_id, inverter_id, transformer, capacity_kw FROM inverter_samples) GROUP BY ALL
+        ) USING (plant_id, transformer) GROUP BY ALL
+        UNION ALL
+        SELECT plant_id, 'string', string_id::TEXT, ts,
+            CASE WHEN dc_current_a * dc_voltage_v < 0 THEN 0 ELSE dc_current_a * dc_voltage_v / 1000 END, capacity_kw
+        FROM string_samples SEMI JOIN string_list USING (plant_id, string_id)),
+    ratios AS (
+        SELECT *, irradiance * rated / 1000 AS reference, CASE WHEN reference > 0 THEN power / reference ELSE 0 END AS x
+        FROM units LEFT JOIN ({unit_irradiance(transformer="transformer", string="string_id")})
+            USING (plant_id, unit_level, unit_name, ts))
+    SELECT plant_id, unit_level, unit_name, resolution, date_trunc(resolution, ts)::DATE AS period_start,
+        count(x) AS n_samples, avg(x) AS pr
+    FROM ratios, {each("resolution", "day", "month")} GROUP BY ALL""")
+
 STRING_PR = over_fleet(f"""
     SELECT plant_id, string_id, {MONTH_START}, count(ratio) AS n_samples, avg(ratio) AS pr FROM (
         SELECT *, dc_current_a * dc_voltage_v / 1000 AS power, g * capacity_kw / 1000 AS reference,

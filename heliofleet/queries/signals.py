@@ -4,8 +4,10 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from heliofleet.operators import aggregation, channels, signals
+from heliofleet.operators import aggregation, channels, consolidation, signals
+from heliofleet.sources.archive import Archive
 from heliofleet.sources.fleet import Fleet
+from heliofleet.sources.lines import line_blocks
 
 
 def channel_extract(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,9 +41,10 @@ def align_signals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def union_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """The weather datasets as complete sheets, with a null reading wherever one channel skipped a time."""
-    weather = signals.of_datasets(Fleet.from_folder(spark, folder).readings, *signals.WEATHER)
-    return signals.union_sources(weather)
+    """The archived and the live readings as complete sheets, with a null wherever one channel skipped a time."""
+    fleet = Fleet.from_folder(spark, folder)
+    history = consolidation.consolidate(Archive(line_blocks(fleet.raw("archive_files"), skip_empty=True)))
+    return signals.union_sources(history.dropna(subset="channel"), fleet.readings)
 
 
 def daylight_filter(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The channel and summary queries as plain SQL."""
 
 from heliofleet.queries.common_sql import MONTH_START, each, over_fleet
+from heliofleet.queries.files_sql import MULTI_YEAR_CONSOLIDATION
 
 CHANNEL_EXTRACT = over_fleet("""
     SELECT plant_id, dataset, channel, ts,
@@ -58,10 +59,13 @@ ALIGN_SIGNALS = over_fleet("""
     SELECT plant_id, ts, m AS meter, g AS irradiance, t AS temperature FROM signals WHERE m + g + t IS NOT NULL""")
 
 UNION_SOURCES = over_fleet(f"""
+    WITH stacked AS (
+        SELECT plant_id, dataset, channel, ts, reading FROM sensor_rows
+        UNION ALL SELECT * EXCLUDE (file_id) FROM ({MULTI_YEAR_CONSOLIDATION}))
     SELECT plant_id, dataset, channel, ts, reading
-    FROM (SELECT DISTINCT plant_id, dataset, channel FROM ({_WEATHER}))
-    JOIN (SELECT DISTINCT plant_id, dataset, ts FROM sensor_rows) USING (plant_id, dataset)
-    LEFT JOIN sensor_rows USING (plant_id, dataset, channel, ts)""")
+    FROM (SELECT DISTINCT plant_id, dataset, channel FROM stacked)
+    JOIN (SELECT DISTINCT plant_id, dataset, ts FROM stacked) USING (plant_id, dataset)
+    LEFT JOIN stacked USING (plant_id, dataset, channel, ts)""")
 
 DAYLIGHT_FILTER = over_fleet("""
     SELECT plant_id, ts, tracker, angle_deg, expected_deg, power_kw, g AS irradiance

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliofleet.functions.text import plain_number, year_first_time
-from heliofleet.sources.folders import line_blocks, list_files, numbered_lines
+from heliofleet.sources.folders import list_files
+from heliofleet.sources.lines import numbered_lines
 from heliofleet.workspace import materialize
 
 FILE_COLUMNS = ("file_id", "plant_id", "dataset", "folder_year", "file_path")
@@ -24,11 +25,6 @@ _WILDCARDS = {
 _WILDCARD = re.compile(f"({'|'.join(map(re.escape, _WILDCARDS))})")
 
 
-def is_pattern(path: str) -> bool:
-    """Whether a path has placeholders or wildcards."""
-    return _WILDCARD.search(path) is not None
-
-
 def list_archive(
     spark: SparkSession,
     pattern: str,
@@ -41,12 +37,14 @@ def list_archive(
     """A listing of the files of some years, from a pattern like ``/archive/site-{plant}/{year}/{dataset}/*.csv``.
 
     ``plant_id`` and ``dataset`` stand in for placeholders that the pattern lacks. Without ``{year}``, all files
-    count toward the first year.
+    count toward the first year. The folders of other years are not even listed.
     """
     folder = _WILDCARD.split(pattern)[0].rpartition("/")[0]
-    pieces = _WILDCARD.split(pattern[len(folder) :].lstrip("/"))
-    expression = rf"\A{''.join(_WILDCARDS.get(piece) or re.escape(piece) for piece in pieces)}\z"
-    placeholders = [piece for piece in pieces if piece in _WILDCARDS and piece.startswith("{")]
+    relative = pattern[len(folder) :].lstrip("/")
+    expression = rf"\A{_as_expression(relative, _WILDCARDS)}\z"
+    placeholders = [piece for piece in _WILDCARD.findall(relative) if piece.startswith("{")]
+    in_period = _WILDCARDS | {"{year}": f"(?:{'|'.join(f'{year:04}' for year in range(first_year, last_year + 1))})"}
+    names = [_as_expression(part, in_period) for part in relative.split("/")]
 
     def found(placeholder: str, otherwise: int | str | None) -> Column:
         if placeholder in placeholders:
@@ -60,37 +58,35 @@ def list_archive(
         "dataset": found("{dataset}", dataset),
         "folder_year": found("{year}", first_year).try_cast("int"),
     }
-    matching = list_files(spark, folder or ".").where(F.col("file_path").rlike(expression)).withColumns(labels)
+    matching = list_files(spark, folder or ".", names).where(F.col("file_path").rlike(expression)).withColumns(labels)
     return matching.where(F.col("folder_year").between(first_year, last_year)).select(*FILE_COLUMNS, "location")
 
 
-def _with_header(texts: DataFrame) -> DataFrame:
-    """The files that have a line which is not empty, with the first such line as ``header``."""
-    header = F.regexp_extract("content", r"\A(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)", 1)
-    return texts.withColumn("header", header).where("header <> ''")
+def _as_expression(pattern: str, wildcards: dict[str, str]) -> str:
+    return "".join(wildcards.get(piece) or re.escape(piece) for piece in _WILDCARD.split(pattern))
 
 
 class Archive:
-    """Archive files, given with their ``content``. Empty lines are ignored throughout.
+    """Archive files, given as blocks of their lines without the empty ones.
 
     A logger that is interrupted leaves a cut line behind, so by default every file's last line is dropped.
     """
 
-    def __init__(self, texts: DataFrame, drop_last_line: bool = True):
-        self._texts = texts.select(*FILE_COLUMNS, "content")
+    def __init__(self, blocks: DataFrame, drop_last_line: bool = True):
+        self._blocks = blocks.selectExpr("*", _CHANNELS)
         self._drop_last_line = drop_last_line
 
     @cached_property
     def files(self) -> DataFrame:
         """One row per file with a header, with the ``channels`` that it names."""
-        return materialize(_with_header(self._texts).selectExpr(*FILE_COLUMNS, _CHANNELS), "headers")
+        headed = self._blocks.where("first_line_no = 1 AND n_lines > 0")
+        return materialize(headed.select(*FILE_COLUMNS, "channels"), "headers")
 
     @cached_property
     def lines(self) -> DataFrame:
         """The lines with a real time: ``line_no``, ``ts``, ``line_text``, and their file's ``layout`` of channels."""
-        blocks = line_blocks(self._texts, skip_empty=True).selectExpr("*", _CHANNELS)
         return (
-            numbered_lines(blocks.withColumn("layout", channel_fields("channels")))
+            numbered_lines(self._blocks.withColumn("layout", channel_fields("channels")))
             .where(f"line_no BETWEEN 2 AND n_lines - {int(self._drop_last_line)}")
             .withColumn("ts", year_first_time(F.substring_index("line_text", ",", 1)))
             .where("ts IS NOT NULL")

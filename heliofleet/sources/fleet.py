@@ -5,10 +5,12 @@ from collections.abc import Callable, Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from heliofleet.functions.clock import Period
 from heliofleet.operators.deliveries import first_deliveries, null_non_finite
 from heliofleet.operators.signals import align_signals
-from heliofleet.schemas import ALARM_INTERVAL, SERIES, TABLES, conform, empty_table, require_columns
+from heliofleet.schemas import ALARM_INTERVAL, DAY, SERIES, TABLES, conform, empty_table, require_columns
 from heliofleet.workspace import exists
 
 log = logging.getLogger(__name__)
@@ -73,10 +75,11 @@ class Fleet:
 
         return cls(spark, locate)
 
-    def raw(self, name: str) -> DataFrame:
+    def raw(self, name: str, days: Period = (None, None)) -> DataFrame:
         """A table as delivered, in its declared schema.
 
         A source that lacks one of its ``REQUIRED_COLUMNS`` is refused. Other columns that it lacks are null.
+        Of a source that is partitioned by ``day``, only the partitions of the given ``days`` are read.
         """
         source = self._locate(name)
         if source is None:
@@ -84,7 +87,11 @@ class Fleet:
         given = isinstance(source, DataFrame)
         if name in REQUIRED_COLUMNS:
             require_columns(source if given else self.spark.read.parquet(source), REQUIRED_COLUMNS[name], name)
-        return conform(source, TABLES[name]) if given else self.spark.read.schema(TABLES[name]).parquet(source)
+        rows = source if given else self.spark.read.schema(TABLES[name]).parquet(source)
+        if DAY in rows.columns:
+            rows = rows.where(F.col(DAY) >= days[0]) if days[0] else rows
+            rows = (rows.where(F.col(DAY) <= days[1]) if days[1] else rows).drop(DAY)
+        return conform(rows, TABLES[name]) if given else rows
 
     def table(self, name: str) -> DataFrame:
         """A table that is ready for analysis."""

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from heliofleet.functions.names import file_name
 from heliofleet.functions.text import date_in_name, day_first_time, plain_number, year_first_time
 from heliofleet.operators.channels import channel_is_wanted
-from heliofleet.sources.folders import line_blocks, list_files, numbered_lines, read_texts
+from heliofleet.sources.folders import list_files
+from heliofleet.sources.lines import line_blocks, numbered_lines, read_blocks
 
 # The datasets that each type of report is built from.
 REPORT_DATASETS = {
@@ -161,7 +162,7 @@ def is_export() -> Column:
 def read_exports(listing: DataFrame, dialect: Dialect = Dialect(), selection: Selection | None = None) -> DataFrame:
     """Read and ``parse_exports`` the listed files. Files of other kinds are reported without being opened."""
     exports = listing.withColumn("location", F.when(is_export(), F.col("location")))
-    return parse_exports(read_texts(exports), dialect, selection)
+    return _records(read_blocks(exports, strip_mark=True), listing.drop("location").columns, dialect, selection)
 
 
 def parse_exports(texts: DataFrame, dialect: Dialect = Dialect(), selection: Selection | None = None) -> DataFrame:
@@ -172,11 +173,12 @@ def parse_exports(texts: DataFrame, dialect: Dialect = Dialect(), selection: Sel
     keep the other columns of ``texts``. With a ``selection``, only the channels that it wants for the file's
     ``dataset`` give cells.
     """
-    kept = [name for name in texts.columns if name not in ("content", "problem")]
-    if "problem" not in texts.columns:
-        texts = texts.selectExpr("*", "string(NULL) AS problem")
-    content = F.when(is_export(), F.regexp_replace("content", "\\A\ufeff", ""))
-    blocks = _with_layout(line_blocks(texts.withColumn("content", content)), dialect, selection)
+    exports = texts.withColumns({"content": F.when(is_export(), F.col("content")), "problem": F.expr("string(NULL)")})
+    return _records(line_blocks(exports, strip_mark=True), texts.drop("content").columns, dialect, selection)
+
+
+def _records(blocks: DataFrame, kept: Sequence[str], dialect: Dialect, selection: Selection | None) -> DataFrame:
+    blocks = _with_layout(blocks, dialect, selection)
     parse_time = day_first_time if dialect.day_first else year_first_time
     return (
         numbered_lines(blocks)

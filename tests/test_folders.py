@@ -1,21 +1,21 @@
 """Jobs on real folders of exports and archives. All file contents, the corrupted ones too, are made up."""
 
 import logging
+import os
+import random
 from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 from pytest import approx
 
-from heliofleet import Fleet
-from heliofleet.operators.performance import plant_pr
 from heliofleet.plans import archive
 from heliofleet.plans.compaction import compact_files, read_compacted
 from heliofleet.plans.portal import ingest_folder, load_period, run_monthly_report
 from heliofleet.schemas import TABLES
-from heliofleet.sources import folders, portal
+from heliofleet.sources import folders, lines, portal
 from heliofleet.sources.archive import list_archive
-from tests.support import at, make_folder, table, values
+from tests.support import assert_same_rows, at, make_folder, table, values
 
 BY_CELL = ["plant_id", "line_no", "column_no"]
 
@@ -152,19 +152,7 @@ def test_consolidation_fails_without_writing_if_nothing_loads(spark, archive_pat
     assert not (tmp_path / "out").exists()
 
 
-def test_wide_csv_sources_feed_a_fleet(spark, tmp_path):
-    files = {"meter.csv": f"time,M\n{at(0)},400000", "light/2024/a.csv": f"time,G\n{at(0)},500\n{at(1)},5"}
-    folder = make_folder(tmp_path, files)
-    sources = {
-        "meter": f"{folder}/meter.csv",
-        "irradiance": folder + "/light/{year}/*.csv",
-        "status": f"{folder}/gone/*.csv",
-    }
-    fleet = Fleet.from_sources(spark, {"readings": archive.read_sources(spark, sources, 2023, 2024, plant_id=1)})
-    assert values(plant_pr(fleet.readings, fleet.plants, ["day"]), "pr", by=["plant_id"]) == approx([0.8])
-
-
-def test_compaction_continues_in_parts_and_loses_no_line(spark, tmp_path):
+def test_compaction_joins_files_under_one_header_and_loses_no_line(spark, tmp_path):
     files = {
         "1/2023/m/a.csv": "h",
         "1/2023/m/b.csv": "h\r\n1\r\n\r\n2\r\n2",
@@ -172,11 +160,11 @@ def test_compaction_continues_in_parts_and_loses_no_line(spark, tmp_path):
         "1/2023/m/d.csv": "H\n5",
     }
     pattern = make_folder(tmp_path / "in", files) + "/{plant}/{year}/{dataset}/*"
-    joined = compact_files(list_archive(spark, pattern, 2023, 2023), str(tmp_path / "out"), lines_per_file=3)
+    joined = compact_files(list_archive(spark, pattern, 2023, 2023), str(tmp_path / "out"))
     texts = sorted(path.read_text() for path in (tmp_path / "out" / "1" / "2023").iterdir())
-    assert texts == ["H\n5\n", "h\n1\n2\n2\n", "h\n3\n4,\n"]
-    lines = values(read_compacted(joined), "first_path", "line_no", "line_text", by=["first_path", "line_no"])
-    assert lines == [
+    assert texts == ["H\n5\n", "h\n1\n2\n2\n3\n4,\n"]
+    found = values(read_compacted(joined), "first_path", "line_no", "line_text", by=["first_path", "line_no"])
+    assert found == [
         *(("1/2023/m/a.csv", *line) for line in enumerate(["1", "2", "2", "3", "4,"], 1)),
         ("1/2023/m/d.csv", 1, "5"),
     ]
@@ -196,7 +184,50 @@ def test_a_wildcard_does_not_swallow_the_digits_of_a_placeholder(spark, tmp_path
     assert values(listing, "plant_id", "folder_year", by=["file_id"]) == [(12, 2023)]
 
 
-def test_a_misspelt_source_is_not_taken_for_an_empty_one(spark, tmp_path):
-    folder = make_folder(tmp_path, {"meter.csv": "time,M"})
-    with pytest.raises(archive.NothingLoadedError):
-        archive.read_sources(spark, {"meter": f"{folder}/metr.csv"}, 2023, 2024, plant_id=1)
+def test_a_group_of_any_size_is_one_file_and_a_smaller_rerun_leaves_nothing_behind(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(lines, "RANGE_BYTES", 300_000)
+    for n_lines in (260_000, 10):
+        halves = ["".join(f"{n}\n" for n in range(first, first + n_lines // 2)) for first in (0, n_lines // 2)]
+        files = {f"1/2023/m/{number}.csv": f"h\n{half}" for number, half in enumerate(halves)}
+        pattern = make_folder(tmp_path / "in", files) + "/{plant}/{year}/{dataset}/*"
+        joined = compact_files(list_archive(spark, pattern, 2023, 2023), str(tmp_path / "out"))
+        assert [path.read_text() == "".join(["h\n", *halves]) for path in (tmp_path / "out/1/2023").iterdir()] == [True]
+        assert read_compacted(joined).where("line_text = string(line_no - 1)").count() == n_lines
+
+
+@pytest.mark.parametrize(("range_bytes", "skip_empty"), [(1, False), (4, True), (7, False)])
+def test_reading_in_byte_ranges_gives_the_lines_of_whole_texts(spark, tmp_path, monkeypatch, range_bytes, skip_empty):
+    monkeypatch.setattr(lines, "RANGE_BYTES", range_bytes)
+    draw = random.Random(0)
+    pieces = ["\n", "\r\n", "a", "é", "\ufeff", "\r", "a long stretch"]
+    texts = {str(number): "".join(draw.choices(pieces, k=number % 12)) for number in range(100)}
+    listing = folders.list_files(spark, make_folder(tmp_path, texts | {"bad": b"fine\nfine\n\xff\nfine"}))
+    files = [*[(hash(name), name, text, None) for name, text in texts.items()], (0, "bad", None, "not_text")]
+    whole = table(spark, "file_id bigint, file_path string, content string, problem string", files)
+    options = {"skip_empty": skip_empty, "strip_mark": True}
+    expected = lines.numbered_lines(lines.line_blocks(whole, **options)).drop("file_id")
+    found = lines.numbered_lines(lines.read_blocks(listing, **options))
+    assert_same_rows(found.select(expected.columns).toArrow(), expected.toArrow())
+
+
+def test_the_audit_of_a_huge_file_reads_only_its_beginning(spark, tmp_path):
+    with (tmp_path / "sparse.csv").open("wb") as file:
+        file.write(b"x" * 5000 + b";")
+        file.truncate(3 << 30)
+    audit = folders.audit_files(folders.list_files(spark, str(tmp_path)))
+    assert values(audit, "size_mb", "verdict", by=["file_id"]) == [(3072, "valid")]
+
+
+def test_listing_enters_no_other_year_and_takes_a_flat_folder_in_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "ENTRIES_PER_BATCH", 7)
+    folder = make_folder(tmp_path, {f"a/b/1/{year}/m/{n}.csv": "" for year in (2022, 2023) for n in range(30)})
+    # A name that is not UTF-8 cannot be listed, so entering its folder would fail.
+    (tmp_path / "a/b/1/2022/m" / os.fsdecode(b"\xff.csv")).touch()
+    assert list_archive(spark, folder + "/*/*/{plant}/{year}/{dataset}/*.csv", 2023, 2024).count() == 30
+
+
+def test_a_period_is_read_once_however_often_it_is_used(spark, tmp_path):
+    landing = make_folder(tmp_path, {"1/meter_20240101.csv": export("A", "1")})
+    load = load_period(spark, landing, portal.Selection(2024, 1, ["meter"]))
+    make_folder(tmp_path, {"1/meter_20240101.csv": "spoiled since"})
+    assert values(load.cells, "reading") == [1] and load.skipped_files.isEmpty()

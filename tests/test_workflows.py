@@ -8,8 +8,9 @@ import pytest
 from heliofleet import Fleet, cli
 from heliofleet.plans import analysis
 from heliofleet.plans.capacity import run_capacity_analysis
-from heliofleet.workspace import materialize, shared_folder
-from tests.support import make_folder, values
+from heliofleet.plans.layout import partition_by_day
+from heliofleet.workspace import exists, keep_only_result, materialize, materialize_all, shared_folder
+from tests.support import assert_same_rows, make_folder, readings, table, values
 
 
 def test_the_full_analysis_writes_every_table(spark, small_fleet, tmp_path):
@@ -63,6 +64,23 @@ def test_a_given_period_also_holds_for_plants_that_are_not_listed(spark, awkward
     assert values(days, "plant_id", "day", by=["plant_id"]) == [(plant, day) for plant in range(1, 7)]
 
 
+def test_a_period_opens_no_other_day_of_a_partitioned_fleet(spark, tmp_path):
+    month = [1.0, *[...] * 287] * 30
+    periods = [(1, date(2024, 1, 10), date(2024, 1, 11)), (2, date(2024, 1, 11), date(2024, 1, 12))]
+    plants = table(spark, "plant_id bigint, period_start date, period_end date", periods)
+    flat = Fleet.from_sources(spark, {"plants": plants, "readings": readings(spark, meter={"m": month})})
+    by_day = partition_by_day(flat, str(tmp_path))
+    # Every file outside the periods is spoiled, but for the first, from which Spark takes the table's columns.
+    for path in tmp_path.glob("readings.parquet/day=*/*.parquet"):
+        if path.parent.name[-2:] not in ("01", "10", "11", "12"):
+            path.write_bytes(b"spoiled")
+    for period in (None, (date(2024, 1, 12), date(2024, 1, 12))):
+        assert_same_rows(*[analysis.run_quick_assessment(fleet, period).toArrow() for fleet in (by_day, flat)])
+    assert analysis.restrict(by_day).readings.count() == 2
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        by_day.readings.count()
+
+
 def test_focus_narrows_the_findings_but_does_not_change_them(spark, awkward_fleet):
     def findings(investigation: analysis.FaultInvestigation) -> set[tuple]:
         return set(investigation.findings().where("kind <> 'string_faults'").collect())
@@ -100,6 +118,7 @@ def test_the_other_commands_write_their_results(spark, small_fleet, tmp_path):
         "signals.parquet": [
             "portal-report", small_fleet, f"{folder}/landing", "2024", "1", out, "--keyword", "meter=a"
         ],
+        "cells.json": ["read-sources", out, f"--source=1:meter={folder}/archive/1/*/meter/a.csv", "--format=json"],
         "gaps.parquet": ["consolidate", pattern, out, "--years", "2024", "2024"],
         "joined_files.parquet": ["compact", pattern, out, "--years", "2024", "2024"],
         "results": ["stream", "daily-pr", small_fleet, f"{folder}/inbox", out],
@@ -113,6 +132,18 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_job_releases_its_own_intermediate_tables_and_no_others(spark):
+    earlier, on_the_way = materialize(spark.range(3)), []
+
+    def build():
+        (step,) = materialize_all(spark, {"step": earlier}).values()
+        on_the_way.extend(step.inputFiles())
+        return step
+
+    assert keep_only_result(spark, build).count() == earlier.count() == 3
+    assert on_the_way and not any(exists(spark, path) for path in on_the_way)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="local-cluster[2,1,1024]", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
