@@ -64,7 +64,7 @@ def pack_documents(
 
     Documents are dealt by hash into streams of about ``stream_bytes`` of stored input. Each stream has a packer of
     its own and a fixed order, so a task that is run again gives the same sequences. Only the sequences that are
-    open at the end of a stream need padding.
+    open at the end of a stream need padding, so the shortest texts come last, to fill them.
 
     A null or empty text is a document of ``end_id`` alone. Every row is packed, be it repeated or without a
     ``doc_id``. Other columns are ignored, and an empty table gives no pieces.
@@ -97,7 +97,7 @@ def pack_documents(
 
     texts = documents.select(F.col("doc_id").cast("long"), text_or_empty())
     streams = texts.repartition(_n_streams(documents, stream_bytes), "doc_id", "text")
-    ordered = streams.sortWithinPartitions(F.xxhash64("doc_id"), "text")
+    ordered = streams.sortWithinPartitions(F.octet_length("text").desc(), "doc_id", "text")
     return ordered.withColumn("stream", F.spark_partition_id()).mapInArrow(pack_stream, PIECES)
 
 
@@ -122,5 +122,5 @@ def assemble_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0)
 
 def _n_streams(documents: DataFrame, stream_bytes: int) -> int:
     """By the size of the input or, where Spark does not know that, by the session's number of shuffle partitions."""
-    by_size = estimated_bytes(documents) // stream_bytes + 1
+    by_size = estimated_bytes(documents) // stream_bytes + 2
     return by_size if by_size <= MAX_STREAMS else int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -1,10 +1,14 @@
 """Subword ids from a published tokenizer, which is asked about each distinct word once."""
 
 import os
-from collections.abc import Callable
-from functools import cached_property
+import re
+from array import array
+from collections.abc import Callable, Iterable
+from functools import cached_property, partial
 from itertools import chain
 from pathlib import Path
+from string import ascii_lowercase, ascii_uppercase
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -12,11 +16,12 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from heliofleet.llm.arrays import lengths_to_offsets, take_lists
+from heliofleet.llm.arrays import lengths_to_offsets, pack, ranges, take_lists, unpack
 from heliofleet.llm.words import Words
 
 REMEMBERED_BYTES = 64 << 20
-STRINGS_PER_CALL = 4096
+STRINGS_PER_CALL = 1024
+MARKS = ".,;:!?#$%&*"
 # A tokenizer that gives this text the ids of its words, one after the other, takes no notice of white space.
 PROBE = " It's  a\ttest,\n\nof 12 3 words . "
 
@@ -29,6 +34,15 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+class Loaded(NamedTuple):
+    """A tokenizer as a function of strings, and what its definition guarantees about a plain word."""
+
+    tokenize: Callable[[list[str]], list[list[int]]]
+    n_ids: int
+    folds_case: bool
+    parts_marks: bool
+
+
 class Subwords:
     """A ``tokenizers`` JSON file or a SentencePiece ``.model`` file, without any added special tokens.
 
@@ -37,17 +51,12 @@ class Subwords:
     """
 
     def __init__(self, path: str):
-        self._definition = Path(path).read_bytes()
-        self._is_sentencepiece = path.endswith(".model")
+        self._load = partial(_load_sentencepiece if path.endswith(".model") else _load_json, Path(path).read_bytes())
+        self.size = self._load().n_ids
         self._words = pa.array([], pa.string())
         self._ids = np.empty(0, np.uint32)
         self._offsets = np.zeros(1, np.int64)
 
-    @property
-    def size(self) -> int:
-        """The number of ids."""
-        return len(self._load()) if self._is_sentencepiece else self._load().get_vocab_size()
-
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Exactly the ids that the tokenizer gives each whole text, laid end to end, and their offsets."""
         if not self._ignores_white_space:
@@ -57,9 +66,27 @@ class Subwords:
         return ids, offsets[words.offsets]
 
     def spell(self, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The same for distinct words."""
-        entries = self._remember(vocabulary)
-        return take_lists(self._ids, self._offsets, entries)
+        """The same for single words. ``word``, ``Word`` and ``word.`` share one entry where the tokenizer allows."""
+        stems, marks = (part.dictionary_encode() for part in self._stems_and_marks(vocabulary))
+        entries = self._remember(stems.dictionary)
+        stem_ids, stem_offsets = take_lists(self._ids, self._offsets, entries)
+        # Marks are spelled behind a letter, as they stand in their words.
+        letter, *marked = self._tokenizer.tokenize([f"a{one}" for one in ["", *marks.dictionary.to_pylist()]])
+        mark_ids, mark_offsets = _flatten([one[len(letter) :] for one in marked])
+        parts = np.column_stack([stems.indices.to_numpy(), marks.indices.to_numpy() + len(entries)]).ravel()
+        pool = np.append(stem_ids, mark_ids), np.append(stem_offsets, mark_offsets[1:] + len(stem_ids))
+        ids, offsets = take_lists(*pool, parts)
+        return ids, offsets[::2]
+
+    def _stems_and_marks(self, words: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """Part the words that are letters, the last of them ASCII, and then ``MARKS``. Others are their own stem."""
+        stems = pc.ascii_rtrim(words, MARKS) if self._tokenizer.parts_marks else words
+        data, offsets = unpack(words, np.uint8)
+        cuts = offsets[:-1] + pc.binary_length(stems).to_numpy()
+        plain = pc.utf8_is_alpha(stems).to_numpy(zero_copy_only=False) & (data[cuts - 1] < 0x80)
+        n_marks = (offsets[1:] - cuts) * plain
+        marks = pack(data[ranges(cuts, n_marks)], lengths_to_offsets(n_marks)).view(pa.string())
+        return pc.if_else(plain, pc.ascii_lower(stems) if self._tokenizer.folds_case else stems, words), marks
 
     def _remember(self, vocabulary: pa.Array) -> np.ndarray:
         """Each word's place in memory. When that is full its older half stays, as frequent words are met first."""
@@ -80,28 +107,44 @@ class Subwords:
         return entries
 
     def _ask(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids, lengths = [np.empty(0, np.uint32)], []
-        for start in range(0, len(strings), STRINGS_PER_CALL):
-            spelled = self._tokenize(strings.slice(start, STRINGS_PER_CALL).to_numpy(zero_copy_only=False).tolist())
-            ids.append(np.fromiter(chain.from_iterable(spelled), np.uint32))
-            lengths += map(len, spelled)
-        return np.concatenate(ids), lengths_to_offsets(np.array(lengths, np.int64))
-
-    def _load(self) -> SentencePieceProcessor | Tokenizer:
-        if self._is_sentencepiece:
-            return SentencePieceProcessor(model_proto=self._definition)
-        return Tokenizer.from_buffer(self._definition)
+        calls = (strings.slice(start, STRINGS_PER_CALL) for start in range(0, len(strings), STRINGS_PER_CALL))
+        return _flatten(chain.from_iterable(self._tokenizer.tokenize(call.to_numpy(False).tolist()) for call in calls))
 
     @cached_property
-    def _tokenize(self) -> Callable[[list[str]], list[list[int]]]:
-        """The tokenizer on a single thread, since Spark already runs a task on every core."""
-        tokenizer = self._load()
-        if self._is_sentencepiece:
-            return lambda strings: tokenizer.encode(strings, num_threads=1)
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        return lambda strings: [one.ids for one in tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+    def _tokenizer(self) -> Loaded:
+        return self._load()
 
     @cached_property
     def _ignores_white_space(self) -> bool:
-        whole, *words = self._tokenize([PROBE, *PROBE.split()])
+        whole, *words = self._tokenizer.tokenize([PROBE, *PROBE.split()])
         return whole == list(chain.from_iterable(words))
+
+
+def _flatten(lists: Iterable[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    ids, offsets = array("I"), array("q", [0])
+    for one in lists:
+        ids.fromlist(one)
+        offsets.append(len(ids))
+    return np.array(ids, np.uint32), np.array(offsets)
+
+
+def _load_json(definition: bytes) -> Loaded:
+    """Tokenizers run on a single thread, since Spark already has a task on every core."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_buffer(definition)
+    normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    no_added_word = not any(f"a{content}".rstrip(MARKS).isalpha() for content in added)
+    return Loaded(
+        lambda strings: [one.ids for one in tokenizer.encode_batch_fast(strings, add_special_tokens=False)],
+        tokenizer.get_vocab_size(),
+        no_added_word and bool(normalizer) and normalizer.normalize_str(ascii_uppercase) == ascii_lowercase,
+        no_added_word and bool(splitter) and all(len(splitter.pre_tokenize_str(f"a{mark}")) == 2 for mark in MARKS),
+    )
+
+
+def _load_sentencepiece(definition: bytes) -> Loaded:
+    tokenizer = SentencePieceProcessor(model_proto=definition)
+    pieces = "\n".join(map(tokenizer.id_to_piece, range(len(tokenizer))))
+    spanning = re.search(f"[A-Za-z][{re.escape(MARKS)}]", pieces)
+    return Loaded(lambda strings: tokenizer.encode(strings, num_threads=1), len(tokenizer), False, not spanning)
