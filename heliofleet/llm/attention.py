@@ -6,17 +6,20 @@ instead of one for every id.
 """
 
 import heapq
+import math
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from heliofleet.llm.arrays import lengths_to_offsets, owners, ranges
+from heliofleet.llm.arrays import lengths_to_offsets, owners
 
 BRANCHES = 16
 # Logits are held within this bound, so that no softmax needs to find its largest one first.
 LOGIT_LIMIT = 40
+EXP_SCALE = 2**23 / math.log(2)
 
 
 @dataclass(frozen=True)
@@ -72,9 +75,9 @@ class AttentionModel:
         rows = lengths_to_offsets(lengths // stride + 1)
         begins = rows * stride + np.arange(len(rows)) * lead
         padded = np.full(begins[-1], self.n_ids, self.ranks.dtype)
-        padded[ranges(begins[:-1], np.full(len(lengths), lead))] = self.ranks[-1]
-        padded[ranges(begins[:-1] + lead, lengths)] = self.ranks[ids]
-        padded[begins[:-1] + lead + lengths] = self.ranks[-1]
+        for begin, text in zip(begins.tolist(), np.split(self.ranks.take(ids), offsets[1:-1])):
+            padded[begin : begin + lead + len(text) + 1] = self.ranks[-1]
+            padded[begin + lead : begin + lead + len(text)] = text
         return sliding_window_view(padded, lead + stride)[np.arange(rows[-1]) * stride + owners(rows) * lead], rows
 
     def log_probabilities(self, windows: np.ndarray) -> np.ndarray:
@@ -107,11 +110,10 @@ class AttentionModel:
         for first, runs, errors, chosen in self._descend(hidden, targets):
             errors *= 1 / errors.sum(axis=0)
             errors.ravel()[chosen] -= 1
-            inputs, d_inputs = hidden[first:], np.empty_like(hidden[first:])
+            inputs, d_inputs = hidden[first:], d_sorted[first:]
             for node, run in runs:
                 d_nodes[node] = errors[:, run] @ inputs[run]
-                np.matmul(errors[:, run].T, nodes[node], out=d_inputs[run])
-            d_sorted[first:-1] += d_inputs
+                d_inputs[run] += errors[:, run].T @ nodes[node]
         places = np.full(len(latest), len(order))
         places[order] = np.arange(len(order))
         d_hidden = d_sorted.take(places, axis=0)
@@ -125,7 +127,9 @@ class AttentionModel:
         d_tokens = np.empty((*keys.shape[:2], width), keys.dtype)
         np.matmul(d_scores.mT, queries, out=d_tokens[:, :, : width // 2])
         np.matmul(attention.mT, d_found, out=d_tokens[:, :, width // 2 :])
-        d_tokens[:, overlap:] += (d_hidden + d_queries @ query).reshape(len(windows), -1, width)
+        d_latest = d_queries @ query
+        d_latest += d_hidden
+        d_tokens[:, overlap:] += d_latest.reshape(len(windows), -1, width)
         d_distances = np.bincount(np.abs(self._distances()).ravel(), d_scores.sum(axis=0).ravel(), distances.size)
 
         read = np.minimum(windows[:, :-1], self.n_ids - 1).ravel()
@@ -136,7 +140,7 @@ class AttentionModel:
         return rows, np.concatenate([d_embeddings, *d_nodes.values(), *d_head], dtype=self.weights.dtype)
 
     def _parts(self) -> tuple[np.ndarray, ...]:
-        embeddings, nodes, query, output, distances = np.split(self.weights, self._firsts[1:-1])
+        embeddings, nodes, query, output, distances = (self.weights[a:b] for a, b in pairwise(self._firsts))
         return embeddings, nodes.reshape(-1, BRANCHES, nodes.shape[1]), query, output, distances.ravel()
 
     def _distances(self) -> np.ndarray:
@@ -152,11 +156,12 @@ class AttentionModel:
         latest = tokens[:, self.architecture.overlap :].reshape(-1, self.architecture.width)
         queries = (latest @ query.T).reshape(len(windows), self.architecture.stride, -1)
         behind = self._distances()
-        attention = _exp(queries @ keys.mT)
+        attention = _exp(EXP_SCALE * queries @ keys.mT)
         attention *= np.exp(distances[behind]) * (behind >= 0)
         attention *= 1 / _row_sums(attention)
         found = (attention @ values).reshape(len(latest), -1)
-        hidden = latest + found @ output
+        hidden = found @ output
+        hidden += latest
         hidden[:, -1] = 1
         return latest, queries, keys, values, attention, found, hidden
 
@@ -164,33 +169,35 @@ class AttentionModel:
         """In the order of their ranks, the targets below any node of the tree lie side by side."""
         targets = windows[:, -self.architecture.stride :].ravel()
         order = np.argsort(targets, kind="stable")[: np.count_nonzero(targets < self.n_ids)]
-        return order, targets[order].astype(np.intp)
+        return order, targets[order]
 
     def _descend(self, hidden: np.ndarray, targets: np.ndarray):
         """Per level: its first target, each node's run of targets, their odds by branch, and the true branches."""
-        nodes = self._parts()[1]
+        nodes, places = self._parts()[1], np.arange(len(targets))
+        firsts = _run_starts(targets)
+        ranks, counts = targets[firsts], np.diff(firsts, append=len(targets))
         for level in self.levels:
-            first = np.searchsorted(targets, level.first)
-            if first == len(targets):
+            deep = ranks >= level.first
+            if not deep.any():
                 return
-            node = level.node.take(targets[first:])
-            cuts = [0, *(np.flatnonzero(node[1:] != node[:-1]) + 1).tolist(), len(node)]
-            runs = list(zip(node[cuts[:-1]].tolist(), map(slice, cuts, cuts[1:])))
-            inputs, logits = hidden[first:].T, np.empty((BRANCHES, len(node)), hidden.dtype)
-            for number, run in runs:
-                np.matmul(nodes[number], inputs[:, run], out=logits[:, run])
-            yield first, runs, _exp(logits), level.branch.take(targets[first:]) * len(node) + np.arange(len(node))
+            ranks, counts, firsts = ranks[deep], counts[deep], firsts[deep]
+            begins, inputs = _run_starts(level.node[ranks]), hidden[firsts[0] :].T
+            cuts = [*(firsts[begins] - firsts[0]).tolist(), inputs.shape[1]]
+            runs = list(zip(level.node[ranks[begins]].tolist(), map(slice, cuts, cuts[1:])))
+            logits = np.empty((BRANCHES, cuts[-1]), hidden.dtype)
+            for node, run in runs:
+                np.matmul(EXP_SCALE * nodes[node], inputs[:, run], out=logits[:, run])
+            yield firsts[0], runs, _exp(logits), np.repeat(level.branch[ranks] * cuts[-1], counts) + places[: cuts[-1]]
 
 
-def _exp(logits: np.ndarray) -> np.ndarray:
-    """The exponential to within 6%, written into a float's bits (Schraudolph, 1999). Overwrites ``logits``.
+def _exp(scaled: np.ndarray) -> np.ndarray:
+    """The exponential of ``scaled / EXP_SCALE`` to within 6%, written into a float's bits (Schraudolph, 1999).
 
     Every softmax divides by the sum of these same values, so its probabilities still add up to 1.
     """
-    np.clip(logits, -LOGIT_LIMIT, LOGIT_LIMIT, out=logits)
-    logits *= np.float32(2**23 / np.log(2))
-    logits += np.float32(127 * 2**23)
-    return logits.astype(np.int32).view(np.float32)
+    bits = np.clip(scaled, -LOGIT_LIMIT * EXP_SCALE, LOGIT_LIMIT * EXP_SCALE, out=scaled).astype(np.int32)
+    bits += 127 << 23
+    return bits.view(np.float32)
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:
@@ -199,11 +206,16 @@ def _row_sums(values: np.ndarray) -> np.ndarray:
     return (values.reshape(-1, length) @ np.ones(length, values.dtype)).reshape(*values.shape[:-1], 1)
 
 
+def _run_starts(values: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.append(True, values[1:] != values[:-1]))
+
+
 def _sum_by_key(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(keys, kind="stable")
+    """Neighbouring columns are added as one complex number, which halves NumPy's passes over the rows."""
+    order, paired = np.argsort(keys, kind="stable"), rows.view(np.result_type(rows, 1j))
     keys = keys[order]
-    firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    return keys[firsts], np.add.reduceat(rows.take(order, axis=0), firsts)
+    firsts = _run_starts(keys)
+    return keys[firsts], np.add.reduceat(paired.take(order, axis=0), firsts).view(rows.dtype)
 
 
 def _huffman_tree(weights: np.ndarray) -> tuple[np.ndarray, list[Level], np.ndarray]:

@@ -22,9 +22,10 @@ from heliofleet.toolkit.joins import attach
 from heliofleet.workspace import keep_only_result
 
 ROUNDS = 6
+BLOCKS_PER_TASK = 16
 LEARNING_RATE = 1.0
 # Steps begin small, so that even a small corpus gives many, and grow to the size that NumPy handles best.
-FIRST_STEP_WINDOWS, STEP_WINDOWS, STEP_SHARE = 16, 1024, 0.005
+FIRST_STEP_WINDOWS, STEP_WINDOWS, STEP_SHARE = 16, 2048, 0.005
 SPELLED_TEXTS = ["word_offsets", "codes", "spellings", "spelling_lengths"]
 
 
@@ -74,10 +75,13 @@ def train_model(blocks: DataFrame, n_ids: int, architecture: Architecture, seed:
     spellings = blocks.select("training", "counts", "spellings", "spelling_lengths")
     model = AttentionModel(sum_over_partitions(spellings, count, n_ids + 1), architecture, seed)
     blocks = blocks.where("n_training_texts > 0")
-    ends = sorted(set(blocks.approxQuantile("draw", [0.5**number for number in range(ROUNDS)], 0.001)))
-    n_read = 0
-    for after, until in zip([-1, *ends], ends):
-        n_read += _train_round(model, blocks.where((F.col("draw") > after) & (F.col("draw") <= until)), n_read, seed)
+    n_blocks, n_cores = blocks.count(), blocks.sparkSession.sparkContext.defaultParallelism
+    shares = [0.5**number for number in reversed(range(ROUNDS)) if n_blocks >= 2**number]
+    ends, n_read = blocks.approxQuantile("draw", shares, 0.001), 0
+    for share, after, until in zip(np.diff(shares, prepend=0), [-1, *ends], ends):
+        chosen = blocks.where((F.col("draw") > after) & (F.col("draw") <= until))
+        n_tasks = max(n_cores, int(share * n_blocks / BLOCKS_PER_TASK))
+        n_read += _train_round(model, chosen.coalesce(n_tasks), n_read, seed) if after < until else 0
     return model
 
 
