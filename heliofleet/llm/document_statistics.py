@@ -10,7 +10,8 @@ from heliofleet.llm.arrays import mix, owners, sums
 from heliofleet.llm.quality_rules import STOP_WORDS
 from heliofleet.llm.words import Words, chunks, code_points, text_or_empty
 
-SIZES = ("log_words", "log_word_length", "log_line_words")
+# Sizes come as logarithms, and level off where more says nothing more, so that no good text is far from all others.
+SIZES = {"words": 1000, "word_length": 100, "line_words": 200}
 SHARES = (
     "capitals",
     "digits",
@@ -23,7 +24,7 @@ SHARES = (
     "repeated_triples",
     "repeated_lines",
 )
-STATISTICS = SIZES + SHARES
+STATISTICS = (*SIZES, *SHARES)
 PUNCTUATION = ".,;:'\"()-?’“”«»"
 
 
@@ -53,7 +54,7 @@ def measure(texts: pa.Array) -> np.ndarray:
         *[totals[name] / n_words for name in SHARES[4:-1]],
         (n_lines - n_distinct_lines) / np.maximum(n_lines, 1),
     ]
-    return np.column_stack([*np.log1p(sizes), *np.sqrt(shares)])
+    return np.column_stack([*np.log1p(list(map(np.minimum, sizes, SIZES.values()))), *np.sqrt(shares)])
 
 
 def _word_traits(words: Words) -> dict[str, np.ndarray]:

@@ -58,6 +58,7 @@ class Element:
     first: int
     named: bool = False
     chrome: bool = False
+    suspect: bool = False
     landmark: bool = False
     mute: bool = False
     has_headline: bool = False
@@ -94,8 +95,7 @@ class Page:
                 self.title = self.title or " ".join(unescape(raw_text).split())
         while self._top:
             self._pop()
-        for element in self.elements[1:]:
-            element.chrome |= element.parent.chrome
+        self._judge_suspects()
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag == "a":
@@ -128,7 +128,8 @@ class Page:
         token = _token(" ".join([tag, *sorted(words)]), self._top, START)
         self._top = element = Element(tag, token, self._top, len(self.blocks), named=bool(words))
         self._open[tag] += 1
-        element.chrome = tag in CHROME_TAGS or tag == "form" or not words.isdisjoint(CHROME_WORDS)
+        element.chrome = tag in CHROME_TAGS or "header" in words
+        element.suspect = tag == "form" or not words.isdisjoint(CHROME_WORDS)
         element.landmark = tag in LANDMARKS or not words.isdisjoint(LANDMARKS)
         element.has_headline = tag in ("h1", "main")
         element.mute = element.parent.mute or bool(attributes and HIDING.search(attributes))
@@ -146,8 +147,6 @@ class Page:
         if element.parent:
             element.parent.prose += element.prose
             element.parent.has_headline |= element.has_headline
-        else:
-            self._excuse_wrappers()
         self._top = element.parent
         self._open[element.tag] -= 1
         return element
@@ -161,11 +160,13 @@ class Page:
                 self._top.prose += block.prose
             self._pieces, self._linked = [], 0
 
-    def _excuse_wrappers(self) -> None:
-        """A form or a suspect name means nothing on an element that holds the headline and most of the prose."""
-        for element in self.elements:
-            if element.has_headline and element.tag not in CHROME_TAGS and 2 * element.prose > self.root.prose:
-                element.chrome = False
+    def _judge_suspects(self) -> None:
+        """A form or a suspect name means nothing around the page's title, or around a headline and most prose."""
+        headings = [at for at, block in enumerate(self.blocks) if block.element.tag == "h1"]
+        titled = next((at for at in headings if self.title.startswith(self.blocks[at].text)), -1)
+        for element in self.elements[1:]:
+            is_wrapper = element.first <= titled < element.last or 2 * element.prose > self.root.prose
+            element.chrome |= element.parent.chrome or (element.suspect and not (element.has_headline and is_wrapper))
 
 
 def _words(attributes: str) -> set[str]:

@@ -108,7 +108,8 @@ def _sketches(texts: DataFrame, schema: str, shingle_words: int, rows_per_band:
 def _with_lowest_id(rows: DataFrame, key: str, name: str, how: str) -> DataFrame:
     """Join the lowest ``doc_id`` of every key that several rows share."""
     groups = rows.groupBy(key).agg(F.min("doc_id").alias(name), F.max("doc_id").alias("highest"))
-    return lookup(rows, groups.where(F.col(name) < F.col("highest")).drop("highest"), [key], how, spread="doc_id")
+    shared = materialize(groups.where(F.col(name) < F.col("highest")).drop("highest"), name)
+    return lookup(rows, shared, [key], how, spread="doc_id")
 
 
 def _components(stars: DataFrame, sets: DataFrame, threshold: float, tile_shingles: int) -> DataFrame:
