@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from heliofleet.llm.arrays import Batches
 from heliofleet.llm.markup import CONTAINERS, Block, Element, Page
 from heliofleet.llm.templates import deduce_templates
-from heliofleet.llm.words import chunks, text_or_empty
+from heliofleet.llm.words import bound_arrow_batches, chunks, text_or_empty
 from heliofleet.toolkit.joins import lookup
 from heliofleet.workspace import keep_only_result
 
@@ -59,6 +59,7 @@ def extract_main_text(pages: DataFrame, min_pages: int = 4, min_share: float = 0
     host, or one of fewer than ``min_pages`` of its host, is judged by itself. Of equal slots the first wins. Repeated
     rows and rows without an id each give a row, other columns are ignored, and an empty table gives no rows.
     """
+    bound_arrow_batches(pages.sparkSession)
     host = F.lower(F.regexp_extract("url", HOST, 1)).alias("host")
     hosted = pages.select(F.col("page_id").cast("long"), "url", host, text_or_empty("html"))
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heliofleet.llm.arrays import Batches, lengths_to_offsets, owners, ranges, sum_over_partitions, sums, unpack
-from heliofleet.llm.words import CHUNK_BYTES, Words, chunks, code_points, text_or_empty
+from heliofleet.llm.words import CHUNK_BYTES, Words, bound_arrow_batches, chunks, code_points, text_or_empty
 
 UNDETERMINED = "und"
 IDENTIFIED = "struct<lang: string, score: double, spans: array<struct<start: long, end: long, lang: string>>>"
@@ -114,6 +114,7 @@ def train_language_identifier(documents: DataFrame, switch_penalty: float = 15.0
     with a null ``lang`` or text teach nothing, repeated rows count each time, and other columns are ignored. The
     model's size is fixed by the number of languages.
     """
+    bound_arrow_batches(documents.sparkSession)
     examples = documents.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), text_or_empty())
     languages = sorted(row.lang for row in examples.select("lang").distinct().take(MAX_LANGUAGES + 1))
     if len(languages) > MAX_LANGUAGES:

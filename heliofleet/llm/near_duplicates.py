@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from heliofleet.llm.arrays import Batches, pack, sums, take_lists, unpack
 from heliofleet.llm.hyperminhash import band_keys, band_rows, estimate_jaccard, shingle_sets, sketch
-from heliofleet.llm.words import chunks, text_or_empty
+from heliofleet.llm.words import bound_arrow_batches, chunks, text_or_empty
 from heliofleet.toolkit.components import connected_components
 from heliofleet.toolkit.joins import attach, lookup
 from heliofleet.workspace import keep_only_result, materialize
@@ -48,6 +48,7 @@ def find_near_duplicates(
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("threshold must lie above 0 and at most at 1, and shingle_words must be at least 1")
+    bound_arrow_batches(documents.sparkSession)
     texts = documents.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), text_or_empty())
     rows_per_band = band_rows(threshold, miss_rate)
 

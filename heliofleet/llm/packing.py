@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from heliofleet.llm.arrays import Batches, lengths_to_offsets, owners, pack, ranges
 from heliofleet.llm.subwords import Subwords
-from heliofleet.llm.words import chunks, text_or_empty
+from heliofleet.llm.words import bound_arrow_batches, chunks, text_or_empty
 from heliofleet.workspace import estimated_bytes
 
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -71,6 +71,7 @@ def pack_documents(
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
+    bound_arrow_batches(documents.sparkSession)
     subwords = documents.sparkSession.sparkContext.broadcast(Subwords(tokenizer_path))
 
     def pack_stream(batches: Batches) -> Batches:

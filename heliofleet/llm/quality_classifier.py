@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from heliofleet.llm.arrays import Batches, sum_over_partitions
 from heliofleet.llm.document_statistics import STATISTICS, document_statistics
+from heliofleet.llm.words import bound_arrow_batches
 from heliofleet.toolkit.joins import lookup
 from heliofleet.workspace import materialize, scratch_scope
 
@@ -79,6 +80,7 @@ def train_quality_classifier(
     Null ids and labels teach nothing, several labels for one id count as their mean, and repeated documents count
     each time. Other columns are ignored. If all labels agree every text gets that value, and without any it gets 0.5.
     """
+    bound_arrow_batches(documents.sparkSession)
     known = labels.where(F.col("quality").isNotNull()).groupBy("doc_id").agg(F.avg("quality").alias("label"))
     with scratch_scope(documents.sparkSession):
         labelled = lookup(documents.select("doc_id", "text"), known, ["doc_id"], "inner", spread=None)

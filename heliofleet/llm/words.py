@@ -10,13 +10,23 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from heliofleet.llm.arrays import lengths_to_offsets, unpack
 
 WORD = r"[^\x20\x09-\x0D]+"
 CHUNK_BYTES = 4 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Have Spark hand rows to Python in batches of two chunks, unless the session sets a limit of its own.
+
+    The JVM and the worker each hold a few copies of a batch, which by default may take 64 MB.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, str(2 * CHUNK_BYTES))
 
 
 def text_or_empty(name: str = "text") -> Column:
@@ -37,10 +47,11 @@ def chunks(
         if not batch.num_rows:
             continue
         _, offsets = unpack(batch[column], np.uint8)
-        marks = np.linspace(0, offsets[-1], offsets[-1] // max_bytes + 2)[:-1]
+        marks = np.linspace(0, offsets[-1], max(round(offsets[-1] / max_bytes), 1), endpoint=False)
         cuts = np.unique([*np.searchsorted(offsets, marks), batch.num_rows])
         for start, stop in zip(cuts, cuts[1:]):
             yield batch.slice(start, stop - start)
+        pa.default_memory_pool().release_unused()
 
 
 @dataclass(frozen=True)
