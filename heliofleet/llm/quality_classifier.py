@@ -1,9 +1,10 @@
 """A quality classifier: kernel ridge regression over document statistics, calibrated to probabilities.
 
 Random Fourier features (Rahimi and Recht, 2007) stand in for a Gaussian kernel, so the fit is a linear one whose
-normal equations every partition adds to. Isotonic regression then maps its scores to the share of good documents.
-It is given each document's leave-one-out score, which ridge regression has in closed form, so that all labels serve
-both steps and neither sees its own answer.
+normal equations every partition adds to. It explains each label's distance from their mean, so a text unlike any
+labelled one scores as an average one. Isotonic regression then maps the scores to the share of good documents. It is
+given each document's leave-one-out score, which ridge regression has in closed form, so that all labels serve both
+steps and neither sees its own answer.
 """
 
 from dataclasses import dataclass
@@ -19,16 +20,16 @@ from heliofleet.llm.words import bound_arrow_batches
 from heliofleet.toolkit.joins import lookup
 from heliofleet.workspace import materialize, scratch_scope
 
-# Ridge scores of 0/1 labels are calibrated in this many even bins over this range; the outer bins take the rest.
+# Ridge scores are calibrated in this many even bins over this range; the outer bins take the rest.
 CALIBRATION_BINS = 400
-CALIBRATION_RANGE = (-0.5, 1.5)
+CALIBRATION_RANGE = (-1, 1)
 # No statistic is stretched further than this allows, so one that barely varies cannot dominate the kernel.
 LEAST_SPREAD = 0.1
 
 
 @dataclass(frozen=True)
 class FourierFeatures:
-    """Features whose inner product tends to ``exp(-|x - y|**2 / (2 * bandwidth**2))`` of standardised rows, plus 1."""
+    """Features whose inner product tends to ``exp(-|x - y|**2 / (2 * bandwidth**2))`` of standardised rows."""
 
     frequencies: np.ndarray
 
@@ -40,13 +41,12 @@ class FourierFeatures:
 
     @property
     def size(self) -> int:
-        """The number of features, of which the last is the constant."""
-        return 2 * self.frequencies.shape[1] + 1
+        """The number of features."""
+        return 2 * self.frequencies.shape[1]
 
     def __call__(self, statistics: pa.Array) -> np.ndarray:
         angles = statistics.flatten().to_numpy().reshape(-1, len(self.frequencies)) @ self.frequencies
-        waves = np.hstack([np.cos(angles), np.sin(angles)]) / np.sqrt(angles.shape[1])
-        return np.column_stack([waves, np.ones(len(waves))])
+        return np.hstack([np.cos(angles), np.sin(angles)]) / np.sqrt(angles.shape[1])
 
 
 @dataclass(frozen=True)
@@ -70,7 +70,7 @@ class QualityClassifier:
 def train_quality_classifier(
     documents: DataFrame,
     labels: DataFrame,
-    n_features: int = 256,
+    n_features: int = 512,
     bandwidth: float = 4.0,
     ridge: float = 0.05,
     seed: int = 0,
@@ -85,7 +85,9 @@ def train_quality_classifier(
     with scratch_scope(documents.sparkSession):
         labelled = lookup(documents.select("doc_id", "text"), known, ["doc_id"], "inner", spread=None)
         examples = materialize(labelled.select(document_statistics().alias("statistics"), "label"), "examples")
-        spreads = examples.agg(*[F.stddev_pop(F.col("statistics")[at]) for at in range(len(STATISTICS))]).first()
+        deviations = [F.stddev_pop(F.col("statistics")[at]) for at in range(len(STATISTICS))]
+        mean_label, *spreads = examples.agg(F.avg("label"), *deviations).first()
+        examples = examples.withColumn("target", F.col("label") - (mean_label or 0))
         spreads = np.array([max(spread or 0, LEAST_SPREAD) for spread in spreads])
         features = FourierFeatures.draw(spreads, n_features, bandwidth, seed)
         gram, moments = _normal_equations(examples, features)
@@ -117,7 +119,7 @@ def _normal_equations(examples: DataFrame, features: FourierFeatures) -> tuple[n
         total = np.zeros((features.size, features.size + 1))
         for batch in batches:
             rows = features(batch["statistics"])
-            total += rows.T @ np.column_stack([rows, batch["label"].to_numpy()])
+            total += rows.T @ np.column_stack([rows, batch["target"].to_numpy()])
         return total
 
     equations = sum_over_partitions(examples, products, features.size, features.size + 1)
@@ -133,7 +135,7 @@ def _score_bins(examples: DataFrame, features: FourierFeatures, inverse: np.ndar
         for batch in batches:
             rows, labels = features(batch["statistics"]), batch["label"].to_numpy()
             leverage = np.einsum("ij,ij->i", rows @ inverse, rows)
-            scores = (rows @ weights - leverage * labels) / (1 - leverage)
+            scores = (rows @ weights - leverage * batch["target"].to_numpy()) / (1 - leverage)
             bins = np.searchsorted(edges, scores)
             total += [np.bincount(bins, values, CALIBRATION_BINS) for values in (None, scores, labels)]
         return total

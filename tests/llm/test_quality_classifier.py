@@ -26,7 +26,7 @@ def test_statistics_worked_by_hand():
 
 def test_random_features_approximate_the_gaussian_kernel():
     points, spreads = np.random.default_rng(0).normal(size=(30, 3)), np.array([1, 2, 0.5])
-    features = FourierFeatures.draw(spreads, 20_000, 2.0, 0)(pa.array(points.tolist()))[:, :-1]
+    features = FourierFeatures.draw(spreads, 20_000, 2.0, 0)(pa.array(points.tolist()))
     distances = (((points[:, None] - points) / spreads) ** 2).sum(axis=2)
     assert features @ features.T == approx(np.exp(-distances / 8), abs=0.03)
 
@@ -51,7 +51,7 @@ def test_partitions_add_up_to_the_direct_fit_and_unseen_documents_are_classified
 
     features = classifier.features(pa.array(measure(pa.array([text for _, text in rows[:300]])).tolist()))
     stacked = np.vstack([features, np.sqrt(0.05) * np.eye(features.shape[1])])
-    targets = np.append([label for _, label in labels], np.zeros(features.shape[1]))
+    targets = np.append([label - 0.75 for _, label in labels], np.zeros(features.shape[1]))
     assert classifier.weights == approx(np.linalg.lstsq(stacked, targets)[0], abs=1e-6)
 
     scored = fetch(given.select("doc_id", classifier.score().alias("p")))
