@@ -5,6 +5,7 @@ is the one with the most novel prose across the host's pages, so a short article
 Where the template does not know an element, as on a host of very few pages, the page's own figures stand in.
 """
 
+import math
 from collections import Counter
 from typing import NamedTuple
 
@@ -88,23 +89,38 @@ def main_blocks(page: Page, template: dict[int, Known]) -> list[Block]:
     own = [number for number, block in enumerate(page.blocks) if places[block.element].slot is body]
     known = [template[token] for token in {page.blocks[number].element.token for number in own} & template.keys()]
     novelty = sum(entry.novel for entry in known) / max(sum(entry.prose for entry in known), 1) if known else 1
+    constants = _constants(page, template, body, own, novelty)
     headline = _headline(page, template, region)
 
     def is_article(number: int) -> bool:
         element, token, text, prose = page.blocks[number]
         place, entry = places[element], template.get(element.token)
         plain = place.slot is body and not element.named and element.tag not in CONTAINERS
-        # Where even the article's slot has little that is novel, the pages are copies, and constant text is theirs.
-        constant = token in template and novelty > ROTATION
         rotating = entry and not plain and entry.novel < ROTATION * novelty * entry.prose
         menu = prose < LEAST_PROSE * len(text) and not (plain and element.parent is body)
         appended = place.in_record and place.slot is not body and own and number > own[-1]
-        return not (element.chrome or constant or rotating or menu or appended)
+        return not (element.chrome or token in constants or rotating or menu or appended)
 
     numbers = range(region.first if headline is None else min(headline, region.first), region.last)
     return [page.blocks[number] for number in numbers if number == headline or is_article(number)]
 
 
+def _constants(page: Page, template: dict[int, Known], body: Element, own: list[int], novelty: float) -> set[int]:
+    """The text that the template writes. Copies of one article have equal occurrence vectors too, but are no template.
+
+    So nothing is constant if the article's slot has little that is novel anywhere, and text that only some pages have
+    is not if it makes up most of the slot on this one.
+    """
+    if novelty <= ROTATION:
+        return set()
+    n_pages = template[body.token].pages if body.token in template else math.inf
+    known = {block.token for block in page.blocks if block.token in template}
+    always = {token for token in known if template[token].pages >= n_pages}
+    rest = [block for block in map(page.blocks.__getitem__, own) if block.token not in always]
+    is_copy = 2 * sum(block.prose for block in rest if block.token in known) > sum(block.prose for block in rest)
+    return always if is_copy else known
+
+
 def _places(page: Page, template: dict[int, Known]) -> dict[Element, Place]:
     counts = Counter(element.token for element in page.elements)
     places = {page.root: Place(page.root)}

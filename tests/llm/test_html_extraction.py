@@ -123,6 +123,8 @@ def test_articles_come_back_exactly(spark, monkeypatch, broadcast_bytes):
     cases += [(url, *site_page(layout, 3)) for layout in NAMED.values() for url in (None, "", "http://few.example")]
     cases += [("http://copies.example/", *site_page(NAMED["semantic"], 1))] * 6
     cases += [("http://semantic.example/", html, "") for html in (None, "", "<nav>menu</nav>")]
+    quoted, article = site_page(ANONYMOUS["bare"].replace("{body}", "{body}<blockquote>Quote</blockquote>"), 20)
+    cases += [("http://bare.example/again", quoted, f"{article}\n\nQuote")] * 4
     long = [f"paragraph {number}" for number in range(20_000)]
     cases += [("http://semantic.example/", "<main><article><p>" + "<p>".join(long), "\n\n".join(long))]
     rows = [*[(number, *case) for number, case in enumerate(cases)], (0, *cases[0]), (None, *cases[1])]
