@@ -147,7 +147,7 @@ def train_language_identifier(documents: DataFrame, switch_penalty: float = 15.0
 
 
 def keep_languages(
-    documents: DataFrame, identifier: LanguageIdentifier, languages: list[str] | None = None, min_score: float = 0.3
+    documents: DataFrame, identifier: LanguageIdentifier, languages: list[str] | None = None, min_score: float = 0.5
 ) -> DataFrame:
     """The rows, unchanged, whose ``text`` is in one of the languages, by default any that was learned."""
     found = identifier.identify()

@@ -19,7 +19,7 @@ from heliofleet.workspace import estimated_bytes
 
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 SEQUENCES_PER_STREAM = 1 << 36
-MAX_STREAMS = 1 << 24
+MIN_STREAMS, MAX_STREAMS = 2, 1 << 24
 
 
 class SumOfSquaresPacker:
@@ -123,5 +123,5 @@ def assemble_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0)
 
 def _n_streams(documents: DataFrame, stream_bytes: int) -> int:
     """By the size of the input or, where Spark does not know that, by the session's number of shuffle partitions."""
-    by_size = estimated_bytes(documents) // stream_bytes + 2
+    by_size = max(estimated_bytes(documents) // stream_bytes + 1, MIN_STREAMS)
     return by_size if by_size <= MAX_STREAMS else int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))

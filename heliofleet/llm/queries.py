@@ -113,3 +113,17 @@ def main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article of every web page, without what its host's template puts around it."""
     texts = extract_main_text(read_table(spark, folder, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+QUERIES = (
+    main_texts,
+    document_languages,
+    quality_rules,
+    quality_scores,
+    near_duplicates,
+    language_model_scores,
+    nearest_vectors,
+    source_mix,
+    document_shards,
+    packed_sequences,
+)

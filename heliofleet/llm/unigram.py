@@ -19,6 +19,7 @@ from heliofleet.workspace import materialize
 
 ENTRIES_PER_TASK = 1 << 20
 RANGES_PER_TASK = 8
+MIN_TASKS = 2
 
 
 def unigram_scores(blocks: DataFrame) -> DataFrame:
@@ -29,7 +30,7 @@ def unigram_scores(blocks: DataFrame) -> DataFrame:
     """
     totals = blocks.agg(F.sum("n_distinct"), F.sum("n_training_texts"), F.sum("n_training_words")).first()
     n_entries, n_ends, n_words = (total or 0 for total in totals)
-    answers = materialize(_corpus_counts(blocks, n_entries // ENTRIES_PER_TASK + 2), "word-counts")
+    answers = materialize(_corpus_counts(blocks, max(n_entries // ENTRIES_PER_TASK, MIN_TASKS)), "word-counts")
     n_distinct = (answers.agg(F.sum("n_owned")).first()[0] or 0) + (n_ends > 0)
     log_total = math.log10(n_words + n_ends + n_distinct + 1)
 

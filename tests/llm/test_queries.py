@@ -9,6 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from heliofleet.llm import queries, queries_sql
+from heliofleet.llm.__main__ import main
 from heliofleet.llm.subwords import tokenizer_file
 from tests.llm.corpus import fetch
 from tests.support import assert_same_rows
@@ -63,3 +64,10 @@ def test_held_out_texts_are_as_likely_as_the_training_texts(spark, sample_fleet)
     rows = fetch(queries.language_model_scores(spark, sample_fleet))
     unseen, overall = (np.median([row["perplexity"] for row in part]) for part in (held_out(rows, 2, 7), rows))
     assert unseen < 1.2 * overall < 80
+
+
+@pytest.mark.parametrize("name", ["source_mix", "document_shards", "near_duplicates", "main_texts"])
+def test_the_command_line_writes_a_row_for_every_input_row(spark, small_fleet, tmp_path, name):
+    main([name, small_fleet, f"{tmp_path}/out.parquet"])
+    given = pq.read_table(f"{small_fleet}/{'pages' if name == 'main_texts' else 'documents'}.parquet")
+    assert sorted(pq.read_table(f"{tmp_path}/out.parquet")[0].to_pylist()) == sorted(given[0].to_pylist())
