@@ -20,7 +20,7 @@ from heliofleet.workspace import keep_only_result
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that read as one of the corpus's languages, whether or not their own ``lang`` is null.
 
-    Texts that are null or have no letter go, and so do those that no language has a fair share of.
+    Texts that are null or have no letter go, and so do those of which no language has half.
     """
     return keep_languages(docs, train_language_identifier(docs))
 
@@ -59,7 +59,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table of a folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = keep_only_result(spark, partial(stage, spark, docs, sf_dir), name)
-    return docs
+
+    def all_stages() -> DataFrame:
+        docs = read_table(spark, sf_dir, "documents")
+        for name, stage in STAGES:
+            docs = keep_only_result(spark, partial(stage, spark, docs, sf_dir), name)
+        return docs
+
+    return keep_only_result(spark, all_stages, "pipeline")
