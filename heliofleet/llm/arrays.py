@@ -1,10 +1,12 @@
-"""Lists of numbers as one flat array with offsets, and their way through Spark as binary values."""
+"""Lists of numbers as one flat array with offsets, and the ways in which arrays and models travel through Spark."""
 
+import pickle
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -74,6 +76,16 @@ def unpack(packed: pa.Array | pa.ChunkedArray, dtype: type) -> tuple[np.ndarray,
     return values, (bounds - bounds[0]) // values.itemsize
 
 
+def share(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast a model together with its class, so that executors need not install this package."""
+
+    class Envelope:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(model),)
+
+    return spark.sparkContext.broadcast(Envelope())
+
+
 def sum_over_partitions(rows: DataFrame, summand: Callable[[Batches], np.ndarray], *shape: int) -> np.ndarray:
     """Reduce each partition to an array of a fixed shape, and add these arrays up.
 

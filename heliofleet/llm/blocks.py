@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heliofleet.llm.arrays import Batches, pack, take_lists
+from heliofleet.llm.arrays import Batches, pack, share, take_lists
 from heliofleet.llm.subwords import Subwords
 from heliofleet.llm.words import Words, bound_arrow_batches, chunks, hash_strings, text_or_empty
 from heliofleet.workspace import materialize
@@ -45,7 +45,7 @@ def encode_blocks(documents: DataFrame, training: Column, subwords: Subwords) ->
     if subwords.size >= np.iinfo(ARRAYS["spellings"]).max:
         raise ValueError("The tokenizer's ids must fit into 16 bits.")
     bound_arrow_batches(documents.sparkSession)
-    shared = documents.sparkSession.sparkContext.broadcast(subwords)
+    shared = share(documents.sparkSession, subwords)
 
     def encode(batches: Batches) -> Batches:
         for chunk in chunks(batches, max_bytes=BLOCK_BYTES):

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heliofleet.llm.arrays import Batches, sum_over_partitions, sums
+from heliofleet.llm.arrays import Batches, share, sum_over_partitions, sums
 from heliofleet.llm.attention import Architecture, AttentionModel
 from heliofleet.llm.blocks import encode_blocks, read_blocks, subword_ids
 from heliofleet.llm.subwords import Subwords
@@ -76,18 +76,18 @@ def train_model(blocks: DataFrame, n_ids: int, architecture: Architecture, seed:
     model = AttentionModel(sum_over_partitions(spellings, count, n_ids + 1), architecture, seed)
     blocks = blocks.where("n_training_texts > 0")
     n_blocks, n_cores = blocks.count(), blocks.sparkSession.sparkContext.defaultParallelism
-    shares = [0.5**number for number in reversed(range(ROUNDS)) if n_blocks >= 2**number]
-    ends, n_read = blocks.approxQuantile("draw", shares, 0.001), 0
-    for share, after, until in zip(np.diff(shares, prepend=0), [-1, *ends], ends):
+    fractions = [0.5**number for number in reversed(range(ROUNDS)) if n_blocks >= 2**number]
+    ends, n_read = blocks.approxQuantile("draw", fractions, 0.001), 0
+    for fraction, after, until in zip(np.diff(fractions, prepend=0), [-1, *ends], ends):
         chosen = blocks.where((F.col("draw") > after) & (F.col("draw") <= until))
-        n_tasks = max(n_cores, int(share * n_blocks / BLOCKS_PER_TASK))
+        n_tasks = max(n_cores, int(fraction * n_blocks / BLOCKS_PER_TASK))
         n_read += _train_round(model, chosen.coalesce(n_tasks), n_read, seed) if after < until else 0
     return model
 
 
 def score_blocks(blocks: DataFrame, model: AttentionModel) -> DataFrame:
     """``block`` and, with an element per document, the arrays ``doc_id, score, n_subwords``."""
-    shared = blocks.sparkSession.sparkContext.broadcast(model)
+    shared = share(blocks.sparkSession, model)
 
     def score(batches: Batches) -> Batches:
         for block in read_blocks(batches):
@@ -125,7 +125,7 @@ def _train_round(model: AttentionModel, blocks: DataFrame, n_earlier: int, seed:
         changes = [(own.weights - shared.value.weights).ravel(), own.squares - shared.value.squares, [1]]
         return n_read * np.concatenate(changes)
 
-    shared = blocks.sparkSession.sparkContext.broadcast(model)
+    shared = share(blocks.sparkSession, model)
     texts = blocks.select("training", *SPELLED_TEXTS)
     total = sum_over_partitions(texts, improve, model.weights.size + model.squares.size + 1)
     shared.destroy()

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heliofleet.llm.arrays import Batches, lengths_to_offsets, owners, pack, ranges
+from heliofleet.llm.arrays import Batches, lengths_to_offsets, owners, pack, ranges, share
 from heliofleet.llm.subwords import Subwords
 from heliofleet.llm.words import bound_arrow_batches, chunks, text_or_empty
 from heliofleet.workspace import estimated_bytes
@@ -72,7 +72,7 @@ def pack_documents(
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
     bound_arrow_batches(documents.sparkSession)
-    subwords = documents.sparkSession.sparkContext.broadcast(Subwords(tokenizer_path))
+    subwords = share(documents.sparkSession, Subwords(tokenizer_path))
 
     def pack_stream(batches: Batches) -> Batches:
         packer = SumOfSquaresPacker(capacity)

@@ -46,7 +46,7 @@ class Loaded(NamedTuple):
 class Subwords:
     """A ``tokenizers`` JSON file or a SentencePiece ``.model`` file, without any added special tokens.
 
-    The file's content travels with the object, so executors need no copy of it. Broadcast the object: each Python
+    The file's content travels with the object, so executors need no copy of it. ``share`` the object: each Python
     worker then keeps the ids of the words that it has met, up to ``REMEMBERED_BYTES``, from one task to the next.
     """
 
