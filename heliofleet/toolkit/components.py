@@ -30,7 +30,7 @@ def _large_star(links: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Hand each node's higher neighbours on to its lowest one."""
     onward = _lowest_neighbours(links, keys).withColumnRenamed("node", "root")
     moved = lookup(links, onward, [*keys, "root"], spread="node")
-    return moved.select(*keys, "node", F.coalesce("lowest", "root").alias("root")).distinct()
+    return moved.select(*keys, "node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(links: DataFrame, keys: Sequence[str]) -> DataFrame:
