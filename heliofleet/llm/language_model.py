@@ -25,7 +25,7 @@ ROUNDS = 6
 BLOCKS_PER_TASK = 16
 LEARNING_RATE = 1.0
 # Steps begin small, so that even a small corpus gives many, and grow to the size that NumPy handles best.
-FIRST_STEP_WINDOWS, STEP_WINDOWS, STEP_SHARE = 16, 2048, 0.005
+FIRST_STEP_WINDOWS, STEP_WINDOWS, STEP_SHARE = 16, 4096, 0.005
 SPELLED_TEXTS = ["word_offsets", "codes", "spellings", "spelling_lengths"]
 
 
