@@ -2,7 +2,8 @@
 
 A slot is an element of the layout, that is one which the template writes a fixed number of times. The article's slot
 is the one with the most novel prose across the host's pages, so a short article is still found beside long comments.
-Where the template does not know an element, as on a host of very few pages, the page's own figures stand in.
+Where the template does not know an element, as on a host of very few pages, the page's own figures stand in. Slots
+whose markup calls them menus, adverts and the like are never the article's, however much their text varies.
 """
 
 import math
@@ -128,13 +129,13 @@ def _places(page: Page, template: dict[int, Known]) -> dict[Element, Place]:
         above, entry = places[element.parent], template.get(element.token)
         repeats = entry.least < entry.most if entry else counts[element.token] > 1 and element.tag != "td"
         in_record = above.in_record or above.opens_record
-        one_of_several = counts[element.token] > 1 and (element.named or element.tag == "section")
-        is_slot = element.tag in CONTAINERS and not (repeats or in_record or one_of_several)
+        one_of_several = counts[element.token] > 1 and (in_record or element.named or element.tag == "section")
+        is_slot = element.tag in CONTAINERS and not (repeats or one_of_several)
         places[element] = Place(
             element if is_slot else above.slot,
             element if element.tag == "article" else above.article,
             above.in_landmark or element.landmark,
-            in_record,
+            in_record and not is_slot,
             not is_slot and element.tag in RECORD_TAGS,
         )
     return places

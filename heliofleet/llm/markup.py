@@ -37,11 +37,11 @@ IMPLIED_ENDS = {"li": "li", "dt": "dt dd", "dd": "dt dd", "td": "td th", "th": "
 
 # Tags, and words in class names, ids and roles, that announce what surrounds an article.
 CHROME_TAGS = frozenset("aside dialog footer header menu nav".split())
-CHROME_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies disqus footer header masthead menu modal nav navbar navigation "
-    "newsletter notice pagination popup promo related replies reply search share sharing sidebar social sponsor "
-    "sponsored subscribe topbar widget".split()
+ADVERT_WORDS = frozenset("ad ads adsbygoogle advert advertisement adverts promo sponsor sponsored".split())
+CHROME_WORDS = ADVERT_WORDS | frozenset(
+    "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies disqus "
+    "footer header masthead menu modal nav navbar navigation newsletter notice pagination popup related replies reply "
+    "search share sharing sidebar social subscribe topbar widget".split()
 )
 # Class names that begin like this describe a state or a topic, not the element.
 MODIFIERS = ("has-", "with-", "no-", "is-", "tag-", "category-")
@@ -109,7 +109,7 @@ class Page:
                 self._pop()
             self._push(tag, attributes)
         elif tag not in VOID and tag not in ("html", "head", "body") and not attributes.endswith("/"):
-            if self._top.mute or tag in CONTROLS or HIDING.search(attributes) or _words(attributes) & CHROME_WORDS:
+            if self._top.mute or tag in CONTROLS or HIDING.search(attributes) or _words(attributes) & ADVERT_WORDS:
                 self._top = Element(tag, 0, self._top, 0, mute=True)
                 self._open[tag] += 1
 

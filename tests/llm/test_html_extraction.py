@@ -72,6 +72,7 @@ def alone(html: str) -> list[str]:
         ("<article><p>a<ul><li>b<li>c</ul><blockquote><p>d</blockquote><table><tr><td>e<td>f</table>", list("abcdef")),
         ('<article><p><a href="/">only a link</a><p>text<ul><li><a href="/">next</a></ul>', ["only a link", "text"]),
         ("<nav><p>menu</nav><article></article><footer>a long line of small print</footer>", []),
+        ("<div><p>note</div><div><article><p>a <span class=comment># b</span></article></div>", ["a # b"]),
         ("<p>cut <a href='", ["cut"]),
     ],
 )
