@@ -3,7 +3,7 @@
 No step lists the pairs of a bucket, so a group of copies may be a large part of the corpus:
 
 1. Documents with equal sets collapse into one.
-2. The lowest id in a band's bucket is its pivot, and every other member is compared with that alone.
+2. The most central member of a band's bucket is its pivot, and every other member is compared with that alone.
 3. Most buckets now lie within one component, and are done. In the others, the members outside the largest component
    are compared with all the rest, in tiles of bounded size. A tile passes on only the links that join components.
 """
@@ -18,7 +18,7 @@ from heliofleet.llm.arrays import Batches, pack, sums, take_lists, unpack
 from heliofleet.llm.hyperminhash import band_keys, band_rows, estimate_jaccard, shingle_sets, sketch
 from heliofleet.llm.words import bound_arrow_batches, chunks, text_or_empty
 from heliofleet.toolkit.components import connected_components
-from heliofleet.toolkit.joins import attach, lookup
+from heliofleet.toolkit.joins import attach, lookup, with_group_totals
 from heliofleet.workspace import keep_only_result, materialize
 
 SIGNATURE = "doc_id long, fingerprint binary, n_shingles long, bands array<long>"
@@ -54,12 +54,8 @@ def find_near_duplicates(
 
     def group() -> DataFrame:
         signatures = materialize(_sketches(texts, SIGNATURE, shingle_words, rows_per_band), "signatures")
-        collapsed = _with_lowest_id(signatures, "fingerprint", "original", "left")
-        original = F.when(F.col("n_shingles") > 0, F.col("original"))
-        collapsed = collapsed.withColumn("original", F.coalesce(original, "doc_id"))
-        distinct = collapsed.where("doc_id = original AND n_shingles > 0")
-        buckets = _with_lowest_id(distinct.select("doc_id", F.explode("bands").alias("key")), "key", "pivot", "inner")
-        stars = materialize(buckets.select("pivot", "doc_id").distinct(), "stars")
+        collapsed = _with_originals(signatures)
+        stars = materialize(_stars(collapsed.where("doc_id = original AND n_shingles > 0")), "stars")
         suspects = lookup(texts, stars.select("doc_id").distinct(), ["doc_id"], "left_semi", spread=None)
         sets = materialize(_sketches(suspects, FULL_SKETCH, shingle_words, rows_per_band), "sets")
         roots = _components(stars, sets, threshold, tile_shingles).withColumnRenamed("node", "original")
@@ -106,15 +102,29 @@ def _sketches(texts: DataFrame, schema: str, shingle_words: int, rows_per_band:
     return per_id.select("doc_id", "chosen.*", "n_rows")
 
 
-def _with_lowest_id(rows: DataFrame, key: str, name: str, how: str) -> DataFrame:
-    """Join the lowest ``doc_id`` of every key that several rows share."""
-    groups = rows.groupBy(key).agg(F.min("doc_id").alias(name), F.max("doc_id").alias("highest"))
-    shared = materialize(groups.where(F.col(name) < F.col("highest")).drop("highest"), name)
-    return lookup(rows, shared, [key], how, spread="doc_id")
+def _with_originals(signatures: DataFrame) -> DataFrame:
+    """Add ``original``: the lowest id with the same set, unless that is empty."""
+    equal = signatures.where("n_shingles > 0").groupBy("fingerprint")
+    copied = equal.agg(F.min("doc_id").alias("original"), F.count("*").alias("n")).where("n > 1").drop("n")
+    joined = lookup(signatures, materialize(copied, "originals"), ["fingerprint"], spread="doc_id")
+    return joined.withColumn("original", F.coalesce("original", "doc_id"))
+
+
+def _stars(signatures: DataFrame) -> DataFrame:
+    """``pivot, doc_id``: each pivot with the members of all its buckets, itself included.
+
+    A document is the more central the fuller its buckets are, which singles out the text that the others vary.
+    """
+    members = signatures.select("doc_id", F.explode("bands").alias("key"))
+    sizes = materialize(members.groupBy("key").count().where("count > 1"), "bucket-sizes")
+    shared = lookup(members, sizes, ["key"], "inner", spread="doc_id")
+    shared = materialize(with_group_totals(shared, ["doc_id"], centrality=F.sum("count")).drop("count"), "buckets")
+    pivots = shared.groupBy("key").agg(F.max_by("doc_id", F.struct("centrality", "doc_id")).alias("pivot"))
+    return lookup(shared, pivots, ["key"], spread="doc_id").select("pivot", "doc_id").distinct()
 
 
 def _components(stars: DataFrame, sets: DataFrame, threshold: float, tile_shingles: int) -> DataFrame:
-    """``node, root`` of the graph of all confirmed links. A star is a pivot with the members of all its buckets."""
+    """``node, root`` of the graph of all confirmed links."""
     members = lookup(stars, sets.select("doc_id", "n_shingles"), ["doc_id"], spread=None)
     around_pivots = members.withColumns({"component": F.col("doc_id"), "probes": F.col("doc_id") == F.col("pivot")})
     roots = connected_components(_links(around_pivots, sets, threshold, tile_shingles), [], "one", "other")

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from heliofleet.llm import hyperminhash
+from heliofleet.llm import hyperminhash, near_duplicates
 from heliofleet.llm.arrays import lengths_to_offsets
 from heliofleet.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from heliofleet.toolkit import joins
@@ -98,6 +98,19 @@ def test_groups_equal_brute_force(spark, monkeypatch, threshold, tile_shingles,
     assert all(row["kept"] == (row["doc_id"] == row["component_id"]) for row in found)
 
 
+def test_variants_of_one_text_are_compared_with_it_and_not_with_each_other(spark, monkeypatch):
+    text, compare, n_members = prose(5, 150), near_duplicates._links, []
+
+    def counting(members, *others):
+        n_members.append(members.where("probes").count())
+        return compare(members, *others)
+
+    monkeypatch.setattr(near_duplicates, "_links", counting)
+    rows = enumerate([*[edited(text, seed, 2) for seed in range(500)], text])
+    assert {row["component_id"] for row in fetch(find_near_duplicates(documents(spark, rows), 0.85))} == {0}
+    assert n_members[1] == 0
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = prose(0, 200)
     rows = [(5, edited(text, 0, 1)), (2, text), (2, text), (7, None), (8, None), (None, text), (9, "a"), (9, "b")]
