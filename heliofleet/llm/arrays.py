@@ -27,17 +27,20 @@ def owners(offsets: np.ndarray) -> np.ndarray:
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The indices ``start, start + 1, ...`` of several ranges, one after the other."""
+    return _ranges(starts, lengths)[0]
+
+
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     offsets = lengths_to_offsets(lengths)
     indices = np.repeat(starts - offsets[:-1], lengths)
     indices += np.arange(offsets[-1])
-    return indices
+    return indices, offsets
 
 
 def take_lists(values: np.ndarray, offsets: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The chosen lists laid end to end, and their offsets."""
-    starts = offsets[chosen]
-    lengths = offsets[chosen + 1] - starts
-    return values[ranges(starts, lengths)], lengths_to_offsets(lengths)
+    indices, offsets = _ranges(offsets.take(chosen), np.diff(offsets).take(chosen))
+    return values.take(indices), offsets
 
 
 def sums(values: np.ndarray, offsets: np.ndarray, dtype: type = np.float64) -> np.ndarray:

@@ -14,9 +14,10 @@ from typing import NamedTuple
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from heliofleet.llm.arrays import lengths_to_offsets, owners
+from heliofleet.llm.arrays import lengths_to_offsets, owners, ranges
 
 BRANCHES = 16
+BUNDLE = 8
 # Logits are held within this bound, so that no softmax needs to find its largest one first.
 LOGIT_LIMIT = 40
 EXP_SCALE = 2**23 / math.log(2)
@@ -124,7 +125,8 @@ class AttentionModel:
         d_scores -= _row_sums(d_found * found.reshape(queries.shape))
         d_scores *= attention
         d_queries = (d_scores @ keys).reshape(found.shape)
-        d_tokens = np.empty((*keys.shape[:2], width), keys.dtype)
+        d_read = np.empty((windows[:, 1:].size + 1, width), keys.dtype)
+        d_read[-1], d_tokens = 0, d_read[:-1].reshape(len(windows), -1, width)
         np.matmul(d_scores.mT, queries, out=d_tokens[:, :, : width // 2])
         np.matmul(attention.mT, d_found, out=d_tokens[:, :, width // 2 :])
         d_latest = d_queries @ query
@@ -132,8 +134,7 @@ class AttentionModel:
         d_tokens[:, overlap:] += d_latest.reshape(len(windows), -1, width)
         d_distances = np.bincount(np.abs(self._distances()).ravel(), d_scores.sum(axis=0).ravel(), distances.size)
 
-        read = np.minimum(windows[:, :-1], self.n_ids - 1).ravel()
-        used, d_embeddings = _sum_by_key(read, d_tokens.reshape(-1, width))
+        used, d_embeddings = _sum_by_key(np.minimum(windows[:, :-1].ravel(), self.n_ids - 1), d_read)
         branches = self._firsts[1] + BRANCHES * np.array(list(d_nodes))[:, None] + np.arange(BRANCHES)
         rows = np.concatenate([used, branches.ravel(), np.arange(self._firsts[2], len(self.weights))])
         d_head = [d_queries.T @ latest, found.T @ d_hidden, d_distances.reshape(-1, width)]
@@ -211,11 +212,19 @@ def _run_starts(values: np.ndarray) -> np.ndarray:
 
 
 def _sum_by_key(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Neighbouring columns are added as one complex number, which halves NumPy's passes over the rows."""
-    order, paired = np.argsort(keys, kind="stable"), rows.view(np.result_type(rows, 1j))
-    keys = keys[order]
-    firsts = _run_starts(keys)
-    return keys[firsts], np.add.reduceat(paired.take(order, axis=0), firsts).view(rows.dtype)
+    """Each key's rows are padded to whole bundles, which add up as long vectors; short rows are slow to reduce.
+
+    ``rows`` ends in a row of zeros, which has no key and serves as the padding.
+    """
+    counts = np.bincount(keys)
+    used = np.flatnonzero(counts)
+    bundles = lengths_to_offsets(-(-counts[used] // BUNDLE))
+    members = np.full(bundles[-1] * BUNDLE, len(keys))
+    members[ranges(bundles[:-1] * BUNDLE, counts[used])] = np.argsort(keys, kind="stable")
+    totals = rows.take(members[::BUNDLE], axis=0)
+    for place in range(1, BUNDLE):
+        totals += rows.take(members[place::BUNDLE], axis=0)
+    return used, np.add.reduceat(totals, bundles[:-1])
 
 
 def _huffman_tree(weights: np.ndarray) -> tuple[np.ndarray, list[Level], np.ndarray]:

@@ -21,7 +21,7 @@ from heliofleet.llm.unigram import unigram_scores
 from heliofleet.toolkit.joins import attach
 from heliofleet.workspace import keep_only_result
 
-ROUNDS = 6
+MAX_ROUNDS = 10
 BLOCKS_PER_TASK = 16
 LEARNING_RATE = 1.0
 # Steps begin small, so that even a small corpus gives many, and grow to the size that NumPy handles best.
@@ -76,8 +76,8 @@ def train_model(blocks: DataFrame, n_ids: int, architecture: Architecture, seed:
     model = AttentionModel(sum_over_partitions(spellings, count, n_ids + 1), architecture, seed)
     blocks = blocks.where("n_training_texts > 0")
     n_blocks, n_cores = blocks.count(), blocks.sparkSession.sparkContext.defaultParallelism
-    fractions = [0.5**number for number in reversed(range(ROUNDS)) if n_blocks >= 2**number]
-    ends, n_read = blocks.approxQuantile("draw", fractions, 0.001), 0
+    fractions = [0.5**number for number in reversed(range(MAX_ROUNDS)) if 2 * n_blocks > 2**number]
+    ends, n_read = blocks.approxQuantile("draw", fractions, 1e-4), 0
     for fraction, after, until in zip(np.diff(fractions, prepend=0), [-1, *ends], ends):
         chosen = blocks.where((F.col("draw") > after) & (F.col("draw") <= until))
         n_tasks = max(n_cores, int(fraction * n_blocks / BLOCKS_PER_TASK))
