@@ -27,13 +27,11 @@ RETENTION_SECONDS = 3600
 
 
 class StoredTable:
-    """Rows of a ``schema``, divided by their ``period`` and by a hash of their ``key`` into ``buckets``."""
+    """Rows of a ``schema``, divided by their ``period`` and by a hash of their plant into ``buckets``."""
 
-    def __init__(
-        self, spark: SparkSession, folder: str, schema: str, period: Column, buckets: int = 1, key: str = "plant_id"
-    ):
+    def __init__(self, spark: SparkSession, folder: str, schema: str, period: Column, buckets: int = 1):
         self.spark, self.folder, self.schema, self.buckets = spark, folder, schema, buckets
-        self._bucket = F.pmod(F.hash(key), F.lit(buckets))
+        self._bucket = F.pmod(F.hash("plant_id"), F.lit(buckets))
         self._period = period.cast("string")
         self._own_files = OwnFiles(spark)
         self._superseded: dict[str, float] = {}
@@ -66,7 +64,9 @@ class StoredTable:
     def revise(self, batch_id: int, parts: Collection[Part], revised: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows of some parts by ``revised`` of them, unless that batch has been published."""
         previous = self._last_batch()
-        if batch_id <= previous:
+        if batch_id < previous:
+            raise ValueError(f"{self.folder} is at batch {previous}, so batch {batch_id} is not of its stream.")
+        if batch_id == previous:
             return
         before = self._manifest()
         manifest = _select(before, lambda part: part not in parts) | self._write(batch_id, revised(self.read(parts)))

@@ -155,6 +155,8 @@ def test_a_repeated_batch_changes_nothing(spark, tmp_path):
     for batch_id in (0, 0, 1):
         job.process(batch, batch_id)
     assert values(job.result(), "n_samples", "energy_kwh", by=["plant_id"]) == [(1, 1)]
+    with pytest.raises(ValueError, match="not of its stream"):
+        job.process(batch, 0)
 
 
 def test_each_portal_file_is_loaded_once_and_accounted_for(spark, tmp_path):
