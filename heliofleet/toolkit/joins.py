@@ -14,7 +14,9 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 from heliofleet.workspace import materialize
 
 BROADCAST_BYTES = 16 << 20
-SALTS = 32
+SALTS, MIN_SALTS = 32, 2
+# A side is copied once per salt, so a large one gets only as many as keep its copies within this size.
+COPIED_BYTES = 1 << 30
 
 
 def attach(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -37,8 +39,9 @@ def lookup(
         return rows.join(F.broadcast(side), list(keys), how)
     if spread is None:
         return attach(rows, side, keys, how)
-    salted = rows.selectExpr("*", f"pmod(hash({spread}), {SALTS}) AS _salt")
-    copies = side.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")
+    n_salts = min(max(COPIED_BYTES // size, MIN_SALTS), SALTS)
+    salted = rows.selectExpr("*", f"pmod(hash({spread}), {n_salts}) AS _salt")
+    copies = side.selectExpr("*", f"explode(sequence(0, {n_salts - 1})) AS _salt")
     return attach(salted, copies, [*keys, "_salt"], how).drop("_salt")
 
 

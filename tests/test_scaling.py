@@ -55,3 +55,16 @@ def test_one_long_series_is_spread_over_many_tasks(spark):
     )
     largest, n_kept = tasks.agg(F.max("n_rows"), F.sum("n_kept")).first()
     assert largest < 210_000 / 4 and n_kept == 1
+
+
+def test_a_hot_key_is_split_even_where_a_large_side_allows_few_salts(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "COPIED_BYTES", 0)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    for setting in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        session.conf.set(f"spark.sql.adaptive.{setting}", "16k")
+    rows = session.range(200_000, numPartitions=8).selectExpr("id AS ts", "IF(id % 50 = 0, id, 0) AS id")
+    joined = joins.lookup(rows, session.range(1000).selectExpr("id", "id AS detail"), ["id"])
+    tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n_rows"), F.max("ts")).collect()
+    assert max(task.n_rows for task in tasks) < 200_000 / 10
