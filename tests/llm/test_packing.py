@@ -1,6 +1,8 @@
 """Packing loses no id, follows the sum-of-squares rule and needs little padding."""
 
 import random
+import subprocess
+import sys
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -12,6 +14,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from heliofleet.llm import subwords
+from heliofleet.llm.arrays import share
 from heliofleet.llm.packing import SumOfSquaresPacker, assemble_sequences, pack_documents
 from heliofleet.llm.subwords import Subwords, tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, documents, fetch, prose
@@ -111,3 +114,11 @@ def test_the_order_and_partitioning_of_the_input_do_not_matter(spark, path):
 
 def test_an_empty_table_has_no_pieces(spark, path):
     assert fetch(assemble_sequences(pack_documents(documents(spark, []), path))) == []
+
+
+def test_a_shared_tokenizer_loads_where_this_package_is_not_installed(spark, path, tmp_path):
+    shared = share(spark, Subwords(path))
+    script = "import pickle, sys, pyarrow; print(pickle.load(sys.stdin.buffer).encode(pyarrow.array(['a']))[0][0])"
+    with open(shared._path, "rb") as sent:
+        printed = subprocess.run([sys.executable, "-I", "-c", script], stdin=sent, cwd=tmp_path, capture_output=True)
+    assert [int(printed.stdout)] == Tokenizer.from_file(path).encode("a").ids
