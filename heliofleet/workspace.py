@@ -18,6 +18,7 @@ Outcome = TypeVar("Outcome")
 CONCURRENT_ACTIONS = 8
 # About ten thousand rows of a file listing.
 DEALT_BYTES_PER_TASK = 256 << 10
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _MADE_IN_SCOPE: ContextVar[list[str] | None] = ContextVar("scratch folders of the innermost scope", default=None)
 
@@ -65,6 +66,20 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             file_system.cancelDeleteOnExit(path)
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have each action in the block free its shuffle files when it ends, not at some later garbage collection.
+
+    This is for a chain of steps that each store their result, and whose shuffles together would fill the disks.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 def materialize(rows: DataFrame, label: str = "table", options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute ``rows`` once into shared storage and read them back, for results that several steps use.
 
