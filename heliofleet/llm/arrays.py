@@ -37,6 +37,20 @@ def _ranges(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.nda
     return indices, offsets
 
 
+def covered(starts: np.ndarray, stops: np.ndarray, size: int) -> np.ndarray:
+    """Which of so many places lie in any of the ranges."""
+    return np.cumsum(np.bincount(starts, minlength=size + 1) - np.bincount(stops, minlength=size + 1))[:-1] > 0
+
+
+def true_runs(flags: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each longest run of true flags within one list: the list's number, and the run's start and stop among all."""
+    joined = np.zeros(len(flags) + 1, bool)
+    joined[1:-1] = flags[:-1] & flags[1:]
+    joined[offsets] = False
+    starts, stops = np.flatnonzero(flags & ~joined[:-1]), np.flatnonzero(flags & ~joined[1:]) + 1
+    return np.searchsorted(offsets, starts, "right") - 1, starts, stops
+
+
 def take_lists(values: np.ndarray, offsets: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The chosen lists laid end to end, and their offsets."""
     indices, offsets = _ranges(offsets.take(chosen), np.diff(offsets).take(chosen))

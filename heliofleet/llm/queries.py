@@ -3,17 +3,21 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from heliofleet.llm.hard_negatives import mine_hard_negatives
 from heliofleet.llm.html_extraction import extract_main_text
 from heliofleet.llm.language_id import train_language_identifier
 from heliofleet.llm.language_model import score_documents
+from heliofleet.llm.manifest import build_manifest
 from heliofleet.llm.mixing import cyclic_weights, plan_mix
 from heliofleet.llm.near_duplicates import find_near_duplicates
 from heliofleet.llm.packing import pack_documents
 from heliofleet.llm.quality_classifier import train_quality_classifier
 from heliofleet.llm.quality_rules import apply_quality_rules
 from heliofleet.llm.sharding import build_directory, text_bytes, write_shards
+from heliofleet.llm.substring_dedup import remove_repeats
 from heliofleet.llm.subwords import tokenizer_file
 from heliofleet.llm.top_k import quantize, top_k
+from heliofleet.llm.words import words_of
 from heliofleet.toolkit.joins import lookup
 from heliofleet.workspace import scratch_folder
 
@@ -89,6 +93,14 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return described.select("doc_id", "n_bytes", *directory.shards.columns)
 
 
+def shard_listing(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per shard that ``document_shards`` writes, with its hash prefix and what its file was found to hold."""
+    shards = document_shards(spark, folder).groupBy("shard_id", "oversized")
+    found = shards.agg(F.count("*").alias("n_documents"), F.sum("n_bytes").alias("n_bytes"))
+    prefix = F.expr("substr(bin(shard_id), 2) AS hash_prefix")
+    return found.select("shard_id", prefix, "n_documents", "n_bytes", "oversized")
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's main language and number of spans, by a model that has not seen one fifth of them."""
     documents, held_out = read_table(spark, folder, "documents"), in_fold(0, 5)
@@ -115,15 +127,43 @@ def main_texts(spark: SparkSession, folder: str) -> DataFrame:
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def deduplicated_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every text without the runs of 20 words or more that the corpus already had."""
+    return remove_repeats(read_table(spark, folder, "documents"), window=20)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words each document loses in ``deduplicated_texts``, and a digest of the words that it keeps."""
+    kept = F.sha2(F.array_join(words_of(F.col("text")), " "), 256).alias("kept_sha256")
+    n_repeats = F.size("repeats").alias("n_repeats")
+    return deduplicated_texts(spark, folder).select("doc_id", "n_words", "n_removed", kept, n_repeats)
+
+
+def manifest_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's leaf in the corpus's Merkle tree, with the proof that leads from there to the root."""
+    return build_manifest(read_table(spark, folder, "documents"), fan_out=3).entries
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """For every embedding whose id is divisible by 100, ten hard negatives for each of its five best positives."""
+    vectors = quantize(read_table(spark, folder, "embeddings"), scale=256, kept=["label"])
+    return mine_hard_negatives(vectors, F.expr("vec_id % 100 = 0"))
+
+
 QUERIES = (
     main_texts,
     document_languages,
     quality_rules,
     quality_scores,
     near_duplicates,
+    deduplicated_texts,
+    repeated_passages,
     language_model_scores,
     nearest_vectors,
+    hard_negatives,
     source_mix,
     document_shards,
+    shard_listing,
     packed_sequences,
+    manifest_entries,
 )

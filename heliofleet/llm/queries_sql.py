@@ -49,3 +49,38 @@ NEAREST_VECTORS = """
         FROM vectors asking, vectors offered WHERE asking.vec_id % 100 = 0 AND asking.vec_id <> offered.vec_id)
     SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
     FROM scored QUALIFY rank <= 10"""
+
+REPEATED_PASSAGES = r"""
+    WITH split AS (SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents),
+    numbered AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
+    windows AS (
+        SELECT *, list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING) AS run
+        FROM numbered),
+    judged AS (
+        SELECT *, len(run) = 20 AND row_number() OVER (PARTITION BY run ORDER BY doc_id, place) > 1 AS later
+        FROM windows),
+    cut AS (
+        SELECT *, bool_or(later) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS removed FROM judged),
+    runs AS (
+        SELECT *, removed AND NOT lag(removed, 1, false) OVER (PARTITION BY doc_id ORDER BY place) AS opens FROM cut)
+    SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
+        sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256,
+        (count(*) FILTER (opens))::INT AS n_repeats
+    FROM split LEFT JOIN runs USING (doc_id) GROUP BY doc_id"""
+
+HARD_NEGATIVES = """
+    WITH vectors AS (
+        SELECT vec_id, label, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector FROM embeddings
+        WHERE label IS NOT NULL AND len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)),
+    scored AS (
+        SELECT anchor.vec_id AS anchor_id, other.vec_id, anchor.label = other.label AS alike,
+            list_inner_product(anchor.vector, other.vector)::BIGINT AS score
+        FROM vectors anchor, vectors other WHERE anchor.vec_id % 100 = 0 AND anchor.vec_id <> other.vec_id),
+    positives AS (
+        SELECT anchor_id, vec_id AS positive_id, score AS positive_score FROM scored WHERE alike
+        QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5)
+    SELECT anchor_id, positive_id,
+        (row_number() OVER (PARTITION BY anchor_id, positive_id ORDER BY score DESC, vec_id))::INT AS rank,
+        vec_id AS negative_id, positive_score, score AS negative_score
+    FROM positives JOIN scored USING (anchor_id)
+    WHERE NOT alike AND 100 * score BETWEEN 30 * positive_score AND 90 * positive_score QUALIFY rank <= 10"""

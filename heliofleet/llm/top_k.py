@@ -6,6 +6,7 @@ search stops when the k-th best score exceeds that bound. This saves most where
 dominate. On dense, evenly spread vectors nearly every row is met, and the result is exact all the same.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -28,14 +29,14 @@ class Matches(NamedTuple):
     n_scored: int
 
 
-def quantize(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
-    """``vec_id, vector`` with ``floor(scale * x)`` for each component of ``embedding``.
+def quantize(embeddings: DataFrame, scale: int = 1024, kept: Sequence[str] = ()) -> DataFrame:
+    """``vec_id``, the ``kept`` columns, and a ``vector`` with ``floor(scale * x)`` for each component of ``embedding``.
 
     Vectors that are null, or hold a component that is null or not finite, are left out.
     """
     usable = F.forall("embedding", lambda x: F.abs(x) < float("inf"))
     vector = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
-    return embeddings.where(usable).select("vec_id", vector.alias("vector"))
+    return embeddings.where(usable).select("vec_id", *kept, vector.alias("vector"))
 
 
 def top_k(

@@ -70,15 +70,11 @@ class Words:
     @classmethod
     def split(cls, texts: pa.Array) -> "Words":
         """Split texts that are not null."""
-        data, bounds = unpack(texts, np.uint8)
-        inside = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
-        joined = np.zeros(len(data) + 1, bool)
-        joined[1:-1] = inside[:-1] & inside[1:]
-        joined[bounds] = False
-        starts, ends = np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:]) + 1
-        buffers = pa.py_buffer(lengths_to_offsets(ends - starts).astype(np.int32)), pa.py_buffer(data[inside])
+        data, starts, ends, offsets = word_bounds(texts)
+        letters = data[~is_space(data)]
+        buffers = pa.py_buffer(lengths_to_offsets(ends - starts).astype(np.int32)), pa.py_buffer(letters)
         coded = pa.StringArray.from_buffers(len(starts), *buffers).dictionary_encode()
-        return cls(coded.dictionary, coded.indices.to_numpy(), np.searchsorted(starts, bounds), starts, ends)
+        return cls(coded.dictionary, coded.indices.to_numpy(), offsets, starts, ends)
 
     @property
     def counts(self) -> np.ndarray:
@@ -86,6 +82,22 @@ class Words:
         return np.diff(self.offsets)
 
 
+def is_space(data: np.ndarray) -> np.ndarray:
+    """Which bytes are ASCII white space."""
+    return (data == 0x20) | (data - np.uint8(0x09) <= 0x0D - 0x09)
+
+
+def word_bounds(texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """The bytes of texts laid end to end, where each word starts and ends, and each text's offset among the words."""
+    data, bounds = unpack(texts, np.uint8)
+    inside = ~is_space(data)
+    joined = np.zeros(len(data) + 1, bool)
+    joined[1:-1] = inside[:-1] & inside[1:]
+    joined[bounds] = False
+    starts, ends = np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:]) + 1
+    return data, starts, ends, np.searchsorted(starts, bounds)
+
+
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string."""
     values = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)

@@ -13,7 +13,8 @@ DOCUMENTS = "doc_id bigint, text string, lang string, source string"
 # Names that the operators use themselves, and one that needs quoting.
 CLASHING = """
     score size hash bucket slot row label statistics training block stream kept n_words n_rows passes threshold target
-    copies original component_id fingerprint found host template page rank query_id block_rows a.b""".split()
+    copies original component_id fingerprint found host template page rank query_id block_rows a.b
+    tree reach leaf digest position proof root start later doc_key cell cells windows""".split()
 
 SYLLABLES = "ka ri mo ten sul ve da no pli tor"
 ODD_TEXTS = [
@@ -57,7 +58,7 @@ def junk(seed: int, n_words: int) -> str:
 
 def with_clashes(rows: DataFrame) -> DataFrame:
     """The rows with extra columns that no operator may mistake for its own."""
-    return rows.select("*", *[F.lit("extra").alias(name) for name in CLASHING])
+    return rows.select("*", *[F.lit("extra").alias(name) for name in CLASHING if name not in rows.columns])
 
 
 def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:

@@ -29,8 +29,10 @@ def held_out(rows: list[dict], remainder: int, folds: int) -> list[dict]:
     [
         (queries.quality_rules, queries_sql.QUALITY_RULES, "documents"),
         (queries.nearest_vectors, queries_sql.NEAREST_VECTORS, "embeddings"),
+        (queries.hard_negatives, queries_sql.HARD_NEGATIVES, "embeddings"),
+        (queries.repeated_passages, queries_sql.REPEATED_PASSAGES, "documents"),
     ],
-    ids=["quality_rules", "nearest_vectors"],
+    ids=["quality_rules", "nearest_vectors", "hard_negatives", "repeated_passages"],
 )
 def test_query_equals_its_sql(spark, sample_fleet, query, statement, table):
     with duckdb.connect() as connection:
@@ -66,7 +68,13 @@ def test_held_out_texts_are_as_likely_as_the_training_texts(spark, sample_fleet)
     assert unseen < 1.2 * overall < 80
 
 
-@pytest.mark.parametrize("name", ["source_mix", "document_shards", "near_duplicates", "main_texts"])
+def test_the_shard_listing_accounts_for_every_byte(spark, small_fleet):
+    texts, shards = column(small_fleet, "documents", "text"), fetch(queries.shard_listing(spark, small_fleet))
+    assert sum(shard["n_documents"] for shard in shards) == len(texts)
+    assert sum(shard["n_bytes"] for shard in shards) == sum(len(text.encode()) for text in texts.values())
+
+
+@pytest.mark.parametrize("name", ["source_mix", "document_shards", "near_duplicates", "main_texts", "manifest_entries"])
 def test_the_command_line_writes_a_row_for_every_input_row(spark, small_fleet, tmp_path, name):
     main([name, small_fleet, f"{tmp_path}/out.parquet"])
     given = pq.read_table(f"{small_fleet}/{'pages' if name == 'main_texts' else 'documents'}.parquet")
