@@ -26,3 +26,23 @@ def first_deliveries(rows: DataFrame, series: Sequence[str]) -> DataFrame:
     values = [F.expr(f"min_by({name}, {arrival}) AS {name}") for name in rows.columns if name not in keys]
     placed = null_non_finite(rows).where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
     return placed.groupBy(*keys).agg(*values)
+
+
+def count_resends(rows: DataFrame, series: Sequence[str], value: str) -> DataFrame:
+    """Per series: its ``n_samples`` after ``first_deliveries``, and the ``n_dropped`` rows that only repeated one.
+
+    ``n_resent`` samples came under more than one ``row_id``, and ``n_conflicting`` ones with more than one value, of
+    which null is one. A logger that often conflicts corrects itself late, and its first deliveries are not the best.
+    """
+    level = f"coalesce({value}, double('inf'))"
+    samples = null_non_finite(rows).dropna(subset=[*series, "ts"]).groupBy(*series, "ts").agg(
+        F.expr("count(*) - 1 AS n_dropped"),
+        F.expr("min(row_id) < max(row_id) AS resent"),
+        F.expr(f"min({level}) < max({level}) AS conflicting"),
+    )
+    return samples.groupBy(*series).agg(
+        F.count("*").alias("n_samples"),
+        F.sum("n_dropped").alias("n_dropped"),
+        F.count_if("resent").alias("n_resent"),
+        F.count_if("conflicting").alias("n_conflicting"),
+    )

@@ -6,8 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heliofleet.functions.clock import SECONDS_PER_DAY, Period, day_of, midnight, plus_seconds, whole_steps
-from heliofleet.functions.numeric import holds, or_else
+from heliofleet.functions.clock import SECONDS_PER_DAY, plus_seconds, whole_steps
+from heliofleet.functions.numeric import or_else
 from heliofleet.schemas import CHANNEL, DATASET, INSTANT, SENSOR
 from heliofleet.toolkit.joins import attach, lookup
 from heliofleet.toolkit.series import with_interpolated, with_position
@@ -55,23 +55,6 @@ def in_daylight(
     return attach(rows, irradiance.where(level >= minimum if inclusive else level > minimum), INSTANT)
 
 
-def on_days(rows: DataFrame, period: Period, ts: str = "ts") -> DataFrame:
-    """The rows from the period's first day through its last. None leaves a side open."""
-    first, last = period
-    if first:
-        rows = rows.where(F.col(ts) >= midnight(F.lit(first)))
-    return rows.where(F.col(ts) < midnight(F.date_add(F.lit(last), 1))) if last else rows
-
-
-def in_own_period(
-    rows: DataFrame, plants: DataFrame, default: Period = (None, None), ts: str = "ts", spread: str = "ts"
-) -> DataFrame:
-    """The rows on the days ``period_start`` to ``period_end`` of their plant. ``default`` fills unknown bounds."""
-    outside = (day_of(ts) < or_else("period_start", default[0])) | (day_of(ts) > or_else("period_end", default[1]))
-    bounded = lookup(rows, plants.select("plant_id", "period_start", "period_end"), ["plant_id"], spread=spread)
-    return bounded.where(~holds(outside)).select(*rows.columns)
-
-
 def at_common_timestamps(rows: DataFrame, readings: DataFrame, datasets: Sequence[str]) -> DataFrame:
     """The rows at times when each of the datasets has a row too. A dataset that a plant lacks is not required."""
     present = [F.max(F.col("dataset") == name).cast("int") for name in datasets]

@@ -15,14 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heliofleet.functions.clock import STEP_MINUTES, Period
-from heliofleet.functions.numeric import or_else
 from heliofleet.operators import aggregation, assessment, faults, losses, performance, quality
 from heliofleet.operators.cleaning import CleanedTelemetry, clean_by_dataset, clean_readings_by_name
-from heliofleet.operators.signals import align_signals, in_own_period, of_datasets, on_days
+from heliofleet.operators.signals import align_signals, of_datasets
 from heliofleet.plans.exports import export_results
-from heliofleet.schemas import TIME_COLUMNS
 from heliofleet.sinks.tables import publish_tables, write_table
 from heliofleet.sources.fleet import Fleet
+from heliofleet.sources.periods import Periods
 from heliofleet.toolkit.joins import lookup
 from heliofleet.workspace import materialize, materialize_all, run_together, scratch_scope
 
@@ -32,27 +31,12 @@ DEFAULT_ASSESSMENT_PERIOD = (date(2023, 1, 1), date(2023, 12, 31))
 def restrict(fleet: Fleet, period: Period | None = None, default: Period = (None, None)) -> Fleet:
     """The fleet with only the telemetry and alarms of each plant's period.
 
-    ``period`` overrides every plant's own bounds, and ``default`` fills those that a plant leaves open. Nothing is
-    kept outside the span that covers all listed plants' periods. Tables that are partitioned by day are read only
-    within that span; others are read whole, because Spark cannot skip Parquet data by a time without a zone.
+    ``period`` overrides every plant's own bounds, and ``default`` fills those that a plant leaves open. A plant that
+    is not listed keeps the span that covers all the others' periods. Tables that ``plans.layout`` has partitioned or
+    indexed are read only where some plant's period reaches; others are read whole.
     """
-    span = period or _covering_span(fleet.plants, default)
-
-    def locate(name: str) -> DataFrame:
-        if name not in TIME_COLUMNS:
-            return fleet.raw(name)
-        rows = on_days(fleet.raw(name, span), span, TIME_COLUMNS[name])
-        row_key = "alarm_id" if name == "alarms" else "row_id"
-        return rows if period else in_own_period(rows, fleet.plants, default, TIME_COLUMNS[name], row_key)
-
-    return Fleet(fleet.spark, locate)
-
-
-def _covering_span(plants: DataFrame, default: Period) -> Period:
-    """From the earliest start to the latest end; open on a side on which any plant is."""
-    first, last = or_else("period_start", default[0]), or_else("period_end", default[1])
-    closed = [F.when(F.count(side) == F.count("*"), outer(side)) for side, outer in ((first, F.min), (last, F.max))]
-    return tuple(plants.agg(*closed).first())
+    periods = Periods(tuple(period)) if period else Periods.of_plants(fleet.plants, default)
+    return Fleet(fleet.spark, partial(fleet.raw, periods=periods))
 
 
 @dataclass(frozen=True)

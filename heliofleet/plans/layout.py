@@ -1,24 +1,81 @@
-"""Storing a fleet so that the analysis of a period reads that period alone."""
+"""Three ways to store a fleet so that later jobs read or shuffle less. None of them changes a result.
 
-from functools import partial
+* ``partition_by_day`` suits jobs on periods: each plant's bucket is read only on the days that its plants want.
+* ``index_by_time`` does the same file by file, for tables that cannot be rewritten.
+* ``bucket_by_instant`` suits jobs on whole histories, which then drop repeated deliveries without a shuffle.
+"""
+
+from collections.abc import Callable
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from heliofleet.functions.clock import day_of
-from heliofleet.schemas import DAY, TABLES, TIME_COLUMNS
+from heliofleet.schemas import DAY, ROW_KEYS, SERIES, TABLES, TIME_COLUMNS
 from heliofleet.sinks.tables import write_table
-from heliofleet.sources.fleet import Fleet
-from heliofleet.workspace import run_together
+from heliofleet.sources.buckets import write_bucketed
+from heliofleet.sources.fleet import Fleet, indexed_table
+from heliofleet.sources.periods import BUCKET, plant_bucket
+from heliofleet.sources.time_index import IndexedTable
+from heliofleet.toolkit.joins import lookup
+from heliofleet.workspace import exists, run_together
+
+PLANT_BUCKETS = 16
+INSTANT_BUCKETS = 64
+
+
+def partition_by_day(fleet: Fleet, folder: str, n_buckets: int = PLANT_BUCKETS) -> Fleet:
+    """Copy a fleet's tables to a new folder, with the telemetry and the alarms partitioned by plant bucket and day.
+
+    A plant whose period is open keeps only its own bucket from being pruned, so take as many buckets as leave a
+    day of one worth a file. Plants that are not listed yet lie in a bucket of their own, which is read on all days
+    of the fleet's span. A plant that is struck from the register later is read only when its bucket is.
+    """
+    bucket = BUCKET.format(n_buckets)
+    listed = fleet.raw("plants").select("plant_id", plant_bucket(n_buckets).alias(bucket)).distinct()
+
+    def write(rows: DataFrame, name: str, destination: str) -> None:
+        placed = lookup(rows, listed, ["plant_id"], spread=ROW_KEYS[name]).fillna(n_buckets, bucket)
+        dated = placed.select(*rows.columns, bucket, day_of(TIME_COLUMNS[name]).alias(DAY))
+        write_table(dated.hint("rebalance", bucket, DAY), destination, partition_by=[bucket, DAY])
+
+    return _copy(fleet, folder, dict.fromkeys(TIME_COLUMNS, write))
+
+
+def bucket_by_instant(fleet: Fleet, folder: str, n_buckets: int = INSTANT_BUCKETS) -> Fleet:
+    """Copy a fleet's tables to a new folder, with the telemetry in sorted buckets of plant and time.
+
+    One task reads a bucket, so take one for every ten million rows or so of the largest table.
+    """
+    return _copy(fleet, folder, dict.fromkeys(SERIES, partial(write_bucketed, n_buckets=n_buckets)))
+
+
+def index_by_time(spark: SparkSession, folder: str, index_folder: str | None = None) -> list[IndexedTable]:
+    """Make or refresh the index of a fleet's telemetry and alarm files, where ``Fleet.from_folder`` looks for it."""
+    tables = [indexed_table(name, folder, index_folder) for name in TIME_COLUMNS]
+    present = [table for table in tables if exists(spark, table.location)]
+    if not present:
+        raise FileNotFoundError(f"No telemetry or alarms in {folder}")
+    run_together(spark, {table: partial(table.refresh, spark) for table in present})
+    return present
+
 
+def recorded_spans(spark: SparkSession, tables: list[IndexedTable]) -> DataFrame:
+    """Per table, as ``origin``, and plant: its rows and its first and last time, from the index alone."""
+    entries = reduce(DataFrame.union, [one.entries(spark).withColumn("origin", F.lit(one.name)) for one in tables])
+    return entries.groupBy("origin", "plant_id").agg(
+        F.sum("n_rows").alias("n_rows"), F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")
+    )
 
-def partition_by_day(fleet: Fleet, folder: str) -> Fleet:
-    """Copy a fleet's tables to a new folder, with the telemetry and the alarms in one partition per day."""
 
+def _copy(fleet: Fleet, folder: str, writers: dict[str, Callable[[DataFrame, str, str], None]]) -> Fleet:
     def copy(name: str) -> None:
         rows, destination = fleet.raw(name), f"{folder}/{name}.parquet"
-        if name in TIME_COLUMNS and not rows.isEmpty():
-            by_day = rows.withColumn(DAY, day_of(TIME_COLUMNS[name])).hint("rebalance", DAY)
-            write_table(by_day, destination, partition_by=[DAY])
+        if name in writers and not rows.isEmpty():
+            writers[name](rows, name, destination)
         else:
             write_table(rows, destination)
 
-    run_together(fleet.spark, {name: partial(copy, name) for name in TABLES})
+    run_together(fleet.spark, {name: partial(copy, name) for name in TABLES if fleet.has(name)})
     return Fleet.from_folder(fleet.spark, folder)

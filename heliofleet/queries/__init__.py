@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-TOPICS = "assessment files exports cleaning signals quality performance faults losses capacity models streams".split()
+TOPICS = """
+    assessment files storage exports cleaning signals quality performance faults losses capacity models streams
+    """.split()
 
 
 def by_name() -> dict[str, Query]:

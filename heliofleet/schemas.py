@@ -52,6 +52,7 @@ INSTANT = ("plant_id", "ts")
 # The time by which each table's rows belong to a day, and the column by which such a table may be partitioned.
 TIME_COLUMNS = {**dict.fromkeys(SERIES, "ts"), "alarms": "occurred_round"}
 DAY = "day"
+ROW_KEYS = {**dict.fromkeys(SERIES, "row_id"), "alarms": "alarm_id"}
 
 ALARM_INTERVAL = ("occurred_round", "cleared_round", "duration_check_seconds")
 

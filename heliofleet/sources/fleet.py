@@ -5,17 +5,27 @@ from collections.abc import Callable, Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from heliofleet.functions.clock import Period
 from heliofleet.operators.deliveries import first_deliveries, null_non_finite
 from heliofleet.operators.signals import align_signals
-from heliofleet.schemas import ALARM_INTERVAL, DAY, SERIES, TABLES, conform, empty_table, require_columns
+from heliofleet.schemas import (
+    ALARM_INTERVAL,
+    ROW_KEYS,
+    SERIES,
+    TABLES,
+    TIME_COLUMNS,
+    conform,
+    empty_table,
+    require_columns,
+)
+from heliofleet.sources.buckets import is_bucketed, read_bucketed
+from heliofleet.sources.periods import Periods
+from heliofleet.sources.time_index import IndexedTable
 from heliofleet.workspace import exists
 
 log = logging.getLogger(__name__)
 
-Source = str | DataFrame
+Source = str | DataFrame | IndexedTable
 
 # The columns without which a table's rows would silently count for nothing.
 REQUIRED_COLUMNS = {
@@ -24,6 +34,11 @@ REQUIRED_COLUMNS = {
 }
 
 
+def indexed_table(name: str, folder: str, index_folder: str | None = None) -> IndexedTable:
+    """A table of a fleet's folder, with its index in the ``index_folder`` or else beside the tables."""
+    return IndexedTable(name, f"{folder}/{name}.parquet", f"{index_folder or f'{folder}/time_index'}/{name}.parquet")
+
+
 def _table(name: str, description: str) -> property:
     return property(lambda fleet: fleet.table(name), doc=description)
 
@@ -61,13 +76,13 @@ class Fleet:
         return cls(spark, sources.get)
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str) -> "Fleet":
-        """A fleet whose tables lie in one folder, as ``<table>.parquet``."""
+    def from_folder(cls, spark: SparkSession, folder: str, index_folder: str | None = None) -> "Fleet":
+        """A fleet whose tables lie in one folder, as ``<table>.parquet``, in any of the layouts of ``plans.layout``."""
 
-        def locate(name: str) -> str | None:
-            path = f"{folder}/{name}.parquet"
-            if exists(spark, path):
-                return path
+        def locate(name: str) -> Source | None:
+            table = indexed_table(name, folder, index_folder)
+            if exists(spark, table.location):
+                return table if name in TIME_COLUMNS and exists(spark, table.index) else table.location
             if not exists(spark, folder):
                 raise FileNotFoundError(f"No such folder: {folder}")
             log.warning("%s has no table %s; treating it as empty", folder, name)
@@ -75,23 +90,34 @@ class Fleet:
 
         return cls(spark, locate)
 
-    def raw(self, name: str, days: Period = (None, None)) -> DataFrame:
-        """A table as delivered, in its declared schema.
+    def has(self, name: str) -> bool:
+        """Whether a table has a source."""
+        return self._locate(name) is not None
+
+    def raw(self, name: str, periods: Periods | None = None) -> DataFrame:
+        """A table as delivered, in its declared schema; of telemetry and alarms, only the rows of the ``periods``.
 
         A source that lacks one of its ``REQUIRED_COLUMNS`` is refused. Other columns that it lacks are null.
-        Of a source that is partitioned by ``day``, only the partitions of the given ``days`` are read.
+        Partitions and indexed files that lie outside the periods are not opened.
         """
         source = self._locate(name)
         if source is None:
             return empty_table(self.spark, TABLES[name])
+        rows = self._open(name, source.location if isinstance(source, IndexedTable) else source)
+        if periods is None or name not in TIME_COLUMNS:
+            return conform(rows, TABLES[name])
+        rows = source.read(self.spark, periods) if isinstance(source, IndexedTable) else periods.prune(rows)
+        return periods.keep(conform(rows, TABLES[name]), TIME_COLUMNS[name], TIME_COLUMNS[name], ROW_KEYS[name])
+
+    def _open(self, name: str, source: str | DataFrame) -> DataFrame:
         given = isinstance(source, DataFrame)
         if name in REQUIRED_COLUMNS:
             require_columns(source if given else self.spark.read.parquet(source), REQUIRED_COLUMNS[name], name)
-        rows = source if given else self.spark.read.schema(TABLES[name]).parquet(source)
-        if DAY in rows.columns:
-            rows = rows.where(F.col(DAY) >= days[0]) if days[0] else rows
-            rows = (rows.where(F.col(DAY) <= days[1]) if days[1] else rows).drop(DAY)
-        return conform(rows, TABLES[name]) if given else rows
+        if given:
+            return source
+        if name in SERIES and is_bucketed(self.spark, source):
+            return read_bucketed(self.spark, name, source)
+        return self.spark.read.schema(TABLES[name]).parquet(source)
 
     def table(self, name: str) -> DataFrame:
         """A table that is ready for analysis."""

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
 from contextvars import ContextVar, copy_context
@@ -80,12 +80,14 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(SHUFFLE_CLEANUP, before)
 
 
-def materialize(rows: DataFrame, label: str = "table", options: Mapping[str, str] | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, label: str = "table", options: Mapping[str, str] | None = None, partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Compute ``rows`` once into shared storage and read them back, for results that several steps use.
 
-    ``options`` go to the Parquet writer.
+    ``options`` and ``partition_by`` go to the Parquet writer.
     """
-    return _store(rows, scratch_folder(rows.sparkSession, label), options)
+    return _store(rows, scratch_folder(rows.sparkSession, label), options, partition_by)
 
 
 def keep_only_result(spark: SparkSession, build: Callable[[], DataFrame], label: str = "result") -> DataFrame:
@@ -171,6 +173,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def is_folder(spark: SparkSession, location: str) -> bool:
+    """Whether a location is a folder rather than a file."""
+    file_system, path = _resolve(spark, location)
+    return file_system.isDirectory(path)
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside ``folder``; none if it does not exist."""
     file_system, path = _resolve(spark, folder)
@@ -184,8 +192,10 @@ def qualified(spark: SparkSession, location: str) -> str:
     return _resolve(spark, location)[1].toString().rstrip("/")
 
 
-def _store(rows: DataFrame, folder: str, options: Mapping[str, str] | None = None) -> DataFrame:
-    rows.write.options(**(options or {})).parquet(f"{folder}/rows")
+def _store(
+    rows: DataFrame, folder: str, options: Mapping[str, str] | None = None, partition_by: Sequence[str] = ()
+) -> DataFrame:
+    rows.write.options(**(options or {})).parquet(f"{folder}/rows", partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 

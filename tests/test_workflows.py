@@ -69,9 +69,9 @@ def test_a_period_opens_no_other_day_of_a_partitioned_fleet(spark, tmp_path):
     periods = [(1, date(2024, 1, 10), date(2024, 1, 11)), (2, date(2024, 1, 11), date(2024, 1, 12))]
     plants = table(spark, "plant_id bigint, period_start date, period_end date", periods)
     flat = Fleet.from_sources(spark, {"plants": plants, "readings": readings(spark, meter={"m": month})})
-    by_day = partition_by_day(flat, str(tmp_path))
+    by_day = partition_by_day(flat, str(tmp_path), n_buckets=1)
     # Every file outside the periods is spoiled, but for the first, from which Spark takes the table's columns.
-    for path in tmp_path.glob("readings.parquet/day=*/*.parquet"):
+    for path in tmp_path.glob("readings.parquet/*/day=*/*.parquet"):
         if path.parent.name[-2:] not in ("01", "10", "11", "12"):
             path.write_bytes(b"spoiled")
     for period in (None, (date(2024, 1, 12), date(2024, 1, 12))):
