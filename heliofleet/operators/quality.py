@@ -23,24 +23,22 @@ from heliofleet.operators.cleaning import CleanedTelemetry
 from heliofleet.operators.signals import of_datasets
 from heliofleet.schemas import CHANNEL, DATASET, INSTANT, SENSOR, SERIES
 from heliofleet.toolkit.joins import lookup, with_group_totals
+from heliofleet.toolkit.ordering import SLICE, in_quantile_slices
 from heliofleet.toolkit.series import over, with_neighbours
 
-# Arrival order is checked in slices of 2¹⁸ consecutive row ids.
-_ARRIVAL_SLICE_BITS = 18
-
 
 def validate_timeline(deliveries: DataFrame, series: Sequence[str] = SENSOR) -> DataFrame:
     """Count each raw series' missing, duplicate and out-of-order timestamps, and name the first problem.
 
     Rows with the same ``row_id`` are copies and count once. A row is out of order if its time is earlier than that
-    of the timed row delivered just before it.
+    of the timed row delivered just before it. A long series is checked in slices that are cut at quantiles of its
+    ids, however sparse those are, and only each slice's first and last time meet again.
     """
-    rows = deliveries.select(*series, "row_id", "ts").distinct()
-    rows = rows.withColumn("arrival", F.shiftright("row_id", _ARRIVAL_SLICE_BITS))
+    rows = in_quantile_slices(deliveries.select(*series, "row_id", "ts").distinct(), *series, "row_id")
     timed_id = F.when(F.col("ts").isNotNull(), F.col("row_id"))
     slices = (
-        rows.selectExpr("*", f"ts < lag(ts) IGNORE NULLS {over([*series, 'arrival'], 'row_id')} AS backward")
-        .groupBy(*series, "arrival")
+        rows.selectExpr("*", f"ts < lag(ts) IGNORE NULLS {over([*series, SLICE], 'row_id')} AS backward")
+        .groupBy(*series, SLICE)
         .agg(
             F.count("*").alias("n_rows"),
             F.count("ts").alias("n_timed"),
@@ -50,7 +48,7 @@ def validate_timeline(deliveries: DataFrame, series: Sequence[str] = SENSOR) ->
         )
     )
     counts = (
-        slices.selectExpr("*", f"opening_ts < lag(closing_ts) IGNORE NULLS {over(series, 'arrival')} AS backward")
+        slices.selectExpr("*", f"opening_ts < lag(closing_ts) IGNORE NULLS {over(series, SLICE)} AS backward")
         .groupBy(*series)
         .agg(
             F.sum("n_rows").alias("n_rows"),
@@ -151,6 +149,24 @@ def dataset_availability(
     return with_group_totals(scored, ["plant_id"], quality_score=F.avg("availability_pct"))
 
 
+def period_coverage(readings: DataFrame, plants: DataFrame) -> DataFrame:
+    """Per listed plant and dataset: its rows, values and days with rows, in readings that are restricted to its period.
+
+    ``days_pct`` is the share of the period's days that have rows, and null if the period is open.
+    """
+    counts = [F.count("*").alias("n_rows"), F.count("reading").alias("n_values")]
+    totals = readings.groupBy(*DATASET, day_of().alias("day")).agg(*counts).groupBy(*DATASET).agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.sum("n_values").alias("n_values"),
+        F.count("*").alias("n_days"),
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+    )
+    lengths = plants.selectExpr("plant_id", "datediff(period_end, period_start) + 1 AS period_days")
+    listed = lookup(totals, lengths, ["plant_id"], "inner", spread=None)
+    return listed.select(*totals.columns, percent("n_days", "period_days").alias("days_pct"))
+
+
 def sensor_coverage(readings: DataFrame, step_minutes: int = STEP_MINUTES) -> DataFrame:
     """The fraction of expected samples that each pyranometer delivered, by day and month, silent days included.
 

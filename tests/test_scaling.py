@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from heliofleet import Fleet, queries
 from heliofleet.operators.cleaning import clean_series
+from heliofleet.operators.quality import validate_timeline
 from heliofleet.toolkit import joins
-from tests.support import physical_plan
+from heliofleet.toolkit.ordering import SLICE, in_quantile_slices, with_positions
+from heliofleet.workspace import materialize
+from tests.support import physical_plan, values
 
 QUERIES = queries.by_name()
 
@@ -57,6 +60,20 @@ def test_one_long_series_is_spread_over_many_tasks(spark):
     assert largest < 210_000 / 4 and n_kept == 1
 
 
+def test_a_series_with_sparse_ids_is_checked_in_even_slices(spark):
+    uncoalesced = spark.newSession()
+    uncoalesced.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = uncoalesced.range(40_000).selectExpr(
+        "id * id * id * id AS row_id", "1 AS plant_id", "TIMESTAMP_NTZ '2022-01-01' - id * INTERVAL 5 MINUTES AS ts"
+    )
+    rows = materialize(rows)
+    sizes = values(in_quantile_slices(rows, "plant_id", "row_id").groupBy(SLICE).count(), "count", by=[SLICE])
+    assert len(sizes) == 8 and max(sizes) < 40_000 / 4
+    assert values(validate_timeline(rows, ["plant_id"]), "n_rows", "n_backward", by=["plant_id"]) == [(40_000, 39_999)]
+    numbered = with_positions(rows.withColumn("plant_id", F.col("row_id") % 2), "plant_id", ["row_id"])
+    assert values(numbered, "position", "group_size", by=["row_id"]) == [(n // 2, 20_000) for n in range(40_000)]
+
+
 def test_a_hot_key_is_split_even_where_a_large_side_allows_few_salts(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "COPIED_BYTES", 0)
