@@ -54,7 +54,7 @@ def consolidate_years(
 def consolidate_files(listing: DataFrame, output_folder: str) -> Consolidation:
     """Merge the listed files into one history per plant and dataset, and write it with its source manifest.
 
-    Logs a warning for unreadable files, files under the wrong year and removed duplicates. Raises
+    Logs a warning for unreadable files and lines, files under the wrong year and removed duplicates. Raises
     ``NothingLoadedError``, before touching any earlier output, if no line could be loaded.
     """
     spark = listing.sparkSession
@@ -71,6 +71,7 @@ def consolidate_files(listing: DataFrame, output_folder: str) -> Consolidation:
         "unreadable files": unreadable.count(),
         "files under the wrong year": n_misplaced,
         "duplicate lines removed": _removed_lines(manifest, written["history"]),
+        "lines that cannot be decoded": archive.undecodable_lines().count(),
     }
     for subject, count in warnings.items():
         if count:

@@ -25,9 +25,9 @@ _FOLDER = ("plant_id", "dataset", "folder_year")
 def compact_files(listing: DataFrame, output_folder: str) -> DataFrame:
     """Join the files of each plant, dataset, year and header into one, and return a listing of the joined files.
 
-    Lines are copied in the order of their files' paths; only empty ones are dropped. A group of any size is one file
-    with one header, so running again replaces it whole. The listing is also written to the output folder, with each
-    group's ``first_path``. Files that cannot be read as text are warned of and listed there as ``skipped_files``.
+    Lines are copied byte for byte in the order of their files' paths; only empty ones are dropped. A group of any size
+    is one file with one header, so running again replaces it whole. The listing is also written to the output folder,
+    with each group's ``first_path``. Files without a readable header are warned of and listed as ``skipped_files``.
     """
     with scratch_scope(listing.sparkSession):
         read = materialize(read_blocks(listing, skip_empty=True), "blocks")
@@ -57,7 +57,7 @@ def compact_files(listing: DataFrame, output_folder: str) -> DataFrame:
 
 def read_compacted(joined: DataFrame) -> DataFrame:
     """The data lines of the files that ``compact_files`` wrote, numbered from 1."""
-    lines = numbered_lines(read_blocks(joined, skip_empty=True, ending="\n")).where("line_no > 1")
+    lines = numbered_lines(read_blocks(joined, skip_empty=True, keep_returns=True)).where("line_no > 1")
     return lines.selectExpr("first_path", "line_no - 1 AS line_no", *_FOLDER, "line_text")
 
 

@@ -91,6 +91,7 @@ def run_monthly_report(
     file_format: str = "parquet",
     signal_keywords: Mapping[str, str] = SIGNAL_KEYWORDS,
     robust_gti: bool = True,
+    dialect: portal.Dialect = portal.Dialect(),
 ) -> MonthlyReport:
     """Turn a month of exports into cleaned plant signals and their PR, and write them to ``output_folder``.
 
@@ -99,7 +100,7 @@ def run_monthly_report(
     """
     keywords = {**SIGNAL_KEYWORDS, **signal_keywords}
     with scratch_scope(spark):
-        load = load_period(spark, landing, selection)
+        load = load_period(spark, landing, selection, dialect)
         cleaned = materialize(_cleaned_channels(load.cells, None if robust_gti else keywords["gti"]), "cleaned")
         thermometers = of_datasets(cleaned, "meteo").where(matches("channel", keywords["module_temperature"]))
         metered = (

@@ -87,12 +87,17 @@ class Archive:
         """The lines with a real time: ``line_no``, ``ts``, ``line_text``, and their file's ``layout`` of channels."""
         return (
             numbered_lines(self._blocks.withColumn("layout", channel_fields("channels")))
-            .where(f"line_no BETWEEN 2 AND n_lines - {int(self._drop_last_line)}")
+            .where(f"line_no BETWEEN 2 AND n_lines - {int(self._drop_last_line)} AND is_valid_utf8(line_text)")
             .withColumn("ts", year_first_time(F.substring_index("line_text", ",", 1)))
             .where("ts IS NOT NULL")
             .select(*FILE_COLUMNS, "layout", "line_no", "ts", "line_text")
         )
 
+    def undecodable_lines(self) -> DataFrame:
+        """The ``line_no`` and the ``line_text``, as far as it can be shown, of the lines that hold a bad byte."""
+        spoiled = numbered_lines(self._blocks).where("NOT is_valid_utf8(line_text)")
+        return spoiled.selectExpr(*FILE_COLUMNS, "line_no", "make_valid_utf8(line_text) AS line_text")
+
 
 def channel_fields(wanted: str) -> Column:
     """For each name in the array ``wanted``: the ``channel``, and its ``field`` number in this file, if it has it."""

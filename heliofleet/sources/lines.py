@@ -4,8 +4,14 @@ A block has its file's columns, some consecutive ``lines`` and their ``first_lin
 needs to know of the whole file: its ``header`` (the first line), its ``n_lines``, and of the lines that are not empty
 the ``first_filled`` one, its ``first_filled_no`` and the ``last_filled_no``. A file without content has one block
 with null lines.
+
+Files are split on bytes before they are decoded, so a bad byte spoils one line only. Such a line stays in its place
+with its bytes, and ``is_valid_utf8`` tells it from the others.
 """
 
+import codecs
+from functools import partial
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,51 +22,81 @@ from heliofleet.workspace import deal_out, materialize
 
 LINES_PER_BLOCK = 2048
 RANGE_BYTES = 16 << 20
+UTF8 = "utf-8"
 
 _OF_FILE = ("header", "n_lines", "first_filled", "first_filled_no", "last_filled_no")
-# A line of CSV in which a quoted field may hold line breaks.
-_RECORD = r'(?:[^"\r\n]++|"[^"]*+"?|\r(?!\n))++'
+_LINES = pa.schema({"lines": pa.list_(pa.binary())})
+_HEADER = pa.schema({"size": pa.int64(), "header": pa.string(), "header_no": pa.int64(), "body": pa.int64()})
+_ASCII = bytes(range(128))
 
 
-def line_blocks(
-    texts: DataFrame, *, skip_empty: bool = False, ending: str = r"\r?\n", strip_mark: bool = False
-) -> DataFrame:
+def line_blocks(texts: DataFrame, *, skip_empty: bool = False, strip_mark: bool = False) -> DataFrame:
     """Cut each ``content`` into blocks. ``strip_mark`` removes a byte-order mark."""
-    lines = _split(F.col("content"), ending, F.lit(strip_mark))
+    marked = F.lit(strip_mark) & F.col("content").startswith("\ufeff")
+    lines = F.split(F.when(marked, F.substr("content", F.lit(2))).otherwise(F.col("content")), r"\r?\n")
     return _dealt_blocks(_described(texts.withColumn("lines", lines).drop("content"), skip_empty))
 
 
 def read_blocks(
-    listing: DataFrame, *, skip_empty: bool = False, ending: str = r"\r?\n", strip_mark: bool = False
+    listing: DataFrame,
+    *,
+    skip_empty: bool = False,
+    keep_returns: bool = False,
+    strip_mark: bool = False,
+    encoding: str | Column = UTF8,
 ) -> DataFrame:
-    """The ``line_blocks`` of listed files, with a ``problem`` for those ``missing``, ``unreadable`` or ``not_text``.
+    """The ``line_blocks`` of listed files. With ``keep_returns``, a carriage return is no part of a line's ending.
 
     Files are read in byte ranges, each of which takes the lines that begin in it. The ranges of one file then learn
-    from a small summary how many lines lie before them.
+    from a small summary how many lines lie before them. A file has a ``problem`` in place of content if it is
+    ``missing`` or ``unreadable``, has an ``unsupported_encoding``, or is ``not_text`` from its first filled line on.
     """
-    sized = inspect_files(listing, lambda file: {"size": file.size()}, pa.schema({"size": pa.int64()}))
+
+    def measure(file: pa.NativeFile, encoding: str) -> dict:
+        return {"size": file.size() if _extends_ascii(encoding) else 0}
+
+    encoded = listing.withColumn("_encoding", F.lit(encoding))
+    sized = inspect_files(encoded, measure, pa.schema({"size": pa.int64()}), "_encoding")
     # A file may be listed twice, so its ranges are tied together by a number of the row's own.
     numbered = sized.drop("problem").fillna(0, "size").withColumn("entry", F.monotonically_increasing_id())
     sized = materialize(numbered, "sizes")
+    split = partial(_split_range, keep_returns=keep_returns, strip_mark=strip_mark)
 
     def read(files: DataFrame) -> DataFrame:
-        ranges = files.selectExpr("*", f"explode(sequence(0, size, {RANGE_BYTES})) AS start")
-        pieces = _read_ranges(ranges.withColumn("stop", F.col("start") + RANGE_BYTES))
-        pieces = pieces.withColumn("lines", _split(F.col("content"), ending, F.lit(strip_mark) & (F.col("start") == 0)))
-        own_lines = F.slice("lines", 1, F.array_size("lines") - F.col("continued").cast("int"))
-        return _described(pieces.withColumn("lines", own_lines), skip_empty).drop("size", "content", "continued")
+        starts = files.selectExpr("*", f"explode(sequence(0, size, {RANGE_BYTES})) AS start")
+        ranges = starts.withColumn("stop", F.col("start") + RANGE_BYTES)
+        pieces = inspect_files(ranges, split, _LINES, "start", "stop", "_encoding")
+        texts = pieces.withColumn("lines", F.col("lines").cast("array<string>"))
+        return _described(texts.drop("location", "size", "stop", "_encoding"), skip_empty)
 
     pieces, longer = read(sized.where(F.col("size") < RANGE_BYTES)), sized.where(F.col("size") >= RANGE_BYTES)
     if not longer.isEmpty():
         pieces = pieces.unionByName(_placed_in_files(materialize(read(longer), "ranges")))
-    return _dealt_blocks(pieces.drop("entry", "start"))
+    return _dealt_blocks(_without_foreign_files(pieces).drop("entry", "start"))
+
 
+def with_headers(listing: DataFrame) -> DataFrame:
+    """Add each file's ``size``, its first filled line as ``header``, that line's number, and where the ``body`` starts.
 
-def read_records(listing: DataFrame) -> DataFrame:
-    """As ``read_blocks``, for CSV logs whose quoted fields hold line breaks. Such a file has to be read whole."""
-    texts = _read_ranges(listing.withColumns({"start": F.lit(0), "stop": F.lit(2**62)}))
-    records = F.regexp_extract_all(F.regexp_replace("content", "\\A\ufeff", ""), F.lit(_RECORD), 0)
-    return _dealt_blocks(_described(texts.withColumn("lines", records), False).drop("start", "content", "continued"))
+    Nothing else is read. The listing names each file's ``encoding``. A file without a header has the ``problem``
+    that ``read_blocks`` would give it, or else is ``empty``.
+    """
+
+    def read_header(file: pa.NativeFile, encoding: str) -> dict:
+        if not _extends_ascii(encoding):
+            return {"problem": "unsupported_encoding"}
+        body, header_no, header = 0, 0, b""
+        while not header and body < file.size():
+            _, line, _ = whole_lines(file, body, body + 1)
+            header = line.removeprefix(b"" if body else codecs.BOM_UTF8).removesuffix(b"\r\n").removesuffix(b"\n")
+            body, header_no = body + len(line), header_no + 1
+        try:
+            found = {"size": file.size(), "header": header.decode(encoding), "header_no": header_no, "body": body}
+        except UnicodeDecodeError:
+            return {"problem": "not_text"}
+        return found | {"n_bytes": len(header)} if header else {"problem": "empty"}
+
+    return inspect_files(listing, read_header, _HEADER, "encoding")
 
 
 def numbered_lines(blocks: DataFrame) -> DataFrame:
@@ -70,26 +106,46 @@ def numbered_lines(blocks: DataFrame) -> DataFrame:
     return numbered.drop("lines", "_offset", "first_line_no")
 
 
-def _read_ranges(ranges: DataFrame) -> DataFrame:
-    """The ``content`` of the lines that begin from ``start`` up to ``stop``, and whether another range goes on."""
+def whole_lines(file: pa.NativeFile, start: int, stop: int) -> tuple[int, bytes, bool]:
+    """The position and the bytes of the lines that begin from ``start`` up to ``stop``, and whether another follows."""
+    before = search_file(file, b"\n", start - 1, stop - 1) if start else (-1, b"")
+    if before is None:
+        return stop, b"", True
+    last = search_file(file, b"\n", stop - 1)
+    length = (last[0] if last else file.size() - 1) - before[0]
+    return before[0] + 1, file.read_at(length, before[0] + 1), last is not None
+
+
+def as_utf8(data: bytes, encoding: str) -> bytes:
+    """Text in UTF-8, in which each byte that could not be decoded leaves a sequence that is not valid either."""
+    if codecs.lookup(encoding).name == UTF8:
+        return data
+    return data.decode(encoding, "surrogateescape").encode(UTF8, "surrogatepass")
+
+
+def _extends_ascii(encoding: str) -> bool:
+    """Whether line ends, commas and quotes can be found in an encoding's bytes. In UTF-16, for one, they cannot."""
+    try:
+        return _ASCII.decode(encoding) == _ASCII.decode("ascii")
+    except (LookupError, UnicodeDecodeError):
+        return False
 
-    def read(file: pa.NativeFile, start: int, stop: int) -> dict:
-        before = search_file(file, b"\n", start - 1) if start else (-1, b"")
-        if before is None:
-            return {"data": b"", "continued": True}
-        last = search_file(file, b"\n", stop - 1)
-        length = (last[0] if last else file.size() - 1) - before[0]
-        return {"data": file.read_at(length, before[0] + 1), "continued": last is not None}
 
-    read_back = inspect_files(ranges, read, pa.schema({"data": pa.binary(), "continued": pa.bool_()}), "start", "stop")
-    text = F.try_validate_utf8(F.col("data").cast("string"))
-    problem = F.coalesce("problem", F.when(text.isNull(), "not_text"))
-    return read_back.withColumns({"content": text, "problem": problem}).drop("location", "stop", "data")
+def _split_range(file: pa.NativeFile, start: int, stop: int, encoding: str, keep_returns: bool, strip_mark: bool):
+    if not _extends_ascii(encoding):
+        return {"problem": "unsupported_encoding"}
+    _, data, continued = whole_lines(file, start, stop)
+    data = as_utf8(data.removeprefix(codecs.BOM_UTF8) if strip_mark and not start else data, encoding)
+    lines = (data if keep_returns else data.replace(b"\r\n", b"\n")).split(b"\n")
+    return {"lines": lines[:-1] if continued else lines, "n_bytes": len(data)}
 
 
-def _split(content: Column, ending: str, strip_mark: Column) -> Column:
-    marked = strip_mark & content.startswith("\ufeff")
-    return F.split(F.when(marked, F.substr(content, F.lit(2))).otherwise(content), ending)
+def _without_foreign_files(pieces: DataFrame) -> DataFrame:
+    """Without a header that can be decoded no line can be understood, so such a file keeps one piece without lines."""
+    foreign = ~F.coalesce(F.is_valid_utf8("first_filled"), F.lit(True))
+    emptied = dict.fromkeys(("lines", *_OF_FILE)) | {"n_lines": 0, "problem": "not_text"}
+    kept = pieces.where(~foreign | (F.col("start") == 0))
+    return kept.withColumns({name: F.when(foreign, value).otherwise(F.col(name)) for name, value in emptied.items()})
 
 
 def _described(pieces: DataFrame, skip_empty: bool) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from heliofleet.functions.names import file_name
 from heliofleet.functions.text import date_in_name, day_first_time, plain_number, year_first_time
 from heliofleet.operators.channels import channel_is_wanted
-from heliofleet.sources.folders import list_files
-from heliofleet.sources.lines import line_blocks, numbered_lines, read_blocks
+from heliofleet.sources.folders import files_in_inventory, list_files
+from heliofleet.sources.lines import UTF8, line_blocks, numbered_lines, read_blocks
 
 # The datasets that each type of report is built from.
 REPORT_DATASETS = {
@@ -83,6 +83,7 @@ _FILE_REASON = """
 _STAMP = "get(fields, time_columns[0] - 1) || IF(size(time_columns) = 2, ' ' || get(fields, time_columns[1] - 1), '')"
 _LINE_REASON = """
     CASE WHEN line_no = 1 THEN file_reason
+        WHEN NOT is_valid_utf8(line_text) THEN 'not_text'
         WHEN size(fields) > size(names) THEN 'too_many_fields'
         WHEN ts IS NULL THEN 'bad_time' END"""
 _LINE_RECORDS = """
@@ -102,6 +103,7 @@ class Dialect:
     unit_lines: int = 1
     day_first: bool = True
     time_columns: Sequence[Sequence[str]] = (("DateTime",), ("Date Time",), ("Date", "Time"))
+    encoding: str = UTF8
 
     def split(self, line: str) -> Column:
         """The fields of a line. Exports do not quote."""
@@ -143,15 +145,18 @@ def report_datasets(report_type: int) -> list[str]:
     return list(REPORT_DATASETS.get(report_type, []))
 
 
-def list_portal_files(spark: SparkSession, folder: str, plant: int | str = r"^[^/]*?([0-9]+)/") -> DataFrame:
-    """A listing of a landing folder, with ``plant_id``.
+def list_portal_files(
+    spark: SparkSession, folder: str, plant: int | str = r"^[^/]*?([0-9]+)/", inventory: DataFrame | None = None
+) -> DataFrame:
+    """A listing of a landing folder, with ``plant_id``; from the store's ``inventory`` if one is given.
 
     ``plant`` is the id for a folder of one plant, or a regular expression whose first group finds it in each file's
     path. By default that is the number which ends the name of the first subfolder. Files whose plant is not found
     are skipped and reported when they are parsed.
     """
     plant_id = F.lit(plant) if isinstance(plant, int) else F.regexp_extract("file_path", plant, 1)
-    return list_files(spark, folder).withColumn("plant_id", plant_id.try_cast("long"))
+    listing = list_files(spark, folder) if inventory is None else files_in_inventory(inventory, folder)
+    return listing.withColumn("plant_id", plant_id.try_cast("long"))
 
 
 def is_export() -> Column:
@@ -162,7 +167,8 @@ def is_export() -> Column:
 def read_exports(listing: DataFrame, dialect: Dialect = Dialect(), selection: Selection | None = None) -> DataFrame:
     """Read and ``parse_exports`` the listed files. Files of other kinds are reported without being opened."""
     exports = listing.withColumn("location", F.when(is_export(), F.col("location")))
-    return _records(read_blocks(exports, strip_mark=True), listing.drop("location").columns, dialect, selection)
+    blocks = read_blocks(exports, strip_mark=True, encoding=dialect.encoding)
+    return _records(blocks, listing.drop("location").columns, dialect, selection)
 
 
 def parse_exports(texts: DataFrame, dialect: Dialect = Dialect(), selection: Selection | None = None) -> DataFrame:
@@ -189,7 +195,7 @@ def _records(blocks: DataFrame, kept: Sequence[str], dialect: Dialect, selection
         .withColumn("reason", F.expr(_LINE_REASON))
         .selectExpr("*", f"inline({_LINE_RECORDS})")
         .withColumn("reading", plain_number(F.expr("get(fields, column_no - 1)"), dialect.decimal))
-        .withColumn("line_text", F.expr("IF(record = 'rejected_line', line_text, NULL)"))
+        .withColumn("line_text", F.expr("IF(record = 'rejected_line', make_valid_utf8(line_text), NULL)"))
         .select(*kept, "line_no", "column_no", "channel", "ts", "reading", "line_text", "reason", "record")
     )
 

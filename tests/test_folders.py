@@ -50,6 +50,21 @@ def test_each_export_is_read_by_its_own_header_and_problems_are_reported(spark,
     assert values(load.rejected_lines, "line_no", "reason", by=["reason"]) == [(4, "bad_time"), (4, "too_many_fields")]
 
 
+@pytest.mark.parametrize("range_bytes", [30, 1 << 20])
+def test_a_bad_byte_rejects_one_line_unless_its_encoding_is_named(spark, tmp_path, monkeypatch, range_bytes):
+    monkeypatch.setattr(lines, "RANGE_BYTES", range_bytes)
+    files = {"1/a.csv": export("A", "1", "2 °C", "3").encode("latin-1"), "2/b.csv": export("Süd", "4").encode("latin-1")}
+    listing = portal.list_portal_files(spark, make_folder(tmp_path, files))
+
+    def read(encoding: str) -> list[tuple]:
+        records = portal.read_exports(listing, portal.Dialect(encoding=encoding))
+        return values(records.where("record <> 'file' OR reason IS NOT NULL"), "channel", "reason", by=BY_CELL)
+
+    assert read("utf-8") == [("A", None), (None, "not_text"), ("A", None), (None, "not_text")]
+    assert read("latin-1") == [("A", None)] * 3 + [("Süd", None)]
+    assert read("utf-16") == [(None, "unsupported_encoding")] * 2
+
+
 def test_other_dialects_can_be_read(spark):
     texts = table(spark, TABLES["portal_files"], [(1, 1, "a.csv", None, "DateTime|A\n2024-01-01 00:00:00|2.5")])
     dialect = portal.Dialect(separator="|", decimal=".", unit_lines=0, day_first=False)
@@ -140,7 +155,7 @@ def test_years_are_consolidated_by_channel_name_with_warnings(spark, archive_pat
     with caplog.at_level(logging.WARNING):
         merged = archive.consolidate_years(spark, archive_pattern, 2022, 2023, str(tmp_path / "out"))
     assert values(merged.history, "plant_id", "reading", by=["ts", "channel"]) == [(4, 1), (4, None), (4, 4000), (4, 3)]
-    assert list(merged.warnings.values()) == [1, 1, 1] and caplog.text.count("Archive consolidation") == 3
+    assert list(merged.warnings.values()) == [1, 1, 1, 0] and caplog.text.count("Archive consolidation") == 3
     assert values(merged.gaps(), "start_ts", "missing_points", by=["start_ts"]) == [(datetime(2023, 1, 1, 0, 5), 2)]
     assert values(merged.quality(), "channel_pct", "coverage_pct", by=["channel"]) == [(100, 50), (50, 50)]
     assert values(merged.cross_year_findings(), "kind", by=["channel"]) == ["max_differs", "max_differs", "missing"]
@@ -171,10 +186,11 @@ def test_compaction_joins_files_under_one_header_and_loses_no_line(spark, tmp_pa
 
 
 def test_compacting_again_replaces_the_joined_file_and_reports_unreadable_ones(spark, tmp_path, caplog):
-    for files in ({"1/2023/m/b.csv": "h\n2"}, {"1/2023/m/a.csv": "h\n1", "1/2023/m/c.csv": b"h\n\xff"}):
+    later = {"1/2023/m/a.csv": "h\n1", "1/2023/m/c.csv": b"h\n\xff", "1/2023/m/d.csv": b"\xff\n3"}
+    for files in ({"1/2023/m/b.csv": "h\n2"}, later):
         pattern = make_folder(tmp_path / "in", files) + "/{plant}/{year}/{dataset}/*"
         compact_files(list_archive(spark, pattern, 2023, 2023), str(tmp_path / "out"))
-    assert [path.read_text() for path in (tmp_path / "out" / "1" / "2023").iterdir()] == ["h\n1\n2\n"]
+    assert [path.read_bytes() for path in (tmp_path / "out" / "1" / "2023").iterdir()] == [b"h\n1\n2\n\xff\n"]
     assert "1 files could not be read" in caplog.text
 
 
@@ -201,7 +217,7 @@ def test_reading_in_byte_ranges_gives_the_lines_of_whole_texts(spark, tmp_path,
     draw = random.Random(0)
     pieces = ["\n", "\r\n", "a", "é", "\ufeff", "\r", "a long stretch"]
     texts = {str(number): "".join(draw.choices(pieces, k=number % 12)) for number in range(100)}
-    listing = folders.list_files(spark, make_folder(tmp_path, texts | {"bad": b"fine\nfine\n\xff\nfine"}))
+    listing = folders.list_files(spark, make_folder(tmp_path, texts | {"bad": b"\nbad \xff\nfine\nfine"}))
     files = [*[(hash(name), name, text, None) for name, text in texts.items()], (0, "bad", None, "not_text")]
     whole = table(spark, "file_id bigint, file_path string, content string, problem string", files)
     options = {"skip_empty": skip_empty, "strip_mark": True}
