@@ -47,6 +47,7 @@ def test_every_line_and_every_source_is_accounted_for(spark, tmp_path, caplog):
         *[(0, "no_data", None, None, None)] * 2,
     ]
     assert values(loaded.rejected_lines(), "line_no", by=["location", "line_no"]) == [2, 7, 8]
+    assert values(loaded.barren_files(), "problem", by=["source_id"]) == ["all_lines_rejected", "missing", "no_files"]
     assert "3 lines of the sources were rejected" in caplog.text
     assert all(name in caplog.text for name in ("3 sources are missing", "bare.csv", "metr.csv", "gone/*.csv"))
 
@@ -59,6 +60,22 @@ def test_only_yearly_files_lose_their_last_line_and_only_the_periods_years_are_r
     assert values(loaded.wide, "reading", by=["plant_id", "ts"]) == [2023, 2024, 2022, 0]
 
 
+def test_years_expand_per_plant_and_each_source_is_read_in_its_encoding(spark, tmp_path):
+    files = {f"{year}.csv": f"time,°C\n{year}-01-01,{year}\ncut".encode("cp1252") for year in (2022, 2023, 2024)}
+    files |= {"spoiled": b"time,a\n2024-01-01,\x81\n2024-01-02,1", "empty": "", "bare": "time,a\n", "narrow": "time\n"}
+    folder = make_folder(tmp_path, files)
+    sources = [Source(plant, "temperature", folder + "/{year}.csv", encoding="cp1252") for plant in (1, 2)]
+    sources += [Source(3, "meter", f"{folder}/spoiled", encoding="cp1252")]
+    sources += [Source(3, "meter", f"{folder}/{name}") for name in ("2022.csv", "empty", "bare", "narrow")]
+    own = [{"plant_id": 1, "period_end": date(2022, 1, 1)}, {"plant_id": 2, "period_start": date(2023, 12, 31)}]
+    loaded = read_sources(spark, sources, table(spark, TABLES["plants"], own))
+    cells = values(loaded.wide.where("outcome = 'loaded'"), "plant_id", "channel", "reading", by=["plant_id", "ts"])
+    assert cells == [(1, "°C", 2022), (2, "°C", 2023), (2, "°C", 2024), (3, "a", 1)]
+    assert values(loaded.rejected_lines(), "line_no", "outcome", by=["line_no"]) == [(2, "not_text")]
+    reasons = values(loaded.barren_files(), "problem", by=["source_id"])
+    assert reasons == ["not_text", "empty", "no_data_lines", "no_channels"]
+
+
 def test_an_alarm_log_keeps_its_line_breaks_and_needs_its_columns(spark, tmp_path):
     header = "occurred_round,alarm_id,message,cleared_round"
     files = {"good.csv": f'{header},duration_check_seconds\r\n,7,"two,\r\n""lines""",{at(1)},\r\n', "bad.csv": header}
