@@ -11,16 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from heliofleet import queries
 from heliofleet.functions.clock import STEP_MINUTES
-from heliofleet.plans import analysis, archive, csv_sources
+from heliofleet.plans import analysis, archive, csv_sources, layout
+from heliofleet.plans.alarm_logs import load_alarm_logs
 from heliofleet.plans.compaction import compact_files
-from heliofleet.plans.layout import partition_by_day
 from heliofleet.plans.portal import ingest_folder, log_reasons, run_monthly_report
+from heliofleet.plans.yearly_sources import load_yearly_sources
 from heliofleet.session import build_session
 from heliofleet.sinks.tables import FORMATS, publish_tables, write_table
 from heliofleet.sources.archive import list_archive
 from heliofleet.sources.csv_files import Source
 from heliofleet.sources.fleet import Fleet
-from heliofleet.sources.portal import Selection, list_portal_files, report_datasets
+from heliofleet.sources.folders import read_inventory
+from heliofleet.sources.lines import UTF8
+from heliofleet.sources.portal import Dialect, Selection, list_portal_files, report_datasets
 from heliofleet.streaming import jobs
 from heliofleet.streaming.base import BUCKETS, StreamJob
 
@@ -51,20 +54,44 @@ def analyse(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def analyse_csv(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the full plant analysis on CSV sources, with the settings and equipment of the fleet's registers."""
-    registers = Fleet.from_folder(spark, args.fleet)
-    csv_sources.run_csv_analysis(args.source, registers, args.output, args.analyses, args.period, args.step)
+    registers, settings = Fleet.from_folder(spark, args.fleet), (args.analyses, args.period, args.step)
+    csv_sources.run_csv_analysis(_sources(args), registers, args.output, *settings, _inventory(spark, args))
 
 
 def read_sources(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load CSV sources into long tables, with the rejected lines and the sources that gave nothing."""
-    loaded = csv_sources.read_sources(spark, args.source, args.period or (None, None))
+    loaded = csv_sources.read_sources(spark, _sources(args), args.period or (None, None), _inventory(spark, args))
     problems = {"rejected_lines": loaded.rejected_lines(), "sources_without_data": loaded.barren_files()}
     publish_tables(spark, {"cells": loaded.accounted_cells(), **loaded.long, **problems}, args.output, args.format)
 
 
+def load_alarms(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load CSV alarm logs into one table, with the rejected records and the logs that failed."""
+    loaded = load_alarm_logs(spark, dict(args.log), args.encoding)
+    problems = {"rejected_records": loaded.rejected_records(), "failed_logs": loaded.failed_logs()}
+    publish_tables(spark, {"alarms": loaded.alarms(), **problems}, args.output, args.format)
+
+
+def load_years(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the yearly archives for each plant's own period, with what every source and file gave or why it failed."""
+    plants = Fleet.from_folder(spark, args.fleet).plants
+    loaded = load_yearly_sources(dict(args.dataset), plants, _inventory(spark, args), args.encoding)
+    publish_tables(spark, {**loaded._asdict(), "empty_years": loaded.empty_years()}, args.output, args.format)
+
+
 def partition(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Copy a fleet with its telemetry partitioned by day, so that the analysis of a period reads only that."""
-    partition_by_day(Fleet.from_folder(spark, args.fleet), args.output)
+    """Copy a fleet partitioned by plant bucket and day, so that an analysis reads only each plant's period."""
+    layout.partition_by_day(Fleet.from_folder(spark, args.fleet), args.output, args.buckets or layout.PLANT_BUCKETS)
+
+
+def bucket(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy a fleet into sorted buckets of plant and time, so that repeats are dropped without a shuffle."""
+    layout.bucket_by_instant(Fleet.from_folder(spark, args.fleet), args.output, args.buckets or layout.INSTANT_BUCKETS)
+
+
+def index(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Index the times in a fleet's new files, so that an analysis opens only those of each plant's period."""
+    layout.recorded_spans(spark, layout.index_by_time(spark, args.fleet)).sort("plant_id", "origin").show()
 
 
 def assess(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -82,7 +109,7 @@ def investigate(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def portal_ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a landing folder of portal exports into one long table."""
-    load = ingest_folder(spark, _landing(spark, args), args.output)
+    load = ingest_folder(spark, _landing(spark, args), args.output, Dialect(encoding=args.encoding))
     log_reasons(load.skipped_files, "files skipped")
     log_reasons(load.rejected_lines, "lines rejected")
 
@@ -91,7 +118,8 @@ def portal_report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn one month of portal exports into cleaned signals and performance ratio."""
     selection = Selection(args.year, args.month, report_datasets(args.report_type), dict(args.keyword), *args.days)
     plants = Fleet.from_folder(spark, args.fleet).plants
-    run_monthly_report(spark, _landing(spark, args), selection, plants, args.output, file_format=args.format)
+    options = {"file_format": args.format, "dialect": Dialect(encoding=args.encoding)}
+    run_monthly_report(spark, _landing(spark, args), selection, plants, args.output, **options)
 
 
 def consolidate(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -108,12 +136,27 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job on an inbox of Parquet uploads. The output folder holds its tables and its checkpoint."""
-    job = STREAMS[args.job](Fleet.from_folder(spark, args.fleet), args.output, args.buckets)
+    job = STREAMS[args.job](Fleet.from_folder(spark, args.fleet), args.output, args.buckets or BUCKETS)
     job.start(args.inbox, args.every).awaitTermination()
 
 
-def _landing(spark: SparkSession, args: argparse.Namespace) -> str | DataFrame:
-    return args.landing if args.plant is None else list_portal_files(spark, args.landing, args.plant)
+def _landing(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    plant = {} if args.plant is None else {"plant": args.plant}
+    return list_portal_files(spark, args.landing, inventory=_inventory(spark, args), **plant)
+
+
+def _sources(args: argparse.Namespace) -> list[Source]:
+    return [source._replace(encoding=args.encoding) for source in args.source]
+
+
+def _inventory(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
+    return read_inventory(spark, args.inventory) if args.inventory else None
+
+
+def _log(text: str) -> tuple[int, str]:
+    if not (parts := re.fullmatch(r"([0-9]+)=(.+)", text)):
+        raise argparse.ArgumentTypeError(f"expected PLANT=PATH, such as 7=alarms.csv, not {text!r}")
+    return int(parts[1]), parts[2]
 
 
 def _keyword(text: str) -> tuple[str, str]:
@@ -161,7 +204,16 @@ def _parser() -> argparse.ArgumentParser:
             "required": True,
             "help": "PLANT:DATASET=PATH, in which the path may hold *, ? and {year}; a table's name means a long file",
         },
-        "--buckets": {"type": _positive, "default": BUCKETS, "help": "groups of plants that are stored apart"},
+        "--log": {"action": "append", "type": _log, "required": True, "help": "PLANT=PATH of an alarm log"},
+        "--dataset": {
+            "action": "append",
+            "type": _keyword,
+            "required": True,
+            "help": "DATASET=PATTERN, such as meter=/archive/{plant}/{year}/meter/*.csv",
+        },
+        "--encoding": {"default": UTF8, "help": "of the text files, such as latin-1"},
+        "--inventory": {"help": "Parquet table with the location of every file, to be used in place of listing"},
+        "--buckets": {"type": _positive, "help": "groups of rows that are stored apart"},
         "--analyses": {"nargs": "*", "choices": analysis.ANALYSES, "default": list(analysis.ANALYSES)},
         "--focus": {"nargs": "*", "metavar": "INVERTER", "help": "names of the inverters to report on"},
         "--plant": {"type": int, "help": "the plant's id; by default the number that ends each subfolder's name"},
@@ -185,13 +237,18 @@ def _parser() -> argparse.ArgumentParser:
     commands = {
         query: "name fleet --output",
         analyse: "fleet output --period --step --analyses",
-        analyse_csv: "fleet output --source --period --step --analyses",
+        analyse_csv: "fleet output --source --period --step --analyses --encoding --inventory",
         assess: "fleet output --period --step --format",
         investigate: "fleet output --period --step --focus --format",
-        read_sources: "output --source --period --format",
-        partition: "fleet output",
-        portal_ingest: "landing output --plant",
-        portal_report: "fleet landing year month output --plant --report-type --keyword --days --format",
+        read_sources: "output --source --period --format --encoding --inventory",
+        load_alarms: "output --log --encoding --format",
+        load_years: "fleet output --dataset --encoding --inventory --format",
+        partition: "fleet output --buckets",
+        bucket: "fleet output --buckets",
+        index: "fleet",
+        portal_ingest: "landing output --plant --encoding --inventory",
+        portal_report: """
+            fleet landing year month output --plant --report-type --keyword --days --format --encoding --inventory""",
         consolidate: "pattern output --years",
         compact: "pattern output --years",
         stream: "job fleet inbox output --every --buckets",

@@ -5,12 +5,14 @@ storage first.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from heliofleet.operators import consolidation
 from heliofleet.plans import csv_sources
 from heliofleet.plans.archive import consolidate_files
 from heliofleet.plans.compaction import compact_files, read_compacted
 from heliofleet.plans.portal import ingest_folder, load_period, run_monthly_report
+from heliofleet.plans.yearly_sources import YearlyLoad, load_yearly_sources
 from heliofleet.schemas import DATASET
 from heliofleet.sinks.files import unpack_files
 from heliofleet.sources import portal
@@ -21,6 +23,7 @@ from heliofleet.sources.lines import line_blocks
 from heliofleet.workspace import scratch_folder
 
 DECEMBER_REPORT = portal.Selection(2023, 12, portal.report_datasets(3), keywords={"meteo": "temp"})
+ARCHIVED_DATASETS = ("meter", "irradiance", "temperature")
 
 
 def _landing_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,6 +35,14 @@ def _yearly_folders(spark: SparkSession, folder: str) -> DataFrame:
     return unpack_files(files, scratch_folder(spark, "archive"), ["plant_id", "folder_year"])
 
 
+def _own_years(spark: SparkSession, folder: str) -> YearlyLoad:
+    fleet, root = Fleet.from_folder(spark, folder), scratch_folder(spark, "archive")
+    year = F.format_string("%04d", F.expr("least(greatest(folder_year, 0), 9999)"))
+    unpacked = unpack_files(fleet.raw("archive_files").withColumn("year", year), root, ["plant_id", "year", "dataset"])
+    patterns = {dataset: f"{root}/{{plant}}/{{year}}/{dataset}/*.csv" for dataset in ARCHIVED_DATASETS}
+    return load_yearly_sources(patterns, fleet.plants, unpacked.select("file_id", "file_path", "location"))
+
+
 def _archive(spark: SparkSession, folder: str) -> Archive:
     return Archive(line_blocks(Fleet.from_folder(spark, folder).raw("archive_files"), skip_empty=True))
 
@@ -76,6 +87,17 @@ def read_sources(spark: SparkSession, folder: str) -> DataFrame:
     return cells.select(*"file_id line_no column_no plant_id dataset outcome channel ts reading".split())
 
 
+def plant_source_loading(spark: SparkSession, folder: str) -> DataFrame:
+    """What each plant's meter, irradiance and temperature archives gave for the years of its own period, or why not."""
+    counts = "n_files n_missing n_empty n_no_data n_times n_values".split()
+    return _own_years(spark, folder).sources.select(*DATASET, "outcome", *counts, "value_sum", "first_ts", "last_ts")
+
+
+def empty_archive_years(spark: SparkSession, folder: str) -> DataFrame:
+    """The years of a plant's period for which one of those archives has no files, or none with data."""
+    return _own_years(spark, folder).empty_years().drop("path")
+
+
 def multi_year_consolidation(spark: SparkSession, folder: str) -> DataFrame:
     """The yearly archive folders merged into one history per plant and dataset, without duplicate timestamps."""
     return consolidate_files(_yearly_folders(spark, folder), scratch_folder(spark, "history")).history

@@ -117,6 +117,44 @@ MULTI_YEAR_CONSOLIDATION = f"""
     JOIN (SELECT DISTINCT plant_id, dataset, channel FROM channels) USING (plant_id, dataset)
     LEFT JOIN cells USING (file_id, place, channel)"""
 
+_OWN_YEARS = f"""
+    sources AS (
+        SELECT plant_id, dataset, year(period_start) AS first_year, year(period_end) AS last_year
+        FROM plants, {each("dataset", "meter", "irradiance", "temperature")}),
+    own_files AS (
+        SELECT archive_files.* FROM archive_files JOIN sources USING (plant_id, dataset)
+        WHERE folder_year BETWEEN coalesce(first_year, folder_year) AND coalesce(last_year, folder_year)),
+    judged AS (
+        SELECT file_id, own.plant_id, own.dataset, own.folder_year,
+            CASE WHEN content IS NULL THEN 'missing' WHEN n_rows IS NULL THEN 'empty'
+                WHEN n_rows * n_channels = 0 THEN 'no_data' END AS problem
+        FROM own_files own LEFT JOIN (
+            WITH {_ARCHIVE.replace("archive_files", "own_files")}
+            SELECT file_id, len(files.names) AS n_channels, count(place) AS n_rows
+            FROM files LEFT JOIN loaded USING (file_id) GROUP BY ALL) USING (file_id))"""
+
+PLANT_SOURCE_LOADING = f"""
+    WITH {_OWN_YEARS}, history AS ({MULTI_YEAR_CONSOLIDATION.replace("archive_files", "own_files")})
+    SELECT plant_id, dataset,
+        CASE WHEN n_files = 0 THEN 'no_files' WHEN n_times = 0 THEN 'failed'
+            WHEN n_missing + n_empty + n_no_data > 0 THEN 'partial' ELSE 'loaded' END AS outcome,
+        * EXCLUDE (plant_id, dataset)
+    FROM (
+        SELECT plant_id, dataset, count(file_id) AS n_files, count(*) FILTER (problem = 'missing') AS n_missing,
+            count(*) FILTER (problem = 'empty') AS n_empty, count(*) FILTER (problem = 'no_data') AS n_no_data
+        FROM sources LEFT JOIN judged USING (plant_id, dataset) GROUP BY ALL)
+    JOIN (
+        SELECT plant_id, dataset, count(DISTINCT ts) AS n_times, count(reading) AS n_values, sum(reading) AS value_sum,
+            min(ts) AS first_ts, max(ts) AS last_ts
+        FROM sources LEFT JOIN history USING (plant_id, dataset) GROUP BY ALL) USING (plant_id, dataset)"""
+
+EMPTY_ARCHIVE_YEARS = f"""
+    WITH {_OWN_YEARS}
+    SELECT plant_id, dataset, folder_year, CASE WHEN count(file_id) = 0 THEN 'no_files' ELSE 'no_data' END AS problem
+    FROM (SELECT plant_id, dataset, unnest(range(first_year, last_year + 1))::INT AS folder_year FROM sources)
+    LEFT JOIN judged USING (plant_id, dataset, folder_year)
+    GROUP BY plant_id, dataset, folder_year HAVING count(file_id) = count(judged.problem)"""
+
 SOURCE_MANIFEST = f"""
     WITH {_ARCHIVE}
     SELECT file_id, plant_id, dataset, folder_year, coalesce(n, 0) AS n_rows, len(list_distinct(names)) AS n_channels,
