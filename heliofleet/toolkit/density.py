@@ -4,12 +4,13 @@
    themselves. Only points in the same or adjacent cells of a grid on that plane can be neighbours.
 2. Large sets that are known to be mutual neighbours, namely exact copies and everything within half a radius of the
    origin, are never compared among themselves.
-3. Cells are cut into tiles of bounded size. A task compares a pair of tiles segment by segment, so it holds neither a
-   whole group nor a whole profile. A partial distance is a lower bound, so points drop out as soon as all of theirs
-   exceed the radius.
-4. A pair of tiles yields only its neighbours, a bit for each, and once the core points are known, a spanning forest.
+3. Cells are cut into tiles of bounded size, a crowded one by the pivot that each point lies nearest to. Two tiles
+   whose distances to some pivot differ by more than the radius are never paired.
+4. A task compares a pair of tiles segment by segment, so it holds neither a whole group nor a whole profile. A partial
+   distance is a lower bound, so points drop out as soon as all of theirs exceed the radius.
+5. A pair of tiles yields only its neighbours, a bit for each, and once the core points are known, a spanning forest.
 
-Points that crowd into one cell without being a known clique, as pure noise does, still all have to be compared: the
+Points that crowd into one cell and that no pivot tells apart, as with pure noise, still all have to be compared: the
 arithmetic grows with the square of their number, and each profile travels once per tile that it meets.
 """
 
@@ -22,9 +23,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heliofleet.functions.numeric import or_else
+from heliofleet.functions.numeric import holds, or_else
 from heliofleet.toolkit.components import connected_components
 from heliofleet.toolkit.joins import attach, lookup, with_group_totals
+from heliofleet.toolkit.pivots import MAX_PIVOTS, pivot_distances
 from heliofleet.workspace import materialize
 
 TILE_SIZE = 2048
@@ -57,7 +59,7 @@ def density_clusters(
     point. Any other point joins the lowest cluster among its neighbouring cores, or has none.
     """
     segments = materialize(segments, "profiles")
-    placed = materialize(_placed_points(segments, radii, min_length), "places")
+    placed = _with_pivots(materialize(_placed_points(segments, radii, min_length), "places"), segments, tile_size)
     members = materialize(_tiled_points(placed, min_neighbours, tile_size), "tiles")
     blocks = materialize(_compare_tiles(segments, members), "neighbours")
     degrees = (
@@ -99,37 +101,61 @@ def _placed_points(segments: DataFrame, radii: Mapping[str, Column], min_length:
     )
 
 
+def _with_pivots(points: DataFrame, segments: DataFrame, tile_size: int) -> DataFrame:
+    """Add the distances ``to_pivots``. A group that fits into one tile needs none."""
+    sizes = points.groupBy("group").agg(F.count_distinct("point").alias("size")).where(F.col("size") > tile_size)
+    if sizes.isEmpty():
+        return points.withColumn("to_pivots", F.lit(None).cast("array<double>"))
+    return attach(points, pivot_distances(segments, sizes, tile_size), ["group", "point"], "left")
+
+
 def _tiled_points(points: DataFrame, min_neighbours: int, tile_size: int) -> DataFrame:
     """Each point's ``tile`` and, as ``leader``, the lowest point of its clique if that is large enough to matter."""
     cliques = points.groupBy(*_SPACE, "clique").agg(F.count("*").alias("size"), F.min("point").alias("leader"))
     leaders = cliques.where(F.col("size") > max(tile_size, min_neighbours)).drop("size")
     points = lookup(points, leaders, [*_SPACE, "clique"], spread="point")
     points = points.withColumn("clique", or_else(F.col("leader").cast("string"), ""))
-    place = [*_SPACE, "x", "y", "clique"]
+    nearest = F.when(F.col("leader").isNull(), F.expr("array_position(to_pivots, array_min(to_pivots))"))
+    points, place = points.withColumn("nearest", or_else(nearest, 0)), [*_SPACE, "x", "y", "clique", "nearest"]
     cells = with_group_totals(points.groupBy(*place).count(), _SPACE, group_count=F.sum("count"))
-    # A group that fits into one tile needs no grid.
+    cells = with_group_totals(cells, place[:-1], cell_count=F.sum("count"))
+    # A group that fits into one tile needs no grid, and a cell that does needs no pivots.
     parts = lookup(points, cells, place, spread="point").withColumns(
         {
             **{axis: F.expr(f"IF(group_count > {tile_size}, {axis}, 0)") for axis in ("x", "y")},
+            "nearest": F.expr(f"IF(cell_count > {tile_size}, nearest, 0)"),
             "part": F.expr(f"pmod(xxhash64(point), ceil(count / {tile_size}))"),
         }
     )
     tiles = with_group_totals(parts, [*place, "part"], tile=F.min("point"), tile_count=F.count("*"))
-    return tiles.select(*_POINT, "limit", "x", "y", "leader", "tile", "tile_count")
+    return tiles.select(*_POINT, "limit", "x", "y", "leader", "tile", "tile_count", "to_pivots")
 
 
-def _compare_tiles(segments: DataFrame, members: DataFrame) -> DataFrame:
-    """One row per pair of tiles that holds neighbours: its points, their degrees and a bit per pair of them."""
-    tiles = members.where(F.col("point") == F.col("tile"))
+def _tile_pairs(members: DataFrame) -> DataFrame:
+    """Each ``tile`` with every ``partner`` that the grid and the pivots allow to hold a neighbour of its points."""
+    distances = [F.get("to_pivots", pivot) for pivot in range(MAX_PIVOTS)]
+    rings = F.array(*[F.struct(F.min(one).alias("near"), F.max(one).alias("far")) for one in distances])
+    tiles = members.groupBy(*_SPACE, "tile", "tile_count", "limit", "x", "y", "leader").agg(rings.alias("rings"))
     around = [
         F.struct((F.col("x") + dx).alias("x"), (F.col("y") + dy).alias("y")) for dx in (-1, 0, 1) for dy in (-1, 0, 1)
     ]
-    visitors = tiles.select(
-        *_SPACE, F.col("tile").alias("partner"), F.col("leader").alias("partner_leader"), F.inline(F.array(*around))
-    )
+    traits = [F.col(name).alias(f"partner_{name}") for name in ("leader", "rings")]
+    visitors = tiles.select(*_SPACE, F.col("tile").alias("partner"), *traits, F.inline(F.array(*around)))
+    gaps = F.zip_with("rings", "partner_rings", lambda a, b: F.greatest(_gap(a, b), _gap(b, a)))
+    apart = holds(F.array_max(gaps) > F.sqrt("limit"))
     same_clique = F.col("leader").isNotNull() & F.col("leader").eqNullSafe(F.col("partner_leader"))
     alone = (F.col("tile") == F.col("partner")) & (F.col("tile_count") == 1)
-    pairs = tiles.join(visitors, [*_SPACE, "x", "y"]).where(~same_clique & ~alone).select(*_SPACE, "tile", "partner")
+    pairs = tiles.join(visitors, [*_SPACE, "x", "y"]).where(~same_clique & ~alone & ~apart)
+    return pairs.select(*_SPACE, "tile", "partner")
+
+
+def _gap(outer: Column, inner: Column) -> Column:
+    return outer["near"] * (1 - _ROUNDING) - inner["far"] * (1 + _ROUNDING)
+
+
+def _compare_tiles(segments: DataFrame, members: DataFrame) -> DataFrame:
+    """One row per pair of tiles that holds neighbours: its points, their degrees and a bit per pair of them."""
+    pairs = _tile_pairs(members)
     roles = pairs.withColumns({"left_tile": F.least("tile", "partner"), "right_tile": F.greatest("tile", "partner")})
     packed = (
         attach(segments, members.select(*_POINT, "tile", "limit"), ["group", "point"])

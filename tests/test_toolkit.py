@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from heliofleet.functions.numeric import distinct_up_to_three
-from heliofleet.toolkit import joins
+from heliofleet.toolkit import density, joins
 from heliofleet.toolkit.components import connected_components
 from heliofleet.toolkit.density import density_clusters
 from heliofleet.toolkit.intervals import interval_totals
@@ -194,6 +194,25 @@ def test_density_clusters_equal_brute_force_whatever_the_tiling(spark, tile_size
     assert values(found, "is_core", "cluster", by=["point"]) == list(zip(is_core, clusters))
 
 
+def test_distinct_clusters_in_one_grid_cell_are_never_paired(spark, monkeypatch):
+    random, tile_pairs, paired = np.random.default_rng(5), density._tile_pairs, []
+
+    def noted(members):
+        paired.extend(tile_pairs(members).collect())
+        return tile_pairs(members)
+
+    monkeypatch.setattr(density, "_tile_pairs", noted)
+    shape = random.normal(0, 2, 16)
+    shapes = np.array([random.permutation(shape) for _ in range(4)])
+    profiles = shapes[np.arange(120) % 4] + random.normal(0, 0.33, (120, 16))
+    rows = [(1, point, half, list(profile[half::2])) for point, profile in enumerate(profiles) for half in (0, 1)]
+    segments = table(spark, "group bigint, point bigint, segment bigint, values array<double>", rows)
+    found = density_clusters(segments, {"rms": F.lit(0.5)}, 5, tile_size=20)
+    is_core, clusters = label_by_density(((profiles[:, None] - profiles) ** 2).mean(axis=2) <= 0.25, 5)
+    assert values(found, "is_core", "cluster", by=["point"]) == list(zip(is_core, clusters))
+    assert paired and all(pair.tile % 4 == pair.partner % 4 for pair in paired)
+
+
 @pytest.mark.parametrize(("how", "expected"), [("left", ["a", "a", None, None]), ("inner", ["a", "a"])])
 @pytest.mark.parametrize("limit", [0, joins.BROADCAST_BYTES], ids=["salted", "broadcast"])
 def test_lookup_gives_the_same_rows_on_either_side_of_the_size_limit(spark, monkeypatch, limit, how, expected):
