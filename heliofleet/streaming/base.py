@@ -168,7 +168,7 @@ class RunJob(PlantDayJob):
             return dated.where(~reopened).drop("since").unionByName(runs)
 
         first = {bucket: month for month, bucket in sorted(months, reverse=True)}
-        held = self._results.parts()
+        held = self._results.parts(since=min(first.values()))
         since_then = {(month, bucket) for month, bucket in held if bucket in first and month >= first[bucket]}
         self._results.revise(batch_id, since_then, restitched)
 

@@ -3,11 +3,15 @@
 A table consists of parts, each one period of one bucket of plants. A batch writes the parts that it changes once,
 into a version folder of its own, and then publishes a manifest that says in which versions every part now lies. No
 published file ever changes, so a reader sees the table as some batch left it, whatever fails meanwhile.
+
+The manifest has a page for each month, and a batch reads and writes only the pages that it touches. Appended folders
+are merged like the digits of a counter, so a period has few of them and a row is rewritten only a few times.
 """
 
 import json
 import time
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable
 
 import pyarrow as pa
@@ -15,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from heliofleet.schemas import conform, empty_table
+from heliofleet.toolkit import joins
 from heliofleet.workspace import OwnFiles, children, read_text
 
 # A period, as text, and a bucket.
@@ -24,6 +29,8 @@ Manifest = dict[str, list[int]]
 
 # Files that a batch supersedes stay at least this long, for the readers that began before it.
 RETENTION_SECONDS = 3600
+# So many folders of a period that have been merged equally often become one.
+MERGED_FOLDERS = 8
 
 
 class StoredTable:
@@ -36,9 +43,11 @@ class StoredTable:
         self._own_files = OwnFiles(spark)
         self._superseded: dict[str, float] = {}
 
-    def parts(self) -> set[Part]:
-        """The parts that hold rows."""
-        return {(_period_of(folder), bucket) for folder, buckets in self._manifest().items() for bucket in buckets}
+    def parts(self, since: str = "") -> set[Part]:
+        """The parts that hold rows, from the month of a period on."""
+        _, pages = self._published()
+        manifest = self._manifest(pages, [month for month in pages if month >= _month_of(since)])
+        return {(_period_of(folder), bucket) for folder, buckets in manifest.items() for bucket in buckets}
 
     def parts_of(self, rows: DataFrame) -> set[Part]:
         """The parts that some rows would lie in. There are no more of them than periods times buckets."""
@@ -46,16 +55,8 @@ class StoredTable:
 
     def read(self, parts: Collection[Part] | None = None) -> DataFrame:
         """The table, or only some parts of it, in which case the files of no other period are even listed."""
-        chosen = _select(self._manifest(), lambda part: parts is None or part in parts)
-        if not chosen:
-            return empty_table(self.spark, self.schema)
-        current = [(folder, bucket) for folder, buckets in chosen.items() for bucket in buckets]
-        current = self.spark.createDataFrame(pa.table(list(zip(*current)), ["_folder", "_bucket"]))
-        reader = self.spark.read.schema(f"{self.schema}, bucket int, version string, period string")
-        rows = reader.option("basePath", self.folder).parquet(*[f"{self.folder}/{folder}" for folder in chosen])
-        rows = rows.where(f"bucket IN ({', '.join(map(str, set().union(*chosen.values())))})")
-        is_current = F.expr("concat('version=', version, '/period=', period) = _folder AND bucket = _bucket")
-        return rows.join(F.broadcast(current), is_current, "left_semi").drop("bucket", "version", "period")
+        _, pages = self._published()
+        return self._read(self._manifest(pages, pages) if parts is None else self._of_parts(pages, parts))
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
         """Add a batch's rows, unless that batch has been published."""
@@ -63,26 +64,45 @@ class StoredTable:
 
     def revise(self, batch_id: int, parts: Collection[Part], revised: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows of some parts by ``revised`` of them, unless that batch has been published."""
-        previous = self._last_batch()
+        previous, pages = self._published()
         if batch_id < previous:
             raise ValueError(f"{self.folder} is at batch {previous}, so batch {batch_id} is not of its stream.")
         if batch_id == previous:
             return
-        before = self._manifest()
-        manifest = _select(before, lambda part: part not in parts) | self._write(batch_id, revised(self.read(parts)))
-        self._own_files.publish(self._manifest_file(batch_id), json.dumps({"buckets": self.buckets, "parts": manifest}))
-        dropped = [f"{self.folder}/{folder}" for folder in before.keys() - manifest.keys()]
-        self._retire([self._manifest_file(previous), *dropped])
+        written = self._write(batch_id, revised(self._read(self._of_parts(pages, parts))))
+        months = {_month_of(period) for period in [*map(_period_of, written), *(period for period, _ in parts)]}
+        before = self._manifest(pages, months)
+        manifest, merged = self._merge(batch_id, _select(before, lambda part: part not in parts) | written)
+        kept = {month: page for month, page in pages.items() if month not in months}
+        published = {"buckets": self.buckets, "pages": kept | self._write_pages(manifest)}
+        self._own_files.publish(self._manifest_file(batch_id), json.dumps(published))
+        dropped = [*(before.keys() - manifest.keys()), *merged, *(pages[month] for month in months & pages.keys())]
+        self._retire([self._manifest_file(previous), *(f"{self.folder}/{name}" for name in dropped)])
 
     def unused_folders(self) -> list[str]:
         """The folders that hold nothing current. A job removes its own; those of earlier runs are left to the owner."""
+        _, pages = self._published()
         versions = [name for name in children(self.spark, self.folder) if name.startswith("version=")]
         folders = {f"{one}/{name}" for one in versions for name in children(self.spark, f"{self.folder}/{one}")}
-        return sorted(f"{self.folder}/{name}" for name in folders - self._manifest().keys() if "/period=" in name)
+        unused = folders - self._manifest(pages, pages).keys()
+        return sorted(f"{self.folder}/{name}" for name in unused if "/period=" in name)
+
+    def _read(self, chosen: Manifest) -> DataFrame:
+        if not chosen:
+            return empty_table(self.spark, self.schema)
+        pairs = [(folder, bucket) for folder, buckets in chosen.items() for bucket in buckets]
+        current = pa.table(list(zip(*pairs)), ["_folder", "_bucket"])
+        strategy = "broadcast" if current.nbytes <= joins.BROADCAST_BYTES else "merge"
+        reader = self.spark.read.schema(f"{self.schema}, bucket int, version string, period string")
+        rows = reader.option("basePath", self.folder).parquet(*[f"{self.folder}/{folder}" for folder in chosen])
+        rows = rows.where(f"bucket IN ({', '.join(map(str, set().union(*chosen.values())))})")
+        is_current = F.expr("concat('version=', version, '/period=', period) = _folder AND bucket = _bucket")
+        kept = rows.join(self.spark.createDataFrame(current).hint(strategy), is_current, "left_semi")
+        return kept.drop("bucket", "version", "period")
 
-    def _write(self, batch_id: int, rows: DataFrame) -> Manifest:
+    def _write(self, batch_id: int, rows: DataFrame, n_merges: int = 0) -> Manifest:
         """Rows are sorted by bucket within their files, which lets a read of one bucket skip the others."""
-        version, written = f"version={batch_id}-{uuid.uuid4().hex}", Observation()
+        version, written = f"version={batch_id}-{uuid.uuid4().hex}-{n_merges}", Observation()
         placed = conform(rows, self.schema).withColumns({"bucket": self._bucket, "period": self._period})
         parts = F.to_json(F.collect_set(F.struct("period", "bucket"))).alias("parts")
         clustered = placed.hint("rebalance", "period").observe(written, parts).sortWithinPartitions("period", "bucket")
@@ -93,6 +113,30 @@ class StoredTable:
         self._own_files.adopt(f"{self.folder}/{folder}" for folder in manifest)
         return manifest
 
+    def _merge(self, batch_id: int, manifest: Manifest) -> tuple[Manifest, list[str]]:
+        """The manifest once no period has ``MERGED_FOLDERS`` of one age, and the folders that this replaced."""
+        replaced, n_merges = [], 0
+        while True:
+            peers = defaultdict(list)
+            for folder in manifest:
+                if folder.partition("/")[0].endswith(f"-{n_merges}"):
+                    peers[_period_of(folder)].append(folder)
+            due = {folder: manifest[folder] for own in peers.values() if len(own) >= MERGED_FOLDERS for folder in own}
+            if not due:
+                return manifest, replaced
+            replaced, n_merges = [*replaced, *due], n_merges + 1
+            others = {folder: buckets for folder, buckets in manifest.items() if folder not in due}
+            manifest = others | self._write(batch_id, self._read(due), n_merges)
+
+    def _write_pages(self, manifest: Manifest) -> dict[str, str]:
+        by_month = defaultdict(dict)
+        for folder, buckets in manifest.items():
+            by_month[_month_of(_period_of(folder))][folder] = buckets
+        pages = {month: f"pages/{month}-{uuid.uuid4().hex}.json" for month in by_month}
+        for month, page in pages.items():
+            self._own_files.publish(f"{self.folder}/{page}", json.dumps(by_month[month]))
+        return pages
+
     def _retire(self, locations: Iterable[str]) -> None:
         self._superseded |= dict.fromkeys(locations, time.monotonic())
         for location, since in list(self._superseded.items()):
@@ -100,17 +144,23 @@ class StoredTable:
                 self._own_files.release(location)
                 del self._superseded[location]
 
-    def _last_batch(self) -> int:
+    def _published(self) -> tuple[int, dict[str, str]]:
+        """The last batch, and the page that it left for each month."""
         names = children(self.spark, f"{self.folder}/manifests")
-        return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=-1)
-
-    def _manifest(self) -> Manifest:
-        if (batch_id := self._last_batch()) < 0:
-            return {}
+        batch_id = max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=-1)
+        if batch_id < 0:
+            return batch_id, {}
         published = json.loads(read_text(self.spark, self._manifest_file(batch_id)))
         if published["buckets"] != self.buckets:
             raise ValueError(f"{self.folder} has {published['buckets']} buckets, not {self.buckets}.")
-        return published["parts"]
+        return batch_id, published["pages"]
+
+    def _manifest(self, pages: dict[str, str], months: Iterable[str]) -> Manifest:
+        texts = [read_text(self.spark, f"{self.folder}/{pages[month]}") for month in months if month in pages]
+        return {folder: buckets for text in texts for folder, buckets in json.loads(text).items()}
+
+    def _of_parts(self, pages: dict[str, str], parts: Collection[Part]) -> Manifest:
+        return _select(self._manifest(pages, {_month_of(period) for period, _ in parts}), lambda part: part in parts)
 
     def _manifest_file(self, batch_id: int) -> str:
         return f"{self.folder}/manifests/{batch_id}.json"
@@ -120,6 +170,10 @@ def _period_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
+def _month_of(period: str) -> str:
+    return period[: len("yyyy-mm")]
+
+
 def _select(manifest: Manifest, wanted: Callable[[Part], bool]) -> Manifest:
     chosen = {folder: [one for one in own if wanted((_period_of(folder), one))] for folder, own in manifest.items()}
     return {folder: buckets for folder, buckets in chosen.items() if buckets}

@@ -10,13 +10,15 @@ from pyspark.errors import StreamingQueryException
 from pytest import approx
 
 from heliofleet import Fleet
+from heliofleet.functions.clock import day_of
 from heliofleet.queries.streams_sql import STREAM_FROZEN_SENSORS
 from heliofleet.schemas import TABLES
 from heliofleet.streaming import jobs, tables
 from heliofleet.streaming.backfill import backfill
 from heliofleet.streaming.base import StreamJob
-from heliofleet.workspace import OwnFiles
-from tests.support import assert_same_rows, at, run_sql, table, values
+from heliofleet.toolkit import joins
+from heliofleet.workspace import OwnFiles, read_text
+from tests.support import assert_same_rows, at, physical_plan, run_sql, table, values
 
 
 def deliver(job: StreamJob, rows: Sequence[dict]) -> None:
@@ -132,6 +134,23 @@ def test_a_job_removes_what_it_superseded_itself_and_lists_the_rest(spark, tmp_p
     assert values(job.result(), "reading") == [0, 1, 2]
 
 
+def test_many_small_batches_leave_few_folders_and_read_no_other_months_pages(spark, tmp_path, monkeypatch):
+    read = []
+    monkeypatch.setattr(tables, "MERGED_FOLDERS", 3)
+    monkeypatch.setattr(tables, "RETENTION_SECONDS", 0)
+    monkeypatch.setattr(tables, "read_text", lambda *args: read.append(read_text(*args)) or read[-1])
+    log = tables.StoredTable(spark, str(tmp_path), TABLES["readings"], day_of(), buckets=4)
+    log.append(0, table(spark, TABLES["readings"], [sensor("meter", -288 * day, 0) for day in range(1, 60)]))
+    for batch_id in range(1, 12):
+        read.clear()
+        log.append(batch_id, table(spark, TABLES["readings"], [sensor("meter", batch_id, batch_id, plant_id=batch_id)]))
+        assert len(list(tmp_path.glob("*/period=2024-01-01"))) <= 4 and len("".join(read)) < 800
+    assert values(log.read().where("reading > 0"), "reading") == list(range(1, 12))
+    assert len(list(tmp_path.glob("pages/[0-9]*"))) == 3 and not log.unused_folders()
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    assert "Broadcast" not in physical_plan(log.read())
+
+
 def test_more_batches_and_fewer_buckets_give_the_same_runs(spark, awkward_fleet, tmp_path):
     job = jobs.FrozenSensors(spark, str(tmp_path), buckets=2)
     backfill(job, Fleet.from_folder(spark, awkward_fleet).raw("readings"), f"{tmp_path}/inbox", batches=6)
