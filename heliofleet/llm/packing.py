@@ -14,12 +14,10 @@ from pyspark.sql import functions as F
 
 from heliofleet.llm.arrays import Batches, lengths_to_offsets, owners, pack, ranges, share
 from heliofleet.llm.subwords import Subwords
-from heliofleet.llm.words import bound_arrow_batches, chunks, text_or_empty
-from heliofleet.workspace import estimated_bytes
+from heliofleet.llm.words import bound_arrow_batches, chunks, deal_by_content, text_or_empty
 
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 SEQUENCES_PER_STREAM = 1 << 36
-MIN_STREAMS, MAX_STREAMS = 2, 1 << 24
 
 
 class SumOfSquaresPacker:
@@ -54,7 +52,7 @@ class SumOfSquaresPacker:
 
 
 def pack_documents(
-    documents: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 1, stream_bytes: int = 32 << 20
+    documents: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 1, stream_bytes: int = 16 << 20
 ) -> DataFrame:
     """Tokenize ``doc_id, text`` and pack it into sequences of at most ``capacity`` tokens. One row per piece.
 
@@ -62,8 +60,8 @@ def pack_documents(
     sequences, and its rest is packed. ``ids`` holds a piece as little-endian 32-bit numbers, ``start`` is its place
     in the document and ``offset`` its place in the sequence, without gaps from 0.
 
-    Documents are dealt by hash into streams of about ``stream_bytes`` of stored input. Each stream has a packer of
-    its own and a fixed order, so a task that is run again gives the same sequences. Only the sequences that are
+    Documents are dealt by hash into streams of about ``stream_bytes`` of text. Each stream has a packer of its own
+    and a fixed order, so the same rows give the same sequences, wherever they come from. Only the sequences that are
     open at the end of a stream need padding, so the shortest texts come last, to fill them.
 
     A null or empty text is a document of ``end_id`` alone. Every row is packed, be it repeated or without a
@@ -91,15 +89,14 @@ def pack_documents(
                     "length": lengths,
                     "ids": pack(ids.astype("<u4", copy=False), lengths_to_offsets(lengths)),
                     "doc_tokens": sizes[document],
-                    "sequence_id": chunk["stream"][0].as_py() * SEQUENCES_PER_STREAM + sequences,
+                    "sequence_id": chunk["part"][0].as_py() * SEQUENCES_PER_STREAM + sequences,
                     "offset": places,
                 }
             )
 
     texts = documents.select(F.col("doc_id").cast("long"), text_or_empty())
-    streams = texts.repartition(_n_streams(documents, stream_bytes), "doc_id", "text")
-    ordered = streams.sortWithinPartitions(F.octet_length("text").desc(), "doc_id", "text")
-    return ordered.withColumn("stream", F.spark_partition_id()).mapInArrow(pack_stream, PIECES)
+    streams = deal_by_content(texts, stream_bytes)
+    return streams.sortWithinPartitions(F.octet_length("text").desc(), "doc_id", "text").mapInArrow(pack_stream, PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataFrame:
@@ -119,9 +116,3 @@ def assemble_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0)
         F.col("parts.offset").alias("offsets"),
         F.rpad(ids, (4 * padded_tokens).cast("int"), F.lit(pad_id.to_bytes(4, "little"))).alias("ids"),
     )
-
-
-def _n_streams(documents: DataFrame, stream_bytes: int) -> int:
-    """By the size of the input or, where Spark does not know that, by the session's number of shuffle partitions."""
-    by_size = max(estimated_bytes(documents) // stream_bytes + 1, MIN_STREAMS)
-    return by_size if by_size <= MAX_STREAMS else int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliofleet.llm.arrays import lengths_to_offsets, unpack
@@ -34,6 +34,16 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(name), F.lit("")).alias(name)
 
 
+def deal_by_content(texts: DataFrame, part_bytes: int) -> DataFrame:
+    """Deal ``doc_id, text`` by their hash into partitions of about ``part_bytes`` of text, whose number is ``part``.
+
+    The bytes are counted, so the parts follow from the rows alone, not from how they were stored or computed.
+    """
+    n_parts = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // part_bytes + 1
+    part = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_parts)).cast("int")
+    return texts.withColumn("part", part).repartitionById(max(n_parts, 2), "part")
+
+
 def words_of(text: Column) -> Column:
     """The array of a text's words; empty for null."""
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), 0)

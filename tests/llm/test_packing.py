@@ -17,6 +17,7 @@ from heliofleet.llm import subwords
 from heliofleet.llm.arrays import share
 from heliofleet.llm.packing import SumOfSquaresPacker, assemble_sequences, pack_documents
 from heliofleet.llm.subwords import Subwords, tokenizer_file
+from heliofleet.workspace import materialize
 from tests.llm.corpus import ODD_TEXTS, documents, fetch, prose
 
 ROWS = [
@@ -112,6 +113,12 @@ def test_the_order_and_partitioning_of_the_input_do_not_matter(spark, path):
     assert fetch(pack_documents(one, path)) == fetch(pack_documents(other, path))
 
 
+def test_joined_rows_are_packed_like_their_stored_copy(spark, path):
+    joined = documents(spark, ROWS).join(spark.range(10_000).toDF("doc_id"), "doc_id", "left")
+    one, other = (fetch(pack_documents(rows, path, stream_bytes=50_000)) for rows in (joined, materialize(joined)))
+    assert one == other
+
+
 def test_an_empty_table_has_no_pieces(spark, path):
     assert fetch(assemble_sequences(pack_documents(documents(spark, []), path))) == []
 
