@@ -7,10 +7,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from heliofleet.workspace import estimated_bytes
 
 Batches = Iterator[pa.RecordBatch]
 
 SUMMED_SLICE = 1 << 13
+# The arrays of a table beyond this size are first added within runs of so many partitions.
+TWO_LEVEL_BYTES, PARTITIONS_PER_RUN = 8 << 30, 1024
 
 
 def lengths_to_offsets(lengths: np.ndarray) -> np.ndarray:
@@ -106,7 +111,7 @@ def share(spark: SparkSession, model: object) -> Broadcast:
 def sum_over_partitions(rows: DataFrame, summand: Callable[[Batches], np.ndarray], *shape: int) -> np.ndarray:
     """Reduce each partition to an array of a fixed shape, and add these arrays up.
 
-    They are added slice by slice on the executors, so that only their total is fetched.
+    They are added slice by slice on the executors, so that only their total is fetched. An empty array adds nothing.
     """
     schema = "start long, numbers binary"
 
@@ -126,7 +131,10 @@ def sum_over_partitions(rows: DataFrame, summand: Callable[[Batches], np.ndarray
                 totals[start] = totals.get(start, 0) + np.frombuffer(numbers.as_buffer())
         yield as_batch(totals)
 
-    total = np.zeros(shape)
-    for start, numbers in rows.mapInArrow(cut, schema).repartition("start").mapInArrow(add, schema).collect():
+    total, slices = np.zeros(shape), rows.mapInArrow(cut, schema)
+    if estimated_bytes(rows) > TWO_LEVEL_BYTES:
+        runs = slices.withColumn("run", F.floor(F.spark_partition_id() / PARTITIONS_PER_RUN))
+        slices = runs.repartition("start", "run").mapInArrow(add, schema)
+    for start, numbers in slices.repartition("start").mapInArrow(add, schema).collect():
         total.ravel()[start : start + SUMMED_SLICE] = np.frombuffer(numbers)
     return total

@@ -6,7 +6,6 @@ instead of one for every id.
 """
 
 import heapq
-import math
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
@@ -20,7 +19,6 @@ BRANCHES = 16
 BUNDLE = 8
 # Logits are held within this bound, so that no softmax needs to find its largest one first.
 LOGIT_LIMIT = 40
-EXP_SCALE = 2**23 / math.log(2)
 
 
 @dataclass(frozen=True)
@@ -157,7 +155,7 @@ class AttentionModel:
         latest = tokens[:, self.architecture.overlap :].reshape(-1, self.architecture.width)
         queries = (latest @ query.T).reshape(len(windows), self.architecture.stride, -1)
         behind = self._distances()
-        attention = _exp(EXP_SCALE * queries @ keys.mT)
+        attention = _exp(queries @ keys.mT)
         attention *= np.exp(distances[behind]) * (behind >= 0)
         attention *= 1 / _row_sums(attention)
         found = (attention @ values).reshape(len(latest), -1)
@@ -187,18 +185,12 @@ class AttentionModel:
             runs = list(zip(level.node[ranks[begins]].tolist(), map(slice, cuts, cuts[1:])))
             logits = np.empty((BRANCHES, cuts[-1]), hidden.dtype)
             for node, run in runs:
-                np.matmul(EXP_SCALE * nodes[node], inputs[:, run], out=logits[:, run])
+                np.matmul(nodes[node], inputs[:, run], out=logits[:, run])
             yield firsts[0], runs, _exp(logits), np.repeat(level.branch[ranks] * cuts[-1], counts) + places[: cuts[-1]]
 
 
-def _exp(scaled: np.ndarray) -> np.ndarray:
-    """The exponential of ``scaled / EXP_SCALE`` to within 6%, written into a float's bits (Schraudolph, 1999).
-
-    Every softmax divides by the sum of these same values, so its probabilities still add up to 1.
-    """
-    bits = np.clip(scaled, -LOGIT_LIMIT * EXP_SCALE, LOGIT_LIMIT * EXP_SCALE, out=scaled).astype(np.int32)
-    bits += 127 << 23
-    return bits.view(np.float32)
+def _exp(logits: np.ndarray) -> np.ndarray:
+    return np.exp(np.clip(logits, -LOGIT_LIMIT, LOGIT_LIMIT, out=logits), out=logits)
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from heliofleet.llm.arrays import Batches, pack, share, take_lists
 from heliofleet.llm.subwords import Subwords
-from heliofleet.llm.words import Words, bound_arrow_batches, chunks, hash_strings, text_or_empty
+from heliofleet.llm.words import Words, bound_arrow_batches, deal_by_content, hash_strings, text_or_empty
 from heliofleet.workspace import materialize
 
 BLOCK_BYTES = 8 << 20
@@ -40,7 +40,8 @@ LARGE_ROWS = {
 def encode_blocks(documents: DataFrame, training: Column, subwords: Subwords) -> DataFrame:
     """Store ``doc_id, text``, with A-Z in lower case, as blocks whose vocabularies are in the order of their hashes.
 
-    ``draw`` is a repeatable number from 0 to 1 by which blocks can be dealt into rounds.
+    Documents are dealt by hash into the blocks of each ``part``, which is one block unless copies crowd it. So the
+    blocks follow from the rows alone, not from their order or partitioning.
     """
     if subwords.size >= np.iinfo(ARRAYS["spellings"]).max:
         raise ValueError("The tokenizer's ids must fit into 16 bits.")
@@ -48,7 +49,7 @@ def encode_blocks(documents: DataFrame, training: Column, subwords: Subwords) ->
     shared = share(documents.sparkSession, subwords)
 
     def encode(batches: Batches) -> Batches:
-        for chunk in chunks(batches, max_bytes=BLOCK_BYTES):
+        for chunk in _gathered(batches, 3 * BLOCK_BYTES // 2):
             words = Words.split(pc.ascii_lower(chunk["text"]))
             hashes = hash_strings(words.vocabulary)
             order = np.argsort(hashes)
@@ -68,6 +69,7 @@ def encode_blocks(documents: DataFrame, training: Column, subwords: Subwords) ->
             }
             yield pa.record_batch(
                 {
+                    "part": chunk["part"][:1],
                     "doc_ids": pa.ListArray.from_arrays([0, chunk.num_rows], chunk["doc_id"]),
                     "n_distinct": [len(order)],
                     "n_training_texts": [learned.sum()],
@@ -78,11 +80,23 @@ def encode_blocks(documents: DataFrame, training: Column, subwords: Subwords) ->
 
     chosen = F.coalesce(training, F.lit(False)).alias("training")
     texts = documents.select(F.col("doc_id").cast("long"), text_or_empty(), chosen)
-    schema = "doc_ids array<long>, n_distinct long, n_training_texts long, n_training_words long"
-    blocks = texts.mapInArrow(encode, ", ".join([schema, *[f"{name} binary" for name in ARRAYS]]))
-    draw = F.pmod(F.xxhash64("doc_ids"), F.lit(1 << 20)) / (1 << 20)
-    numbered = blocks.withColumns({"block": F.monotonically_increasing_id(), "draw": draw})
-    return materialize(numbered, "blocks", LARGE_ROWS)
+    dealt = deal_by_content(texts, BLOCK_BYTES).sortWithinPartitions("doc_id", "text", "training")
+    schema = "part int, doc_ids array<long>, n_distinct long, n_training_texts long, n_training_words long"
+    blocks = dealt.mapInArrow(encode, ", ".join([schema, *[f"{name} binary" for name in ARRAYS]]))
+    return materialize(blocks.withColumn("block", F.monotonically_increasing_id()), "blocks", LARGE_ROWS, ["part"])
+
+
+def _gathered(batches: Batches, most_bytes: int) -> Batches:
+    """Join consecutive batches until they hold so many bytes."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(one.nbytes for one in held) >= most_bytes:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+    pa.default_memory_pool().release_unused()
 
 
 def read_blocks(batches: Batches) -> Iterator[SimpleNamespace]:

@@ -1,12 +1,14 @@
 """Scoring documents by a causal self-attention model that is trained on the corpus itself.
 
-Training is one pass over every training token, by local gradient descent: in each round every task improves its own
-copy of the model on its blocks, and the copies are averaged. Rounds double in size, so the copies are reconciled
-most often at the start, when they move fastest. A round is one Spark job, so a lost task is simply run again.
+Training is one pass over every training token, by local gradient descent: in each round every block improves its own
+copy of the model, and the copies are averaged. The blocks and the rounds follow from the documents and a ``Schedule``,
+so the model is the same on any cluster. A round is one Spark job, so a lost task is simply run again.
 """
 
 import copy
 import math
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -19,21 +21,39 @@ from heliofleet.llm.blocks import encode_blocks, read_blocks, subword_ids
 from heliofleet.llm.subwords import Subwords
 from heliofleet.llm.unigram import unigram_scores
 from heliofleet.toolkit.joins import attach
-from heliofleet.workspace import keep_only_result
+from heliofleet.workspace import keep_only_result, releasing_shuffles
 
-MAX_ROUNDS = 10
-BLOCKS_PER_TASK = 16
 LEARNING_RATE = 1.0
 # Steps begin small, so that even a small corpus gives many, and grow to the size that NumPy handles best.
 FIRST_STEP_WINDOWS, STEP_WINDOWS, STEP_SHARE = 16, 4096, 0.005
 SPELLED_TEXTS = ["word_offsets", "codes", "spellings", "spelling_lengths"]
 
 
+@dataclass(frozen=True)
+class Schedule:
+    """Rounds begin with one block and double up to ``copies`` blocks. Later each reads a ``growth`` of all before it.
+
+    Small rounds learn more from the same text, and large ones keep a cluster busy. By default a gigabyte takes about
+    20 rounds, and every tenfold of it about 40 more.
+    """
+
+    copies: int = 6
+    growth: float = 1 / 16
+
+    def rounds(self, n_blocks: int) -> Iterator[range]:
+        """The numbers of each round's blocks."""
+        done = 0
+        while done < n_blocks:
+            size = max(min(done, self.copies), int(self.growth * done), 1)
+            yield range(done, done := min(done + size, n_blocks))
+
+
 def score_documents(
     documents: DataFrame,
     tokenizer_path: str,
     training: Column | None = None,
     architecture: Architecture = Architecture(),
+    schedule: Schedule = Schedule(),
     seed: int = 0,
 ) -> DataFrame:
     """Train on the rows of ``doc_id, text`` for which ``training`` holds, by default all, and score every row.
@@ -44,14 +64,15 @@ def score_documents(
 
     A null or empty text is scored as its end alone, and a very long one whole, window by window. Repeated rows and
     rows without a ``doc_id`` count and are scored like any other; a null ``training`` is false. Without training
-    rows the model is untrained. Other columns are ignored, and an empty table gives no rows. The trained weights,
-    unlike the word model, depend a little on how the input is partitioned.
+    rows the model is untrained. Other columns are ignored, and an empty table gives no rows. No score depends on the
+    order or the partitioning of the rows, beyond rounding.
     """
 
     def train_and_score() -> DataFrame:
         subwords = Subwords(tokenizer_path)
-        blocks = encode_blocks(documents, F.lit(True) if training is None else training, subwords)
-        model = train_model(blocks, subwords.size, architecture, seed)
+        with releasing_shuffles(documents.sparkSession):
+            blocks = encode_blocks(documents, F.lit(True) if training is None else training, subwords)
+        model = train_model(blocks, subwords.size, architecture, schedule, seed)
         scored = attach(score_blocks(blocks, model), unigram_scores(blocks), ["block"])
         per_document = F.arrays_zip("doc_id", "n_tokens", "n_known", "base_score", "score", "n_subwords")
         return scored.select("train_tokens", F.inline(per_document)).select(
@@ -62,7 +83,9 @@ def score_documents(
     return keep_only_result(documents.sparkSession, train_and_score, "scores")
 
 
-def train_model(blocks: DataFrame, n_ids: int, architecture: Architecture, seed: int = 0) -> AttentionModel:
+def train_model(
+    blocks: DataFrame, n_ids: int, architecture: Architecture, schedule: Schedule = Schedule(), seed: int = 0
+) -> AttentionModel:
     """Shape the output tree by the counts of all training ids, then learn from each of them once."""
 
     def count(batches: Batches) -> np.ndarray:
@@ -74,14 +97,9 @@ def train_model(blocks: DataFrame, n_ids: int, architecture: Architecture, seed:
 
     spellings = blocks.select("training", "counts", "spellings", "spelling_lengths")
     model = AttentionModel(sum_over_partitions(spellings, count, n_ids + 1), architecture, seed)
-    blocks = blocks.where("n_training_texts > 0")
-    n_blocks, n_cores = blocks.count(), blocks.sparkSession.sparkContext.defaultParallelism
-    fractions = [0.5**number for number in reversed(range(MAX_ROUNDS)) if 2 * n_blocks > 2**number]
-    ends, n_read = blocks.approxQuantile("draw", fractions, 1e-4), 0
-    for fraction, after, until in zip(np.diff(fractions, prepend=0), [-1, *ends], ends):
-        chosen = blocks.where((F.col("draw") > after) & (F.col("draw") <= until))
-        n_tasks = max(n_cores, int(fraction * n_blocks / BLOCKS_PER_TASK))
-        n_read += _train_round(model, chosen.coalesce(n_tasks), n_read, seed) if after < until else 0
+    n_read = 0
+    for parts in schedule.rounds(blocks.selectExpr("coalesce(max(part) + 1, 0)").first()[0]):
+        n_read += _train_round(model, blocks.where(F.col("part").between(parts[0], parts[-1])), n_read, seed)
     return model
 
 
@@ -109,26 +127,27 @@ def score_blocks(blocks: DataFrame, model: AttentionModel) -> DataFrame:
 
 
 def _train_round(model: AttentionModel, blocks: DataFrame, n_earlier: int, seed: int) -> int:
-    """Move the model by the mean of the tasks' changes, weighted by their windows. Returns the windows read."""
+    """Move the model by the mean of the blocks' changes, weighted by their windows. Returns the windows read."""
 
     def improve(batches: Batches) -> np.ndarray:
-        own = copy.deepcopy(shared.value)
-        random, n_read = np.random.default_rng(seed), 0
+        total = np.zeros(0)
         for block in read_blocks(batches):
+            own, n_read = copy.deepcopy(shared.value), 0
             windows, rows = own.windows(*subword_ids(block))
-            waiting = random.permutation(np.flatnonzero(np.repeat(block.training, np.diff(rows))))
-            while len(waiting):
+            waiting = np.random.default_rng(seed).permutation(np.flatnonzero(np.repeat(block.training, np.diff(rows))))
+            while n_read < len(waiting):
                 size = min(FIRST_STEP_WINDOWS + int(STEP_SHARE * (n_earlier + n_read)), STEP_WINDOWS)
-                step, waiting = waiting[:size], waiting[size:]
-                own.learn(windows[step], LEARNING_RATE)
-                n_read += len(step)
-        changes = [(own.weights - shared.value.weights).ravel(), own.squares - shared.value.squares, [1]]
-        return n_read * np.concatenate(changes)
+                own.learn(windows[waiting[n_read : n_read + size]], LEARNING_RATE)
+                n_read += size
+            changes = [(own.weights - shared.value.weights).ravel(), own.squares - shared.value.squares, [1]]
+            total = len(waiting) * np.concatenate(changes) + (total if total.size else 0)
+        return total
 
     shared = share(blocks.sparkSession, model)
     texts = blocks.select("training", *SPELLED_TEXTS)
     total = sum_over_partitions(texts, improve, model.weights.size + model.squares.size + 1)
     shared.destroy()
-    model.weights += total[: model.weights.size].reshape(model.weights.shape) / total[-1]
-    model.squares += total[model.weights.size : -1] / total[-1]
+    mean = total[:-1] / max(total[-1], 1)
+    model.weights += mean[: model.weights.size].reshape(model.weights.shape)
+    model.squares += mean[model.weights.size :]
     return int(total[-1])

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from pytest import approx
 from sentencepiece import SentencePieceProcessor
 
-from heliofleet.llm import attention, blocks, unigram
+from heliofleet.llm import arrays, blocks, unigram
 from heliofleet.llm.arrays import lengths_to_offsets
 from heliofleet.llm.attention import Architecture, AttentionModel
-from heliofleet.llm.language_model import score_documents
+from heliofleet.llm.language_model import Schedule, score_documents
 from heliofleet.llm.subwords import tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, documents, fetch, lowered_words, prose
 
@@ -58,8 +58,7 @@ def test_a_token_depends_on_its_window_and_not_on_the_future(model):
     assert np.flatnonzero(np.abs(before - after) > 1e-4).tolist() == list(range(6, 12))
 
 
-def test_gradients_equal_finite_differences(model, monkeypatch):
-    monkeypatch.setattr(attention, "_exp", lambda scaled: np.exp(scaled / attention.EXP_SCALE))
+def test_gradients_equal_finite_differences(model):
     random, model.weights = np.random.default_rng(1), model.weights.astype(float)
     windows, _ = model.windows(random.integers(0, N_IDS - 1, 50), np.array([0, 21, 21, 50]))
     rows, gradient = model.gradient(windows)
@@ -73,9 +72,37 @@ def test_gradients_equal_finite_differences(model, monkeypatch):
         assert (losses[0] - losses[1]) / 2e-6 == approx(slopes @ direction, rel=1e-4, abs=1e-5)
 
 
-def test_the_fast_exponential_is_close():
-    logits = np.linspace(-30, 30, 1001, dtype=np.float32)
-    assert attention._exp(attention.EXP_SCALE * logits) == approx(np.exp(logits), rel=0.062)
+def test_the_score_equals_attention_worked_out_token_by_token(model):
+    def softmax(logits: np.ndarray) -> np.ndarray:
+        return np.exp(logits) / np.exp(logits).sum()
+
+    embeddings, nodes, query, output, by_distance = (part.astype(float) for part in model._parts())
+    text = np.random.default_rng(2).integers(0, N_IDS - 1, 30).tolist()
+    ranks, expected = model.ranks[[N_IDS - 1] * 4 + text + [N_IDS - 1]], []
+    for place, target in enumerate(ranks[4:]):
+        context = embeddings[ranks[place - place % 4 : place + 4]]
+        attention = softmax(context[:, :4] @ query @ context[-1] + by_distance[: len(context)][::-1])
+        hidden = np.append((context[-1] + attention @ context[:, 4:] @ output)[:-1], 1)
+        steps = [(level.node[target], level.branch[target]) for level in model.levels if target >= level.first]
+        expected.append(sum(math.log(softmax(nodes[node] @ hidden)[branch]) for node, branch in steps))
+    assert logs_of(model, text)[0][:31] == approx(expected, rel=1e-4)
+
+
+def test_a_schedule_reads_every_block_once_in_few_rounds():
+    assert [len(parts) for parts in Schedule(copies=4).rounds(15)] == [1, 1, 2, 4, 4, 3]
+    rounds = list(Schedule().rounds(10**7))
+    assert [parts.start for parts in rounds] == [0, *(parts.stop for parts in rounds[:-1])]
+    assert rounds[-1].stop == 10**7 and len(rounds) < 250
+
+
+def test_the_scores_do_not_depend_on_the_order_or_partitioning_of_the_rows(spark, path, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 30_000)
+    rows = [(seed, prose(seed, 200)) for seed in range(100)]
+    one = fetch(score_documents(documents(spark, rows).coalesce(1), path))
+    monkeypatch.setattr(arrays, "TWO_LEVEL_BYTES", 0)
+    monkeypatch.setattr(arrays, "PARTITIONS_PER_RUN", 2)
+    many = fetch(score_documents(documents(spark, rows[::-1]).repartition(32), path))
+    assert {row["doc_id"]: row["score"] for row in many} == approx({row["doc_id"]: row["score"] for row in one})
 
 
 def test_attention_learns_what_the_last_token_alone_cannot_tell():
