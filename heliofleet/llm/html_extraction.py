@@ -1,13 +1,18 @@
-"""The main text of web pages: the data in the one slot of the host's template that carries its articles.
+"""The main text of web pages: the data in those slots of the host's template that carry its articles.
 
-A slot is an element of the layout, that is one which the template writes a fixed number of times. The article's slot
-is the one with the most novel prose across the host's pages, so a short article is still found beside long comments.
-Where the template does not know an element, as on a host of very few pages, the page's own figures stand in. Slots
-whose markup calls them menus, adverts and the like are never the article's, however much their text varies.
+The template's classes nest like the loops and conditions of the program that wrote the pages. An element whose class
+comes a fixed number of times is a slot. One whose class repeats is an item of a set, and a set whose items have several
+fields holds records, such as comments or teasers. The slot with the most novel prose across the host is the body, so a
+short article is still found beside long comments. The article is all data around the body, up to the element that also
+encloses its headline, with the constant headings that introduce it.
+
+Where the template does not know an element, as on a host of very few pages, the page's own figures stand in. A tag or
+a whole name that says menu, advert and the like rules an element out; part of a name only breaks a tie.
 """
 
 import math
 from collections import Counter
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -15,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heliofleet.llm.arrays import Batches
-from heliofleet.llm.markup import CONTAINERS, Block, Element, Page
+from heliofleet.llm.markup import CONTAINERS, HEADINGS, START, Block, Element, Page
 from heliofleet.llm.templates import deduce_templates
 from heliofleet.llm.words import bound_arrow_batches, chunks, text_or_empty
 from heliofleet.toolkit.joins import lookup
@@ -29,11 +34,17 @@ RECORD_TAGS = frozenset(["article", "div", "li"])
 ROTATION = 0.5
 # A block is a menu if less than this share of it lies outside links.
 LEAST_PROSE = 0.25
+# Unless the markup says that it is inside the article, a slot after the body needs this share of one of its paragraphs.
+LEAST_SEQUEL = 0.5
+# Text in these elements introduces what follows, like a heading of the lowest rank.
+LABELS = frozenset(["caption", "dt", "summary", "th"])
 
 
 class Known(NamedTuple):
     """What a host's template says of one of its tokens; see ``deduce_templates``."""
 
+    class_id: int
+    parent_class: int | None
     pages: int
     least: int
     most: int
@@ -41,14 +52,32 @@ class Known(NamedTuple):
     novel: int
 
 
+class Template(NamedTuple):
+    """A host's ``tokens``, the classes that are ``sets``, and those of them whose items are ``records``."""
+
+    tokens: dict[int, Known]
+    sets: set[int]
+    records: set[int]
+
+    @classmethod
+    def of(cls, rows: Iterable[dict]) -> "Template":
+        """An item's fields are the elements of its class and of the classes that nest in it."""
+        tokens = {row["token"]: Known(*map(row.get, Known._fields)) for row in rows}
+        elements = [entry for token, entry in tokens.items() if token % 4 == START]
+        sets = {entry.class_id for entry in elements if entry.least < entry.most}
+        fields = Counter(class_id for entry in elements for class_id in {entry.class_id, entry.parent_class})
+        return cls(tokens, sets, {class_id for class_id in sets if fields[class_id] > 2})
+
+
 class Place(NamedTuple):
-    """Where an element lies: its slot, the article around it if any, and whether it is part of a record."""
+    """Where an element lies: its slot, and the closest landmark, record and doubtful element around it, if any."""
 
     slot: Element
-    article: Element | None = None
-    in_landmark: bool = False
-    in_record: bool = False
-    opens_record: bool = False
+    landmark: Element | None = None
+    record: Element | None = None
+    doubtful: Element | None = None
+    in_item: bool = False
+    opens_item: bool = False
 
 
 def extract_main_text(pages: DataFrame, min_pages: int = 4, min_share: float = 0.02) -> DataFrame:
@@ -74,7 +103,7 @@ def extract_main_text(pages: DataFrame, min_pages: int = 4, min_share: float = 0
             templates, texts = {}, []
             for name, template, html in zip(chunk["host"].to_pylist(), chunk["template"], chunk["html"].to_pylist()):
                 if name not in templates:
-                    templates[name] = {entry.pop("token"): Known(**entry) for entry in template.as_py() or []}
+                    templates[name] = Template.of(template.as_py() or [])
                 texts.append("\n\n".join(block.text for block in main_blocks(Page(html), templates[name])))
             yield pa.record_batch({"page_id": chunk["page_id"], "url": chunk["url"], "text": texts})
 
@@ -82,28 +111,67 @@ def extract_main_text(pages: DataFrame, min_pages: int = 4, min_share: float = 0
     return templated.mapInArrow(extract, "page_id long, url string, text string")
 
 
-def main_blocks(page: Page, template: dict[int, Known]) -> list[Block]:
-    """The headline, and the data from there to the end of the article's slot."""
-    places = _places(page, template)
-    body = _heaviest_slot(page, template, places)
-    region = places[body].article or body
-    own = [number for number, block in enumerate(page.blocks) if places[block.element].slot is body]
-    known = [template[token] for token in {page.blocks[number].element.token for number in own} & template.keys()]
+def main_blocks(page: Page, template: Template) -> list[Block]:
+    """The headline, and the data from there to the end of the article, with the labels that introduce it."""
+    places, tokens = _places(page, template), template.tokens
+    body = _heaviest_slot(page, tokens, places)
+    landmark = places[body].landmark
+    headline = _headline(page, tokens, landmark or body)
+    region = landmark or _enclosing(body, headline)
+    own = [number for number in range(body.first, body.last) if places[page.blocks[number].element].slot is body]
+    known = [tokens[token] for token in {page.blocks[number].element.token for number in own} & tokens.keys()]
     novelty = sum(entry.novel for entry in known) / max(sum(entry.prose for entry in known), 1) if known else 1
-    constants = _constants(page, template, body, own, novelty)
-    headline = _headline(page, template, region)
+    constants = _constants(page, tokens, body, own, novelty)
+    paragraph = sum(page.blocks[number].prose for number in own) / max(len(own), 1)
+
+    def is_aside(part: Element | None) -> bool:
+        """Whether a part of the page neither holds the body nor opens with a heading, as a section would."""
+        if part is None or (part.first <= body.first and body.last <= part.last):
+            return False
+        opening = page.blocks[part.first]
+        return not (opening.element.tag in ("h2", "h3") and opening.prose)
 
-    def is_article(number: int) -> bool:
+    def is_data(number: int) -> bool:
         element, token, text, prose = page.blocks[number]
-        place, entry = places[element], template.get(element.token)
+        place, entry, follows = places[element], tokens.get(element.token), bool(own) and number > own[-1]
         plain = place.slot is body and not element.named and element.tag not in CONTAINERS
         rotating = entry and not plain and entry.novel < ROTATION * novelty * entry.prose
         menu = prose < LEAST_PROSE * len(text) and not (plain and element.parent is body)
-        appended = place.in_record and place.slot is not body and own and number > own[-1]
-        return not (element.chrome or token in constants or rotating or menu or appended)
-
-    numbers = range(region.first if headline is None else min(headline, region.first), region.last)
-    return [page.blocks[number] for number in numbers if number == headline or is_article(number)]
+        appended = follows and place.slot is not body and is_aside(place.record)
+        slight = not landmark and number >= body.last and place.slot.prose < LEAST_SEQUEL * paragraph
+        doubted = is_aside(place.doubtful) and not (landmark and element.tag not in CONTAINERS)
+        return not (element.chrome or token in constants or rotating or menu or appended or slight or doubted)
+
+    first = region.first if landmark and landmark.tag == "article" else body.first
+    numbers = range(first if headline is None else min(headline, first), region.last)
+    kept = {number for number in numbers if number == headline or is_data(number)}
+    return [page.blocks[number] for number in sorted(kept | _labels(page, region, numbers, kept))]
+
+
+def _enclosing(body: Element, headline: int | None) -> Element:
+    """The closest element around both the body and the headline, unless that is the whole page."""
+    region = body
+    while headline is not None and headline < region.first:
+        region = region.parent
+    return region if region.parent else body
+
+
+def _labels(page: Page, region: Element, numbers: range, data: set[int]) -> set[int]:
+    """The headings and labels that have data under them, within their own part and before the next of their rank."""
+    labels, next_data, ranks_between = set(), math.inf, set()
+    for number in reversed(numbers):
+        element, _, _, prose = page.blocks[number]
+        if element.tag not in HEADINGS and element.tag not in LABELS:
+            next_data, ranks_between = (number, set()) if number in data else (next_data, ranks_between)
+            continue
+        part = element.parent
+        while part.tag in ("header", "hgroup", "tr", "thead") and part is not region:
+            part = part.parent
+        outranked = element.tag in HEADINGS and any(rank <= element.tag for rank in ranks_between)
+        if prose and next_data < part.last and region.first <= number and not (part.chrome or outranked):
+            labels.add(number)
+        ranks_between |= {element.tag} & HEADINGS
+    return labels
 
 
 def _constants(page: Page, template: dict[int, Known], body: Element, own: list[int], novelty: float) -> set[int]:
@@ -122,21 +190,25 @@ def _constants(page: Page, template: dict[int, Known], body: Element, own: list[
     return always if is_copy else known
 
 
-def _places(page: Page, template: dict[int, Known]) -> dict[Element, Place]:
+def _places(page: Page, template: Template) -> dict[Element, Place]:
     counts = Counter(element.token for element in page.elements)
     places = {page.root: Place(page.root)}
     for element in page.elements[1:]:
-        above, entry = places[element.parent], template.get(element.token)
-        repeats = entry.least < entry.most if entry else counts[element.token] > 1 and element.tag != "td"
-        in_record = above.in_record or above.opens_record
-        one_of_several = counts[element.token] > 1 and (in_record or element.named or element.tag == "section")
+        above, entry, several = places[element.parent], template.tokens.get(element.token), counts[element.token] > 1
+        repeats = entry.class_id in template.sets if entry else several and element.tag != "td"
+        has_fields = entry.class_id in template.records if entry else element.last - element.first > 1
+        in_item = above.in_item or above.opens_item
+        one_of_several = several and (in_item or element.named or element.tag == "section")
         is_slot = element.tag in CONTAINERS and not (repeats or one_of_several)
+        is_item = not is_slot and element.tag in RECORD_TAGS
+        in_article = above.landmark and above.landmark.tag == "article"
         places[element] = Place(
             element if is_slot else above.slot,
-            element if element.tag == "article" else above.article,
-            above.in_landmark or element.landmark,
-            in_record and not is_slot,
-            not is_slot and element.tag in RECORD_TAGS,
+            element if element.tag == "article" or (element.landmark and not in_article) else above.landmark,
+            above.record or (element if is_item and has_fields else None),
+            element if element.doubtful else above.doubtful,
+            in_item and not is_slot,
+            is_item,
         )
     return places
 
@@ -155,7 +227,8 @@ def _heaviest_slot(page: Page, template: dict[int, Known], places: dict[Element,
         if entry and slots[place.slot.token] == 1:
             prose = entry.novel / entry.pages
             counted.add(element.token)
-        emphasis = RECORD_WEIGHT if place.in_record else LANDMARK_WEIGHT if place.in_landmark else 1
+        lesser = place.in_item or (place.doubtful and not place.landmark)
+        emphasis = RECORD_WEIGHT if lesser else LANDMARK_WEIGHT if place.landmark else 1
         weights[place.slot] = weights.get(place.slot, 0) + emphasis * (prose + element.landmark)
     return max(weights, key=weights.get)
 

@@ -43,6 +43,13 @@ CHROME_WORDS = ADVERT_WORDS | frozenset(
     "footer header masthead menu modal nav navbar navigation newsletter notice pagination popup related replies reply "
     "search share sharing sidebar social subscribe topbar widget".split()
 )
+# Words that say only where or in what shape a part stands. With any other word, as in market-share, a name is unclear.
+LAYOUT_WORDS = frozenset(
+    "area article articles bar block bottom box button buttons col column container form global icons inline inner "
+    "item items left links list main page panel post posts primary reader right secondary section site slot stories "
+    "top unit user wrap wrapper".split()
+)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Class names that begin like this describe a state or a topic, not the element.
 MODIFIERS = ("has-", "with-", "no-", "is-", "tag-", "category-")
 LANDMARKS = frozenset("article articlebody main".split())
@@ -50,7 +57,10 @@ LANDMARKS = frozenset("article articlebody main".split())
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """An element that holds the page's blocks from ``first`` up to ``last``, with so much ``prose`` in them."""
+    """An element that holds the page's blocks from ``first`` up to ``last``, with so much ``prose`` in them.
+
+    It is ``chrome`` if its tag, its whole name or an ancestor says so, and ``doubtful`` if only part of a name does.
+    """
 
     tag: str
     token: int
@@ -59,6 +69,7 @@ class Element:
     named: bool = False
     chrome: bool = False
     suspect: bool = False
+    doubtful: bool = False
     landmark: bool = False
     mute: bool = False
     has_headline: bool = False
@@ -109,7 +120,8 @@ class Page:
                 self._pop()
             self._push(tag, attributes)
         elif tag not in VOID and tag not in ("html", "head", "body") and not attributes.endswith("/"):
-            if self._top.mute or tag in CONTROLS or HIDING.search(attributes) or _words(attributes) & ADVERT_WORDS:
+            hidden = self._top.mute or tag in CONTROLS or HIDING.search(attributes)
+            if hidden or _says(_names(attributes), ADVERT_WORDS):
                 self._top = Element(tag, 0, self._top, 0, mute=True)
                 self._open[tag] += 1
 
@@ -124,12 +136,14 @@ class Page:
 
     def _push(self, tag: str, attributes: str) -> None:
         self._flush()
-        words = _words(attributes)
+        names = [] if tag in HEADINGS else _names(attributes)
+        words = set().union(*names)
         token = _token(" ".join([tag, *sorted(words)]), self._top, START)
         self._top = element = Element(tag, token, self._top, len(self.blocks), named=bool(words))
         self._open[tag] += 1
-        element.chrome = tag in CHROME_TAGS or "header" in words
-        element.suspect = tag == "form" or not words.isdisjoint(CHROME_WORDS)
+        element.chrome = tag in CHROME_TAGS
+        element.suspect = tag == "form" or _says(names, CHROME_WORDS)
+        element.doubtful = not words.isdisjoint(CHROME_WORDS)
         element.landmark = tag in LANDMARKS or not words.isdisjoint(LANDMARKS)
         element.has_headline = tag in ("h1", "main")
         element.mute = element.parent.mute or bool(attributes and HIDING.search(attributes))
@@ -166,13 +180,20 @@ class Page:
         titled = next((at for at in headings if self.title.startswith(self.blocks[at].text)), -1)
         for element in self.elements[1:]:
             is_wrapper = element.first <= titled < element.last or 2 * element.prose > self.root.prose
-            element.chrome |= element.parent.chrome or (element.suspect and not (element.has_headline and is_wrapper))
+            if element.has_headline and is_wrapper:
+                element.suspect = element.doubtful = False
+            element.chrome |= element.parent.chrome or element.suspect
 
 
-def _words(attributes: str) -> set[str]:
-    """The words that name an element. Digits are left out, as they mostly number the page."""
+def _names(attributes: str) -> list[set[str]]:
+    """The words of each of an element's names. Digits are left out, as they mostly number the page."""
     names = [name for value in NAMING.findall(attributes) for name in value.lstrip("\"'").split()]
-    return {word for name in names if not name.startswith(MODIFIERS) for word in re.findall("[a-z]+", name)}
+    return [set(re.findall("[a-z]+", name)) for name in names if not name.startswith(MODIFIERS)]
+
+
+def _says(names: list[set[str]], roles: frozenset[str]) -> bool:
+    """Whether some name states one of the roles, and nothing that could be a subject."""
+    return any(name & roles and not name - roles - LAYOUT_WORDS for name in names)
 
 
 def _token(content: str, parent: Element, kind: int) -> int:

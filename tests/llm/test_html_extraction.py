@@ -1,15 +1,17 @@
 """Articles come back exactly from the made-up sites that they are put into."""
 
 import random
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 from html import escape
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from heliofleet.llm.html_extraction import extract_main_text, main_blocks
-from heliofleet.llm.markup import Page
+from heliofleet.llm import markup
+from heliofleet.llm.html_extraction import Template, extract_main_text, main_blocks
+from heliofleet.llm.markup import END, START, Page
 from heliofleet.llm.templates import class_instances, deduce_templates
 from heliofleet.toolkit import joins
 from tests.llm.corpus import fetch, prose, with_clashes
@@ -59,7 +61,7 @@ def site_page(layout: str, number: int) -> tuple[str, str]:
 
 
 def alone(html: str) -> list[str]:
-    return [block.text for block in main_blocks(Page(html), {})]
+    return [block.text for block in main_blocks(Page(html), Template.of([]))]
 
 
 @pytest.mark.parametrize(
@@ -135,5 +137,57 @@ def test_articles_come_back_exactly(spark, monkeypatch, broadcast_bytes):
     assert found.count() == len(rows)
 
 
+# Articles in several parts. Each {} is a new paragraph, and every h2 and th belongs to the text.
+COMPOSED = [
+    """<article><h1>{}</h1><p>{}<p>{}<section id="social-impact"><p>{}</section><h2 id="market-share">Market</h2><p>{}
+        <div class="related-work"><p>{}</div><div class="social-share"><p>[]</div></article>""",
+    """<main><h1>{}</h1><div class=lead><p>{}</div><div class=body><p>{}<p>{}</div>
+        <div class=conclusion><p>{}</div></main>""",
+    "<div class=x><h1>{}</h1><div class=a><p>{}</div><div class=b><p>{}<p>{}</div><div class=c><p>{}</div></div><p>[]",
+    """<article><h1>{}</h1><p>{}<p>{}<p>{}<h2>Ingredients</h2><ul><li>{}<li>{}</ul><section class=steps><header>
+        <h2>Method</h2></header><ol><li>{}<li>{}</ol></section><table><tr><th>Tip<tr><td>{}</table>
+        <div><h3>Your opinion</h3><form><p>[]</form></div><h3>More</h3></article>""",
+]
+
+
+def composed_page(layout: str, number: int) -> tuple[str, str]:
+    texts = (" ".join(prose(100 * number + place, 25).split()) for place in range(100))
+    html = re.sub("{}", lambda _: f"<b>{next(texts)}</b>", layout).replace("[]", next(texts))
+    return f"<nav>Home</nav>{html}<footer>Ours</footer>", "\n\n".join(re.findall("<(?:b|h2|th)\\b[^>]*>([^<]+)", html))
+
+
+def test_the_classes_are_the_tokens_with_equal_occurrence_vectors(spark):
+    htmls = [site_page(NAMED["semantic"], number)[0] for number in range(12)]
+    counts, by_vector = [Counter(Page(html).tokens) for html in htmls], defaultdict(set)
+    for token in {token for own in counts for token in own if token % 4 != END}:
+        by_vector[tuple(own[token] for own in counts)].add(token)
+    frequent = [tokens for vector, tokens in by_vector.items() if sum(map(bool, vector)) >= 4]
+    found = defaultdict(set)
+    for row in fetch(deduce_templates(table(spark, "host string, html string", [("a", html) for html in htmls]))):
+        found[row["class_id"]].add(row["token"])
+    expected = [tokens for tokens in frequent if any(token % 4 == START for token in tokens)]
+    assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected))
+
+
+def test_articles_in_several_parts_come_back_whole_on_hosts_of_any_size(spark):
+    cases = [
+        (f"http://{kind}-{n_pages}.example/", *composed_page(layout, number))
+        for kind, layout in enumerate(COMPOSED)
+        for n_pages in ((4, 20) if "More" in layout else (1, 4, 20))
+        for number in range(n_pages)
+    ]
+    found = fetch(extract_main_text(table(spark, PAGES, [(number, *case[:2]) for number, case in enumerate(cases)])))
+    assert {row["page_id"]: row["text"] for row in found} == {number: case[2] for number, case in enumerate(cases)}
+
+
+def test_the_template_alone_finds_the_articles_without_any_names(spark, monkeypatch):
+    monkeypatch.setattr(markup, "CHROME_WORDS", frozenset())
+    layouts = (NAMED | ANONYMOUS).items()
+    cases = [(f"http://{name}/", *site_page(layout, number)) for name, layout in layouts for number in range(15)]
+    found = fetch(extract_main_text(table(spark, PAGES, [(number, *case[:2]) for number, case in enumerate(cases)])))
+    assert {row["page_id"]: row["text"] for row in found} == {number: case[2] for number, case in enumerate(cases)}
+    assert sum("\n\n".join(alone(html)) == text for _, html, text in cases) < len(cases) / 2
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert fetch(extract_main_text(table(spark, PAGES, []))) == []

@@ -1,17 +1,21 @@
 """The ready-made corpus queries on a realistic sample: against SQL, or else against what they promise."""
 
+import html
+import re
 import zlib
+from collections import Counter
 
 import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from heliofleet.llm import queries, queries_sql
 from heliofleet.llm.__main__ import main
 from heliofleet.llm.subwords import tokenizer_file
-from tests.llm.corpus import fetch
+from tests.llm.corpus import fetch, lowered_words
 from tests.support import assert_same_rows
 
 
@@ -62,11 +66,29 @@ def test_held_out_languages_are_predicted(spark, sample_fleet):
     assert np.mean([row["lang_pred"] == languages[row["doc_id"]] for row in rows]) > 0.98
 
 
-def test_held_out_texts_are_as_likely_as_the_training_texts(spark, sample_fleet):
+def test_held_out_texts_are_as_likely_as_the_others_and_likelier_than_by_subword_counts(spark, sample_fleet):
     rows = fetch(queries.language_model_scores(spark, sample_fleet))
     unseen, overall = (np.median([row["perplexity"] for row in part]) for part in (held_out(rows, 2, 7), rows))
     assert unseen < 1.2 * overall < 80
 
+    tokenizer = SentencePieceProcessor(model_file=tokenizer_file(queries.SCORING_TOKENIZER))
+    texts, counts = column(sample_fleet, "documents", "text"), {True: Counter(), False: Counter()}
+    for row in rows:
+        spelled = tokenizer.encode(lowered_words(texts[row["doc_id"]]))
+        counts[row["held_out"]].update([None, *(one for word in spelled for one in word)])
+    total = counts[False].total() + 0.1 * (len(tokenizer) + 1)
+    by_counts = sum(n * np.log10((counts[False][one] + 0.1) / total) for one, n in counts[True].items())
+    assert sum(row["score"] for row in rows if row["held_out"]) > 0.85 * by_counts
+
+
+def test_main_texts_are_the_blocks_of_the_sample_pages_articles(spark, sample_fleet):
+    expected = {}
+    for page in pq.read_table(f"{sample_fleet}/pages.parquet").to_pylist():
+        blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1])
+        texts = [" ".join(html.unescape(re.sub("<[^>]*>", "", block.replace("<br>", " "))).split()) for block in blocks]
+        expected[page["page_id"]] = "\n\n".join(filter(None, texts))
+    assert {row["page_id"]: row["text"] for row in fetch(queries.main_texts(spark, sample_fleet))} == expected
+
 
 def test_the_shard_listing_accounts_for_every_byte(spark, small_fleet):
     texts, shards = column(small_fleet, "documents", "text"), fetch(queries.shard_listing(spark, small_fleet))
