@@ -10,7 +10,7 @@ from heliofleet.llm.language_model import score_documents
 from heliofleet.llm.manifest import build_manifest
 from heliofleet.llm.mixing import cyclic_weights, plan_mix
 from heliofleet.llm.near_duplicates import find_near_duplicates
-from heliofleet.llm.packing import pack_documents
+from heliofleet.llm.packing import assemble_sequences, pack_documents
 from heliofleet.llm.quality_classifier import train_quality_classifier
 from heliofleet.llm.quality_rules import apply_quality_rules
 from heliofleet.llm.sharding import build_directory, text_bytes, write_shards
@@ -19,7 +19,7 @@ from heliofleet.llm.subwords import tokenizer_file
 from heliofleet.llm.top_k import quantize, top_k
 from heliofleet.llm.words import words_of
 from heliofleet.toolkit.joins import lookup
-from heliofleet.workspace import scratch_folder
+from heliofleet.workspace import materialize, scratch_folder
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 SCORING_TOKENIZER = "piece_bpe_32k.model"
@@ -42,6 +42,11 @@ def piece_digests(documents: DataFrame) -> DataFrame:
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
+def padded_sequences(documents: DataFrame) -> DataFrame:
+    """The same sequences with their ids, ready for a trainer."""
+    return assemble_sequences(pack_documents(documents, tokenizer_file(PACKING_TOKENIZER), capacity=2048, end_id=1))
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents, tokenized and packed into training sequences."""
     return piece_digests(read_table(spark, folder, "documents"))
@@ -73,7 +78,7 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """For every embedding whose id is divisible by 100, the ten others with the highest inner product."""
-    vectors = quantize(read_table(spark, folder, "embeddings"), scale=1024)
+    vectors = materialize(quantize(read_table(spark, folder, "embeddings"), scale=1024), "quantized")
     return top_k(vectors.where("vec_id % 100 = 0"), vectors, k=10)
 
 

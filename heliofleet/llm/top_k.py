@@ -1,32 +1,54 @@
 """Exact top-k search by inner product, with the threshold algorithm (Fagin, Lotem and Naor, 2003).
 
-Candidates are sorted once per dimension. A query reads these lists from the end that its signs favour and scores
-every row that it meets. No unread row can beat the query's product with the values at which the lists stand, so the
-search stops when the k-th best score exceeds that bound. This saves most where a few dimensions or long vectors
-dominate. On dense, evenly spread vectors nearly every row is met, and the result is exact all the same.
+Each block of candidates is sorted once per dimension. A query reads these lists from the end that its signs favour and
+scores every row that it meets. No unread row can beat the query's product with the values at which the lists stand, so
+the search stops when the k-th best score exceeds that bound. That score goes with the query from its first block to
+the others, and blocks that cannot reach it are not visited. This saves most where a few dimensions, directions or long
+vectors dominate. On dense, evenly spread vectors nearly every row is met, and the result is exact all the same.
 """
 
 from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MATCHES = "query_id long, vec_id long, score long"
-QUERIES_PER_PASS = 128
-SMALLEST, LARGEST = -(2**63), 2**63 - 1
+from heliofleet.llm.scores import BestMatches, Sphere, Vectors, any_row, as_integers, other_rows
+from heliofleet.llm.vector_store import VectorStore, usable_vectors, with_open_window
+from heliofleet.workspace import keep_only_result, materialize
 
 
-class Matches(NamedTuple):
-    """Rows of queries and candidates with their scores, and the number of scores that it took to find them."""
+class SortedLists(NamedTuple):
+    """A column for each dimension, with a block's ``rows`` in the order of their values in it."""
 
-    query: np.ndarray
-    candidate: np.ndarray
-    score: np.ndarray
-    n_scored: int
+    rows: np.ndarray
+
+    COLUMNS = "rows binary"
+
+    @classmethod
+    def build(cls, matrix: np.ndarray, sphere: Sphere) -> "SortedLists":
+        """Sort every dimension."""
+        return cls(np.argsort(matrix, axis=0, kind="stable").astype(np.int32))
+
+    def search(self, candidates: Vectors, sphere: Sphere, best: BestMatches) -> None:
+        """The queries go down the lists together, in steps that double, and each leaves when its bound allows."""
+        active, seen, depth = np.arange(len(best.floors)), np.zeros(len(self.rows), bool), 0
+        while len(active) and not seen.all():
+            lowest, highest = np.take_along_axis(candidates.matrix, self.rows[[depth, -1 - depth]], axis=0)
+            weights = best.queries.matrix[active]
+            # An unread row that only equals the k-th best score could still win the tie.
+            bound = as_integers(np.maximum(weights, 0) @ highest + np.minimum(weights, 0) @ lowest)
+            hopeful = best.floors[active].min(axis=1) <= bound
+            active, weights = active[hopeful], weights[hopeful]
+
+            step, depth = depth, max(2 * depth, best.k)
+            met = np.zeros_like(seen)
+            met[self.rows[::-1][step:depth, (weights >= 0).any(axis=0)]] = True
+            met[self.rows[step:depth, (weights < 0).any(axis=0)]] = True
+            best.verify(active, candidates, np.flatnonzero(met & ~seen))
+            best.settle()
+            seen |= met
 
 
 def quantize(embeddings: DataFrame, scale: int = 1024, kept: Sequence[str] = ()) -> DataFrame:
@@ -44,8 +66,8 @@ def top_k(
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: each query's ``k`` candidates with the highest inner product, or all.
 
-    Both tables hold ``vec_id`` and an integer ``vector``. They are dealt into blocks of about ``block_rows``; a task
-    searches one block of candidates for one block of queries, and passes on ``k`` rows per query.
+    Both tables hold ``vec_id`` and an integer ``vector``, and each is read once. The candidates are stored in blocks
+    of at most about ``block_rows``, and a task passes on ``k`` rows for each query that visits its block.
 
     Ties go to the smaller ``vec_id``. Rows without an id or a vector, or with a null component, take no part. A
     shorter vector counts as padded with zeros, and a score beyond 64 bits as the nearest that fits. Repeated rows
@@ -54,96 +76,10 @@ def top_k(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    queries, candidates = _usable(queries), _usable(candidates)
-    n_query_blocks, n_candidate_blocks = (rows.count() // block_rows + 1 for rows in (queries, candidates))
-
-    def in_blocks(rows: DataFrame, own: str, n_own: int, other: str, n_other: int):
-        placed = rows.withColumn(own, F.pmod(F.hash("vec_id"), F.lit(n_own)))
-        copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
-        return copied.groupBy("query_block", "candidate_block")
-
-    def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        if not (asking.num_rows and offered.num_rows):
-            return pa.table(dict.fromkeys(("query_id", "vec_id", "score"), pa.array([], pa.int64())))
-        offered = offered.sort_by("vec_id")
-        query_ids, ids = asking["vec_id"].to_numpy(), offered["vec_id"].to_numpy()
-        found = threshold_search(*_matrices(asking["vector"], offered["vector"]), k + skip_own_id)
-        return pa.table({"query_id": query_ids[found.query], "vec_id": ids[found.candidate], "score": found.score})
-
-    asked = in_blocks(queries, "query_block", n_query_blocks, "candidate_block", n_candidate_blocks)
-    stored = in_blocks(candidates, "candidate_block", n_candidate_blocks, "query_block", n_query_blocks)
-    matches = asked.cogroup(stored).applyInArrow(search, MATCHES)
-    if skip_own_id:
-        matches = matches.where("query_id != vec_id")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
-
-
-def threshold_search(queries: np.ndarray, candidates: np.ndarray, k: int) -> Matches:
-    """The ``k`` best candidates of each query, with ties to the earlier row."""
-    lists = np.argsort(candidates, axis=0, kind="stable")
-    values = np.take_along_axis(candidates, lists, axis=0)
-    firsts = range(0, len(queries), QUERIES_PER_PASS)
-    passes = [_walk_lists(queries[first : first + QUERIES_PER_PASS], candidates, lists, values, k) for first in firsts]
-    return Matches(
-        np.concatenate([found.query + first for first, found in zip(firsts, passes)]),
-        np.concatenate([found.candidate for found in passes]),
-        np.concatenate([found.score for found in passes]),
-        sum(found.n_scored for found in passes),
-    )
-
-
-def _walk_lists(queries: np.ndarray, candidates: np.ndarray, lists: np.ndarray, values: np.ndarray, k: int) -> Matches:
-    """Several queries go down the lists together, in steps that double, and each leaves when its bound allows."""
-    query, candidate, score = np.empty((3, 0), np.int64)
-    active, kth_best = np.arange(len(queries)), np.full(len(queries), SMALLEST)
-    seen, n_scored = np.zeros(len(candidates), bool), 0
-    depth = 0
-    while len(active) and not seen.all():
-        step, depth = depth, min(max(2 * depth, k), len(candidates))
-        weights = queries[active]
-        met = np.zeros_like(seen)
-        met[lists[::-1][step:depth, (weights >= 0).any(axis=0)]] = True
-        met[lists[step:depth, (weights < 0).any(axis=0)]] = True
-        new = np.flatnonzero(met & ~seen)
-        seen |= met
-
-        scores = _as_integers(weights @ candidates[new].T)
-        n_scored += scores.size
-        entry = kth_best[active]
-        if len(new) > k:
-            entry = np.maximum(entry, np.partition(scores, -k, axis=1)[:, -k])
-        row, column = np.nonzero(scores >= entry[:, None])
-        query, candidate = np.append(query, active[row]), np.append(candidate, new[column])
-        score = np.append(score, scores[row, column])
-        order = np.lexsort((candidate, ~score, query))
-        ranks = np.arange(len(order)) - np.searchsorted(query[order], query[order])
-        last = order[ranks == k - 1]
-        kth_best[query[last]] = score[last]
-        query, candidate, score = (part[order[ranks < k]] for part in (query, candidate, score))
-
-        # An unread row that only equals the bound could still win the tie.
-        bound = _as_integers(np.maximum(weights, 0) @ values[-depth] + np.minimum(weights, 0) @ values[depth - 1])
-        active = active[kth_best[active] <= bound]
-    return Matches(query, candidate, score, n_scored)
-
-
-def _usable(rows: DataFrame) -> DataFrame:
-    vectors = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    complete = vectors.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
-    return complete.groupBy("vec_id").agg(F.min("vector").alias("vector"))
-
-
-def _matrices(*columns: pa.ChunkedArray) -> list[np.ndarray]:
-    """Matrices of one width: of doubles while no sum of products can round, else of Python's exact integers."""
-    lengths = [pc.list_value_length(column).to_numpy() for column in columns]
-    width = max(1, *(int(length.max()) for length in lengths))
-    matrices = [np.zeros((len(column), width), np.int64) for column in columns]
-    for matrix, length, column in zip(matrices, lengths, columns):
-        matrix[np.arange(width) < length[:, None]] = pc.list_flatten(column).to_numpy()
-    largest = max(np.abs(matrix.astype(float)).max() for matrix in matrices)
-    return [matrix.astype(float if largest**2 * width < 2**53 else object) for matrix in matrices]
-
-
-def _as_integers(products: np.ndarray) -> np.ndarray:
-    return (np.clip(products, SMALLEST, LARGEST) if products.dtype == object else products).astype(np.int64)
+
+    def search() -> DataFrame:
+        asking, offered = (usable_vectors(rows.withColumn("label", F.lit(0))) for rows in (queries, candidates))
+        store = VectorStore.build(materialize(offered, "vectors"), SortedLists, block_rows)
+        return store.search(with_open_window(asking), k, other_rows if skip_own_id else any_row).drop("window")
+
+    return keep_only_result(queries.sparkSession, search, "top-k")

@@ -1,17 +1,29 @@
 """The threshold algorithm finds what scoring every row finds."""
 
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from heliofleet.llm.top_k import quantize, threshold_search, top_k
+from heliofleet.llm.scores import LARGEST, SMALLEST, BestMatches, Sphere, Vectors, any_row
+from heliofleet.llm.top_k import SortedLists, quantize, top_k
+from heliofleet.llm.vector_store import VectorStore
 from tests.llm.corpus import fetch, with_clashes
 from tests.support import table
 
 VECTORS = "vec_id bigint, vector array<bigint>"
 
 
+def threshold_search(queries: np.ndarray, candidates: np.ndarray, k: int) -> SimpleNamespace:
+    asking, offered = (Vectors(np.arange(len(rows)), np.zeros(len(rows)), rows) for rows in (queries, candidates))
+    best = BestMatches(asking, *(np.full((len(queries), 1), end) for end in (SMALLEST, LARGEST)), k, any_row)
+    SortedLists.build(candidates, Sphere(0)).search(offered, Sphere(0), best)
+    *_, ids, scores = best.settle()
+    return SimpleNamespace(candidate=ids, score=scores, n_scored=best.n_scored)
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.integers(0, 2**32), st.integers(1, 80), st.integers(1, 4), st.integers(1, 6))
 def test_the_search_equals_brute_force_among_many_ties(seed, n_candidates, width, k):
@@ -46,6 +58,24 @@ def test_blocks_and_odd_rows_give_the_brute_force_ranking(spark, block_rows):
     assert sorted(tuple(row.values()) for row in found) == expected
 
 
+def test_most_blocks_of_clustered_vectors_are_never_visited(spark, monkeypatch):
+    random, visit, n_visits, n_blocks = np.random.default_rng(2), VectorStore._visit, [], []
+
+    def counted(store, routed, *search):
+        n_blocks.append(store.cells.n_blocks.sum())
+        n_visits.extend(store.cells.n_blocks[row["cells"]].sum() for row in fetch(routed))
+        return visit(store, routed, *search)
+
+    monkeypatch.setattr(VectorStore, "_visit", counted)
+    matrix = np.round(random.normal(0, 100, (20, 16))[np.arange(3000) % 20] + random.normal(0, 4, (3000, 16)))
+    given = table(spark, VECTORS, enumerate(matrix.astype(int).tolist()))
+    found = fetch(top_k(given.where("vec_id < 60"), given, k=3, skip_own_id=False, block_rows=100))
+    expected = np.argsort(-matrix[:60] @ matrix.T, kind="stable")[:, :3]
+    assert len(found) == expected.size
+    assert all(expected[row["query_id"], row["rank"] - 1] == row["vec_id"] for row in found)
+    assert sum(n_visits) < 0.15 * 60 * n_blocks[0]
+
+
 def test_quantizing_rounds_down_and_leaves_out_broken_vectors(spark):
     rows = enumerate([[0.5, -0.0001], None, [1.0, None], [float("nan")], [float("-inf")]])
     found = quantize(table(spark, "vec_id bigint, embedding array<float>", rows))
