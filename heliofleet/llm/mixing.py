@@ -3,27 +3,25 @@
 A source is taken whole as often as that fits into its target. The rest comes from its documents with the lowest
 hashes. The threshold is found without sorting: words are summed by source and hash bucket, and only the bucket in
 which the budget runs out is cut into finer ones. All budgets use the same hashes, so their thresholds nest: a
-smaller mix is part of every larger one.
+smaller mix is part of every larger one. What is known of the sources stays in tables, so they may be any number.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from fractions import Fraction
+from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heliofleet.llm.words import words_of
+from heliofleet.toolkit.joins import attach, lookup
+from heliofleet.toolkit.ordering import with_positions
 from heliofleet.workspace import materialize
 
-Source = str | None
-Weights = Mapping[Source, float]
+Weights = Mapping[str | None, float]
 
 HASH_BITS = 60
 BUCKET_BITS = 10
-# Weights are settings, so their sources are few. This bounds all that is fetched and broadcast.
-MAX_SOURCES = 100_000
 
 
 @dataclass(frozen=True)
@@ -41,30 +39,31 @@ class Mix:
     def report(self) -> DataFrame:
         """``doc_id, source, size, source_size, target, copies, taken`` for every row, taken or not."""
         rows = _with_source_settings(self.sizes, self.quotas)
-        copies = _copies(F.col("hash"), F.col("passes"), F.col("threshold"))
-        taken = (copies * F.col("size")).alias("taken")
-        return rows.select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"), taken)
+        taken = (_copies() * F.col("size")).alias("taken")
+        return rows.select("doc_id", "source", "size", "source_size", "target", _copies().alias("copies"), taken)
 
     def apply(self, documents: DataFrame) -> DataFrame:
-        """The mixed corpus: every row as often as it is taken, with its columns unchanged. Nothing is shuffled."""
-        quotas = self.quotas
-        rows = documents.join(F.broadcast(quotas), documents["source"].eqNullSafe(quotas["source"]))
-        copies = _copies(_hash(documents["doc_id"], self.seed), quotas["passes"], quotas["threshold"])
-        return rows.select(F.inline(F.array_repeat(F.struct(documents["*"]), copies.cast("int"))))
+        """The mixed corpus: every row as often as it is taken, with its columns unchanged.
+
+        Nothing is shuffled unless the sources are too many to broadcast.
+        """
+        rows = documents.select(F.struct("*").alias("row"), "source", _hash(self.seed))
+        settled = _with_source_settings(rows, self.quotas.select("source", "passes", "threshold"))
+        return settled.select(F.inline(F.array_repeat("row", _copies().cast("int"))))
 
 
 def plan_mix(
     documents: DataFrame,
-    weights: Weights | Callable[[list[Source]], Weights],
+    weights: Weights | Callable[[DataFrame], DataFrame],
     budget: float = 1.0,
     max_repeats: int = 3,
     seed: int = 0,
 ) -> Mix:
     """Share ``budget`` times all words of ``doc_id, source, text`` among the sources, by their weights.
 
-    ``weights`` is a mapping, in which a missing source weighs 0, or a function that makes one from the sources that
-    occur. No target exceeds ``max_repeats`` times its source; the excess is shared again among the others.
-    Documents are taken whole, so each source comes within half a document of its target.
+    ``weights`` is a mapping, in which a missing source weighs 0, or a function that adds a ``weight`` to the table of
+    each ``source`` and its ``source_size``. No target exceeds ``max_repeats`` times its source; the excess is shared
+    again among the others. Documents are taken whole, so each source comes within half a document of its target.
 
     A null source is a source of its own, and a null or empty text has size 0. Rows with the same ``doc_id``, null
     included, have the same hash and are taken or left together. Other columns are ignored, and an empty table
@@ -73,83 +72,84 @@ def plan_mix(
     if budget < 0 or max_repeats < 0:
         raise ValueError("budget and max_repeats must not be negative")
     size = F.size(words_of(F.col("text"))).cast("long").alias("size")
-    sizes = materialize(documents.select("doc_id", "source", size, _hash(F.col("doc_id"), seed).alias("hash")), "sizes")
-    totals = dict(sizes.groupBy("source").agg(F.sum("size")).take(MAX_SOURCES + 1))
-    if len(totals) > MAX_SOURCES:
-        raise ValueError(f"More than {MAX_SOURCES} sources; group them into the domains that are to be weighted.")
-    chosen = weights(list(totals)) if callable(weights) else weights
-    targets = share_budget(totals, chosen, Fraction(budget) * sum(totals.values()), max_repeats)
-    rests = {source: targets[source] % total for source, total in totals.items() if total}
-    thresholds = _find_thresholds(sizes, {source: float(rest) for source, rest in rests.items() if rest})
-    quotas = {
-        "source": pa.array(totals, pa.string()),
-        "source_size": pa.array(totals.values(), pa.int64()),
-        "target": pa.array([float(targets[source]) for source in totals], pa.float64()),
-        "passes": pa.array([targets[source] // max(total, 1) for source, total in totals.items()], pa.int64()),
-        "threshold": pa.array([thresholds.get(source, 0) for source in totals], pa.int64()),
-    }
-    return Mix(sizes, documents.sparkSession.createDataFrame(pa.table(quotas)), seed)
-
-
-def cyclic_weights(sources: list[Source], cycle: tuple[float, ...] = (1, 2, 3)) -> Weights:
+    sizes = materialize(documents.select("doc_id", "source", size, _hash(seed)), "sizes")
+    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    weighed = materialize(weights(totals) if callable(weights) else _with_listed_weights(totals, weights), "sources")
+    targets = share_budget(weighed, budget, max_repeats)
+    targets = targets.withColumn("passes", F.expr("floor(target / greatest(source_size, 1))"))
+    needs = targets.selectExpr("source", "0L AS prefix", "target - passes * source_size AS need").where("need > 0")
+    thresholds = _find_thresholds(sizes, needs).select(_source_key(), "threshold")
+    quotas = attach(targets.select("*", _source_key()), thresholds, ["_source"], "left").fillna(0, "threshold")
+    return Mix(sizes, materialize(quotas.drop("_source", "weight"), "quotas"), seed)
+
+
+def cyclic_weights(sources: DataFrame, cycle: Sequence[float] = (1, 2, 3)) -> DataFrame:
     """The weights of ``cycle`` in turn, to the sources in the order of their code points with null last."""
-    ordered = sorted(sources, key=lambda source: (source is None, source))
-    return {source: cycle[place % len(cycle)] for place, source in enumerate(ordered)}
+    marked = sources.selectExpr("*", "0 AS _all", "source IS NULL AS _last")
+    numbered = with_positions(marked, "_all", ["_last", "source"])
+    weight = F.get(F.lit([float(one) for one in cycle]), (F.col("position") % len(cycle)).cast("int"))
+    return numbered.select(*sources.columns, weight.alias("weight"))
 
 
-def share_budget(
-    sizes: Mapping[Source, int], weights: Weights, budget: Fraction, max_repeats: int
-) -> dict[Source, Fraction]:
-    """Each source's target. Those that reach their limit soonest are settled first, and the others share the rest."""
-    if any(weight < 0 for weight in weights.values()):
+def share_budget(sources: DataFrame, budget: float, max_repeats: int) -> DataFrame:
+    """Add each ``target`` to ``source_size, weight``. Each pass settles more sources at their limit."""
+    n_words, least_weight = sources.agg(F.sum("source_size"), F.min("weight")).first()
+    if (least_weight or 0) < 0:
         raise ValueError("weights must not be negative")
-    wanted = {source: Fraction(weights[source]) for source in sizes if weights.get(source)}
-    targets = dict.fromkeys(sizes, Fraction(0))
-    weight_left = sum(wanted.values())
-    for source in sorted(wanted, key=lambda source: sizes[source] / wanted[source]):
-        targets[source] = min(budget * wanted[source] / weight_left, Fraction(max_repeats * sizes[source]))
-        budget -= targets[source]
-        weight_left -= wanted[source]
-    return targets
+    limit, weight = max_repeats * F.col("source_size"), F.coalesce("weight", F.lit(0.0))
+    share, n_settled = F.lit(0.0), -1
+    while True:
+        settled = share >= limit
+        figures = [F.count_if(settled), F.sum(F.when(settled, limit)), F.sum(F.when(~settled, weight))]
+        count, taken, weight_left = sources.agg(*figures).first()
+        if count <= n_settled or not weight_left:
+            return sources.withColumn("target", F.least(share, limit))
+        share, n_settled = weight * float(budget * n_words - (taken or 0)) / weight_left, count
+
+
+def _with_listed_weights(sources: DataFrame, weights: Weights) -> DataFrame:
+    rows = [(source, float(weight)) for source, weight in weights.items()]
+    listed = sources.sparkSession.createDataFrame(rows, "source string, weight double").select(_source_key(), "weight")
+    return lookup(sources.select("*", _source_key()), listed, ["_source"], spread=None).drop("_source")
 
 
-def _find_thresholds(sizes: DataFrame, needs: Mapping[Source, float]) -> dict[Source, int]:
+def _find_thresholds(sizes: DataFrame, searches: DataFrame) -> DataFrame:
     """Per source, the hash below which its documents come nearest to the words needed, which are fewer than all."""
-    thresholds: dict[Source, int] = {}
-    searches = [{"source": source, "prefix": 0, "need": need} for source, need in needs.items()]
+    found = []
     for shift in range(HASH_BITS - BUCKET_BITS, -1, -BUCKET_BITS):
-        if not searches:
+        boundaries = materialize(_boundary_buckets(sizes, searches, shift), "boundaries")
+        found.append(boundaries.where("lowest = highest"))
+        if (searches := boundaries.where("lowest < highest").select("source", "prefix", "need")).isEmpty():
             break
-        boundaries, searches = _boundary_buckets(sizes, searches, shift).collect(), []
-        for source, bucket, need, words, lowest, highest in boundaries:
-            if lowest == highest:
-                thresholds[source] = lowest + (2 * need >= words)
-            else:
-                searches.append({"source": source, "prefix": bucket, "need": need})
-    return thresholds
+    return reduce(DataFrame.union, found).selectExpr("source", "lowest + int(2 * need >= words) AS threshold")
 
 
-def _boundary_buckets(sizes: DataFrame, searches: list[dict], shift: int) -> DataFrame:
+def _boundary_buckets(sizes: DataFrame, searches: DataFrame, shift: int) -> DataFrame:
     """Cut each source's range of hashes into buckets, and pick the one in which its need is met."""
-    schema = pa.schema({"source": pa.string(), "prefix": pa.int64(), "need": pa.float64()})
-    rows = _with_source_settings(sizes, sizes.sparkSession.createDataFrame(pa.Table.from_pylist(searches, schema)))
     histogram = (
-        rows.where(F.shiftright("hash", shift + BUCKET_BITS) == F.col("prefix"))
-        .groupBy("source", "need", F.shiftright("hash", shift).alias("bucket"))
+        _with_source_settings(sizes, searches)
+        .where(F.shiftright("hash", shift + BUCKET_BITS) == F.col("prefix"))
+        .groupBy("source", "need", F.shiftright("hash", shift).alias("prefix"))
         .agg(F.sum("size").alias("words"), F.min("hash").alias("lowest"), F.max("hash").alias("highest"))
     )
-    words_below = F.sum("words").over(Window.partitionBy("source").orderBy("bucket")) - F.col("words")
+    words_below = F.sum("words").over(Window.partitionBy("source").orderBy("prefix")) - F.col("words")
     need = (F.col("need") - words_below).alias("need")
-    return histogram.select("source", "bucket", need, "words", "lowest", "highest").where("0 < need AND need <= words")
+    return histogram.select("source", "prefix", need, "words", "lowest", "highest").where("0 < need AND need <= words")
 
 
 def _with_source_settings(rows: DataFrame, settings: DataFrame) -> DataFrame:
-    return rows.join(F.broadcast(settings), rows["source"].eqNullSafe(settings["source"])).drop(settings["source"])
+    keyed = settings.select("*", _source_key()).drop("source")
+    return lookup(rows.select("*", _source_key()), keyed, ["_source"], "inner", spread="hash")
+
+
+def _source_key() -> Column:
+    """A key under which the null source equals itself."""
+    return F.array("source").alias("_source")
 
 
-def _hash(doc_id: Column, seed: int) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), doc_id), 64 - HASH_BITS)
+def _hash(seed: int) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 64 - HASH_BITS).alias("hash")
 
 
-def _copies(hash_value: Column, passes: Column, threshold: Column) -> Column:
-    return passes + (hash_value < threshold).cast("long")
+def _copies() -> Column:
+    return F.col("passes") + (F.col("hash") < F.col("threshold")).cast("long")

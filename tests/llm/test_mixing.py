@@ -1,7 +1,6 @@
 """Histograms find the same thresholds as sorting every source would."""
 
 from collections import Counter
-from fractions import Fraction
 from itertools import accumulate, groupby
 
 import pytest
@@ -9,8 +8,9 @@ from pytest import approx
 
 from heliofleet.llm import mixing
 from heliofleet.llm.mixing import cyclic_weights, plan_mix, share_budget
+from heliofleet.toolkit import joins
 from tests.llm.corpus import ODD_TEXTS, documents, fetch, words
-from tests.support import physical_plan
+from tests.support import physical_plan, table
 
 SOURCES = ["hot"] * 12 + ["b", "B", None, "hot", "é"]
 ROWS = [
@@ -23,13 +23,27 @@ ROWS = [
 ]
 
 
-def test_the_excess_over_a_limit_is_shared_again_until_none_is_left():
-    sizes = {"a": 1, "b": 10, "c": 89, "d": 0}
-    assert share_budget(sizes, {"a": 2, "b": 1, "c": 1, "d": 5}, Fraction(100), 3) == {"a": 3, "b": 30, "c": 67, "d": 0}
-    assert share_budget(sizes, {"b": 1}, Fraction(100), 3) == {"a": 0, "b": 30, "c": 0, "d": 0}
-    assert cyclic_weights(["é", None, "b", "B", "\U0001f600", "～"]) == dict(
-        zip(["B", "b", "é", "～", "\U0001f600", None], [1, 2, 3, 1, 2, 3])
-    )
+def by_source(rows, name: str) -> dict:
+    return {row["source"]: row[name] for row in fetch(rows)}
+
+
+def test_the_excess_over_a_limit_is_shared_again_until_none_is_left(spark):
+    def targets(*weights: float | None) -> dict:
+        sources = table(spark, "source string, source_size long, weight double", zip("abcd", [1, 10, 89, 0], weights))
+        return by_source(share_budget(sources, 1.0, 3), "target")
+
+    assert targets(2, 1, 1, 5) == {"a": 3, "b": 30, "c": 67, "d": 0}
+    assert targets(None, 1, 0, None) == {"a": 0, "b": 30, "c": 0, "d": 0}
+    in_order = ["B", "b", "é", "～", "\U0001f600", None]
+    weighed = cyclic_weights(table(spark, "source string", zip(in_order[::-1])))
+    assert by_source(weighed, "weight") == dict(zip(in_order, [1, 2, 3, 1, 2, 3]))
+
+
+def test_sources_may_be_too_many_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    given = spark.range(200_004).selectExpr("id AS doc_id", "'word' AS text", "lpad(id DIV 2, 6, '0') AS source")
+    taken = plan_mix(given, cyclic_weights).apply(given).groupBy("source").count()
+    assert taken.where("count = source % 3 + 1").count() == 100_002
 
 
 @pytest.mark.parametrize("bucket_bits", [4, 10])
