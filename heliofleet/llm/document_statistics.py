@@ -10,8 +10,7 @@ from heliofleet.llm.arrays import mix, owners, sums
 from heliofleet.llm.quality_rules import STOP_WORDS
 from heliofleet.llm.words import Words, chunks, code_points, text_or_empty
 
-# Sizes come as logarithms, and level off where more says nothing more, so that no good text is far from all others.
-SIZES = {"words": 1000, "word_length": 100, "line_words": 200}
+SIZES = ("words", "word_length", "line_words")
 SHARES = (
     "capitals",
     "digits",
@@ -31,7 +30,8 @@ PUNCTUATION = ".,;:'\"()-?’“”«»"
 def document_statistics(text: str = "text") -> Column:
     """The array of a text's ``STATISTICS``; all 0 for a null or empty one.
 
-    Shares come as square roots, which spreads out the small values at which prose and junk begin to differ.
+    Sizes come as logarithms. Shares come as square roots, which spreads out the small values at which prose and
+    junk begin to differ.
     """
 
     def measure_all(texts: pa.Array) -> pa.Array:
@@ -54,7 +54,7 @@ def measure(texts: pa.Array) -> np.ndarray:
         *[totals[name] / n_words for name in SHARES[4:-1]],
         (n_lines - n_distinct_lines) / np.maximum(n_lines, 1),
     ]
-    return np.column_stack([*np.log1p(list(map(np.minimum, sizes, SIZES.values()))), *np.sqrt(shares)])
+    return np.column_stack([*np.log1p(sizes), *np.sqrt(shares)])
 
 
 def _word_traits(words: Words) -> dict[str, np.ndarray]:

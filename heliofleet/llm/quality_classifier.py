@@ -78,7 +78,8 @@ def train_quality_classifier(
     """Fit on every row of ``doc_id, text`` that has a ``quality`` of 0 or 1 in ``labels``.
 
     Null ids and labels teach nothing, several labels for one id count as their mean, and repeated documents count
-    each time. Other columns are ignored. If all labels agree every text gets that value, and without any it gets 0.5.
+    each time. Other columns are ignored. If all labels agree every text gets that value, and without any, as in an
+    empty table, it gets 0.5. Texts with equal statistics tie, and a very long one is measured whole.
     """
     bound_arrow_batches(documents.sparkSession)
     known = labels.where(F.col("quality").isNotNull()).groupBy("doc_id").agg(F.avg("quality").alias("label"))

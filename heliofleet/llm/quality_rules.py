@@ -53,6 +53,7 @@ def apply_quality_rules(
     ``n_dup_lines`` (equal to an earlier one), ``n_bullet_lines``, ``n_ellipsis_lines`` and ``n_repeat_words`` (words
     in a window of five that occurs more than once). A rule may name any of them, or of the ratios that follow
     them. ``failed_rules`` lists the measures that are out of bounds, and a document is ``kept`` if there is none.
+    A long text in a language that the ``stop_words`` do not cover fails ``stop_word_ratio``, so pass those of yours.
 
     A null or empty text has counts of 0, and a ratio of nothing is 0. A value on a bound passes. Repeated rows and
     rows without a ``doc_id`` are judged like any other; other columns are ignored; an empty table gives no rows.

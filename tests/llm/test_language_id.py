@@ -1,5 +1,6 @@
 """Languages and spans are found in texts that the model has not seen. The three languages are made up."""
 
+from collections import Counter
 from itertools import pairwise, product
 
 import numpy as np
@@ -50,6 +51,31 @@ def test_viterbi_reaches_the_best_of_all_labellings(lengths, seed, penalty):
         assert totals[0] == max(totals)
 
 
+def test_scores_equal_naive_bayes_on_counted_ngrams_with_the_best_of_all_labellings(spark):
+    def grams(word: str) -> list[str]:
+        found = [f" {word} "[at : at + order] for order in range(1, 6) for at in range(len(word) + 3 - order)]
+        return [gram for gram in found if gram != " "]
+
+    training = {"x": "kari kamo rimo ten", "y": "kalo lori tenlo"}
+    counts = [Counter(gram for word in text.split() for gram in grams(word)) for text in training.values()]
+
+    def log_odds(word: str) -> np.ndarray:
+        shares = np.array([[own[gram] / own.total() for own in counts] for gram in grams(word)])
+        shares = shares[shares.any(axis=1)]
+        return np.log(0.01 + 0.99 * shares / shares.mean(axis=1, keepdims=True)).sum(axis=0) / 5
+
+    texts = ["ka", "ten ri", "kamo rimo lori kalo ka", "lo kari te"]
+    trained = train_language_identifier(documents(spark, [(0, text, lang) for lang, text in training.items()]), 2.0)
+    for text, found in zip(texts, identify(spark, trained, texts)):
+        scores, letters = np.array([log_odds(word) for word in text.split()]), np.zeros(2)
+        paths = np.array(list(product(range(2), repeat=len(scores))))
+        best = max(paths, key=lambda path: scores[range(len(path)), path].sum() - 2 * np.count_nonzero(np.diff(path)))
+        for span in np.split(np.arange(len(best)), np.flatnonzero(np.diff(best)) + 1):
+            odds = np.exp(scores[span].sum(axis=0))
+            letters += odds / odds.sum() * sum(len(text.split()[word]) for word in span)
+        assert (found["lang"], found["score"]) == ("xy"[letters.argmax()], approx(letters.max() / letters.sum(), 1e-5))
+
+
 def test_unseen_texts_get_their_language(spark, identifier):
     cases = [(language, text_in(language, seed, 6 + seed % 50)) for language in LANGUAGES for seed in range(100, 150)]
     found = identify(spark, identifier, [text.upper() if len(text) % 2 else text for _, text in cases])

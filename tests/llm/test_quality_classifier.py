@@ -63,6 +63,26 @@ def test_partitions_add_up_to_the_direct_fit_and_unseen_documents_are_classified
     assert kept.columns == given.columns and kept.count() == sum(row["p"] >= 0.5 for row in scored)
 
 
+def test_the_scores_equal_refitting_without_each_example_and_pooling_by_brute_force(spark):
+    texts, labels = [sample(doc_id) for doc_id in range(40)], np.arange(40) % 4 * (np.arange(40) % 7) > 0
+    given = documents(spark, enumerate(texts))
+    classifier = train_quality_classifier(given, table(spark, LABELS, enumerate(labels.astype(int))), 32, ridge=1)
+    features = classifier.features(pa.array(measure(pa.array(texts)).tolist()))
+
+    def fit(rows: np.ndarray) -> np.ndarray:
+        targets = np.append(labels[rows] - labels.mean(), np.zeros(32))
+        return np.linalg.lstsq(np.vstack([features[rows], np.eye(32)]), targets)[0]
+
+    left_out = np.array([features[row] @ fit(np.arange(40) != row) for row in range(40)])
+    bins = np.floor((left_out + 1) * 200)
+    pools = [bins == one for one in np.unique(bins)]
+    while falls := [at for at in range(len(pools) - 1) if labels[pools[at]].mean() > labels[pools[at + 1]].mean()]:
+        pools[falls[0]] |= pools.pop(falls[0] + 1)
+    curve = np.transpose([(left_out[pool].mean(), labels[pool].mean()) for pool in pools])
+    found = [row["p"] for row in fetch(given.select(classifier.score().alias("p")))]
+    assert found == approx(np.interp(features @ fit(np.arange(40)), *curve), abs=1e-6)
+
+
 @pytest.mark.parametrize(("labels", "expected"), [([], 0.5), ([(1, 1)], 1), ([(1, 0), (2, 0)], 0)])
 def test_without_contrasting_labels_every_text_scores_the_same(spark, labels, expected):
     given = documents(spark, enumerate(ODD_TEXTS))
