@@ -67,15 +67,27 @@ def find_near_duplicates(
 
 
 def drop_near_duplicates(documents: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
-    """One row of each group, with its columns unchanged. Rows without a ``doc_id`` or without words all stay."""
+    """One row of each group, with its columns unchanged. Rows without a ``doc_id`` or without words all stay.
+
+    Of several rows under one id, one stays that has the text which stood for them in the grouping.
+    """
     groups = find_near_duplicates(documents, threshold, shingle_words)
 
     def rows_of(condition: str, how: str) -> DataFrame:
         chosen = lookup(documents, groups.where(condition).select("doc_id"), ["doc_id"], how, spread=None)
         return chosen.select(documents["*"])
 
-    repeated = rows_of("kept AND n_rows > 1", "left_semi").dropDuplicates(["doc_id"])
-    return rows_of("NOT kept OR n_rows > 1", "left_anti").union(repeated)
+    def fingerprints(texts: pa.Array) -> pa.Array:
+        return pa.array(_fingerprints(*shingle_sets(texts, shingle_words)), pa.binary())
+
+    rank = F.struct(F.arrow_udf(fingerprints, "binary")(text_or_empty()), F.to_json(F.struct("*"))).alias("rank")
+    repeated = rows_of("kept AND n_rows > 1", "left_semi").select("doc_id", rank, F.struct("*").alias("row"))
+    chosen = repeated.groupBy("doc_id").agg(F.min_by("row", "rank").alias("row")).select("row.*")
+    return rows_of("NOT kept OR n_rows > 1", "left_anti").union(chosen)
+
+
+def _fingerprints(shingles: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+    return [xxhash.xxh3_128_digest(one) for one in np.split(shingles, offsets[1:-1])]
 
 
 def _sketches(texts: DataFrame, schema: str, shingle_words: int, rows_per_band: int) -> DataFrame:
@@ -89,7 +101,7 @@ def _sketches(texts: DataFrame, schema: str, shingle_words: int, rows_per_band:
             bands = band_keys(registers, rows_per_band)
             columns = {
                 "doc_id": chunk["doc_id"],
-                "fingerprint": [xxhash.xxh3_128_digest(one) for one in np.split(shingles, offsets[1:-1])],
+                "fingerprint": _fingerprints(shingles, offsets),
                 "n_shingles": np.diff(offsets),
                 "bands": pa.ListArray.from_arrays(np.arange(0, bands.size + 1, bands.shape[1]), bands.ravel()),
                 "registers": pack(registers),

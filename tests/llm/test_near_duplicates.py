@@ -120,5 +120,12 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert Counter(row["doc_id"] for row in fetch(kept)) == Counter([2, 7, 8, 9, None])
 
 
+@pytest.mark.parametrize("order", [1, -1])
+def test_an_id_with_two_texts_keeps_the_one_that_was_grouped(spark, order):
+    one, other = prose(1, 30), prose(2, 30)
+    given = documents(spark, [*[(1, one), (1, other)][::order], (2, one), (3, other)]).coalesce(1)
+    assert sorted(row["text"] for row in fetch(drop_near_duplicates(given))) == sorted([one, other])
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert fetch(find_near_duplicates(documents(spark, []))) == []
