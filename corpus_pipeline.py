@@ -2,9 +2,15 @@
 
 Each stage takes a session, the documents that the one before kept, and the folder of the corpus's tables. Its result
 is written as Parquet and read again, so that no lineage spans two stages. All but the last return the columns that
-they were given. An empty table passes through every stage as an empty table.
+they were given. An empty table passes through every stage as an empty table, and every stage reads whole texts,
+however long. No stage depends on the order of its rows.
+
+``python corpus_pipeline.py <folder> <output>`` writes the padded sequences for a trainer.
 """
 
+import argparse
+import logging
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,16 +19,30 @@ from heliofleet.llm.language_id import keep_languages, train_language_identifier
 from heliofleet.llm.mixing import cyclic_weights, plan_mix
 from heliofleet.llm.near_duplicates import drop_near_duplicates
 from heliofleet.llm.quality_classifier import keep_good, train_quality_classifier
-from heliofleet.llm.queries import piece_digests, read_table
-from heliofleet.workspace import keep_only_result
+from heliofleet.llm.queries import padded_sequences, piece_digests, read_table
+from heliofleet.session import build_session
+from heliofleet.workspace import keep_only_result, scratch_scope
+
+log = logging.getLogger(__name__)
+
+# The session's setting that lists the wanted languages, with commas.
+LANGUAGES = "spark.heliofleet.languages"
 
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that read as one of the corpus's languages, whether or not their own ``lang`` is null.
+    """Keep the documents that read as one of the wanted ``LANGUAGES``, by default as any of the corpus's.
 
-    Texts that are null or have no letter go, and so do those of which no language has half.
+    Their own ``lang`` may be null. Texts that are null or have no letter go, and so do those of which no wanted
+    language has half; exactly half is enough. Without any ``lang`` to learn from, all stay, with a warning.
     """
-    return keep_languages(docs, train_language_identifier(docs))
+    identifier = train_language_identifier(docs)
+    if not identifier.languages:
+        log.warning("No document has a language to learn from, so none is rejected for its language")
+        return docs
+    wanted = spark.conf.get(LANGUAGES, "").replace(",", " ").split()
+    if unknown := sorted(set(wanted) - set(identifier.languages)):
+        raise ValueError(f"No document is labelled with these languages: {', '.join(unknown)}")
+    return keep_languages(docs, identifier, wanted or None)
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,11 +79,32 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table of a folder."""
+    return keep_only_result(spark, partial(_apply, STAGES, spark, sf_dir), "pipeline")
+
+
+def write_sequences(spark: SparkSession, sf_dir: str, output: str) -> None:
+    """As ``run``, but write the packed sequences themselves, with their ids, as a new Parquet table."""
+    with scratch_scope(spark):
+        padded_sequences(_apply(STAGES[:-1], spark, sf_dir)).write.parquet(output)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Filter, deduplicate and mix a corpus, and write it as padded training sequences."""
+    parser = argparse.ArgumentParser("corpus_pipeline", description=main.__doc__)
+    parser.add_argument("folder", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    parser.add_argument("--languages", nargs="+", help="the languages to keep; by default all of the corpus's")
+    args = parser.parse_args(argv)
+    spark = build_session(settings={LANGUAGES: ",".join(args.languages)} if args.languages else None)
+    write_sequences(spark, args.folder, args.output)
+
+
+def _apply(stages: list, spark: SparkSession, sf_dir: str) -> DataFrame:
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in stages:
+        docs = keep_only_result(spark, partial(stage, spark, docs, sf_dir), name)
+    return docs
 
-    def all_stages() -> DataFrame:
-        docs = read_table(spark, sf_dir, "documents")
-        for name, stage in STAGES:
-            docs = keep_only_result(spark, partial(stage, spark, docs, sf_dir), name)
-        return docs
 
-    return keep_only_result(spark, all_stages, "pipeline")
+if __name__ == "__main__":
+    main()
