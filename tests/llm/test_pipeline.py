@@ -2,9 +2,14 @@
 
 from collections import Counter
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from heliofleet.llm.queries import PACKING_TOKENIZER
+from heliofleet.llm.subwords import tokenizer_file
 from heliofleet.workspace import materialize
 from tests.llm.corpus import ODD_TEXTS, documents, fetch, junk, prose, words
 from tests.support import table
@@ -25,7 +30,8 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         assert docs.columns == given.columns
         docs = materialize(stage(spark, docs, str(tmp_path)))
         results[name] = fetch(docs)
-    ids = {name: Counter(row["doc_id"] for row in rows if not row.get("start")) for name, rows in results.items()}
+    ids = {name: Counter(row["doc_id"] for row in rows) for name, rows in results.items()}
+    ids["packing"] = Counter(row["doc_id"] for row in results["packing"] if not row["start"])
     assert ids["language_id"] == Counter(row[0] for row in clean + copies + spoiled)
     assert ids["quality_classifier"] == Counter(row[0] for row in clean + copies)
     assert ids["near_dedup"] == Counter(row[0] for row in clean)
@@ -35,12 +41,32 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert sum(row["length"] for row in results["packing"]) > sum(len(words(row["text"])) for row in results["mixing"])
 
 
-def test_the_pipeline_packs_only_good_documents_of_a_sample_corpus(spark, small_fleet):
-    packed = corpus_pipeline.run(spark, small_fleet).select("doc_id").distinct()
-    labelled = packed.join(spark.read.parquet(f"{small_fleet}/labels.parquet"), "doc_id")
+def test_the_pipeline_packs_only_good_documents_and_its_command_writes_their_ids(spark, small_fleet, tmp_path):
+    pieces = corpus_pipeline.run(spark, small_fleet)
+    labelled = pieces.select("doc_id").distinct().join(spark.read.parquet(f"{small_fleet}/labels.parquet"), "doc_id")
     n_labelled, worst = labelled.agg(F.count("*"), F.min("quality")).first()
     assert n_labelled > 40 and worst == 1
 
+    corpus_pipeline.main([small_fleet, f"{tmp_path}/sequences"])
+    written = {row["sequence_id"]: row["ids"] for row in fetch(spark.read.parquet(f"{tmp_path}/sequences"))}
+    texts = {row["doc_id"]: row["text"] for row in fetch(spark.read.parquet(f"{small_fleet}/documents.parquet"))}
+    tokenizer = Tokenizer.from_file(tokenizer_file(PACKING_TOKENIZER))
+    for piece in fetch(pieces):
+        ids = [*tokenizer.encode(texts[piece["doc_id"]], add_special_tokens=False).ids, 1]
+        found = np.frombuffer(written[piece["sequence_id"]], "<u4", piece["length"], 4 * piece["offset"])
+        assert found.tolist() == ids[piece["start"] :][: piece["length"]]
+
+
+def test_the_language_stage_keeps_the_wanted_languages_or_else_an_unlabelled_corpus(spark, caplog):
+    session = spark.newSession()
+    given = documents(session, [(1, prose(1, 50), "en"), (2, prose(2, 50, "ка ри мо", "и"), "ru")])
+    session.conf.set(corpus_pipeline.LANGUAGES, "ru")
+    assert [row["doc_id"] for row in fetch(corpus_pipeline.filter_by_language(session, given, ""))] == [2]
+    with pytest.raises(ValueError, match="ru"):
+        corpus_pipeline.filter_by_language(session, given.where("doc_id = 1"), "")
+    unlabelled = given.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.filter_by_language(session, unlabelled, "").count() == 2 and "No document" in caplog.text
+
 
 def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
