@@ -5,7 +5,7 @@ The subroots are the leaves of a further tree, whose top is the ``root``. Digest
 node is the digest of its children laid end to end.
 """
 
-from typing import NamedTuple
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,19 +19,46 @@ FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 NULL = "-"
 
 
-class Manifest(NamedTuple):
-    """The ``root``, which an empty corpus lacks, and two tables.
-
-    ``sources`` has ``source, n_documents, subroot``. ``entries`` has ``doc_id, source, position, leaf, subroot, root``
-    and the ``proof``: for each level up to the root, the siblings laid end to end around a ``*``.
-    """
+@dataclass(frozen=True)
+class Manifest:
+    """The ``root``, which an empty corpus lacks, the sources' trees, and their tops with the paths to the root."""
 
     root: str | None
-    sources: DataFrame
-    entries: DataFrame
-
-
-def build_manifest(documents: DataFrame, fan_out: int = 3, band_levels: int = 9) -> Manifest:
+    forest: Forest
+    tops: DataFrame
+
+    @property
+    def sources(self) -> DataFrame:
+        """``source, n_documents, subroot``."""
+        return self.tops.select(_source(), F.col("n_leaves").alias("n_documents"), F.col("digest").alias("subroot"))
+
+    @property
+    def entries(self) -> DataFrame:
+        """``doc_id, source, position, leaf, subroot, root, proof``, to be published with the corpus.
+
+        A proof has a step for each level up to the root: the siblings, laid end to end around a ``*``.
+        """
+        return self._entries(None).drop("_found")
+
+    def verify(self, documents: DataFrame) -> DataFrame:
+        """As ``verify_documents`` on the entries. The changes are found first, so no proof is stored or shuffled."""
+        leaves = self.forest.leaves().withColumnsRenamed({"leaf_id": "doc_id", "digest": "leaf"})
+        return _folded(self._entries(_changes(leaves, documents).withColumnRenamed("_found", "note")))
+
+    def _entries(self, notes: DataFrame | None) -> DataFrame:
+        return self.forest.paths(self.tops, notes).select(
+            F.col("leaf_id").alias("doc_id"),
+            _source(),
+            F.col("reach").alias("position"),
+            F.col("digest").alias("leaf"),
+            F.col("top").alias("subroot"),
+            F.lit(self.root).cast("string").alias("root"),
+            F.array_remove(F.split("path", " "), "").alias("proof"),
+            F.col("note").alias("_found"),
+        )
+
+
+def build_manifest(documents: DataFrame, fan_out: int = 3, band_levels: int = 7) -> Manifest:
     """Hash the ``FIELDS`` of every row, and join every ``fan_out`` consecutive nodes until one is left.
 
     Leaves ascend by ``doc_id`` and subroots by the bytes of their source, null first in both. The last run of a level
@@ -53,18 +80,7 @@ def build_manifest(documents: DataFrame, fan_out: int = 3, band_levels: int = 9)
     root = next((top.digest for top in crown.tops().take(1)), None)
 
     above = crown.paths(crown.tops().withColumn("path", F.lit(""))).select("reach", "path")
-    entering = materialize(attach(subroots, above, ["reach"]).select("node.*", "path"), "subroots")
-    entries = forest.paths(entering).select(
-        F.col("leaf_id").alias("doc_id"),
-        _source(),
-        F.col("reach").alias("position"),
-        F.col("digest").alias("leaf"),
-        F.col("top").alias("subroot"),
-        F.lit(root).cast("string").alias("root"),
-        F.array_remove(F.split("path", " "), "").alias("proof"),
-    )
-    sources = entering.select(_source(), F.col("n_leaves").alias("n_documents"), F.col("digest").alias("subroot"))
-    return Manifest(root, sources, entries)
+    return Manifest(root, forest, materialize(attach(subroots, above, ["reach"]).select("node.*", "path"), "subroots"))
 
 
 def verify_documents(entries: DataFrame, documents: DataFrame) -> DataFrame:
@@ -73,13 +89,8 @@ def verify_documents(entries: DataFrame, documents: DataFrame) -> DataFrame:
     An entry's proof is folded from its own leaf if some row still has it, and else from the least leaf among the rows
     with its ``doc_id``. Without such a row ``folded_root`` is null. Where few documents changed, no proof is shuffled.
     """
-    found = materialize(documents.select(_doc_id(), leaf_digest().alias("leaf")), "leaves")
-    lost = attach(entries.select("doc_id", "leaf").distinct(), found.select("leaf").distinct(), ["leaf"], "left_anti")
-    stand_ins = attach(lost, found.groupBy("doc_id").agg(F.min("leaf").alias("found")), ["doc_id"], "left")
-    changes = stand_ins.select("leaf", F.struct("found").alias("_change"))
-    leaf = F.when(F.col("_change").isNull(), F.col("leaf")).otherwise(F.col("_change.found"))
-    folded = lookup(entries, changes, ["leaf"], spread=None).withColumn("folded_root", fold_proof(leaf, "proof"))
-    return folded.select(*entries.columns, "folded_root", F.expr("folded_root <=> root AS verified"))
+    changes = _changes(entries.select("doc_id", "leaf").distinct(), documents).drop("doc_id")
+    return _folded(lookup(entries, changes, ["leaf"], spread=None).select(*entries.columns, "_found"))
 
 
 def unlisted_documents(entries: DataFrame, documents: DataFrame) -> DataFrame:
@@ -103,6 +114,19 @@ def proof_digest(proof: str) -> Column:
     return F.sha2(F.replace(F.array_join(proof, ""), F.lit(GAP)), 256)
 
 
+def _changes(leaves: DataFrame, documents: DataFrame) -> DataFrame:
+    """The rows whose ``leaf`` no document has any more, with the one ``_found`` under their id, or an empty text."""
+    found = materialize(documents.select(_doc_id(), leaf_digest().alias("leaf")), "leaves")
+    lost = attach(leaves, found.select("leaf").distinct(), ["leaf"], "left_anti")
+    least = found.groupBy("doc_id").agg(F.min("leaf").alias("_found"))
+    return attach(lost, least, ["doc_id"], "left").fillna("", "_found")
+
+
+def _folded(entries: DataFrame) -> DataFrame:
+    folded = entries.withColumn("folded_root", fold_proof(F.nullif(F.coalesce("_found", "leaf"), F.lit("")), "proof"))
+    return folded.withColumn("verified", F.expr("folded_root <=> root")).drop("_found")
+
+
 def _field(name: str) -> Column:
     text = F.col(name).cast("string")
     return F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit(NULL))

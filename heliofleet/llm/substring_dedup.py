@@ -21,7 +21,8 @@ from heliofleet.workspace import keep_only_result, materialize, releasing_shuffl
 
 RESULT = "doc_id long, n_words long, n_removed long, repeats array<struct<start: long, length: long>>, text string"
 LAST_ID = 2**63 - 1
-MIN_GROUPS_PER_WAVE = 64
+# Suffixes travel compressed, so a wave of twice the corpus takes less disk than the corpus's text.
+WAVE_CORPORA, MIN_GROUPS_PER_WAVE = 2, 64
 
 
 def remove_repeats(documents: DataFrame, window: int = 20, group_bytes: int = 16 << 20) -> DataFrame:
@@ -46,8 +47,9 @@ def remove_repeats(documents: DataFrame, window: int = 20, group_bytes: int = 16
     def per_document() -> DataFrame:
         corpus_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         passages = materialize(suspect_passages(texts.drop("doc_id"), window), "passages")
-        later = later_windows(passages, window, group_bytes, max(corpus_bytes, MIN_GROUPS_PER_WAVE * group_bytes))
-        return later.groupBy(DOCUMENT).agg(F.collect_set(F.struct("start", "n_windows")).alias("later"))
+        wave_bytes = max(WAVE_CORPORA * corpus_bytes, MIN_GROUPS_PER_WAVE * group_bytes)
+        later = later_windows(passages, window, group_bytes, wave_bytes)
+        return later.groupBy(DOCUMENT).agg(F.collect_set(F.struct("start", "n_windows", "is_first")).alias("later"))
 
     with releasing_shuffles(spark):
         later = keep_only_result(spark, per_document, "later-windows")
@@ -58,10 +60,12 @@ def _cut(batches: Batches, window: int) -> Batches:
     """A repeat goes with the white space that follows it."""
     for chunk in chunks(batches):
         (data, starts, _, offsets), bounds = word_bounds(chunk["text"]), unpack(chunk["text"], np.uint8)[1]
-        first, n_windows = (field.to_numpy() for field in chunk["later"].flatten().flatten())
+        first, n_windows, is_first = (field.to_numpy(False) for field in chunk["later"].flatten().flatten())
         first = first + np.repeat(offsets[:-1], pc.list_value_length(chunk["later"]).fill_null(0).to_numpy())
-        removed = covered(first, first + n_windows + window - 1, len(starts))
-        text, first, stop = true_runs(removed, offsets)
+        later = covered(first, first + n_windows, len(starts))
+        later[first[is_first]] = False
+        _, first, stop = true_runs(later, offsets)
+        text, first, stop = true_runs(covered(first, stop + window - 1, len(starts)), offsets)
         of_text = np.searchsorted(text, np.arange(len(offsets)))
         repeats = pa.StructArray.from_arrays([first - offsets[text], stop - first], ["start", "length"])
 

@@ -7,10 +7,8 @@ a window deep is a repeat, and all leaves below it but the earliest are later oc
 nothing about that, so a suffix is cut after one window.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass, field
+from collections.abc import Iterator, Sequence
 from functools import partial, reduce
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -26,10 +24,10 @@ from heliofleet.llm.words import Words, chunks, hash_strings
 from heliofleet.toolkit.joins import attach
 from heliofleet.workspace import materialize
 
-# Prefixes are counted by hash, in this many tallies per group, and are crowded from this share of a group on.
-TALLIES_PER_GROUP, CROWDED_SHARE = 64, 1 / 8
-# Where more prefixes of one length are crowded than this, all of that length count as crowded. That bounds the plan.
-MAX_CROWDED = 1 << 18
+# No prefix that is left whole has more than this share of a group's bytes.
+CROWDED_SHARE = 1 / 4
+# Beyond so many crowded prefixes, the shortest are not listed but all count as crowded. That bounds the plan.
+MAX_CROWDED = 1 << 20
 STEP_BYTES = 16 << 20
 RANGE_BYTES = 2 << 20
 
@@ -44,41 +42,46 @@ class Suffixes(NamedTuple):
     ends: np.ndarray
     places: np.ndarray
 
+    def extended(self, hashes: np.ndarray, chosen: np.ndarray, length: int) -> np.ndarray:
+        """The hashes of some suffixes' prefixes of a length, from those of one word less."""
+        return hashes * MULTIPLIER + self.word_hashes[self.first[chosen] + length - 1]
+
     def spelled(self, chosen: np.ndarray) -> list[bytes]:
         """Some of the suffixes written out."""
         return [self.text[begin:end] for begin, end in zip(self.begins[chosen].tolist(), self.ends[chosen].tolist())]
 
 
-@dataclass
-class PrefixPlan:
-    """For each length in words, ascending, the tallies of the prefixes that are ``crowded``; ``None`` for all."""
+class PrefixPlan(NamedTuple):
+    """Prefixes have from ``shortest`` to ``longest`` words, and grow while their hash is among the ``crowded``."""
 
     n_groups: int
-    crowded: dict[int, np.ndarray | None] = field(default_factory=dict)
-
-    def prefixes(self, suffixes: Suffixes) -> tuple[np.ndarray, np.ndarray]:
-        """The tally of each suffix's prefix, and the suffixes whose longest one is still crowded."""
-        tallies, active = np.zeros(len(suffixes.first), np.int64), np.arange(len(suffixes.first))
-        hashes = np.zeros(len(active), np.uint64)
-        for shorter, length in pairwise([0, *self.crowded]):
-            for place in range(shorter, length):
-                hashes = hashes * MULTIPLIER + suffixes.word_hashes[suffixes.first[active] + place]
-            tallies[active] = mix(hashes) % (self.n_groups * TALLIES_PER_GROUP)
-            if self.crowded[length] is not None:
-                still = np.isin(tallies[active], self.crowded[length])
-                active, hashes = active[still], hashes[still]
-        return tallies, active
+    shortest: int
+    longest: int
+    crowded: np.ndarray
+
+    def groups(self, suffixes: Suffixes, window: int) -> np.ndarray:
+        """The group of each suffix's prefix, or -1 if its whole window is crowded."""
+        hashes, active = np.zeros(len(suffixes.first), np.uint64), np.arange(len(suffixes.first))
+        for length in range(1, min(self.longest, window) + 1):
+            hashes[active] = own = suffixes.extended(hashes[active], active, length)
+            if length >= self.shortest:
+                active = active[np.searchsorted(self.crowded, own) < np.searchsorted(self.crowded, own, "right")]
+        groups = (mix(hashes) % self.n_groups).astype(np.int64)
+        groups[active] = -1
+        return groups
 
 
 def later_windows(passages: DataFrame, window: int, group_bytes: int, wave_bytes: int) -> DataFrame:
     """The ``PLACE`` and ``n_windows`` of runs of windows that also start earlier in the stored ``suspect_passages``.
 
+    A row that ``is_first`` takes one window out of such a run again, as the first of a great many equal ones.
     The suffixes hold each word ``window`` times, so the groups take turns, in waves of about ``wave_bytes``.
     """
-    distinct, copies = _earliest_and_later(passages)
+    distinct = materialize(_earliest(passages), "distinct-passages")
+    copies = attach(passages.drop("text"), distinct.select(PLACE), PLACE, "left_anti")
     bytes_per_word = F.octet_length("text") / (F.col("n_windows") + window - 1)
     n_bytes = int(distinct.agg(F.sum(bytes_per_word * window * F.col("n_windows"))).first()[0] or 0)
-    plan = plan_prefixes(distinct, window, n_bytes // group_bytes + 1, group_bytes)
+    plan = plan_prefixes(distinct, window, n_bytes, group_bytes)
     shared, found = share(passages.sparkSession, plan), [copies]
     n_waves = min(n_bytes // wave_bytes + 1, plan.n_groups)
     for wave in range(n_waves):
@@ -86,27 +89,31 @@ def later_windows(passages: DataFrame, window: int, group_bytes: int, wave_bytes
         packets = distinct.mapInArrow(deal, "part long, n_suffixes long, n_bytes long, packet binary")
         later = packets.groupBy("part").applyInArrow(_search_subtree, f"{PLACE_COLUMNS}, n_windows long")
         found.append(materialize(later, "repeats"))
-    if window in plan.crowded and (plan.crowded[window] is None or len(plan.crowded[window])):
-        # A crowded prefix of a whole window is itself a deep node, with more leaves than a task should hold.
-        leaves = distinct.mapInArrow(partial(_crowded_windows, plan=shared, window=window), passages.schema)
-        found.append(_earliest_and_later(materialize(leaves, "crowded-windows"))[1])
-    return reduce(DataFrame.union, found)
-
-
-def plan_prefixes(passages: DataFrame, window: int, n_groups: int, group_bytes: int) -> PrefixPlan:
-    """Weigh the prefixes of one word, then double the length of those that are crowded until none is."""
-    plan, length = PrefixPlan(n_groups), 0
-    while length < window:
-        length = min(max(2 * length, 1), window)
-        plan.crowded[length] = None
-        weigh = partial(_weights, plan=share(passages.sparkSession, plan), window=window)
-        weights = passages.mapInArrow(weigh, "tally long, n_bytes double").groupBy("tally").sum("n_bytes")
-        crowded = weights.where(F.col("sum(n_bytes)") > CROWDED_SHARE * group_bytes).take(MAX_CROWDED + 1)
-        if len(crowded) <= MAX_CROWDED:
-            plan.crowded[length] = np.array([row.tally for row in crowded], np.int64)
-        if not crowded:
-            break
-    return plan
+    runs = reduce(DataFrame.union, found).withColumn("is_first", F.lit(False))
+    if plan.longest <= window:
+        return runs
+    # A crowded prefix of a whole window is itself a deep node, with more leaves than a task should hold.
+    leaves = distinct.mapInArrow(partial(_crowded_windows, plan=shared, window=window), passages.schema)
+    leaves = materialize(leaves, "crowded-windows")
+    crowded = leaves.where("text IS NULL").union(_earliest(leaves.dropna(subset="text")))
+    return runs.union(crowded.select(*PLACE, "n_windows", F.col("text").isNotNull()))
+
+
+def plan_prefixes(passages: DataFrame, window: int, n_bytes: int, group_bytes: int) -> PrefixPlan:
+    """Find the crowded prefixes of all lengths, among suffixes of ``n_bytes``, in one pass.
+
+    A step reports only the prefixes that exceed its own share of half the limit. What all steps leave out of a
+    prefix therefore stays under that half, and it is crowded if the rest exceeds the other.
+    """
+    half = CROWDED_SHARE * group_bytes / 2
+    weigh = partial(_heavy_prefixes, window=window, share=half / max(n_bytes, 1))
+    weights = passages.mapInArrow(weigh, "length long, hash long, n_bytes double").groupBy("length", "hash")
+    crowded = materialize(weights.agg(F.sum("n_bytes").alias("total")).where(F.col("total") > half), "prefixes")
+    counts, shortest = dict(crowded.groupBy("length").count().collect()), 1
+    while sum(count for length, count in counts.items() if length >= shortest) > MAX_CROWDED:
+        shortest += 1
+    hashes = crowded.where(F.col("length") >= shortest).select("hash").toArrow()["hash"].to_numpy().view(np.uint64)
+    return PrefixPlan(n_bytes // group_bytes + 1, shortest, max(counts, default=0) + 1, np.sort(hashes))
 
 
 def deep_nodes(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -136,25 +143,27 @@ def deep_nodes(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def _search_subtree(packets: pa.Table) -> pa.Table:
-    """The leaves below a group's deep nodes, but for the earliest of each."""
     numbers, texts = [], []
     for n_suffixes, n_bytes, packet in zip(*packets.drop_columns("part").to_pydict().values()):
         content = pa.decompress(packet, n_bytes, "zstd", asbytes=True)
         numbers.append(np.frombuffer(content, np.int64, 4 * n_suffixes).reshape(4, -1))
         texts.append(np.frombuffer(content, np.uint8, offset=numbers[-1].nbytes))
     *places, lengths = np.concatenate(numbers, axis=1)
-    nodes = deep_nodes(np.concatenate(texts), lengths_to_offsets(lengths))
+    later = _later_leaves(np.concatenate(texts), lengths_to_offsets(lengths), places)
+    return pa.table([*(key[later] for key in places), np.ones_like(later)], [*PLACE, "n_windows"])
+
+
+def _later_leaves(data: np.ndarray, bounds: np.ndarray, places: Sequence[np.ndarray]) -> np.ndarray:
+    """The leaves below the deep nodes, but for the earliest of each."""
+    nodes = deep_nodes(data, bounds)
     below = np.flatnonzero(nodes >= 0)
     below = below[np.lexsort([key[below] for key in (*reversed(places), nodes)])]
-    later = below[1:][np.diff(nodes[below]) == 0]
-    return pa.table([*(key[later] for key in places), np.ones_like(later)], [*PLACE, "n_windows"])
+    return below[1:][np.diff(nodes[below]) == 0]
 
 
-def _earliest_and_later(passages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The earliest of each set of equal passages, and the places of the others. Copies collapse before the shuffle."""
-    earliest = passages.groupBy("text").agg(F.min(F.struct(*PLACE, "n_windows")).alias("earliest"))
-    earliest = materialize(earliest.select("earliest.*", "text"), "distinct-passages")
-    return earliest, attach(passages.drop("text"), earliest.select(PLACE), PLACE, "left_anti")
+def _earliest(passages: DataFrame) -> DataFrame:
+    """The earliest of each set of equal passages. Copies collapse before the shuffle."""
+    return passages.groupBy("text").agg(F.min(F.struct(*PLACE, "n_windows")).alias("first")).select("first.*", "text")
 
 
 def _suffixes(batches: Batches, window: int) -> Iterator[Suffixes]:
@@ -171,20 +180,26 @@ def _suffixes(batches: Batches, window: int) -> Iterator[Suffixes]:
             yield Suffixes(text, hashes, first[step], begins[step], ends[step], places[:, step])
 
 
-def _weights(batches: Batches, plan: Broadcast, window: int) -> Batches:
+def _heavy_prefixes(batches: Batches, window: int, share: float) -> Batches:
     for suffixes in _suffixes(batches, window):
-        tallies, weighed = plan.value.prefixes(suffixes)
-        tallies, members = np.unique(tallies[weighed], return_inverse=True)
-        n_bytes = np.bincount(members, (suffixes.ends - suffixes.begins)[weighed]).astype(float)
-        yield pa.record_batch({"tally": tallies, "n_bytes": n_bytes})
+        sizes = suffixes.ends - suffixes.begins
+        hashes, active, least = np.zeros(len(sizes), np.uint64), np.arange(len(sizes)), share * sizes.sum()
+        for length in range(1, window + 1):
+            hashes = suffixes.extended(hashes, active, length)
+            prefixes, members = np.unique(hashes.view(np.int64), return_inverse=True)
+            n_bytes = np.bincount(members, sizes[active])
+            if not (heavy := n_bytes > least).any():
+                break
+            found = {"length": np.full(heavy.sum(), length), "hash": prefixes[heavy], "n_bytes": n_bytes[heavy]}
+            yield pa.record_batch(found)
+            hashes, active = hashes[heavy[members]], active[heavy[members]]
 
 
 def _packets(batches: Batches, plan: Broadcast, window: int, wave: int, n_waves: int) -> Batches:
     """One compressed packet per step and group of the wave: the suffixes' places and lengths, then their text."""
     for suffixes in _suffixes(batches, window):
-        tallies, crowded = plan.value.prefixes(suffixes)
-        groups = tallies % plan.value.n_groups
-        due = np.setdiff1d(np.flatnonzero(groups % n_waves == wave), crowded, assume_unique=True)
+        groups = plan.value.groups(suffixes, window)
+        due = np.flatnonzero((groups >= 0) & (groups % n_waves == wave))
         due, rows = due[np.argsort(groups[due], kind="stable")], []
         numbers = np.vstack([suffixes.places, suffixes.ends - suffixes.begins])
         present, firsts = np.unique(groups[due], return_index=True)
@@ -196,7 +211,13 @@ def _packets(batches: Batches, plan: Broadcast, window: int, wave: int, n_waves:
 
 
 def _crowded_windows(batches: Batches, plan: Broadcast, window: int) -> Batches:
+    """Per step: the runs of crowded windows without a text, and the earliest of each such window with its text."""
     for suffixes in _suffixes(batches, window):
-        _, crowded = plan.value.prefixes(suffixes)
-        columns = [*suffixes.places[:, crowded], np.ones_like(crowded), pa.array(suffixes.spelled(crowded), "string")]
-        yield pa.record_batch(columns, [*PLACE, "n_windows", "text"])
+        if not len(crowded := np.flatnonzero(plan.value.groups(suffixes, window) < 0)):
+            continue
+        places, texts = suffixes.places[:, crowded], pa.array(suffixes.spelled(crowded), pa.string())
+        firsts = np.flatnonzero(np.append(True, (np.diff(places).T != (0, 0, 1)).any(axis=1)))
+        earliest = np.delete(np.arange(len(crowded)), _later_leaves(*unpack(texts, np.uint8), places))
+        runs = [*places[:, firsts], np.diff(firsts, append=len(crowded)), pa.nulls(len(firsts), pa.string())]
+        for columns in (runs, [*places[:, earliest], np.ones_like(earliest), texts.take(earliest)]):
+            yield pa.record_batch(columns, [*PLACE, "n_windows", "text"])

@@ -29,7 +29,7 @@ from heliofleet.schemas import conform
 from heliofleet.workspace import materialize
 
 NODE = "tree string, reach long, level int, n_leaves long, leaf_id long, digest string, children array<string>"
-PATH = "tree string, reach long, level int, leaf_id long, digest string, top string, path string"
+PATH = "tree string, reach long, level int, leaf_id long, digest string, top string, path string, note string"
 # A step of a path is a node's children laid end to end, with this mark in place of the one that the path comes from.
 GAP = "*"
 ROWS_PER_BATCH = 4096
@@ -71,16 +71,23 @@ class Forest:
         nodes = reduce(DataFrame.union, self.bands)
         return nodes.where(_is_top(self.fan_out)).select("tree", "reach", "level", "n_leaves", "digest")
 
-    def paths(self, tops: DataFrame) -> DataFrame:
+    def leaves(self) -> DataFrame:
+        """``tree, reach, leaf_id, digest`` of every leaf."""
+        return self.bands[0].where("level = 0").select("tree", "reach", "leaf_id", "digest")
+
+    def paths(self, tops: DataFrame, notes: DataFrame | None = None) -> DataFrame:
         """Sweep back from the ``tops``, each with the ``path`` that leads on from it. Gives a ``PATH`` for each leaf.
 
-        Every step of a path ends in a space.
+        Every step of a path ends in a space. ``notes`` of ``tree, reach, note`` go through the queue to their leaves,
+        which spares a join with the paths, by far the largest rows here.
         """
         entering = waiting = conform(tops.withColumn("top", F.col("digest")), PATH)
         for number, nodes in reversed(list(enumerate(self.bands))):
             floor, ceiling = number * self.band_levels, (number + 1) * self.band_levels
             own = entering.where(F.col("level").between(floor + (number > 0), ceiling))
             messages = own if waiting is entering else own.union(materialize(waiting, "paths"))
+            if notes is not None and not number:
+                messages = messages.union(conform(notes.withColumn("level", F.lit(0)), PATH))
             queue = nodes.unionByName(messages.drop("leaf_id", "digest"), allowMissingColumns=True)
             waiting = self._swept(queue, ceiling, F.desc, partial(sweep_back, fan_out=self.fan_out), PATH)
         return waiting
@@ -119,20 +126,22 @@ def sweep_forward(rows: Iterable[tuple], fan_out: int, ceiling: int) -> Iterator
 
 
 def sweep_back(rows: Iterable[tuple], fan_out: int) -> Iterator[tuple]:
-    """The ``PATH`` of each node at the foot of a band. A row without a digest is a message from the band above."""
-    queue: list[tuple] = []
-    for tree, reach, level, _, leaf_id, digest, children, top, path in rows:
-        if digest is None:
+    """The ``PATH`` of each node at the foot of a band. A row without a digest is a message for the next node."""
+    queue, own_note = [], None
+    for tree, reach, level, _, leaf_id, digest, children, top, path, note in rows:
+        if note is not None:
+            own_note = note
+        elif digest is None:
             heapq.heappush(queue, (-reach, -level, top, path))
-            continue
-        *_, top, path = heapq.heappop(queue)
-        if children is None:
-            yield tree, reach, level, leaf_id, digest, top, path
-            continue
-        for place in range(len(children)):
-            step = "".join([*children[:place], GAP, *children[place + 1 :]])
-            child_reach = reach - (fan_out - 1 - place) * fan_out ** (level - 1)
-            heapq.heappush(queue, (-child_reach, 1 - level, top, f"{step} {path}"))
+        elif children is None:
+            yield tree, reach, level, leaf_id, digest, *heapq.heappop(queue)[2:], own_note
+            own_note = None
+        else:
+            top, path = heapq.heappop(queue)[2:]
+            for place in range(len(children)):
+                step = "".join([*children[:place], GAP, *children[place + 1 :]])
+                child_reach = reach - (fan_out - 1 - place) * fan_out ** (level - 1)
+                heapq.heappush(queue, (-child_reach, 1 - level, top, f"{step} {path}"))
 
 
 def _is_top(fan_out: int) -> Column:

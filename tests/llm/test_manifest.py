@@ -27,10 +27,10 @@ def by_place(entries: list[dict]) -> dict:
 def test_the_sweeps_equal_hashing_level_by_level(n_leaves, fan_out):
     leaves = [plain_manifest.digest(str(number)) for number in range(n_leaves)]
     nodes = list(sweep_forward([("t", at, 0, n_leaves, at, leaf, None) for at, leaf in enumerate(leaves)], fan_out, 9))
-    message = (*nodes[-1][:3], None, None, None, None, nodes[-1].digest, "")
-    paths = list(sweep_back([message, *[(*node, None, None) for node in reversed(nodes)]], fan_out))
+    message = (*nodes[-1][:3], None, None, None, None, nodes[-1].digest, "", None)
+    paths = list(sweep_back([message, *[(*node, None, None, None) for node in reversed(nodes)]], fan_out))
     assert [node[:3] for node in nodes] == sorted(node[:3] for node in nodes)
-    assert (nodes[-1].digest, [path[-1].split() for path in reversed(paths)]) == plain_manifest.tree(leaves, fan_out)
+    assert (nodes[-1].digest, [path[-2].split() for path in reversed(paths)]) == plain_manifest.tree(leaves, fan_out)
 
 
 @pytest.mark.parametrize(("fan_out", "band_levels"), [(3, 9), (3, 2), (2, 3)])
@@ -50,10 +50,12 @@ def test_odd_rows_and_a_hot_source_give_the_plain_manifest_in_any_bands(spark, f
 
 def test_an_audit_finds_changed_missing_and_added_documents(spark):
     rows = [(number, "web", "en", 4, f"text {number}") for number in (1, 2, 3, 4, 4, None)] + [(4, "web", "", 0, "")]
-    entries = materialize(build_manifest(corpus(spark, rows)).entries)
+    manifest = build_manifest(corpus(spark, rows))
+    entries = materialize(manifest.entries)
     changed = (2, "web", "en", 4, "changed")
     copy = corpus(spark, [rows[0], changed, *rows[3:], (9, "web", "en", 3, "new")])
     audit = fetch(verify_documents(entries, copy))
+    assert by_place(fetch(manifest.verify(copy))) == by_place(audit)
     failed = {row["doc_id"]: row for row in audit if not row["verified"]}
     assert len(audit) == len(rows) and failed.keys() == {2, 3} and failed[3]["folded_root"] is None
     leaf = plain_manifest.leaf(dict(zip(FIELDS, changed)))

@@ -51,7 +51,7 @@ def test_strings_end_in_one_deep_node_if_they_are_equal(stems, range_bytes):
 
 
 @pytest.mark.parametrize(
-    ("window", "group_bytes", "max_crowded"), [(20, 16 << 20, 1000), (20, 8000, 1000), (5, 4000, 2), (1, 1 << 16, 1000)]
+    ("window", "group_bytes", "max_crowded"), [(20, 16 << 20, 1000), (20, 8000, 2000), (5, 4000, 2), (1, 1 << 16, 1000)]
 )
 def test_any_groups_give_the_brute_force_result(spark, monkeypatch, window, group_bytes, max_crowded):
     monkeypatch.setattr(suffix_trees, "MAX_CROWDED", max_crowded)
@@ -66,11 +66,10 @@ def test_any_groups_give_the_brute_force_result(spark, monkeypatch, window, grou
 def test_a_common_word_is_split_by_the_words_after_it(spark):
     text = "".join(f"the {word} " for word in words(prose(0, 20_000, stops="of")))
     passages = table(spark, "doc_key long, text_key long, start long, text string", [(0, 0, 0, text)])
-    plan = suffix_trees.plan_prefixes(passages, 20, 20 * len(text) // 100_000, 100_000)
+    plan = suffix_trees.plan_prefixes(passages, 20, 20 * len(text), 100_000)
     (suffixes,) = suffix_trees._suffixes(passages.toArrow().to_batches(), 20)
-    tallies, crowded = plan.prefixes(suffixes)
-    assert len(plan.crowded) > 2 and not len(crowded)
-    assert np.bincount(tallies % plan.n_groups, suffixes.ends - suffixes.begins).max() < 2 * 100_000
+    assert 2 < plan.longest < 20
+    assert np.bincount(plan.groups(suffixes, 20), suffixes.ends - suffixes.begins).max() < 2 * 100_000
 
 
 def test_text_that_occurs_once_never_reaches_the_trees(spark):
