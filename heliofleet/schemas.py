@@ -38,6 +38,8 @@ TABLES = {
         file_id bigint, plant_id bigint, dataset string, folder_year int, file_path string, content string""",
 }
 
+REGISTERS = ("plants", "inverters", "string_map", "pyranometers", "irradiance_zones")
+
 # The columns that identify one series in each telemetry table.
 SENSOR = ("plant_id", "dataset", "channel")
 STRING = ("plant_id", "string_id")

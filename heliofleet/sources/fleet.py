@@ -10,6 +10,7 @@ from heliofleet.operators.deliveries import first_deliveries, null_non_finite
 from heliofleet.operators.signals import align_signals
 from heliofleet.schemas import (
     ALARM_INTERVAL,
+    REGISTERS,
     ROW_KEYS,
     SERIES,
     TABLES,
@@ -21,6 +22,7 @@ from heliofleet.schemas import (
 from heliofleet.sources.buckets import is_bucketed, read_bucketed
 from heliofleet.sources.periods import Periods
 from heliofleet.sources.time_index import IndexedTable
+from heliofleet.toolkit.joins import Register
 from heliofleet.workspace import exists
 
 log = logging.getLogger(__name__)
@@ -48,7 +50,7 @@ class Fleet:
 
     The attributes are ready for analysis: each series has one row per timestamp, each alarm appears once, and
     NaN and infinity are null. ``raw`` gives a table as it was delivered. A table without a source is empty, so
-    an analysis that needs it yields no rows instead of failing.
+    an analysis that needs it yields no rows instead of failing. Each register is opened and measured only once.
     """
 
     plants = _table("plants", "One row per plant, with its analysis settings.")
@@ -66,6 +68,7 @@ class Fleet:
         self.spark = spark
         self._locate = locate
         self._ready: dict[str, DataFrame] = {}
+        self._registers: dict[str, Register] = {}
 
     @classmethod
     def from_sources(cls, spark: SparkSession, sources: Mapping[str, Source]) -> "Fleet":
@@ -117,7 +120,12 @@ class Fleet:
             return source
         if name in SERIES and is_bucketed(self.spark, source):
             return read_bucketed(self.spark, name, source)
-        return self.spark.read.schema(TABLES[name]).parquet(source)
+        reader = self.spark.read.schema(TABLES[name])
+        if name not in REGISTERS:
+            return reader.parquet(source)
+        if name not in self._registers:
+            self._registers[name] = Register(reader.parquet(source))
+        return self._registers[name].rows
 
     def table(self, name: str) -> DataFrame:
         """A table that is ready for analysis."""

@@ -5,7 +5,10 @@ would broadcast millions of rows. These joins never broadcast ``rows``, and stay
 holds much of the data.
 """
 
+import math
 from collections.abc import Sequence
+from functools import cached_property
+from weakref import WeakValueDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
@@ -18,6 +21,38 @@ SALTS, MIN_SALTS = 32, 2
 # A side is copied once per salt, so a large one gets only as many as keep its copies within this size.
 COPIED_BYTES = 1 << 30
 
+_FIXED_WIDTH = "8"
+_REGISTERS: WeakValueDictionary[str, "Register"] = WeakValueDictionary()
+
+
+class Register:
+    """The ``rows`` of a stored table, just as they were read, from which many lookups take their sides.
+
+    While this object lives, the table is measured once for all of them. A side that only picks, filters or groups its
+    rows, and computes nothing but numbers, cannot be larger than the table with those numbers added.
+    """
+
+    def __init__(self, rows: DataFrame):
+        self.rows = rows
+        _REGISTERS[_scanned_columns(rows._jdf.queryExecution().analyzed()).toString()] = self
+
+    @staticmethod
+    def bound(side: DataFrame) -> float:
+        """The bytes that a side takes at most; infinite if no register vouches for it."""
+        plans = side._jdf.queryExecution()
+        if _scanned_columns(plans.analyzed()).toString() not in _REGISTERS or not _is_one_pass(side):
+            return math.inf
+        stored, given = _scanned_columns(plans.optimizedPlan()), plans.optimizedPlan().output()
+        computed = [field for place, field in enumerate(side.schema) if not stored.contains(given.apply(place))]
+        register = _REGISTERS.get(stored.toString())
+        if register is None or any(_field_bytes(field) != _FIXED_WIDTH for field in computed):
+            return math.inf
+        return register._extent["bytes"] + register._extent["n_rows"] * len(computed) * int(_FIXED_WIDTH)
+
+    @cached_property
+    def _extent(self) -> dict[str, int]:
+        return _add_up(self.rows.selectExpr(f"{_row_bytes(self.rows)} AS bytes"))
+
 
 def attach(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join a side that grows with the rows, on keys that spread evenly. Both are sorted, so either may spill."""
@@ -34,7 +69,8 @@ def lookup(
     a shuffle that no later step inherits, which is the shape in which adaptive execution can split a partition that
     is still too large. Pass ``spread=None`` where no key has many rows.
     """
-    side, size = measured(side)
+    if (size := Register.bound(side)) > BROADCAST_BYTES:
+        side, size = measured(side)
     if size <= BROADCAST_BYTES:
         return rows.join(F.broadcast(side), list(keys), how)
     if spread is None:
@@ -51,14 +87,12 @@ def measured(table: DataFrame) -> tuple[DataFrame, int]:
     Numbers have a fixed width, so a summary is mostly measured from its keys, without being computed. Where more is
     needed the table is stored on the way, so that the work is not done twice.
     """
-    size = Observation()
-    row_bytes = " + ".join(["8L", *map(_field_bytes, table.schema)])
-    widths = table.selectExpr(f"{row_bytes} AS bytes")
+    widths = table.selectExpr(f"{_row_bytes(table)} AS bytes")
     if _is_one_pass(widths):
-        widths.observe(size, F.expr("coalesce(sum(bytes), 0) AS bytes")).write.save(format="noop", mode="overwrite")
-    else:
-        table = materialize(table.observe(size, F.expr(f"coalesce(sum({row_bytes}), 0) AS bytes")), "side")
-    return table, size.get["bytes"]
+        return table, _add_up(widths)["bytes"]
+    size = Observation()
+    stored = materialize(table.observe(size, F.expr(f"coalesce(sum({_row_bytes(table)}), 0) AS bytes")), "side")
+    return stored, size.get["bytes"]
 
 
 def with_group_totals(summary: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
@@ -71,11 +105,22 @@ def with_group_totals(summary: DataFrame, keys: Sequence[str], **aggregates: Col
     return summary.withColumns({name: aggregate.over(group) for name, aggregate in aggregates.items()})
 
 
+def _add_up(widths: DataFrame) -> dict[str, int]:
+    totals = Observation()
+    observed = widths.observe(totals, F.expr("coalesce(sum(bytes), 0) AS bytes"), F.expr("count(*) AS n_rows"))
+    observed.write.save(format="noop", mode="overwrite")
+    return totals.get
+
+
+def _row_bytes(table: DataFrame) -> str:
+    return " + ".join(["8L", *map(_field_bytes, table.schema)])
+
+
 def _field_bytes(field: StructField) -> str:
     if isinstance(field.dataType, (StringType, BinaryType)):
         return f"8 + coalesce(octet_length(`{field.name}`), 0)"
     if isinstance(field.dataType, AtomicType):
-        return "8"
+        return _FIXED_WIDTH
     # Every nested value takes a word of eight bytes, and two characters at least when printed.
     return f"8 + coalesce(4 * octet_length(string(`{field.name}`)), 0)"
 
@@ -86,3 +131,8 @@ def _is_one_pass(table: DataFrame) -> bool:
     while (name := plan.nodeName()) in ("Project", "Filter", "Aggregate"):
         plan, n_aggregations = plan.child(), n_aggregations + (name == "Aggregate")
     return n_aggregations <= 1 and plan.children().isEmpty()
+
+
+def _scanned_columns(plan):
+    """The columns of a plan's first scan. Spark numbers them anew each time that a table is opened."""
+    return plan.collectLeaves().head().output()

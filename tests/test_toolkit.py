@@ -13,7 +13,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pytest import approx
 
+from heliofleet import Fleet
 from heliofleet.functions.numeric import distinct_up_to_three
+from heliofleet.plans.analysis import restrict
 from heliofleet.toolkit import density, joins
 from heliofleet.toolkit.components import connected_components
 from heliofleet.toolkit.density import density_clusters
@@ -241,6 +243,28 @@ def test_long_values_count_towards_a_sides_size(spark):
     assert joins.measured(wide.where("false"))[1] == 0
 
 
+def test_a_register_is_measured_once_and_bounds_only_the_sides_that_cannot_outgrow_it(spark, small_fleet, monkeypatch):
+    fleet, passes, add_up = Fleet.from_folder(spark, small_fleet), [], joins._add_up
+    monkeypatch.setattr(joins, "_add_up", lambda widths: passes.append(widths) or add_up(widths))
+    bounded = [
+        fleet.plants,
+        restrict(fleet).plants.where("expected_pr > 0").selectExpr("plant_id", "plant_name", "2 * expected_pr AS pr"),
+        fleet.raw("plants").groupBy("plant_id").count(),
+    ]
+    for side in bounded:
+        assert "BroadcastHashJoin" in physical_plan(joins.lookup(fleet.raw("readings"), side, ["plant_id"]))
+    assert len(passes) == 1
+    assert all(joins.measured(side)[1] <= joins.Register.bound(side) for side in bounded)
+    growing = [
+        fleet.plants.selectExpr("repeat(plant_name, 1000) AS plant_name"),
+        fleet.plants.selectExpr("explode(sequence(1, 1000)) AS plant_id"),
+        fleet.plants.select("plant_id").join(fleet.raw("readings").select("plant_id"), "plant_id"),
+        fleet.plants.union(fleet.plants),
+        spark.read.parquet(f"{small_fleet}/plants.parquet"),
+    ]
+    assert {joins.Register.bound(side) for side in growing} == {float("inf")}
+
+
 def test_distinct_values_are_counted_up_to_three(spark):
     samples = [[0.1] * 7, [0.1, 900.7] * 50 + [0.1], [0.1, 900.7] * 50 + [0.2], [1.0, 2.0, 3.0, 4.0]]
     rows = table(spark, "id int, x double", [(number, x) for number, sample in enumerate(samples) for x in sample])
