@@ -25,7 +25,7 @@ ARRAYS = {
     "codes": np.int32,
     "hashes": np.uint64,
     "counts": np.int32,
-    "spellings": np.uint16,
+    "spellings": np.int32,
     "spelling_lengths": np.int32,
 }
 # Rows are megabytes long, so each is a row group of its own, which a filter can skip.
@@ -43,8 +43,6 @@ def encode_blocks(documents: DataFrame, training: Column, subwords: Subwords) ->
     Documents are dealt by hash into the blocks of each ``part``, which is one block unless copies crowd it. So the
     blocks follow from the rows alone, not from their order or partitioning.
     """
-    if subwords.size >= np.iinfo(ARRAYS["spellings"]).max:
-        raise ValueError("The tokenizer's ids must fit into 16 bits.")
     bound_arrow_batches(documents.sparkSession)
     shared = share(documents.sparkSession, subwords)
 

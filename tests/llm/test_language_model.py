@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from itertools import chain
 
 import numpy as np
 import pytest
@@ -140,6 +141,16 @@ def test_scores_on_odd_rows_in_many_blocks(spark, path, monkeypatch):
     assert by_id[-1]["perplexity"] < 20 and by_id[-2]["perplexity"] > 1000
 
 
+def test_held_out_text_is_likelier_than_under_a_unigram_model_of_the_same_subwords(spark, path):
+    texts, tokenizer = {seed: prose(seed, 300) for seed in range(-20, 200)}, SentencePieceProcessor(model_file=path)
+    ids = {seed: [*chain(*tokenizer.encode(lowered_words(text))), None] for seed, text in texts.items()}
+    counts = Counter(one for seed in range(200) for one in ids[seed])
+    held_out = [one for seed in range(-20, 0) for one in ids[seed]]
+    unigram_score = sum(math.log10(max(counts[one], 1) / counts.total()) for one in held_out)
+    found = fetch(score_documents(documents(spark, texts.items()), path, training=F.col("doc_id") >= 0))
+    assert sum(row["score"] for row in found if row["doc_id"] < 0) > 0.95 * unigram_score
+
+
 def test_without_training_rows_or_any_rows_nothing_fails(spark, path):
     found = fetch(score_documents(documents(spark, [(1, "a b"), (2, None)]), path, training=F.lit(False)))
     assert sorted((row["n_tokens"], row["n_known"], row["base_score"]) for row in found) == [(1, 0, 0), (3, 0, 0)]
