@@ -13,6 +13,7 @@ from heliofleet import queries
 from heliofleet.functions.clock import STEP_MINUTES
 from heliofleet.plans import analysis, archive, csv_sources, layout
 from heliofleet.plans.alarm_logs import load_alarm_logs
+from heliofleet.plans.arrivals import check_arrivals
 from heliofleet.plans.compaction import compact_files
 from heliofleet.plans.portal import ingest_folder, log_reasons, run_monthly_report
 from heliofleet.plans.yearly_sources import load_yearly_sources
@@ -21,7 +22,7 @@ from heliofleet.sinks.tables import FORMATS, publish_tables, write_table
 from heliofleet.sources.archive import list_archive
 from heliofleet.sources.csv_files import Source
 from heliofleet.sources.fleet import Fleet
-from heliofleet.sources.folders import read_inventory
+from heliofleet.sources.folders import list_files, read_inventory
 from heliofleet.sources.lines import UTF8
 from heliofleet.sources.portal import Dialect, Selection, list_portal_files, report_datasets
 from heliofleet.streaming import jobs
@@ -107,6 +108,18 @@ def investigate(spark: SparkSession, args: argparse.Namespace) -> None:
     publish_tables(spark, tables, args.output, args.format)
 
 
+def take_inventory(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List a folder once, as a table that other jobs can take as their --inventory."""
+    publish_tables(spark, {"inventory": list_files(spark, args.folder)}, args.output)
+
+
+def portal_arrivals(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Report the days whose exports have not reached a landing folder. An inventory names the files that should."""
+    expected = _landing(spark, args) if args.inventory else None
+    arrivals = check_arrivals(list_portal_files(spark, args.landing, **_plant(args)), expected)
+    publish_tables(spark, {"arrivals": arrivals}, args.output, args.format)
+
+
 def portal_ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a landing folder of portal exports into one long table."""
     load = ingest_folder(spark, _landing(spark, args), args.output, Dialect(encoding=args.encoding))
@@ -124,14 +137,14 @@ def portal_report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def consolidate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge yearly archive folders into one history, and write it with its gaps, quality and warnings."""
-    merged = archive.consolidate_years(spark, args.pattern, *args.years, args.output)
+    merged = archive.consolidate_files(_archive(spark, args), args.output, args.encoding)
     checks = {"gaps": merged.gaps(), "quality": merged.quality(), "cross_year_findings": merged.cross_year_findings()}
     publish_tables(spark, checks, args.output)
 
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Join an archive's many small files into few large ones."""
-    compact_files(list_archive(spark, args.pattern, *args.years), args.output)
+    compact_files(_archive(spark, args), args.output)
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -141,8 +154,15 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _landing(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    plant = {} if args.plant is None else {"plant": args.plant}
-    return list_portal_files(spark, args.landing, inventory=_inventory(spark, args), **plant)
+    return list_portal_files(spark, args.landing, inventory=_inventory(spark, args), **_plant(args))
+
+
+def _plant(args: argparse.Namespace) -> dict[str, int]:
+    return {} if args.plant is None else {"plant": args.plant}
+
+
+def _archive(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return list_archive(spark, args.pattern, *args.years, inventory=_inventory(spark, args))
 
 
 def _sources(args: argparse.Namespace) -> list[Source]:
@@ -184,6 +204,7 @@ def _parser() -> argparse.ArgumentParser:
         "job": {"choices": STREAMS},
         "fleet": {"help": "folder with the fleet's tables, as <table>.parquet"},
         "landing": {"help": "folder of portal exports"},
+        "folder": {"help": "folder of any size, with its subfolders"},
         "inbox": {"help": "folder in which uploads arrive"},
         "pattern": {"help": "archive files, like /archive/site-{plant}/{year}/{dataset}/*.csv"},
         "output": {"help": "folder for the results"},
@@ -246,11 +267,13 @@ def _parser() -> argparse.ArgumentParser:
         partition: "fleet output --buckets",
         bucket: "fleet output --buckets",
         index: "fleet",
+        take_inventory: "folder output",
+        portal_arrivals: "landing output --plant --inventory --format",
         portal_ingest: "landing output --plant --encoding --inventory",
         portal_report: """
             fleet landing year month output --plant --report-type --keyword --days --format --encoding --inventory""",
-        consolidate: "pattern output --years",
-        compact: "pattern output --years",
+        consolidate: "pattern output --years --encoding --inventory",
+        compact: "pattern output --years --inventory",
         stream: "job fleet inbox output --every --buckets",
     }
     parser = argparse.ArgumentParser("heliofleet", description="Solar fleet analytics on Spark.")

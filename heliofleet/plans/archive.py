@@ -11,7 +11,7 @@ from heliofleet.operators import consolidation
 from heliofleet.schemas import DATASET, SENSOR
 from heliofleet.sinks.tables import publish_tables
 from heliofleet.sources.archive import FILE_COLUMNS, Archive, list_archive
-from heliofleet.sources.lines import read_blocks
+from heliofleet.sources.lines import UTF8, read_blocks
 from heliofleet.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -45,20 +45,20 @@ class Consolidation:
 
 
 def consolidate_years(
-    spark: SparkSession, pattern: str, first_year: int, last_year: int, output_folder: str, **labels: int | str
+    spark: SparkSession, pattern: str, first_year: int, last_year: int, output_folder: str, encoding: str = UTF8, **how
 ) -> Consolidation:
-    """``consolidate_files`` for a path pattern with a ``{year}`` placeholder; see ``list_archive`` for both."""
-    return consolidate_files(list_archive(spark, pattern, first_year, last_year, **labels), output_folder)
+    """``consolidate_files`` for a path pattern with a ``{year}`` placeholder; ``how`` goes to ``list_archive``."""
+    return consolidate_files(list_archive(spark, pattern, first_year, last_year, **how), output_folder, encoding)
 
 
-def consolidate_files(listing: DataFrame, output_folder: str) -> Consolidation:
+def consolidate_files(listing: DataFrame, output_folder: str, encoding: str = UTF8) -> Consolidation:
     """Merge the listed files into one history per plant and dataset, and write it with its source manifest.
 
     Logs a warning for unreadable files and lines, files under the wrong year and removed duplicates. Raises
     ``NothingLoadedError``, before touching any earlier output, if no line could be loaded.
     """
     spark = listing.sparkSession
-    blocks = materialize(read_blocks(listing, skip_empty=True), "archive")
+    blocks = materialize(read_blocks(listing, skip_empty=True, encoding=encoding), "archive")
     archive = Archive(blocks)
     unreadable = blocks.where("problem IS NOT NULL").select(*FILE_COLUMNS, "problem")
     manifest = materialize(consolidation.source_manifest(archive), "manifest")

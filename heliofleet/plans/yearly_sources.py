@@ -13,7 +13,8 @@ from heliofleet.sources.archive import FILE_COLUMNS, Archive
 from heliofleet.sources.csv_files import with_plant_years
 from heliofleet.sources.folders import warn_of_problems
 from heliofleet.sources.lines import UTF8, read_blocks
-from heliofleet.sources.patterns import YEAR, match_files
+from heliofleet.sources.patterns import match_files
+from heliofleet.sources.walks import YEAR
 from heliofleet.toolkit.joins import attach, lookup
 from heliofleet.workspace import materialize, materialize_all, qualified
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from heliofleet.operators import consolidation
 from heliofleet.plans import csv_sources
 from heliofleet.plans.archive import consolidate_files
+from heliofleet.plans.arrivals import check_arrivals
 from heliofleet.plans.compaction import compact_files, read_compacted
 from heliofleet.plans.portal import ingest_folder, load_period, run_monthly_report
 from heliofleet.plans.yearly_sources import YearlyLoad, load_yearly_sources
@@ -52,6 +53,13 @@ def landing_file_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audit_files(_landing_folder(spark, folder))
 
 
+def portal_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """The days for which each plant's exports have not arrived, from a walk of the landing folder that opens none."""
+    landing = scratch_folder(spark, "landing")
+    expected = unpack_files(Fleet.from_folder(spark, folder).raw("portal_files"), landing)
+    return check_arrivals(portal.list_portal_files(spark, landing), expected)
+
+
 def portal_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The landing folder's wide exports, of all three portal versions, loaded into one long table of typed cells."""
     return ingest_folder(spark, _landing_folder(spark, folder), scratch_folder(spark, "portal")).cells

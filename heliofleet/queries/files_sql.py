@@ -3,6 +3,7 @@
 from heliofleet.queries.cleaning_sql import fused
 from heliofleet.queries.common_sql import clipped, divide, each, seconds, with_frozen
 from heliofleet.queries.quality_sql import DATA_GAPS
+from heliofleet.sources.portal import PORTAL_DATASETS
 
 LANDING_FILE_AUDIT = r"""
     SELECT file_id, plant_id, file_path, modified_at, strlen(content) AS size_bytes,
@@ -12,6 +13,25 @@ LANDING_FILE_AUDIT = r"""
             ELSE 'no_separator' END AS verdict
     FROM portal_files"""
 
+PORTAL_ARRIVALS = rf"""
+    WITH exports AS (
+        SELECT plant_id, dataset, content IS NOT NULL AS present,
+            try_strptime(regexp_extract(name, '\d{{8}}'), '%Y%m%d')::DATE AS day
+        FROM (SELECT *, string_split(file_path, '/')[-1] AS name FROM portal_files), {each("dataset", *PORTAL_DATASETS)}
+        WHERE ends_with(name, '.csv') AND contains(name, dataset) AND NOT contains(name, 'change') AND day IS NOT NULL),
+    due AS (
+        SELECT *, unnest(generate_series(first_day, last_day, INTERVAL 1 DAY))::DATE AS day
+        FROM (SELECT plant_id, min(day) AS first_day, max(day) AS last_day FROM exports GROUP BY ALL)
+            JOIN (SELECT DISTINCT plant_id, dataset FROM exports) USING (plant_id)),
+    days AS (
+        SELECT due.*, count(*) FILTER (present) AS arrived, count(*) FILTER (NOT present) AS absent
+        FROM due LEFT JOIN exports USING (plant_id, dataset, day) GROUP BY ALL)
+    SELECT plant_id, dataset, first_day, last_day, sum(arrived)::BIGINT AS n_files,
+        sum(absent)::BIGINT AS n_absent_files, count(*) FILTER (arrived = 0) AS n_days_without,
+        max(day - coalesce(latest, first_day - 1)) AS longest_gap_days, max(latest) AS latest_day
+    FROM (SELECT *, max(day) FILTER (arrived > 0) OVER (PARTITION BY plant_id, dataset ORDER BY day) AS latest FROM days)
+    GROUP BY plant_id, dataset, first_day, last_day"""
+
 _PORTAL_LINES = r"""
     WITH files AS (
         SELECT file_id, plant_id, regexp_split_to_array(regexp_replace(content, '^\x{FEFF}', ''), '\r?\n') AS lines,

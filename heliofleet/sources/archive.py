@@ -7,21 +7,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliofleet.functions.text import plain_number, year_first_time
-from heliofleet.sources.folders import list_files
+from heliofleet.sources.folders import files_in_inventory, list_files
 from heliofleet.sources.lines import numbered_lines
+from heliofleet.sources.walks import WILDCARDS
 from heliofleet.workspace import materialize
 
 FILE_COLUMNS = ("file_id", "plant_id", "dataset", "folder_year", "file_path")
 
 _CHANNELS = "slice(split(header, ','), 2, length(header)) AS channels"
 
-_WILDCARDS = {
-    "{plant}": "(?<![0-9])([0-9]+)",
-    "{year}": "(?<![0-9])([0-9]{4})",
-    "{dataset}": "([^/]+)",
-    "*": "[^/]*?",
-    "?": "[^/]",
-}
+_WILDCARDS = {"{plant}": "(?<![0-9])([0-9]+)", "{dataset}": "([^/]+)", **WILDCARDS}
 _WILDCARD = re.compile(f"({'|'.join(map(re.escape, _WILDCARDS))})")
 
 
@@ -33,18 +28,18 @@ def list_archive(
     *,
     plant_id: int | None = None,
     dataset: str | None = None,
+    inventory: DataFrame | None = None,
 ) -> DataFrame:
     """A listing of the files of some years, from a pattern like ``/archive/site-{plant}/{year}/{dataset}/*.csv``.
 
     ``plant_id`` and ``dataset`` stand in for placeholders that the pattern lacks. Without ``{year}``, all files
-    count toward the first year. The folders of other years are not even listed.
+    count toward the first year. The folders of other years are not even listed, and with an ``inventory`` none is.
     """
     folder = _WILDCARD.split(pattern)[0].rpartition("/")[0]
     relative = pattern[len(folder) :].lstrip("/")
-    expression = rf"\A{_as_expression(relative, _WILDCARDS)}\z"
+    pieces = [_WILDCARDS.get(piece) or re.escape(piece) for piece in _WILDCARD.split(relative)]
+    expression = rf"\A{''.join(pieces)}\z"
     placeholders = [piece for piece in _WILDCARD.findall(relative) if piece.startswith("{")]
-    in_period = _WILDCARDS | {"{year}": f"(?:{'|'.join(f'{year:04}' for year in range(first_year, last_year + 1))})"}
-    names = [_as_expression(part, in_period) for part in relative.split("/")]
 
     def found(placeholder: str, otherwise: int | str | None) -> Column:
         if placeholder in placeholders:
@@ -58,14 +53,14 @@ def list_archive(
         "dataset": found("{dataset}", dataset),
         "folder_year": found("{year}", first_year).try_cast("int"),
     }
-    matching = list_files(spark, folder or ".", names).where(F.col("file_path").rlike(expression)).withColumns(labels)
+    if inventory is None:
+        listing = list_files(spark, folder or ".", re.sub("{plant}|{dataset}", "*", relative), (first_year, last_year))
+    else:
+        listing = files_in_inventory(inventory, folder or ".")
+    matching = listing.where(F.col("file_path").rlike(expression)).withColumns(labels)
     return matching.where(F.col("folder_year").between(first_year, last_year)).select(*FILE_COLUMNS, "location")
 
 
-def _as_expression(pattern: str, wildcards: dict[str, str]) -> str:
-    return "".join(wildcards.get(piece) or re.escape(piece) for piece in _WILDCARD.split(pattern))
-
-
 class Archive:
     """Archive files, given as blocks of their lines without the empty ones.
 

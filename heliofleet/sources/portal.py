@@ -58,6 +58,7 @@ REPORT_DATASETS = {
     12: ["meteo", "pyran", "meter", "invPOut", "invInCurr", "invInVolt"],
     13: ["meteo", "pyran", "meter"],
 }
+PORTAL_DATASETS = tuple(sorted(set().union(*REPORT_DATASETS.values())))
 
 # Pieces of the names of channels that the portal puts into a dataset's files although they measure something else.
 FOREIGN_CHANNELS = {
@@ -258,15 +259,20 @@ def file_ledger(records: DataFrame) -> DataFrame:
     )
 
 
-def select_files(listing: DataFrame, selection: Selection) -> DataFrame:
-    """The exports of the selected days, once for every ``dataset`` that their name contains.
+def dated_exports(listing: DataFrame, datasets: Sequence[str]) -> DataFrame:
+    """The exports whose name holds an ``export_day``, once for every ``dataset`` that it contains.
 
     Only the file's own name counts, never its folder. Change logs are left out.
     """
     name = file_name()
-    day = date_in_name(name)
-    in_month = (F.year(day) == selection.year) & (F.month(day) == selection.month)
-    on_days = F.dayofmonth(day).between(selection.first_day, selection.last_day)
-    wanted = F.array_distinct(F.lit(list(selection.datasets)).cast("array<string>"))
-    dated = listing.where(is_export() & ~name.contains("change") & in_month & on_days)
-    return dated.withColumn("dataset", F.explode(F.filter(wanted, lambda dataset: name.contains(dataset))))
+    wanted = F.array_distinct(F.lit(list(datasets)).cast("array<string>"))
+    exports = listing.where(is_export() & ~name.contains("change")).withColumn("export_day", date_in_name(name))
+    named = F.filter(wanted, lambda dataset: name.contains(dataset))
+    return exports.dropna(subset="export_day").withColumn("dataset", F.explode(named))
+
+
+def select_files(listing: DataFrame, selection: Selection) -> DataFrame:
+    """The ``dated_exports`` of the selected days and datasets."""
+    in_month = (F.year("export_day") == selection.year) & (F.month("export_day") == selection.month)
+    on_days = F.dayofmonth("export_day").between(selection.first_day, selection.last_day)
+    return dated_exports(listing, selection.datasets).where(in_month & on_days).drop("export_day")

@@ -13,7 +13,7 @@ from heliofleet.plans import archive
 from heliofleet.plans.compaction import compact_files, read_compacted
 from heliofleet.plans.portal import ingest_folder, load_period, run_monthly_report
 from heliofleet.schemas import TABLES
-from heliofleet.sources import folders, lines, portal
+from heliofleet.sources import folders, lines, portal, walks
 from heliofleet.sources.archive import list_archive
 from tests.support import assert_same_rows, at, make_folder, table, values
 
@@ -235,7 +235,7 @@ def test_the_audit_of_a_huge_file_reads_only_its_beginning(spark, tmp_path):
 
 
 def test_listing_enters_no_other_year_and_takes_a_flat_folder_in_batches(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(folders, "ENTRIES_PER_BATCH", 7)
+    monkeypatch.setattr(walks, "PLACES_PER_BATCH", 7)
     folder = make_folder(tmp_path, {f"a/b/1/{year}/m/{n}.csv": "" for year in (2022, 2023) for n in range(30)})
     # A name that is not UTF-8 cannot be listed, so entering its folder would fail.
     (tmp_path / "a/b/1/2022/m" / os.fsdecode(b"\xff.csv")).touch()
