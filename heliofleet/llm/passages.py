@@ -23,6 +23,8 @@ PLACE = [*DOCUMENT, "start"]
 PLACE_COLUMNS = ", ".join(f"{name} long" for name in PLACE)
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 HALF = 1 << 32
+# A chunk's arrays take about thirty times its text.
+CHUNK_BYTES = 1 << 20
 
 
 def suspect_passages(texts: DataFrame, window: int) -> DataFrame:
@@ -46,7 +48,7 @@ def window_starts(offsets: np.ndarray, window: int) -> np.ndarray:
 def _marks(batches: Batches, window: int) -> Batches:
     """A row per ``run`` of windows that take their mark from one place. Its start and stop share one number."""
     length = (window + 1) // 2
-    for chunk in chunks(batches):
+    for chunk in chunks(batches, max_bytes=CHUNK_BYTES):
         words = Words.split(chunk["text"])
         if not len(starts := window_starts(words.offsets, window)):
             continue
@@ -69,7 +71,7 @@ def _marks(batches: Batches, window: int) -> Batches:
 
 
 def _passages(batches: Batches, window: int) -> Batches:
-    for chunk in chunks(batches):
+    for chunk in chunks(batches, max_bytes=CHUNK_BYTES):
         data, starts, ends, offsets = word_bounds(chunk["text"])
         owner = np.repeat(offsets[:-1], pc.list_value_length(chunk["cleared"]).fill_null(0).to_numpy())
         run_starts, run_stops = np.divmod(chunk["cleared"].flatten().to_numpy(), HALF)

@@ -13,13 +13,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heliofleet.llm.arrays import Batches, lengths_to_offsets, mix, share, unpack
-from heliofleet.llm.passages import MULTIPLIER, PLACE, PLACE_COLUMNS, window_starts
+from heliofleet.llm.arrays import Batches, lengths_to_offsets, mix, pack, share, unpack
+from heliofleet.llm.passages import CHUNK_BYTES, MULTIPLIER, PLACE, PLACE_COLUMNS, window_starts
 from heliofleet.llm.words import Words, chunks, hash_strings
 from heliofleet.toolkit.joins import attach
 from heliofleet.workspace import materialize
@@ -28,8 +29,11 @@ from heliofleet.workspace import materialize
 CROWDED_SHARE = 1 / 4
 # Beyond so many crowded prefixes, the shortest are not listed but all count as crowded. That bounds the plan.
 MAX_CROWDED = 1 << 20
-STEP_BYTES = 16 << 20
+STEP_BYTES = 24 << 20
 RANGE_BYTES = 2 << 20
+# The more groups there are, the smaller a step's packets get. Below this size they are left to the shuffle's codec.
+SQUEEZED_BYTES = 1 << 10
+PACKET = "part long, numbers struct<size: int, data: binary>, text struct<size: int, data: binary>"
 
 
 class Suffixes(NamedTuple):
@@ -86,7 +90,7 @@ def later_windows(passages: DataFrame, window: int, group_bytes: int, wave_bytes
     n_waves = min(n_bytes // wave_bytes + 1, plan.n_groups)
     for wave in range(n_waves):
         deal = partial(_packets, plan=shared, window=window, wave=wave, n_waves=n_waves)
-        packets = distinct.mapInArrow(deal, "part long, n_suffixes long, n_bytes long, packet binary")
+        packets = distinct.mapInArrow(deal, PACKET)
         later = packets.groupBy("part").applyInArrow(_search_subtree, f"{PLACE_COLUMNS}, n_windows long")
         found.append(materialize(later, "repeats"))
     runs = reduce(DataFrame.union, found).withColumn("is_first", F.lit(False))
@@ -143,13 +147,8 @@ def deep_nodes(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def _search_subtree(packets: pa.Table) -> pa.Table:
-    numbers, texts = [], []
-    for n_suffixes, n_bytes, packet in zip(*packets.drop_columns("part").to_pydict().values()):
-        content = pa.decompress(packet, n_bytes, "zstd", asbytes=True)
-        numbers.append(np.frombuffer(content, np.int64, 4 * n_suffixes).reshape(4, -1))
-        texts.append(np.frombuffer(content, np.uint8, offset=numbers[-1].nbytes))
-    *places, lengths = np.concatenate(numbers, axis=1)
-    later = _later_leaves(np.concatenate(texts), lengths_to_offsets(lengths), places)
+    *places, lengths = _restored(packets["numbers"], np.int64).reshape(-1, len(PLACE) + 1).T
+    later = _later_leaves(_restored(packets["text"], np.uint8), lengths_to_offsets(lengths), places)
     return pa.table([*(key[later] for key in places), np.ones_like(later)], [*PLACE, "n_windows"])
 
 
@@ -168,7 +167,7 @@ def _earliest(passages: DataFrame) -> DataFrame:
 
 def _suffixes(batches: Batches, window: int) -> Iterator[Suffixes]:
     """All suffixes of the passages, in steps that take about ``STEP_BYTES`` when written out."""
-    for chunk in chunks(batches):
+    for chunk in chunks(batches, max_bytes=CHUNK_BYTES):
         words, text = Words.split(chunk["text"]), unpack(chunk["text"], np.uint8)[0].tobytes()
         hashes, first = hash_strings(words.vocabulary).take(words.codes), window_starts(words.offsets, window)
         begins, ends = words.starts[first], words.ends[first + window - 1] + 1
@@ -196,18 +195,32 @@ def _heavy_prefixes(batches: Batches, window: int, share: float) -> Batches:
 
 
 def _packets(batches: Batches, plan: Broadcast, window: int, wave: int, n_waves: int) -> Batches:
-    """One compressed packet per step and group of the wave: the suffixes' places and lengths, then their text."""
+    """A ``PACKET`` per step and group of the wave, with each suffix's place and length, and its text."""
     for suffixes in _suffixes(batches, window):
         groups = plan.value.groups(suffixes, window)
-        due = np.flatnonzero((groups >= 0) & (groups % n_waves == wave))
-        due, rows = due[np.argsort(groups[due], kind="stable")], []
-        numbers = np.vstack([suffixes.places, suffixes.ends - suffixes.begins])
-        present, firsts = np.unique(groups[due], return_index=True)
-        for group, members in zip(present, np.split(due, firsts[1:])):
-            content = b"".join([numbers[:, members].tobytes(), *suffixes.spelled(members)])
-            rows.append((group, len(members), len(content), pa.compress(content, "zstd", asbytes=True)))
-        if rows:
-            yield pa.record_batch(list(zip(*rows)), ["part", "n_suffixes", "n_bytes", "packet"])
+        if not len(due := np.flatnonzero((groups >= 0) & (groups % n_waves == wave))):
+            continue
+        due = due[np.argsort(groups[due], kind="stable")]
+        parts, firsts = np.unique(groups[due], return_index=True)
+        offsets, lengths = np.append(firsts, len(due)), suffixes.ends[due] - suffixes.begins[due]
+        numbers = pack(np.column_stack([*suffixes.places[:, due], lengths]), offsets * (len(PLACE) + 1))
+        text = pack(np.frombuffer(b"".join(suffixes.spelled(due)), np.uint8), lengths_to_offsets(lengths)[offsets])
+        yield pa.record_batch({"part": parts, "numbers": _squeezed(numbers), "text": _squeezed(text)})
+
+
+def _squeezed(values: pa.Array) -> pa.Array:
+    sizes = pc.binary_length(values)
+    large = pc.greater_equal(sizes, SQUEEZED_BYTES)
+    smaller = pa.array([pa.compress(one.as_buffer(), "zstd", asbytes=True) for one in values.filter(large)], pa.binary())
+    return pa.StructArray.from_arrays([sizes, pc.replace_with_mask(values, large, smaller)], ["size", "data"])
+
+
+def _restored(squeezed: pa.ChunkedArray, dtype: type) -> np.ndarray:
+    sizes, values = squeezed.combine_chunks().flatten()
+    large = pc.greater_equal(sizes, SQUEEZED_BYTES)
+    pairs = zip(values.filter(large), sizes.filter(large).to_pylist())
+    whole = pa.array((pa.decompress(one.as_buffer(), size, "zstd", asbytes=True) for one, size in pairs), values.type)
+    return unpack(pc.replace_with_mask(values, large, whole), dtype)[0]
 
 
 def _crowded_windows(batches: Batches, plan: Broadcast, window: int) -> Batches:
