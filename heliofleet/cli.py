@@ -95,6 +95,11 @@ def index(spark: SparkSession, args: argparse.Namespace) -> None:
     layout.recorded_spans(spark, layout.index_by_time(spark, args.fleet)).sort("plant_id", "origin").show()
 
 
+def add(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append new telemetry and alarms to a fleet, keeping its partitions, buckets and index."""
+    layout.add_deliveries(Fleet.from_folder(spark, args.deliveries), args.fleet)
+
+
 def assess(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write a quick health check of every plant."""
     health = analysis.run_quick_assessment(Fleet.from_folder(spark, args.fleet), args.period, args.step)
@@ -203,6 +208,7 @@ def _parser() -> argparse.ArgumentParser:
         "name": {"choices": sorted(queries.by_name()), "metavar": "name", "help": "one of: %(choices)s"},
         "job": {"choices": STREAMS},
         "fleet": {"help": "folder with the fleet's tables, as <table>.parquet"},
+        "deliveries": {"help": "folder with the new rows of some tables, as <table>.parquet"},
         "landing": {"help": "folder of portal exports"},
         "folder": {"help": "folder of any size, with its subfolders"},
         "inbox": {"help": "folder in which uploads arrive"},
@@ -267,6 +273,7 @@ def _parser() -> argparse.ArgumentParser:
         partition: "fleet output --buckets",
         bucket: "fleet output --buckets",
         index: "fleet",
+        add: "fleet deliveries",
         take_inventory: "folder output",
         portal_arrivals: "landing output --plant --inventory --format",
         portal_ingest: "landing output --plant --encoding --inventory",

@@ -3,6 +3,8 @@
 * ``partition_by_day`` suits jobs on periods: each plant's bucket is read only on the days that its plants want.
 * ``index_by_time`` does the same file by file, for tables that cannot be rewritten.
 * ``bucket_by_instant`` suits jobs on whole histories, which then drop repeated deliveries without a shuffle.
+
+``add_deliveries`` keeps each of them current without rewriting what is stored.
 """
 
 from collections.abc import Callable
@@ -14,12 +16,12 @@ from pyspark.sql import functions as F
 from heliofleet.functions.clock import day_of
 from heliofleet.schemas import DAY, ROW_KEYS, SERIES, TABLES, TIME_COLUMNS
 from heliofleet.sinks.tables import write_table
-from heliofleet.sources.buckets import write_bucketed
+from heliofleet.sources.buckets import append_bucketed, is_bucketed, write_bucketed
 from heliofleet.sources.fleet import Fleet, indexed_table
-from heliofleet.sources.periods import BUCKET, plant_bucket
+from heliofleet.sources.periods import BUCKET, PLACEMENT, UNPLACED, Periods, read_placement
 from heliofleet.sources.time_index import IndexedTable
 from heliofleet.toolkit.joins import lookup
-from heliofleet.workspace import exists, run_together
+from heliofleet.workspace import children, exists, is_folder, materialize, run_together, scratch_scope
 
 PLANT_BUCKETS = 16
 INSTANT_BUCKETS = 64
@@ -28,19 +30,17 @@ INSTANT_BUCKETS = 64
 def partition_by_day(fleet: Fleet, folder: str, n_buckets: int = PLANT_BUCKETS) -> Fleet:
     """Copy a fleet's tables to a new folder, with the telemetry and the alarms partitioned by plant bucket and day.
 
-    A plant whose period is open keeps only its own bucket from being pruned, so take as many buckets as leave a
-    day of one worth a file. Plants that are not listed yet lie in a bucket of their own, which is read on all days
-    of the fleet's span. A plant that is struck from the register later is read only when its bucket is.
+    Plants with like periods share a bucket. Take as many buckets as leave a day of one worth a file. Plants that are
+    not listed lie in a further one, which is read on all days of the fleet's span.
     """
-    bucket = BUCKET.format(n_buckets)
-    listed = fleet.raw("plants").select("plant_id", plant_bucket(n_buckets).alias(bucket)).distinct()
 
     def write(rows: DataFrame, name: str, destination: str) -> None:
-        placed = lookup(rows, listed, ["plant_id"], spread=ROW_KEYS[name]).fillna(n_buckets, bucket)
-        dated = placed.select(*rows.columns, bucket, day_of(TIME_COLUMNS[name]).alias(DAY))
-        write_table(dated.hint("rebalance", bucket, DAY), destination, partition_by=[bucket, DAY])
+        _write_days(rows, name, destination, placement, "errorifexists")
+        write_table(placement.hint("rebalance"), f"{destination}/{PLACEMENT}")
 
-    return _copy(fleet, folder, dict.fromkeys(TIME_COLUMNS, write))
+    with scratch_scope(fleet.spark):
+        placement = materialize(Periods.of_plants(fleet.plants).placement(n_buckets), "placement")
+        return _copy(fleet, folder, dict.fromkeys(TIME_COLUMNS, write))
 
 
 def bucket_by_instant(fleet: Fleet, folder: str, n_buckets: int = INSTANT_BUCKETS) -> Fleet:
@@ -61,6 +61,24 @@ def index_by_time(spark: SparkSession, folder: str, index_folder: str | None = N
     return present
 
 
+def add_deliveries(deliveries: Fleet, folder: str, index_folder: str | None = None) -> Fleet:
+    """Append new telemetry and alarms to a stored fleet, each table in the layout that it has.
+
+    Copies of a row count once in every job, so after a failure this can simply be run again. A table that is one file,
+    or is partitioned in some other way, is refused before anything is written.
+    """
+    spark = deliveries.spark
+    tables = [indexed_table(name, folder, index_folder) for name in TIME_COLUMNS if deliveries.has(name)]
+
+    def add(table: IndexedTable, rows: DataFrame, append: Callable[[DataFrame], object]) -> None:
+        append(rows)
+        if exists(spark, table.index):
+            table.refresh(spark)
+
+    run_together(spark, {one: partial(add, one, deliveries.raw(one.name), _appender(spark, one)) for one in tables})
+    return Fleet.from_folder(spark, folder, index_folder)
+
+
 def recorded_spans(spark: SparkSession, tables: list[IndexedTable]) -> DataFrame:
     """Per table, as ``origin``, and plant: its rows and its first and last time, from the index alone."""
     entries = reduce(DataFrame.union, [one.entries(spark).withColumn("origin", F.lit(one.name)) for one in tables])
@@ -69,6 +87,28 @@ def recorded_spans(spark: SparkSession, tables: list[IndexedTable]) -> DataFrame
     )
 
 
+def _write_days(rows: DataFrame, name: str, destination: str, placement: DataFrame | None, mode: str) -> None:
+    dated, partitions = rows.withColumn(DAY, day_of(TIME_COLUMNS[name])), [DAY]
+    if placement is not None:
+        dated = lookup(dated, placement, ["plant_id"], spread=ROW_KEYS[name]).fillna(UNPLACED, BUCKET)
+        partitions = [BUCKET, DAY]
+    clustered = dated.select(*rows.columns, *partitions).hint("rebalance", *partitions)
+    write_table(clustered, destination, mode=mode, partition_by=partitions)
+
+
+def _appender(spark: SparkSession, table: IndexedTable) -> Callable[[DataFrame], object]:
+    name, location, _ = table
+    if is_bucketed(spark, location):
+        return partial(append_bucketed, name=name, location=location)
+    placement = read_placement(spark, location)
+    partitioned_by = {child.partition("=")[0] for child in children(spark, location) if "=" in child}
+    if placement is not None or partitioned_by == {DAY}:
+        return partial(_write_days, name=name, destination=location, placement=placement, mode="append")
+    if partitioned_by or (exists(spark, location) and not is_folder(spark, location)):
+        raise ValueError(f"{location} is one file or has partitions of another kind, so nothing can be added to it.")
+    return partial(write_table, destination=location, mode="append")
+
+
 def _copy(fleet: Fleet, folder: str, writers: dict[str, Callable[[DataFrame, str, str], None]]) -> Fleet:
     def copy(name: str) -> None:
         rows, destination = fleet.raw(name), f"{folder}/{name}.parquet"

@@ -38,12 +38,28 @@ def is_bucketed(spark: SparkSession, location: str) -> bool:
 
 def read_bucketed(spark: SparkSession, name: str, location: str) -> DataFrame:
     """Such a table, with its buckets known to the optimizer."""
-    n_buckets = int(json.loads(read_text(spark, f"{location}/{DESCRIPTION}"))["buckets"])
+    with _declared(spark, name, location) as table:
+        return spark.table(table)
+
+
+def append_bucketed(rows: DataFrame, name: str, location: str) -> None:
+    """Add rows to such a table, as a further file in each bucket."""
+    with _declared(rows.sparkSession, name, location) as table:
+        rows.repartition(_count_buckets(rows.sparkSession, location), *INSTANT).write.insertInto(table)
+
+
+def _count_buckets(spark: SparkSession, location: str) -> int:
+    return int(json.loads(read_text(spark, f"{location}/{DESCRIPTION}"))["buckets"])
+
+
+@contextmanager
+def _declared(spark: SparkSession, name: str, location: str) -> Iterator[str]:
+    n_buckets = _count_buckets(spark, location)
     layout = f"CLUSTERED BY ({', '.join(INSTANT)}) SORTED BY ({', '.join(SERIES[name])}, ts) INTO {n_buckets} BUCKETS"
     with _catalog_name(spark) as table:
         statement = f"CREATE TABLE {table} ({TABLES[name]}) USING parquet {layout} LOCATION {{location}}"
         spark.sql(statement, location=qualified(spark, location))
-        return spark.table(table)
+        yield table
 
 
 @contextmanager

@@ -20,7 +20,7 @@ from heliofleet.schemas import (
     require_columns,
 )
 from heliofleet.sources.buckets import is_bucketed, read_bucketed
-from heliofleet.sources.periods import Periods
+from heliofleet.sources.periods import Periods, read_placement
 from heliofleet.sources.time_index import IndexedTable
 from heliofleet.toolkit.joins import Register
 from heliofleet.workspace import exists
@@ -106,10 +106,13 @@ class Fleet:
         source = self._locate(name)
         if source is None:
             return empty_table(self.spark, TABLES[name])
-        rows = self._open(name, source.location if isinstance(source, IndexedTable) else source)
+        stored = source.location if isinstance(source, IndexedTable) else source
+        rows = self._open(name, stored)
         if periods is None or name not in TIME_COLUMNS:
             return conform(rows, TABLES[name])
-        rows = source.read(self.spark, periods) if isinstance(source, IndexedTable) else periods.prune(rows)
+        if isinstance(source, IndexedTable):
+            rows = source.read(self.spark, periods)
+        rows = periods.prune(rows, read_placement(self.spark, stored) if isinstance(stored, str) else None)
         return periods.keep(conform(rows, TABLES[name]), TIME_COLUMNS[name], TIME_COLUMNS[name], ROW_KEYS[name])
 
     def _open(self, name: str, source: str | DataFrame) -> DataFrame:

@@ -2,32 +2,43 @@
 
 Spark cannot skip Parquet data by a time without a zone, and it prunes each partition column by itself, so one plant
 with an open period would keep every day of every plant in the scan. The partitions that are wanted are therefore
-worked out from the ``plants`` table when the job runs, as pairs of a bucket and a run of days.
+worked out from the ``plants`` table when the job runs, as pairs of a bucket of plants and a run of days.
+
+Buckets by hash would not do: where one period in five is open, nearly every bucket would hold one. So plants with
+like periods share a bucket, and each table keeps a ``PLACEMENT`` that says where its plants lie. Periods may change
+afterwards; that costs some pruning and never a row.
 """
 
-import re
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliofleet.functions.clock import Period, day_of
 from heliofleet.functions.numeric import holds, or_else
 from heliofleet.schemas import DAY
 from heliofleet.toolkit.joins import lookup
-
-# A bucket's partition column is named after the number of buckets, so that a table describes its own layout.
-BUCKET = "bucket_of_{}"
+from heliofleet.toolkit.ordering import with_positions
+from heliofleet.workspace import exists, is_folder
+
+BUCKET = "plant_bucket"
+# The bucket of the plants that were not listed when the table was laid out.
+UNPLACED = -1
+# Within a table's folder, where Spark does not take it for data.
+PLACEMENT = "_layout/plant_buckets.parquet"
 # Of the gaps between the periods in a bucket, so many are skipped, the widest first. That bounds what is fetched.
 GAPS_PER_BUCKET = 16
 
 _NEVER = 10**7
+_FIRST, _LAST = f"coalesce(unix_date(first_day), -{_NEVER})", f"coalesce(unix_date(last_day), {_NEVER})"
 
 
-def plant_bucket(n_buckets: int) -> Column:
-    """The bucket of a listed plant. Plants that are not listed lie in a further one, numbered ``n_buckets``."""
-    return F.pmod(F.hash(F.col("plant_id").cast("long")), F.lit(n_buckets))
+def read_placement(spark: SparkSession, location: str) -> DataFrame | None:
+    """Each ``plant_id`` with its ``BUCKET``, if the table at a location is partitioned by them."""
+    if is_folder(spark, location) and exists(spark, f"{location}/{PLACEMENT}"):
+        return spark.read.schema(f"plant_id bigint, {BUCKET} int").parquet(f"{location}/{PLACEMENT}")
+    return None
 
 
 @dataclass(frozen=True)
@@ -36,7 +47,6 @@ class Periods:
 
     span: Period
     own: DataFrame | None = None
-    _gaps: dict[int, str] = field(default_factory=dict, compare=False)
 
     @classmethod
     def of_plants(cls, plants: DataFrame, default: Period = (None, None)) -> "Periods":
@@ -46,6 +56,13 @@ class Periods:
         own = plants.select("plant_id", first.alias("first_day"), last.alias("last_day"))
         return cls(tuple(plants.agg(*ends).first()), own)
 
+    def placement(self, n_buckets: int) -> DataFrame:
+        """Deal the plants evenly into buckets: the open periods first, then the others by their length and start."""
+        length_class = "coalesce(-floor(log2(abs(datediff(last_day, first_day)) + 1)), -99) AS kind"
+        order = self.own.selectExpr("plant_id", "0 AS fleet", length_class, f"{_FIRST} AS first", f"{_LAST} AS last")
+        ranked = with_positions(order.dropDuplicates(["plant_id"]), "fleet", ["kind", "first", "last", "plant_id"])
+        return ranked.selectExpr("plant_id", f"int(position * {n_buckets} DIV group_size) AS {BUCKET}")
+
     def keep(self, rows: DataFrame, first_ts: str, last_ts: str, spread: str) -> DataFrame:
         """The rows whose stretch of time touches their plant's period. A row without a time touches none."""
 
@@ -58,34 +75,26 @@ class Periods:
         dated = lookup(kept, self.own, ["plant_id"], spread=spread)
         return dated.where(touches(F.col("first_day"), F.col("last_day"))).select(*rows.columns)
 
-    def prune(self, rows: DataFrame) -> DataFrame:
-        """Leave out the partitions of days, or of buckets and days, in which no row can be wanted."""
+    def prune(self, rows: DataFrame, placement: DataFrame | None = None) -> DataFrame:
+        """Leave out the partitions of days, or with their ``placement`` of buckets and days, that no plant wants."""
         if DAY not in rows.columns:
             return rows
         first, last = self.span
         rows = rows.where(F.col(DAY) >= first) if first else rows
         rows = rows.where(F.col(DAY) <= last) if last else rows
-        for name in rows.columns:
-            if self.own is not None and (layout := re.fullmatch(BUCKET.format("([0-9]+)"), name)):
-                rows = rows.where(f"NOT {self._in_gap(int(layout[1]))}")
-        return rows
-
-    def _in_gap(self, n_buckets: int) -> str:
-        """A condition on the partition columns: no plant of the bucket wants the day."""
-        if n_buckets not in self._gaps:
-            cases = [f"WHEN {n_buckets} THEN false"]
-            for bucket, gaps in _gaps(self.own, n_buckets).collect():
-                within = [f"unix_date(date({DAY})) BETWEEN {gap.opens} AND {gap.closes}" for gap in gaps]
-                cases.append(f"WHEN {bucket} THEN {' OR '.join(within) or 'false'}")
-            self._gaps[n_buckets] = f"CASE {BUCKET.format(n_buckets)} {' '.join(cases)} ELSE true END"
-        return self._gaps[n_buckets]
-
-
-def _gaps(own: DataFrame, n_buckets: int) -> DataFrame:
+        if self.own is None or placement is None:
+            return rows
+        cases = [f"WHEN {UNPLACED} THEN false"]
+        for bucket, gaps in _gaps(lookup(placement, self.own, ["plant_id"], spread=None)).collect():
+            within = [f"unix_date(date({DAY})) BETWEEN {gap.opens} AND {gap.closes}" for gap in gaps]
+            cases.append(f"WHEN {bucket} THEN {' OR '.join(within) or 'false'}")
+        return rows.where(f"NOT CASE {BUCKET} {' '.join(cases)} ELSE false END")
+
+
+def _gaps(placed: DataFrame) -> DataFrame:
     """Per bucket, the runs of day numbers before, between and after its plants' periods."""
-    first, last = f"coalesce(unix_date(first_day), -{_NEVER})", f"coalesce(unix_date(last_day), {_NEVER})"
-    ends = f"array(struct({first} AS first, {last} AS last), struct({_NEVER} AS first, {_NEVER} AS last))"
-    periods = own.select(plant_bucket(n_buckets).alias("bucket"), F.inline(F.expr(ends))).distinct()
+    ends = f"array(struct({_FIRST} AS first, {_LAST} AS last), struct({_NEVER} AS first, {_NEVER} AS last))"
+    periods = placed.select(F.col(BUCKET).alias("bucket"), F.inline(F.expr(ends))).distinct()
     earlier = "OVER (PARTITION BY bucket ORDER BY first, last ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     gaps = periods.selectExpr("bucket", f"coalesce(max(last) {earlier}, -{_NEVER}) + 1 AS opens", "first - 1 AS closes")
     ranked = gaps.selectExpr("*", "row_number() OVER (PARTITION BY bucket ORDER BY opens - closes) AS rank")

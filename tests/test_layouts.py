@@ -7,16 +7,17 @@ import os
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from heliofleet import Fleet, cli
 from heliofleet.operators import cleaning, performance
 from heliofleet.plans import analysis, layout
 from heliofleet.sources import periods
+from heliofleet.sources.fleet import indexed_table
 from tests.support import assert_same_rows, physical_plan, table, values
 
 PLANTS = "plant_id bigint, period_start date, period_end date"
-BUCKETS = 4
 
 
 def january(day: int | None) -> date | None:
@@ -46,23 +47,24 @@ def plant_days(fleet: Fleet, period=None) -> list[tuple]:
     return values(rows, "plant_id", "day", by=["plant_id", "day"])
 
 
+def stored_days(folder: Path) -> dict[Path, set[tuple]]:
+    """The plants and days in each file of the readings."""
+    files = {path: pq.read_table(path).to_pylist() for path in folder.glob("readings.parquet/*=*/*=*/*.parquet")}
+    return {path: {(row["plant_id"], row["ts"].day) for row in rows} for path, rows in files.items()}
+
+
 def test_an_open_period_opens_no_other_buckets_days(spark, tmp_path, monkeypatch):
-    ids = spark.range(1, 40).selectExpr("id AS plant_id")
-    in_bucket = [[], [], [], []]
-    for plant, bucket in ids.select("plant_id", periods.plant_bucket(BUCKETS)).collect():
-        in_bucket[bucket].append(plant)
-    endless, early, late, inverted, unlisted = in_bucket[0][0], *in_bucket[1][:2], in_bucket[2][0], in_bucket[1][2]
-    own = {endless: (None, None), early: (2, 3), late: (9, None), inverted: (6, 5)}
-    rows = daily_readings(spark, [*own, unlisted], range(1, 11))
+    own = {1: (None, None), 2: (9, None), 3: (2, 3), 4: (9, 10), 5: (6, 5), 6: (5, 5)}
+    rows = daily_readings(spark, [*own, 7], range(1, 11))
     flat = Fleet.from_sources(spark, {"plants": plants(spark, own), "readings": rows})
-    laid_out, expected = layout.partition_by_day(flat, str(tmp_path), BUCKETS), plant_days(flat)
-    assert len(expected) == 10 + 2 + 2 + 10
+    laid_out, expected = layout.partition_by_day(flat, str(tmp_path), 3), plant_days(flat)
+    assert len(expected) == 10 + 2 + 2 + 2 + 0 + 1 + 10
     with monkeypatch.context() as patch:
         patch.setattr(periods, "GAPS_PER_BUCKET", 1)
         assert plant_days(laid_out) == expected
 
-    unwanted = [*tmp_path.glob("*/bucket_of_4=1/day=*-0[145678]/*.parquet"), *tmp_path.glob("*/*_4=2/*/*.parquet")]
-    assert len(unwanted) == 16
+    unwanted = [path for path, held in stored_days(tmp_path).items() if held.isdisjoint(expected)]
+    assert len(unwanted) == 7 + 8
     for path in unwanted:
         spoil(path)
     assert plant_days(laid_out) == expected
@@ -75,6 +77,52 @@ def test_an_open_period_opens_no_other_buckets_days(spark, tmp_path, monkeypatch
         laid_out.readings.count()
 
 
+def test_many_open_periods_share_their_buckets_and_periods_may_change_later(spark, tmp_path):
+    own = {plant: [(None, None), (2, 3), (7, 8), (None, 1)][plant % 4] for plant in range(40)}
+    rows = daily_readings(spark, list(own), range(1, 11))
+    layout.partition_by_day(Fleet.from_sources(spark, {"plants": plants(spark, own), "readings": rows}), tmp_path, 4)
+
+    def wanted(current: dict, readings) -> list[tuple]:
+        return plant_days(Fleet.from_sources(spark, {"plants": plants(spark, current), "readings": readings}))
+
+    changed = {plant: period for plant, period in own.items() if plant != 1} | {2: (1, 9), 4: (5, 5)}
+    assert wanted(changed, f"{tmp_path}/readings.parquet") == wanted(changed, rows)
+    expected = wanted(own, rows)
+    unwanted = [path for path, held in stored_days(tmp_path).items() if not held <= set(expected)]
+    assert len(unwanted) == 8 + 8 + 9
+    for path in unwanted:
+        spoil(path)
+    assert wanted(own, f"{tmp_path}/readings.parquet") == expected
+
+
+@pytest.mark.parametrize("command", ["partition", "bucket", "index"])
+def test_deliveries_are_added_in_a_tables_own_layout_and_may_be_added_twice(spark, tmp_path, command):
+    register = plants(spark, {1: (2, 6), 2: (None, None)})
+    history, new = daily_readings(spark, [1, 2], range(1, 5)), daily_readings(spark, [1, 2, 3], range(4, 9))
+    for name, rows in {"old/plants": register, "old/readings": history, "new/readings": new}.items():
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    folder = f"{tmp_path}/{'old' if command == 'index' else command}"
+    cli.main([command, folder] if command == "index" else [command, f"{tmp_path}/old", folder, "--buckets=2"])
+    for _ in range(2):
+        cli.main(["add", folder, f"{tmp_path}/new"])
+    fleet = Fleet.from_folder(spark, folder)
+    whole = Fleet.from_sources(spark, {"plants": register, "readings": history.union(new)})
+    assert fleet.raw("readings").count() == 8 + 2 * 15 and plant_days(fleet) == plant_days(whole)
+    assert ("Exchange hashpartitioning" in physical_plan(fleet.readings)) == (command != "bucket")
+    if command == "index":
+        spans = layout.recorded_spans(spark, [indexed_table("readings", folder)])
+        assert values(spans, "n_rows", by=["plant_id"]) == [14, 14, 10]
+
+
+def test_nothing_is_added_if_one_table_cannot_take_rows(spark, tmp_path):
+    rows = daily_readings(spark, [1], range(1, 3))
+    rows.write.parquet(f"{tmp_path}/string_data.parquet", partitionBy="dataset")
+    deliveries = {"readings": rows, "string_data": rows.selectExpr("*", "1 AS string_id")}
+    with pytest.raises(ValueError, match="string_data.parquet is one file or has partitions of another kind"):
+        layout.add_deliveries(Fleet.from_sources(spark, deliveries), str(tmp_path))
+    assert not (tmp_path / "readings.parquet").exists()
+
+
 def test_an_index_opens_only_the_files_of_each_period_and_those_that_it_does_not_know(spark, tmp_path):
     def deliver(plant: int, days: range) -> Path:
         before = set(tmp_path.rglob("readings.parquet/*.parquet"))
