@@ -20,6 +20,8 @@ from heliofleet.workspace import materialize
 HASH_BITS = 62
 SPARE_BITS = 3
 PAGE_BITS = 8
+# There is a writing task per shard, up to as many as one shuffle can well keep track of.
+MAX_WRITERS = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -94,7 +96,8 @@ def write_shards(documents: DataFrame, directory: Directory, folder: str) -> Dat
     The folder must not exist yet. Within a file, rows lie in the order of their hashes, which shuffles them.
     """
     assigned = directory.assign(documents)
-    by_shard = assigned.repartition("shard_id").sortWithinPartitions("shard_id", _deepest_bucket(directory.seed))
+    dealt = assigned.repartition(min(max(directory.shards.count(), 2), MAX_WRITERS), "shard_id")
+    by_shard = dealt.sortWithinPartitions("shard_id", _deepest_bucket(directory.seed))
     by_shard.write.partitionBy("shard_id").parquet(folder)
     return documents.sparkSession.read.schema(assigned.schema).parquet(folder)
 
