@@ -5,7 +5,9 @@ word's character n-grams. Viterbi then finds the best language for every word wh
 penalty, which yields the spans of a mixed text.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heliofleet.llm.arrays import Batches, lengths_to_offsets, owners, ranges, sum_over_partitions, sums, unpack
-from heliofleet.llm.words import CHUNK_BYTES, Words, bound_arrow_batches, chunks, code_points, text_or_empty
+from heliofleet.llm.viterbi import viterbi
+from heliofleet.llm.words import Words, bound_arrow_batches, chunks, code_points, text_or_empty
 
 UNDETERMINED = "und"
 IDENTIFIED = "struct<lang: string, score: double, spans: array<struct<start: long, end: long, lang: string>>>"
@@ -51,6 +54,8 @@ FEATURE_BITS = 18
 # The weight of all languages together in each one's n-gram probabilities, which bounds what one n-gram can prove.
 SMOOTHING = 0.01
 MAX_LANGUAGES = 256
+# Words and characters are scored in segments of so many scores, however long a text and however many the languages.
+SEGMENT_SCORES = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -70,10 +75,9 @@ class LanguageIdentifier:
         name. A text that is null or has no letter is ``und``, with a score of 0 and no spans; so is every text if
         no language was learned.
         """
-        chunk_bytes = CHUNK_BYTES * 8 // max(len(self.languages), 8)
 
         def identify_all(texts: pa.Array) -> pa.Array:
-            parts = chunks([pa.record_batch({"text": texts})], max_bytes=chunk_bytes)
+            parts = chunks([pa.record_batch({"text": texts})])
             return pa.concat_arrays([self._identify(part["text"]) for part in parts])
 
         if not self.languages:
@@ -83,16 +87,18 @@ class LanguageIdentifier:
     def _identify(self, texts: pa.Array) -> pa.Array:
         words = Words.split(texts)
         spelling = Spelling.of(words.vocabulary)
-        scores = sums(sum(self.weights.take(grams, axis=0) for grams in spelling.grams), spelling.offsets, np.float32)
-        scores[~self.candidates[spelling.scripts]] = -1e6
-
         lettered = np.flatnonzero(spelling.n_letters[words.codes])
         codes, offsets = words.codes[lettered], np.searchsorted(lettered, words.offsets)
-        scores = scores.take(codes, axis=0)
-        firsts, labels = viterbi(scores, offsets, self.switch_penalty)
+        segments = self._segments(codes)
+
+        @lru_cache(1)
+        def scores(segment: int) -> np.ndarray:
+            return self._word_scores(spelling, segments[segment])
+
+        firsts, labels = viterbi(map(scores, range(len(segments))), offsets, self.switch_penalty)
         span_words, text_spans = np.append(firsts, len(codes)), np.searchsorted(firsts, offsets)
 
-        evidence = sums(scores, span_words)
+        evidence = self._sums(map(scores, range(len(segments))), span_words, np.float64)
         odds = np.exp(evidence - evidence.max(axis=1, keepdims=True))
         letters = odds / odds.sum(axis=1, keepdims=True) * sums(spelling.n_letters[codes], span_words)[:, None]
         letters = sums(letters, text_spans)
@@ -106,6 +112,32 @@ class LanguageIdentifier:
         }
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
+    def _word_scores(self, spelling: "Spelling", codes: np.ndarray) -> np.ndarray:
+        """A row of log odds for each word. Each distinct one is scored once."""
+        occurs = np.bincount(codes) > 0
+        used = np.flatnonzero(occurs)
+        lengths = spelling.offsets[used + 1] - spelling.offsets[used]
+        by_character = (
+            sum(self.weights.take(grams.take(places), axis=0) for grams in spelling.grams)
+            for places in self._segments(ranges(spelling.offsets[used], lengths))
+        )
+        scores = self._sums(by_character, lengths_to_offsets(lengths), np.float32)
+        scores[~self.candidates[spelling.scripts[used]]] = -1e6
+        return scores.take(np.cumsum(occurs).take(codes) - 1, axis=0)
+
+    def _segments(self, places: np.ndarray) -> list[np.ndarray]:
+        size = max(SEGMENT_SCORES // len(self.languages), 1)
+        return [places[start : start + size] for start in range(0, len(places), size)]
+
+    def _sums(self, segments: Iterable[np.ndarray], offsets: np.ndarray, dtype: type) -> np.ndarray:
+        """The sum of each list of rows of scores, which come in segments that may cut a list."""
+        totals, start = np.zeros((len(offsets) - 1, len(self.languages)), dtype), 0
+        for scores in segments:
+            first, last = np.searchsorted(offsets, start, "right") - 1, np.searchsorted(offsets, start + len(scores))
+            totals[first:last] += sums(scores, np.clip(offsets[first : last + 1] - start, 0, len(scores)), dtype)
+            start += len(scores)
+        return totals
+
 
 def train_language_identifier(documents: DataFrame, switch_penalty: float = 15.0) -> LanguageIdentifier:
     """Count the character n-grams and scripts of all ``text``, by ``lang``.
@@ -188,38 +220,6 @@ class Spelling:
         return cls(np.diff(firsts), _scripts(letters[places[firsts[:-1]]]), grams, offsets)
 
 
-def viterbi(scores: np.ndarray, offsets: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
-    """The first word and the label of each span, in the best labelling of several texts' ``scores`` by word.
-
-    All texts advance together, longest first, so there is one step for each word of the longest.
-    """
-    lengths = np.diff(offsets)
-    texts = np.argsort(-lengths, kind="stable")[: np.count_nonzero(lengths)]
-    running = np.searchsorted(-lengths[texts], -np.arange(lengths.max(initial=0)))
-    steps = lengths_to_offsets(running)
-    schedule = offsets[texts][ranges(np.zeros_like(running), running)] + owners(steps)
-    trellis = scores.take(schedule, axis=0).T.copy()
-    behind = np.zeros((scores.shape[1], len(texts)), scores.dtype)
-    for start, stop in zip(steps.tolist(), steps[1:].tolist()):
-        step = trellis[:, start:stop]
-        step += np.maximum(behind[:, : stop - start], -penalty)
-        step -= step.max(axis=0)
-        behind = step
-    deficits = np.empty_like(trellis)
-    deficits[:, schedule] = trellis
-
-    # Going back, a label lasts until the word at which it trailed the best one by more than the penalty.
-    trailing = np.maximum.accumulate((deficits < -penalty) * np.arange(1, len(scores) + 1, dtype=np.int32), axis=1)
-    labels = np.full(len(scores), -1)
-    begins, lasts = offsets[texts], offsets[texts + 1] - 1
-    while len(lasts):
-        best = deficits[:, lasts].argmax(axis=0)
-        firsts = np.maximum(trailing[best, lasts], begins)
-        labels[firsts] = best
-        begins, lasts = begins[firsts > begins], firsts[firsts > begins] - 1
-    return np.flatnonzero(labels >= 0), labels[labels >= 0]
-
-
 def _scripts(letters: np.ndarray) -> np.ndarray:
     scripts = np.full(len(letters), len(SCRIPTS))
     for number, blocks in enumerate(SCRIPTS.values()):

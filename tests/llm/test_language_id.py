@@ -1,16 +1,20 @@
 """Languages and spans are found in texts that the model has not seen. The three languages are made up."""
 
+import tracemalloc
 from collections import Counter
+from dataclasses import replace
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pytest import approx
 
+from heliofleet.llm import language_id, viterbi
 from heliofleet.llm.arrays import lengths_to_offsets
-from heliofleet.llm.language_id import LanguageIdentifier, keep_languages, train_language_identifier, viterbi
+from heliofleet.llm.language_id import LanguageIdentifier, keep_languages, train_language_identifier
 from tests.llm.corpus import ODD_TEXTS, documents, fetch, prose
 
 LANGUAGES = {
@@ -35,12 +39,28 @@ def identify(spark, identifier: LanguageIdentifier, texts: list[str | None]) ->
     return fetch(documents(spark, enumerate(texts)).select(identifier.identify().alias("it")).select("it.*"))
 
 
+def spans(scores: np.ndarray, offsets: np.ndarray, penalty: float, segment_words: int, lane_words: int) -> tuple:
+    segments = [scores[start : start + segment_words] for start in range(0, len(scores), segment_words)]
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(viterbi, "LANE_WORDS", lane_words)
+        return viterbi.viterbi(segments, offsets, penalty)
+
+
+@settings(deadline=None)
+@given(st.lists(st.integers(0, 60), max_size=4), st.integers(0, 40), st.integers(1, 70), st.integers(1, 9))
+def test_segments_and_lanes_change_no_span(lengths, penalty, segment_words, lane_words):
+    offsets = lengths_to_offsets(np.array(lengths, int))
+    scores = np.random.default_rng(penalty).normal(0, 3, (offsets[-1], 3)).astype(np.float32)
+    cut, whole = spans(scores, offsets, penalty, segment_words, lane_words), spans(scores, offsets, penalty, 999, 999)
+    assert np.array_equal(cut, whole)
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(0, 5), max_size=4), st.integers(0, 2**32), st.integers(0, 6))
 def test_viterbi_reaches_the_best_of_all_labellings(lengths, seed, penalty):
     offsets = lengths_to_offsets(np.array(lengths, int))
     scores = np.random.default_rng(seed).integers(-5, 5, (offsets[-1], 3)).astype(np.float32)
-    firsts, labels = viterbi(scores, offsets, penalty)
+    firsts, labels = spans(scores, offsets, penalty, segment_words=100, lane_words=100)
     by_word = np.repeat(labels, np.diff([*firsts, offsets[-1]]))
     for start, stop in pairwise(offsets):
         paths = [by_word[start:stop], *product(range(3), repeat=stop - start)]
@@ -97,6 +117,24 @@ def test_spans_cover_a_mixed_text_up_to_its_far_end(spark, identifier):
     assert [span["lang"] for span in plain["spans"]] == ["north"]
 
 
+def test_segments_may_cut_texts_and_words(identifier, monkeypatch):
+    texts = pa.array([*ODD_TEXTS[1:], f"{text_in('south', 1, 30)} {'sulvesk' * 40} {text_in('east', 1, 30)}"])
+    whole = identifier._identify(texts).to_pylist()
+    monkeypatch.setattr(language_id, "SEGMENT_SCORES", 21)
+    assert identifier._identify(texts).to_pylist() == [row | {"score": approx(row["score"], 1e-5)} for row in whole]
+
+
+def test_a_long_text_among_many_languages_needs_no_score_per_word_and_language(identifier):
+    names, n_words = tuple(f"{name} {copy}" for copy in range(80) for name in identifier.languages), 400_000
+    tiled = {"weights": np.tile(identifier.weights, 80), "candidates": np.tile(identifier.candidates, 80)}
+    text = pa.array([f"{text_in('north', 1, 2000)} " * (n_words // 2000)])
+    tracemalloc.start()
+    (found,) = replace(identifier, languages=names, **tiled)._identify(text).to_pylist()
+    peak_bytes = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [span["lang"] for span in found["spans"]] == ["north 0"] and peak_bytes < 2 * n_words * len(names)
+
+
 def test_only_texts_without_letters_are_undetermined(spark, identifier):
     texts = [*ODD_TEXTS, "汉字", "щщщ"]
     found = identify(spark, identifier, texts)
