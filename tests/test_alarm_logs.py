@@ -29,7 +29,7 @@ def test_any_ranges_give_the_records_of_pythons_csv_even_with_stray_quotes(spark
     monkeypatch.setattr(records, "RANGE_BYTES", range_bytes)
     draw, pieces = random.Random(range_bytes), ["\n", "\n", "\r\n", '"', '""', ',"', '",', ",", "a", "é", "7,x,y\n"]
     texts = {f"{n:03}": "\n" * (n % 3) + "a,b\n" + "".join(draw.choices(pieces, k=n % 30)) for n in range(120)}
-    listing = folders.list_files(spark, make_folder(tmp_path, texts)).withColumn("encoding", F.lit("utf-8"))
+    listing = folders.list_files(spark, make_folder(tmp_path, texts)).withColumn("encoding", F.lit(lines.UTF8))
     found = records.read_records(lines.with_headers(listing)).withColumn("fields", csv_fields("line_text"))
     expected = [(name, *record) for name, text in texts.items() for record in csv_records(text)]
     assert values(found, "file_path", "line_no", "fields", by=["file_path", "line_no"]) == expected
@@ -48,6 +48,30 @@ def test_many_tasks_read_one_log_whose_messages_look_like_records(spark, tmp_pat
     assert len(loaded.records.inputFiles()) >= min(spark.sparkContext.defaultParallelism, 4)
 
 
+def test_a_quote_that_never_closes_does_not_pull_the_rest_of_its_log_into_one_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(records, "RANGE_BYTES", 1000)
+    monkeypatch.setattr(records, "UNCLOSED_BYTES", 1000)
+    folder = make_folder(tmp_path, {"a": HEADER + "1,fine,,,\n" * 150 + '2,"cut\n' + "3,lost,,,\n" * 5000})
+    listing = folders.list_files(spark, folder).withColumn("encoding", F.lit(lines.UTF8))
+    found = records.read_records(lines.with_headers(listing))
+    *closed, last = values(found, "line_no", "unclosed", "line_text", by=["line_no"])
+    assert closed == [(line_no, False, "1,fine,,,") for line_no in range(2, 152)]
+    assert last[:2] == (152, True) and len(last[2]) < 1000
+
+
+def test_a_log_that_breaks_off_is_reported_and_the_others_load(spark, tmp_path, monkeypatch):
+    def survey(file, start: int, stop: int, sound=records._survey) -> dict:
+        if start > 1000:
+            raise OSError("bad block")
+        return sound(file, start, stop)
+
+    monkeypatch.setattr(records, "RANGE_BYTES", 100)
+    monkeypatch.setattr(records, "_survey", survey)
+    folder = make_folder(tmp_path, {"1": HEADER + "1,fine,,,\n" * 50, "2": HEADER + "2,lost,,,\n" * 500})
+    loaded = load_alarm_logs(spark, {plant: f"{folder}/{plant}" for plant in (1, 2)})
+    assert values(loaded.logs, "n_loaded", "problem", by=["plant_id"]) == [(50, None), (0, "unreadable")]
+
+
 def test_bad_logs_and_records_are_reported_and_the_others_load(spark, tmp_path, caplog):
     spoiled = b"1,fine,,,\n2,5\xb0,,,\n3,,never,,\n4,,,,,\n5,,,,\n6,\"cut\n7,,,,\n"
     files = {
