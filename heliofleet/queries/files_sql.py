@@ -29,7 +29,8 @@ PORTAL_ARRIVALS = rf"""
     SELECT plant_id, dataset, first_day, last_day, sum(arrived)::BIGINT AS n_files,
         sum(absent)::BIGINT AS n_absent_files, count(*) FILTER (arrived = 0) AS n_days_without,
         max(day - coalesce(latest, first_day - 1)) AS longest_gap_days, max(latest) AS latest_day
-    FROM (SELECT *, max(day) FILTER (arrived > 0) OVER (PARTITION BY plant_id, dataset ORDER BY day) AS latest FROM days)
+    FROM (
+        SELECT *, max(day) FILTER (arrived > 0) OVER (PARTITION BY plant_id, dataset ORDER BY day) AS latest FROM days)
     GROUP BY plant_id, dataset, first_day, last_day"""
 
 _PORTAL_LINES = r"""

@@ -53,7 +53,8 @@ def test_each_export_is_read_by_its_own_header_and_problems_are_reported(spark,
 @pytest.mark.parametrize("range_bytes", [30, 1 << 20])
 def test_a_bad_byte_rejects_one_line_unless_its_encoding_is_named(spark, tmp_path, monkeypatch, range_bytes):
     monkeypatch.setattr(lines, "RANGE_BYTES", range_bytes)
-    files = {"1/a.csv": export("A", "1", "2 °C", "3").encode("latin-1"), "2/b.csv": export("Süd", "4").encode("latin-1")}
+    texts = {"1/a.csv": export("A", "1", "2 °C", "3"), "2/b.csv": export("Süd", "4")}
+    files = {name: text.encode("latin-1") for name, text in texts.items()}
     listing = portal.list_portal_files(spark, make_folder(tmp_path, files))
 
     def read(encoding: str) -> list[tuple]:
