@@ -68,13 +68,16 @@ def require_columns(rows: DataFrame, columns: Iterable[str], label: str) -> Data
 
 
 def conform(rows: DataFrame, schema: str) -> DataFrame:
-    """Exactly the columns and types of ``schema``. Columns that ``rows`` lack are null."""
-    present = set(rows.columns)
-    casts = [
-        f"CAST({field.name if field.name in present else 'NULL'} AS {field.dataType.simpleString()}) AS {field.name}"
-        for field in StructType.fromDDL(schema)
-    ]
-    return rows.selectExpr(*casts)
+    """Exactly the columns and types of ``schema``. Columns that ``rows`` lack are null.
+
+    A column that fits is left as it is. Even a needless cast can keep the branches of a union from sharing a shuffle.
+    """
+    present = dict(rows.dtypes)
+
+    def fitted(name: str, kind: str) -> str:
+        return name if present.get(name) == kind else f"CAST({name if name in present else 'NULL'} AS {kind}) AS {name}"
+
+    return rows.selectExpr([fitted(field.name, field.dataType.simpleString()) for field in StructType.fromDDL(schema)])
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
