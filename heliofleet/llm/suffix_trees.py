@@ -7,6 +7,7 @@ a window deep is a repeat, and all leaves below it but the earliest are later oc
 nothing about that, so a suffix is cut after one window.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
@@ -27,6 +28,8 @@ from heliofleet.workspace import materialize
 
 # No prefix that is left whole has more than this share of a group's bytes.
 CROWDED_SHARE = 1 / 4
+# That limit is weighed in so many units. A prefix on it goes unnoticed less than once in a billion.
+UNITS = 128
 # Beyond so many crowded prefixes, the shortest are not listed but all count as crowded. That bounds the plan.
 MAX_CROWDED = 1 << 20
 STEP_BYTES = 24 << 20
@@ -106,13 +109,13 @@ def later_windows(passages: DataFrame, window: int, group_bytes: int, wave_bytes
 def plan_prefixes(passages: DataFrame, window: int, n_bytes: int, group_bytes: int) -> PrefixPlan:
     """Find the crowded prefixes of all lengths, among suffixes of ``n_bytes``, in one pass.
 
-    A step reports only the prefixes that exceed its own share of half the limit. What all steps leave out of a
-    prefix therefore stays under that half, and it is crowded if the rest exceeds the other.
+    Every suffix's bytes are rounded up or down to whole units by a hash of its place. Most round to nothing, so at any
+    size only a sliver of the prefixes is shuffled. A prefix counts as crowded from half the limit on. The plan decides
+    only how even the groups are, never what is found in them.
     """
-    half = CROWDED_SHARE * group_bytes / 2
-    weigh = partial(_heavy_prefixes, window=window, share=half / max(n_bytes, 1))
-    weights = passages.mapInArrow(weigh, "length long, hash long, n_bytes double").groupBy("length", "hash")
-    crowded = materialize(weights.agg(F.sum("n_bytes").alias("total")).where(F.col("total") > half), "prefixes")
+    weigh = partial(_weighed_prefixes, window=window, unit=math.ceil(CROWDED_SHARE * group_bytes / UNITS))
+    weights = passages.mapInArrow(weigh, "length long, hash long, units long").groupBy("length", "hash")
+    crowded = materialize(weights.agg(F.sum("units").alias("total")).where(F.col("total") > UNITS / 2), "prefixes")
     counts, shortest = dict(crowded.groupBy("length").count().collect()), 1
     while sum(count for length, count in counts.items() if length >= shortest) > MAX_CROWDED:
         shortest += 1
@@ -179,19 +182,16 @@ def _suffixes(batches: Batches, window: int) -> Iterator[Suffixes]:
             yield Suffixes(text, hashes, first[step], begins[step], ends[step], places[:, step])
 
 
-def _heavy_prefixes(batches: Batches, window: int, share: float) -> Batches:
+def _weighed_prefixes(batches: Batches, window: int, unit: int) -> Batches:
     for suffixes in _suffixes(batches, window):
-        sizes = suffixes.ends - suffixes.begins
-        hashes, active, least = np.zeros(len(sizes), np.uint64), np.arange(len(sizes)), share * sizes.sum()
+        rounding = (mix(suffixes.places.sum(axis=0).view(np.uint64)) % unit).astype(np.int64)
+        units = (suffixes.ends - suffixes.begins + rounding) // unit
+        weighty = np.flatnonzero(units)
+        hashes = np.zeros((window + 1, len(weighty)), np.uint64)
         for length in range(1, window + 1):
-            hashes = suffixes.extended(hashes, active, length)
-            prefixes, members = np.unique(hashes.view(np.int64), return_inverse=True)
-            n_bytes = np.bincount(members, sizes[active])
-            if not (heavy := n_bytes > least).any():
-                break
-            found = {"length": np.full(heavy.sum(), length), "hash": prefixes[heavy], "n_bytes": n_bytes[heavy]}
-            yield pa.record_batch(found)
-            hashes, active = hashes[heavy[members]], active[heavy[members]]
+            hashes[length] = suffixes.extended(hashes[length - 1], weighty, length)
+        lengths, units = np.repeat(np.arange(1, window + 1), len(weighty)), np.tile(units[weighty], window)
+        yield pa.record_batch({"length": lengths, "hash": hashes[1:].ravel().view(np.int64), "units": units})
 
 
 def _packets(batches: Batches, plan: Broadcast, window: int, wave: int, n_waves: int) -> Batches:
@@ -211,8 +211,9 @@ def _packets(batches: Batches, plan: Broadcast, window: int, wave: int, n_waves:
 def _squeezed(values: pa.Array) -> pa.Array:
     sizes = pc.binary_length(values)
     large = pc.greater_equal(sizes, SQUEEZED_BYTES)
-    smaller = pa.array([pa.compress(one.as_buffer(), "zstd", asbytes=True) for one in values.filter(large)], pa.binary())
-    return pa.StructArray.from_arrays([sizes, pc.replace_with_mask(values, large, smaller)], ["size", "data"])
+    smaller = [pa.compress(one.as_buffer(), "zstd", asbytes=True) for one in values.filter(large)]
+    data = pc.replace_with_mask(values, large, pa.array(smaller, values.type))
+    return pa.StructArray.from_arrays([sizes, data], ["size", "data"])
 
 
 def _restored(squeezed: pa.ChunkedArray, dtype: type) -> np.ndarray:

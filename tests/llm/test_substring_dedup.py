@@ -72,6 +72,14 @@ def test_a_common_word_is_split_by_the_words_after_it(spark):
     assert np.bincount(plan.groups(suffixes, 20), suffixes.ends - suffixes.begins).max() < 2 * 100_000
 
 
+def test_planning_shuffles_a_sliver_of_the_prefixes_and_weighs_them_fairly():
+    text = pa.array(["".join(f"{word} " for word in words(prose(0, 100_000)))])
+    passage = pa.record_batch({"doc_key": [0], "text_key": [0], "start": [0], "text": text})
+    weighed = pa.concat_batches(list(suffix_trees._weighed_prefixes([passage], 20, 1 << 15)))
+    assert weighed.num_rows < 100_000 / 5
+    assert weighed["units"].to_numpy().sum() / 20 * (1 << 15) == pytest.approx(20 * text.nbytes, rel=0.15)
+
+
 def test_text_that_occurs_once_never_reaches_the_trees(spark):
     rows = [(number, 0, f"{prose(number, 500)} {prose(99, 30) if number < 2 else ''}") for number in range(20)]
     passages = fetch(suspect_passages(table(spark, "doc_key long, text_key long, text string", rows), 20))
