@@ -10,7 +10,7 @@ from heliofleet.operators.signals import in_daylight
 from heliofleet.schemas import INSTANT
 from heliofleet.toolkit.density import TILE_SIZE, density_clusters
 from heliofleet.toolkit.joins import lookup
-from heliofleet.toolkit.series import SLICE, sliced
+from heliofleet.toolkit.series import WEEK
 
 
 def string_anomaly_clusters(
@@ -71,7 +71,7 @@ def _profile_segments(string_data: DataFrame, irradiance: DataFrame) -> DataFram
     score = F.when(differ, F.try_divide(current - peer_median("dc_current_a"), spread)).otherwise(0.0)
     scored = rows.withColumns({"score": score, "complete": F.count("*").over(peers) == F.col("n_strings")})
     return (
-        sliced(scored.where("complete"))
-        .groupBy(F.col("plant_id").alias("group"), F.col("string_id").alias("point"), F.col(SLICE).alias("segment"))
+        scored.where("complete")
+        .groupBy(F.col("plant_id").alias("group"), F.col("string_id").alias("point"), F.expr(WEEK).alias("segment"))
         .agg(F.sort_array(F.collect_list(F.struct("ts", "score")))["score"].alias("values"))
     )
