@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from heliofleet.operators.faults import GOOD_LIGHT_W_M2, peer_median
 from heliofleet.operators.signals import in_daylight
 from heliofleet.schemas import INSTANT
+from heliofleet.toolkit.days import sliced
 from heliofleet.toolkit.density import TILE_SIZE, density_clusters
 from heliofleet.toolkit.joins import lookup
 from heliofleet.toolkit.series import WEEK
@@ -64,7 +65,7 @@ def _profile_segments(string_data: DataFrame, irradiance: DataFrame) -> DataFram
     current = F.col("dc_current_a")
     sizes = string_data.groupBy("plant_id").agg(F.count_distinct("string_id").alias("n_strings"))
     instants = lookup(irradiance, sizes, ["plant_id"], "inner")
-    rows = in_daylight(string_data.where(current.isNotNull()), instants, GOOD_LIGHT_W_M2, inclusive=True)
+    rows = in_daylight(sliced(string_data).where(current.isNotNull()), instants, GOOD_LIGHT_W_M2, inclusive=True)
     peers = Window.partitionBy(*INSTANT)
     differ = F.max(current).over(peers) > F.min(current).over(peers)
     spread = F.stddev_pop(current).over(peers)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
 from heliofleet import Fleet, queries
+from heliofleet.plans import analysis
 from heliofleet.schemas import TABLES, conform
 from heliofleet.toolkit import days, joins
 from heliofleet.workspace import SHUFFLE_CLEANUP, releasing_shuffles
@@ -137,3 +138,10 @@ def test_overlapping_jobs_release_their_shuffles_until_the_last_one_ends(spark):
 
 def test_writing_sheets_leaves_no_shuffled_telemetry_behind(spark, dense_fleet):
     assert shuffle_bytes_left(spark, lambda: QUERIES["cleaned_dataset_export"](spark, dense_fleet)) < N_ROWS
+
+
+def test_the_string_analyses_read_the_cleaned_telemetry_without_shuffling_it(spark, dense_fleet, as_if_large):
+    tables = analysis.ANALYSES["strings"](analysis.prepare(Fleet.from_folder(spark, dense_fleet)))
+    assert sum(map(shuffled_rows, tables.values())) < N_ROWS / 10
+    for name, rows in tables.items():
+        assert_same_rows(rows.toArrow(), QUERIES[name](spark, dense_fleet).toArrow())
