@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
 from heliofleet import Fleet, queries
-from heliofleet.plans import analysis
+from heliofleet.plans import analysis, csv_sources
 from heliofleet.schemas import TABLES, conform
 from heliofleet.toolkit import days, joins
 from heliofleet.workspace import SHUFFLE_CLEANUP, releasing_shuffles
-from tests.support import assert_same_rows, at, physical_plan, table, values
+from tests.support import assert_same_rows, at, make_folder, physical_plan, table, values
 
 QUERIES = queries.by_name()
 
@@ -145,3 +145,9 @@ def test_the_string_analyses_read_the_cleaned_telemetry_without_shuffling_it(spa
     assert sum(map(shuffled_rows, tables.values())) < N_ROWS / 10
     for name, rows in tables.items():
         assert_same_rows(rows.toArrow(), QUERIES[name](spark, dense_fleet).toArrow())
+
+
+def test_loading_csv_sources_leaves_none_of_their_text_in_a_shuffle(spark, tmp_path):
+    text = "ts,G\n" + "".join(f"{at(step)},{step / 7}\n" for step in range(N_ROWS))
+    source = csv_sources.source_named(1, "irradiance", f"{make_folder(tmp_path, {'light.csv': text})}/light.csv")
+    assert shuffle_bytes_left(spark, lambda: csv_sources.read_sources(spark, [source])) < N_ROWS
