@@ -22,6 +22,8 @@ from heliofleet.functions.numeric import or_else, percent
 from heliofleet.operators.cleaning import CleanedTelemetry
 from heliofleet.operators.signals import of_datasets
 from heliofleet.schemas import CHANNEL, DATASET, INSTANT, SENSOR, SERIES
+from heliofleet.toolkit.days import SLICE as DAY_SLICE
+from heliofleet.toolkit.days import sliced
 from heliofleet.toolkit.joins import lookup, with_group_totals
 from heliofleet.toolkit.ordering import SLICE, in_quantile_slices
 from heliofleet.toolkit.series import over, with_neighbours
@@ -229,19 +231,25 @@ def data_quality_report(cleaned: CleanedTelemetry) -> DataFrame:
 
 
 def _sheet_counts(cleaned: CleanedTelemetry, origin: str) -> DataFrame:
-    """Count a table's cells from its two margins, by channel and by time, which one pass yields together."""
+    """Count a table's cells in one pass: its times and values day by day, and its channels from those of the days."""
     *keys, channel = SERIES[origin]
     datasets = cleaned.datasets(origin)
     values = [name for cleaned_name in datasets for name in (f"raw_{cleaned_name}", cleaned_name)]
     counts = (
-        getattr(cleaned, origin)
-        .groupingSets([[*keys, channel], [*keys, "ts"]], *keys, channel, "ts")
-        .agg(*[F.expr(f"count({name}) AS {name}") for name in values])
+        sliced(getattr(cleaned, origin))
+        .groupBy(*keys, DAY_SLICE)
+        .agg(
+            F.collect_set(channel).alias("channels"),
+            F.size(F.collect_set("ts")).alias("n_times"),
+            *[F.expr(f"count({name}) AS {name}") for name in values],
+        )
+        .selectExpr(*keys, "n_times", *values, f"posexplode_outer(channels) AS (place, {channel})")
         .groupBy(*keys)
         .agg(
-            F.expr(f"count({channel}) * count(ts) AS n_cells"),
-            *[F.expr(f"sum({name}) FILTER (WHERE ts IS NULL) AS {name}") for name in values],
+            F.count_distinct(channel).alias("n_channels"),
+            *[F.expr(f"sum(IF(place > 0, 0, {name})) AS {name}") for name in ("n_times", *values)],
         )
+        .withColumn("n_cells", F.col("n_channels") * F.col("n_times"))
     )
     triples = [part for name, dataset in datasets.items() for part in (dataset, F.col(f"raw_{name}"), F.col(name))]
     per_dataset = F.stack(F.lit(len(datasets)), *triples).alias("dataset", "n_raw", "n_clean")

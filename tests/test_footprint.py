@@ -151,3 +151,7 @@ def test_loading_csv_sources_leaves_none_of_their_text_in_a_shuffle(spark, tmp_p
     text = "ts,G\n" + "".join(f"{at(step)},{step / 7}\n" for step in range(N_ROWS))
     source = csv_sources.source_named(1, "irradiance", f"{make_folder(tmp_path, {'light.csv': text})}/light.csv")
     assert shuffle_bytes_left(spark, lambda: csv_sources.read_sources(spark, [source])) < N_ROWS
+
+
+def test_the_quality_report_shuffles_each_of_its_three_tables_once(passes):
+    assert passes("data_quality_report") < 3.1
