@@ -155,3 +155,7 @@ def test_loading_csv_sources_leaves_none_of_their_text_in_a_shuffle(spark, tmp_p
 
 def test_the_quality_report_shuffles_each_of_its_three_tables_once(passes):
     assert passes("data_quality_report") < 3.1
+
+
+def test_exporting_the_results_shuffles_each_of_the_three_tables_once(passes, as_if_large):
+    assert passes("results_export") < 3.5
