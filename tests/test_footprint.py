@@ -159,3 +159,7 @@ def test_the_quality_report_shuffles_each_of_its_three_tables_once(passes):
 
 def test_exporting_the_results_shuffles_each_of_the_three_tables_once(passes, as_if_large):
     assert passes("results_export") < 3.5
+
+
+def test_equipment_meets_the_irradiance_of_its_planes_without_moving(passes):
+    assert passes("equipment_pr") < 4
