@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from heliofleet.functions.numeric import finite, named_elements, percent, quotient, varies
 from heliofleet.operators.performance import STC_TEMPERATURE, daylight_inverter_pr
 from heliofleet.operators.signals import WEATHER, align_signals, in_daylight
-from heliofleet.schemas import INSTANT, INVERTER, STRING
-from heliofleet.toolkit.joins import attach, lookup
+from heliofleet.schemas import INVERTER, STRING
+from heliofleet.toolkit.days import join_at_instants, lookup_in_days, materialize_by_day
+from heliofleet.toolkit.joins import lookup
 from heliofleet.toolkit.least_squares import least_squares, linear_prediction
 from heliofleet.toolkit.series import with_random_share
 from heliofleet.workspace import materialize
@@ -59,7 +60,7 @@ def voltage_samples(inverter_data: DataFrame, readings: DataFrame) -> Samples:
 
 def current_samples(string_data: DataFrame, readings: DataFrame) -> Samples:
     """Each string's current, nights included, with irradiance and module temperature."""
-    rows = attach(string_data, align_signals(readings, "irradiance", "temperature"), INSTANT)
+    rows = join_at_instants(string_data, align_signals(readings, "irradiance", "temperature"))
     return _samples(rows, STRING, "dc_current_a", CURRENT_TERMS)
 
 
@@ -98,12 +99,14 @@ def train_and_score(
     With ``standardize``, coefficients are reported per standard deviation of their term. Predictions are the same.
     """
     rows, series, terms = samples
-    split = with_terms(materialize(with_random_share(rows, series, "held_out", test_share, seed), "samples"), terms)
+    owner = series[0]
+    stored = materialize_by_day(rows, "samples", owner)
+    split = with_terms(with_random_share(stored, series, "held_out", test_share, seed), terms)
     prediction = linear_prediction(terms)
     error = F.col("measured") - prediction
     mse = F.avg(error * error)
     fits = materialize(least_squares(split.where("NOT held_out"), series, "measured", terms), "fits")
-    scores = lookup(split.where("held_out"), fits, series, "inner").groupBy(*series).agg(
+    scores = lookup_in_days(split.where("held_out"), fits, series, "inner", owner).groupBy(*series).agg(
         F.count("*").alias("n_test"),
         mse.alias("test_mse"),
         F.sqrt(mse).alias("test_rmse"),
@@ -111,7 +114,7 @@ def train_and_score(
     )
     large_enough = F.col("n_train") + F.col("n_test") >= min_samples
     models = materialize(fits.join(scores, list(series)).where(large_enough), "models")
-    predictions = lookup(split, models, series, "inner").select(
+    predictions = lookup_in_days(split, models, series, "inner", owner).select(
         *series, "ts", "measured", "held_out", prediction.alias("predicted"), "test_rmse", "test_r2"
     )
     return Regression(_named_coefficients(models, terms, standardize), predictions)

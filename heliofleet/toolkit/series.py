@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heliofleet.functions.clock import distance
-from heliofleet.toolkit.days import SLICE, sliced
+from heliofleet.toolkit.days import SLICE, join_in_days, sliced, tasks_for
 from heliofleet.toolkit.joins import attach
+from heliofleet.workspace import materialize
 
 WEEK = "coalesce(unix_date(date(ts)) DIV 7, 0)"
 
@@ -63,6 +64,9 @@ def with_random_share(rows: DataFrame, series: Sequence[str], name: str, share:
     Every week gives its own share, rounded down, in the order of a seeded hash of the rows' keys. The next row of
     each week is a reserve, of which just enough are taken to make the total exact. The choice is the same on every
     run and every retry of a task, and covers all seasons evenly.
+
+    Only the keys are sorted, and each day of a series is told the highest hash that was drawn in it. The rows are
+    thus read twice, and best passed as a stored table.
     """
     parts, whole = Fraction(share).limit_denominator(10_000).as_integer_ratio()
 
@@ -70,15 +74,19 @@ def with_random_share(rows: DataFrame, series: Sequence[str], name: str, share:
         return f"(({count}) * {parts} + {whole - 1 if round_up else 0}) DIV {whole}"
 
     within = [*series, "_week"]
-    shuffled = f"xxhash64({int(seed)}, {', '.join(series)}, ts), ts"
-    drawn = rows.selectExpr("*", f"{WEEK} AS _week").selectExpr(
-        "*", f"row_number() {over(within, shuffled)} AS _draw", f"count(*) {over(within, shuffled, WHOLE)} AS _size"
+    lot = f"xxhash64({int(seed)}, {', '.join(series)}, ts)"
+    keys, n_tasks = rows.selectExpr(*series, "ts", f"{WEEK} AS _week"), tasks_for(rows)
+    drawn = (keys.repartition(n_tasks, *within) if n_tasks else keys).selectExpr(
+        "*", f"row_number() {over(within, lot)} AS _draw", f"count(*) {over(within, lot, WHOLE)} AS _size"
     )
     drawn = drawn.selectExpr("*", f"{share_of('_size', round_up=False)} + 1 AS _reserve")
-    settled = drawn.where("_draw <> _reserve").selectExpr(*rows.columns, f"_draw < _reserve AS {name}")
+    settled = drawn.where("_draw < _reserve").select(*series, "ts")
     reserves = drawn.where("_draw = _reserve").selectExpr("*", f"sum(_size) {over(series, '_week', SO_FAR)} AS _upto")
-    due_from_slice = f"{share_of('_upto', round_up=True)} - {share_of('_upto - _size', round_up=True)}"
-    return settled.union(reserves.selectExpr(*rows.columns, f"_draw <= {due_from_slice}"))
+    due_from_week = f"{share_of('_upto', round_up=True)} - {share_of('_upto - _size', round_up=True)}"
+    chosen = settled.union(reserves.where(f"_draw <= {due_from_week}").select(*series, "ts"))
+    highest = materialize(sliced(chosen).groupBy(*series, SLICE).agg(F.expr(f"max({lot}) AS _highest")), "draws")
+    told = join_in_days(rows, highest, series, "left", series[0])
+    return told.selectExpr(*rows.columns, f"({lot} <= _highest) IS TRUE AS {name}")
 
 
 def with_interpolated(rows: DataFrame, series: Sequence[str], value: str, name: str, axis: str = "ts") -> DataFrame:

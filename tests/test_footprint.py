@@ -163,3 +163,8 @@ def test_exporting_the_results_shuffles_each_of_the_three_tables_once(passes, as
 
 def test_equipment_meets_the_irradiance_of_its_planes_without_moving(passes):
     assert passes("equipment_pr") < 4
+
+
+def test_models_too_many_to_broadcast_are_sent_to_their_samples(passes, as_if_large, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    assert passes("current_model") < 3
