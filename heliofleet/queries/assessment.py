@@ -55,13 +55,14 @@ def performance_deviations(spark: SparkSession, folder: str) -> DataFrame:
 def maintenance_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """The fleet's maintenance list, from data quality, performance, string faults and clipping."""
     fleet = Fleet.from_folder(spark, folder)
-    cleaned = clean_by_dataset(fleet.readings, fleet.inverter_data, fleet.string_data)
+    cleaned = clean_by_dataset(fleet.readings, fleet.inverter_data, fleet.string_data).materialized()
+    readings, inverter_data, string_data = map(cleaned.as_delivered, cleaned._fields)
     return assessment.maintenance_recommendations(
         fleet.plants,
         quality.data_quality_report(cleaned),
-        losses.clipping_shares(fleet.inverter_data, fleet.inverters),
-        performance.plant_pr(fleet.readings, fleet.plants, ["month"]),
-        faults.string_underperformance(fleet.string_data, fleet.string_map),
+        losses.clipping_shares(inverter_data, fleet.inverters),
+        performance.plant_pr(readings, fleet.plants, ["month"]),
+        faults.string_underperformance(string_data, fleet.string_map),
     )
 
 

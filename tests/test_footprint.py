@@ -168,3 +168,7 @@ def test_equipment_meets_the_irradiance_of_its_planes_without_moving(passes):
 def test_models_too_many_to_broadcast_are_sent_to_their_samples(passes, as_if_large, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     assert passes("current_model") < 3
+
+
+def test_the_maintenance_list_drops_each_tables_repeats_once(passes, as_if_large):
+    assert passes("maintenance_recommendations") < 3.5
