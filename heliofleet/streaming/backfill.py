@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from heliofleet.functions.clock import EPOCH, moment
 from heliofleet.streaming.base import StreamJob
+from heliofleet.workspace import COMPACT
 
 MIN_ROWS_PER_FILE = 50_000
 
@@ -27,7 +28,7 @@ def backfill(job: StreamJob, history: DataFrame, inbox: str, arrived: str = "rec
     # A file per core lets all of them work on a batch, even if the history is one file.
     rows_per_file = max((n_rows or 0) // (batches * job.spark.sparkContext.defaultParallelism), MIN_ROWS_PER_FILE)
     for in_batch in _between(F.col(arrived), cuts):
-        history.where(in_batch).write.option("maxRecordsPerFile", rows_per_file).parquet(inbox, "append")
+        history.where(in_batch).write.options(maxRecordsPerFile=rows_per_file, **COMPACT).parquet(inbox, "append")
         job.start(inbox).awaitTermination()
 
 

@@ -7,14 +7,14 @@ from heliofleet.functions.clock import STEP_MINUTES, day_of
 from heliofleet.functions.numeric import or_else
 from heliofleet.operators import losses
 from heliofleet.operators.cleaning import FROZEN_RUN, SENSOR_RANGES, check_ranges
-from heliofleet.operators.deliveries import first_deliveries
+from heliofleet.operators.deliveries import lowest_ids, placeable
 from heliofleet.operators.faults import string_underperformance
 from heliofleet.operators.performance import plant_pr
 from heliofleet.operators.signals import align_signals
 from heliofleet.schemas import CHANNEL, SENSOR, TABLES
 from heliofleet.sources import portal
 from heliofleet.streaming.base import BUCKETS, PLANT_DAY, PlantDayJob, RunJob, StreamJob, TelemetryJob, run_columns
-from heliofleet.streaming.tables import StoredTable
+from heliofleet.streaming.tables import PART, StoredTable
 from heliofleet.toolkit.joins import attach
 from heliofleet.toolkit.runs import AT_SEAM
 
@@ -62,7 +62,12 @@ class ReadingsMerge(TelemetryJob):
         if timed != parts:
             self._untimed.append(batch_id, batch.where("ts IS NULL"))
         if timed:
-            self._merged.revise(batch_id, timed, lambda stored: first_deliveries(stored.unionByName(batch), SENSOR))
+            self._merged.revise(batch_id, timed, lambda stored: self._first_deliveries(stored.unionByName(batch)))
+
+    def _first_deliveries(self, rows: DataFrame) -> DataFrame:
+        """All deliveries of a sample belong to one part, so the shuffle that writing needs brings them together."""
+        keys = [*SENSOR, "ts"]
+        return lowest_ids(self._merged.dealt(placeable(rows, keys)), [*keys, *PART])
 
     def result(self) -> DataFrame:
         return self._merged.read().select(*SENSOR, "ts", "row_id", "reading", "received_at")

@@ -20,10 +20,12 @@ from pyspark.sql import functions as F
 
 from heliofleet.schemas import conform, empty_table
 from heliofleet.toolkit import joins
-from heliofleet.workspace import OwnFiles, children, read_text
+from heliofleet.toolkit.days import tasks_for
+from heliofleet.workspace import COMPACT, OwnFiles, children, read_text
 
 # A period, as text, and a bucket.
 Part = tuple[str, int]
+PART = ("period", "bucket")
 # For each folder of a version and a period, the buckets whose rows in it are current.
 Manifest = dict[str, list[int]]
 
@@ -53,6 +55,14 @@ class StoredTable:
         """The parts that some rows would lie in. There are no more of them than periods times buckets."""
         return set(map(tuple, rows.select(self._period, self._bucket).distinct().collect()))
 
+    def dealt(self, rows: DataFrame) -> DataFrame:
+        """Telemetry with the columns of its ``PART``, each part in one task. Such rows are written where they lie.
+
+        Neighbouring parts share a task, so there are few files, while a busy period is shared by many tasks.
+        """
+        placed, n_tasks = self._placed(rows), tasks_for(rows)
+        return placed.repartitionByRange(n_tasks, *PART) if n_tasks else placed.repartitionByRange(*PART)
+
     def read(self, parts: Collection[Part] | None = None) -> DataFrame:
         """The table, or only some parts of it, in which case the files of no other period are even listed."""
         _, pages = self._published()
@@ -100,13 +110,16 @@ class StoredTable:
         kept = rows.join(self.spark.createDataFrame(current).hint(strategy), is_current, "left_semi")
         return kept.drop("bucket", "version", "period")
 
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return conform(rows, self.schema).withColumns({"bucket": self._bucket, "period": self._period})
+
     def _write(self, batch_id: int, rows: DataFrame, n_merges: int = 0) -> Manifest:
         """Rows are sorted by bucket within their files, which lets a read of one bucket skip the others."""
         version, written = f"version={batch_id}-{uuid.uuid4().hex}-{n_merges}", Observation()
-        placed = conform(rows, self.schema).withColumns({"bucket": self._bucket, "period": self._period})
+        placed = rows if set(PART) <= set(rows.columns) else self._placed(rows).hint("rebalance", "period")
         parts = F.to_json(F.collect_set(F.struct("period", "bucket"))).alias("parts")
-        clustered = placed.hint("rebalance", "period").observe(written, parts).sortWithinPartitions("period", "bucket")
-        clustered.write.parquet(f"{self.folder}/{version}", partitionBy="period")
+        clustered = placed.observe(written, parts).sortWithinPartitions("period", "bucket")
+        clustered.write.options(**COMPACT).parquet(f"{self.folder}/{version}", partitionBy="period")
         manifest: Manifest = {}
         for part in json.loads(written.get["parts"]):
             manifest.setdefault(f"{version}/period={part['period']}", []).append(part["bucket"])

@@ -11,6 +11,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 from heliofleet import Fleet, queries
 from heliofleet.plans import analysis, csv_sources
 from heliofleet.schemas import TABLES, conform
+from heliofleet.streaming import jobs
 from heliofleet.toolkit import days, joins
 from heliofleet.workspace import SHUFFLE_CLEANUP, releasing_shuffles
 from tests.support import assert_same_rows, at, make_folder, physical_plan, table, values
@@ -172,3 +173,10 @@ def test_models_too_many_to_broadcast_are_sent_to_their_samples(passes, as_if_la
 
 def test_the_maintenance_list_drops_each_tables_repeats_once(passes, as_if_large):
     assert passes("maintenance_recommendations") < 3.5
+
+
+def test_a_batch_of_readings_is_merged_and_written_with_one_shuffle(spark, dense_fleet, on_write, tmp_path):
+    job, batch = jobs.ReadingsMerge(spark, str(tmp_path)), Fleet.from_folder(spark, dense_fleet).raw("readings")
+    shuffled = on_write(shuffled_rows)
+    job.process(batch, 0)
+    assert sum(shuffled) == job.result().count() == N_ROWS
