@@ -171,7 +171,7 @@ def inverter_fault_periods(
     Power is judged against the inverter's loss-free output, or against ``expected_column``, such as a prediction.
     """
     capacities = inverters.select("inverter_id", "capacity_kw")
-    rows = lookup(with_irradiance(inverter_data, irradiance), capacities, ["inverter_id"])
+    rows = with_irradiance(lookup_in_days(inverter_data, capacities, ["inverter_id"]), irradiance)
     rows = rows.withColumn("ratio", quotient("ac_power_kw", expected_column or reference_kw()))
     flags = {
         "low_power": F.col("ratio") < limits.low_power,

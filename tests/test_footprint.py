@@ -180,3 +180,7 @@ def test_a_batch_of_readings_is_merged_and_written_with_one_shuffle(spark, dense
     shuffled = on_write(shuffled_rows)
     job.process(batch, 0)
     assert sum(shuffled) == job.result().count() == N_ROWS
+
+
+def test_inverter_faults_are_found_in_the_tasks_that_dropped_the_repeats(passes):
+    assert passes("inverter_fault_periods") < 1.7
