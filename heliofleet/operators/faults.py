@@ -187,7 +187,7 @@ def current_imbalance(inverter_data: DataFrame, max_spread: float = 0.15) -> Dat
     """Periods in which the standard deviation of DC current over a plant's inverters is large against its mean."""
     # Rounding keeps a spread that lies exactly on the limit from depending on the order of summation.
     spread = F.round(quotient(F.stddev_samp("dc_current_a"), F.avg("dc_current_a")), 9)
-    instants = inverter_data.groupBy(*INSTANT).agg((spread > max_spread).alias("uneven"))
+    instants = sliced(inverter_data).groupBy(*INSTANT, SLICE).agg((spread > max_spread).alias("uneven"))
     return flagged_periods(instants, ["plant_id"], {"uneven": F.col("uneven")}).drop("kind")
 
 

@@ -184,3 +184,7 @@ def test_a_batch_of_readings_is_merged_and_written_with_one_shuffle(spark, dense
 
 def test_inverter_faults_are_found_in_the_tasks_that_dropped_the_repeats(passes):
     assert passes("inverter_fault_periods") < 1.7
+
+
+def test_current_imbalance_is_judged_within_each_plant_day(passes):
+    assert passes("current_imbalance") < 1.01
