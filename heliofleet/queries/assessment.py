@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from heliofleet.operators import assessment, capacity, channels, faults, losses, performance, quality
 from heliofleet.operators.cleaning import clean_by_dataset
+from heliofleet.operators.signals import align_signals
 from heliofleet.plans import analysis
 from heliofleet.sources.fleet import Fleet
+from heliofleet.toolkit.days import materialize_by_day
 from heliofleet.workspace import scratch_folder
 
 
@@ -69,10 +71,12 @@ def maintenance_recommendations(spark: SparkSession, folder: str) -> DataFrame:
 def fleet_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """All plants side by side on daily PR, availability and fault counts."""
     fleet = Fleet.from_folder(spark, folder)
+    readings = materialize_by_day(fleet.readings, "readings")
+    inverter_data = materialize_by_day(fleet.inverter_data.drop("dc_power_kw", "efficiency_pct", "status"), "inverters")
     return assessment.fleet_comparison(
         fleet.plants,
-        performance.plant_pr(fleet.readings, fleet.plants, ["day"]),
-        quality.dataset_availability(fleet.readings),
-        faults.fault_summary(fleet.inverter_data, fleet.inverters, fleet.irradiance),
+        performance.plant_pr(readings, fleet.plants, ["day"]),
+        quality.dataset_availability(readings),
+        faults.fault_summary(inverter_data, fleet.inverters, align_signals(readings, "irradiance")),
         faults.string_underperformance(fleet.string_data, fleet.string_map),
     )

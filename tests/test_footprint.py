@@ -188,3 +188,7 @@ def test_inverter_faults_are_found_in_the_tasks_that_dropped_the_repeats(passes)
 
 def test_current_imbalance_is_judged_within_each_plant_day(passes):
     assert passes("current_imbalance") < 1.01
+
+
+def test_the_fleet_comparison_drops_each_tables_repeats_once(passes, as_if_large):
+    assert passes("fleet_comparison") < 3.5
