@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from heliofleet.functions.clock import SECONDS_PER_DAY, plus_seconds, whole_steps
 from heliofleet.functions.numeric import or_else
 from heliofleet.schemas import CHANNEL, DATASET, INSTANT, SENSOR
-from heliofleet.toolkit.days import SLICE, join_at_instants, sliced
+from heliofleet.toolkit.days import SLICE, deal_by_day, join_at_instants, sliced
 from heliofleet.toolkit.joins import attach, lookup
 from heliofleet.toolkit.series import with_interpolated, with_position
-from heliofleet.workspace import materialize
+from heliofleet.workspace import COMPACT, materialize
 
 DAYLIGHT_W_M2 = 50.0
 WEATHER = ("irradiance", "temperature", "ambient_temperature", "wind_speed")
@@ -74,9 +74,20 @@ def union_sources(*sources: DataFrame) -> DataFrame:
 
     The added rows are null, so they break a frozen run and can be interpolated, which an absent row cannot.
     """
-    stacked = materialize(reduce(DataFrame.union, [rows.select(*SENSOR, "ts", "reading") for rows in sources]), "union")
-    cells = lookup(stacked.select(*DATASET, "ts").distinct(), stacked.select(*SENSOR).distinct(), DATASET, "inner")
-    return cells.join(stacked.hint("merge"), [*SENSOR, "ts"], "left")
+    keys = [*SENSOR, "ts"]
+    stacked = reduce(DataFrame.union, [rows.select(*keys, "reading") for rows in sources])
+    stacked = materialize(stacked, "union", COMPACT)
+    # In a struct, a channel without a name is collected like any other.
+    channel, is_placed = F.struct("channel"), F.expr(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+    sheets = stacked.groupBy(*DATASET).agg(F.collect_set(channel).alias("channels"))
+    own = F.sort_array(F.collect_list(F.when(is_placed, channel))).alias("own")
+    lines = deal_by_day(stacked.select(*keys)).groupBy(*DATASET, SLICE, "ts").agg(own)
+    # Most times of a day have the same channels, and find the absent ones together.
+    alike = lines.groupBy(*DATASET, SLICE, "own").agg(F.collect_list(F.struct("ts")).alias("times"))
+    alike = lookup(alike, sheets, DATASET, "inner", spread=SLICE)
+    absent = alike.select(*DATASET, "times", F.inline(F.array_except("channels", "own")))
+    absent = absent.select(*SENSOR, F.inline("times"))
+    return stacked.where(is_placed).unionByName(absent, allowMissingColumns=True)
 
 
 def date_spine(rows: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
 from heliofleet import Fleet, queries
+from heliofleet.operators import signals
 from heliofleet.plans import analysis, csv_sources
 from heliofleet.schemas import TABLES, conform
 from heliofleet.streaming import jobs
@@ -192,3 +193,10 @@ def test_current_imbalance_is_judged_within_each_plant_day(passes):
 
 def test_the_fleet_comparison_drops_each_tables_repeats_once(passes, as_if_large):
     assert passes("fleet_comparison") < 3.5
+
+
+def test_sheets_are_completed_from_their_keys_alone(spark, dense_fleet):
+    delivered = Fleet.from_folder(spark, dense_fleet).raw("readings")
+    sheets = signals.union_sources(delivered.where("row_id % 7 > 0"), delivered.where("row_id = 1"))
+    assert shuffled_rows(sheets) < N_ROWS
+    assert (sheets.count(), sheets.where("reading IS NULL").count()) == (N_ROWS + 1, len(range(0, N_ROWS, 7)))
