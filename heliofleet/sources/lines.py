@@ -13,7 +13,7 @@ import codecs
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from heliofleet.sources.folders import inspect_files, search_file
@@ -22,6 +22,8 @@ from heliofleet.workspace import deal_out, materialize
 
 LINES_PER_BLOCK = 2048
 RANGE_BYTES = 16 << 20
+# The text that one task parses. As rows of cells it takes some thirty times as much memory.
+PARSED_BYTES_PER_TASK = 8 << 20
 UTF8 = "utf-8"
 
 _OF_FILE = ("header", "n_lines", "first_filled", "first_filled_no", "last_filled_no")
@@ -59,7 +61,8 @@ def read_blocks(
     sized = inspect_files(encoded, measure, pa.schema({"size": pa.int64()}), "_encoding")
     # A file may be listed twice, so its ranges are tied together by a number of the row's own.
     numbered = sized.drop("problem").fillna(0, "size").withColumn("entry", F.monotonically_increasing_id())
-    sized = materialize(numbered, "sizes")
+    extent = Observation()
+    sized = materialize(numbered.observe(extent, F.expr("coalesce(sum(size), 0) AS bytes")), "sizes")
     split = partial(_split_range, keep_returns=keep_returns, strip_mark=strip_mark)
 
     def read(files: DataFrame) -> DataFrame:
@@ -72,7 +75,8 @@ def read_blocks(
     pieces, longer = read(sized.where(F.col("size") < RANGE_BYTES)), sized.where(F.col("size") >= RANGE_BYTES)
     if not longer.isEmpty():
         pieces = pieces.unionByName(_placed_in_files(materialize(read(longer), "ranges")))
-    return _dealt_blocks(_without_foreign_files(pieces).drop("entry", "start"))
+    n_tasks = extent.get["bytes"] // PARSED_BYTES_PER_TASK
+    return _dealt_blocks(_without_foreign_files(pieces).drop("entry", "start"), n_tasks)
 
 
 def with_headers(listing: DataFrame) -> DataFrame:
@@ -185,9 +189,9 @@ def _placed_in_files(pieces: DataFrame) -> DataFrame:
     return placed.where("array_size(lines) > 0 OR (n_lines = 0 AND start = 0)")
 
 
-def _dealt_blocks(pieces: DataFrame) -> DataFrame:
+def _dealt_blocks(pieces: DataFrame, min_tasks: int = 0) -> DataFrame:
     firsts = f"explode(sequence(1, greatest(array_size(lines), 1), {LINES_PER_BLOCK})) AS _first"
     blocks = pieces.selectExpr("*", firsts).withColumns(
         {"lines": F.slice("lines", "_first", LINES_PER_BLOCK), "first_line_no": F.expr("lines_before + _first")}
     )
-    return deal_out(blocks.drop("_first", "lines_before"), "file_id", "first_line_no")
+    return deal_out(blocks.drop("_first", "lines_before"), "file_id", "first_line_no", min_tasks=min_tasks)

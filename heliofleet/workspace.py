@@ -131,15 +131,15 @@ def estimated_bytes(table: DataFrame) -> int:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def deal_out(rows: DataFrame, *keys: str) -> DataFrame:
+def deal_out(rows: DataFrame, *keys: str, min_tasks: int = 0) -> DataFrame:
     """Spread rows whose bytes understate their work, such as the names of files to read, over enough tasks.
 
-    That is one per core at least, and the session's number of shuffle partitions at most. Adaptive execution
-    would merge them into a few.
+    That is one per core at least, and the session's number of shuffle partitions at most, unless the caller knows
+    that the work needs ``min_tasks``. Adaptive execution would merge them into a few.
     """
     spark = rows.sparkSession
     by_size = min(estimated_bytes(rows) // DEALT_BYTES_PER_TASK, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(max(by_size, spark.sparkContext.defaultParallelism), *keys)
+    return rows.repartition(max(by_size, min_tasks, spark.sparkContext.defaultParallelism), *keys)
 
 
 class OwnFiles:

@@ -12,6 +12,7 @@ from heliofleet import Fleet, queries
 from heliofleet.operators import signals
 from heliofleet.plans import analysis, csv_sources
 from heliofleet.schemas import TABLES, conform
+from heliofleet.sources import lines, portal
 from heliofleet.streaming import jobs
 from heliofleet.toolkit import days, joins
 from heliofleet.workspace import SHUFFLE_CLEANUP, releasing_shuffles
@@ -200,3 +201,11 @@ def test_sheets_are_completed_from_their_keys_alone(spark, dense_fleet):
     sheets = signals.union_sources(delivered.where("row_id % 7 > 0"), delivered.where("row_id = 1"))
     assert shuffled_rows(sheets) < N_ROWS
     assert (sheets.count(), sheets.where("reading IS NULL").count()) == (N_ROWS + 1, len(range(0, N_ROWS, 7)))
+
+
+def test_exports_are_parsed_by_as_many_tasks_as_their_text_calls_for(spark, tmp_path, monkeypatch):
+    text, n_files = "DateTime;G\n;W\n01.01.2024 00:00;1,5\n", spark.sparkContext.defaultParallelism + 12
+    monkeypatch.setattr(lines, "PARSED_BYTES_PER_TASK", len(text))
+    landing = make_folder(tmp_path, {f"plant1/{number}.csv": text for number in range(n_files)})
+    records = portal.read_exports(portal.list_portal_files(spark, landing))
+    assert records.rdd.getNumPartitions() == portal.cells(records).count() == n_files
