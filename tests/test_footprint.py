@@ -209,3 +209,10 @@ def test_exports_are_parsed_by_as_many_tasks_as_their_text_calls_for(spark, tmp_
     landing = make_folder(tmp_path, {f"plant1/{number}.csv": text for number in range(n_files)})
     records = portal.read_exports(portal.list_portal_files(spark, landing))
     assert records.rdd.getNumPartitions() == portal.cells(records).count() == n_files
+
+
+def test_brackets_too_many_to_broadcast_are_sent_to_the_readings(spark, dense_fleet, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    statistics = QUERIES["channel_statistics"](spark, dense_fleet)
+    assert "_salt" not in physical_plan(statistics)
+    assert values(statistics, "p25", "median_value", "p75", by=["channel"]) == [(501, 503, 505)] * 40
