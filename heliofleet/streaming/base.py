@@ -20,6 +20,7 @@ from heliofleet.operators.deliveries import first_deliveries
 from heliofleet.operators.signals import of_datasets
 from heliofleet.schemas import SERIES, TABLES
 from heliofleet.streaming.tables import Part, StoredTable
+from heliofleet.toolkit.days import day_slice
 from heliofleet.toolkit.joins import lookup
 from heliofleet.toolkit.runs import run_pieces, stitch_pieces
 from heliofleet.workspace import materialize, run_together, scratch_scope
@@ -112,12 +113,12 @@ class PlantDayJob(TelemetryJob):
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         batch = self.relevant(batch)
         plant_days = batch.select("plant_id", day_of().alias("report_day")).distinct()
-        writes = {"log": partial(self._log.append, batch_id, batch), "changed": partial(materialize, plant_days)}
-        changed = run_together(self.spark, writes)["changed"]
+        log = partial(self._log.append, batch_id, self._log.dealt(batch))
+        changed = run_together(self.spark, {"log": log, "changed": partial(materialize, plant_days)})["changed"]
         if days := self._log.parts_of(changed.withColumnRenamed("report_day", "ts")):
             logged = self._log.read(days).withColumn("report_day", day_of())
             affected = lookup(logged, changed, PLANT_DAY, "left_semi", spread="row_id").drop("report_day")
-            rows = first_deliveries(affected, SERIES[self.source]).withColumn("report_day", day_of())
+            rows = first_deliveries(affected, SERIES[self.source]).withColumn("report_day", day_slice())
             self._update(batch_id, {(f"{day[:-2]}01", bucket) for day, bucket in days}, changed, self._recompute(rows))
 
     def _month(self) -> Column:

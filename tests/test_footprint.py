@@ -216,3 +216,10 @@ def test_brackets_too_many_to_broadcast_are_sent_to_the_readings(spark, dense_fl
     statistics = QUERIES["channel_statistics"](spark, dense_fleet)
     assert "_salt" not in physical_plan(statistics)
     assert values(statistics, "p25", "median_value", "p75", by=["channel"]) == [(501, 503, 505)] * 40
+
+
+def test_a_large_batch_is_logged_and_searched_by_many_tasks(spark, dense_fleet, as_if_large, on_write, tmp_path):
+    job, plans = jobs.FrozenSensors(spark, str(tmp_path)), on_write(physical_plan)
+    job.start(f"{dense_fleet}/readings.parquet").awaitTermination()
+    dealt = re.findall(rf"Exchange (\w+)\(.*, {as_if_large}\), REPARTITION_BY_NUM", "\n".join(plans))
+    assert sorted(dealt) == ["hashpartitioning", "rangepartitioning"]
