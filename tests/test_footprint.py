@@ -223,3 +223,9 @@ def test_a_large_batch_is_logged_and_searched_by_many_tasks(spark, dense_fleet,
     job.start(f"{dense_fleet}/readings.parquet").awaitTermination()
     dealt = re.findall(rf"Exchange (\w+)\(.*, {as_if_large}\), REPARTITION_BY_NUM", "\n".join(plans))
     assert sorted(dealt) == ["hashpartitioning", "rangepartitioning"]
+
+
+def test_a_batch_of_currents_is_shuffled_once_for_the_log_and_once_for_faults(spark, dense_fleet, on_write, tmp_path):
+    fleet, shuffled = Fleet.from_folder(spark, dense_fleet), on_write(shuffled_rows)
+    jobs.StringFaults(spark, str(tmp_path), fleet.string_map).process(fleet.raw("string_data"), 0)
+    assert sum(shuffled) < 2.1 * N_ROWS
