@@ -229,3 +229,7 @@ def test_a_batch_of_currents_is_shuffled_once_for_the_log_and_once_for_faults(sp
     fleet, shuffled = Fleet.from_folder(spark, dense_fleet), on_write(shuffled_rows)
     jobs.StringFaults(spark, str(tmp_path), fleet.string_map).process(fleet.raw("string_data"), 0)
     assert sum(shuffled) < 2.1 * N_ROWS
+
+
+def test_sensors_are_cleaned_for_fusion_in_the_tasks_that_dropped_the_repeats(passes):
+    assert passes("fuse_irradiance") < 0.7
