@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from heliofleet.operators.faults import GOOD_LIGHT_W_M2, peer_median
 from heliofleet.operators.signals import in_daylight
 from heliofleet.schemas import INSTANT
-from heliofleet.toolkit.days import sliced
+from heliofleet.toolkit.days import SLICE, sliced
 from heliofleet.toolkit.density import TILE_SIZE, density_clusters
 from heliofleet.toolkit.joins import lookup
-from heliofleet.toolkit.series import WEEK
 
 
 def string_anomaly_clusters(
@@ -57,7 +56,7 @@ def cluster_counts(clusters: DataFrame) -> DataFrame:
 
 
 def _profile_segments(string_data: DataFrame, irradiance: DataFrame) -> DataFrame:
-    """Each string's z-scores, as one array per time slice.
+    """Each string's z-scores, as one array per day.
 
     Scores are measured from the plant's median rather than its mean. That moves all strings alike, so distances
     stay the same, but it puts the healthy majority around the origin, where they need no comparing.
@@ -66,13 +65,14 @@ def _profile_segments(string_data: DataFrame, irradiance: DataFrame) -> DataFram
     sizes = string_data.groupBy("plant_id").agg(F.count_distinct("string_id").alias("n_strings"))
     instants = lookup(irradiance, sizes, ["plant_id"], "inner")
     rows = in_daylight(sliced(string_data).where(current.isNotNull()), instants, GOOD_LIGHT_W_M2, inclusive=True)
-    peers = Window.partitionBy(*INSTANT)
+    peers = Window.partitionBy(*INSTANT, SLICE)
     differ = F.max(current).over(peers) > F.min(current).over(peers)
     spread = F.stddev_pop(current).over(peers)
     score = F.when(differ, F.try_divide(current - peer_median("dc_current_a"), spread)).otherwise(0.0)
     scored = rows.withColumns({"score": score, "complete": F.count("*").over(peers) == F.col("n_strings")})
     return (
         scored.where("complete")
-        .groupBy(F.col("plant_id").alias("group"), F.col("string_id").alias("point"), F.expr(WEEK).alias("segment"))
+        .groupBy("plant_id", "string_id", SLICE)
         .agg(F.sort_array(F.collect_list(F.struct("ts", "score")))["score"].alias("values"))
+        .selectExpr("plant_id AS group", "string_id AS point", f"bigint(unix_date({SLICE})) AS segment", "values")
     )

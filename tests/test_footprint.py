@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
 from heliofleet import Fleet, queries
+from heliofleet.models import clustering
 from heliofleet.operators import signals
 from heliofleet.plans import analysis, csv_sources
 from heliofleet.schemas import TABLES, conform
@@ -233,3 +234,8 @@ def test_a_batch_of_currents_is_shuffled_once_for_the_log_and_once_for_faults(sp
 
 def test_sensors_are_cleaned_for_fusion_in_the_tasks_that_dropped_the_repeats(passes):
     assert passes("fuse_irradiance") < 0.7
+
+
+def test_string_profiles_are_built_within_each_plant_day(spark, dense_fleet):
+    fleet = Fleet.from_folder(spark, dense_fleet)
+    assert shuffled_rows(clustering._profile_segments(fleet.string_data, fleet.irradiance)) < 1.6 * N_ROWS
