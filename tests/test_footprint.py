@@ -239,3 +239,7 @@ def test_sensors_are_cleaned_for_fusion_in_the_tasks_that_dropped_the_repeats(pa
 def test_string_profiles_are_built_within_each_plant_day(spark, dense_fleet):
     fleet = Fleet.from_folder(spark, dense_fleet)
     assert shuffled_rows(clustering._profile_segments(fleet.string_data, fleet.irradiance)) < 1.6 * N_ROWS
+
+
+def test_clusters_are_counted_from_one_shuffle_of_the_currents_and_one_of_their_keys(passes):
+    assert passes("string_cluster_counts") < 2.7
