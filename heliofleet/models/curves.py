@@ -12,6 +12,7 @@ from heliofleet.functions.numeric import distinct_up_to_three, varies
 from heliofleet.operators.performance import STC_TEMPERATURE
 from heliofleet.operators.signals import align_signals, in_daylight, of_datasets
 from heliofleet.schemas import CHANNEL, INVERTER, STRING
+from heliofleet.toolkit.days import lookup_in_days
 from heliofleet.toolkit.exponential import fit_exponential
 from heliofleet.toolkit.joins import lookup
 from heliofleet.toolkit.least_squares import symmetric_inverse
@@ -96,10 +97,10 @@ def power_curve_exponential(inverter_data: DataFrame, irradiance: DataFrame, max
 def temperature_coefficient(string_data: DataFrame, string_map: DataFrame, readings: DataFrame) -> CurveFit:
     """Fit efficiency = eta_ref × (1 + gamma × (T − 25 °C)) for every string. ``gamma`` is a fraction per °C."""
     rated = string_map.select("string_id", "capacity_kw").where(F.col("capacity_kw") > 0)
-    lit = in_daylight(string_data, align_signals(readings, "irradiance", "temperature"))
+    rows = lookup_in_days(string_data, rated, ["string_id"], "inner")
     efficiency = F.try_divide(F.col("dc_current_a") * F.col("dc_voltage_v"), F.col("irradiance") * F.col("capacity_kw"))
     points = (
-        lookup(lit, rated, ["string_id"], "inner")
+        in_daylight(rows, align_signals(readings, "irradiance", "temperature"))
         .select(*STRING, "ts", (F.col("temperature") - STC_TEMPERATURE).alias("x"), efficiency.alias("y"))
         .where(F.col("y") > 0)
     )

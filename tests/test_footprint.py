@@ -243,3 +243,7 @@ def test_string_profiles_are_built_within_each_plant_day(spark, dense_fleet):
 
 def test_clusters_are_counted_from_one_shuffle_of_the_currents_and_one_of_their_keys(passes):
     assert passes("string_cluster_counts") < 2.7
+
+
+def test_strings_meet_the_weather_for_their_temperature_coefficient_without_moving(passes):
+    assert passes("temperature_coefficient") < 1.8
