@@ -111,7 +111,7 @@ def with_interpolated(rows: DataFrame, series: Sequence[str], value: str, name:
         f"lead(_first) IGNORE NULLS {over(series, SLICE)} AS _after",
     )
     bracketed = (
-        attach(sliced(rows), outside, within)
+        join_in_days(sliced(rows), outside, series, owner=series[0])
         .selectExpr("*", f"{anchor(known_at, value)} AS _own")
         .selectExpr(
             *rows.columns,

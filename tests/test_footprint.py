@@ -247,3 +247,7 @@ def test_clusters_are_counted_from_one_shuffle_of_the_currents_and_one_of_their_
 
 def test_strings_meet_the_weather_for_their_temperature_coefficient_without_moving(passes):
     assert passes("temperature_coefficient") < 1.8
+
+
+def test_gaps_are_interpolated_in_the_tasks_that_dropped_the_repeats(passes):
+    assert passes("interpolate_readings") < 0.8
