@@ -11,11 +11,10 @@ from heliofleet.functions.numeric import finite, holds, percent, quotient
 from heliofleet.operators.performance import STC_IRRADIANCE, reference_kw
 from heliofleet.operators.signals import DAYLIGHT_W_M2, in_daylight, with_irradiance
 from heliofleet.schemas import INSTANT, INVERTER, STRING, TRACKER
-from heliofleet.toolkit.days import SLICE, lookup_in_days, sliced
+from heliofleet.toolkit.days import SLICE, lookup_in_days, materialize_by_day, sliced
 from heliofleet.toolkit.joins import lookup, with_group_totals
 from heliofleet.toolkit.runs import flagged_periods
 from heliofleet.toolkit.series import with_neighbours
-from heliofleet.workspace import materialize
 
 GOOD_LIGHT_W_M2 = 100.0
 # A string that strays from its peers for longer than this in one day is faulty.
@@ -134,7 +133,7 @@ def string_deviation_faults(
     for measure, value in columns.items():
         median = F.col(f"median_{measure}")
         rows = rows.withColumn(measure, quotient(F.abs(F.col(value) - median), median))
-    deviations = materialize(rows.select(*STRING, "ts", *columns), "string-deviations")
+    deviations = materialize_by_day(rows.select(*STRING, "ts", *columns), "string-deviations")
     flags = {measure: F.col(measure) > limit for measure, limit in limits.items()}
     figures = [
         F.struct(

@@ -251,3 +251,7 @@ def test_strings_meet_the_weather_for_their_temperature_coefficient_without_movi
 
 def test_gaps_are_interpolated_in_the_tasks_that_dropped_the_repeats(passes):
     assert passes("interpolate_readings") < 0.8
+
+
+def test_string_deviations_become_periods_where_they_were_computed(passes, as_if_large):
+    assert passes("string_deviation_faults") < 1.6
