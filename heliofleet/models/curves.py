@@ -97,7 +97,7 @@ def power_curve_exponential(inverter_data: DataFrame, irradiance: DataFrame, max
 def temperature_coefficient(string_data: DataFrame, string_map: DataFrame, readings: DataFrame) -> CurveFit:
     """Fit efficiency = eta_ref × (1 + gamma × (T − 25 °C)) for every string. ``gamma`` is a fraction per °C."""
     rated = string_map.select("string_id", "capacity_kw").where(F.col("capacity_kw") > 0)
-    rows = lookup_in_days(string_data, rated, ["string_id"], "inner")
+    rows = lookup_in_days(string_data, rated, ["string_id"], "inner", measures=["dc_current_a", "dc_voltage_v"])
     efficiency = F.try_divide(F.col("dc_current_a") * F.col("dc_voltage_v"), F.col("irradiance") * F.col("capacity_kw"))
     points = (
         in_daylight(rows, align_signals(readings, "irradiance", "temperature"))

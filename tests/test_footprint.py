@@ -232,6 +232,34 @@ def test_a_batch_of_currents_is_shuffled_once_for_the_log_and_once_for_faults(sp
     assert sum(shuffled) < 2.1 * N_ROWS
 
 
+def test_a_large_string_map_costs_a_batch_no_further_shuffle(spark, dense_fleet, on_write, tmp_path, monkeypatch):
+    fleet, shuffled = Fleet.from_folder(spark, dense_fleet), on_write(shuffled_rows)
+    # Enough for the changed plant-days, but not for the string map.
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
+    jobs.StringFaults(spark, str(tmp_path), fleet.string_map).process(fleet.raw("string_data"), 0)
+    assert sum(shuffled) < 2.1 * N_ROWS
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "string_underperformance",
+        "string_pr",
+        "mppt_clipping",
+        "temperature_coefficient",
+        "inverter_fault_periods",
+        "multi_azimuth_pr",
+        "equipment_pr",
+    ],
+)
+def test_a_large_register_finds_its_keys_in_the_shuffle_of_the_rows(spark, dense_fleet, monkeypatch, name):
+    broadcast = QUERIES[name](spark, dense_fleet)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    sent = QUERIES[name](spark, dense_fleet)
+    assert shuffled_rows(sent) < shuffled_rows(broadcast) + N_ROWS / 10
+    assert_same_rows(sent.toArrow(), broadcast.toArrow())
+
+
 def test_sensors_are_cleaned_for_fusion_in_the_tasks_that_dropped_the_repeats(passes):
     assert passes("fuse_irradiance") < 0.7
 
