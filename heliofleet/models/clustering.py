@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from heliofleet.operators.faults import GOOD_LIGHT_W_M2, peer_median
 from heliofleet.operators.signals import in_daylight
-from heliofleet.schemas import INSTANT
-from heliofleet.toolkit.days import SLICE, sliced
+from heliofleet.schemas import INSTANT, STRING
+from heliofleet.toolkit.days import SLICE, join_in_days, sliced
 from heliofleet.toolkit.density import TILE_SIZE, density_clusters
-from heliofleet.toolkit.joins import lookup
+from heliofleet.toolkit.joins import with_group_totals
 
 
 def string_anomaly_clusters(
@@ -55,6 +55,23 @@ def cluster_counts(clusters: DataFrame) -> DataFrame:
     )
 
 
+def _usable_days(string_data: DataFrame) -> DataFrame:
+    """The plant-days with currents enough for one complete instant, and the ``n_strings`` that their plant ever had.
+
+    This reads the same columns as the profiles do, in the same job, so both are served by one shuffle.
+    """
+    day = ["plant_id", SLICE]
+    counts = (
+        sliced(string_data)
+        .groupBy(*STRING, SLICE)
+        .agg(F.count("dc_current_a").alias("n_currents"))
+        .groupingSets([day, ["plant_id"]], *day)
+        .agg(F.count_distinct("string_id").alias("n_seen"), F.sum("n_currents").alias("n_currents"))
+    )
+    days = with_group_totals(counts, ["plant_id"], n_strings=F.max("n_seen"))
+    return days.where(f"{SLICE} IS NOT NULL AND n_currents >= n_strings").select(*day, "n_strings")
+
+
 def _profile_segments(string_data: DataFrame, irradiance: DataFrame) -> DataFrame:
     """Each string's z-scores, as one array per day.
 
@@ -62,8 +79,7 @@ def _profile_segments(string_data: DataFrame, irradiance: DataFrame) -> DataFram
     stay the same, but it puts the healthy majority around the origin, where they need no comparing.
     """
     current = F.col("dc_current_a")
-    sizes = string_data.groupBy("plant_id").agg(F.count_distinct("string_id").alias("n_strings"))
-    instants = lookup(irradiance, sizes, ["plant_id"], "inner")
+    instants = join_in_days(irradiance, _usable_days(string_data), ["plant_id"])
     rows = in_daylight(sliced(string_data).where(current.isNotNull()), instants, GOOD_LIGHT_W_M2, inclusive=True)
     peers = Window.partitionBy(*INSTANT, SLICE)
     differ = F.max(current).over(peers) > F.min(current).over(peers)

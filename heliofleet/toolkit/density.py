@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from heliofleet.functions.numeric import holds, or_else
 from heliofleet.toolkit.components import connected_components
+from heliofleet.toolkit.days import tasks_for
 from heliofleet.toolkit.joins import attach, lookup, with_group_totals
 from heliofleet.toolkit.pivots import MAX_PIVOTS, pivot_distances
 from heliofleet.workspace import materialize
@@ -154,17 +155,27 @@ def _gap(outer: Column, inner: Column) -> Column:
 
 
 def _compare_tiles(segments: DataFrame, members: DataFrame) -> DataFrame:
-    """One row per pair of tiles that holds neighbours: its points, their degrees and a bit per pair of them."""
+    """One row per pair of tiles that holds neighbours: its points, their degrees and a bit per pair of them.
+
+    Profiles go straight to the tasks that compare them, and only once for all metrics that pair the same two tiles.
+    """
     pairs = _tile_pairs(members)
     roles = pairs.withColumns({"left_tile": F.least("tile", "partner"), "right_tile": F.greatest("tile", "partner")})
-    packed = (
-        attach(segments, members.select(*_POINT, "tile", "limit"), ["group", "point"])
-        .groupBy(*_SPACE, "tile", "limit", "segment")
+    meeting, n_tasks = ("group", "left_tile", "right_tile"), tasks_for(segments)
+    routes = (
+        attach(members.select(*_POINT, "tile", "limit"), roles, [*_SPACE, "tile"])
+        .groupBy(*meeting, "tile", "point")
+        .agg(F.collect_list(F.struct("metric", "limit")).alias("metrics"))
+    )
+    routed = attach(segments, routes, ["group", "point"])
+    in_turn = (
+        (routed.repartition(n_tasks, *meeting) if n_tasks else routed.repartition(*meeting))
+        .select("*", F.inline("metrics"))
+        .groupBy(*_TILE_PAIR, "tile", "limit", "segment")
         .agg(F.sort_array(F.collect_list(F.struct("point", "values"))).alias("rows"))
-        .selectExpr(*_SPACE, "tile", "limit", "segment", "rows.point AS points", "flatten(rows.values) AS values")
+        .selectExpr(*_TILE_PAIR, "tile", "limit", "segment", "rows.point AS points", "flatten(rows.values) AS values")
+        .sortWithinPartitions(*_TILE_PAIR, "segment", "tile")
     )
-    in_turn = attach(packed, roles, [*_SPACE, "tile"]).repartition(*_TILE_PAIR)
-    in_turn = in_turn.sortWithinPartitions(*_TILE_PAIR, "segment", "tile")
     return in_turn.mapInArrow(_neighbour_bits, f"{_PAIR_COLUMNS}, degree array<bigint>, bits binary")
 
 

@@ -15,7 +15,7 @@ from heliofleet.plans import analysis, csv_sources
 from heliofleet.schemas import TABLES, conform
 from heliofleet.sources import lines, portal
 from heliofleet.streaming import jobs
-from heliofleet.toolkit import days, joins
+from heliofleet.toolkit import days, density, joins
 from heliofleet.workspace import SHUFFLE_CLEANUP, releasing_shuffles
 from tests.support import assert_same_rows, at, make_folder, physical_plan, table, values
 
@@ -273,6 +273,27 @@ def test_clusters_are_counted_from_one_shuffle_of_the_currents_and_one_of_their_
     assert passes("string_cluster_counts") < 2.7
 
 
+def test_a_plants_strings_are_counted_from_the_shuffle_of_their_currents(passes):
+    assert passes("string_cluster_counts") < 1.7
+
+
+def test_a_string_that_is_silent_all_day_leaves_its_plant_no_profile_of_that_day(spark):
+    reported = {(1, 0): [1, 2, 3], (1, 288): [1, 2], (1, 576): [1, 2, None], (2, 0): [1, 2], (2, 288): [1, 2, None]}
+    rows = [(plant, number, at(step), one) for (plant, step), own in reported.items() for number, one in enumerate(own)]
+    currents = table(spark, "plant_id bigint, string_id bigint, ts timestamp_ntz, dc_current_a double", rows)
+    light = currents.selectExpr("plant_id", "ts", "double(500) AS irradiance").distinct()
+    segments = clustering._profile_segments(currents, light)
+    assert values(segments, "group", "point", by=["point"]) == [(1, 0), (1, 1), (1, 2)]
+
+
+def test_profiles_travel_to_their_tiles_once_for_all_metrics(spark, on_write):
+    points = spark.range(10).selectExpr("1L AS group", "id AS point", "explode(sequence(1L, 200L)) AS segment")
+    segments, shuffled = points.selectExpr("*", "array(point / 100) AS values"), on_write(shuffled_rows)
+    clusters = density.density_clusters(segments, {"wide": F.lit(0.5), "narrow": F.lit(0.001)}, 5)
+    assert max(shuffled) < 2.2 * segments.count()
+    assert values(clusters, "cluster", by=["metric"]) == [None] * 10 + [0] * 10
+
+
 def test_strings_meet_the_weather_for_their_temperature_coefficient_without_moving(passes):
     assert passes("temperature_coefficient") < 1.8
 
